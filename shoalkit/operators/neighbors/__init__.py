@@ -1,0 +1 @@
+"""Neighbour search over spatial tiles, and the graphs built from it."""

@@ -1,0 +1,97 @@
+"""Connected components of several graphs at once, and relabelling by them.
+
+The graphs are told apart by a ``run`` number. Tables of points carry one label per run in an array.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from shoalkit.functions.arrays import join_sets, positions
+from shoalkit.functions.blocks import Block, concat, fetch, take, vector_function
+from shoalkit.functions.expressions import aggregate, assign
+from shoalkit.operators.joins import lookup_join
+from shoalkit.runtime import Scratch, small_table
+
+# Up to this many edges are finished in one process, and a mapping of this size is sent to the tasks.
+SMALL_GRAPH = 500_000
+_MAPPING_SCHEMA = "run int, node bigint, label bigint"
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge (``a``, ``b``) once in either direction."""
+    return edges.selectExpr("* EXCEPT (a, b)", "inline(array(struct(a, b), struct(b AS a, a AS b)))")
+
+
+def rename_nodes(df: DataFrame, column: str, mapping: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the nodes in ``column`` by their label in ``mapping`` (``run``, ``node``, ``label``), if any."""
+    joined = lookup_join(df, mapping.withColumnRenamed("node", column), ["run", column], spread_by, "left")
+    return assign(joined, {column: f"coalesce(label, {column})"}).select(df.columns)
+
+
+def _finish(edges: Block) -> Block:
+    parts = []
+    for run in np.unique(edges["run"]):
+        graph = take(edges, edges["run"] == run)
+        nodes, ends = np.unique([graph["a"], graph["b"]], return_inverse=True)
+        labels = nodes[join_sets(np.arange(len(nodes)), *ends)]
+        parts.append(take({"run": np.full(len(nodes), run), "node": nodes, "label": labels}, nodes != labels))
+    return concat(parts)
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """For ``edges`` (``run``, ``a``, ``b``): each ``node`` with the smallest node of its component as ``label``.
+
+    Nodes that are their own label are left out. While the graph is large, every node joins the member of
+    its neighbourhood that hashes lowest, which shrinks even a long chain by a constant factor.
+    """
+    spark = edges.sparkSession
+    contractions = []
+    for level in itertools.count():
+        edges = scratch.table(edges.where("a != b").selectExpr("run", "least(a, b) a", "greatest(a, b) b").distinct())
+        if (small := fetch(edges, SMALL_GRAPH)) is not None:
+            break
+        lowest = f"min(least(struct(xxhash64(a, {level}) h, a n), struct(xxhash64(b, {level}) h, b n))).n"
+        leaders = aggregate(both_ways(edges), ["run", "a"], {"label": lowest}).withColumnRenamed("a", "node")
+        contractions.append(scratch.table(leaders))
+        half_done = scratch.table(rename_nodes(edges, "a", contractions[-1], "b"))
+        edges = rename_nodes(half_done, "b", contractions[-1], "a")
+
+    if len(small["run"]):
+        mapping = spark.createDataFrame(pa.table(_finish(small)))
+    else:
+        mapping = small_table(spark, [], _MAPPING_SCHEMA)
+    if not contractions:
+        return mapping
+    for leaders in reversed(contractions):
+        followed = rename_nodes(leaders.toDF("run", "member", "leader"), "leader", mapping, "member")
+        mapping = scratch.table(followed.toDF("run", "node", "label"))
+    smallest = aggregate(mapping, ["run", "label"], {"smallest": "min(node)"})
+    named = lookup_join(mapping, smallest, ["run", "label"], "node").where("node != smallest")
+    return scratch.table(named.selectExpr("run", "node", "smallest AS label"))
+
+
+def relabel(points: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Replace each entry of ``labels`` by what ``mapping`` gives for its run; ``id`` must be unique."""
+    small = fetch(mapping, SMALL_GRAPH)
+    if small is None:
+        entries = rename_nodes(points.selectExpr("id", "posexplode(labels) AS (run, entry)"), "entry", mapping, "id")
+        renamed = aggregate(entries, ["id"], {"labels": "sort_array(collect_list(struct(run, entry))).entry"})
+        return points.drop("labels").join(renamed, "id").select(points.columns)
+    if not len(small["run"]):
+        return points
+    small = take(small, np.argsort(small["node"]))
+    tables = {run: take(small, small["run"] == run) for run in np.unique(small["run"])}
+
+    def rename(labels: np.ndarray) -> np.ndarray:
+        labels = labels.copy()
+        for run, table in tables.items():
+            at, found = positions(table["node"], labels[:, run])
+            labels[found, run] = table["label"][at[found]]
+        return labels
+
+    return points.withColumn("labels", vector_function(rename, "array<bigint>", "labels"))

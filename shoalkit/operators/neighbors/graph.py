@@ -1,0 +1,147 @@
+"""The neighbour graph, kept in tiles for algorithms that pass values along its edges."""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from shoalkit.functions.arrays import run_starts
+from shoalkit.functions.blocks import Block, concat, map_blocks, map_groups, place, take, zip_groups
+from shoalkit.operators.neighbors.kdtree import BlockIndex
+from shoalkit.operators.neighbors.search import Neighbourhoods, by_id
+from shoalkit.runtime import Scratch
+
+_EDGE_SCHEMA = "tile int, inside bigint, outside bigint, outside_tile int, value double"
+
+
+@dataclass
+class Piece:
+    """One tile's part of the graph: every edge with at least one end in the tile.
+
+    Nodes are numbered by their position in ``ids``. The first ``own`` of them are the tile's sites, and
+    ``nodes`` holds their attributes. The others form the *halo* and live in ``halo_tiles``.
+    """
+
+    tile: int
+    ids: np.ndarray
+    own: int
+    nodes: Block
+    halo_tiles: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def publish(self, state: Block) -> Block:
+        """The own nodes' ``state`` as rows for this tile and for each tile that has them in its halo."""
+        crossing = self.right >= self.own
+        routes = np.unique(self.halo_tiles[self.right[crossing] - self.own] * np.int64(self.own) + self.left[crossing])
+        tiles = np.concatenate([np.full(self.own, self.tile), routes // self.own])
+        rows = np.concatenate([np.arange(self.own), routes % self.own])
+        return take(state, rows) | {"tile": tiles, "id": self.ids[rows], "own": tiles == self.tile}
+
+
+def _chosen_edges(sites: Block, values: np.ndarray) -> Block:
+    """The edges that each site chose, other than the one to itself and those without a value."""
+    kept = np.isfinite(values) & (sites["neighbours"] != sites["id"][:, None])
+    rows = np.nonzero(kept)[0]
+    return {
+        "tile": sites["tile"][rows],
+        "inside": sites["id"][rows],
+        "outside": sites["neighbours"][kept],
+        "outside_tile": sites["tiles"][kept],
+        "value": values[kept],
+    }
+
+
+def _build_piece(tile: int, ids: np.ndarray, nodes: Block, edges: Block, combine: Callable) -> Piece:
+    away = edges["outside_tile"] != tile
+    halo, first, halo_index = np.unique(edges["outside"][away], return_index=True, return_inverse=True)
+    inside, outside = np.searchsorted(ids, edges["inside"]), np.searchsorted(ids, edges["outside"])
+    outside[away] = len(ids) + halo_index
+    size = len(ids) + len(halo)
+    keys = np.minimum(inside, outside) * size + np.maximum(inside, outside)
+    order = np.argsort(keys)
+    keys, values = keys[order], edges["value"][order]
+    mutual = np.flatnonzero(keys[1:] == keys[:-1])
+    values[mutual] = combine(values[mutual], values[mutual + 1])
+    starts = run_starts(keys)
+    left, right = (end.astype(np.int32) for end in np.divmod(keys[starts], size))
+    halo_tiles = edges["outside_tile"][away][first]
+    return Piece(tile, np.concatenate([ids, halo]), len(ids), nodes, halo_tiles, left, right, values[starts])
+
+
+def single_piece(x: np.ndarray, k: int, edge_values: Callable[[Block], np.ndarray], combine: Callable) -> Piece:
+    """The whole ``k``-neighbour graph of a model-sized set of distinct points, as one piece."""
+    ids = np.arange(len(x))
+    neighbours, distances = BlockIndex(x, min(k, len(x))).nearest(x)
+    sites = {"tile": ids * 0, "id": ids, "neighbours": neighbours, "distances": distances, "tiles": neighbours * 0}
+    return _build_piece(0, ids, {}, _chosen_edges(sites, edge_values(sites)), combine)
+
+
+class TiledGraph(Scratch):
+    """An undirected graph over the sites of ``hoods``, cached for the length of a ``with`` block.
+
+    ``edge_values`` turns a block of sites into one value per listed neighbour (NaN for no edge), and
+    ``combine`` merges the two values of an edge that both ends chose. ``node_values`` picks the attributes
+    that later steps need.
+
+    A *state* is a table of per-node values in which each tile also has a copy for its halo. The edges stay
+    where they are; a step shuffles only the state.
+    """
+
+    def __init__(
+        self,
+        hoods: Neighbourhoods,
+        edge_values: Callable[[Block], np.ndarray],
+        combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        node_values: Callable[[Block], Block],
+    ):
+        super().__init__()
+        self.tiles = hoods.tiling.size
+
+        def notify(sites: Block) -> Iterator[Block]:
+            edges = _chosen_edges(sites, edge_values(sites))
+            edges = take(edges, edges["tile"] != edges["outside_tile"])
+            mirror = {"tile": "outside_tile", "outside_tile": "tile", "inside": "outside", "outside": "inside"}
+            yield edges | {name: edges[other] for name, other in mirror.items()}
+
+        def build(tile: int, sites: Block, incoming: Iterator[Block]) -> Iterator[Block]:
+            sites = by_id(sites)
+            edges = concat([_chosen_edges(sites, edge_values(sites)), *incoming])
+            piece = _build_piece(tile, sites["id"], node_values(sites), edges, combine)
+            yield {"tile": tile, "piece": np.array([pickle.dumps(vars(piece))], dtype=object)}
+
+        incoming = map_blocks(hoods.sites, notify, _EDGE_SCHEMA, rows=8192)
+        pieces = map_groups(hoods.sites, "tile", self.tiles, build, "tile int, piece binary", incoming)
+        self._pieces = self.cache(place(pieces, "tile", self.tiles))
+
+    def start(self, kernel: Callable[[Piece], Block], schema: str) -> DataFrame:
+        """A first state, with the columns of ``schema`` that ``kernel`` gives for a piece's own nodes."""
+
+        def run(block: Block) -> Iterator[Block]:
+            for packed in block["piece"]:
+                piece = Piece(**pickle.loads(packed))
+                yield piece.publish(kernel(piece))
+
+        return map_blocks(self._pieces, run, f"tile int, id bigint, own boolean, {schema}", rows=1)
+
+    def step(self, state: DataFrame, kernel: Callable[[Piece, Block], Block], schema: str) -> DataFrame:
+        """The next state. ``kernel`` gets the values of all of a piece's nodes and returns those of its own."""
+        return self.scan(
+            state,
+            lambda piece, values: [piece.publish(kernel(piece, values))],
+            f"tile int, id bigint, own boolean, {schema}",
+        )
+
+    def scan(self, state: DataFrame, kernel: Callable[[Piece, Block], Iterable[Block]], schema: str) -> DataFrame:
+        """Any rows that ``kernel`` derives from a piece and the values of its nodes."""
+
+        def run(pieces: Block, values: Block) -> Iterable[Block]:
+            in_node_order = np.lexsort((values["id"], ~values["own"]))
+            return kernel(Piece(**pickle.loads(pieces["piece"][0])), take(values, in_node_order))
+
+        return zip_groups(self._pieces, place(state, "tile", self.tiles), "tile", run, schema)

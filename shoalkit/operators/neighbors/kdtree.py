@@ -1,0 +1,187 @@
+"""Median cuts of space. They route rows between tasks and prune the distance work inside a task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+
+from shoalkit.functions.arrays import chunks, fast_squared_distances, run_starts
+
+LEAF_ROWS = 128
+QUERY_ROWS = 8192
+# Relative allowance for floating-point error wherever a bound decides what may be skipped.
+SAFETY = 1e-9
+
+
+class KdTree:
+    """``2**depth`` cells that each hold an equal share of ``points``. Nodes are numbered as in a heap.
+
+    With ``closed`` the cells end at the points' bounding box; otherwise they cover all space.
+    """
+
+    def __init__(self, points: np.ndarray, depth: int, closed: bool = False):
+        self.depth, self.cells = depth, 2**depth
+        self.order = np.arange(len(points))
+        self.bounds = np.arange(self.cells + 1) * len(points) // self.cells
+        everywhere = np.full((2, points.shape[1]), [[-np.inf], [np.inf]])
+        self.box = np.array([points.min(axis=0), points.max(axis=0)]) if closed else everywhere
+        self.axis = np.zeros(self.cells, dtype=np.int64)
+        self.cut, self.low, self.high = np.zeros((3, self.cells))
+        self._split(points, 1, 0, self.cells, self.box)
+
+    def _split(self, points: np.ndarray, node: int, first: int, last: int, box: np.ndarray) -> None:
+        if node >= self.cells:
+            return
+        half = (first + last) // 2
+        start, middle, end = self.bounds[[first, half, last]]
+        rows = self.order[start:end]
+        # The axis is chosen by the spread of the bulk, so that neither strays nor ties decide it.
+        probe = np.sort(points[rows[:: max(1, len(rows) // 128)]], axis=0)
+        tail = len(probe) // 8
+        axis = np.argmax(probe[-1 - tail] - probe[tail] + 1e-6 * (probe[-1] - probe[0]))
+        rows[:] = rows[np.argpartition(points[rows, axis], middle - start)]
+        self.axis[node], self.cut[node] = axis, points[self.order[middle], axis]
+        self.low[node], self.high[node] = box[:, axis]
+        left, right = box.copy(), box.copy()
+        left[1, axis] = right[0, axis] = self.cut[node]
+        self._split(points, 2 * node, first, half, left)
+        self._split(points, 2 * node + 1, half, last, right)
+
+    def locate(self, queries: np.ndarray) -> np.ndarray:
+        """The cell of each query."""
+        rows, node = np.arange(len(queries)), np.ones(len(queries), dtype=np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + (queries[rows, self.axis[node]] >= self.cut[node])
+        return node - self.cells
+
+    def touched(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All (query, cell) pairs in which the cell comes within the query's reach."""
+        limit = reach * reach * (1 + SAFETY)
+        gap = box_gap(queries, queries, *self.box)
+        rows = np.flatnonzero(gap <= limit)
+        gap, node = gap[rows], np.ones(len(rows), dtype=np.int64)
+        for _ in range(self.depth):
+            value, cut = queries[rows, self.axis[node]], self.cut[node]
+            outside = value - np.clip(value, self.low[node], self.high[node])
+            far_gap = gap - outside * outside + (value - cut) ** 2
+            crosses, near = far_gap <= limit[rows], 2 * node + (value >= cut)
+            rows = np.concatenate([rows, rows[crosses]])
+            gap = np.concatenate([gap, far_gap[crosses]])
+            node = np.concatenate([near, near[crosses] ^ 1])
+        return rows, node - self.cells
+
+
+def box_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
+    """Squared distance between boxes; a point is a box whose corners coincide."""
+    gap = np.maximum(np.maximum(other_low - high, low - other_high), 0)
+    return np.einsum("...j,...j->...", gap, gap)
+
+
+def _by_cell(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(cells)
+    starts = run_starts(cells[order])
+    return zip(cells[order][starts], np.split(rows[order], starts[1:]))
+
+
+def _rough(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fast squared distances, and per query an absolute bound on their error beyond the relative one."""
+    offset = queries - points[len(points) // 2]
+    return fast_squared_distances(queries, points), 1e-13 * np.einsum("ij,ij->i", offset, offset)
+
+
+def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Euclidean distance between paired rows. Every decision and result uses this one formula."""
+    offset = left - right
+    return np.sqrt((offset * offset).sum(axis=1))
+
+
+def close_pairs(
+    queries: np.ndarray, points: np.ndarray, radius: float, wanted: np.ndarray | bool = True
+) -> tuple[np.ndarray, ...]:
+    """Query index, point index and distance of the ``wanted`` pairs that are at most ``radius`` apart."""
+    rough, error = _rough(queries, points)
+    likely = rough <= (radius * radius * (1 + SAFETY) + error)[:, None]
+    i, j = np.divmod(np.flatnonzero(likely & wanted), len(points))
+    exact = distances(queries[i], points[j])
+    return i[exact <= radius], j[exact <= radius], exact[exact <= radius]
+
+
+class BlockIndex:
+    """Neighbour search among the points that one task holds.
+
+    Matrix products draw up a shortlist that is sure to hold the answer; only that is measured exactly.
+    """
+
+    def __init__(self, points: np.ndarray, k: int = 1):
+        self.points, self.k = points, k
+        leaf_rows = max(LEAF_ROWS, k * min(2 * points.shape[1], 12))
+        self.tree = KdTree(points, max(0, math.floor(math.log2(len(points) / leaf_rows))), closed=True)
+        self.leaves = np.split(self.tree.order, self.tree.bounds[1:-1])
+
+    def within(self, queries: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Bounded batches of (query index, point index, distance) for all pairs at most ``radius`` apart."""
+        for part in chunks(len(queries), QUERY_ROWS):
+            batch = queries[part]
+            for cell, rows in _by_cell(*self.tree.touched(batch, np.full(len(batch), radius))):
+                i, j, distance = close_pairs(batch[rows], self.points[self.leaves[cell]], radius)
+                yield rows[i] + part.start, self.leaves[cell][j], distance
+
+    def nearest(
+        self, queries: np.ndarray, reach: np.ndarray | None = None, effort: float = 1.0, maximum_norm: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Index and distance of each query's ``k`` nearest points, the lower index first on ties.
+
+        Points beyond a query's ``reach`` may be left out; unused places have an infinite distance. An
+        ``effort`` below 1 searches only the cells within that share of the distance that could matter.
+        """
+        reach = np.full(len(queries), np.inf) if reach is None else reach
+        index, distance = np.zeros((len(queries), self.k), dtype=np.int64), np.full((len(queries), self.k), np.inf)
+        home = self.tree.locate(queries)
+        order = np.argsort(home)
+        # A ball this much wider, in squared terms, holds the cube of the maximum norm.
+        widen = queries.shape[1] if maximum_norm else 1
+        for part in chunks(len(queries), QUERY_ROWS):
+            rows = order[part]
+            i, j = self._shortlist(queries[rows], home[rows], reach[rows], effort, widen)
+            left, right = queries[rows[i]], self.points[j]
+            exact = np.abs(left - right).max(axis=1) if maximum_norm else distances(left, right)
+            index[rows], distance[rows] = self._best(len(rows), i, j, exact)
+        return index, distance
+
+    def _shortlist(
+        self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, effort: float, widen: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs sorted by query and point: each query's nearest ``k``, and any too close to them to call."""
+        limit, errors = reach * reach, np.zeros(len(queries))
+        for cell, rows in _by_cell(np.arange(len(queries)), home):
+            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
+            last = min(self.k, rough.shape[1]) - 1
+            limit[rows] = np.minimum(limit[rows], np.maximum(np.partition(rough, last)[:, last], 0) + error)
+        limit *= widen * (1 + SAFETY)
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+        for cell, rows in _by_cell(*self.tree.touched(queries, effort * np.sqrt(limit))):
+            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
+            errors[rows] = np.maximum(errors[rows], error)
+            hits = np.flatnonzero(rough <= (limit[rows] + error)[:, None])
+            i, j = np.divmod(hits, rough.shape[1])
+            found.append((rows[i], self.leaves[cell][j], rough.ravel()[hits]))
+        i, j, rough = map(np.concatenate, zip(*found))
+
+        # With each distance as a fraction added to its query's number, one sort finds every k-th smallest.
+        scale = 2 * (limit + errors) + np.finfo(float).tiny
+        keys = i + np.maximum(rough, 0) / scale[i]
+        counts = np.bincount(i, minlength=len(queries))
+        kth = np.append(np.sort(keys), 0)[np.cumsum(counts) - counts + np.minimum(counts, self.k) - 1]
+        keep = keys <= (kth + 2 * errors / scale + SAFETY)[i] if widen == 1 else slice(None)
+        return np.divmod(np.sort(i[keep] * len(self.points) + j[keep]), len(self.points))
+
+    def _best(self, size: int, i: np.ndarray, j: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.bincount(i, minlength=size)
+        slot = np.arange(len(i)) - (np.cumsum(counts) - counts)[i]
+        shape = size, max(self.k, counts.max())
+        index, distance = np.zeros(shape, dtype=np.int64), np.full(shape, np.inf)
+        index[i, slot], distance[i, slot] = j, exact
+        order = np.argsort(distance, axis=1, kind="stable")[:, : self.k]
+        return np.take_along_axis(index, order, 1), np.take_along_axis(distance, order, 1)

@@ -1,0 +1,162 @@
+"""Nearest-neighbour and radius joins.
+
+A point first finds neighbours in its own tile. The farthest of them bounds the search, so the point then
+visits only the tiles within that distance, and their answers are merged back at home.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from shoalkit.functions.arrays import chunks, run_starts
+from shoalkit.functions.blocks import Block, map_blocks, map_groups, take
+from shoalkit.functions.expressions import aggregate, quoted
+from shoalkit.operators.joins import lookup_join
+from shoalkit.operators.neighbors.kdtree import QUERY_ROWS, BlockIndex
+from shoalkit.operators.neighbors.tiling import Tiling
+from shoalkit.operators.points import as_points
+from shoalkit.operators.ranking import first_rows
+from shoalkit.runtime import Scratch, materialize
+
+# What is known about each of a point's neighbours, nearest first.
+LISTS = {"neighbours": "bigint", "distances": "double", "weights": "bigint", "tiles": "int"}
+LIST_SCHEMA = "tile int, id bigint, x array<double>, weight bigint, " + ", ".join(
+    f"{name} array<{kind}>" for name, kind in LISTS.items()
+)
+_VISIT_SCHEMA = "tile int, home int, id bigint, x array<double>, reach double"
+_ANSWER_SCHEMA = "tile int, id bigint, " + ", ".join(f"one_of_{name} {kind}" for name, kind in LISTS.items())
+
+
+def by_id(block: Block) -> Block:
+    return take(block, np.argsort(block["id"]))
+
+
+def _merge_answers(tile: int, lists: Block, answers: Iterator[Block]) -> Iterator[Block]:
+    lists = by_id(lists)
+    k = lists["distances"].shape[1]
+    for block in answers:
+        asked = np.searchsorted(lists["id"], block["id"])
+        rows = np.unique(asked)
+        owner = np.concatenate([np.repeat(rows, k), asked])
+        pool = {name: np.concatenate([lists[name][rows].ravel(), block[f"one_of_{name}"]]) for name in LISTS}
+        order = np.lexsort((pool["neighbours"], pool["distances"], owner))
+        best = order[run_starts(owner[order])[:, None] + np.arange(k)]
+        for name in LISTS:
+            lists[name][rows] = pool[name][best]
+    yield lists
+
+
+def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, scratch: Scratch) -> DataFrame:
+    """Give each of ``points`` (``id``, ``x``, ``weight``) its ``k`` nearest points, by distance and then id."""
+
+    def search_home(tile: int, held: Block) -> Iterator[Block]:
+        held = by_id(held)
+        index, distance = BlockIndex(held["x"], k).nearest(held["x"], effort=effort)
+        found = held["id"][index], distance, held["weight"][index], np.full(index.shape, tile)
+        yield held | dict(zip(LISTS, found))
+
+    def plan_visits(block: Block) -> Iterator[Block]:
+        for part in chunks(len(block["id"]), QUERY_ROWS):
+            batch = take(block, part)
+            rows, tiles = tiling.touched(batch["x"], effort * batch["reach"])
+            away = tiles != batch["home"][rows]
+            yield take(batch, rows[away]) | {"tile": tiles[away]}
+
+    def answer(tile: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+        held = by_id(held)
+        search = BlockIndex(held["x"], k)
+        for block in visitors:
+            index, distance = search.nearest(block["x"], block["reach"], effort)
+            useful = (distance <= block["reach"][:, None]) & np.isfinite(distance)
+            rows, index = np.nonzero(useful)[0], index[useful]
+            found = held["id"][index], distance[useful], held["weight"][index], tile
+            reply = {f"one_of_{name}": values for name, values in zip(LISTS, found)}
+            yield {"tile": block["home"][rows], "id": block["id"][rows], **reply}
+
+    home = scratch.table(map_groups(tiling.place(points), "tile", tiling.size, search_home, LIST_SCHEMA))
+    asking = home.selectExpr("tile AS home", "id", "x", f"distances[{k - 1}] AS reach")
+    visits = map_blocks(asking, plan_visits, _VISIT_SCHEMA)
+    residents = home.select("tile", "id", "x", "weight")
+    answers = map_groups(residents, "tile", tiling.size, answer, _ANSWER_SCHEMA, visits)
+    return map_groups(home, "tile", tiling.size, _merge_answers, LIST_SCHEMA, answers, order="id")
+
+
+def knn_join(df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0) -> DataFrame:
+    """Each row's ``k`` nearest rows: the id column, ``place``, ``neighbour_id`` and Euclidean ``distance``.
+
+    A row is its own first neighbour; ties go to the smaller id. The result is exact at ``effort`` 1. Below
+    that, distances are still true, and none exceeds the exact one at its place by more than 1 / ``effort``.
+    """
+    rows = as_points(df, id_column, columns)
+    with Scratch() as scratch:
+        # Only the first k of any number of equal points can be another point's neighbour.
+        candidates = scratch.table(first_rows(rows, ["x"], ["id"], k, "copy").selectExpr("id", "x", "bigint(copy) AS weight"))
+        count = candidates.count()
+        found = nearest_lists(candidates, Tiling(candidates, count), max(1, min(k, count)), effort, scratch)
+        lists = materialize(found.selectExpr("id", f"IF(weight = {k}, x, NULL) AS x", "neighbours", "distances"))
+    piles = lists.where("x IS NOT NULL").withColumnRenamed("id", "last_candidate")
+    if pile_count := piles.count():
+        later_copies = lookup_join(rows, piles, ["x"], "id", lookup_rows=pile_count).where("id > last_candidate")
+        lists = lists.unionByName(later_copies.drop("last_candidate"))
+    # Moving a row to the front only passes its own copies, so the distances keep their places.
+    own_first = "slice(array(id) || array_remove(neighbours, id), 1, size(neighbours))"
+    return lists.selectExpr("id", "distances", f"posexplode({own_first}) AS (at, neighbour_id)").selectExpr(
+        f"id AS {quoted(id_column)}", "at + 1 AS place", "neighbour_id", "distances[at] AS distance"
+    )
+
+
+def radius_join(df: DataFrame, id_column: str, columns: Sequence[str], radius: float) -> DataFrame:
+    """All ordered pairs of rows at most ``radius`` apart, each row with itself included.
+
+    Returns the id column, ``neighbour_id`` and ``distance``. The work follows the size of the result.
+    """
+    rows = as_points(df, id_column, columns)
+    tiling = Tiling(rows, rows.count())
+
+    def plan_visits(block: Block) -> Iterator[Block]:
+        visitors, tiles = tiling.touched(block["x"], np.full(len(block["x"]), radius))
+        yield take(block, visitors) | {"tile": tiles}
+
+    def pair_up(tile: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+        search = BlockIndex(held["x"])
+        for block in visitors:
+            for i, j, distance in search.within(block["x"], radius):
+                yield {"id": block["id"][i], "neighbour_id": held["id"][j], "distance": distance}
+
+    visits = map_blocks(rows, plan_visits, "tile int, id bigint, x array<double>", rows=QUERY_ROWS)
+    schema = "id bigint, neighbour_id bigint, distance double"
+    pairs = map_groups(tiling.place(rows), "tile", tiling.size, pair_up, schema, visits)
+    return pairs.withColumnRenamed("id", id_column)
+
+
+def distance_to_rank(lists: Block, rank: int) -> np.ndarray:
+    """Each site's distance to its ``rank``-th nearest row, itself first; infinite if there are fewer rows."""
+    reached = np.cumsum(lists["weights"], axis=1) >= rank
+    return np.where(reached, lists["distances"], np.inf).min(axis=1)
+
+
+class Neighbourhoods(Scratch):
+    """The distinct points of a table, each with its ``k`` nearest ones, for the length of a ``with`` block.
+
+    Equal rows collapse into one *site* with the smallest of their ids and their number as its ``weight``,
+    so a pile of any size costs as much as one point. ``sites`` has the columns of ``LIST_SCHEMA``; every
+    site is its own first neighbour.
+    """
+
+    def __init__(self, df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0):
+        super().__init__()
+        self.id_column, self.dims, self.k = id_column, len(columns), k
+        self.rows = as_points(df, id_column, columns)
+        with Scratch() as scratch:
+            distinct = scratch.table(aggregate(self.rows, ["x"], {"id": "min(id)", "weight": "count(1)"}))
+            self.site_count, self.row_count = distinct.selectExpr("count(1)", "coalesce(sum(weight), 0)").first()
+            self.tiling = Tiling(distinct, self.site_count)
+            width = max(1, min(k, self.site_count))
+            self.sites = self.table(nearest_lists(distinct, self.tiling, width, effort, scratch))
+
+    def to_rows(self, results: DataFrame) -> DataFrame:
+        """Hand per-site ``results``, keyed by ``x``, to every row: ``id``, ``x`` and the result columns."""
+        return lookup_join(self.rows, results.drop("id"), ["x"], "id", lookup_rows=self.site_count)

@@ -1,0 +1,69 @@
+"""Divide points into tiles of bounded size, which turns a distance join into a shuffle by tile."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from shoalkit.functions.arrays import uniform_from_ids
+from shoalkit.functions.blocks import Block, map_blocks, to_block, vector_function
+from shoalkit.operators.neighbors.kdtree import KdTree
+from shoalkit.operators.points import SEED, require_finite
+from shoalkit.runtime import cores
+
+TILE_ROWS = 32_768
+MIN_TILE_ROWS = 512
+# These two bound the sample that places the cuts (2 million rows) and the cuts sent to tasks (1 MB).
+MAX_DEPTH = 15
+SAMPLE_ROWS_PER_CELL = 64
+
+
+class Tiling:
+    """Cells of equal population, cut from a sample of ``points`` (``id``, ``x``), so dense areas get more.
+
+    A cell that cuts cannot thin out, such as a pile of equal points, is shared by id among several tiles.
+    """
+
+    def __init__(self, points: DataFrame, count: int):
+        wanted = max(1, math.ceil(count / TILE_ROWS), min(cores(points.sparkSession), count // MIN_TILE_ROWS))
+        depth = min(math.ceil(math.log2(wanted)), MAX_DEPTH)
+        size = SAMPLE_ROWS_PER_CELL * 2 ** max(depth, 3)
+        drawn = points.where(f"pmod(xxhash64(id), {max(count, 1)}) < {size}").select("id", "x").limit(2 * size)
+        sample = to_block(drawn.toArrow().sort_by("id"))["x"]
+        self.tree = KdTree(sample, depth)
+        self.tree.order = None
+        shares = np.bincount(self.tree.locate(sample), minlength=self.tree.cells) / max(len(sample), 1)
+        self.shards = np.maximum(np.ceil(shares * wanted / 1.5), 1).astype(np.int64)
+        self.first_tile = np.cumsum(self.shards) - self.shards
+        self.size = int(self.shards.sum())
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``tile``."""
+
+        def locate(block: Block):
+            require_finite(block["x"])
+            cell = self.tree.locate(block["x"])
+            shard = (uniform_from_ids(block["id"], SEED) * self.shards[cell]).astype(np.int64)
+            yield block | {"tile": self.first_tile[cell] + shard}
+
+        return map_blocks(points, locate, f"tile int, {points.schema.toNullable().toDDL()}")
+
+    def tiles_of(self, cell: int) -> range:
+        return range(self.first_tile[cell], self.first_tile[cell] + self.shards[cell])
+
+    def with_cell(self, points: DataFrame) -> DataFrame:
+        """Add the ``cell`` of each row's ``tile``. Unlike the tiles, the cells are bounded in number."""
+        if self.size == self.tree.cells:
+            return points.selectExpr("*", "tile AS cell")
+        ends = self.first_tile + self.shards
+        cell = vector_function(lambda tiles: np.searchsorted(ends, tiles[:, 0], side="right"), "int", "array(tile)")
+        return points.withColumn("cell", cell)
+
+    def touched(self, x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All (row, tile) pairs in which the tile may hold a point within the row's reach."""
+        rows, cells = self.tree.touched(x, reach)
+        shards = self.shards[cells]
+        first = np.repeat(self.first_tile[cells] - (np.cumsum(shards) - shards), shards)
+        return np.repeat(rows, shards), first + np.arange(len(first))
