@@ -45,6 +45,11 @@ def doubles(numbers: Iterable[float | None]) -> str:
     return array(map(double, numbers))
 
 
+def integers(numbers: Iterable[int]) -> str:
+    """An array literal that is one expression to the planner, however long it is."""
+    return f"from_json('{list(map(int, numbers))}', 'array<int>')"
+
+
 def strings(texts: Iterable[str]) -> str:
     return f"CAST({array(map(string, texts))} AS ARRAY<STRING>)"
 

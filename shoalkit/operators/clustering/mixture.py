@@ -28,6 +28,11 @@ MAX_ITERATIONS = 100
 START_ROWS = 2048
 
 
+def free_parameters(k: int, dims: int) -> int:
+    """A mean, a symmetric covariance and a weight per component; the weights sum to 1."""
+    return k * (dims + dims * (dims + 1) // 2 + 1) - 1
+
+
 @dataclass
 class Mixture(Model):
     """Weighted Gaussian components in the space of ``columns``."""
@@ -40,9 +45,7 @@ class Mixture(Model):
 
     @property
     def parameters(self) -> int:
-        """The number of free parameters."""
-        k, dims = self.means.shape
-        return k * (dims + dims * (dims + 1) // 2 + 1) - 1
+        return free_parameters(*self.means.shape)
 
     def whitening(self) -> tuple[np.ndarray, np.ndarray]:
         """Per component: the matrix that makes it a unit ball, and its weighted log density at the mean."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shoalkit.functions.arrays import squared_distances, sum_by
 from shoalkit.functions.blocks import Block, vector_function
-from shoalkit.functions.expressions import UNROLLED_TERMS, array, assign, quoted, squared_distance, vector
+from shoalkit.functions.expressions import UNROLLED_TERMS, array, assign, integers, quoted, squared_distance, vector
 from shoalkit.models import Model
 from shoalkit.operators.neighbors.kdtree import BlockIndex
 from shoalkit.operators.points import SEED, Points
@@ -69,8 +69,7 @@ class Prototypes(Model):
             found = vector_function(search, "struct<at int, square double>", vector(self.columns))
             df, fields = df.withColumn("_squares", found), ["_squares.at", "_squares.square"]
         located = assign(df, dict(zip(("prototype", "squared_distance"), fields))).drop("_squares")
-        clusters = f"from_json('{self.clusters.tolist()}', 'array<int>')"
-        return assign(located, {"cluster_no": f"{clusters}[prototype]"})
+        return assign(located, {"cluster_no": f"{integers(self.clusters)}[prototype]"})
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster_no``."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +47,8 @@ def attach_results(df: DataFrame, id_column: str, *results: DataFrame) -> DataFr
     for result in results:
         df = df.join(result, id_column, "left")
     return df
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack one or more tables by column name."""
+    return functools.reduce(lambda top, bottom: top.unionByName(bottom), tables)

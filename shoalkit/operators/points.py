@@ -31,6 +31,11 @@ def draw_rows(points: DataFrame, size: int, seed: int) -> Block:
     return to_block(points.orderBy(F.expr(f"xxhash64(id, {seed})")).limit(size).toArrow())
 
 
+def predict_all(models: Sequence, x: np.ndarray) -> np.ndarray:
+    """The cluster of each row under each model, as a matrix with one column per model."""
+    return np.array([model.predict(x) for model in models], dtype=np.int32).reshape(len(models), len(x)).T
+
+
 def require_finite(x: np.ndarray) -> None:
     if not np.isfinite(x).all():
         raise ValueError("features must be finite numbers; fill or drop the missing cells first")
@@ -98,8 +103,7 @@ class Points(Scratch):
 
         def label(packed: Block) -> Iterator[Block]:
             for block in _unpack(packed):
-                labels = np.array([model.predict(block["x"]) for model in models], dtype=np.int32)
-                yield block | {"labels": labels.reshape(len(models), len(block["x"])).T}
+                yield block | {"labels": predict_all(models, block["x"])}
 
         return map_blocks(self._packed, label, "id bigint, x array<double>, labels array<int>", rows=1)
 

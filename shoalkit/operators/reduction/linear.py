@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from shoalkit.functions.blocks import vector_function
 from shoalkit.functions.expressions import UNROLLED_TERMS, assign, double, quoted, vector
-from shoalkit.models import Chain, Model
+from shoalkit.models import Model
 from shoalkit.operators.moments import Moments
-from shoalkit.operators.scaling import Scaler
 
 
 @dataclass
@@ -75,14 +75,23 @@ class PrincipalAxes:
 
 def standardized_pca(
     moments: Moments, share: float = 0.0, least: int = 1, most: int | None = None, prefix: str = "pc"
-) -> tuple[Chain, list[str]]:
-    """A model that standardises the columns and projects them, and the names of its scores.
+) -> Projection:
+    """Principal scores of the standardised columns. The scaling is part of the axes, so the columns stay.
 
     It keeps the fewest components that explain ``share`` of the variance, between ``least`` and ``most``.
     """
     principal = PrincipalAxes(moments.standardized())
-    projection = principal.projection(principal.needed_for(share, least, most), prefix)
-    return Chain([Scaler.standardizing(moments), projection]), projection.outputs
+    axes = principal.axes[: principal.needed_for(share, least, most)]
+    return Projection(moments.columns, moments.mean, axes / moments.divisor, prefix)
+
+
+def along_principal_axes(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The table with all principal scores of the standardised columns, and their names.
+
+    The turn keeps every distance, and lets the axis-parallel cuts of a neighbour search follow the data.
+    """
+    turn = standardized_pca(Moments.of(df, columns), least=len(columns), prefix="axis")
+    return turn.transform(df), turn.outputs
 
 
 def truncated_svd(moments: Moments, count: int = 2, prefix: str = "svd") -> Projection:

@@ -21,13 +21,13 @@ K = TypeVar("K")
 class Scores:
     """A labeling's counts, noise included, and its scores without the noise; None where undefined."""
 
-    n_points: int
-    n_clusters: int
-    noise_ratio: float | None
-    within_ss: float
-    silhouette: float | None
-    calinski_harabasz: float | None
-    davies_bouldin: float | None
+    n_points: int = 0
+    n_clusters: int = 0
+    noise_ratio: float | None = None
+    within_ss: float = 0.0
+    silhouette: float | None = None
+    calinski_harabasz: float | None = None
+    davies_bouldin: float | None = None
 
 
 def evaluate(labelled: DataFrame, labelings: int, dims: int, allow_noise: bool = True) -> list[Scores]:

@@ -75,20 +75,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``.
+def file_tasks(spark: SparkSession, path: str) -> int:
+    """How many tasks, up to one per core, the data at ``path`` can keep busy with heavy work per row."""
+    return max(1, min(cores(spark), math.ceil(SharedPath(spark, path).usage()[1] / MIN_TASK_BYTES)))
+
+
+def spread_scan(df: DataFrame, path: str) -> DataFrame:
+    """Deal a table out by its first column if ``path`` stores it in too few pieces to occupy the cores.
 
-    ``spread`` is for callers that do heavy work per row. A table stored in fewer pieces than there are
-    cores is then dealt out by its first column; a larger one is never shuffled.
+    A table with a file or row group for every core is never shuffled.
     """
+    files, size = SharedPath(df.sparkSession, path).usage()
+    tasks = file_tasks(df.sparkSession, path)
+    return df.repartition(tasks, df.columns[0]) if max(files, size / ROW_GROUP_BYTES, 1) < tasks else df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one of the tables in ``SCHEMAS``. Callers that do heavy work per row ask to ``spread`` it."""
     path = table_path(data_dir, name)
     df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        files, size = SharedPath(spark, path).usage()
-        tasks = min(cores(spark), math.ceil(size / MIN_TASK_BYTES))
-        if max(files, size / ROW_GROUP_BYTES) < tasks:
-            return df.repartition(tasks, df.columns[0])
-    return df
+    return spread_scan(df, path) if spread else df
 
 
 def read_first_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
 
 from shoalkit.runtime import log, shared_folder
 from shoalkit.sources.files import SharedPath
@@ -72,11 +71,11 @@ class Workspace:
             raise FileNotFoundError(f"{self.root} holds no complete output named {name!r}")
         return folder
 
-    def write_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write Parquet and return the written table. ``partition_by`` gives each value its own folder."""
+    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Write Parquet and return the written table."""
         with self._new_version(name) as folder:
-            df.write.parquet(folder, partitionBy=partition_by)
-        return self.spark.read.schema(df.schema).parquet(folder).select(df.columns)
+            df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
@@ -85,11 +84,6 @@ class Workspace:
         with self._new_version(name) as folder:
             df.write.options(**CSV_OPTIONS).csv(folder)
 
-    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        """Read back a written CSV table; an empty field is null and a quoted empty one is empty text."""
-        reader = self.spark.read.schema(schema).options(**CSV_OPTIONS)
-        return reader.csv(self.location(name), multiLine=True, lineSep="\n", nullValue="\0")
-
     def write_json(self, name: str, report) -> None:
         """Write a small report made of mappings, sequences, dataclasses, rows and arrays."""
         with self._new_version(name) as folder:
