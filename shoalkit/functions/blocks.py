@@ -93,10 +93,10 @@ def vector_function(kernel: Callable[[np.ndarray], np.ndarray | Block], kind: st
     spark_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(column):
+    def apply(column: pa.Array) -> pa.Array:
         return _to_arrow(kernel(_to_numpy(column)), arrow_type)
 
-    return F.arrow_udf(apply, spark_type, F.ArrowUDFType.SCALAR)(F.expr(vectors))
+    return F.arrow_udf(apply, spark_type)(F.expr(vectors))
 
 
 def map_blocks(

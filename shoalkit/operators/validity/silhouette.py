@@ -149,7 +149,8 @@ def estimate_silhouettes(
 ) -> list[Estimate]:
     """The mean silhouette of each labeling, with a standard error of at most ``target_error``."""
     with Scratch() as scratch:
-        moments = scratch.cache(cluster_moments(scratch.cache(labelled), dims).where("cluster >= 0"))
+        labelled = scratch.cache(labelled)
+        moments = cluster_moments(labelled, dims).where("cluster >= 0")
         if (known := fetch(moments, MAX_STAND_IN_CLUSTERS)) is not None:
             known = take(known, np.argsort(known["cluster"]))
             clusters = {int(at): take(known, known["labeling"] == at) for at in np.unique(known["labeling"])}

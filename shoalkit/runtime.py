@@ -6,6 +6,7 @@ import logging
 import math
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
@@ -68,11 +69,18 @@ class Scratch(ExitStack):
         return _write_scratch(df, folder)
 
     def cache(self, df: DataFrame) -> DataFrame:
-        """Keep ``df`` on the executors; a lost partition is recomputed from its lineage."""
-        level = df.storageLevel
-        if not (level.useMemory or level.useDisk):
-            self.callback(df.persist().unpersist)
-        return df
+        """Compute ``df`` and keep it on the executors; a lost partition is recomputed from its lineage.
+
+        Two stages must never fill one cache at the same time: the first to finish can see a row count of 0,
+        and adaptive execution then drops the table as empty. So the cache is filled before it is returned,
+        under a plan that no other thread shares.
+        """
+        if df.is_cached:
+            return df
+        cached = df.where(f"'{uuid.uuid4().hex}' IS NOT NULL").persist()
+        self.callback(cached.unpersist)
+        cached.select().write.format("noop").mode("append").save()
+        return cached
 
 
 def cores(spark: SparkSession) -> int:
