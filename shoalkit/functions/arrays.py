@@ -50,6 +50,11 @@ def positions(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, keys[at] == wanted
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All the given ranges of integers, one after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def chunks(size: int, step: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, size, step)]
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from shoalkit.functions.arrays import chunks, run_starts
 
@@ -99,18 +99,20 @@ def vector_function(kernel: Callable[[np.ndarray], np.ndarray | Block], kind: st
     return F.arrow_udf(apply, spark_type)(F.expr(vectors))
 
 
-def map_blocks(
-    df: DataFrame, kernel: Callable[[Block], Iterable[Block]], schema: str, rows: int = BLOCK_ROWS
+def map_partitions(
+    df: DataFrame, kernel: Callable[[Iterator[Block]], Iterable[Block]], schema: str, rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Replace each block of rows by the blocks that ``kernel`` yields, without a shuffle."""
+    """Replace each partition's blocks, of at least ``rows`` rows each, by the blocks that ``kernel`` yields."""
     fields = DataType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
+    return df.mapInArrow(lambda batches: _write(kernel(_read(batches, rows)), arrow), fields)
 
-    def run(batches):
-        for block in _read(batches, rows):
-            yield from _write(kernel(block), arrow)
 
-    return df.mapInArrow(run, fields)
+def map_blocks(
+    df: DataFrame, kernel: Callable[[Block], Iterable[Block]], schema: str, rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Replace each block of rows by the blocks that ``kernel`` yields, without a shuffle."""
+    return map_partitions(df, lambda blocks: itertools.chain.from_iterable(map(kernel, blocks)), schema, rows)
 
 
 def place(df: DataFrame, key: str, groups: int) -> DataFrame:
@@ -126,6 +128,13 @@ def _split_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple
             yield int(keys[start]), sides[start], batch.slice(start, end - start)
 
 
+def _padded_like(other: DataFrame, df: DataFrame) -> DataFrame:
+    """Add the columns that only ``other`` has. Arrays are empty: Arrow takes quadratic time to write null ones."""
+    absent = (field for field in other.schema if field.name not in df.columns)
+    blank = {True: "array()", False: "NULL"}
+    return df.selectExpr("*", *(f"{blank[isinstance(field.dataType, ArrayType)]} AS {field.name}" for field in absent))
+
+
 def map_groups(
     held: DataFrame,
     key: str,
@@ -133,14 +142,12 @@ def map_groups(
     kernel: Callable[..., Iterable[Block]],
     schema: str,
     streamed: DataFrame | None = None,
-    order: str | None = None,
 ) -> DataFrame:
     """Shuffle rows to the group that their ``key`` (0 to ``groups`` - 1) names and run ``kernel`` on each.
 
     The kernel gets the group number and the group's ``held`` rows, whose size the caller must bound. With a
     ``streamed`` table it also gets an iterator over that table's blocks for the group. Unlike a cogroup,
     neither the streamed rows nor the output have to fit in memory. Groups that hold nothing are skipped.
-    Both sides arrive sorted by the ``order`` column, if one is given.
     """
     fields = DataType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
@@ -161,9 +168,9 @@ def map_groups(
 
     rows = held.selectExpr("*", "false AS _streamed")
     if streamed is not None:
-        rows = rows.unionByName(streamed.selectExpr("*", "true AS _streamed"), allowMissingColumns=True)
-    ordered = place(rows, key, groups).sortWithinPartitions(key, "_streamed", *([order] if order else []))
-    return ordered.mapInArrow(run, fields)
+        visitors = _padded_like(held, streamed).selectExpr("*", "true AS _streamed")
+        rows = _padded_like(streamed, rows).unionByName(visitors)
+    return place(rows, key, groups).sortWithinPartitions(key, "_streamed").mapInArrow(run, fields)
 
 
 def zip_groups(

@@ -16,10 +16,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shoalkit.functions.arrays import chunks, join_sets, positions
-from shoalkit.functions.blocks import Block, map_blocks, map_groups, take, to_block
+from shoalkit.functions.blocks import Block, map_blocks, take, to_block
 from shoalkit.functions.expressions import aggregate, array, assign, double, quoted
 from shoalkit.operators.neighbors.components import connected_components, relabel
 from shoalkit.operators.neighbors.kdtree import SAFETY, BlockIndex, box_gap, close_pairs
+from shoalkit.operators.neighbors.parcels import PARCELS, exchange, keep, send
 from shoalkit.operators.neighbors.search import Neighbourhoods, by_id, distance_to_rank
 from shoalkit.operators.ranking import number_rows
 from shoalkit.runtime import Scratch, materialize
@@ -77,7 +78,7 @@ class _Linker:
 
 
 def _connect_in_tiles(hoods: Neighbourhoods, settings: Sequence[Setting]) -> DataFrame:
-    def connect(tile: int, sites: Block) -> Iterator[Block]:
+    def connect(tile: int, sites: Block, _: Iterator[Block]) -> Iterator[Block]:
         sites = by_id(sites)
         at, is_here = positions(sites["id"], sites["neighbours"])
         linker = _Linker(sites["x"])
@@ -97,7 +98,7 @@ def _connect_in_tiles(hoods: Neighbourhoods, settings: Sequence[Setting]) -> Dat
         "tile int, id bigint, x array<double>, weight bigint, "
         "neighbours array<bigint>, distances array<double>, labels array<bigint>"
     )
-    return map_groups(hoods.sites.drop("tiles"), "tile", hoods.tiling.size, connect, schema)
+    return exchange(hoods.lists, hoods.tiling.size, connect, schema)
 
 
 def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndarray, reach: str) -> DataFrame:
@@ -114,6 +115,7 @@ def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndar
     def plan_visits(block: Block) -> Iterator[Block]:
         for home in np.unique(block["tile"]):
             own = take(block, block["tile"] == home)
+            yield keep(own)
             is_core = own["labels"] < _NONE
             limits = np.where(is_core, np.minimum(radii, own["reach"][:, None]) ** 2 * (1 + SAFETY), -1)
             largest = own["labels"].max(axis=0, where=is_core, initial=-_NONE)
@@ -122,7 +124,7 @@ def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndar
                 gap = box_gap(own["x"], own["x"], cells["low"][at], cells["high"][at])
                 going = (gap[:, None] <= limits) & (own["labels"] > cells["smallest"][at])
                 visitors = take({"x": own["x"], "labels": np.where(going, own["labels"], _NONE)}, going.any(axis=1))
-                yield from (visitors | {"tile": tile} for tile in tiling.tiles_of(cells["cell"][at]) if tile != home)
+                yield from (send(visitors | {"tile": tile}) for tile in tiling.tiles_of(cells["cell"][at]) if tile != home)
 
     def meet(tile: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
         for block in visitors:
@@ -134,8 +136,7 @@ def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndar
                 merged = first[roots[first] != first]
                 yield {"run": run, "a": labels[merged], "b": labels[roots[merged]]}
 
-    visits = map_blocks(cores, plan_visits, "tile int, x array<double>, labels array<bigint>")
-    return map_groups(cores.drop("reach"), "tile", tiling.size, meet, "run int, a bigint, b bigint", visits)
+    return exchange(map_blocks(cores, plan_visits, PARCELS), tiling.size, meet, "run int, a bigint, b bigint")
 
 
 def _attach_borders(sites: DataFrame, radii: np.ndarray) -> DataFrame:

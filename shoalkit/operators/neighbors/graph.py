@@ -10,13 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shoalkit.functions.arrays import run_starts
-from shoalkit.functions.blocks import Block, concat, map_blocks, map_groups, place, take, zip_groups
+from shoalkit.functions.blocks import Block, concat, map_blocks, place, take, zip_groups
 from shoalkit.operators.neighbors.kdtree import BlockIndex
+from shoalkit.operators.neighbors.parcels import exchange, map_parcels, send
 from shoalkit.operators.neighbors.search import Neighbourhoods, by_id
 from shoalkit.runtime import Scratch
 
-_EDGE_SCHEMA = "tile int, inside bigint, outside bigint, outside_tile int, value double"
-
 
 @dataclass
 class Piece:
@@ -107,7 +106,7 @@ class TiledGraph(Scratch):
             edges = _chosen_edges(sites, edge_values(sites))
             edges = take(edges, edges["tile"] != edges["outside_tile"])
             mirror = {"tile": "outside_tile", "outside_tile": "tile", "inside": "outside", "outside": "inside"}
-            yield edges | {name: edges[other] for name, other in mirror.items()}
+            yield send(edges | {name: edges[other] for name, other in mirror.items()})
 
         def build(tile: int, sites: Block, incoming: Iterator[Block]) -> Iterator[Block]:
             sites = by_id(sites)
@@ -115,8 +114,8 @@ class TiledGraph(Scratch):
             piece = _build_piece(tile, sites["id"], node_values(sites), edges, combine)
             yield {"tile": tile, "piece": np.array([pickle.dumps(vars(piece))], dtype=object)}
 
-        incoming = map_blocks(hoods.sites, notify, _EDGE_SCHEMA, rows=8192)
-        pieces = map_groups(hoods.sites, "tile", self.tiles, build, "tile int, piece binary", incoming)
+        parcels = hoods.lists.union(map_parcels(hoods.lists, notify))
+        pieces = exchange(parcels, self.tiles, build, "tile int, piece binary")
         self._pieces = self.cache(place(pieces, "tile", self.tiles))
 
     def start(self, kernel: Callable[[Piece], Block], schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -11,6 +12,8 @@ from shoalkit.functions.arrays import chunks, fast_squared_distances, run_starts
 
 LEAF_ROWS = 128
 QUERY_ROWS = 8192
+# Queries are answered in batches with about this many neighbours in all, which stay in the CPU cache.
+SHORTLIST_PAIRS = 32_768
 # Relative allowance for floating-point error wherever a bound decides what may be skipped.
 SAFETY = 1e-9
 
@@ -108,14 +111,20 @@ def close_pairs(
     return i[exact <= radius], j[exact <= radius], exact[exact <= radius]
 
 
+def _largest_offsets(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances in the maximum norm, with the error bound of ``_rough``, which here is 0."""
+    offsets = (np.square(mine[:, None] - theirs) for mine, theirs in zip(queries.T, np.ascontiguousarray(points.T)))
+    return functools.reduce(np.maximum, offsets), np.zeros(len(queries))
+
+
 class BlockIndex:
-    """Neighbour search among the points that one task holds.
+    """Neighbour search among the points that one task holds, Euclidean unless ``maximum_norm`` is set.
 
     Matrix products draw up a shortlist that is sure to hold the answer; only that is measured exactly.
     """
 
-    def __init__(self, points: np.ndarray, k: int = 1):
-        self.points, self.k = points, k
+    def __init__(self, points: np.ndarray, k: int = 1, maximum_norm: bool = False):
+        self.points, self.k, self.maximum_norm = points, k, maximum_norm
         leaf_rows = max(LEAF_ROWS, k * min(2 * points.shape[1], 12))
         self.tree = KdTree(points, max(0, math.floor(math.log2(len(points) / leaf_rows))), closed=True)
         self.leaves = np.split(self.tree.order, self.tree.bounds[1:-1])
@@ -129,7 +138,7 @@ class BlockIndex:
                 yield rows[i] + part.start, self.leaves[cell][j], distance
 
     def nearest(
-        self, queries: np.ndarray, reach: np.ndarray | None = None, effort: float = 1.0, maximum_norm: bool = False
+        self, queries: np.ndarray, reach: np.ndarray | None = None, effort: float = 1.0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Index and distance of each query's ``k`` nearest points, the lower index first on ties.
 
@@ -139,34 +148,40 @@ class BlockIndex:
         reach = np.full(len(queries), np.inf) if reach is None else reach
         index, distance = np.zeros((len(queries), self.k), dtype=np.int64), np.full((len(queries), self.k), np.inf)
         home = self.tree.locate(queries)
-        order = np.argsort(home)
-        # A ball this much wider, in squared terms, holds the cube of the maximum norm.
-        widen = queries.shape[1] if maximum_norm else 1
-        for part in chunks(len(queries), QUERY_ROWS):
-            rows = order[part]
-            i, j = self._shortlist(queries[rows], home[rows], reach[rows], effort, widen)
+        by_home = np.argsort(home)
+        for part in chunks(len(queries), min(QUERY_ROWS, 1 + SHORTLIST_PAIRS // self.k)):
+            rows = by_home[part]
+            i, j = self._shortlist(queries[rows], home[rows], reach[rows], effort)
             left, right = queries[rows[i]], self.points[j]
-            exact = np.abs(left - right).max(axis=1) if maximum_norm else distances(left, right)
-            index[rows], distance[rows] = self._best(len(rows), i, j, exact)
+            exact = np.abs(left - right).max(axis=1) if self.maximum_norm else distances(left, right)
+            order, counts = np.lexsort((exact, i.astype(np.uint16))), np.bincount(i)
+            slot = np.arange(len(i)) - (np.cumsum(counts) - counts)[i]
+            kept = slot < self.k
+            places = rows[i[kept]], slot[kept]
+            index[places], distance[places] = j[order[kept]], exact[order[kept]]
         return index, distance
 
     def _shortlist(
-        self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, effort: float, widen: int
+        self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, effort: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs sorted by query and point: each query's nearest ``k``, and any too close to them to call."""
+        measure = _largest_offsets if self.maximum_norm else _rough
         limit, errors = reach * reach, np.zeros(len(queries))
         for cell, rows in _by_cell(np.arange(len(queries)), home):
-            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
+            rough, error = measure(queries[rows], self.points[self.leaves[cell]])
             last = min(self.k, rough.shape[1]) - 1
-            limit[rows] = np.minimum(limit[rows], np.maximum(np.partition(rough, last)[:, last], 0) + error)
-        limit *= widen * (1 + SAFETY)
+            rough.partition(last)
+            limit[rows] = np.minimum(limit[rows], np.maximum(rough[:, last], 0) + error)
+        limit *= 1 + SAFETY
+        # The cube of the maximum norm fits in a ball that is wider by the root of the dimensions.
+        ball = effort * np.sqrt(limit * (queries.shape[1] if self.maximum_norm else 1))
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
-        for cell, rows in _by_cell(*self.tree.touched(queries, effort * np.sqrt(limit))):
-            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
+        for cell, rows in _by_cell(*self.tree.touched(queries, ball)):
+            rough, error = measure(queries[rows], self.points[self.leaves[cell]])
             errors[rows] = np.maximum(errors[rows], error)
             hits = np.flatnonzero(rough <= (limit[rows] + error)[:, None])
-            i, j = np.divmod(hits, rough.shape[1])
-            found.append((rows[i], self.leaves[cell][j], rough.ravel()[hits]))
+            i = hits // rough.shape[1]
+            found.append((rows[i], self.leaves[cell][hits - i * rough.shape[1]], rough.ravel()[hits]))
         i, j, rough = map(np.concatenate, zip(*found))
 
         # With each distance as a fraction added to its query's number, one sort finds every k-th smallest.
@@ -174,14 +189,5 @@ class BlockIndex:
         keys = i + np.maximum(rough, 0) / scale[i]
         counts = np.bincount(i, minlength=len(queries))
         kth = np.append(np.sort(keys), 0)[np.cumsum(counts) - counts + np.minimum(counts, self.k) - 1]
-        keep = keys <= (kth + 2 * errors / scale + SAFETY)[i] if widen == 1 else slice(None)
-        return np.divmod(np.sort(i[keep] * len(self.points) + j[keep]), len(self.points))
-
-    def _best(self, size: int, i: np.ndarray, j: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.bincount(i, minlength=size)
-        slot = np.arange(len(i)) - (np.cumsum(counts) - counts)[i]
-        shape = size, max(self.k, counts.max())
-        index, distance = np.zeros(shape, dtype=np.int64), np.full(shape, np.inf)
-        index[i, slot], distance[i, slot] = j, exact
-        order = np.argsort(distance, axis=1, kind="stable")[:, : self.k]
-        return np.take_along_axis(index, order, 1), np.take_along_axis(distance, order, 1)
+        kept = np.flatnonzero(keys <= (kth + 2 * errors / scale + SAFETY)[i])
+        return np.divmod(np.sort(i[kept] * len(self.points) + j[kept]), len(self.points))

@@ -1,0 +1,92 @@
+"""Shuffle whole blocks between tiles.
+
+Once rows are grouped by tile, each tile talks to a few others about thousands of rows at a time. Packing
+those rows into one binary cell spares Spark the work per row and per array element on the way.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from shoalkit.functions.arrays import run_starts
+from shoalkit.functions.blocks import BLOCK_ROWS, Block, concat, map_blocks, map_partitions, place, take
+
+# A parcel is either kept by its tile or sent to it. ``size`` counts its rows.
+PARCELS = "tile int, sent boolean, size int, parcel binary"
+PARCEL_BYTES = 4 * 1024 * 1024
+
+
+def _pack(block: Block, sent: bool) -> Block:
+    size = max(len(values) for values in block.values() if np.ndim(values))
+    block = {name: values if np.ndim(values) else np.full(size, values) for name, values in block.items()}
+    row_bytes = sum(values[:1].nbytes for values in block.values())
+    order = np.argsort(block["tile"], kind="stable")
+    parts = [
+        part
+        for rows in np.split(order, run_starts(block["tile"][order]))[1:]
+        for part in np.array_split(rows, math.ceil(len(rows) * row_bytes / PARCEL_BYTES))
+    ]
+    return {
+        "tile": np.array([block["tile"][rows[0]] for rows in parts], dtype=np.int32),
+        "sent": sent,
+        "size": np.array([len(rows) for rows in parts], dtype=np.int32),
+        "parcel": np.array([pickle.dumps(take(block, rows)) for rows in parts], dtype=object),
+    }
+
+
+def keep(block: Block) -> Block:
+    """Parcels of rows that stay with their ``tile``, which gets them back as one block."""
+    return _pack(block, sent=False)
+
+
+def send(block: Block) -> Block:
+    """Parcels that bring each row to the ``tile`` that it names, which reads them as a stream."""
+    return _pack(block, sent=True)
+
+
+def _unpack(parcels: Iterable[tuple], rows: float) -> Iterator[Block]:
+    pending, count = [], 0
+    for _, _, size, parcel in parcels:
+        pending.append(pickle.loads(parcel))
+        count += size
+        if count >= rows:
+            yield concat(pending)
+            pending, count = [], 0
+    if pending:
+        yield concat(pending)
+
+
+def map_parcels(parcels: DataFrame, kernel: Callable[[Block], Iterable[Block]], schema: str = PARCELS) -> DataFrame:
+    """Run ``kernel`` on the rows of each parcel where it lies."""
+
+    def run(block: Block) -> Iterator[Block]:
+        for parcel in block["parcel"]:
+            yield from kernel(pickle.loads(parcel))
+
+    return map_blocks(parcels, run, schema, rows=1)
+
+
+def exchange(
+    parcels: DataFrame,
+    tiles: int,
+    kernel: Callable[[int, Block, Iterator[Block]], Iterable[Block]],
+    schema: str = PARCELS,
+) -> DataFrame:
+    """Deliver the parcels, and run ``kernel`` on each tile's number, kept rows and blocks of sent rows."""
+
+    def run(blocks: Iterator[Block]) -> Iterator[Block]:
+        arrivals = (parcel for block in blocks for parcel in zip(*block.values()))
+        for tile, own in itertools.groupby(arrivals, lambda parcel: parcel[0]):
+            sides = itertools.groupby(own, lambda parcel: parcel[1])
+            was_sent, kept = next(sides)
+            if not was_sent:
+                (held,) = _unpack(kept, math.inf)
+                yield from kernel(int(tile), held, _unpack(next(sides, (True, ()))[1], BLOCK_ROWS))
+
+    return map_partitions(place(parcels, "tile", tiles).sortWithinPartitions("tile", "sent"), run, schema, rows=1)

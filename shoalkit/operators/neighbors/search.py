@@ -6,82 +6,87 @@ visits only the tiles within that distance, and their answers are merged back at
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from shoalkit.functions.arrays import chunks, run_starts
-from shoalkit.functions.blocks import Block, map_blocks, map_groups, take
+from shoalkit.functions.blocks import Block, concat, map_blocks, map_groups, take
 from shoalkit.functions.expressions import aggregate, quoted
 from shoalkit.operators.joins import lookup_join
 from shoalkit.operators.neighbors.kdtree import QUERY_ROWS, BlockIndex
+from shoalkit.operators.neighbors.parcels import PARCELS, exchange, keep, send
 from shoalkit.operators.neighbors.tiling import Tiling
 from shoalkit.operators.points import as_points
 from shoalkit.operators.ranking import first_rows
 from shoalkit.runtime import Scratch, materialize
 
 # What is known about each of a point's neighbours, nearest first.
-LISTS = {"neighbours": "bigint", "distances": "double", "weights": "bigint", "tiles": "int"}
-LIST_SCHEMA = "tile int, id bigint, x array<double>, weight bigint, " + ", ".join(
-    f"{name} array<{kind}>" for name, kind in LISTS.items()
-)
-_VISIT_SCHEMA = "tile int, home int, id bigint, x array<double>, reach double"
-_ANSWER_SCHEMA = "tile int, id bigint, " + ", ".join(f"one_of_{name} {kind}" for name, kind in LISTS.items())
+LISTS = ("neighbours", "distances", "weights", "tiles")
 
 
 def by_id(block: Block) -> Block:
     return take(block, np.argsort(block["id"]))
 
 
-def _merge_answers(tile: int, lists: Block, answers: Iterator[Block]) -> Iterator[Block]:
-    lists = by_id(lists)
-    k = lists["distances"].shape[1]
-    for block in answers:
-        asked = np.searchsorted(lists["id"], block["id"])
-        rows = np.unique(asked)
-        owner = np.concatenate([np.repeat(rows, k), asked])
-        pool = {name: np.concatenate([lists[name][rows].ravel(), block[f"one_of_{name}"]]) for name in LISTS}
-        order = np.lexsort((pool["neighbours"], pool["distances"], owner))
-        best = order[run_starts(owner[order])[:, None] + np.arange(k)]
-        for name in LISTS:
-            lists[name][rows] = pool[name][best]
-    yield lists
+def _entries(tile: int, points: Block, index: np.ndarray, distance: np.ndarray) -> Block:
+    found = points["id"][index], distance, points["weight"][index], np.full(index.shape, tile, dtype=np.int32)
+    return dict(zip(LISTS, found))
 
 
-def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, scratch: Scratch) -> DataFrame:
-    """Give each of ``points`` (``id``, ``x``, ``weight``) its ``k`` nearest points, by distance and then id."""
+def _merge_answers(lists: Block, answers: Block) -> None:
+    """Update the lists, which are in id order, with whatever ``answers`` has that is nearer."""
+    asked, k = np.searchsorted(lists["id"], answers["id"]), lists["distances"].shape[1]
+    rows = np.unique(asked)
+    owner = np.concatenate([np.repeat(rows, k), asked])
+    pool = {name: np.concatenate([lists[name][rows].ravel(), answers[name]]) for name in LISTS}
+    # Complex numbers sort by both parts, and the stable sort makes use of the runs that are in order already.
+    keys = np.column_stack([owner, pool["distances"]]).view(np.complex128)[:, 0]
+    order = np.argsort(keys, kind="stable")
+    same = keys[order[1:]] == keys[order[:-1]]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    order[tied] = order[tied][np.lexsort((pool["neighbours"][order[tied]], keys[order[tied]]))]
+    best = order[run_starts(owner[order])[:, None] + np.arange(k)]
+    for name in LISTS:
+        lists[name][rows] = pool[name][best]
+
+
+def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, schema: str = PARCELS) -> DataFrame:
+    """Give each of ``points`` (``id``, ``x``, ``weight``) its ``tile`` and ``LISTS`` of its ``k`` nearest points.
+
+    The lists go by distance and then by id. The result is in parcels unless a ``schema`` for rows is given.
+    """
 
     def search_home(tile: int, held: Block) -> Iterator[Block]:
         held = by_id(held)
         index, distance = BlockIndex(held["x"], k).nearest(held["x"], effort=effort)
-        found = held["id"][index], distance, held["weight"][index], np.full(index.shape, tile)
-        yield held | dict(zip(LISTS, found))
-
-    def plan_visits(block: Block) -> Iterator[Block]:
-        for part in chunks(len(block["id"]), QUERY_ROWS):
-            batch = take(block, part)
+        yield keep(held | _entries(tile, held, index, distance))
+        asking = {"id": held["id"], "x": held["x"], "reach": distance[:, -1]}
+        for part in chunks(len(index), QUERY_ROWS):
+            batch = take(asking, part)
             rows, tiles = tiling.touched(batch["x"], effort * batch["reach"])
-            away = tiles != batch["home"][rows]
-            yield take(batch, rows[away]) | {"tile": tiles[away]}
+            yield send(take(batch, rows[tiles != tile]) | {"tile": tiles[tiles != tile], "home": tile})
 
     def answer(tile: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
         held = by_id(held)
+        yield keep(held)
         search = BlockIndex(held["x"], k)
         for block in visitors:
             index, distance = search.nearest(block["x"], block["reach"], effort)
             useful = (distance <= block["reach"][:, None]) & np.isfinite(distance)
-            rows, index = np.nonzero(useful)[0], index[useful]
-            found = held["id"][index], distance[useful], held["weight"][index], tile
-            reply = {f"one_of_{name}": values for name, values in zip(LISTS, found)}
-            yield {"tile": block["home"][rows], "id": block["id"][rows], **reply}
+            askers = take({"tile": block["home"], "id": block["id"]}, np.nonzero(useful)[0])
+            yield send(askers | _entries(tile, held, index[useful], distance[useful]))
+
+    def merge(tile: int, lists: Block, answers: Iterator[Block]) -> Iterator[Block]:
+        lists = by_id(lists)
+        for several in itertools.batched(answers, max(1, k // 4)):
+            _merge_answers(lists, concat(several))
+        yield keep(lists) if schema == PARCELS else lists
 
-    home = scratch.table(map_groups(tiling.place(points), "tile", tiling.size, search_home, LIST_SCHEMA))
-    asking = home.selectExpr("tile AS home", "id", "x", f"distances[{k - 1}] AS reach")
-    visits = map_blocks(asking, plan_visits, _VISIT_SCHEMA)
-    residents = home.select("tile", "id", "x", "weight")
-    answers = map_groups(residents, "tile", tiling.size, answer, _ANSWER_SCHEMA, visits)
-    return map_groups(home, "tile", tiling.size, _merge_answers, LIST_SCHEMA, answers, order="id")
+    visits = map_groups(tiling.place(points), "tile", tiling.size, search_home, PARCELS)
+    return exchange(exchange(visits, tiling.size, answer), tiling.size, merge, schema)
 
 
 def knn_join(df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0) -> DataFrame:
@@ -93,11 +98,12 @@ def knn_join(df: DataFrame, id_column: str, columns: Sequence[str], k: int, effo
     rows = as_points(df, id_column, columns)
     with Scratch() as scratch:
         # Only the first k of any number of equal points can be another point's neighbour.
-        candidates = scratch.table(first_rows(rows, ["x"], ["id"], k, "copy").selectExpr("id", "x", "bigint(copy) AS weight"))
+        copies = first_rows(rows, ["x"], ["id"], k, "copy")
+        candidates = scratch.table(copies.selectExpr("id", "x", "bigint(copy) AS weight"))
         count = candidates.count()
-        found = nearest_lists(candidates, Tiling(candidates, count), max(1, min(k, count)), effort, scratch)
-        lists = materialize(found.selectExpr("id", f"IF(weight = {k}, x, NULL) AS x", "neighbours", "distances"))
-    piles = lists.where("x IS NOT NULL").withColumnRenamed("id", "last_candidate")
+        schema = "id bigint, x array<double>, weight bigint, neighbours array<bigint>, distances array<double>"
+        lists = materialize(nearest_lists(candidates, Tiling(candidates, count), max(1, min(k, count)), effort, schema))
+    piles = lists.where(f"weight = {k}").withColumnRenamed("id", "last_candidate")
     if pile_count := piles.count():
         later_copies = lookup_join(rows, piles, ["x"], "id", lookup_rows=pile_count).where("id > last_candidate")
         lists = lists.unionByName(later_copies.drop("last_candidate"))
@@ -142,20 +148,18 @@ class Neighbourhoods(Scratch):
     """The distinct points of a table, each with its ``k`` nearest ones, for the length of a ``with`` block.
 
     Equal rows collapse into one *site* with the smallest of their ids and their number as its ``weight``,
-    so a pile of any size costs as much as one point. ``sites`` has the columns of ``LIST_SCHEMA``; every
-    site is its own first neighbour.
+    so a pile of any size costs as much as one point. ``sites`` has their ``id``, ``x`` and ``weight``.
+    ``lists`` holds them in parcels with their ``tile`` and ``LISTS``; every site is its own first neighbour.
     """
 
     def __init__(self, df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0):
         super().__init__()
         self.id_column, self.dims, self.k = id_column, len(columns), k
         self.rows = as_points(df, id_column, columns)
-        with Scratch() as scratch:
-            distinct = scratch.table(aggregate(self.rows, ["x"], {"id": "min(id)", "weight": "count(1)"}))
-            self.site_count, self.row_count = distinct.selectExpr("count(1)", "coalesce(sum(weight), 0)").first()
-            self.tiling = Tiling(distinct, self.site_count)
-            width = max(1, min(k, self.site_count))
-            self.sites = self.table(nearest_lists(distinct, self.tiling, width, effort, scratch))
+        self.sites = self.table(aggregate(self.rows, ["x"], {"id": "min(id)", "weight": "count(1)"}))
+        self.site_count, self.row_count = self.sites.selectExpr("count(1)", "coalesce(sum(weight), 0)").first()
+        self.tiling = Tiling(self.sites, self.site_count)
+        self.lists = self.table(nearest_lists(self.sites, self.tiling, max(1, min(k, self.site_count)), effort))
 
     def to_rows(self, results: DataFrame) -> DataFrame:
         """Hand per-site ``results``, keyed by ``x``, to every row: ``id``, ``x`` and the result columns."""

@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shoalkit.functions.arrays import uniform_from_ids
+from shoalkit.functions.arrays import ranges, uniform_from_ids
 from shoalkit.functions.blocks import Block, map_blocks, to_block, vector_function
 from shoalkit.operators.neighbors.kdtree import KdTree
 from shoalkit.operators.points import SEED, require_finite
@@ -64,6 +64,4 @@ class Tiling:
     def touched(self, x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, tile) pairs in which the tile may hold a point within the row's reach."""
         rows, cells = self.tree.touched(x, reach)
-        shards = self.shards[cells]
-        first = np.repeat(self.first_tile[cells] - (np.cumsum(shards) - shards), shards)
-        return np.repeat(rows, shards), first + np.arange(len(first))
+        return np.repeat(rows, self.shards[cells]), ranges(self.first_tile[cells], self.shards[cells])

@@ -14,7 +14,7 @@ from shoalkit.functions.arrays import chunks, uniform_from_ids
 from shoalkit.functions.blocks import Block, add, concat, fold, map_blocks, take, to_block
 from shoalkit.functions.expressions import quoted, vector
 from shoalkit.operators.moments import Moments, merge_summaries, summarize_rows
-from shoalkit.runtime import MIN_TASK_ROWS, Scratch, task_count
+from shoalkit.runtime import MIN_TASK_ROWS, Scratch, spread
 
 T = TypeVar("T")
 
@@ -43,7 +43,9 @@ def require_finite(x: np.ndarray) -> None:
 
 def first_by_priority(block: Block, size: int) -> Block:
     """The ``size`` rows with the lowest ``priority``, in that order."""
-    return take(block, np.argsort(block["priority"], kind="stable")[:size])
+    priority = block["priority"]
+    first = np.argpartition(priority, size)[:size] if size < len(priority) else np.arange(len(priority))
+    return take(block, first[np.argsort(priority[first])])
 
 
 def _pack(block: Block) -> Iterator[Block]:
@@ -69,9 +71,7 @@ class Points(Scratch):
         self.columns = list(columns)
         self._packed = self.cache(map_blocks(as_points(df, id_column, columns), _pack, "id binary, x binary"))
         self.count = self.fold(len) or 0
-        tasks = task_count(df.sparkSession, self.count)
-        if self._packed.rdd.getNumPartitions() < tasks:
-            self._packed = self.cache(self._packed.repartition(tasks))
+        self._packed = self.cache(spread(self._packed, self.count))
 
     def fold(self, summarize: Callable[[np.ndarray], T], merge: Callable[[T, T], T] = add) -> T | None:
         """Merge what ``summarize`` makes of each matrix of rows; None without rows."""

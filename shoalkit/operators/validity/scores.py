@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from shoalkit.functions.expressions import array, assign
 from shoalkit.operators.points import Points
 from shoalkit.operators.validity.centroid import centroid_scores
 from shoalkit.operators.validity.silhouette import estimate_silhouettes
@@ -35,11 +36,11 @@ def evaluate(labelled: DataFrame, labelings: int, dims: int, allow_noise: bool =
     if not labelings:
         return []
     with Scratch() as scratch:
-        rows = scratch.cache(labelled.select("id", "x", "labels"))
+        rows = scratch.cache(labelled)
         centroids, silhouettes = together(
             labelled.sparkSession,
             lambda: centroid_scores(rows, labelings, dims),
-            lambda: estimate_silhouettes(rows, labelings, dims),
+            lambda: estimate_silhouettes(rows if allow_noise else _without_noisy(rows, labelings), labelings, dims),
         )
     results = []
     for found, estimate in zip(centroids, silhouettes):
@@ -49,6 +50,12 @@ def evaluate(labelled: DataFrame, labelings: int, dims: int, allow_noise: bool =
     return results
 
 
+def _without_noisy(labelled: DataFrame, labelings: int) -> DataFrame:
+    """The table with the labelings that have any noise blanked out."""
+    noisy = labelled.selectExpr(*(f"bool_or(labels[{at}] = -1)" for at in range(labelings))).first()
+    return assign(labelled, {"labels": array("-1" if skip else f"labels[{at}]" for at, skip in enumerate(noisy))})
+
+
 def model_silhouettes(points: Points, models: Mapping[K, object]) -> dict[K, float | None]:
     """The mean silhouette of the labels that each model predicts for ``points``."""
     estimates = estimate_silhouettes(points.labelled(list(models.values())), len(models), len(points.columns))

@@ -3,19 +3,23 @@
 The exact score needs every pair of rows, so its cost is quadratic. The estimate is linear: every row gets
 a stand-in score from the clusters' means and variances, and a few thousand probe rows, measured exactly
 against all rows, correct the stand-in's error. It is what the tuning and comparison jobs use.
+
+A row's mean distance to a cluster lies between its distance to the cluster's mean and its root mean
+squared distance. So only a few clusters can be its nearest, and sums are kept for those alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+import operator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shoalkit.functions.arrays import chunks, fast_squared_distances, uniform_from_ids
-from shoalkit.functions.blocks import Block, concat, fetch, fold, map_blocks, take, to_block
+from shoalkit.functions.arrays import chunks, fast_squared_distances, positions, ranges, uniform_from_ids
+from shoalkit.functions.blocks import Block, concat, fetch, fold, take
 from shoalkit.functions.expressions import aggregate
 from shoalkit.operators.points import SEED, first_by_priority
 from shoalkit.operators.validity.clusters import cluster_moments, compare_blocks
@@ -23,12 +27,12 @@ from shoalkit.runtime import Scratch, cores, materialize, spread
 
 PROBES = 2048
 TARGET_ERROR = 0.002
-# With more clusters than this there are no stand-in scores, and more probes make up for them.
-MAX_STAND_IN_CLUSTERS = 8192
+# Up to this many clusters are sent to the tasks. With more, the estimate scans their table instead.
+MAX_KNOWN_CLUSTERS = 100_000
+# A labeling with more clusters than this gets no stand-in scores; more probes make up for them.
+MAX_STAND_IN_CLUSTERS = 4096
 EXACT_BLOCK_ROWS = 32_768
 
-_SUM_SCHEMA = "labeling int, id bigint, own int, weight bigint, cluster int, size bigint, total double"
-
 
 @dataclass(frozen=True)
 class Estimate:
@@ -40,98 +44,144 @@ class Estimate:
     std_error: float | None = None
 
 
-def _distance_sums(probes: Block, rows: Block) -> Iterator[Block]:
-    """Per probe, labeling and cluster: the summed distance to that cluster's rows in this block."""
+def _gaps_to_means(probes: Block, clusters: Block) -> Iterator[tuple[int, np.ndarray, Block, np.ndarray, np.ndarray]]:
+    """Bounded batches of: a labeling, probes, clusters, their squared distances, and which are own pairs."""
+    for labeling in np.unique(clusters["labeling"]):
+        own = take(clusters, clusters["labeling"] == labeling)
+        asking = np.flatnonzero(probes["labels"][:, labeling] >= 0)
+        for rows in (asking[part] for part in chunks(len(asking), 1 + 2**18 // len(own["size"]))):
+            squares = np.maximum(fast_squared_distances(probes["x"][rows], own["mean"]), 0)
+            yield labeling, rows, own, squares, probes["labels"][rows, labeling, None] == own["cluster"]
+
+
+def _needed_sums(probes: Block, scan_clusters: Callable) -> Block:
+    """The pairs of ``probe`` and cluster, by ``key``, that can decide a score: its own and its possible nearest."""
+
+    def nearest_at_most(clusters: Block) -> np.ndarray:
+        limits = np.full(probes["labels"].shape, np.inf)
+        for labeling, rows, own, squares, is_own in _gaps_to_means(probes, clusters):
+            limits[rows, labeling] = np.where(is_own, np.inf, squares + own["variance"]).min(axis=1)
+        return limits
+
+    limits = scan_clusters(nearest_at_most, np.minimum) * (1 + 1e-6)
+
+    def within_limits(clusters: Block) -> list[Block]:
+        found = []
+        for labeling, rows, own, squares, is_own in _gaps_to_means(probes, clusters):
+            i, j = np.nonzero(is_own | (squares <= limits[rows, labeling, None]))
+            named = take({name: own[name] for name in ("labeling", "cluster", "size")}, j)
+            found.append(named | {"probe": rows[i], "is_own": is_own[i, j]})
+        return found
+
+    pairs = concat(scan_clusters(within_limits, operator.add))
+    pairs["key"] = pairs["labeling"].astype(np.int64) << 32 | pairs["cluster"]
+    return take(pairs, np.argsort(pairs["key"], kind="stable"))
+
+
+def _distance_sums(probe_x: np.ndarray, pairs: Block, rows: Block) -> np.ndarray:
+    """For each pair: the summed distance from its probe to those of ``rows`` that are in its cluster."""
     rows = take(rows, np.lexsort(rows["labels"].T))
-    keys, slots = np.unique(np.arange(rows["labels"].shape[1]) << 32 | rows["labels"] + 2, return_inverse=True)
-    sums, sizes = np.zeros((len(keys), len(probes["x"]))), np.zeros(len(keys), dtype=np.int64)
+    keys, starts, counts = np.unique(pairs["key"], return_index=True, return_counts=True)
+    slots, wanted = positions(keys, np.arange(rows["labels"].shape[1]) << 32 | rows["labels"])
+    sums = np.zeros(len(pairs["key"]))
     for part in chunks(len(slots), 256):
         # Sorted rows touch few clusters at a time, so one thin matrix product serves all labelings.
-        touched, local = np.unique(slots[part], return_inverse=True)
-        members = np.zeros((len(touched), len(local)))
-        members[local, np.arange(len(local))[:, None]] = rows["weight"][part, None]
-        sizes[touched] += members.sum(axis=1).astype(np.int64)
-        for asking in chunks(len(probes["x"]), 512):
-            gaps = fast_squared_distances(rows["x"][part], probes["x"][asking])
-            sums[touched, asking] += members @ np.sqrt(np.maximum(gaps, 0, out=gaps), out=gaps)
-    for labeling, own in enumerate(probes["labels"].T):
-        asking, clusters = np.flatnonzero(own >= 0), keys - (labeling << 32) - 2
-        present = np.flatnonzero((keys >> 32 == labeling) & (clusters >= 0))
-        for part in chunks(len(present), 32):
-            slot, probe = np.repeat(present[part], len(asking)), np.tile(asking, len(present[part]))
-            found = {"cluster": clusters[slot], "size": sizes[slot], "total": sums[slot, probe]}
-            yield {"labeling": labeling, "id": probes["id"][probe], "own": own[probe], "weight": probes["weight"][probe]} | found
-
-
-def _row_scores(sums: DataFrame) -> DataFrame:
-    """The ``score`` of each probe under each labeling; null if there is no other cluster."""
-    probe = ["labeling", "id", "own", "weight"]
-    totals = aggregate(sums, [*probe, "cluster"], {"size": "sum(size)", "total": "sum(total)"})
-    means = {
-        "inside": "max(IF(cluster = own, try_divide(total, size - 1), NULL))",
-        "outside": "min(IF(cluster != own, total / size, NULL))",
-    }
-    score = "IF(outside IS NULL, NULL, coalesce(try_divide(outside - inside, greatest(inside, outside)), 0D))"
-    return aggregate(totals, probe, means).selectExpr(*probe, f"{score} AS score")
-
-
-def exact_silhouettes(labelled: DataFrame) -> DataFrame:
-    """Per ``labeling`` and ``cluster``: ``n_points`` and their mean ``silhouette`` over all pairs."""
+        touched, local = np.unique(slots[part][wanted[part]], return_inverse=True)
+        row, x = np.nonzero(wanted[part])[0], rows["x"][part]
+        members = np.zeros((len(touched), len(x)))
+        members[local, row] = rows["weight"][part][row]
+        served = ranges(starts[touched], counts[touched])
+        needed = np.bincount(pairs["probe"][served], minlength=len(probe_x)) > 0
+        asking, partial = probe_x[needed], np.empty((len(touched), np.count_nonzero(needed)))
+        for some in chunks(len(asking), 512):
+            gaps = fast_squared_distances(x, asking[some])
+            partial[:, some] = members @ np.sqrt(np.maximum(gaps, 0, out=gaps), out=gaps)
+        column = (np.cumsum(needed) - 1)[pairs["probe"][served]]
+        sums[served] += partial[np.repeat(np.arange(len(touched)), counts[touched]), column]
+    return sums
+
+
+def exact_silhouettes(labelled: DataFrame, dims: int) -> DataFrame:
+    """Per ``labeling`` and ``cluster``: ``n_points`` and their mean ``silhouette``; null for a lone cluster."""
     with Scratch() as scratch:
-        used = labelled.where("array_max(labels) >= 0")
+        used = scratch.cache(labelled.where("array_max(labels) >= 0"))
+        if (clusters := fetch(cluster_moments(used, dims).where("cluster >= 0"), MAX_KNOWN_CLUSTERS)) is None:
+            raise ValueError(f"more than {MAX_KNOWN_CLUSTERS} clusters; estimate their silhouettes instead")
+
+        def measure(probes: Block, rows: Block) -> Iterator[Block]:
+            pairs = _needed_sums(probes, lambda summarize, _: summarize(clusters))
+            asker = take({"id": probes["id"], "weight": probes["weight"]}, pairs["probe"])
+            yield pairs | asker | {"total": _distance_sums(probes["x"], pairs, rows)}
+
         distinct = scratch.table(aggregate(used, ["x", "labels"], {"id": "min(id)", "weight": "count(1)"}))
         count = distinct.count()
-        busy = min(math.ceil(math.sqrt(cores(labelled.sparkSession))), math.ceil(count / 2048))
-        blocks = max(1, busy, math.ceil(count / EXACT_BLOCK_ROWS))
-        scores = _row_scores(compare_blocks(distinct, "id", blocks, _distance_sums, _SUM_SCHEMA))
-        formulas = {"n_points": "sum(weight)", "silhouette": "sum(weight * score) / sum(weight)"}
-        return materialize(aggregate(scores.withColumnRenamed("own", "cluster"), ["labeling", "cluster"], formulas))
+        busy = min(math.ceil(math.sqrt(2 * cores(labelled.sparkSession))), math.ceil(count / 2048))
+        schema = "labeling int, id bigint, weight bigint, cluster int, size bigint, is_own boolean, total double"
+        sums = compare_blocks(distinct, "id", max(1, busy, math.ceil(count / EXACT_BLOCK_ROWS)), measure, schema)
+        means = {
+            "cluster": "max(IF(is_own, cluster, NULL))",
+            "inside": "max(IF(is_own, try_divide(total, size - 1), NULL))",
+            "outside": "min(IF(is_own, NULL, total / size))",
+        }
+        rows = aggregate(aggregate(sums, sums.columns[:-1], {"total": "sum(total)"}), sums.columns[:3], means)
+        score = "IF(outside IS NULL, NULL, coalesce(try_divide(outside - inside, greatest(inside, outside)), 0D))"
+        formulas = {"n_points": "sum(weight)", "silhouette": f"sum(weight * {score}) / sum(weight)"}
+        return materialize(aggregate(rows, ["labeling", "cluster"], formulas))
+
+
+def _score(inside: np.ndarray, outside: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return (outside - inside) / np.maximum(np.maximum(inside, outside), 1e-300) * (size > 1)
 
 
 def _stand_in(x: np.ndarray, labels: np.ndarray, clusters: Block | None) -> np.ndarray:
     """Silhouettes with root mean squared distances, which need only each cluster's mean and variance."""
     scores = np.zeros(len(x))
-    for part in chunks(len(x) if clusters else 0, 1024):
+    for part in chunks(len(x), 1 + 2**16 // len(clusters["size"])) if clusters else ():
         squares = np.maximum(fast_squared_distances(clusters["mean"], x[part]), 0) + clusters["variance"][:, None]
         own = np.searchsorted(clusters["cluster"], labels[part]), np.arange(squares.shape[1])
         inside = np.sqrt(squares[own])
         squares[own] = np.inf
-        outside = np.sqrt(squares.min(axis=0))
-        scores[part] = (outside - inside) / np.maximum(np.maximum(inside, outside), 1e-300) * (clusters["size"][own[0]] > 1)
+        scores[part] = _score(inside, np.sqrt(squares.min(axis=0)), clusters["size"][own[0]])
     return scores
 
 
-def _draw_probes(labelled: DataFrame, wanted: Mapping[int, int], clusters: Mapping, seed: int) -> list:
+def _draw_probes(labelled: DataFrame, wanted: Mapping[int, int], clusters: Mapping[int, Block], seed: int) -> list:
     """Per labeling: the sum of all stand-in scores, and its probes. Labelings share probes where they can."""
 
     def draw(block: Block) -> list:
         block, drawn = block | {"priority": uniform_from_ids(block["id"], seed)}, []
         for labeling, size in wanted.items():
-            used = block["labels"][:, labeling] >= 0
-            rows = take(block | {"labels": block["labels"][:, labeling]}, used)
+            labels = block["labels"][:, labeling]
+            rows = take(block | {"labels": labels}, labels >= 0)
             rows["stand_in"] = _stand_in(rows["x"], rows["labels"], clusters.get(labeling))
             drawn.append((rows["stand_in"].sum(), first_by_priority(rows, size)))
         return drawn
 
     def merge(left: list, right: list) -> list:
-        return [(a[0] + b[0], first_by_priority(concat([a[1], b[1]]), size)) for a, b, size in zip(left, right, wanted.values())]
+        pairs = zip(left, right, wanted.values())
+        return [(a[0] + b[0], first_by_priority(concat([a[1], b[1]]), size)) for a, b, size in pairs]
 
     return fold(labelled, draw, merge)
 
 
-def _measure(labelled: DataFrame, labelings: int, drawn: Mapping[int, Block]) -> dict[int, np.ndarray]:
+def _measure(labelled: DataFrame, labelings: int, drawn: Mapping[int, Block], scan_clusters: Callable) -> list:
     """The exact silhouettes of each labeling's probes, in their order."""
     pooled = concat(drawn.values())
     ids, first = np.unique(pooled["id"], return_index=True)
-    probes = {"id": ids, "x": pooled["x"][first], "weight": np.ones_like(ids), "labels": np.full((len(ids), labelings), -1)}
-    for labeling, rows in drawn.items():
-        probes["labels"][np.searchsorted(ids, rows["id"]), labeling] = rows["labels"]
-    weighted = labelled.selectExpr("x", "labels", "1L AS weight")
-    sums = map_blocks(weighted, lambda rows: _distance_sums(probes, rows), _SUM_SCHEMA, rows=262_144)
-    scores = to_block(_row_scores(sums).select("labeling", "id", "score").toArrow())
-    table = np.zeros((labelings, len(ids)))
-    table[scores["labeling"], np.searchsorted(ids, scores["id"])] = scores["score"]
-    return {labeling: table[labeling, np.searchsorted(ids, rows["id"])] for labeling, rows in drawn.items()}
+    x, labels = pooled["x"][first], np.full((len(ids), labelings), -1)
+    places = [(np.searchsorted(ids, rows["id"]), labeling) for labeling, rows in drawn.items()]
+    for place, rows in zip(places, drawn.values()):
+        labels[place] = rows["labels"]
+    pairs = _needed_sums({"x": x, "labels": labels}, scan_clusters)
+    asked = {name: pairs[name] for name in ("key", "probe")}
+    sums = fold(labelled.selectExpr("x", "labels", "1 AS weight"), lambda rows: _distance_sums(x, asked, rows))
+
+    own, others = (take(pairs | {"sum": sums}, pairs["is_own"] == side) for side in (True, False))
+    inside, outside, size = np.full((3, *labels.shape), np.inf)
+    size[own["probe"], own["labeling"]] = own["size"]
+    inside[own["probe"], own["labeling"]] = own["sum"] / np.maximum(own["size"] - 1, 1)
+    np.minimum.at(outside, (others["probe"], others["labeling"]), others["sum"] / others["size"])
+    return [_score(inside[place], outside[place], size[place]) for place in places]
 
 
 def _correct(exact: np.ndarray, stand_in: np.ndarray, overall: float, count: int) -> tuple[float, float]:
@@ -151,23 +201,29 @@ def estimate_silhouettes(
     with Scratch() as scratch:
         labelled = scratch.cache(labelled)
         moments = cluster_moments(labelled, dims).where("cluster >= 0")
-        if (known := fetch(moments, MAX_STAND_IN_CLUSTERS)) is not None:
+        if (known := fetch(moments, MAX_KNOWN_CLUSTERS)) is not None:
             known = take(known, np.argsort(known["cluster"]))
             clusters = {int(at): take(known, known["labeling"] == at) for at in np.unique(known["labeling"])}
             sizes = {at: (int(block["size"].sum()), len(block["size"])) for at, block in clusters.items()}
         else:
+            moments = scratch.cache(moments)
             counts = aggregate(moments, ["labeling"], {"n": "sum(size)", "k": "count(1)"})
             clusters, sizes = {}, {row.labeling: (row.n, row.k) for row in counts.collect()}
+        stand_ins = {at: block for at, block in clusters.items() if len(block["size"]) <= MAX_STAND_IN_CLUSTERS}
+        labelled = spread(labelled, max((count for count, _ in sizes.values()), default=0), "id")
+
+        def scan_clusters(summarize: Callable, merge: Callable):
+            return fold(moments, summarize, merge) if known is None else summarize(known)
+
         estimates = [Estimate(*sizes.get(at, ())) for at in range(labelings)]
         wanted = {at: PROBES for at, estimate in enumerate(estimates) if estimate.n_clusters >= 2}
         while wanted:
             # The offset keeps the probes independent of the rows that seeded the models.
-            totals, drawn = zip(*_draw_probes(labelled, wanted, clusters, seed + 1000))
-            rows = spread(labelled, max(count for count, _ in sizes.values()), "id")
-            exact, wanted = _measure(rows, labelings, dict(zip(wanted, drawn))), {}
-            for (at, scores), total, probes in zip(exact.items(), totals, drawn):
+            totals, probes = zip(*_draw_probes(labelled, wanted, stand_ins, seed + 1000))
+            drawn, wanted = dict(zip(wanted, probes)), {}
+            for at, total, scores in zip(drawn, totals, _measure(labelled, labelings, drawn, scan_clusters)):
                 count = sizes[at][0]
-                value, error = _correct(scores, probes["stand_in"], total / count, count)
+                value, error = _correct(scores, drawn[at]["stand_in"], total / count, count)
                 estimates[at] = Estimate(*sizes[at], value, error)
                 if error > target_error:
                     wanted[at] = math.ceil(1.3 * len(scores) * (error / target_error) ** 2)

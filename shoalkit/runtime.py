@@ -24,8 +24,6 @@ T = TypeVar("T")
 log = logging.getLogger("shoalkit")
 
 MIN_TASK_ROWS = 4096
-# A table with more rows per core than this already comes in enough splits.
-SPREAD_ROWS_PER_CORE = 2_000_000
 
 _folder_lock = threading.Lock()
 
@@ -92,11 +90,10 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, min(cores(spark), math.ceil(rows / MIN_TASK_ROWS)))
 
 
-def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """Deal a modest table of ``rows`` rows over the cores ahead of heavy work; a large one is left alone."""
-    if rows > SPREAD_ROWS_PER_CORE * cores(df.sparkSession):
-        return df
-    return df.repartition(task_count(df.sparkSession, rows), *keys)
+def spread(cached: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal out a cached table of ``rows`` rows if it has too few partitions to occupy the cores."""
+    tasks = task_count(cached.sparkSession, rows)
+    return cached.repartition(tasks, *keys) if tasks > 1 and cached.rdd.getNumPartitions() < tasks else cached
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -128,10 +128,10 @@ def test_kmeans_finds_a_far_group_that_an_even_sample_would_miss(spark):
     np.testing.assert_allclose(fits[0].model.centres, fits[1].model.centres)
 
 
-@pytest.mark.parametrize("stand_in_clusters", [8192, 0])
-def test_silhouette_estimates_are_within_their_errors(spark, monkeypatch, stand_in_clusters):
+@pytest.mark.parametrize("known_clusters", [8192, 0])
+def test_silhouette_estimates_are_within_their_errors(spark, monkeypatch, known_clusters):
     monkeypatch.setattr(silhouette, "PROBES", 100)
-    monkeypatch.setattr(silhouette, "MAX_STAND_IN_CLUSTERS", stand_in_clusters)
+    monkeypatch.setattr(silhouette, "MAX_KNOWN_CLUSTERS", known_clusters)
     x = np.random.default_rng(0).standard_t(3, size=(3000, 2))
     labelings = x[:, 0] > 0, np.floor(np.abs(x[:, 1]) * 2), np.where(x[:, 0] > 1, x[:, 1] > 0, -1)
     for labels, found in zip(labelings, silhouette.estimate_silhouettes(_labelled(spark, x, *labelings), 3, 2, 0.008)):
@@ -144,7 +144,7 @@ def test_pairwise_scores_across_blocks(spark, x, monkeypatch):
     monkeypatch.setattr(centroid, "CLUSTERS_PER_BLOCK", 8)
     labels = np.floor(np.abs(x[:, 0]))
     labelled, expected = _labelled(spark, x, labels), brute.validity(x, labels)
-    clusters = silhouette.exact_silhouettes(labelled).toPandas()
+    clusters = silhouette.exact_silhouettes(labelled, 3).toPandas()
     (scores,) = centroid.centroid_scores(labelled, 1, 3)
     found = np.average(clusters.silhouette, weights=clusters.n_points), scores.calinski_harabasz, scores.davies_bouldin
     np.testing.assert_allclose(found, expected, rtol=1e-9)
