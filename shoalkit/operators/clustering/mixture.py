@@ -179,7 +179,8 @@ def fit_mixtures(
     terms, models = _terms(sample - origin), []
     for k in ks:
         seen = set()
-        for start in range(starts):
+        # Small mixtures are cheap and their local optima differ the most, so they get more starts.
+        for start in range(max(starts, 10 * starts // k)):
             if (centres := cluster_summary(sample, np.ones(len(sample)), k, 1, seed + start)) is None:
                 break
             members = squared_distances(sample, centres).argmin(axis=0) == np.arange(k)[:, None]
