@@ -11,8 +11,8 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     Differences are summed axis by axis, so equal points give exactly 0 and ties are real ties.
     """
     total = np.zeros((len(centres), len(points)))
-    for values, at in zip(np.ascontiguousarray(points.T), centres.T):
-        offset = values - at[:, None]
+    for values, middles in zip(np.ascontiguousarray(points.T), centres.T):
+        offset = values - middles[:, None]
         offset *= offset
         total += offset
     return total
@@ -44,10 +44,23 @@ def run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def order_within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order that sorts by group number, and within each group by value."""
+    by_value = np.argsort(values)
+    # NumPy sorts narrow integers in linear time.
+    narrow = groups[by_value].astype(np.min_scalar_type(groups.max(initial=0)))
+    return by_value[np.argsort(narrow, kind="stable")]
+
+
+def even_bounds(size: int, parts: int) -> np.ndarray:
+    """The ``parts`` + 1 positions that divide ``size`` rows into equal shares."""
+    return np.arange(parts + 1) * size // parts
+
+
 def positions(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted value lies in the sorted, non-empty ``keys``, and whether it is there at all."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    index = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return index, keys[index] == wanted
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -56,6 +69,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def chunks(size: int, step: int) -> list[slice]:
+    """Slices that cover ``size`` rows, ``step`` at a time."""
     return [slice(start, start + step) for start in range(0, size, step)]
 
 

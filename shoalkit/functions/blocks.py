@@ -1,7 +1,7 @@
-"""Run NumPy code on bounded blocks of rows that Spark has partitioned.
+"""Spark's Arrow functions with NumPy arrays going in and out.
 
-A *block* maps column names to NumPy arrays. An array column, whose rows must all be equally long,
-becomes a matrix.
+A *block* is a bounded batch of rows, as a mapping from column names to arrays. An array column becomes a
+matrix; one whose rows differ in length stays an Arrow array until ``unnest`` flattens it.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ import functools
 import itertools
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
@@ -31,16 +32,19 @@ MERGE_FAN_IN = 32
 MAX_PARTITIONS = 32_768
 
 
-def _to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray | pa.ListArray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    if pa.types.is_list(column.type):
-        values = column.flatten().to_numpy(zero_copy_only=False)
-        return values.reshape(len(column), len(values) // max(1, len(column)))
-    return column.to_numpy(zero_copy_only=False)
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    width = column.value_lengths().to_numpy().max(initial=0)
+    return values.reshape(len(column), width) if len(values) == len(column) * width else column
 
 
-def _to_arrow(values, kind: pa.DataType) -> pa.Array:
+def _to_arrow(values: np.ndarray | pa.Array | Block, kind: pa.DataType) -> pa.Array:
+    if isinstance(values, pa.Array):
+        return values.cast(kind)
     if pa.types.is_struct(kind):
         children = [_to_arrow(values[field.name], field.type) for field in kind]
         return pa.StructArray.from_arrays(children, fields=list(kind))
@@ -54,14 +58,48 @@ def to_block(table: pa.Table) -> Block:
     return {name: _to_numpy(table[name]) for name in table.column_names}
 
 
+def fetch(df: DataFrame, limit: int) -> Block | None:
+    """The whole table as one block if it has at most ``limit`` rows, else None."""
+    table = df.limit(limit + 1).toArrow()
+    return to_block(table) if table.num_rows <= limit else None
+
+
 def take(block: Block, rows: np.ndarray | slice) -> Block:
+    """The rows that an index array, a mask or a slice selects."""
     return {name: values[rows] for name, values in block.items()}
 
 
+def sort_by(block: Block, name: str) -> Block:
+    return take(block, np.argsort(block[name], kind="stable"))
+
+
 def concat(blocks: Iterable[Block]) -> Block:
     """Stack blocks with the same columns; no blocks give a block without columns."""
     blocks = list(blocks)
-    return {name: np.concatenate([block[name] for block in blocks]) for name in (blocks[0] if blocks else ())}
+    names = blocks[0] if blocks else ()
+    return {name: np.concatenate([block[name] for block in blocks]) for name in names}
+
+
+def nest(block: Block, keys: Sequence[str]) -> Block:
+    """One row per run of equal ``keys``, with the other columns as arrays, which shuffle faster than rows."""
+    starts = run_starts(*(block[key] for key in keys))
+    offsets = np.append(starts, len(block[keys[0]])).astype(np.int32)
+    return {
+        name: values[starts] if name in keys else pa.ListArray.from_arrays(offsets, values)
+        for name, values in block.items()
+    }
+
+
+def unnest(block: Block, keys: Sequence[str]) -> Block:
+    """The rows that ``nest`` combined."""
+    flat = {}
+    for name in block.keys() - keys:
+        arrays = block[name]
+        if isinstance(arrays, np.ndarray):
+            flat[name], lengths = arrays.ravel(), arrays.shape[1]
+        else:
+            flat[name], lengths = arrays.flatten().to_numpy(), arrays.value_lengths().to_numpy()
+    return flat | {key: np.repeat(block[key], lengths) for key in keys}
 
 
 def _read(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[Block]:
@@ -80,39 +118,37 @@ def _read(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[Block]:
 def _write(blocks: Iterable[Block], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Turn blocks into Arrow batches. A scalar stands for a constant column; other keys are ignored."""
     for block in blocks:
-        block = {name: block[name] for name in schema.names}
-        size = max(len(values) for values in block.values() if np.ndim(values))
-        block = {name: values if np.ndim(values) else np.full(size, values) for name, values in block.items()}
+        columns = [block[name] for name in schema.names]
+        size = max(len(values) for values in columns if not np.isscalar(values))
+        columns = [np.full(size, values) if np.isscalar(values) else values for values in columns]
         for rows in chunks(size, BLOCK_ROWS):
-            arrays = [_to_arrow(block[field.name][rows], field.type) for field in schema]
+            arrays = [_to_arrow(values[rows], kind) for values, kind in zip(columns, schema.types)]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def vector_function(kernel: Callable[[np.ndarray], np.ndarray | Block], kind: str, vectors: str) -> Column:
-    """A column computed by ``kernel`` from the matrix of the SQL array expression ``vectors``."""
+def vector_function(kernel: Callable[[np.ndarray], np.ndarray | Block], kind: str, column: Column | str) -> Column:
+    """An Arrow UDF: ``kernel`` turns the values of ``column`` into values of the SQL type ``kind``."""
     spark_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(column: pa.Array) -> pa.Array:
-        return _to_arrow(kernel(_to_numpy(column)), arrow_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return _to_arrow(kernel(_to_numpy(values)), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)(F.expr(vectors))
+    return F.arrow_udf(apply, spark_type)(column)
 
 
-def map_partitions(
-    df: DataFrame, kernel: Callable[[Iterator[Block]], Iterable[Block]], schema: str, rows: int = BLOCK_ROWS
+def map_blocks(
+    df: DataFrame, kernel: Callable[[Block], Iterable[Block]], schema: str, rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Replace each partition's blocks, of at least ``rows`` rows each, by the blocks that ``kernel`` yields."""
+    """Replace each block of about ``rows`` rows by the blocks that ``kernel`` yields, without a shuffle."""
     fields = DataType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
-    return df.mapInArrow(lambda batches: _write(kernel(_read(batches, rows)), arrow), fields)
 
+    def run(batches):
+        for block in _read(batches, rows):
+            yield from _write(kernel(block), arrow)
 
-def map_blocks(
-    df: DataFrame, kernel: Callable[[Block], Iterable[Block]], schema: str, rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Replace each block of rows by the blocks that ``kernel`` yields, without a shuffle."""
-    return map_partitions(df, lambda blocks: itertools.chain.from_iterable(map(kernel, blocks)), schema, rows)
+    return df.mapInArrow(run, fields)
 
 
 def place(df: DataFrame, key: str, groups: int) -> DataFrame:
@@ -121,18 +157,22 @@ def place(df: DataFrame, key: str, groups: int) -> DataFrame:
 
 
 def _split_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Cut sorted batches wherever the group or the side changes."""
     for batch in batches:
         keys, sides = _to_numpy(batch[key]), _to_numpy(batch["_streamed"])
-        bounds = [*run_starts(keys, sides), len(keys)]
-        for start, end in itertools.pairwise(bounds):
+        for start, end in itertools.pairwise([*run_starts(keys, sides), len(keys)]):
             yield int(keys[start]), sides[start], batch.slice(start, end - start)
 
 
-def _padded_like(other: DataFrame, df: DataFrame) -> DataFrame:
-    """Add the columns that only ``other`` has. Arrays are empty: Arrow takes quadratic time to write null ones."""
-    absent = (field for field in other.schema if field.name not in df.columns)
-    blank = {True: "array()", False: "NULL"}
-    return df.selectExpr("*", *(f"{blank[isinstance(field.dataType, ArrayType)]} AS {field.name}" for field in absent))
+def _as_side(df: DataFrame, other: DataFrame, streamed: bool) -> DataFrame:
+    """Mark one side of a union, and add the columns that only the ``other`` side has."""
+    # Arrays are left empty, because Arrow takes quadratic time to write null ones.
+    blanks = {
+        field.name: F.array() if isinstance(field.dataType, ArrayType) else F.lit(None)
+        for field in other.schema
+        if field.name not in df.columns
+    }
+    return df.withColumns(blanks | {"_streamed": F.lit(streamed)})
 
 
 def map_groups(
@@ -152,24 +192,24 @@ def map_groups(
     fields = DataType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
     held_columns = held.columns
-    streamed_columns = None if streamed is None else streamed.columns
+    if streamed is None:
+        rows, streamed_columns = held.withColumn("_streamed", F.lit(False)), None
+    else:
+        rows = _as_side(held, streamed, False).unionByName(_as_side(streamed, held, True))
+        streamed_columns = streamed.columns
 
     def run(batches):
-        for group, pieces in itertools.groupby(_split_groups(batches, key), lambda piece: piece[0]):
-            sides = itertools.groupby(pieces, lambda piece: piece[1])
-            is_streamed, first = next(sides)
+        for group, parts in itertools.groupby(_split_groups(batches, key), itemgetter(0)):
+            sides = itertools.groupby(parts, itemgetter(1))
+            is_streamed, held_parts = next(sides)
             if is_streamed:
                 continue
-            arguments = list(_read((piece[2].select(held_columns) for piece in first), math.inf))
+            arguments = list(_read((batch.select(held_columns) for *_, batch in held_parts), math.inf))
             if streamed_columns:
-                _, rest = next(sides, (True, ()))
-                arguments.append(_read((piece[2].select(streamed_columns) for piece in rest), BLOCK_ROWS))
+                _, streamed_parts = next(sides, (True, ()))
+                arguments.append(_read((batch.select(streamed_columns) for *_, batch in streamed_parts), BLOCK_ROWS))
             yield from _write(kernel(group, *arguments), arrow)
 
-    rows = held.selectExpr("*", "false AS _streamed")
-    if streamed is not None:
-        visitors = _padded_like(held, streamed).selectExpr("*", "true AS _streamed")
-        rows = _padded_like(streamed, rows).unionByName(visitors)
     return place(rows, key, groups).sortWithinPartitions(key, "_streamed").mapInArrow(run, fields)
 
 
@@ -187,7 +227,8 @@ def zip_groups(
         blocks = kernel(to_block(first), to_block(second)) if first.num_rows and second.num_rows else ()
         return pa.Table.from_batches(_write(blocks, arrow), arrow)
 
-    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, fields)
+    # Fresh column identities keep the sides apart if one was derived from the other.
+    return left.toDF(*left.columns).groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, fields)
 
 
 def add(left: T, right: T) -> T:
@@ -209,25 +250,20 @@ def fold(
     amount that reaches any one process does not grow with the number of partitions.
     """
 
+    def combine(left, right):
+        if left is None or right is None:
+            return right if left is None else left
+        return merge(left, right)
+
     def run(batches):
-        summaries = map(summarize, _read(batches, rows))
-        for first in summaries:
-            yield pa.record_batch({"partial": [pickle.dumps(functools.reduce(merge, summaries, first))]})
+        partial = functools.reduce(combine, map(summarize, _read(batches, rows)), None)
+        yield pa.record_batch({"partial": [pickle.dumps(partial)]})
 
     def load(row):
         return pickle.loads(row.partial)
 
-    def combine(left, right):
-        return right if left is None else left if right is None else merge(left, right)
-
     partials = df.mapInArrow(run, "partial binary").rdd
     depth = math.ceil(math.log(max(partials.getNumPartitions(), 1), MERGE_FAN_IN))
     if depth > 1:
         return partials.map(load).treeAggregate(None, combine, combine, depth)
     return functools.reduce(combine, map(load, partials.collect()), None)
-
-
-def fetch(df: DataFrame, limit: int) -> Block | None:
-    """The whole table as one block if it has at most ``limit`` rows, else None."""
-    table = df.limit(limit + 1).toArrow()
-    return to_block(table) if table.num_rows <= limit else None

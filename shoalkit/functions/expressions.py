@@ -1,15 +1,16 @@
-"""Spark SQL fragments for numbers and vectors.
+"""Column expressions for numbers and vectors.
 
-Wide formulas are written as SQL text and parsed in one call, because assembling them from ``Column``
-objects costs a trip to the JVM for every operator. Arguments called ``value`` or ``text`` are SQL too.
+Most of these are applied to dozens of columns at a time. They are therefore parsed from SQL text in one call,
+where assembling them from ``Column`` operators would cost a trip to the JVM for every operator.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with an optional exponent, between optional spaces. Possessive quantifiers keep the
@@ -20,86 +21,118 @@ UNROLLED_TERMS = 80
 
 
 def quoted(name: str) -> str:
-    """A column name, safe to use in SQL."""
+    """A column name that Spark takes literally, even if it holds dots or spaces."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def string(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def double(number: float | None) -> str:
-    """A double literal that keeps every bit."""
-    if number is None:
-        return "CAST(NULL AS DOUBLE)"
+def double(number: float) -> str:
+    """A SQL double literal that keeps every bit."""
     number = float(number)
     return f"({number!r}D)" if math.isfinite(number) else f"double('{number}')"
 
 
-def array(values: Iterable[str]) -> str:
-    return f"array({', '.join(values)})"
+def constants(values: Iterable, kind: str) -> Column:
+    """An array literal with elements of the SQL type ``kind``. It is one expression, however long it is."""
+    text = json.dumps(list(values), default=lambda value: value.tolist())
+    return F.from_json(F.lit(text), f"array<{kind}>")
+
+
+def pick(values: Iterable, kind: str, position: str | Column) -> Column:
+    """The one of ``values`` at each row's ``position``, counted from 0."""
+    return F.get(constants(values, kind), position)
+
 
+def once(column: Column) -> Column:
+    """``column`` behind a generator, so that the optimizer does not copy its formula into every use."""
+    return F.explode(F.array(column))
 
-def doubles(numbers: Iterable[float | None]) -> str:
-    return array(map(double, numbers))
 
+def unrolled(formula: str, positions: Iterable[int]) -> Column:
+    """An array of the SQL ``formula`` with each of ``positions`` as ``{i}``.
 
-def integers(numbers: Iterable[int]) -> str:
-    """An array literal that is one expression to the planner, however long it is."""
-    return f"from_json('{list(map(int, numbers))}', 'array<int>')"
+    Unlike ``transform``, this stays in generated code and may hold aggregates.
+    """
+    return F.expr(f"array({', '.join(formula.format(i=position) for position in positions)})")
 
 
-def strings(texts: Iterable[str]) -> str:
-    return f"CAST({array(map(string, texts))} AS ARRAY<STRING>)"
+def unrolled_sum(formula: str, positions: Iterable[int]) -> Column:
+    """The sum of the SQL ``formula`` with each of ``positions`` as ``{i}``."""
+    return F.expr(" + ".join(formula.format(i=position) for position in positions))
 
 
-def vector(columns: Sequence[str]) -> str:
+def vector(columns: Sequence[str]) -> Column:
     """The named columns as one array of doubles. Adding zero turns a negative zero into a plain one."""
-    return array(f"double({quoted(name)}) + 0D" for name in columns)
+    values = ", ".join(f"double({quoted(name)}) + 0D" for name in columns)
+    return F.expr(f"array({values})") if values else constants([], "double")
 
 
-def finite(value: str) -> str:
-    """``value`` as a double, or null if it is NaN or infinite."""
-    return f"IF(abs(double({value})) < double('inf'), double({value}), NULL)"
+def elements(array: str, names: Sequence[str]) -> dict[str, Column]:
+    """The leading elements of an array column under ``names``, ready for ``withColumns``."""
+    return {name: F.get(array, position) for position, name in enumerate(names)}
 
 
-def parse_number(text: str) -> str:
-    """The finite number that ``text`` spells, or null. A bare cast would also accept ``1d`` or ``NaN``."""
-    return f"IF({text} RLIKE r'{NUMBER_PATTERN}', {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+def numeric_cells(columns: Sequence[str]) -> Column:
+    """One row per cell, with its column's ``position`` and its ``value`` as a double."""
+    return F.posexplode(vector(columns)).alias("position", "value")
 
 
-def clamp(value: str, low: float, high: float) -> str:
-    """``value`` held within the bounds. Unlike ``least`` and ``greatest``, this keeps a null."""
-    low, high = double(low), double(high)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+def text_cells(columns: Sequence[str]) -> Column:
+    """One row per cell, with its column's ``position`` and its ``value`` as text."""
+    values = ", ".join(f"string({quoted(name)})" for name in columns)
+    return F.posexplode(F.expr(f"array({values})")).alias("position", "value")
 
 
-def squared_distance(columns: Sequence[str], centre: Iterable[float]) -> str:
-    """Squared Euclidean distance to a fixed point, unrolled so that it stays in generated code."""
-    offsets = [f"({quoted(name)} - {double(at)})" for name, at in zip(columns, centre, strict=True)]
-    return "(" + " + ".join(f"{offset} * {offset}" for offset in offsets) + ")"
+def _finite(value: str) -> str:
+    # The remainder by infinity keeps a finite number and makes NaN of the rest, so ``value`` is computed once.
+    return f"nanvl({value} % double('inf'), NULL)"
 
 
-def exact_mean(value: str) -> str:
-    """An aggregate mean that is exact for a constant group."""
-    return f"IF(min({value}) = max({value}), min({value}), avg({value}))"
+def finite(name: str) -> Column:
+    """A numeric column as doubles, with null for NaN and infinities."""
+    return F.expr(_finite(f"double({quoted(name)})"))
 
 
-def exact_spread(function: str, value: str) -> str:
-    """The variance or deviation aggregate ``function``, exactly 0 for a constant group."""
-    return f"{function}({value}) * int(min({value}) < max({value}))"
+def parse_number(name: str) -> Column:
+    """The finite number that a text column spells, or null. A bare cast would also accept ``1d`` or ``NaN``."""
+    text = quoted(name)
+    number = _finite(f"try_cast({text} AS DOUBLE)")
+    return F.expr(f"IF({text} RLIKE r'{NUMBER_PATTERN}', {number}, NULL)")
+
+
+def clamp(name: str, low: float, high: float) -> Column:
+    """A column held within the bounds. Unlike ``least`` and ``greatest``, this keeps a null."""
+    value, low, high = quoted(name), double(low), double(high)
+    return F.expr(f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END")
+
 
+def _offsets(columns: Sequence[str], centre: Iterable[float]) -> list[str]:
+    pairs = zip(map(quoted, columns), centre, strict=True)
+    return [f"({column} - {double(middle)})" if middle else f"double({column})" for column, middle in pairs]
 
-def assign(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-    """Replace or append columns from SQL formulas, all evaluated on the input's values."""
-    names = dict.fromkeys([*df.columns, *formulas])
-    return df.selectExpr(
-        *(f"{formulas[name]} AS {quoted(name)}" if name in formulas else quoted(name) for name in names)
-    )
 
+def rescale(name: str, centre: float, divisor: float) -> Column:
+    """A column's offset from ``centre``, in units of ``divisor``."""
+    return F.expr(f"({quoted(name)} - {double(centre)}) / {double(divisor)}")
 
-def aggregate(df: DataFrame, keys: Sequence[str], formulas: Mapping[str, str]) -> DataFrame:
-    """One row per combination of ``keys``, with a column for each named SQL aggregate."""
-    columns = [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]
-    return df.groupBy(*map(quoted, keys)).agg(*columns)
+
+def squared_distance(columns: Sequence[str], centre: Iterable[float]) -> Column:
+    """Squared Euclidean distance to a fixed point."""
+    return F.expr(" + ".join(f"{offset} * {offset}" for offset in _offsets(columns, centre)))
+
+
+def along_axis(columns: Sequence[str], centre: Iterable[float], axis: Iterable[float]) -> Column:
+    """The dot product of a fixed ``axis`` with the offset from ``centre``."""
+    terms = zip(_offsets(columns, centre), axis, strict=True)
+    return F.expr(" + ".join(f"{offset} * {double(weight)}" for offset, weight in terms))
+
+
+def exact_mean(name: str) -> Column:
+    """An aggregate mean that is exact for a constant group."""
+    value = f"double({quoted(name)})"
+    return F.expr(f"IF(min({value}) = max({value}), min({value}), avg({value}))")
+
+
+def exact_spread(function: str, name: str) -> Column:
+    """The variance or deviation aggregate ``function``, exactly 0 for a constant group."""
+    value = f"double({quoted(name)})"
+    return F.expr(f"{function}({value}) * int(min({value}) < max({value}))")

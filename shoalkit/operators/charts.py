@@ -6,11 +6,12 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import chunks
 from shoalkit.functions.blocks import Block, fold
-from shoalkit.functions.expressions import aggregate, array, double, doubles, quoted, strings, vector
+from shoalkit.functions.expressions import numeric_cells, pick, quoted, vector
 from shoalkit.operators.profiling import fenced_cells
 from shoalkit.operators.quantiles import OrderStatistics, Quartiles
 from shoalkit.runtime import small_table
@@ -28,24 +29,29 @@ def bin_count(summary: Quartiles, rows: int) -> int:
     return math.ceil(span / width - EDGE_NUDGE)
 
 
+def _chart_range(summary: Quartiles) -> tuple[float, float]:
+    margin = 0.5 if summary.low == summary.high else 0.0
+    return summary.low - margin, summary.high + margin
+
+
 def histograms(df: DataFrame, quartiles: Mapping[str, Quartiles], rows: int) -> DataFrame:
     """Count each summarized column in equal bins from its lowest to its highest value, empty bins included."""
-    schema = "measure string, bin_no int, low_edge double, high_edge double, n bigint"
-    if not quartiles:
-        return small_table(df.sparkSession, [], schema)
-    ends = [(q.low, q.high) if q.high > q.low else (q.low - 0.5, q.high + 0.5) for q in quartiles.values()]
-    low, high = (f"{doubles(side)}[at]" for side in zip(*ends))
-    bins = f"{array(str(bin_count(summary, rows)) for summary in quartiles.values())}[at]"
-    position = f"floor(try_divide((value - {low}) * {bins}, {high} - {low}) + {EDGE_NUDGE}D)"
-    cells = df.selectExpr(f"posexplode({vector(list(quartiles))}) AS (at, value)").dropna()
-    filled = cells.selectExpr("at", f"int(least({position}, {bins} - 1)) AS bin_no", "1L AS n")
-    measures = df.sparkSession.range(len(quartiles), numPartitions=1).selectExpr("int(id) AS at")
-    empty = measures.selectExpr("at", f"explode(sequence(0, {bins} - 1))", "0L")
-    return aggregate(filled.union(empty), ["at", "bin_no"], {"n": "sum(n)"}).selectExpr(
-        f"{strings(quartiles)}[at] AS measure",
+    ranges = [_chart_range(summary) for summary in quartiles.values()]
+    low = pick([start for start, _ in ranges], "double", "position")
+    span = pick([end - start for start, end in ranges], "double", "position")
+    bins = pick([bin_count(summary, rows) for summary in quartiles.values()], "int", "position")
+
+    bin_of_value = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, span) + EDGE_NUDGE), bins - 1)
+    cells = df.select(numeric_cells(list(quartiles))).dropna()
+    filled = cells.select("position", bin_of_value.cast("int").alias("bin_no"), F.lit(1).alias("n"))
+    measures = df.sparkSession.range(len(quartiles), numPartitions=1).selectExpr("int(id) AS position")
+    empty = measures.select("position", F.explode(F.sequence(F.lit(0), bins - 1)).alias("bin_no"), F.lit(0).alias("n"))
+    counts = filled.unionByName(empty).groupBy("position", "bin_no").agg(F.sum("n").alias("n"))
+    return counts.select(
+        pick(quartiles, "string", "position").alias("measure"),
         "bin_no",
-        f"{low} + ({high} - {low}) * bin_no / {bins} AS low_edge",
-        f"{low} + ({high} - {low}) * (bin_no + 1) / {bins} AS high_edge",
+        (low + span * F.col("bin_no") / bins).alias("low_edge"),
+        (low + span * (F.col("bin_no") + 1) / bins).alias("high_edge"),
         "n",
     )
 
@@ -56,28 +62,38 @@ def density_curves(df: DataFrame, columns: Sequence[str], grid_size: int = 200)
     Constant and empty columns have no curve.
     """
     schema = "measure string, grid_no int, grid_value double, density double"
-    cells = df.selectExpr(f"posexplode({vector(columns)}) AS (at, value)")
-    formulas = {"n": "count(value)", "low": "min(value)", "high": "max(value)", "std": "stddev_samp(value)"}
-    varying = sorted(aggregate(cells, ["at"], formulas).where("low < high").collect())
+    spreads = (
+        df.select(numeric_cells(columns))
+        .groupBy("position")
+        .agg(
+            F.count("value").alias("n"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.stddev_samp("value").alias("deviation"),
+        )
+    )
+    varying = sorted(spreads.where("low < high").collect())
     if not varying:
         return small_table(df.sparkSession, [], schema)
     grids = np.array([np.linspace(row.low, row.high, grid_size) for row in varying])
-    bandwidths = np.array([row.std * row.n**-0.2 for row in varying])
+    bandwidths = np.array([row.deviation * row.n**-0.2 for row in varying])
 
     def kernel_sums(block: Block) -> np.ndarray:
         sums = np.zeros_like(grids)
-        for at, column in enumerate(block["x"].T):
+        for index, column in enumerate(block["x"].T):
             values, counts = np.unique(column[~np.isnan(column)], return_counts=True)
             for part in chunks(len(values), 1024):
-                offsets = (grids[at][:, None] - values[part]) / bandwidths[at]
-                sums[at] += np.exp(-0.5 * offsets * offsets) @ counts[part]
+                offsets = (grids[index][:, None] - values[part]) / bandwidths[index]
+                sums[index] += np.exp(-0.5 * offsets * offsets) @ counts[part]
         return sums
 
-    names = [columns[row.at] for row in varying]
-    sums = fold(df.selectExpr(f"{vector(names)} AS x"), kernel_sums)
+    names = [columns[row.position] for row in varying]
+    sums = fold(df.select(vector(names).alias("x")), kernel_sums)
     densities = sums / (bandwidths * [row.n for row in varying] * math.sqrt(2 * math.pi))[:, None]
     rows = [
-        (name, step, grids[at, step], densities[at, step]) for at, name in enumerate(names) for step in range(grid_size)
+        (name, step, grid[step], density[step])
+        for name, grid, density in zip(names, grids, densities)
+        for step in range(grid_size)
     ]
     return small_table(df.sparkSession, rows, schema)
 
@@ -85,11 +101,11 @@ def density_curves(df: DataFrame, columns: Sequence[str], grid_size: int = 200)
 def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column with values: quartiles, the last values within the fences, and the number beyond them."""
     quartiles = OrderStatistics(df, columns).quartiles()
-    inside = "IF(side IS NULL, cell_value, NULL)"
-    formulas = {"low": f"min({inside})", "high": f"max({inside})", "n_outliers": "count(side)"}
+    inside = F.when(F.isnull("side"), F.col("value"))
+    whiskers = fenced_cells(df, quartiles).groupBy("measure").agg(F.min(inside), F.max(inside), F.count("side"))
     rows = [
         (name, low, quartiles[name].q1, quartiles[name].median, quartiles[name].q3, high, outliers)
-        for name, low, high, outliers in aggregate(fenced_cells(df, quartiles), ["measure"], formulas).collect()
+        for name, low, high, outliers in whiskers.collect()
     ]
     schema = (
         "measure string, low_whisker double, q1 double, median_value double, q3 double, "
@@ -98,6 +114,13 @@ def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(df.sparkSession, rows, schema)
 
 
+def _equal_bins(name: str, low: float | None, high: float | None, bins: int) -> Column:
+    """A column's bin from 0, with ``high`` in the last one; a constant column has only the first."""
+    if low == high:
+        return F.lit(0)
+    return F.least(F.floor(bins * (F.col(quoted(name)) - float(low)) / (high - low)), F.lit(bins - 1)).cast("int")
+
+
 def scatter_cells(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), shade: str | None = None, bins: int = 50
 ) -> DataFrame:
@@ -106,15 +129,11 @@ def scatter_cells(
     One row per cell and combination of ``by``, with ``n_points``, the points' mean position and, if given,
     the mean of the ``shade`` column.
     """
-    ends = df.selectExpr(*(f"double({end}({quoted(name)}))" for name in (x, y) for end in ("min", "max"))).first()
-
-    def bin_of(name: str, low: float | None, high: float | None) -> str:
-        if low == high:
-            return "0"
-        return f"int(least(floor({bins} * ({quoted(name)} - {double(low)}) / {double(high - low)}), {bins - 1}))"
-
-    binned = df.dropna(subset=[quoted(x), quoted(y)]).selectExpr(
-        "*", f"{bin_of(x, *ends[:2])} AS x_bin", f"{bin_of(y, *ends[2:])} AS y_bin"
+    left, right, bottom, top = df.agg(*(end(quoted(name)) for name in (x, y) for end in (F.min, F.max))).first()
+    means = [F.avg(quoted(name)).alias(f"mean_{name}") for name in (x, y, shade) if name]
+    return (
+        df.dropna(subset=[quoted(x), quoted(y)])
+        .withColumns({"x_bin": _equal_bins(x, left, right, bins), "y_bin": _equal_bins(y, bottom, top, bins)})
+        .groupBy("x_bin", "y_bin", *by)
+        .agg(F.count("*").alias("n_points"), *means)
     )
-    means = {f"mean_{name}": f"avg({quoted(name)})" for name in (x, y, shade) if name}
-    return aggregate(binned, ["x_bin", "y_bin", *by], {"n_points": "count(1)", **means})

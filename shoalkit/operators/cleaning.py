@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shoalkit.functions.expressions import aggregate, array, assign, clamp, double, finite, parse_number, quoted
+from shoalkit.functions.expressions import clamp, elements, finite, once, parse_number, quoted, text_cells
 from shoalkit.models import Model
 from shoalkit.operators.quantiles import OrderStatistics, Quartiles
 
@@ -16,23 +17,24 @@ from shoalkit.operators.quantiles import OrderStatistics, Quartiles
 TOLERANCE = 1e-9
 
 
-def as_number(df: DataFrame, name: str) -> str:
-    """SQL for a text or numeric column as finite doubles, with null for everything else."""
-    is_text = df.schema[name].dataType.typeName() == "string"
-    return parse_number(quoted(name)) if is_text else finite(quoted(name))
+def as_number(df: DataFrame, name: str) -> Column:
+    """A text or numeric column as finite doubles, with null for everything else."""
+    return parse_number(name) if isinstance(df.schema[name].dataType, StringType) else finite(name)
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make ``columns`` doubles. Text that is not a number, NaN and infinities become null."""
-    return assign(df, {name: as_number(df, name) for name in columns})
+    return df.withColumns({name: as_number(df, name) for name in columns})
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all of ``columns`` are finite numbers, with those columns as doubles."""
-    # Behind a generator, the filter is not pushed down to parse every cell a second time.
-    parsed = df.selectExpr("*", f"explode(array({array(as_number(df, name) for name in columns)})) AS _numbers")
-    numbers = {name: f"_numbers[{at}]" for at, name in enumerate(columns)}
-    return assign(parsed, numbers).drop("_numbers").dropna(subset=list(map(quoted, columns)))
+    return (
+        df.withColumn("_numbers", once(F.array(*(as_number(df, name) for name in columns))))
+        .withColumns(elements("_numbers", columns))
+        .drop("_numbers")
+        .dropna(subset=list(map(quoted, columns)))
+    )
 
 
 @dataclass
@@ -42,21 +44,19 @@ class Filler(Model):
     values: dict[str, float | str]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(
-            {name: F.coalesce(quoted(name), F.lit(value)) for name, value in self.values.items()}
-        )
+        return df.withColumns({name: F.ifnull(quoted(name), F.lit(value)) for name, value in self.values.items()})
 
 
 def median_filler(quartiles: Mapping[str, Quartiles]) -> Filler:
+    """Fill each summarized column with its median."""
     return Filler({name: summary.median for name, summary in quartiles.items()})
 
 
 def fit_mode_filler(df: DataFrame, columns: Sequence[str]) -> Filler:
     """Fill text columns with their most frequent value, the smallest on ties; an empty column stays null."""
-    cells = df.selectExpr(f"posexplode({array(map(quoted, columns))}) AS (at, value)").where("value IS NOT NULL")
-    counts = aggregate(cells, ["at", "value"], {"n": "count(1)"})
-    modes = aggregate(counts, ["at"], {"value": "min(struct(-n, value)).value"})
-    return Filler({columns[at]: value for at, value in sorted(modes.collect())})
+    counts = df.select(text_cells(columns)).dropna().groupBy("position", "value").count()
+    modes = counts.groupBy("position").agg(F.min_by("value", F.struct(-F.col("count"), "value")))
+    return Filler({columns[position]: value for position, value in sorted(modes.collect())})
 
 
 @dataclass
@@ -66,7 +66,7 @@ class Capper(Model):
     bounds: dict[str, tuple[float, float]]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return assign(df, {name: clamp(quoted(name), *bounds) for name, bounds in self.bounds.items()})
+        return df.withColumns({name: clamp(name, *bounds) for name, bounds in self.bounds.items()})
 
 
 def fence_capper(quartiles: Mapping[str, Quartiles], collapse_flat: bool = False) -> Capper:
@@ -87,26 +87,13 @@ def fill_and_cap(
     return fence_capper(quartiles, collapse_flat).transform(filled), quartiles
 
 
-def below(value: str, limit: float) -> str:
-    """SQL test that ``value`` lies clearly below a limit."""
-    return f"{value} < {double(limit - TOLERANCE)}"
-
-
-def above(value: str, limit: float) -> str:
-    """SQL test that ``value`` lies clearly above a limit."""
-    return f"{value} > {double(limit + TOLERANCE)}"
-
-
-def flag_quantile_band(
-    df: DataFrame, columns: Sequence[str], low: float = 0.05, high: float = 0.95
-) -> DataFrame:
+def flag_quantile_band(df: DataFrame, columns: Sequence[str], low: float = 0.05, high: float = 0.95) -> DataFrame:
     """Add ``in_band``: whether every column lies between its own ``low`` and ``high`` quantile.
 
     All bands come from the unfiltered table. A cell that is not a finite number is outside.
     """
     bands = OrderStatistics(df, columns).quantiles([low, high])
-    outside = [
-        f"{below(quoted(name), bands[name][0])} OR {above(quoted(name), bands[name][1])}" if name in bands else "true"
-        for name in columns
-    ]
-    return assign(df, {"in_band": f"coalesce(NOT ({' OR '.join(outside)}), false)"})
+    inside = F.lit(len(bands) == len(columns))
+    for name, (start, end) in bands.items():
+        inside &= F.col(quoted(name)).between(start - TOLERANCE, end + TOLERANCE)
+    return df.withColumn("in_band", F.ifnull(inside, F.lit(False)))

@@ -2,7 +2,9 @@
 
 A site's nearest neighbours tell whether it is core and, if not, name everything within its radius. What is
 left is to connect the cores. Each tile connects its own; a core then visits another tile only if that one
-is in reach and holds a smaller label. A radius that spans the whole table is thus as cheap as a small one.
+is in reach and holds a smaller label. So no radius, however wide, makes a row of every pair.
+
+Each setting is a *run*, and a site's ``labels`` hold its cluster under every run.
 """
 
 from __future__ import annotations
@@ -13,19 +15,19 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import chunks, join_sets, positions
-from shoalkit.functions.blocks import Block, map_blocks, take, to_block
-from shoalkit.functions.expressions import aggregate, array, assign, double, quoted
-from shoalkit.operators.neighbors.components import connected_components, relabel
-from shoalkit.operators.neighbors.kdtree import SAFETY, BlockIndex, box_gap, close_pairs
-from shoalkit.operators.neighbors.parcels import PARCELS, exchange, keep, send
-from shoalkit.operators.neighbors.search import Neighbourhoods, by_id, distance_to_rank
+from shoalkit.functions.blocks import Block, map_blocks, map_groups, sort_by, take, to_block
+from shoalkit.functions.expressions import constants, unrolled
+from shoalkit.operators.neighbours.components import connected_components, relabel
+from shoalkit.operators.neighbours.kdtree import SAFETY, BlockIndex, box_gap, close_pairs
+from shoalkit.operators.neighbours.search import Neighbourhoods, distance_to_rank
 from shoalkit.operators.ranking import number_rows
+from shoalkit.operators.validity.clusters import NOISE
 from shoalkit.runtime import Scratch, materialize
 
-NOISE = -1
 # While clusters are named by their smallest core id, this stands for no cluster.
 _NONE = np.iinfo(np.int64).max
 # With more sites than this, adjacent tiles are joined along their seams first, so that few cores travel far.
@@ -43,10 +45,10 @@ class Setting(NamedTuple):
 class Outcome:
     """What one setting makes of the rows."""
 
-    n_clusters: int
-    n_core: int
-    n_noise: int
-    noise_ratio: float
+    n_clusters: int = 0
+    n_core: int = 0
+    n_noise: int = 0
+    noise_ratio: float = 0.0
 
 
 class _Linker:
@@ -57,17 +59,18 @@ class _Linker:
         self.low = np.array([x[leaf].min(axis=0) for leaf in self.leaves])
         self.high = np.array([x[leaf].max(axis=0) for leaf in self.leaves])
 
-    def complete(self, roots: np.ndarray, core: np.ndarray, eps: float) -> np.ndarray:
+    def complete(self, roots: np.ndarray, is_core: np.ndarray, eps: float) -> np.ndarray:
         """Merge all sets that have cores within ``eps`` of each other. The largest set need not search."""
-        largest, limit = np.bincount(roots[core], minlength=1).argmax(), eps * eps * (1 + SAFETY)
+        largest, limit = np.bincount(roots[is_core], minlength=1).argmax(), eps * eps * (1 + SAFETY)
         for leaf in self.leaves:
-            asking = leaf[core[leaf] & (roots[leaf] != roots[largest])]
+            asking = leaf[is_core[leaf] & (roots[leaf] != roots[largest])]
             if not len(asking):
                 continue
             box = self.x[asking].min(axis=0), self.x[asking].max(axis=0)
-            near = np.concatenate([self.leaves[at] for at in np.flatnonzero(box_gap(self.low, self.high, *box) <= limit)])
+            in_reach = np.flatnonzero(box_gap(self.low, self.high, *box) <= limit)
+            near = np.concatenate([self.leaves[index] for index in in_reach])
             for part in chunks(len(near), 2048):
-                others = near[part][core[near[part]]]
+                others = near[part][is_core[near[part]]]
                 if (roots[asking] == roots[asking[0]]).all():
                     others = others[roots[others] != roots[asking[0]]]
                 others = others[box_gap(self.x[others], self.x[others], *box) <= limit]
@@ -78,55 +81,70 @@ class _Linker:
 
 
 def _connect_in_tiles(hoods: Neighbourhoods, settings: Sequence[Setting]) -> DataFrame:
-    def connect(tile: int, sites: Block, _: Iterator[Block]) -> Iterator[Block]:
-        sites = by_id(sites)
-        at, is_here = positions(sites["id"], sites["neighbours"])
+    """Label each core by the smallest id that it is connected to inside its tile."""
+
+    def connect(_: int, sites: Block) -> Iterator[Block]:
+        sites = sort_by(sites, "id")
+        neighbour, is_here = positions(sites["id"], sites["neighbours"])
         linker = _Linker(sites["x"])
-        labels = np.empty((len(at), len(settings)), dtype=np.int64)
-        for min_samples in {setting[1] for setting in settings}:
-            core_distance, roots = distance_to_rank(sites, min_samples), np.arange(len(at))
-            reachability = np.maximum(np.maximum(core_distance[:, None], core_distance[at]), sites["distances"])
+        labels = np.empty((len(neighbour), len(settings)), dtype=np.int64)
+        for min_samples in {setting.min_samples for setting in settings}:
+            core_distance, roots = distance_to_rank(sites, min_samples), np.arange(len(neighbour))
+            reachability = np.maximum(np.maximum(core_distance[:, None], core_distance[neighbour]), sites["distances"])
             # Clusters only merge as the radius grows, so each radius starts from the one before.
             for eps, run in sorted((eps, run) for run, (eps, size) in enumerate(settings) if size == min_samples):
-                core = core_distance <= eps
-                linked = is_here & (reachability <= eps) & (roots[:, None] != roots[at])
-                roots = linker.complete(join_sets(roots, np.nonzero(linked)[0], at[linked]), core, eps)
-                labels[:, run] = np.where(core, sites["id"][roots], _NONE)
+                is_core = core_distance <= eps
+                linked = is_here & (reachability <= eps) & (roots[:, None] != roots[neighbour])
+                roots = linker.complete(join_sets(roots, np.nonzero(linked)[0], neighbour[linked]), is_core, eps)
+                labels[:, run] = np.where(is_core, sites["id"][roots], _NONE)
         yield sites | {"labels": labels}
 
     schema = (
         "tile int, id bigint, x array<double>, weight bigint, "
         "neighbours array<bigint>, distances array<double>, labels array<bigint>"
     )
-    return exchange(hoods.lists, hoods.tiling.size, connect, schema)
+    return map_groups(hoods.lists.drop("tiles"), "tile", hoods.tiling.size, connect, schema)
+
+
+def _reaches(hoods: Neighbourhoods) -> list[Column]:
+    """How far a core looks for other tiles in each pass. The last pass leaves only the radius as a limit."""
+    if hoods.tiling.size == 1:
+        return []
+    seams = [F.element_at("distances", -1)] if hoods.site_count > SEAM_PASS_SITES else []
+    return [*seams, F.lit(math.inf)]
 
 
-def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndarray, reach: str) -> DataFrame:
+def _visits_to_cells(cores: Block, cells: Block, radii: np.ndarray) -> Iterator[tuple[int, Block]]:
+    """Each cell that some of a tile's cores can reach and that holds a smaller label, with those cores."""
+    x, labels = cores["x"], cores["labels"]
+    is_core = labels < _NONE
+    limits = np.where(is_core, np.minimum(radii, cores["reach"][:, None]) ** 2 * (1 + SAFETY), -1)
+    largest = labels.max(axis=0, where=is_core, initial=-_NONE)
+    gaps = box_gap(cells["low"], cells["high"], x.min(axis=0), x.max(axis=0))
+    worth_a_look = (gaps[:, None] <= limits.max(axis=0)) & (cells["smallest"] < largest)
+    for index in np.flatnonzero(worth_a_look.any(axis=1)):
+        gap = box_gap(x, x, cells["low"][index], cells["high"][index])
+        going = (gap[:, None] <= limits) & (labels > cells["smallest"][index])
+        yield cells["cell"][index], take({"x": x, "labels": np.where(going, labels, _NONE)}, going.any(axis=1))
+
+
+def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndarray, reach: Column) -> DataFrame:
     """Pairs of labels that meet when cores visit the tiles within both their radius and their ``reach``."""
     tiling = hoods.tiling
-    cores = sites.where(f"array_min(labels) < {_NONE}").selectExpr("tile", "x", "labels", f"{reach} AS reach")
-    outline = {
-        "low": array(f"min(x[{axis}])" for axis in range(hoods.dims)),
-        "high": array(f"max(x[{axis}])" for axis in range(hoods.dims)),
-        "smallest": array(f"min(labels[{run}])" for run in range(len(radii))),
-    }
-    cells = to_block(aggregate(tiling.with_cell(cores), ["cell"], outline).toArrow())
+    cores = sites.where(F.array_min("labels") < _NONE).select("tile", "x", "labels", reach.alias("reach"))
+    outlines = tiling.with_cell(cores).groupBy("cell").agg(
+        unrolled("min(x[{i}])", range(hoods.dims)).alias("low"),
+        unrolled("max(x[{i}])", range(hoods.dims)).alias("high"),
+        unrolled("min(labels[{i}])", range(len(radii))).alias("smallest"),
+    )
+    cells = to_block(outlines.toArrow())
 
     def plan_visits(block: Block) -> Iterator[Block]:
         for home in np.unique(block["tile"]):
-            own = take(block, block["tile"] == home)
-            yield keep(own)
-            is_core = own["labels"] < _NONE
-            limits = np.where(is_core, np.minimum(radii, own["reach"][:, None]) ** 2 * (1 + SAFETY), -1)
-            largest = own["labels"].max(axis=0, where=is_core, initial=-_NONE)
-            gaps = box_gap(cells["low"], cells["high"], own["x"].min(axis=0), own["x"].max(axis=0))
-            for at in np.flatnonzero(((gaps[:, None] <= limits.max(axis=0)) & (cells["smallest"] < largest)).any(axis=1)):
-                gap = box_gap(own["x"], own["x"], cells["low"][at], cells["high"][at])
-                going = (gap[:, None] <= limits) & (own["labels"] > cells["smallest"][at])
-                visitors = take({"x": own["x"], "labels": np.where(going, own["labels"], _NONE)}, going.any(axis=1))
-                yield from (send(visitors | {"tile": tile}) for tile in tiling.tiles_of(cells["cell"][at]) if tile != home)
-
-    def meet(tile: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+            for cell, visitors in _visits_to_cells(take(block, block["tile"] == home), cells, radii):
+                yield from (visitors | {"tile": tile} for tile in tiling.tiles_of(cell) if tile != home)
+
+    def meet(_: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
         for block in visitors:
             linker = _Linker(np.vstack([held["x"], block["x"]]))
             for run in np.flatnonzero((block["labels"] < _NONE).any(axis=0)):
@@ -136,27 +154,32 @@ def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndar
                 merged = first[roots[first] != first]
                 yield {"run": run, "a": labels[merged], "b": labels[roots[merged]]}
 
-    return exchange(map_blocks(cores, plan_visits, PARCELS), tiling.size, meet, "run int, a bigint, b bigint")
+    visits = map_blocks(cores, plan_visits, "tile int, x array<double>, labels array<bigint>")
+    return map_groups(cores.drop("reach"), "tile", tiling.size, meet, "run int, a bigint, b bigint", visits)
 
 
 def _attach_borders(sites: DataFrame, radii: np.ndarray) -> DataFrame:
     """Give each site that is not core the smallest label among its neighbours within the radius."""
     runs = range(len(radii))
-    widest = f"array_max({array(f'IF(labels[{run}] = {_NONE}, {double(radii[run])}, -1D)' for run in runs)})"
+    widest_as_border = F.array_max(unrolled(f"IF(labels[{{i}}] = {_NONE}, radii[{{i}}], NULL)", runs))
     asking = (
-        sites.selectExpr("id AS asker", "neighbours", "distances", f"{widest} AS widest")
-        .where("widest >= 0")
-        .selectExpr("asker", "widest", "inline(arrays_zip(neighbours, distances)) AS (id, distance)")
+        sites.withColumn("radii", constants(radii, "double"))
+        .where(F.array_max("labels") == _NONE)
+        .select(F.col("id").alias("asker"), "radii", "neighbours", "distances", widest_as_border.alias("widest"))
+        .select("asker", "radii", "widest", F.inline(F.arrays_zip("neighbours", "distances")).alias("id", "distance"))
         .where("distance <= widest AND id != asker")
     )
-    offered = array(f"min(IF(distance <= {double(radii[run])}, labels[{run}], {_NONE}))" for run in runs)
-    offers = aggregate(asking.join(sites.select("id", "labels"), "id"), ["asker"], {"offers": offered})
-    return sites.join(offers.withColumnRenamed("asker", "id"), "id", "left").selectExpr(
+    offers = (
+        asking.join(sites.select("id", "labels"), "id")
+        .groupBy(F.col("asker").alias("id"))
+        .agg(unrolled("min(IF(distance <= radii[{i}], labels[{i}], NULL))", runs).alias("offers"))
+    )
+    return sites.join(offers, "id", "left").select(
         "id",
         "x",
         "weight",
-        f"{array(f'labels[{run}] < {_NONE}' for run in runs)} AS is_core",
-        f"{array(f'least(labels[{run}], offers[{run}])' for run in runs)} AS labels",
+        unrolled(f"labels[{{i}}] < {_NONE}", runs).alias("is_core"),
+        unrolled("least(labels[{i}], offers[{i}])", runs).alias("labels"),
     )
 
 
@@ -169,25 +192,30 @@ class DensityClusters:
             if not (0 <= eps < math.inf and 1 <= min_samples <= hoods.k):
                 raise ValueError(f"need a finite eps >= 0 and min_samples from 1 to {hoods.k}")
         radii = np.array([setting.eps for setting in self.settings], dtype=float)
-        reaches = ["element_at(distances, -1)"] * (hoods.site_count > SEAM_PASS_SITES) + ["double('inf')"]
         with Scratch() as scratch:
             sites = scratch.table(_connect_in_tiles(hoods, self.settings))
-            for reach in reaches:
+            for reach in _reaches(hoods):
                 links = _links_between_tiles(hoods, sites, radii, reach)
-                sites = relabel(sites, connected_components(links, scratch))
+                sites = scratch.cache(relabel(sites, connected_components(links, scratch)))
             self._sites = hoods.table(_attach_borders(sites, radii))
 
     def outcomes(self) -> list[Outcome]:
         """The counts for each setting."""
-        entries = self._sites.selectExpr("id", "weight", "is_core", "posexplode(labels) AS (run, label)")
-        counts = {
-            "n_clusters": "count_if(label = id)",
-            "n_core": "sum(IF(is_core[run], weight, 0))",
-            "n_noise": f"sum(IF(label = {_NONE}, weight, 0))",
+        label, weight = F.col("label"), F.col("weight")
+        counts = (
+            self._sites.select("id", "weight", "is_core", F.posexplode("labels").alias("run", "label"))
+            .groupBy("run")
+            .agg(
+                F.count_if(label == F.col("id")),
+                F.sum(F.when(F.get("is_core", "run"), weight).otherwise(0)),
+                F.sum(F.when(label == _NONE, weight).otherwise(0)),
+            )
+        )
+        found = {
+            run: Outcome(clusters, cores, noise, noise / self.hoods.row_count)
+            for run, clusters, cores, noise in counts.collect()
         }
-        rows = aggregate(entries, ["run"], counts).collect()
-        found = {row.run: Outcome(*row[1:], row.n_noise / self.hoods.row_count) for row in rows}
-        return [found.get(run, Outcome(0, 0, 0, 0.0)) for run in range(len(self.settings))]
+        return [found.get(run, Outcome()) for run in range(len(self.settings))]
 
     def labelled(self, runs: Sequence[int] | None = None) -> DataFrame:
         """Every row's ``id`` and ``x``, with ``labels`` and ``is_core`` under the settings at ``runs``.
@@ -196,22 +224,31 @@ class DensityClusters:
         lowest cluster in its reach; without one it is noise.
         """
         runs = range(len(self.settings)) if runs is None else runs
-        chosen = assign(self._sites, {name: array(f"{name}[{run}]" for run in runs) for name in ("labels", "is_core")})
-        roots = chosen.selectExpr("id", "posexplode(labels) AS (run, node)").where("node = id").drop("id")
-        numbers = number_rows(roots, ["node"], "place", within=["run"]).selectExpr("run", "node", "place - 1 AS label")
-        final = array(f"int(IF(labels[{at}] = {_NONE}, {NOISE}, labels[{at}]))" for at in range(len(runs)))
-        return self.hoods.to_rows(assign(relabel(chosen.drop("weight"), numbers), {"labels": final}))
+        chosen = self._sites.select(
+            "id", "x", unrolled("labels[{i}]", runs).alias("labels"), unrolled("is_core[{i}]", runs).alias("is_core")
+        )
+        roots = chosen.select("id", F.posexplode("labels").alias("run", "node")).where("node = id").drop("id")
+        places = number_rows(roots, ["node"], "place", within=["run"], at_most=self.hoods.site_count)
+        numbered = relabel(chosen, places.select("run", "node", (F.col("place") - 1).alias("label")))
+        final = unrolled(f"int(IF(labels[{{i}}] = {_NONE}, {NOISE}, labels[{{i}}]))", range(len(runs)))
+        return self.hoods.to_rows(numbered.withColumn("labels", final))
 
 
 def closest_to(outcomes: Sequence[Outcome], clusters: int) -> int:
     """The position of the first outcome whose number of clusters is nearest to the wanted one."""
-    return min(range(len(outcomes)), key=lambda at: abs(outcomes[at].n_clusters - clusters))
+    return min(range(len(outcomes)), key=lambda run: abs(outcomes[run].n_clusters - clusters))
+
+
+def single_run(labelled: DataFrame, id_column: str, position: int = 0) -> DataFrame:
+    """The id column, ``cluster_no`` and ``is_core`` under one of the runs of a labelled table."""
+    return labelled.select(
+        F.col("id").alias(id_column),
+        F.get("labels", position).alias("cluster_no"),
+        F.get("is_core", position).alias("is_core"),
+    )
 
 
 def dbscan(df: DataFrame, id_column: str, columns: Sequence[str], eps: float, min_samples: int) -> DataFrame:
     """The id column, ``cluster_no`` and ``is_core`` of every row."""
     with Neighbourhoods(df, id_column, columns, min_samples) as hoods:
-        rows = DensityClusters(hoods, [Setting(eps, min_samples)]).labelled()
-        return materialize(
-            rows.selectExpr(f"id AS {quoted(id_column)}", "labels[0] AS cluster_no", "is_core[0] AS is_core")
-        )
+        return materialize(single_run(DensityClusters(hoods, [Setting(eps, min_samples)]).labelled(), id_column))

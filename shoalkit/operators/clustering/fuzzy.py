@@ -7,9 +7,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import squared_distances
-from shoalkit.functions.expressions import array, assign, double, squared_distance
+from shoalkit.functions.expressions import double, pick, squared_distance, unrolled, unrolled_sum
 from shoalkit.models import Model
 from shoalkit.operators.clustering.kmeans import SUMMARY_SIZE, cluster_summary
 from shoalkit.operators.clustering.prototypes import micro_clusters
@@ -40,26 +41,28 @@ class FuzzyCentres(Model):
     fuzziness: float = 2.0
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        """The cluster with the highest membership for each row of a matrix."""
         return self.clusters[squared_distances(x, self.centres).argmin(axis=0)]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster_no``, its membership as ``certainty``, and all ``memberships``, in the JVM."""
         slots = range(len(self.centres))
         power = double(1 / (self.fuzziness - 1))
-        steps = [
-            {"_squares": array(squared_distance(self.columns, centre) for centre in self.centres)},
-            {"_least": "array_min(_squares)"},
-            {"_shares": array(f"IF(_squares[{i}] = _least, 1D, pow(_least / _squares[{i}], {power}))" for i in slots)},
-            {"_total": " + ".join(f"_shares[{i}]" for i in slots)},
-            {
-                "cluster_no": f"{array(map(str, self.clusters))}[int(array_position(_squares, _least)) - 1]",
-                "certainty": "1 / _total",
-                "memberships": array(f"_shares[{i}] / _total" for i in slots),
-            },
-        ]
-        for formulas in steps:
-            df = assign(df, formulas)
-        return df.drop("_squares", "_least", "_shares", "_total")
+        shares = unrolled(f"IF(_squares[{{i}}] = _least, 1D, pow(_least / _squares[{{i}}], {power}))", slots)
+        nearest = F.array_position("_squares", F.col("_least")).cast("int") - 1
+        results = {
+            "cluster_no": pick(self.clusters, "int", nearest),
+            "certainty": 1 / F.col("_total"),
+            "memberships": unrolled("_shares[{i}] / _total", slots),
+        }
+        return (
+            df.withColumn("_squares", F.array(*(squared_distance(self.columns, centre) for centre in self.centres)))
+            .withColumn("_least", F.array_min("_squares"))
+            .withColumn("_shares", shares)
+            .withColumn("_total", unrolled_sum("_shares[{i}]", slots))
+            .withColumns(results)
+            .drop("_squares", "_least", "_shares", "_total")
+        )
 
 
 @dataclass
@@ -79,6 +82,7 @@ class FuzzyFit:
 
 
 def _totals(x: np.ndarray, weights: np.ndarray, centres: np.ndarray, previous: np.ndarray, fuzziness: float) -> dict:
+    """The sums over weighted rows that give the next centres and all scores of the present ones."""
     squares = squared_distances(x, centres)
     shares = _memberships(squares, fuzziness)
     change = shares - _memberships(squared_distances(x, previous), fuzziness)
@@ -125,17 +129,18 @@ def _iterate(
     settled: Callable[[FuzzyFit], bool],
     max_iterations: int,
 ) -> list[FuzzyFit]:
+    """Advance all models in shared scans, each until it has ``settled``."""
     fits = {}
-    active = {at: (model, model.centres) for at, model in enumerate(models)}
+    active = {index: (model, model.centres) for index, model in enumerate(models)}
     for iteration in range(max_iterations + 1):
         if not active:
             break
         totals = scan([(model.centres, previous, model.fuzziness) for model, previous in active.values()])
-        for (at, (model, _)), sums in zip(list(active.items()), totals):
-            fits[at] = fit = _describe(model, iteration, sums)
-            active[at] = replace(model, centres=fit.next_centres), model.centres
+        for (index, (model, _)), sums in zip(list(active.items()), totals):
+            fits[index] = fit = _describe(model, iteration, sums)
+            active[index] = replace(model, centres=fit.next_centres), model.centres
             if iteration and settled(fit):
-                del active[at]
+                del active[index]
     return list(fits.values())
 
 

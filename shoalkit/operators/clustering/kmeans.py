@@ -14,6 +14,7 @@ from shoalkit.operators.points import SEED, Points
 
 MAX_ITERATIONS = 300
 STARTS = 10
+# The number of micro-clusters on which the starts compete.
 SUMMARY_SIZE = 1024
 
 
@@ -70,6 +71,7 @@ def cluster_summary(
 
 
 def _assignment_totals(x: np.ndarray, centres: np.ndarray, previous: np.ndarray | None) -> list:
+    """The number of rows that changed centre; and per centre, its rows' count, squares and summed offsets."""
     x = x[:, : centres.shape[1]]
     nearest, squares = nearest_finder(centres)(x)
     moved = len(x) if previous is None else np.count_nonzero(nearest != nearest_finder(previous)(x)[0])
@@ -86,20 +88,21 @@ def refine(
     another cluster. A centre without rows stays where it is.
     """
     fits = {}
-    active = {at: (model.centres, None) for at, model in enumerate(models)}
+    active = {index: (model.centres, None) for index, model in enumerate(models)}
     for _ in range(max_iterations):
         if not active:
             break
         states = list(active.values())
         totals = points.fold(lambda x: [_assignment_totals(x, *state) for state in states])
         totals = totals or [_assignment_totals(points.sample(0), *state) for state in states]
-        for at, (centres, _), (moved, sums) in zip(list(active), states, totals):
+        for index, (centres, _), (moved, sums) in zip(list(active), states, totals):
             sizes, shift = sums[:, 0], sums[:, 2:] / np.maximum(sums[:, :1], 1)
             inertias = np.maximum(sums[:, 1] - sizes * (shift * shift).sum(axis=1), 0)
-            model = Prototypes(models[at].columns, centres + shift, models[at].clusters)
-            fits[at], active[at] = KMeansFit(model, sizes.astype(np.int64), inertias), (model.centres, centres)
+            model = Prototypes(models[index].columns, centres + shift, models[index].clusters)
+            fits[index] = KMeansFit(model, sizes.astype(np.int64), inertias)
+            active[index] = model.centres, centres
             if moved <= tolerance * points.count:
-                del active[at]
+                del active[index]
     return list(fits.values())
 
 

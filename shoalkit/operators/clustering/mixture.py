@@ -7,15 +7,16 @@ that the next estimate needs. So both steps of every candidate are two matrix pr
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import squared_distances
 from shoalkit.functions.blocks import Block, vector_function
-from shoalkit.functions.expressions import assign, vector
+from shoalkit.functions.expressions import vector
 from shoalkit.models import Model
 from shoalkit.operators.clustering.kmeans import cluster_summary
 from shoalkit.operators.points import SEED, Points
@@ -56,15 +57,16 @@ class Mixture(Model):
     def posterior(self, x: np.ndarray) -> Block:
         """Clusters, probabilities and log densities, computed in logarithms so that far rows stay finite."""
         joint = np.empty((len(self.weights), len(x)))
-        for at, (mean, matrix, peak) in enumerate(zip(self.means, *self.whitening())):
+        for index, (mean, matrix, peak) in enumerate(zip(self.means, *self.whitening())):
             white = (x - mean) @ matrix.T
-            joint[at] = peak - np.einsum("ij,ij->i", white, white) / 2
+            joint[index] = peak - np.einsum("ij,ij->i", white, white) / 2
         probabilities, log_density = _normalize(joint)
         probabilities[probabilities < NEGLIGIBLE_PROBABILITY] = 0
         clusters = self.clusters[joint.argmax(axis=0)]
         return {"cluster_no": clusters, "probabilities": probabilities.T, "log_density": log_density}
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        """The likeliest component for each row of a matrix."""
         return self.posterior(x)["cluster_no"]
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ class Mixture(Model):
         fields = {"cluster_no": "int", "probabilities": "array<double>", "log_density": "double"}
         kind = ", ".join(map(" ".join, fields.items()))
         scored = df.withColumn("_posterior", vector_function(self.posterior, kind, vector(self.columns)))
-        return assign(scored, {name: f"_posterior.{name}" for name in fields}).drop("_posterior")
+        return scored.withColumns({name: F.col(f"_posterior.{name}") for name in fields}).drop("_posterior")
 
 
 @dataclass
@@ -118,6 +120,7 @@ def _coefficients(model: Mixture, origin: np.ndarray) -> np.ndarray:
 
 
 def _expect(centred: np.ndarray, candidates: Sequence[np.ndarray]) -> list:
+    """Per candidate: the rows' log likelihood, and their ``_terms`` summed by each component's probability."""
     terms, results = _terms(centred), []
     for coefficients in candidates:
         probabilities, log_density = _normalize(coefficients @ terms)
@@ -126,6 +129,7 @@ def _expect(centred: np.ndarray, candidates: Sequence[np.ndarray]) -> list:
 
 
 def _maximize(columns: list[str], sums: np.ndarray, origin: np.ndarray) -> Mixture:
+    """The mixture that the components' summed ``_terms`` imply."""
     dims, mass = len(columns), sums[:, 0] + 1e-14
     moments = np.zeros((len(sums), dims + 1, dims + 1))
     first, second = np.triu_indices(dims + 1)
@@ -147,22 +151,39 @@ def _climb(
     fits, active = {}, dict(enumerate(models))
     for _ in range(max_iterations):
         candidates = {}
-        for at, model in active.items():
+        for index, model in active.items():
             try:
-                candidates[at] = _coefficients(model, origin)
+                candidates[index] = _coefficients(model, origin)
             except np.linalg.LinAlgError:
                 log.warning("a mixture of %d components has a singular covariance", len(model.weights))
-                fits.pop(at, None)
+                fits.pop(index, None)
         if not candidates:
             break
         current, active = active, {}
-        for at, (likelihood, sums) in zip(candidates, scan(list(candidates.values()))):
-            if at not in fits or abs(likelihood - fits[at].log_likelihood) >= tolerance * count:
-                active[at] = _maximize(current[at].columns, sums, origin)
-            fits[at] = MixtureFit(current[at], count, float(likelihood))
+        for index, (likelihood, sums) in zip(candidates, scan(list(candidates.values()))):
+            if index not in fits or abs(likelihood - fits[index].log_likelihood) >= tolerance * count:
+                active[index] = _maximize(current[index].columns, sums, origin)
+            fits[index] = MixtureFit(current[index], count, float(likelihood))
     return [fit for fit in fits.values() if math.isfinite(fit.log_likelihood)]
 
 
+def _starting_mixtures(
+    columns: list[str], sample: np.ndarray, origin: np.ndarray, k: int, starts: int, seed: int
+) -> Iterator[Mixture]:
+    """One mixture for each distinct result of several k-means runs on the sample."""
+    terms, seen = _terms(sample - origin), set()
+    # Small mixtures are cheap and their local optima differ the most, so they get more starts.
+    for start in range(max(starts, 10 * starts // k)):
+        centres = cluster_summary(sample, np.ones(len(sample)), k, 1, seed + start)
+        if centres is None:
+            return
+        members = squared_distances(sample, centres).argmin(axis=0) == np.arange(k)[:, None]
+        sizes = tuple(sorted(members.sum(axis=1)))
+        if sizes not in seen:
+            seen.add(sizes)
+            yield _maximize(columns, members @ terms.T, origin)
+
+
 def fit_mixtures(
     points: Points, ks: Iterable[int], starts: int = 5, tolerance: float = 1e-3, seed: int = SEED
 ) -> dict[int, MixtureFit]:
@@ -176,17 +197,7 @@ def fit_mixtures(
     if not len(sample):
         raise ValueError("there are no rows to cluster")
     origin = np.median(sample, axis=0)
-    terms, models = _terms(sample - origin), []
-    for k in ks:
-        seen = set()
-        # Small mixtures are cheap and their local optima differ the most, so they get more starts.
-        for start in range(max(starts, 10 * starts // k)):
-            if (centres := cluster_summary(sample, np.ones(len(sample)), k, 1, seed + start)) is None:
-                break
-            members = squared_distances(sample, centres).argmin(axis=0) == np.arange(k)[:, None]
-            if (sizes := tuple(sorted(members.sum(axis=1)))) not in seen:
-                seen.add(sizes)
-                models.append(_maximize(points.columns, members @ terms.T, origin))
+    models = [model for k in ks for model in _starting_mixtures(points.columns, sample, origin, k, starts, seed)]
 
     def scan_sample(candidates: list[np.ndarray]) -> list:
         return _expect(sample - origin, candidates)

@@ -8,12 +8,13 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import squared_distances, sum_by
 from shoalkit.functions.blocks import Block, vector_function
-from shoalkit.functions.expressions import UNROLLED_TERMS, array, assign, integers, quoted, squared_distance, vector
+from shoalkit.functions.expressions import UNROLLED_TERMS, pick, quoted, squared_distance, vector
 from shoalkit.models import Model
-from shoalkit.operators.neighbors.kdtree import BlockIndex
+from shoalkit.operators.neighbours.kdtree import BlockIndex
 from shoalkit.operators.points import SEED, Points
 
 # With more prototypes than this, a search tree is faster than comparing against all of them.
@@ -58,18 +59,23 @@ class Prototypes(Model):
     def locate(self, df: DataFrame) -> DataFrame:
         """Add ``prototype`` (its position), ``cluster_no`` and ``squared_distance``, without a shuffle."""
         if self.centres.size <= UNROLLED_TERMS:
-            df = assign(df, {"_squares": array(squared_distance(self.columns, at) for at in self.centres)})
-            fields = ["int(array_position(_squares, array_min(_squares))) - 1", "array_min(_squares)"]
+            found = F.array(*(squared_distance(self.columns, centre) for centre in self.centres))
+            square = F.array_min("_found")
+            prototype = F.array_position("_found", square).cast("int") - 1
         else:
             find = self._find
 
             def search(x: np.ndarray) -> Block:
-                return dict(zip(("at", "square"), find(x)))
-
-            found = vector_function(search, "struct<at int, square double>", vector(self.columns))
-            df, fields = df.withColumn("_squares", found), ["_squares.at", "_squares.square"]
-        located = assign(df, dict(zip(("prototype", "squared_distance"), fields))).drop("_squares")
-        return assign(located, {"cluster_no": f"{integers(self.clusters)}[prototype]"})
+                return dict(zip(("prototype", "square"), find(x)))
+
+            found = vector_function(search, "prototype int, square double", vector(self.columns))
+            prototype, square = F.col("_found.prototype"), F.col("_found.square")
+        return (
+            df.withColumn("_found", found)
+            .withColumns({"prototype": prototype, "squared_distance": square})
+            .withColumn("cluster_no", pick(self.clusters.tolist(), "int", "prototype"))
+            .drop("_found")
+        )
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster_no``."""

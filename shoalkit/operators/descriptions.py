@@ -11,33 +11,36 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.blocks import Block, fold
-from shoalkit.functions.expressions import aggregate, array, exact_mean, exact_spread, quoted, string
+from shoalkit.functions.expressions import constants, exact_mean, exact_spread, quoted
 from shoalkit.functions.text import cluster_caption
-from shoalkit.operators.validity.clusters import UNLABELLED
+from shoalkit.operators.validity.clusters import NOISE, UNLABELLED
 from shoalkit.runtime import materialize, small_table
 
 # Below this deviation a feature counts as constant, and below this gap two means count as equal.
 FLAT_DEVIATION = 1e-6
 EQUAL_MEANS = 1e-9
 
-_CLUSTER = ["model_name", "cluster_no"]
+CLUSTER = ["model_name", "cluster_no"]
+_FEATURE = ["model_name", "feature"]
 
 
 def sizes(labels: DataFrame) -> DataFrame:
     """Per cluster, noise included: its size and percentage, with the model's cluster count and noise share."""
-    counts = aggregate(labels, _CLUSTER, {"n_points": "count(1)"})
-    formulas = {
-        "total": "sum(n_points)",
-        "n_clusters": "count_if(cluster_no != -1)",
-        "noise_ratio": "sum(IF(cluster_no = -1, n_points, 0)) / sum(n_points)",
-    }
-    return counts.join(aggregate(counts, ["model_name"], formulas), "model_name").selectExpr(
-        *_CLUSTER,
-        f"{cluster_caption('cluster_no')} AS caption",
+    size, is_noise = F.col("n_points"), F.col("cluster_no") == NOISE
+    clusters = labels.groupBy(*CLUSTER).agg(F.count("*").alias("n_points"))
+    models = clusters.groupBy("model_name").agg(
+        F.sum(size).alias("total"),
+        F.count_if(~is_noise).alias("n_clusters"),
+        (F.sum(F.when(is_noise, size).otherwise(0)) / F.sum(size)).alias("noise_ratio"),
+    )
+    return clusters.join(models, "model_name").select(
+        *CLUSTER,
+        cluster_caption(F.col("cluster_no")).alias("caption"),
         "n_points",
-        "100D * n_points / total AS size_percent",
+        (100.0 * size / F.col("total")).alias("size_percent"),
         "n_clusters",
         "noise_ratio",
     )
@@ -45,65 +48,90 @@ def sizes(labels: DataFrame) -> DataFrame:
 
 def crosstab(rows: DataFrame, category: str) -> DataFrame:
     """``n_points`` for each of a model's categories in each of its clusters, 0 included; nulls are left out."""
+    category = quoted(category)
     keys = ["model_name", category, "cluster_no"]
-    counts = materialize(aggregate(rows.dropna(subset=[quoted(category)]), keys, {"n_points": "count(1)"}))
-    cells = counts.select("model_name", quoted(category)).distinct().join(counts.select(_CLUSTER).distinct(), "model_name")
-    return aggregate(counts.unionByName(cells.selectExpr("*", "0L AS n_points")), keys, {"n_points": "sum(n_points)"})
+    counts = materialize(rows.dropna(subset=[category]).groupBy(*keys).agg(F.count("*").alias("n_points")))
+    categories = counts.select("model_name", category).distinct()
+    zeros = counts.select(*CLUSTER).distinct().join(categories, "model_name").withColumn("n_points", F.lit(0))
+    return counts.unionByName(zeros).groupBy(*keys).agg(F.sum("n_points").alias("n_points"))
 
 
-def profiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per cluster, noise included, and ``feature``; the features must have no gaps.
 
-    It has the cluster's ``n_points`` and ``size_percent`` and the feature's ``mean_value``, ``std_dev``,
-    ``min_value`` and ``max_value``. ``scaled_mean`` puts the model's means on 0..1 for a heat map.
+    It has the cluster's ``n_points`` and the feature's ``mean_value``, sample ``std_dev``, ``min_value``
+    and ``max_value``.
+    """
+    per_feature = F.arrays_zip(
+        constants(features, "string"),
+        F.array(*map(exact_mean, features)),
+        F.array(*(exact_spread("stddev_samp", name) for name in features)),
+        F.array(*(F.min(quoted(name)) for name in features)).cast("array<double>"),
+        F.array(*(F.max(quoted(name)) for name in features)).cast("array<double>"),
+    )
+    clusters = rows.groupBy(*CLUSTER).agg(F.count("*").alias("n_points"), per_feature.alias("features"))
+    figures = "mean_value", "std_dev", "min_value", "max_value"
+    long = clusters.select("*", F.inline("features").alias("feature", *figures))
+    return long.select(*CLUSTER, "feature", "n_points", *figures)
+
+
+def profiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The clusters' ``statistics``, and what sets each cluster apart from the others of its model.
+
+    ``size_percent`` is the cluster's share, and ``scaled_mean`` puts the model's means on 0..1 for a heat map.
     ``z_score`` compares the mean with all rows that are not noise, and ``trait`` names what stands out:
     ``higher`` or ``lower`` beyond one deviation, or ``different`` if the feature hardly varies.
     """
-    summaries = array(
-        f"""struct({string(name)} AS feature, {exact_mean(value)} AS mean_value,
-            {exact_spread('stddev_samp', value)} AS std_dev, min({value}) AS min_value, max({value}) AS max_value)"""
-        for name, value in ((name, f"double({quoted(name)})") for name in features)
+    clusters = materialize(statistics(rows, features))
+    size, mean, gap, span, deviation = map(F.col, ("n_points", "mean_value", "gap", "span", "deviation"))
+    is_clustered = F.col("cluster_no") != NOISE
+    clustered_size = F.when(is_clustered, size)
+
+    overall = clusters.groupBy(*_FEATURE).agg(
+        F.sum(size).alias("total"),
+        F.min(mean).alias("lowest"),
+        (F.max(mean) - F.min(mean)).alias("span"),
+        (F.sum(clustered_size * mean) / F.sum(clustered_size)).alias("centre"),
+    )
+    centred = clusters.join(overall, _FEATURE).withColumn("gap", F.when(is_clustered, mean - F.col("centre")))
+    # The squares about the overall mean are those within the clusters plus those between them.
+    squares = F.zeroifnull(F.pow("std_dev", 2)) * (size - 1) + size * gap * gap
+    deviations = centred.groupBy(*_FEATURE).agg(
+        F.sqrt(F.try_divide(F.sum(squares), F.sum(clustered_size) - 1)).alias("deviation")
     )
-    clusters = aggregate(rows, _CLUSTER, {"n_points": "count(1)", "summaries": summaries})
-    stats = materialize(clusters.selectExpr(*_CLUSTER, "n_points", "inline(summaries)"))
-
-    keys, clustered = ["model_name", "feature"], "FILTER (WHERE cluster_no != -1)"
-    overall = {
-        "total": "sum(n_points)",
-        "lowest": "min(mean_value)",
-        "span": "max(mean_value) - min(mean_value)",
-        "centre": f"sum(n_points * mean_value) {clustered} / sum(n_points) {clustered}",
-    }
-    centred = stats.join(aggregate(stats, keys, overall), keys).selectExpr(
-        "*", "IF(cluster_no = -1, NULL, mean_value - centre) AS gap"
+
+    z_score = F.when(deviation > FLAT_DEVIATION, gap / deviation)
+    trait = (
+        F.when(z_score > 1, "higher")
+        .when(z_score < -1, "lower")
+        .when(z_score.isNull() & (F.abs(gap) > EQUAL_MEANS), "different")
     )
-    squares = "coalesce(std_dev * std_dev, 0) * (n_points - 1) + n_points * gap * gap"
-    deviation = f"sqrt(try_divide(sum({squares}), sum(n_points) {clustered} - 1))"
-    return centred.join(aggregate(centred, keys, {"deviation": deviation}), keys).selectExpr(
-        *stats.columns,
-        "100D * n_points / total AS size_percent",
-        f"IF(span > {EQUAL_MEANS}D, (mean_value - lowest) / span, NULL) AS scaled_mean",
-        f"IF(deviation > {FLAT_DEVIATION}D, gap / deviation, NULL) AS z_score",
-        f"""CASE WHEN z_score > 1 THEN 'higher' WHEN z_score < -1 THEN 'lower'
-                 WHEN z_score IS NULL AND abs(gap) > {EQUAL_MEANS}D THEN 'different' END AS trait""",
+    return centred.join(deviations, _FEATURE).select(
+        *clusters.columns,
+        (100.0 * size / F.col("total")).alias("size_percent"),
+        F.when(span > EQUAL_MEANS, (mean - F.col("lowest")) / span).alias("scaled_mean"),
+        z_score.alias("z_score"),
+        trait.alias("trait"),
     )
 
 
-def agreement(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Compare every two of the named labelings in the array column ``labels``, number by number, in one scan."""
+def _count_agreement(block: Block) -> np.ndarray:
+    """For every two labelings: the number of rows that both label, and that both label alike."""
+    labels = np.ascontiguousarray(block["labels"].T)
+    present = labels != UNLABELLED
+    both = [(present & own).sum(axis=1) for own in present]
+    alike = [((labels == own) & present).sum(axis=1) for own in labels]
+    return np.array([both, alike])
 
-    def count(block: Block) -> np.ndarray:
-        labels = np.ascontiguousarray(block["labels"].T)
-        present = labels != UNLABELLED
-        both = [(present & own).sum(axis=1) for own in present]
-        return np.array([both, [((labels == own) & present).sum(axis=1) for own in labels]])
 
+def agreement(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Compare every two of the named labelings in the array column ``labels``, number by number, in one scan."""
     rows = []
     if len(names) > 1:
-        both, same = fold(labelled.select("labels"), count).tolist()
-        for (a, first), (b, second) in itertools.combinations(enumerate(names), 2):
-            gaps = both[a][b] - same[a][b], both[a][a] - both[a][b], both[b][b] - both[a][b]
-            rows.append((first, second, same[a][b], *gaps, not any(gaps)))
+        both, alike = fold(labelled.select("labels"), _count_agreement).tolist()
+        for a, b in itertools.combinations(range(len(names)), 2):
+            differences = both[a][b] - alike[a][b], both[a][a] - both[a][b], both[b][b] - both[a][b]
+            rows.append((names[a], names[b], alike[a][b], *differences, not any(differences)))
     schema = (
         "model_a string, model_b string, n_same bigint, n_different bigint, "
         "n_only_a bigint, n_only_b bigint, identical boolean"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import aggregate, array, assign, quoted, string, strings
+from shoalkit.functions.expressions import pick, quoted, text_cells
 from shoalkit.operators.joins import lookup_join
 from shoalkit.operators.ranking import number_rows
 from shoalkit.runtime import materialize
@@ -22,28 +23,29 @@ class Levels:
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
-        cells = df.selectExpr(f"posexplode({array(map(quoted, columns))}) AS (at, value)")
-        numbered = number_rows(cells.dropna().distinct(), ["value"], "place", within=["at"])
+        values = df.select(text_cells(columns)).dropna().distinct()
         self.table = materialize(
-            numbered.selectExpr(f"{strings(columns)}[at] AS column_name", "value", "int(place - 1) AS code")
+            number_rows(values, ["value"], "place", within=["position"]).select(
+                pick(columns, "string", "position").alias("column_name"),
+                "value",
+                (F.col("place") - 1).cast("int").alias("code"),
+            )
         )
-        sizes = aggregate(self.table, ["column_name"], {"n": "count(1)", "size": "sum(octet_length(value))"})
-        self._sizes = {name: (0, 0) for name in columns} | {row[0]: (row.n, row.size) for row in sizes.collect()}
+        sizes = self.table.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("value"))).collect()
+        self._sizes = dict.fromkeys(columns, (0, 0)) | {name: (count, size) for name, count, size in sizes}
 
     def encode(self, df: DataFrame, id_column: str, column: str, output: str) -> DataFrame:
         """Add ``output``: the code of the row's value; null for a null or unknown value."""
         count, size = self._sizes[column]
-        codes = self.table.where(f"column_name = {string(column)}").selectExpr(
-            f"value AS {quoted(column)}", f"code AS {quoted(output)}"
-        )
+        codes = self.table.where(F.col("column_name") == column).select("value", "code").toDF(column, output)
         checked_rows = count if size <= BROADCAST_BYTES else None
         joined = lookup_join(df, codes, [column], id_column, "left", checked_rows)
         return joined.select(*map(quoted, [*df.columns, output]))
 
     def one_hot(self, df: DataFrame, id_column: str, column: str, output: str) -> DataFrame:
         """Add ``output``: an array with a 0/1 entry for each level but the first; null gives all zeros."""
-        width, code = max(self._sizes[column][0] - 1, 0), quoted(output)
-        dummies = f"""IF({code} > 0,
-            concat(array_repeat(0, {code} - 1), array(1), array_repeat(0, {width} - {code})),
-            array_repeat(0, {width}))"""
-        return assign(self.encode(df, id_column, column, output), {output: dummies})
+        count, _ = self._sizes[column]
+        width, code, zero = max(count - 1, 0), F.col(quoted(output)), F.lit(0)
+        marked = F.concat(F.array_repeat(zero, code - 1), F.array(F.lit(1)), F.array_repeat(zero, width - code))
+        dummies = F.when(code > 0, marked).otherwise(F.array_repeat(zero, width))
+        return self.encode(df, id_column, column, output).withColumn(output, dummies)

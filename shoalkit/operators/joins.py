@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.functions.expressions import quoted
+from shoalkit.runtime import shuffle_partitions
 
-# A lookup of at most this many short, numeric rows is copied to every executor.
+# A lookup of at most this many short rows, such as a vector with its labels, is copied to every executor.
 BROADCAST_ROWS = 100_000
 
 
@@ -31,14 +32,12 @@ def lookup_join(
     keys = list(keys)
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), keys, how)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    frequent = facts.selectExpr(f"{fingerprint} AS key").freqItems(["key"], max(0.5 / salts, 1e-4)).first()[0]
-    if not frequent:
-        return facts.join(lookup, keys, how)
-    is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in frequent)})"
-    salted = facts.selectExpr("*", f"IF({is_hot}, pmod(hash({quoted(spread_by)}), {salts}), 0) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    salts = shuffle_partitions(facts.sparkSession)
+    fingerprint = F.xxhash64(*map(quoted, keys))
+    hot_keys = facts.select(fingerprint.alias("key")).freqItems(["key"], max(0.5 / salts, 1e-4)).first()[0]
+    is_hot = fingerprint.isin(hot_keys)
+    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(quoted(spread_by)), salts)).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

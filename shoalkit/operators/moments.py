@@ -43,7 +43,7 @@ class Moments:
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str]) -> Moments:
         """Summarize filled columns. A null counts as 0, so a column without values is constant."""
-        rows = df.selectExpr(f"{vector(columns)} AS x")
+        rows = df.select(vector(columns).alias("x"))
         summary = fold(rows, lambda block: summarize_rows(np.nan_to_num(block["x"])), merge_summaries)
         return cls(list(columns), *summary) if summary else cls.empty(columns)
 
@@ -53,8 +53,9 @@ class Moments:
         return Moments(self.columns, *merge_summaries(*parts))
 
     def select(self, columns: Sequence[str]) -> Moments:
-        at = [self.columns.index(name) for name in columns]
-        return Moments(list(columns), self.count, self.mean[at], self.scatter[np.ix_(at, at)])
+        """The moments of some of the columns."""
+        kept = [self.columns.index(name) for name in columns]
+        return Moments(list(columns), self.count, self.mean[kept], self.scatter[np.ix_(kept, kept)])
 
     @property
     def variance(self) -> np.ndarray:
@@ -104,15 +105,16 @@ def _summarize_pairs(block: Block) -> np.ndarray:
 
 
 def _merge_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    count, gap = left[0] + right[0], right[1] - left[1]
-    share = right[0] / np.maximum(count, 1)
-    weight = left[0] * share
-    squares, cross = left[2] + right[2] + gap * gap * weight, left[3] + right[3] + gap * gap.T * weight
-    return np.stack([count, left[1] + gap * share, squares, cross])
+    """``merge_summaries`` for every pair of columns at once."""
+    (n_left, mean_left, *_), (n_right, mean_right, *_) = left, right
+    count, _, squares, cross = left + right
+    gap, share = mean_right - mean_left, n_right / np.maximum(count, 1)
+    weight = n_left * share
+    return np.stack([count, mean_left + gap * share, squares + gap * gap * weight, cross + gap * gap.T * weight])
 
 
 def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of columns: the number of rows that have both, and their correlation on those rows."""
-    summary = fold(df.selectExpr(f"{vector(columns)} AS x"), _summarize_pairs, _merge_pairs)
+    summary = fold(df.select(vector(columns).alias("x")), _summarize_pairs, _merge_pairs)
     count, _, squares, cross = np.zeros((4, len(columns), len(columns))) if summary is None else summary
     return count.astype(np.int64), _ratio(cross, np.sqrt(squares) * np.sqrt(squares.T))

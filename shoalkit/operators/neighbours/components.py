@@ -9,11 +9,11 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import join_sets, positions
-from shoalkit.functions.blocks import Block, concat, fetch, take, vector_function
-from shoalkit.functions.expressions import aggregate, assign
+from shoalkit.functions.blocks import Block, concat, fetch, sort_by, take, vector_function
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, small_table
 
@@ -24,74 +24,91 @@ _MAPPING_SCHEMA = "run int, node bigint, label bigint"
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge (``a``, ``b``) once in either direction."""
-    return edges.selectExpr("* EXCEPT (a, b)", "inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return edges.select(*edges.drop("a", "b").columns, F.inline(directions))
+
+
+def one_way(edges: DataFrame) -> DataFrame:
+    """The edges without loops, each with its smaller end as ``a``."""
+    return edges.where("a != b").withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
 def rename_nodes(df: DataFrame, column: str, mapping: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in ``column`` by their label in ``mapping`` (``run``, ``node``, ``label``), if any."""
     joined = lookup_join(df, mapping.withColumnRenamed("node", column), ["run", column], spread_by, "left")
-    return assign(joined, {column: f"coalesce(label, {column})"}).select(df.columns)
+    return joined.withColumn(column, F.coalesce("label", column)).select(df.columns)
+
+
+def contract(edges: DataFrame, mapping: DataFrame, scratch: Scratch) -> DataFrame:
+    """The edges between the groups into which ``mapping`` merges the nodes."""
+    half_done = scratch.table(rename_nodes(edges, "a", mapping, spread_by="b"))
+    return one_way(rename_nodes(half_done, "b", mapping, spread_by="a"))
+
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Map every node to the member of its neighbourhood, itself included, that hashes lowest."""
 
-def _finish(edges: Block) -> Block:
+    def ticket(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+
+    leader = F.min(F.least(ticket("a"), ticket("b")))["node"]
+    return both_ways(edges).groupBy("run", F.col("a").alias("node")).agg(leader.alias("label"))
+
+
+def _small_components(spark: SparkSession, edges: Block) -> DataFrame:
     parts = []
     for run in np.unique(edges["run"]):
         graph = take(edges, edges["run"] == run)
         nodes, ends = np.unique([graph["a"], graph["b"]], return_inverse=True)
         labels = nodes[join_sets(np.arange(len(nodes)), *ends)]
         parts.append(take({"run": np.full(len(nodes), run), "node": nodes, "label": labels}, nodes != labels))
-    return concat(parts)
+    return spark.createDataFrame(pa.table(concat(parts))) if parts else small_table(spark, [], _MAPPING_SCHEMA)
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For ``edges`` (``run``, ``a``, ``b``): each ``node`` with the smallest node of its component as ``label``.
 
-    Nodes that are their own label are left out. While the graph is large, every node joins the member of
-    its neighbourhood that hashes lowest, which shrinks even a long chain by a constant factor.
+    Nodes that are their own label are left out. While the graph is large, every node joins a leader among
+    its neighbours, which shrinks even a long chain by a constant factor.
     """
-    spark = edges.sparkSession
-    contractions = []
+    edges, contractions = one_way(edges), []
     for level in itertools.count():
-        edges = scratch.table(edges.where("a != b").selectExpr("run", "least(a, b) a", "greatest(a, b) b").distinct())
-        if (small := fetch(edges, SMALL_GRAPH)) is not None:
+        edges = scratch.table(edges.distinct())
+        small = fetch(edges, SMALL_GRAPH)
+        if small is not None:
             break
-        lowest = f"min(least(struct(xxhash64(a, {level}) h, a n), struct(xxhash64(b, {level}) h, b n))).n"
-        leaders = aggregate(both_ways(edges), ["run", "a"], {"label": lowest}).withColumnRenamed("a", "node")
-        contractions.append(scratch.table(leaders))
-        half_done = scratch.table(rename_nodes(edges, "a", contractions[-1], "b"))
-        edges = rename_nodes(half_done, "b", contractions[-1], "a")
-
-    if len(small["run"]):
-        mapping = spark.createDataFrame(pa.table(_finish(small)))
-    else:
-        mapping = small_table(spark, [], _MAPPING_SCHEMA)
+        contractions.append(scratch.table(_leaders(edges, seed=level)))
+        edges = contract(edges, contractions[-1], scratch)
+
+    mapping = _small_components(edges.sparkSession, small)
     if not contractions:
         return mapping
     for leaders in reversed(contractions):
-        followed = rename_nodes(leaders.toDF("run", "member", "leader"), "leader", mapping, "member")
+        followed = rename_nodes(leaders.toDF("run", "member", "leader"), "leader", mapping, spread_by="member")
         mapping = scratch.table(followed.toDF("run", "node", "label"))
-    smallest = aggregate(mapping, ["run", "label"], {"smallest": "min(node)"})
+    smallest = mapping.groupBy("run", "label").agg(F.min("node").alias("smallest"))
     named = lookup_join(mapping, smallest, ["run", "label"], "node").where("node != smallest")
-    return scratch.table(named.selectExpr("run", "node", "smallest AS label"))
+    return scratch.table(named.select("run", "node", F.col("smallest").alias("label")))
 
 
 def relabel(points: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace each entry of ``labels`` by what ``mapping`` gives for its run; ``id`` must be unique."""
     small = fetch(mapping, SMALL_GRAPH)
     if small is None:
-        entries = rename_nodes(points.selectExpr("id", "posexplode(labels) AS (run, entry)"), "entry", mapping, "id")
-        renamed = aggregate(entries, ["id"], {"labels": "sort_array(collect_list(struct(run, entry))).entry"})
+        entries = points.select("id", F.posexplode("labels").alias("run", "entry"))
+        in_run_order = F.sort_array(F.collect_list(F.struct("run", "entry")))["entry"]
+        renamed = rename_nodes(entries, "entry", mapping, "id").groupBy("id").agg(in_run_order.alias("labels"))
         return points.drop("labels").join(renamed, "id").select(points.columns)
     if not len(small["run"]):
         return points
-    small = take(small, np.argsort(small["node"]))
+    small = sort_by(small, "node")
     tables = {run: take(small, small["run"] == run) for run in np.unique(small["run"])}
 
     def rename(labels: np.ndarray) -> np.ndarray:
         labels = labels.copy()
         for run, table in tables.items():
-            at, found = positions(table["node"], labels[:, run])
-            labels[found, run] = table["label"][at[found]]
+            index, found = positions(table["node"], labels[:, run])
+            labels[found, run] = table["label"][index[found]]
         return labels
 
     return points.withColumn("labels", vector_function(rename, "array<bigint>", "labels"))

@@ -2,55 +2,57 @@
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 
-from shoalkit.functions.arrays import chunks, fast_squared_distances, run_starts
+from shoalkit.functions.arrays import chunks, even_bounds, fast_squared_distances, order_within, run_starts
 
 LEAF_ROWS = 128
 QUERY_ROWS = 8192
 # Queries are answered in batches with about this many neighbours in all, which stay in the CPU cache.
 SHORTLIST_PAIRS = 32_768
+# The axis of a cut is chosen from at most this many of the rows that it divides.
+PROBE_ROWS = 128
 # Relative allowance for floating-point error wherever a bound decides what may be skipped.
 SAFETY = 1e-9
 
 
+def median_cuts(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The axes and cuts of a ``KdTree`` whose cells hold equal shares of ``points``, and the rows cell by cell."""
+    axis, cut, order = np.zeros(2**depth, dtype=np.int64), np.zeros(2**depth), np.arange(len(points))
+    for nodes in 2 ** np.arange(depth):
+        halves = even_bounds(len(points), 2 * nodes)
+        starts, middles, sizes = halves[:-1:2], halves[1::2], np.diff(halves[::2])
+        # The axis is chosen by the spread of the bulk, so that neither strays nor ties decide it.
+        width = np.clip(sizes.min() // 4, 8, PROBE_ROWS)
+        probe = np.sort(points[order[starts + np.arange(width)[:, None] * sizes // width]], axis=0)
+        tail = width // 8
+        widest = np.argmax(probe[-1 - tail] - probe[tail] + 1e-6 * (probe[-1] - probe[0]), axis=1)
+        node = np.repeat(np.arange(nodes), sizes)
+        order = order[order_within(node, points[order, widest[node]])]
+        axis[nodes : 2 * nodes], cut[nodes : 2 * nodes] = widest, points[order[middles], widest]
+    return axis, cut, order
+
+
 class KdTree:
-    """``2**depth`` cells that each hold an equal share of ``points``. Nodes are numbered as in a heap.
+    """Cells that cover all space, or only a ``box`` given by its lowest and highest corner.
 
-    With ``closed`` the cells end at the points' bounding box; otherwise they cover all space.
+    Nodes are numbered from 1 as in a heap. Node i is divided at ``cut[i]`` along ``axis[i]``.
     """
 
-    def __init__(self, points: np.ndarray, depth: int, closed: bool = False):
-        self.depth, self.cells = depth, 2**depth
-        self.order = np.arange(len(points))
-        self.bounds = np.arange(self.cells + 1) * len(points) // self.cells
-        everywhere = np.full((2, points.shape[1]), [[-np.inf], [np.inf]])
-        self.box = np.array([points.min(axis=0), points.max(axis=0)]) if closed else everywhere
-        self.axis = np.zeros(self.cells, dtype=np.int64)
-        self.cut, self.low, self.high = np.zeros((3, self.cells))
-        self._split(points, 1, 0, self.cells, self.box)
-
-    def _split(self, points: np.ndarray, node: int, first: int, last: int, box: np.ndarray) -> None:
-        if node >= self.cells:
-            return
-        half = (first + last) // 2
-        start, middle, end = self.bounds[[first, half, last]]
-        rows = self.order[start:end]
-        # The axis is chosen by the spread of the bulk, so that neither strays nor ties decide it.
-        probe = np.sort(points[rows[:: max(1, len(rows) // 128)]], axis=0)
-        tail = len(probe) // 8
-        axis = np.argmax(probe[-1 - tail] - probe[tail] + 1e-6 * (probe[-1] - probe[0]))
-        rows[:] = rows[np.argpartition(points[rows, axis], middle - start)]
-        self.axis[node], self.cut[node] = axis, points[self.order[middle], axis]
-        self.low[node], self.high[node] = box[:, axis]
-        left, right = box.copy(), box.copy()
-        left[1, axis] = right[0, axis] = self.cut[node]
-        self._split(points, 2 * node, first, half, left)
-        self._split(points, 2 * node + 1, half, last, right)
+    def __init__(self, axis: np.ndarray, cut: np.ndarray, box: np.ndarray | None = None):
+        self.axis, self.cut = axis, cut
+        self.cells, self.depth = len(cut), len(cut).bit_length() - 1
+        self.box = np.array([[-np.inf], [np.inf]]) if box is None else box
+        # Each node's extent along its own axis is what the box and its ancestors' cuts leave.
+        self.low, self.high = self.box.repeat(self.cells, axis=1) if box is None else box[:, axis]
+        for steps_up in range(1, self.depth):
+            ancestor, is_right = np.divmod(np.arange(self.cells) >> (steps_up - 1), 2)
+            same_axis = (ancestor > 0) & (axis[ancestor] == axis)
+            np.maximum(self.low, cut[ancestor], out=self.low, where=same_axis & (is_right == 1))
+            np.minimum(self.high, cut[ancestor], out=self.high, where=same_axis & (is_right == 0))
 
     def locate(self, queries: np.ndarray) -> np.ndarray:
         """The cell of each query."""
@@ -83,6 +85,7 @@ def box_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high
 
 
 def _by_cell(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell among the (row, cell) pairs, with its rows."""
     order = np.argsort(cells)
     starts = run_starts(cells[order])
     return zip(cells[order][starts], np.split(rows[order], starts[1:]))
@@ -111,23 +114,18 @@ def close_pairs(
     return i[exact <= radius], j[exact <= radius], exact[exact <= radius]
 
 
-def _largest_offsets(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances in the maximum norm, with the error bound of ``_rough``, which here is 0."""
-    offsets = (np.square(mine[:, None] - theirs) for mine, theirs in zip(queries.T, np.ascontiguousarray(points.T)))
-    return functools.reduce(np.maximum, offsets), np.zeros(len(queries))
-
-
 class BlockIndex:
-    """Neighbour search among the points that one task holds, Euclidean unless ``maximum_norm`` is set.
+    """Euclidean neighbour search among the points that one task holds.
 
     Matrix products draw up a shortlist that is sure to hold the answer; only that is measured exactly.
     """
 
-    def __init__(self, points: np.ndarray, k: int = 1, maximum_norm: bool = False):
-        self.points, self.k, self.maximum_norm = points, k, maximum_norm
+    def __init__(self, points: np.ndarray, k: int = 1):
+        self.points, self.k = points, k
         leaf_rows = max(LEAF_ROWS, k * min(2 * points.shape[1], 12))
-        self.tree = KdTree(points, max(0, math.floor(math.log2(len(points) / leaf_rows))), closed=True)
-        self.leaves = np.split(self.tree.order, self.tree.bounds[1:-1])
+        axis, cut, order = median_cuts(points, max(0, math.floor(math.log2(len(points) / leaf_rows))))
+        self.tree = KdTree(axis, cut, box=np.array([points.min(axis=0), points.max(axis=0)]))
+        self.leaves = np.split(order, even_bounds(len(points), self.tree.cells)[1:-1])
 
     def within(self, queries: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Bounded batches of (query index, point index, distance) for all pairs at most ``radius`` apart."""
@@ -152,8 +150,7 @@ class BlockIndex:
         for part in chunks(len(queries), min(QUERY_ROWS, 1 + SHORTLIST_PAIRS // self.k)):
             rows = by_home[part]
             i, j = self._shortlist(queries[rows], home[rows], reach[rows], effort)
-            left, right = queries[rows[i]], self.points[j]
-            exact = np.abs(left - right).max(axis=1) if self.maximum_norm else distances(left, right)
+            exact = distances(queries[rows[i]], self.points[j])
             order, counts = np.lexsort((exact, i.astype(np.uint16))), np.bincount(i)
             slot = np.arange(len(i)) - (np.cumsum(counts) - counts)[i]
             kept = slot < self.k
@@ -165,19 +162,16 @@ class BlockIndex:
         self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, effort: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs sorted by query and point: each query's nearest ``k``, and any too close to them to call."""
-        measure = _largest_offsets if self.maximum_norm else _rough
         limit, errors = reach * reach, np.zeros(len(queries))
         for cell, rows in _by_cell(np.arange(len(queries)), home):
-            rough, error = measure(queries[rows], self.points[self.leaves[cell]])
+            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
             last = min(self.k, rough.shape[1]) - 1
             rough.partition(last)
             limit[rows] = np.minimum(limit[rows], np.maximum(rough[:, last], 0) + error)
         limit *= 1 + SAFETY
-        # The cube of the maximum norm fits in a ball that is wider by the root of the dimensions.
-        ball = effort * np.sqrt(limit * (queries.shape[1] if self.maximum_norm else 1))
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
-        for cell, rows in _by_cell(*self.tree.touched(queries, ball)):
-            rough, error = measure(queries[rows], self.points[self.leaves[cell]])
+        for cell, rows in _by_cell(*self.tree.touched(queries, effort * np.sqrt(limit))):
+            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
             errors[rows] = np.maximum(errors[rows], error)
             hits = np.flatnonzero(rough <= (limit[rows] + error)[:, None])
             i = hits // rough.shape[1]

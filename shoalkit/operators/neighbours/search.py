@@ -6,34 +6,32 @@ visits only the tiles within that distance, and their answers are merged back at
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoalkit.functions.arrays import chunks, run_starts
-from shoalkit.functions.blocks import Block, concat, map_blocks, map_groups, take
-from shoalkit.functions.expressions import aggregate, quoted
+from shoalkit.functions.arrays import run_starts
+from shoalkit.functions.blocks import Block, map_blocks, map_groups, nest, sort_by, take, unnest
 from shoalkit.operators.joins import lookup_join
-from shoalkit.operators.neighbors.kdtree import QUERY_ROWS, BlockIndex
-from shoalkit.operators.neighbors.parcels import PARCELS, exchange, keep, send
-from shoalkit.operators.neighbors.tiling import Tiling
+from shoalkit.operators.neighbours.kdtree import QUERY_ROWS, BlockIndex
+from shoalkit.operators.neighbours.tiling import Tiling
 from shoalkit.operators.points import as_points
 from shoalkit.operators.ranking import first_rows
 from shoalkit.runtime import Scratch, materialize
 
 # What is known about each of a point's neighbours, nearest first.
 LISTS = ("neighbours", "distances", "weights", "tiles")
+_ANSWER_SCHEMA = (
+    "tile int, id bigint, neighbours array<bigint>, distances array<double>, weights array<bigint>, tiles array<int>"
+)
+_LIST_SCHEMA = f"{_ANSWER_SCHEMA}, x array<double>, weight bigint"
 
 
-def by_id(block: Block) -> Block:
-    return take(block, np.argsort(block["id"]))
-
-
-def _entries(tile: int, points: Block, index: np.ndarray, distance: np.ndarray) -> Block:
-    found = points["id"][index], distance, points["weight"][index], np.full(index.shape, tile, dtype=np.int32)
-    return dict(zip(LISTS, found))
+def _entries(points: Block, index: np.ndarray, distance: np.ndarray) -> Block:
+    """The ``LISTS`` for the points at ``index``."""
+    return dict(zip(LISTS, (points["id"][index], distance, points["weight"][index], points["tile"][index])))
 
 
 def _merge_answers(lists: Block, answers: Block) -> None:
@@ -53,40 +51,44 @@ def _merge_answers(lists: Block, answers: Block) -> None:
         lists[name][rows] = pool[name][best]
 
 
-def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, schema: str = PARCELS) -> DataFrame:
+def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, scratch: Scratch) -> DataFrame:
     """Give each of ``points`` (``id``, ``x``, ``weight``) its ``tile`` and ``LISTS`` of its ``k`` nearest points.
 
-    The lists go by distance and then by id. The result is in parcels unless a ``schema`` for rows is given.
+    The lists go by distance and then by id.
     """
 
-    def search_home(tile: int, held: Block) -> Iterator[Block]:
-        held = by_id(held)
-        index, distance = BlockIndex(held["x"], k).nearest(held["x"], effort=effort)
-        yield keep(held | _entries(tile, held, index, distance))
-        asking = {"id": held["id"], "x": held["x"], "reach": distance[:, -1]}
-        for part in chunks(len(index), QUERY_ROWS):
-            batch = take(asking, part)
-            rows, tiles = tiling.touched(batch["x"], effort * batch["reach"])
-            yield send(take(batch, rows[tiles != tile]) | {"tile": tiles[tiles != tile], "home": tile})
-
-    def answer(tile: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
-        held = by_id(held)
-        yield keep(held)
+    def search_home(_: int, held: Block) -> Iterator[Block]:
+        held = sort_by(held, "id")
+        yield held | _entries(held, *BlockIndex(held["x"], k).nearest(held["x"], effort=effort))
+
+    def plan_visits(block: Block) -> Iterator[Block]:
+        rows, tiles = tiling.touched(block["x"], effort * block["reach"])
+        away = tiles != block["home"][rows]
+        yield take(block, rows[away]) | {"tile": tiles[away]}
+
+    def answer(_: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+        held = sort_by(held, "id")
         search = BlockIndex(held["x"], k)
         for block in visitors:
             index, distance = search.nearest(block["x"], block["reach"], effort)
             useful = (distance <= block["reach"][:, None]) & np.isfinite(distance)
             askers = take({"tile": block["home"], "id": block["id"]}, np.nonzero(useful)[0])
-            yield send(askers | _entries(tile, held, index[useful], distance[useful]))
+            yield nest(askers | _entries(held, index[useful], distance[useful]), ["tile", "id"])
 
-    def merge(tile: int, lists: Block, answers: Iterator[Block]) -> Iterator[Block]:
-        lists = by_id(lists)
-        for several in itertools.batched(answers, max(1, k // 4)):
-            _merge_answers(lists, concat(several))
-        yield keep(lists) if schema == PARCELS else lists
+    def merge(_: int, lists: Block, answers: Iterator[Block]) -> Iterator[Block]:
+        lists = sort_by(lists, "id")
+        for block in answers:
+            _merge_answers(lists, unnest(block, ["tile", "id"]))
+        yield lists
 
-    visits = map_groups(tiling.place(points), "tile", tiling.size, search_home, PARCELS)
-    return exchange(exchange(visits, tiling.size, answer), tiling.size, merge, schema)
+    at_home = map_groups(tiling.place(points), "tile", tiling.size, search_home, _LIST_SCHEMA)
+    if tiling.size == 1:
+        return at_home
+    at_home = scratch.cache(at_home)
+    asking = at_home.select(F.col("tile").alias("home"), "id", "x", F.element_at("distances", -1).alias("reach"))
+    visits = map_blocks(asking, plan_visits, "tile int, home int, id bigint, x array<double>, reach double", QUERY_ROWS)
+    answers = map_groups(at_home.drop(*LISTS), "tile", tiling.size, answer, _ANSWER_SCHEMA, visits)
+    return map_groups(at_home, "tile", tiling.size, merge, _LIST_SCHEMA, answers)
 
 
 def knn_join(df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0) -> DataFrame:
@@ -99,18 +101,22 @@ def knn_join(df: DataFrame, id_column: str, columns: Sequence[str], k: int, effo
     with Scratch() as scratch:
         # Only the first k of any number of equal points can be another point's neighbour.
         copies = first_rows(rows, ["x"], ["id"], k, "copy")
-        candidates = scratch.table(copies.selectExpr("id", "x", "bigint(copy) AS weight"))
-        count = candidates.count()
-        schema = "id bigint, x array<double>, weight bigint, neighbours array<bigint>, distances array<double>"
-        lists = materialize(nearest_lists(candidates, Tiling(candidates, count), max(1, min(k, count)), effort, schema))
-    piles = lists.where(f"weight = {k}").withColumnRenamed("id", "last_candidate")
-    if pile_count := piles.count():
+        candidates = scratch.table(copies.select("id", "x", F.col("copy").cast("bigint").alias("weight")))
+        count, pile_count = candidates.agg(F.count("*"), F.count_if(F.col("weight") == k)).first()
+        lists = nearest_lists(candidates, Tiling(candidates, count), max(1, min(k, count)), effort, scratch)
+        lists = materialize(lists.select("id", "x", "weight", "neighbours", "distances"))
+    if pile_count:
+        # The further copies in a pile have the same neighbours as its k-th.
+        piles = lists.where(F.col("weight") == k).withColumnRenamed("id", "last_candidate")
         later_copies = lookup_join(rows, piles, ["x"], "id", lookup_rows=pile_count).where("id > last_candidate")
         lists = lists.unionByName(later_copies.drop("last_candidate"))
     # Moving a row to the front only passes its own copies, so the distances keep their places.
-    own_first = "slice(array(id) || array_remove(neighbours, id), 1, size(neighbours))"
-    return lists.selectExpr("id", "distances", f"posexplode({own_first}) AS (at, neighbour_id)").selectExpr(
-        f"id AS {quoted(id_column)}", "at + 1 AS place", "neighbour_id", "distances[at] AS distance"
+    own_first = F.slice(F.concat(F.array("id"), F.array_remove("neighbours", F.col("id"))), 1, F.size("neighbours"))
+    return lists.select("id", "distances", F.posexplode(own_first).alias("position", "neighbour_id")).select(
+        F.col("id").alias(id_column),
+        (F.col("position") + 1).alias("place"),
+        "neighbour_id",
+        F.get("distances", "position").alias("distance"),
     )
 
 
@@ -126,13 +132,13 @@ def radius_join(df: DataFrame, id_column: str, columns: Sequence[str], radius: f
         visitors, tiles = tiling.touched(block["x"], np.full(len(block["x"]), radius))
         yield take(block, visitors) | {"tile": tiles}
 
-    def pair_up(tile: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
+    def pair_up(_: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
         search = BlockIndex(held["x"])
         for block in visitors:
             for i, j, distance in search.within(block["x"], radius):
                 yield {"id": block["id"][i], "neighbour_id": held["id"][j], "distance": distance}
 
-    visits = map_blocks(rows, plan_visits, "tile int, id bigint, x array<double>", rows=QUERY_ROWS)
+    visits = map_blocks(rows, plan_visits, "tile int, id bigint, x array<double>", QUERY_ROWS)
     schema = "id bigint, neighbour_id bigint, distance double"
     pairs = map_groups(tiling.place(rows), "tile", tiling.size, pair_up, schema, visits)
     return pairs.withColumnRenamed("id", id_column)
@@ -149,17 +155,19 @@ class Neighbourhoods(Scratch):
 
     Equal rows collapse into one *site* with the smallest of their ids and their number as its ``weight``,
     so a pile of any size costs as much as one point. ``sites`` has their ``id``, ``x`` and ``weight``.
-    ``lists`` holds them in parcels with their ``tile`` and ``LISTS``; every site is its own first neighbour.
+    ``lists`` adds their ``tile`` and ``LISTS``; every site is its own first neighbour.
     """
 
     def __init__(self, df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0):
         super().__init__()
         self.id_column, self.dims, self.k = id_column, len(columns), k
         self.rows = as_points(df, id_column, columns)
-        self.sites = self.table(aggregate(self.rows, ["x"], {"id": "min(id)", "weight": "count(1)"}))
-        self.site_count, self.row_count = self.sites.selectExpr("count(1)", "coalesce(sum(weight), 0)").first()
+        self.sites = self.table(self.rows.groupBy("x").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
+        self.site_count, self.row_count = self.sites.agg(F.count("*"), F.zeroifnull(F.sum("weight"))).first()
         self.tiling = Tiling(self.sites, self.site_count)
-        self.lists = self.table(nearest_lists(self.sites, self.tiling, max(1, min(k, self.site_count)), effort))
+        with Scratch() as scratch:
+            length = max(1, min(k, self.site_count))
+            self.lists = self.cache(nearest_lists(self.sites, self.tiling, length, effort, scratch))
 
     def to_rows(self, results: DataFrame) -> DataFrame:
         """Hand per-site ``results``, keyed by ``x``, to every row: ``id``, ``x`` and the result columns."""

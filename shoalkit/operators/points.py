@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import chunks, uniform_from_ids
@@ -21,14 +22,20 @@ T = TypeVar("T")
 SEED = 42
 
 
-def as_points(df: DataFrame, id_column: str, columns: Sequence[str], *extra: str) -> DataFrame:
-    """The shape that distance-based operators work on: a unique ``id``, a vector ``x``, and ``extra`` SQL."""
-    return df.selectExpr(f"bigint({quoted(id_column)}) AS id", f"{vector(columns)} AS x", *extra)
+def as_points(df: DataFrame, id_column: str, columns: Sequence[str], *extra: Column | str) -> DataFrame:
+    """The shape that distance-based operators work on: a unique ``id``, a vector ``x``, and any ``extra`` columns."""
+    return df.select(F.col(quoted(id_column)).cast("bigint").alias("id"), vector(columns).alias("x"), *extra)
 
 
-def draw_rows(points: DataFrame, size: int, seed: int) -> Block:
-    """Up to ``size`` rows, chosen by a hash of their ``id``."""
-    return to_block(points.orderBy(F.expr(f"xxhash64(id, {seed})")).limit(size).toArrow())
+def thin_out(points: DataFrame, count: int, size: float, seed: int = SEED) -> DataFrame:
+    """About ``size`` of the ``count`` rows, chosen by a hash of their ``id``."""
+    return points.where(F.pmod(F.xxhash64("id", F.lit(seed)), max(count, 1)) < size)
+
+
+def draw_rows(points: DataFrame, count: int, size: int, seed: int = SEED) -> Block:
+    """Up to ``size`` of the ``count`` rows, in random order. Only a few more than that leave their tasks."""
+    candidates = thin_out(points, count, size + 6 * math.sqrt(size) + 20, seed)
+    return to_block(candidates.orderBy(F.xxhash64(F.lit(seed), "id")).limit(size).toArrow())
 
 
 def predict_all(models: Sequence, x: np.ndarray) -> np.ndarray:
@@ -78,6 +85,7 @@ class Points(Scratch):
         return self._fold_blocks(lambda block: summarize(block["x"]), merge)
 
     def moments(self) -> Moments:
+        """The rows' count, means and cross products."""
         summary = self.fold(summarize_rows, merge_summaries)
         return Moments(self.columns, *summary) if summary else Moments.empty(self.columns)
 
@@ -108,6 +116,7 @@ class Points(Scratch):
         return map_blocks(self._packed, label, "id bigint, x array<double>, labels array<int>", rows=1)
 
     def _fold_blocks(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T]) -> T | None:
-        return fold(
-            self._packed, lambda packed: functools.reduce(merge, map(summarize, _unpack(packed))), merge, rows=1
-        )
+        def summarize_packed(packed: Block) -> T:
+            return functools.reduce(merge, map(summarize, _unpack(packed)))
+
+        return fold(self._packed, summarize_packed, merge, rows=1)

@@ -7,22 +7,25 @@ that bucket. Every scan is combined before the shuffle, so a value that fills th
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.blocks import to_block
-from shoalkit.functions.expressions import aggregate, doubles, strings, vector
+from shoalkit.functions.expressions import constants, numeric_cells, pick
 
 # The first scan has this many buckets per doubling of the magnitude, from 2**-64 to 2**64 in either sign.
+# That bounds the number of counts per column, however many rows there are.
 BUCKETS_PER_OCTAVE = 1024
 OCTAVES = 64
 # A later scan cuts a bucket into this many.
 SPLIT = 4096
-QUARTILE_LEVELS = (0.25, 0.5, 0.75)
+SUMMARY_LEVELS = (0, 0.25, 0.5, 0.75, 1)
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,28 @@ def _ranks(count: int, levels: Iterable[float]) -> list[int]:
     return [edge(level * (count - 1)) for level in levels for edge in (math.floor, math.ceil)]
 
 
-def _interpolate(value_at: Callable[[int], float], count: int, level: float) -> float:
+def _interpolate(values: Mapping[int, float], count: int, level: float) -> float:
+    """The quantile at ``level``, from the ``values`` at the ranks on either side of it."""
     position = level * (count - 1)
-    below, above = value_at(math.floor(position)), value_at(math.ceil(position))
+    below, above = values[math.floor(position)], values[math.ceil(position)]
     share = position - math.floor(position)
     return below + (above - below) * share if share < 0.5 else above - (above - below) * (1 - share)
 
 
+def _rank_before_filling(rank: int, count: int, rows: int) -> int | None:
+    """Where a rank of the median-filled column lies among its ``count`` own values; None among the filled ones."""
+    if rank < count // 2:
+        return rank
+    shifted = rank - (rows - count)
+    return shifted if shifted >= count // 2 else None
+
+
+def _bucket_by_magnitude() -> Column:
+    """A bucket number that rises with ``value``; null unless the value is finite."""
+    magnitude = f"least(greatest(log2(abs(value)), -{OCTAVES}), {OCTAVES}) + {OCTAVES + 1}"
+    return F.expr(f"IF(abs(value) < double('inf'), int(sign(value) * ({magnitude}) * {BUCKETS_PER_OCTAVE}), NULL)")
+
+
 class OrderStatistics:
     """Sorted positions of the finite values in ``columns``. Nulls, NaN and infinities count as missing.
 
@@ -65,98 +83,87 @@ class OrderStatistics:
 
     def __init__(self, df: DataFrame, columns: Sequence[str]):
         self.columns = list(columns)
-        self._cells = df.selectExpr(f"posexplode({vector(columns)}) AS (at, value)")
-        magnitude = f"least(greatest(log2(abs(value)), -{OCTAVES}), {OCTAVES}) + {OCTAVES + 1}"
-        bucket = f"IF(abs(value) < double('inf'), int(sign(value) * ({magnitude}) * {BUCKETS_PER_OCTAVE}), NULL)"
-        self._buckets, cells = self._count(self._cells.selectExpr("*", f"{bucket} AS bucket"))
+        self._cells = df.select(numeric_cells(columns))
+        self._buckets, cells = self._count(self._cells.withColumn("bucket", _bucket_by_magnitude()))
         self.rows = cells // len(self.columns)
         self.counts = {name: int(buckets[:, 2].sum()) for name, buckets in self._buckets.items() if len(buckets)}
 
     def value_at(self, column: str, rank: int) -> float:
         """The value at a sorted position, counted from 0."""
-        self._settle({column: [rank]})
-        return self._reader(column)(rank)
+        return self._values_at({column: [rank]})[column][rank]
 
     def quantiles(self, levels: Sequence[float]) -> dict[str, list[float]]:
         """Linearly interpolated quantiles."""
-        self._settle({name: _ranks(count, levels) for name, count in self.counts.items()})
+        values = self._values_at({name: _ranks(count, levels) for name, count in self.counts.items()})
         return {
-            name: [_interpolate(self._reader(name), count, level) for level in levels]
-            for name, count in self.counts.items()
+            name: [_interpolate(values[name], count, level) for level in levels] for name, count in self.counts.items()
         }
 
     def quartiles(self) -> dict[str, Quartiles]:
-        return {name: Quartiles(*values) for name, values in self.quantiles([0, *QUARTILE_LEVELS, 1]).items()}
+        return {name: Quartiles(*values) for name, values in self.quantiles(SUMMARY_LEVELS).items()}
 
     def filled_quartiles(self) -> dict[str, Quartiles]:
         """The quartiles that each column has once its missing cells hold its median.
 
         The filled cells form one run in the middle of the sorted column, so this needs no scan of its own.
         """
-        levels = [0, *QUARTILE_LEVELS, 1]
-        ranks = _ranks(self.rows, levels)
-
-        def before_filling(rank: int, count: int) -> int | None:
-            if rank < count // 2:
-                return rank
-            shifted = rank - (self.rows - count)
-            return shifted if shifted >= count // 2 else None
-
-        sources = {name: {rank: before_filling(rank, n) for rank in ranks} for name, n in self.counts.items()}
-        self._settle(
-            {name: {*sources[name].values(), *_ranks(n, [0.5])} - {None} for name, n in self.counts.items()}
-        )
-        result = {}
+        sources, wanted = {}, {}
         for name, count in self.counts.items():
-            read = self._reader(name)
-            median = _interpolate(read, count, 0.5)
-            filled = {rank: median if source is None else read(source) for rank, source in sources[name].items()}
-            result[name] = Quartiles(*(_interpolate(filled.get, self.rows, level) for level in levels))
+            ranks = _ranks(self.rows, SUMMARY_LEVELS)
+            sources[name] = {rank: _rank_before_filling(rank, count, self.rows) for rank in ranks}
+            wanted[name] = {*sources[name].values(), *_ranks(count, [0.5])} - {None}
+        result = {}
+        for name, values in self._values_at(wanted).items():
+            median = _interpolate(values, self.counts[name], 0.5)
+            filled = {rank: values.get(source, median) for rank, source in sources[name].items()}
+            result[name] = Quartiles(*(_interpolate(filled, self.rows, level) for level in SUMMARY_LEVELS))
         return result
 
     def _count(self, cells: DataFrame) -> tuple[dict[str, np.ndarray], int]:
         """Per column, its buckets as sorted rows of (low, high, count); and the number of all cells."""
-        formulas = {"low": "min(value)", "high": "max(value)", "n": "count(1)"}
-        counted = aggregate(cells, ["at", "bucket"], formulas)
-        block = to_block(counted.selectExpr("IF(bucket IS NULL, -1, at) AS at", *formulas).toArrow())
-        order = np.argsort(block["low"])
-        table = np.column_stack([block[name] for name in formulas])[order]
-        buckets = {name: table[block["at"][order] == at] for at, name in enumerate(self.columns)}
-        return buckets, int(block["n"].sum())
+        counted = cells.groupBy("position", "bucket").agg(
+            F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
+        )
+        found = to_block(counted.toArrow().sort_by("low"))
+        table = np.column_stack([found["low"], found["high"], found["n"]])
+        has_values = ~np.isnan(found["bucket"])
+        buckets = {name: table[has_values & (found["position"] == index)] for index, name in enumerate(self.columns)}
+        return buckets, int(found["n"].sum())
 
     def _find(self, name: str, rank: int) -> tuple[int, float | None]:
         """The bucket that holds a rank, and the value there if the bucket's ends tell it."""
         ends = np.cumsum(self._buckets[name][:, 2])
-        at = int(np.searchsorted(ends, rank, side="right"))
-        low, high, count = self._buckets[name][at].tolist()
-        if low == high or rank == ends[at] - count:
-            return at, low
-        return at, high if rank == ends[at] - 1 else None
-
-    def _reader(self, name: str) -> Callable[[int], float]:
-        return lambda rank: self._find(name, rank)[1]
-
-    def _settle(self, wanted: Mapping[str, Iterable[int]]) -> None:
-        """Split buckets until every wanted rank has a known value."""
+        bucket = int(np.searchsorted(ends, rank, side="right"))
+        low, high, count = self._buckets[name][bucket].tolist()
+        if low == high or rank == ends[bucket] - count:
+            return bucket, low
+        return bucket, high if rank == ends[bucket] - 1 else None
+
+    def _values_at(self, wanted: Mapping[str, Collection[int]]) -> dict[str, dict[int, float]]:
+        """The values at each column's wanted ranks. Buckets are split until all of them are known."""
         while True:
-            found = {name: [self._find(name, rank) for rank in wanted.get(name, ())] for name in self.columns}
-            unsettled = {name: sorted({at for at, value in hits if value is None}) for name, hits in found.items()}
+            values, unsettled = {name: {} for name in wanted}, {name: [] for name in self.columns}
+            for name, ranks in wanted.items():
+                for rank in ranks:
+                    bucket, values[name][rank] = self._find(name, rank)
+                    if values[name][rank] is None and bucket not in unsettled[name]:
+                        unsettled[name].append(bucket)
             if not any(unsettled.values()):
-                return
-            cases = []
-            for slot in range(max(map(len, unsettled.values()))):
-                ends = [
-                    self._buckets[name][ats[slot], :2] if slot < len(ats) else (None, None)
-                    for name, ats in unsettled.items()
-                ]
-                low, high = (f"{doubles(side)}[at]" for side in zip(*ends))
-                piece = f"{slot * (SPLIT + 1)} + int((value - {low}) / ({high} - {low}) * {SPLIT})"
-                cases.append(f"WHEN value >= {low} AND value <= {high} THEN {piece}")
-            inside = self._cells.selectExpr("*", f"CASE {' '.join(cases)} END AS bucket")
-            pieces, _ = self._count(inside.where("bucket IS NOT NULL"))
-            for name, ats in unsettled.items():
-                merged = np.vstack([np.delete(self._buckets[name], ats, axis=0), pieces[name]])
-                self._buckets[name] = merged[np.argsort(merged[:, 0])]
+                return values
+            self._split(unsettled)
+
+    def _split(self, chosen: Mapping[str, list[int]]) -> None:
+        """Replace the chosen buckets of every column by narrower ones, in one scan."""
+        value, pieces = F.col("value"), []
+        spans = [self._buckets[name][buckets, :2] for name, buckets in chosen.items()]
+        for slot, ends in enumerate(itertools.zip_longest(*spans, fillvalue=(None, None))):
+            low, high = (pick(side, "double", "position") for side in zip(*ends))
+            piece = F.floor((value - low) / (high - low) * SPLIT) + slot * (SPLIT + 1)
+            pieces.append(F.when(value.between(low, high), piece))
+        narrower, _ = self._count(self._cells.withColumn("bucket", F.coalesce(*pieces)).where("bucket IS NOT NULL"))
+        for name, buckets in chosen.items():
+            merged = np.vstack([np.delete(self._buckets[name], buckets, axis=0), narrower[name]])
+            self._buckets[name] = merged[np.argsort(merged[:, 0])]
 
 
 def approximate_quantiles(
@@ -167,11 +174,15 @@ def approximate_quantiles(
     Returns ``measure``, ``level``, ``n_values`` and ``estimate``; the estimate is null without values.
     """
     # Merging sketches can double their error, so they are built four times finer than asked.
-    accuracy = math.ceil(4 / rank_error)
-    cells = df.selectExpr(f"posexplode({vector(columns)}) AS (at, value)")
-    anchors = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "double(NULL)")
-    sketch = f"approx_percentile(value, {doubles(levels)}, {accuracy})"
-    sketched = aggregate(cells.union(anchors), ["at"], {"n_values": "count(value)", "estimates": sketch})
-    return sketched.selectExpr("*", f"posexplode({doubles(levels)}) AS (step, level)").selectExpr(
-        f"{strings(columns)}[at] AS measure", "level", "n_values", "estimates[step] AS estimate"
+    accuracy, levels = math.ceil(4 / rank_error), constants(levels, "double")
+    # A null cell per column keeps the column listed when the table is empty.
+    blanks = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "double(NULL)")
+    return (
+        df.select(numeric_cells(columns))
+        .union(blanks)
+        .groupBy("position")
+        .agg(F.count("value").alias("n_values"), F.approx_percentile("value", levels, accuracy).alias("estimates"))
+        .select("*", F.posexplode(levels).alias("step", "level"))
+        .withColumns({"measure": pick(columns, "string", "position"), "estimate": F.get("estimates", "step")})
+        .select("measure", "level", "n_values", "estimate")
     )

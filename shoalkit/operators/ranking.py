@@ -2,47 +2,52 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import aggregate, quoted
+from shoalkit.functions.expressions import quoted
 from shoalkit.runtime import materialize
 
-# monotonically_increasing_id() keeps the partition number above this many bits of row position.
-_POSITION_BITS = 33
+# A group that is known to have no more rows than this may go through a single window.
+WINDOW_ROWS = 1_000_000
 
 
-def number_rows(df: DataFrame, order: Sequence, name: str, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = (), at_most: float = math.inf
+) -> DataFrame:
     """Add the column ``name``: each row's place from 1 under ``order``, restarting in each ``within`` group.
 
     Rows are range-partitioned and counted inside each partition. Only the size of each partition's share
-    of a group goes through a window, to give that share its offset. There should be few groups.
+    of a group goes through a window, to give that share its offset. There should be few groups. A caller
+    who knows that every group is small says how large one is ``at_most``.
     """
-    keys = [*within, *order]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if at_most <= WINDOW_ROWS:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint"))
+    ordered = df.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    marks = {
+        "_group": F.struct(*within) if within else F.lit(0),
+        "_part": F.spark_partition_id(),
+        "_position": F.monotonically_increasing_id(),
+    }
     # Range bounds are sampled, so the positions must be stored before they are read twice.
-    placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _position"))
-    placed = placed.selectExpr("*", f"shiftright(_position, {_POSITION_BITS}) AS _part")
-    group = f"struct({', '.join(map(quoted, within)) or '_part >= 0'}) AS _group"
-    placed = placed.selectExpr("*", group)
-    shares = aggregate(placed, ["_group", "_part"], {"_size": "count(1)", "_first": "min(_position)"})
-    offsets = shares.selectExpr(
-        "_group", "_part", "sum(_size) OVER (PARTITION BY _group ORDER BY _part) - _size - _first AS _offset"
-    )
-    return placed.join(offsets, ["_group", "_part"]).selectExpr(
-        *map(quoted, df.columns), f"_position + _offset + 1 AS {quoted(name)}"
-    )
+    placed = materialize(ordered.withColumns(marks))
+    shares = placed.groupBy("_group", "_part").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
+    rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_part"))
+    offsets = shares.select("_group", "_part", (rows_so_far - F.col("last")).alias("_offset"))
+    place = F.col("_position") + F.col("_offset")
+    return placed.join(offsets, ["_group", "_part"]).select(*map(quoted, df.columns), place.alias(name))
 
 
-def first_rows(df: DataFrame, within: Sequence[str], order: Sequence, count: int, name: str) -> DataFrame:
+def first_rows(df: DataFrame, within: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, with their place from 1 in the column ``name``.
 
     Spark applies the limit in every task before the shuffle, so a huge group sends few rows.
     """
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return df.withColumn(name, place).where(f"{quoted(name)} <= {count}")
+    return df.withColumn(name, place).where(F.col(name) <= count)
 
 
 def with_adjacent(df: DataFrame, place: str, value: str, span: int = 1_000_000) -> DataFrame:
@@ -51,12 +56,11 @@ def with_adjacent(df: DataFrame, place: str, value: str, span: int = 1_000_000)
     ``place`` must number the rows without gaps. Each stretch of ``span`` places is its own window and
     gets a copy of the row on either side of it.
     """
-    place, value = quoted(place), quoted(value)
-    stretches = f"array_distinct(array(({place} - 1) div {span}, {place} div {span}, ({place} + 1) div {span}))"
-    window = f"OVER (PARTITION BY _stretch ORDER BY {place})"
+    before, own, after = (F.floor((F.col(place) + step) / span) for step in (-1, 0, 1))
+    window = Window.partitionBy("_stretch").orderBy(place)
     return (
-        df.selectExpr("*", f"explode({stretches}) AS _stretch")
-        .selectExpr("*", f"lag({value}) {window} AS previous", f"lead({value}) {window} AS following")
-        .where(f"_stretch = {place} div {span}")
+        df.withColumn("_stretch", F.explode(F.array_distinct(F.array(before, own, after))))
+        .withColumns({"previous": F.lag(value).over(window), "following": F.lead(value).over(window)})
+        .where(F.col("_stretch") == own)
         .drop("_stretch")
     )

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shoalkit.functions.blocks import vector_function
-from shoalkit.functions.expressions import UNROLLED_TERMS, assign, double, quoted, vector
+from shoalkit.functions.expressions import UNROLLED_TERMS, along_axis, elements, vector
 from shoalkit.models import Model
 from shoalkit.operators.moments import Moments
 
@@ -28,17 +28,12 @@ class Projection(Model):
         return [f"{self.prefix}{number}" for number in range(1, len(self.axes) + 1)]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        if self.axes.size > UNROLLED_TERMS:
-            centre, axes = self.centre, self.axes
-            # Unlike a BLAS product, einsum gives equal rows exactly equal scores wherever they lie in a batch.
-            scores = vector_function(
-                lambda x: np.einsum("ij,kj->ik", x - centre, axes), "array<double>", vector(self.columns)
-            )
-            formulas = {name: f"_scores[{at}]" for at, name in enumerate(self.outputs)}
-            return assign(df.withColumn("_scores", scores), formulas).drop("_scores")
-        offsets = [f"({quoted(name)} - {double(at)})" if at else quoted(name) for name, at in zip(self.columns, self.centre)]
-        sums = (" + ".join(f"{offset} * {double(w)}" for offset, w in zip(offsets, axis)) for axis in self.axes)
-        return assign(df, dict(zip(self.outputs, sums)))
+        columns, centre, axes = self.columns, self.centre, self.axes
+        if axes.size <= UNROLLED_TERMS:
+            return df.withColumns({name: along_axis(columns, centre, axis) for name, axis in zip(self.outputs, axes)})
+        # Unlike a BLAS product, einsum gives equal rows exactly equal scores wherever they lie in a batch.
+        scores = vector_function(lambda x: np.einsum("ij,kj->ik", x - centre, axes), "array<double>", vector(columns))
+        return df.withColumn("_scores", scores).withColumns(elements("_scores", self.outputs)).drop("_scores")
 
 
 def oriented(axes: np.ndarray) -> np.ndarray:

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import array, assign, double, exact_mean, exact_spread, quoted
+from shoalkit.functions.expressions import exact_mean, exact_spread, rescale
 from shoalkit.models import Model
 from shoalkit.operators.moments import Moments
 from shoalkit.operators.quantiles import OrderStatistics
@@ -24,18 +25,18 @@ class Scaler(Model):
 
     @classmethod
     def standardizing(cls, moments: Moments) -> Scaler:
+        """The standard scaler for columns whose moments are already known."""
         return cls(moments.columns, moments.mean, moments.divisor)
 
     def transform(self, df: DataFrame) -> DataFrame:
         terms = zip(self.columns, self.centres, self.divisors)
-        return assign(df, {name: f"({quoted(name)} - {double(at)}) / {double(by)}" for name, at, by in terms})
+        return df.withColumns({name: rescale(name, centre, divisor) for name, centre, divisor in terms})
 
 
 def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """Scale by the mean and population deviation of the present cells; a constant column gives exactly 0."""
-    values = [f"double({quoted(name)})" for name in columns]
-    means, deviations = df.selectExpr(
-        array(map(exact_mean, values)), array(exact_spread("stddev_pop", value) for value in values)
+    means, deviations = df.agg(
+        F.array(*map(exact_mean, columns)), F.array(*(exact_spread("stddev_pop", name) for name in columns))
     ).first()
     centres = np.array([mean or 0.0 for mean in means])
     return Scaler(list(columns), centres, np.array([deviation or 1.0 for deviation in deviations]))
@@ -49,4 +50,5 @@ def fit_robust_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give ``columns`` a mean of 0 and a population variance of 1."""
     return fit_standard_scaler(df, columns).transform(df)

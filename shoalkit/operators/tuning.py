@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.operators.clustering.fuzzy import FuzzyFit, fit_fuzzy
 from shoalkit.operators.clustering.hdbscan import DensityHierarchy
@@ -75,7 +76,10 @@ def sweep_spectral(
     """The highest mean silhouette in ``columns`` wins. A fit is a table of the id and ``cluster_no``."""
     ks, labelled = spectral_clusters(df, id_column, columns, ks)
     scores = {k: found.value for k, found in zip(ks, estimate_silhouettes(labelled, len(ks), len(columns)))}
-    fits = {k: labelled.selectExpr("id", f"labels[{at}]").toDF(id_column, "cluster_no") for at, k in enumerate(ks)}
+    fits = {
+        k: labelled.select("id", F.get("labels", position)).toDF(id_column, "cluster_no")
+        for position, k in enumerate(ks)
+    }
     return Sweep(fits, scores, highest(scores))
 
 

@@ -2,52 +2,64 @@
 
 They all take a *labelled* table: a unique ``id``, a vector ``x`` and ``labels``, an array with the row's
 cluster under each labeling. Several labelings are thus scored in the same scans. A negative label leaves
-the row out: -1 is noise, and ``UNLABELLED`` marks a row that the labeling does not cover.
+the row out: it is ``NOISE``, or ``UNLABELLED`` if the labeling does not cover the row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.blocks import Block, map_groups
-from shoalkit.functions.expressions import aggregate, array, exact_mean, exact_spread
+from shoalkit.functions.expressions import elements, exact_mean, exact_spread, unrolled
 
+NOISE = -1
 UNLABELLED = -2
 
 
+def gather_labels(labels: DataFrame, labelings: int) -> DataFrame:
+    """Turn rows of ``id``, ``labeling`` (from 0) and ``cluster_no`` into one row of ``labels`` per ``id``."""
+    slots = unrolled(f"max(IF(labeling = {{i}}, cluster_no, {UNLABELLED}))", range(labelings))
+    return labels.groupBy("id").agg(slots.cast("array<int>").alias("labels"))
+
+
 def memberships(labelled: DataFrame) -> DataFrame:
     """One row per row and labeling: ``id``, ``x``, ``labeling`` and ``cluster``."""
-    return labelled.selectExpr("id", "x", "posexplode(labels) AS (labeling, cluster)")
+    return labelled.select("id", "x", F.posexplode("labels").alias("labeling", "cluster"))
 
 
 def cluster_moments(labelled: DataFrame, dims: int) -> DataFrame:
     """Per ``labeling`` and ``cluster``, noise included: ``size``, ``mean`` and mean squared distance to it."""
-    axes = [f"x[{axis}]" for axis in range(dims)]
-    formulas = {
-        "size": "count(1)",
-        "mean": array(map(exact_mean, axes)),
-        "variance": " + ".join(exact_spread("var_pop", axis) for axis in axes),
-    }
-    return aggregate(memberships(labelled).where(f"cluster != {UNLABELLED}"), ["labeling", "cluster"], formulas)
+    axes = [f"x{axis}" for axis in range(dims)]
+    return (
+        memberships(labelled)
+        .where(F.col("cluster") != UNLABELLED)
+        .withColumns(elements("x", axes))
+        .groupBy("labeling", "cluster")
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*map(exact_mean, axes)).alias("mean"),
+            sum(exact_spread("var_pop", axis) for axis in axes).alias("variance"),
+        )
+    )
 
 
 def compare_blocks(
-    df: DataFrame, key: str, blocks: int, kernel: Callable[[Block, Block], Iterable[Block]], schema: str
+    df: DataFrame, keys: Sequence[str], blocks: int, kernel: Callable[[Block, Block], Iterable[Block]], schema: str
 ) -> DataFrame:
-    """Hash the rows into ``blocks`` blocks by the SQL ``key`` and run ``kernel`` on each ordered pair of blocks.
+    """Hash the rows into ``blocks`` blocks by ``keys`` and run ``kernel`` on each ordered pair of blocks.
 
     This is for scores that are defined over all pairs. The kernel reduces its pairs on the spot, so no
     pair ever becomes a row, and no task holds more than two blocks.
     """
-    tagged = df.selectExpr(
-        "*", f"int(pmod(xxhash64({key}), {blocks})) AS _own", f"explode(sequence(0, {blocks - 1})) AS _other"
-    )
-    left = tagged.selectExpr(*df.columns, f"_own * {blocks} + _other AS pair")
-    right = tagged.selectExpr(*df.columns, f"_other * {blocks} + _own AS pair")
+    own, other = F.pmod(F.hash(*keys), blocks), F.col("_other")
+    copies = df.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    left = copies.select(*df.columns, (own * blocks + other).alias("pair"))
+    right = copies.select(*df.columns, (other * blocks + own).alias("pair"))
 
-    def compare(pair, held, others):
+    def compare(_: int, held: Block, others: Iterator[Block]) -> Iterator[Block]:
         for block in others:
             yield from kernel(held, block)
 

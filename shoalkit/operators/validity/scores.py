@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import array, assign
 from shoalkit.operators.points import Points
 from shoalkit.operators.validity.centroid import centroid_scores
+from shoalkit.operators.validity.clusters import NOISE
 from shoalkit.operators.validity.silhouette import estimate_silhouettes
 from shoalkit.runtime import Scratch, together
 
@@ -52,8 +53,10 @@ def evaluate(labelled: DataFrame, labelings: int, dims: int, allow_noise: bool =
 
 def _without_noisy(labelled: DataFrame, labelings: int) -> DataFrame:
     """The table with the labelings that have any noise blanked out."""
-    noisy = labelled.selectExpr(*(f"bool_or(labels[{at}] = -1)" for at in range(labelings))).first()
-    return assign(labelled, {"labels": array("-1" if skip else f"labels[{at}]" for at, skip in enumerate(noisy))})
+    labels = [F.get("labels", labeling) for labeling in range(labelings)]
+    noisy = labelled.agg(*(F.bool_or(label == NOISE) for label in labels)).first()
+    kept = (F.lit(NOISE) if has_noise else label for label, has_noise in zip(labels, noisy))
+    return labelled.withColumn("labels", F.array(*kept))
 
 
 def model_silhouettes(points: Points, models: Mapping[K, object]) -> dict[K, float | None]:

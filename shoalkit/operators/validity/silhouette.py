@@ -17,17 +17,19 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import chunks, fast_squared_distances, positions, ranges, uniform_from_ids
-from shoalkit.functions.blocks import Block, concat, fetch, fold, take
-from shoalkit.functions.expressions import aggregate
+from shoalkit.functions.blocks import Block, concat, fetch, fold, sort_by, take, to_block
+from shoalkit.operators.joins import union_all
 from shoalkit.operators.points import SEED, first_by_priority
 from shoalkit.operators.validity.clusters import cluster_moments, compare_blocks
 from shoalkit.runtime import Scratch, cores, materialize, spread
 
 PROBES = 2048
 TARGET_ERROR = 0.002
-# Up to this many clusters are sent to the tasks. With more, the estimate scans their table instead.
+# Up to this many clusters are sent to the tasks. With more, the estimate scans their table instead, and the
+# exact score takes them in several passes.
 MAX_KNOWN_CLUSTERS = 100_000
 # A labeling with more clusters than this gets no stand-in scores; more probes make up for them.
 MAX_STAND_IN_CLUSTERS = 4096
@@ -44,6 +46,10 @@ class Estimate:
     std_error: float | None = None
 
 
+# Applies a summary function to the blocks of a cluster table and merges the results, as ``fold`` does.
+ClusterScan = Callable[[Callable, Callable], object]
+
+
 def _gaps_to_means(probes: Block, clusters: Block) -> Iterator[tuple[int, np.ndarray, Block, np.ndarray, np.ndarray]]:
     """Bounded batches of: a labeling, probes, clusters, their squared distances, and which are own pairs."""
     for labeling in np.unique(clusters["labeling"]):
@@ -54,7 +60,7 @@ def _gaps_to_means(probes: Block, clusters: Block) -> Iterator[tuple[int, np.nda
             yield labeling, rows, own, squares, probes["labels"][rows, labeling, None] == own["cluster"]
 
 
-def _needed_sums(probes: Block, scan_clusters: Callable) -> Block:
+def _needed_sums(probes: Block, scan_clusters: ClusterScan) -> Block:
     """The pairs of ``probe`` and cluster, by ``key``, that can decide a score: its own and its possible nearest."""
 
     def nearest_at_most(clusters: Block) -> np.ndarray:
@@ -74,8 +80,7 @@ def _needed_sums(probes: Block, scan_clusters: Callable) -> Block:
         return found
 
     pairs = concat(scan_clusters(within_limits, operator.add))
-    pairs["key"] = pairs["labeling"].astype(np.int64) << 32 | pairs["cluster"]
-    return take(pairs, np.argsort(pairs["key"], kind="stable"))
+    return pairs and sort_by(pairs | {"key": pairs["labeling"].astype(np.int64) << 32 | pairs["cluster"]}, "key")
 
 
 def _distance_sums(probe_x: np.ndarray, pairs: Block, rows: Block) -> np.ndarray:
@@ -101,32 +106,47 @@ def _distance_sums(probe_x: np.ndarray, pairs: Block, rows: Block) -> np.ndarray
     return sums
 
 
+def _mean_distances(distinct: DataFrame, blocks: int, clusters: Block) -> DataFrame:
+    """Each distinct row's mean ``distance`` to the other rows of those ``clusters`` that can decide its score."""
+
+    def measure(probes: Block, rows: Block) -> Iterator[Block]:
+        if pairs := _needed_sums(probes, lambda summarize, _: summarize(clusters)):
+            askers = take({"id": probes["id"], "weight": probes["weight"]}, pairs["probe"])
+            yield pairs | askers | {"total": _distance_sums(probes["x"], pairs, rows)}
+
+    schema = "labeling int, id bigint, weight bigint, cluster int, size bigint, is_own boolean, total double"
+    others = F.col("size") - F.col("is_own").cast("int")
+    return (
+        compare_blocks(distinct, ["id"], blocks, measure, schema)
+        .groupBy("labeling", "id", "weight", "cluster", "size", "is_own")
+        .agg(F.try_divide(F.sum("total"), others).alias("distance"))
+    )
+
+
 def exact_silhouettes(labelled: DataFrame, dims: int) -> DataFrame:
     """Per ``labeling`` and ``cluster``: ``n_points`` and their mean ``silhouette``; null for a lone cluster."""
+    is_own, distance, inside, outside = map(F.col, ("is_own", "distance", "inside", "outside"))
+    score = F.when(outside.isNotNull(), F.zeroifnull(F.try_divide(outside - inside, F.greatest(inside, outside))))
     with Scratch() as scratch:
-        used = scratch.cache(labelled.where("array_max(labels) >= 0"))
-        if (clusters := fetch(cluster_moments(used, dims).where("cluster >= 0"), MAX_KNOWN_CLUSTERS)) is None:
-            raise ValueError(f"more than {MAX_KNOWN_CLUSTERS} clusters; estimate their silhouettes instead")
-
-        def measure(probes: Block, rows: Block) -> Iterator[Block]:
-            pairs = _needed_sums(probes, lambda summarize, _: summarize(clusters))
-            asker = take({"id": probes["id"], "weight": probes["weight"]}, pairs["probe"])
-            yield pairs | asker | {"total": _distance_sums(probes["x"], pairs, rows)}
-
-        distinct = scratch.table(aggregate(used, ["x", "labels"], {"id": "min(id)", "weight": "count(1)"}))
+        used = scratch.cache(labelled.where(F.array_max("labels") >= 0))
+        moments = scratch.cache(cluster_moments(used, dims).where("cluster >= 0"))
+        distinct = scratch.table(used.groupBy("x", "labels").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
         count = distinct.count()
         busy = min(math.ceil(math.sqrt(2 * cores(labelled.sparkSession))), math.ceil(count / 2048))
-        schema = "labeling int, id bigint, weight bigint, cluster int, size bigint, is_own boolean, total double"
-        sums = compare_blocks(distinct, "id", max(1, busy, math.ceil(count / EXACT_BLOCK_ROWS)), measure, schema)
-        means = {
-            "cluster": "max(IF(is_own, cluster, NULL))",
-            "inside": "max(IF(is_own, try_divide(total, size - 1), NULL))",
-            "outside": "min(IF(is_own, NULL, total / size))",
-        }
-        rows = aggregate(aggregate(sums, sums.columns[:-1], {"total": "sum(total)"}), sums.columns[:3], means)
-        score = "IF(outside IS NULL, NULL, coalesce(try_divide(outside - inside, greatest(inside, outside)), 0D))"
-        formulas = {"n_points": "sum(weight)", "silhouette": f"sum(weight * {score}) / sum(weight)"}
-        return materialize(aggregate(rows, ["labeling", "cluster"], formulas))
+        blocks = max(1, busy, math.ceil(count / EXACT_BLOCK_ROWS))
+
+        passes = max(1, math.ceil(moments.count() / MAX_KNOWN_CLUSTERS))
+        shares = (moments.where(F.pmod(F.hash("labeling", "cluster"), passes) == share) for share in range(passes))
+        distances = union_all(_mean_distances(distinct, blocks, to_block(share.toArrow())) for share in shares)
+        rows = distances.groupBy("labeling", "id", "weight").agg(
+            F.max(F.when(is_own, F.col("cluster"))).alias("cluster"),
+            F.max(F.when(is_own, distance)).alias("inside"),
+            F.min(F.when(~is_own, distance)).alias("outside"),
+        )
+        clusters = rows.groupBy("labeling", "cluster").agg(
+            F.sum("weight").alias("n_points"), (F.sum(F.col("weight") * score) / F.sum("weight")).alias("silhouette")
+        )
+        return materialize(clusters)
 
 
 def _score(inside: np.ndarray, outside: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -164,7 +184,7 @@ def _draw_probes(labelled: DataFrame, wanted: Mapping[int, int], clusters: Mappi
     return fold(labelled, draw, merge)
 
 
-def _measure(labelled: DataFrame, labelings: int, drawn: Mapping[int, Block], scan_clusters: Callable) -> list:
+def _measure(labelled: DataFrame, labelings: int, drawn: Mapping[int, Block], scan_clusters: ClusterScan) -> list:
     """The exact silhouettes of each labeling's probes, in their order."""
     pooled = concat(drawn.values())
     ids, first = np.unique(pooled["id"], return_index=True)
@@ -194,6 +214,17 @@ def _correct(exact: np.ndarray, stand_in: np.ndarray, overall: float, count: int
     return float(exact.mean() + slope * (overall - stand_in.mean())), max(math.sqrt(variance), 1e-12)
 
 
+def _by_labeling(clusters: Block) -> tuple[dict[int, tuple[int, int]], dict[int, Block]]:
+    """Each labeling's numbers of rows and clusters, and the clusters of those that get stand-in scores."""
+    sizes, stand_ins = {}, {}
+    for labeling in np.unique(clusters["labeling"]).tolist():
+        own = sort_by(take(clusters, clusters["labeling"] == labeling), "cluster")
+        sizes[labeling] = int(own["size"].sum()), len(own["size"])
+        if len(own["size"]) <= MAX_STAND_IN_CLUSTERS:
+            stand_ins[labeling] = own
+    return sizes, stand_ins
+
+
 def estimate_silhouettes(
     labelled: DataFrame, labelings: int, dims: int, target_error: float = TARGET_ERROR, seed: int = SEED
 ) -> list[Estimate]:
@@ -201,30 +232,28 @@ def estimate_silhouettes(
     with Scratch() as scratch:
         labelled = scratch.cache(labelled)
         moments = cluster_moments(labelled, dims).where("cluster >= 0")
-        if (known := fetch(moments, MAX_KNOWN_CLUSTERS)) is not None:
-            known = take(known, np.argsort(known["cluster"]))
-            clusters = {int(at): take(known, known["labeling"] == at) for at in np.unique(known["labeling"])}
-            sizes = {at: (int(block["size"].sum()), len(block["size"])) for at, block in clusters.items()}
-        else:
+        known = fetch(moments, MAX_KNOWN_CLUSTERS)
+        if known is None:
             moments = scratch.cache(moments)
-            counts = aggregate(moments, ["labeling"], {"n": "sum(size)", "k": "count(1)"})
-            clusters, sizes = {}, {row.labeling: (row.n, row.k) for row in counts.collect()}
-        stand_ins = {at: block for at, block in clusters.items() if len(block["size"]) <= MAX_STAND_IN_CLUSTERS}
+            counts = moments.groupBy("labeling").agg(F.sum("size"), F.count("*")).collect()
+            sizes, stand_ins = {labeling: (count, k) for labeling, count, k in counts}, {}
+        else:
+            sizes, stand_ins = _by_labeling(known)
         labelled = spread(labelled, max((count for count, _ in sizes.values()), default=0), "id")
 
         def scan_clusters(summarize: Callable, merge: Callable):
             return fold(moments, summarize, merge) if known is None else summarize(known)
 
-        estimates = [Estimate(*sizes.get(at, ())) for at in range(labelings)]
-        wanted = {at: PROBES for at, estimate in enumerate(estimates) if estimate.n_clusters >= 2}
+        estimates = [Estimate(*sizes.get(labeling, ())) for labeling in range(labelings)]
+        wanted = {labeling: PROBES for labeling, estimate in enumerate(estimates) if estimate.n_clusters >= 2}
         while wanted:
             # The offset keeps the probes independent of the rows that seeded the models.
             totals, probes = zip(*_draw_probes(labelled, wanted, stand_ins, seed + 1000))
             drawn, wanted = dict(zip(wanted, probes)), {}
-            for at, total, scores in zip(drawn, totals, _measure(labelled, labelings, drawn, scan_clusters)):
-                count = sizes[at][0]
-                value, error = _correct(scores, drawn[at]["stand_in"], total / count, count)
-                estimates[at] = Estimate(*sizes[at], value, error)
+            for labeling, total, scores in zip(drawn, totals, _measure(labelled, labelings, drawn, scan_clusters)):
+                count, k = sizes[labeling]
+                value, error = _correct(scores, drawn[labeling]["stand_in"], total / count, count)
+                estimates[labeling] = Estimate(count, k, value, error)
                 if error > target_error:
-                    wanted[at] = math.ceil(1.3 * len(scores) * (error / target_error) ** 2)
+                    wanted[labeling] = math.ceil(1.3 * len(scores) * (error / target_error) ** 2)
     return estimates

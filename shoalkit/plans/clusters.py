@@ -22,6 +22,7 @@ _CENTRE = ", ".join(f"{name} double" for name in COMPONENTS)
 
 
 def component_points(spark: SparkSession, data_dir: str) -> Points:
+    """The five components of every point, cached for the length of a ``with`` block."""
     return Points(read_table(spark, data_dir, "station_components"), "point_id", COMPONENTS)
 
 

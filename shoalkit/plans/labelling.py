@@ -6,11 +6,13 @@ import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoalkit.functions.expressions import aggregate, array, assign, integers, string
+from shoalkit.functions.expressions import pick
 from shoalkit.jobs import job
 from shoalkit.operators.joins import attach_results, lookup_join, union_all
+from shoalkit.operators.validity.clusters import NOISE
 from shoalkit.plans.clusters import FUZZY_MODELS, KMEANS_MODELS
 from shoalkit.runtime import Scratch, small_table, together
 from shoalkit.sources.model_store import write_labelled
@@ -24,10 +26,11 @@ def _under_each(
 ) -> DataFrame:
     """One row per point and model with the columns of ``schema`` that ``apply`` adds, from a single scan."""
     fields = StructType.fromDDL(schema).names
-    for at, name in enumerate(names):
-        points = apply(name, points).selectExpr(*points.columns, f"struct({string(name)}, {', '.join(fields)}) AS _{at}")
-    results = f"CAST({array(f'_{at}' for at in range(len(names)))} AS ARRAY<STRUCT<model_name string, {schema}>>)"
-    return points.selectExpr("point_id", f"inline({results})").select("model_name", "point_id", *fields)
+    results = [f"_result_{position}" for position in range(len(names))]
+    for name, result in zip(names, results):
+        points = apply(name, points).select(*points.columns, F.struct(F.lit(name), *fields).alias(result))
+    per_model = F.array(*results).cast(f"array<struct<model_name string, {schema}>>")
+    return points.select("point_id", F.inline(per_model)).select("model_name", "point_id", *fields)
 
 
 @job
@@ -37,9 +40,10 @@ def nearest_prototype(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def locate(name: str, points: DataFrame) -> DataFrame:
         located = saved.prototypes(name).locate(points)
-        return assign(located, {"node_no": f"{integers(saved.node_numbers(name))}[prototype]"})
+        return located.withColumn("node_no", pick(saved.node_numbers(name), "int", "prototype"))
 
-    names, schema = saved.with_centres([*KMEANS_MODELS, "som_k3"]), "node_no int, cluster_no int, squared_distance double"
+    names = saved.with_centres([*KMEANS_MODELS, "som_k3"])
+    schema = "node_no int, cluster_no int, squared_distance double"
     return _under_each(read_table(spark, data_dir, "station_components", spread=True), names, locate, schema)
 
 
@@ -71,7 +75,7 @@ def fuzzy_predict(
     def write(name: str) -> DataFrame:
         model = saved.fuzzy(name)
         written = write_labelled(out, name, model.transform(points), model)
-        return assign(written, {"model_name": string(name)}).select(nothing.columns)
+        return written.withColumn("model_name", F.lit(name)).select(nothing.columns)
 
     tables = together(spark, *(functools.partial(write, name) for name in saved.with_centres(models)))
     return union_all([nothing, *tables])
@@ -82,23 +86,30 @@ def attach_station_attributes(spark: SparkSession, data_dir: str, model: str = "
     """Merge each point with its saved label and with the name, type and state in its station's first reading."""
     points = read_table(spark, data_dir, "station_components").select("point_id", "stn_code", "pc1", "pc2")
     readings = read_table(spark, data_dir, "station_readings").dropna(subset="stn_code")
-    first = aggregate(readings, ["stn_code"], {"row_id": "min(row_id)"}).select("row_id")
+    first = readings.groupBy("stn_code").agg(F.min("row_id").alias("row_id")).select("row_id")
     stations = readings.join(first, "row_id", "left_semi").select("stn_code", "row_id", *TEXT_COLUMNS)
     described = lookup_join(points, stations, ["stn_code"], "point_id", "left")
-    return attach_results(described, "point_id", SavedModels(spark, data_dir).labels(model)).selectExpr(
-        *points.columns, "cluster_no", "row_id IS NOT NULL AS station_found", *TEXT_COLUMNS
+    return attach_results(described, "point_id", SavedModels(spark, data_dir).labels(model)).select(
+        *points.columns, "cluster_no", F.isnotnull("row_id").alias("station_found"), *TEXT_COLUMNS
     )
 
 
 @job
-def split_noise(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "dbscan_fine") -> DataFrame:
+def split_noise(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "dbscan_fine"
+) -> DataFrame:
     """Write a density model's ``clustered`` points and its ``noise`` as two tables, and return both."""
     points, out = read_table(spark, data_dir, "station_components"), Workspace(spark, out_dir)
     with Scratch() as scratch:
         labelled = scratch.cache(points.join(SavedModels(spark, data_dir).labels(model), "point_id"))
+        is_noise = F.col("cluster_no") == NOISE
 
-        def write(destination: str, condition: str) -> DataFrame:
-            return assign(out.write_table(destination, labelled.where(condition)), {"destination": string(destination)})
+        def write(destination: str, rows: DataFrame) -> DataFrame:
+            return out.write_table(destination, rows).withColumn("destination", F.lit(destination))
 
-        both = together(spark, lambda: write("clustered", "cluster_no != -1"), lambda: write("noise", "cluster_no = -1"))
+        both = together(
+            spark,
+            lambda: write("clustered", labelled.where(~is_noise)),
+            lambda: write("noise", labelled.where(is_noise)),
+        )
     return union_all(both).select("point_id", "destination", "cluster_no", "stn_code", "water_body_type", *COMPONENTS)

@@ -27,7 +27,9 @@ ATTACH_STATION_ATTRIBUTES = f"""
     SELECT point_id, stn_code, pc1, pc2, cluster_no, row_id IS NOT NULL AS station_found, {", ".join(TEXT_COLUMNS)}
     FROM station_components
     LEFT JOIN (SELECT * FROM saved_labels WHERE model_name = 'ward_k3') USING (point_id)
-    LEFT JOIN (SELECT * FROM station_readings QUALIFY row_id = min(row_id) OVER (PARTITION BY stn_code)) USING (stn_code)"""
+    LEFT JOIN (
+        SELECT * FROM station_readings QUALIFY row_id = min(row_id) OVER (PARTITION BY stn_code)
+    ) USING (stn_code)"""
 
 SPLIT_NOISE = f"""
     SELECT point_id, if(cluster_no = -1, 'noise', 'clustered') AS destination, cluster_no, stn_code, water_body_type,

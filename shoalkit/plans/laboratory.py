@@ -6,13 +6,13 @@ import itertools
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import string
 from shoalkit.jobs import job
 from shoalkit.operators import descriptions
-from shoalkit.operators.clustering.dbscan import DensityClusters, Setting
+from shoalkit.operators.clustering.dbscan import DensityClusters, Outcome, Setting, single_run
 from shoalkit.operators.moments import Moments
-from shoalkit.operators.neighbors.search import Neighbourhoods
+from shoalkit.operators.neighbours.search import Neighbourhoods
 from shoalkit.operators.profiling import describe
 from shoalkit.operators.ranking import first_rows
 from shoalkit.operators.reduction.linear import standardized_pca
@@ -33,6 +33,10 @@ MAX_NOISE_RATIO = 0.5
 DEFAULT_SETTING = Setting(eps=0.5, min_samples=5)
 
 
+def _is_eligible(outcome: Outcome) -> bool:
+    return outcome.n_clusters >= 2 and outcome.noise_ratio <= MAX_NOISE_RATIO
+
+
 @job
 def tune_dbscan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Search 40 DBSCAN settings on the standardised samples for the best silhouette, discounted by noise.
@@ -46,7 +50,7 @@ def tune_dbscan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with Neighbourhoods(scaler.transform(samples), "sample_id", SAMPLE_MEASURES, max(MIN_SAMPLES)) as hoods:
         clusters = DensityClusters(hoods, settings)
         outcomes = clusters.outcomes()
-        eligible = [run for run, found in enumerate(outcomes) if found.n_clusters >= 2 and found.noise_ratio <= MAX_NOISE_RATIO]
+        eligible = [run for run, outcome in enumerate(outcomes) if _is_eligible(outcome)]
         silhouettes, scores, best = {}, {}, None
         if eligible:
             labelled = hoods.table(clusters.labelled(eligible).drop("is_core"))
@@ -54,7 +58,7 @@ def tune_dbscan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             silhouettes = {run: estimate.value for run, estimate in zip(eligible, estimates)}
             scores = {run: value * (1 - outcomes[run].noise_ratio) for run, value in silhouettes.items()}
             best = highest(scores)
-            labels = labelled.selectExpr("id AS sample_id", f"labels[{eligible.index(best)}] AS cluster_no")
+            labels = labelled.select("id", F.get("labels", eligible.index(best))).toDF("sample_id", "cluster_no")
             winner = Variant(
                 name="tuned",
                 settings=settings[best]._asdict() | {"scaling": scaler.to_record()},
@@ -65,11 +69,10 @@ def tune_dbscan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             log.info("%s wins with %s", settings[best], outcomes[best])
         else:
             log.warning("no DBSCAN setting gives two clusters with at most half noise; nothing was saved")
-    rows = [
-        (RADII.index(eps), min_samples, eps, found.n_clusters, found.noise_ratio)
-        + (run in scores, silhouettes.get(run), scores.get(run), run == best)
-        for run, ((eps, min_samples), found) in enumerate(zip(settings, outcomes))
-    ]
+    rows = []
+    for run, ((eps, min_samples), outcome) in enumerate(zip(settings, outcomes)):
+        verdict = run in scores, silhouettes.get(run), scores.get(run), run == best
+        rows.append((RADII.index(eps), min_samples, eps, outcome.n_clusters, outcome.noise_ratio, *verdict))
     schema = (
         "eps_step int, min_samples int, eps double, n_clusters bigint, noise_ratio double, "
         "eligible boolean, silhouette double, score double, selected boolean"
@@ -84,7 +87,9 @@ def _saved_setting(spark: SparkSession, data_dir: str, model: str) -> Setting:
 
 
 @job
-def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "dbscan_lab") -> DataFrame:
+def cluster_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "dbscan_lab"
+) -> DataFrame:
     """Recluster the samples with a saved model's DBSCAN settings and describe each cluster in original units.
 
     Writes a ``summary`` with the counts and overall statistics, each cluster's ``first_samples``, and two
@@ -96,8 +101,12 @@ def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     scaled = Scaler.standardizing(moments).transform(samples)
     with Neighbourhoods(scaled, "sample_id", features, setting.min_samples) as hoods:
         clusters = DensityClusters(hoods, [setting])
-        labels = clusters.labelled().selectExpr("id AS sample_id", f"{string(model)} AS model_name", "labels[0] AS cluster_no")
-        (outcome,), labelled = together(spark, clusters.outcomes, lambda: materialize(samples.join(labels, "sample_id")))
+
+        def label_samples() -> DataFrame:
+            labels = single_run(clusters.labelled(), "sample_id").drop("is_core")
+            return materialize(samples.join(labels, "sample_id").withColumn("model_name", F.lit(model)))
+
+        (outcome,), labelled = together(spark, clusters.outcomes, label_samples)
 
     plane = standardized_pca(moments, least=2)
     profiles, overall, *_ = together(

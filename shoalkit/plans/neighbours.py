@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalkit.jobs import job
-from shoalkit.operators.neighbors import k_distance, search
+from shoalkit.operators.neighbours import k_distance, search
 from shoalkit.operators.reduction.linear import along_principal_axes
 from shoalkit.plans.preparation import complete_measures, raw_readings
 from shoalkit.runtime import small_table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoalkit.jobs import job
 from shoalkit.operators.cleaning import coerce_numeric, complete_rows, fence_capper, fill_and_cap, median_filler
@@ -45,6 +46,7 @@ DECLARED_RANGES = {
 
 
 def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sheet, dealt out for parsing."""
     return read_table(spark, data_dir, "station_readings", spread=True)
 
 
@@ -85,7 +87,7 @@ def clustering_candidates(readings: DataFrame) -> DataFrame:
     """
     keep = "row_id", "stn_code", "type_water_body"
     parsed = parse_measures(readings.dropna(subset="stn_code"), *keep)
-    if not all(parsed.selectExpr(*(f"count({name})" for name in MEASURES)).first()):
+    if not all(parsed.agg(*map(F.count, MEASURES)).first()):
         parsed = parsed.limit(0)
     flagged = add_indicators(parsed, "type_water_body", TYPE_FLAGS)
     return derive_features(flagged, list(TYPE_FLAGS)).select(*keep, *CANDIDATES)

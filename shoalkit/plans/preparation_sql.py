@@ -59,12 +59,15 @@ TYPED_READINGS = f"""
     SELECT row_id, stn_code, {", ".join(TEXT_COLUMNS)}, {", ".join(f"{number(name)} AS {name}" for name in MEASURES)}
     FROM station_readings WHERE {" + ".join(f"({name} IS NOT NULL)::INT" for name in SHEET_COLUMNS)} >= 5"""
 
+_FLAGS = ", ".join(
+    f"coalesce(type_water_body = '{kind}', false)::DOUBLE AS {name}" for name, kind in TYPE_FLAGS.items()
+)
 CLEAN_AND_DERIVE = f"""
     WITH coded AS (SELECT * FROM station_readings WHERE stn_code IS NOT NULL), {filled_cells("coded")},
     derived AS MATERIALIZED (
         SELECT measures.*,
             {", ".join(f"measures.{high} - measures.{low} AS {name}" for name, (low, high) in RANGES.items())},
-            {", ".join(f"coalesce(type_water_body = '{kind}', false)::DOUBLE AS {name}" for name, kind in TYPE_FLAGS.items())}
+            {_FLAGS}
         FROM (SELECT row_id, {wide_form(MEASURES)} FROM filled GROUP BY row_id) measures JOIN coded USING (row_id)),
     candidates AS MATERIALIZED ({long_form("derived", "row_id", CANDIDATES)})
     SELECT row_id, stn_code, {wide_form(CANDIDATES)}
@@ -74,7 +77,8 @@ CLEAN_AND_DERIVE = f"""
 
 CATEGORY_CODES = f"""
     SELECT measure AS column_name, v AS value, (row_number() OVER (PARTITION BY measure ORDER BY v) - 1)::INT AS code
-    FROM (SELECT DISTINCT measure, v FROM ({long_form("station_readings", "row_id", CATEGORIES)}) WHERE v IS NOT NULL)"""
+    FROM (SELECT DISTINCT measure, v FROM ({long_form("station_readings", "row_id", CATEGORIES)}))
+    WHERE v IS NOT NULL"""
 
 _DUMMIES = ", ".join(
     f"list_transform({short}_levels[2:], lambda level: coalesce(level = {column}, false)::INT) AS {short}_dummies"

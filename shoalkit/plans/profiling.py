@@ -6,8 +6,9 @@ import functools
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import assign, strings
+from shoalkit.functions.expressions import constants
 from shoalkit.jobs import job
 from shoalkit.operators import charts, profiling
 from shoalkit.operators.cleaning import coerce_numeric, fence_capper, fill_and_cap, median_filler
@@ -54,7 +55,8 @@ def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each measure's median, quartiles and 90% band in a single scan."""
     measures = coerce_numeric(raw_readings(spark, data_dir), MEASURES)
     estimates = approximate_quantiles(measures, MEASURES, [0.05, 0.25, 0.5, 0.75, 0.95])
-    return estimates.selectExpr("measure", "int(rint(level * 100)) AS percent_level", "n_values", "estimate")
+    percent = F.rint(F.col("level") * 100).cast("int")
+    return estimates.select("measure", percent.alias("percent_level"), "n_values", "estimate")
 
 
 @job
@@ -94,12 +96,12 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot numbers of every filled measure before and after capping."""
     parsed = parse_measures(raw_readings(spark, data_dir))
     quartiles = OrderStatistics(parsed, MEASURES).filled_quartiles()
-    stages = {f"{stage} {name}": name for stage in ("before", "after") for name in MEASURES}
-    both = assign(median_filler(quartiles).transform(parsed), stages)
+    # Each measure gets a column per stage, so that both stages share their scans.
+    stages = {f"{stage} {name}": F.col(name) for stage in ("before", "after") for name in MEASURES}
+    both = median_filler(quartiles).transform(parsed).withColumns(stages)
     both = fence_capper({f"after {name}": summary for name, summary in quartiles.items()}).transform(both)
-    return charts.box_plots(both, list(stages)).selectExpr(
-        "split_part(measure, ' ', 2) AS measure", "split_part(measure, ' ', 1) AS stage", "* EXCEPT (measure)"
-    )
+    boxes, words = charts.box_plots(both, list(stages)), F.split("measure", " ")
+    return boxes.select(words[1].alias("measure"), words[0].alias("stage"), *boxes.columns[1:])
 
 
 @job
@@ -129,9 +131,9 @@ def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         *(functools.partial(write_chart, words) for words in SUMMARY_CHARTS),
     )
     by_mean = [row.measure for row in sorted(summary.collect(), key=lambda row: -(row.mean_value or 0))]
-    return summary.selectExpr(
-        "measure AS feature",
-        f"int(array_position({strings(by_mean)}, measure)) AS place",
-        "n_values AS n_points",
-        "* EXCEPT (measure, n_values)",
+    return summary.select(
+        F.col("measure").alias("feature"),
+        F.array_position(constants(by_mean, "string"), F.col("measure")).cast("int").alias("place"),
+        F.col("n_values").alias("n_points"),
+        *summary.drop("measure", "n_values").columns,
     )

@@ -60,7 +60,9 @@ DENSITY_CURVE = f"""
     spans AS (
         SELECT measure, min(v) AS low, max(v) AS high, stddev_samp(v) * count(*) ** (-0.2) AS h
         FROM clamped GROUP BY measure HAVING low < high),
-    grid AS (SELECT *, low + (high - low) * grid_no / 199 AS grid_value FROM (SELECT *, unnest(range(200)) AS grid_no FROM spans))
+    grid AS (
+        SELECT *, low + (high - low) * grid_no / 199 AS grid_value
+        FROM (SELECT *, unnest(range(200)) AS grid_no FROM spans))
     SELECT measure, grid_no::INT AS grid_no, grid_value,
         sum(n * exp(-(((grid_value - v) / h) ** 2) / 2)) / sum(n) / (h * sqrt(2 * pi())) AS density
     FROM grid JOIN (SELECT measure, v, count(*) AS n FROM clamped GROUP BY ALL) USING (measure)
@@ -70,7 +72,9 @@ BOX_STATS = f"""
     WITH {filled_cells()}, clamped AS MATERIALIZED ({capped("filled", False)}),
     stages AS (
         SELECT *, v < low_fence - 1e-9 OR v > high_fence + 1e-9 AS outside
-        FROM (SELECT 'before' AS stage, * FROM ({fenced("filled")}) UNION ALL SELECT 'after', * FROM ({fenced("clamped")})))
+        FROM (
+            SELECT 'before' AS stage, * FROM ({fenced("filled")})
+            UNION ALL SELECT 'after', * FROM ({fenced("clamped")})))
     SELECT measure, stage, min(v) FILTER (NOT outside) AS low_whisker, q1, median(v) AS median_value, q3,
         max(v) FILTER (NOT outside) AS high_whisker, count(*) FILTER (outside) AS n_outliers
     FROM stages WHERE v IS NOT NULL GROUP BY measure, stage, q1, q3"""

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shoalkit.jobs import job
 from shoalkit.operators import descriptions
 from shoalkit.operators.charts import scatter_cells
+from shoalkit.operators.descriptions import CLUSTER
 from shoalkit.operators.ranking import first_rows
 from shoalkit.sources.saved_models import SavedModels
 from shoalkit.sources.tables import COMPONENTS, ORIGINALS, read_table
 
-_CLUSTER = ["model_name", "cluster_no"]
-
 
 def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved label with its point. Labels of points that no longer exist drop out."""
@@ -34,24 +33,24 @@ def cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each saved cluster's mean, deviation and range of every feature, in original units."""
-    profiles = descriptions.profiles(_labelled_points(spark, data_dir), ORIGINALS)
-    return profiles.select(*_CLUSTER, "feature", "n_points", "mean_value", "std_dev", "min_value", "max_value")
+    return descriptions.statistics(_labelled_points(spark, data_dir), ORIGINALS)
 
 
 @job
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each saved cluster's feature means, rescaled for a heat map, and name what sets it apart."""
     profiles = descriptions.profiles(_labelled_points(spark, data_dir), ORIGINALS)
-    return profiles.select(*_CLUSTER, "feature", "mean_value", "scaled_mean", "z_score", "trait")
+    return profiles.select(*CLUSTER, "feature", "mean_value", "scaled_mean", "z_score", "trait")
 
 
 @job
 def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first three points of every saved cluster."""
     # Only ids are ranked; the other columns are fetched for the few points that win.
-    first = first_rows(_labelled_points(spark, data_dir).select(*_CLUSTER, "point_id"), _CLUSTER, ["point_id"], 3, "place")
+    members = _labelled_points(spark, data_dir).select(*CLUSTER, "point_id")
+    first = first_rows(members, CLUSTER, ["point_id"], 3, "place")
     samples = first.join(read_table(spark, data_dir, "station_components"), "point_id")
-    return samples.select(*_CLUSTER, "place", "point_id", "stn_code", "water_body_type", *COMPONENTS)
+    return samples.select(*CLUSTER, "place", "point_id", "stn_code", "water_body_type", *COMPONENTS)
 
 
 @job

@@ -46,13 +46,15 @@ CLUSTER_PROFILES = f"""
     FROM compared"""
 
 CLUSTER_SAMPLES = f"""
-    SELECT model_name, cluster_no, row_number() OVER (PARTITION BY model_name, cluster_no ORDER BY point_id)::INT AS place,
+    SELECT model_name, cluster_no,
+        row_number() OVER (PARTITION BY model_name, cluster_no ORDER BY point_id)::INT AS place,
         point_id, stn_code, water_body_type, {", ".join(COMPONENTS)}
     FROM {_LABELLED} QUALIFY place <= 3"""
 
 _BINS = ", ".join(
     f"""least(coalesce(floor(
-        50 * ({name} - min({name}) OVER ()) / nullif(max({name}) OVER () - min({name}) OVER (), 0)), 0), 49)::INT AS {axis}_bin"""
+        50 * ({name} - min({name}) OVER ()) / nullif(max({name}) OVER () - min({name}) OVER (), 0)
+    ), 0), 49)::INT AS {axis}_bin"""
     for axis, name in (("x", "pc1"), ("y", "pc2"))
 )
 SCATTER_GRID = f"""

@@ -14,7 +14,7 @@ from shoalkit.operators.clustering.kmeans import inertias
 from shoalkit.operators.clustering.mixture import free_parameters
 from shoalkit.operators.clustering.ward import fit_ward
 from shoalkit.operators.columns import component_columns
-from shoalkit.operators.neighbors.search import Neighbourhoods
+from shoalkit.operators.neighbours.search import Neighbourhoods
 from shoalkit.operators.points import Points
 from shoalkit.operators.validity.scores import Scores, elbow, highest, lowest
 from shoalkit.plans.clusters import component_points
@@ -65,7 +65,8 @@ def elbow_recommendation(
     recommended if it lies within 1 of the best silhouette. Both candidates and the k next to them are
     written to ``candidates``.
     """
-    table, ks = read_first_existing(spark, [*preferred_inputs, table_path(data_dir, "station_components")]), range(1, 11)
+    table = read_first_existing(spark, [*preferred_inputs, table_path(data_dir, "station_components")])
+    ks = range(1, 11)
     with Points(table, "point_id", component_columns(table, exclude=["point_id"])[:2]) as points:
         # One k more is fitted, as the upper neighbour of a candidate at the end of the range.
         sweep = tuning.sweep_kmeans(points, [*ks, ks.stop])
@@ -149,8 +150,8 @@ def dbscan_eps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         outcomes = DensityClusters(hoods, [Setting(eps, PLANE_MIN_SAMPLES) for eps in tuning.DBSCAN_RADII]).outcomes()
     chosen = closest_to(outcomes, USUAL_K)
     rows = [
-        (at + 1, eps, outcome.n_core, outcome.n_clusters, outcome.n_noise, at == chosen)
-        for at, (eps, outcome) in enumerate(zip(tuning.DBSCAN_RADII, outcomes))
+        (run + 1, eps, outcome.n_core, outcome.n_clusters, outcome.n_noise, run == chosen)
+        for run, (eps, outcome) in enumerate(zip(tuning.DBSCAN_RADII, outcomes))
     ]
     schema = "eps_step int, eps double, n_core bigint, n_clusters bigint, n_noise bigint, selected boolean"
     return small_table(spark, rows, schema)

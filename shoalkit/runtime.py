@@ -85,6 +85,10 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """As many tasks as there are cores, unless they would get too few rows to be worth starting."""
     return max(1, min(cores(spark), math.ceil(rows / MIN_TASK_ROWS)))
@@ -120,9 +124,7 @@ def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
-def attempt_all(
-    spark: SparkSession, steps: Mapping[str, Callable[[], T]]
-) -> tuple[dict[str, T], dict[str, str]]:
+def attempt_all(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> tuple[dict[str, T], dict[str, str]]:
     """Run named steps together; one failure does not stop the rest.
 
     Returns the results of the steps that worked and the error messages of those that did not.

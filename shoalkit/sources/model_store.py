@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from shoalkit.functions.expressions import array, assign
+from shoalkit.functions.expressions import elements, vector
 from shoalkit.models import Model
 from shoalkit.runtime import together
 from shoalkit.sources.workspace import Workspace
@@ -36,7 +36,7 @@ class Variant:
 def _gather_soft_scores(table: DataFrame) -> DataFrame:
     for name, prefix in SOFT_SCORES.items():
         if columns := [column for column in table.columns if re.fullmatch(rf"{prefix}_\d+", column)]:
-            table = assign(table, {name: array(columns)}).drop(*columns)
+            table = table.withColumn(name, vector(columns)).drop(*columns)
     return table
 
 
@@ -44,12 +44,14 @@ def write_labelled(out: Workspace, name: str, labelled: DataFrame, model: Model
     """Write a labelled table with a column for each soft score, and return it with them as arrays again."""
     for column, prefix in SOFT_SCORES.items():
         if column in labelled.columns:
-            wide = {f"{prefix}_{cluster}": f"{column}[{at}]" for at, cluster in enumerate(model.clusters)}
-            labelled = assign(labelled, wide).drop(column)
+            names = [f"{prefix}_{cluster}" for cluster in model.clusters]
+            labelled = labelled.withColumns(elements(column, names)).drop(column)
     return _gather_soft_scores(out.write_table(name, labelled))
 
 
 class ModelStore:
+    """The trained models in an output folder."""
+
     def __init__(self, out: Workspace):
         self._out = out
 
@@ -59,8 +61,14 @@ class ModelStore:
         def save_one(variant: Variant) -> Variant:
             folder = self._out.child(f"{algorithm}/{variant.name}")
             labelled = write_labelled(folder, "labelled", variant.labelled, variant.model)
-            record = {"algorithm": algorithm, "variant": variant.name, "settings": variant.settings}
-            folder.write_json("model", record | {"scores": variant.scores, "model": variant.model and variant.model.to_record()})
+            record = {
+                "algorithm": algorithm,
+                "variant": variant.name,
+                "settings": variant.settings,
+                "scores": variant.scores,
+                "model": variant.model and variant.model.to_record(),
+            }
+            folder.write_json("model", record)
             return replace(variant, labelled=labelled)
 
         saved = together(self._out.spark, *(functools.partial(save_one, variant) for variant in variants))
@@ -79,4 +87,5 @@ class ModelStore:
         folder = self._out.child(f"{algorithm}/{variant}")
         record = folder.read_json("model")
         model = record["model"] and Model.from_record(record["model"])
-        return Variant(variant, record["settings"], _gather_soft_scores(folder.read_table("labelled")), model, record["scores"])
+        labelled = _gather_soft_scores(folder.read_table("labelled"))
+        return Variant(variant, record["settings"], labelled, model, record["scores"])

@@ -7,12 +7,13 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import aggregate, array, string
+from shoalkit.functions.expressions import constants
 from shoalkit.operators.clustering.fuzzy import FuzzyCentres
 from shoalkit.operators.clustering.mixture import Mixture
 from shoalkit.operators.clustering.prototypes import Prototypes
-from shoalkit.operators.validity.clusters import UNLABELLED
+from shoalkit.operators.validity.clusters import gather_labels
 from shoalkit.runtime import collect_at_most
 from shoalkit.sources.tables import COMPONENTS, read_table
 
@@ -41,12 +42,15 @@ class SavedModels:
         return {row.model_name: row for row in sorted(rows)}
 
     def with_centres(self, names: Iterable[str]) -> list[str]:
+        """Those of ``names`` that have saved centres."""
         return [name for name in names if name in self._centres]
 
     def with_mixtures(self) -> list[str]:
+        """The names of the models that have saved mixture components."""
         return sorted(self._mixtures)
 
     def with_labels(self) -> list[str]:
+        """The names of the models that have saved labels."""
         names = self.labels().select("model_name").distinct()
         return sorted(row.model_name for row in collect_at_most(names, MAX_MODELS, "saved labelings"))
 
@@ -78,9 +82,9 @@ class SavedModels:
 
     def label_arrays(self, names: Sequence[str]) -> DataFrame:
         """One row per labelled point: its ``id`` and its ``labels`` under the named models."""
-        slots = array(f"max(IF(model_name = {string(name)}, cluster_no, {UNLABELLED}))" for name in names)
-        labels = self.labels().withColumnRenamed("point_id", "id")
-        return aggregate(labels, ["id"], {"labels": f"CAST({slots} AS ARRAY<INT>)"})
+        labeling = F.array_position(constants(names, "string"), F.col("model_name")) - 1
+        labels = self.labels().withColumnRenamed("point_id", "id").withColumn("labeling", labeling)
+        return gather_labels(labels, len(names))
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)

@@ -10,139 +10,139 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import aggregate, array, quoted, string, strings
+from shoalkit.functions.expressions import constants, once, pick
 from shoalkit.functions.text import header_key, safe_name
+from shoalkit.runtime import shuffle_partitions
 
+LATIN_1 = "ISO-8859-1"
 # Field values that stand for a missing cell.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 MIN_PRESENT_FIELDS = 5
+# A file's records are dealt to the tasks in runs of this many.
+RECORDS_PER_RUN = 1024
 
 KEPT, TOO_LONG, SPARSE = "kept", "too_long", "sparse"
 
+_MISSING = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 # A quote only opens a field at its start, and one that is never closed is plain text.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
+_OPENING_QUOTES = rf'\A"({_QUOTED_BODY})"'
 _FIELD = rf'(?:"{_QUOTED_BODY}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+# A line without quotes is a whole record; only other records have to be matched field by field.
+_RECORD = rf'\G(?:\r?\n)*+(?!\z)([^"\r\n]++(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+)'
 
 
-def _fields(record: str) -> str:
-    """SQL for the unquoted fields of one record."""
-    unquoted = f"""IF(field RLIKE r'\\A"{_QUOTED_BODY}"',
-        replace(regexp_replace(field, r'\\A"({_QUOTED_BODY})"', '$1'), '""', '"'), field)"""
-    return f"""IF(contains({record}, '"'),
-        transform(regexp_extract_all(',' || {record}, r',({_FIELD})'), field -> {unquoted}),
-        split({record}, ',', -1))"""
+def present(field: str) -> Column:
+    """The SQL expression ``field``, or null if it is one of the ``MISSING_TOKENS``."""
+    return F.expr(f"IF({field} IN ({_MISSING}), NULL, {field})")
 
 
-def _text(encoding: str) -> str:
-    return f"decode(content, {string(encoding)})"
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_replace(field, _OPENING_QUOTES, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(_OPENING_QUOTES), inside).otherwise(field)
 
 
-def _positions(header: str, columns: Sequence[str]) -> str:
-    """SQL for each column's position in the header, from 1; 0 if no header names it."""
-    keys = strings(re.sub("[^a-z0-9]", "", name.lower()) for name in columns)
-    return f"transform({keys}, key -> int(array_position({header}, key)))"
+def _fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
+
+
+def _positions(columns: Sequence[str]) -> Column:
+    """Each column's position among the ``header_keys``, from 1; 0 if no header names it."""
+    keys = constants((re.sub("[^a-z0-9]", "", name.lower()) for name in columns), "string")
+    return F.transform(keys, lambda key: F.array_position("header_keys", key).cast("int"))
 
 
 def _headers(files: DataFrame, keep: Sequence[str], encoding: str) -> DataFrame:
-    first = files.selectExpr(*keep, f"explode(array(regexp_extract({_text(encoding)}, r'{_RECORD}'))) AS line")
-    return first.where("line != ''").selectExpr(*keep, f"{_fields('line')} AS header")
+    """The fields of each file's first record as ``header``; a file without records has no row."""
+    first = files.select(*keep, once(F.regexp_extract(F.decode("content", encoding), _RECORD, 1)).alias("line"))
+    return first.where("line != ''").select(*keep, _fields(F.col("line")).alias("header"))
 
 
-def header_names(files: DataFrame, keep: Sequence[str], encoding: str = "ISO-8859-1") -> DataFrame:
+def header_names(files: DataFrame, keep: Sequence[str], encoding: str = LATIN_1) -> DataFrame:
     """One row per header field with its safe column name, and whether another field gets the same name."""
-    named = _headers(files, keep, encoding).selectExpr(
-        "*", f"transform(header, text -> {safe_name('text')}) AS names"
-    )
-    return named.selectExpr(*keep, "names", "posexplode(header) AS (at, header_text)").selectExpr(
-        *keep,
-        "at + 1 AS column_no",
-        "header_text",
-        "names[at] AS column_name",
-        "size(names) - size(array_remove(names, names[at])) > 1 AS collides",
+    name = F.get("names", "position")
+    return (
+        _headers(files, keep, encoding)
+        .withColumn("names", F.transform("header", safe_name))
+        .select(*keep, "names", F.posexplode("header").alias("position", "header_text"))
+        .select(
+            *keep,
+            (F.col("position") + 1).alias("column_no"),
+            "header_text",
+            name.alias("column_name"),
+            (F.size("names") - F.size(F.array_remove("names", name)) > 1).alias("collides"),
+        )
     )
 
 
-def absent_columns(
-    files: DataFrame, keep: Sequence[str], columns: Sequence[str], encoding: str = "ISO-8859-1"
-) -> DataFrame:
+def absent_columns(files: DataFrame, keep: Sequence[str], columns: Sequence[str], encoding: str = LATIN_1) -> DataFrame:
     """One row per file with a header and each of ``columns`` that the header does not name."""
-    keyed = _headers(files, keep, encoding).selectExpr(
-        *keep, f"explode(array(transform(header, text -> {header_key('text')}))) AS header"
+    return (
+        _headers(files, keep, encoding)
+        .withColumn("header_keys", once(F.transform("header", header_key)))
+        .select(*keep, F.posexplode(_positions(columns)).alias("wanted", "position"))
+        .where("position = 0")
+        .select(*keep, pick(columns, "string", "wanted").alias("column_name"))
     )
-    found = keyed.selectExpr(*keep, f"posexplode({_positions('header', columns)}) AS (at, position)")
-    return found.where("position = 0").selectExpr(*keep, f"{strings(columns)}[at] AS column_name")
 
 
 def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str], encoding: str) -> DataFrame:
     """All records with their fields and status. The header is record 0; an empty file gives one null row."""
-    lines = files.selectExpr(
-        *keep, f"explode(array(regexp_extract_all({_text(encoding)}, r'{_RECORD}'))) AS lines"
+    lines = (
+        files.select(*keep, once(F.regexp_extract_all(F.decode("content", encoding), F.lit(_RECORD))).alias("lines"))
+        .withColumn("header_keys", once(F.transform(_fields(F.get("lines", 0)), header_key)))
+        .withColumns({"n_columns": F.coalesce(F.array_size("header_keys"), F.lit(0)), "positions": _positions(columns)})
+        .select(*keep, "n_columns", "positions", F.posexplode_outer("lines").alias("record_no", "line"))
     )
-    keyed = lines.selectExpr(
-        "*", f"explode(array(transform({_fields('get(lines, 0)')}, text -> {header_key('text')}))) AS header"
-    )
-    layout = keyed.selectExpr(
-        *keep,
-        "lines",
-        "coalesce(array_size(header), 0) AS n_columns",
-        f"{_positions('header', columns)} AS positions",
-    )
-    records = layout.selectExpr(*keep, "n_columns", "positions", "posexplode_outer(lines) AS (record_no, line)")
     # File sizes are skewed, so runs of records are dealt out before the costly work on their fields.
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = records.repartition(partitions, keep[0], records.record_no.bitwiseOR(1023))
-    split = dealt.selectExpr("* EXCEPT (line)", f"explode(array({_fields('line')})) AS fields")
-    missing = ", ".join(map(string, MISSING_TOKENS))
-    return split.selectExpr(
-        "*",
-        f"""CASE WHEN coalesce(record_no, 0) = 0 THEN NULL
-                 WHEN size(fields) > n_columns THEN '{TOO_LONG}'
-                 WHEN size(filter(fields, field -> field NOT IN ({missing}))) < {MIN_PRESENT_FIELDS}
-                 THEN '{SPARSE}' ELSE '{KEPT}' END AS status""",
+    run = F.floor(F.col("record_no") / RECORDS_PER_RUN)
+    dealt = lines.repartition(shuffle_partitions(files.sparkSession), keep[0], run)
+    n_present = F.expr(f"size(filter(fields, field -> field NOT IN ({_MISSING})))")
+    status = (
+        F.when(F.size("fields") > F.col("n_columns"), TOO_LONG)
+        .when(n_present < MIN_PRESENT_FIELDS, SPARSE)
+        .otherwise(KEPT)
     )
+    split = dealt.withColumn("fields", once(_fields(F.col("line"))))
+    return split.withColumn("status", F.when(F.col("record_no") > 0, status))
 
 
-def read_sheets(
-    files: DataFrame, keep: Sequence[str], columns: Sequence[str], encoding: str = "ISO-8859-1"
-) -> DataFrame:
+def read_sheets(files: DataFrame, keep: Sequence[str], columns: Sequence[str], encoding: str = LATIN_1) -> DataFrame:
     """One row per record after the header, with the ``keep`` columns of its file and ``columns`` as text.
 
     A header names the column that has the same letters and digits, ignoring case. Missing fields and
-    absent columns are null. Each row also has its ``record_no``, its raw ``fields``, the columns that its
-    file ``lacks``, and a ``status``: ``too_long`` with more fields than the header, ``sparse`` with fewer
-    than five that are present, otherwise ``kept``.
+    absent columns are null. Each row also has its ``record_no``, its raw ``fields``, the ``positions`` of
+    the columns in its file (0 for an absent one) and a ``status``: ``too_long`` with more fields than the
+    header, ``sparse`` with fewer than five that are present, otherwise ``kept``.
     """
-    missing = ", ".join(map(string, MISSING_TOKENS))
-    cells = [f"get(fields, positions[{at}] - 1)" for at in range(len(columns))]
-    lacks = array(f"IF(positions[{at}] = 0, {string(name)}, NULL)" for at, name in enumerate(columns))
+    cells = {name: present(f"get(fields, positions[{index}] - 1)") for index, name in enumerate(columns)}
     return (
         _records(files, keep, columns, encoding)
         .where("record_no > 0")
-        .selectExpr(
-            *keep,
-            "bigint(record_no) AS record_no",
-            "status",
-            "fields",
-            f"array_compact({lacks}) AS lacks",
-            *(f"IF({cell} IN ({missing}), NULL, {cell}) AS {quoted(name)}" for cell, name in zip(cells, columns)),
-        )
+        .select(*keep, F.col("record_no").cast("bigint"), "status", "fields", "positions")
+        .withColumns(cells)
     )
 
 
-def count_records(files: DataFrame, keep: Sequence[str], encoding: str = "ISO-8859-1") -> DataFrame:
+def count_records(files: DataFrame, keep: Sequence[str], encoding: str = LATIN_1) -> DataFrame:
     """One row per file, empty ones included, that accounts for each of its records."""
-    records = _records(files, keep, (), encoding)
-    counts = {
-        "n_records": "count(status)",
-        "n_too_long": f"count_if(status = '{TOO_LONG}')",
-        "n_padded": "count_if(record_no > 0 AND size(fields) < n_columns)",
-        "n_sparse": f"count_if(status = '{SPARSE}')",
-        "n_kept": f"count_if(status = '{KEPT}')",
-    }
-    return aggregate(records, [*keep, "n_columns"], counts)
+    status = F.col("status")
+    return (
+        _records(files, keep, (), encoding)
+        .groupBy(*keep, "n_columns")
+        .agg(
+            F.count(status).alias("n_records"),
+            F.count_if(status == TOO_LONG).alias("n_too_long"),
+            F.count_if(F.array_size("fields") < F.col("n_columns")).alias("n_padded"),
+            F.count_if(status == SPARSE).alias("n_sparse"),
+            F.count_if(status == KEPT).alias("n_kept"),
+        )
+    )

@@ -6,9 +6,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoalkit.functions.expressions import parse_number, quoted, text_cells
 from shoalkit.runtime import cores
 from shoalkit.sources.files import SharedPath
+from shoalkit.sources.sheets import present
 
 # What a station reports; each quantity has a lowest and a highest result per period.
 QUANTITIES = (
@@ -81,13 +84,13 @@ def file_tasks(spark: SparkSession, path: str) -> int:
 
 
 def spread_scan(df: DataFrame, path: str) -> DataFrame:
-    """Deal a table out by its first column if ``path`` stores it in too few pieces to occupy the cores.
+    """Deal a table's rows out evenly if ``path`` stores it in too few pieces to occupy the cores.
 
     A table with a file or row group for every core is never shuffled.
     """
     files, size = SharedPath(df.sparkSession, path).usage()
     tasks = file_tasks(df.sparkSession, path)
-    return df.repartition(tasks, df.columns[0]) if max(files, size / ROW_GROUP_BYTES, 1) < tasks else df
+    return df.repartition(tasks) if max(files, size / ROW_GROUP_BYTES, 1) < tasks else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -97,11 +100,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_scan(df, path) if spread else df
 
 
+def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read CSV files with one header and quoted line feeds.
+
+    Missing tokens such as ``NA`` are null, and a column whose other cells are all numbers becomes numeric.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding=encoding)
+    text = raw.withColumns({name: present(quoted(name)) for name in raw.columns})
+    kinds = (
+        text.select(text_cells(text.columns))
+        .dropna()
+        .groupBy("position")
+        .agg(
+            F.every(F.isnotnull(parse_number("value"))).alias("is_numeric"),
+            F.every(F.isnotnull(F.col("value").try_cast("bigint"))).alias("is_whole"),
+        )
+    )
+    is_whole = {text.columns[kind.position]: kind.is_whole for kind in kinds.where("is_numeric").collect()}
+    numbers = {
+        name: F.col(quoted(name)).try_cast("bigint") if whole else parse_number(name)
+        for name, whole in is_whole.items()
+    }
+    return text.withColumns(numbers)
+
+
 def read_first_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read the first of ``paths`` that exists, as CSV if its name says so and as Parquet otherwise."""
     for path in map(str, paths):
         if SharedPath(spark, path).exists():
-            if path.endswith(".csv"):
-                return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
-            return spark.read.parquet(path)
+            return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     raise FileNotFoundError(f"none of these inputs exists: {', '.join(map(str, paths))}")

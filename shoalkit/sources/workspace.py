@@ -71,9 +71,16 @@ class Workspace:
             raise FileNotFoundError(f"{self.root} holds no complete output named {name!r}")
         return folder
 
+    @contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """A fresh folder that becomes the current version of ``name`` if the block ends without an error."""
+        folder = self._folder(name, max(self._versions(name), default=0) + 1)
+        yield folder
+        SharedPath(self.spark, f"{folder}/{MARKER}").create_text("")
+
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write Parquet and return the written table."""
-        with self._new_version(name) as folder:
+        with self.new_version(name) as folder:
             df.write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
@@ -81,12 +88,12 @@ class Workspace:
         return self.spark.read.parquet(self.location(name))
 
     def write_csv(self, name: str, df: DataFrame) -> None:
-        with self._new_version(name) as folder:
+        with self.new_version(name) as folder:
             df.write.options(**CSV_OPTIONS).csv(folder)
 
     def write_json(self, name: str, report) -> None:
         """Write a small report made of mappings, sequences, dataclasses, rows and arrays."""
-        with self._new_version(name) as folder:
+        with self.new_version(name) as folder:
             SharedPath(self.spark, f"{folder}/report.json").create_text(json.dumps(plain(report), indent=1))
 
     def read_json(self, name: str):
@@ -102,9 +109,3 @@ class Workspace:
     def _newest(self, name: str) -> str | None:
         folders = (self._folder(name, version) for version in reversed(self._versions(name)))
         return next((folder for folder in folders if SharedPath(self.spark, f"{folder}/{MARKER}").exists()), None)
-
-    @contextmanager
-    def _new_version(self, name: str) -> Iterator[str]:
-        folder = self._folder(name, max(self._versions(name), default=0) + 1)
-        yield folder
-        SharedPath(self.spark, f"{folder}/{MARKER}").create_text("")

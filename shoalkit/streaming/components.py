@@ -27,8 +27,9 @@ def _stored(out: Workspace) -> tuple[int, Moments]:
     if not out.has("model"):
         return -1, Moments.empty(MEASURES)
     state = out.read_json("model")
-    moments = state["moments"]
-    return state["batch_id"], Moments(moments["columns"], moments["count"], np.array(moments["mean"]), np.array(moments["scatter"]))
+    saved = state["moments"]
+    moments = Moments(saved["columns"], saved["count"], np.array(saved["mean"]), np.array(saved["scatter"]))
+    return state["batch_id"], moments
 
 
 def update_model(out: Workspace, readings: DataFrame, batch_id: int) -> None:
@@ -49,7 +50,8 @@ def _arrivals(spark: SparkSession, data_dir: str, out: Workspace) -> DataFrame:
             out.write_table("backlog", readings.repartition(MIN_BATCHES * file_tasks(spark, path), "row_id"))
         path = out.location("backlog")
     files = sum(not name.startswith(("_", ".")) for name in SharedPath(spark, path).children())
-    return stream_files(spark, path, SCHEMAS["station_readings"], min(math.ceil(files / MIN_BATCHES) or 1, FILES_PER_BATCH))
+    files_per_batch = min(math.ceil(files / MIN_BATCHES) or 1, FILES_PER_BATCH)
+    return stream_files(spark, path, SCHEMAS["station_readings"], files_per_batch)
 
 
 @job
@@ -64,9 +66,9 @@ def incremental_pca(spark: SparkSession, data_dir: str, out_dir: str | None = No
     _, moments = _stored(out)
     principal = PrincipalAxes(moments.standardized())
     rows = [
-        (at + 1, name, moments.count, mean, deviation, loading, principal.shares[at])
-        for at in range(COMPONENT_COUNT if moments.count >= 2 else 0)
-        for name, mean, deviation, loading in zip(MEASURES, moments.mean, moments.deviation, principal.axes[at])
+        (axis + 1, name, moments.count, mean, deviation, loading, principal.shares[axis])
+        for axis in range(COMPONENT_COUNT if moments.count >= 2 else 0)
+        for name, mean, deviation, loading in zip(MEASURES, moments.mean, moments.deviation, principal.axes[axis])
     ]
     schema = (
         "component_no int, measure string, n_readings bigint, mean_value double, std_dev double, "

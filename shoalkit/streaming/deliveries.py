@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import aggregate, assign
+from shoalkit.functions.text import parse_code
 from shoalkit.jobs import job
 from shoalkit.operators.cleaning import coerce_numeric
 from shoalkit.operators.joins import lookup_join
-from shoalkit.plans.deliveries import STATION_CODE
 from shoalkit.runtime import Scratch
 from shoalkit.sources import sheets
 from shoalkit.sources.tables import MEASURES, SHEET_COLUMNS
@@ -19,7 +19,7 @@ _ORIGIN = ["file_name", "record_no", "file_id"]
 
 
 def _newest_versions(files: DataFrame) -> DataFrame:
-    return aggregate(files, ["file_name"], {"version": "max(struct(exported_at, file_id))"})
+    return files.groupBy("file_name").agg(F.max(F.struct("exported_at", "file_id")).alias("version"))
 
 
 def _parse(files: DataFrame) -> DataFrame:
@@ -27,12 +27,12 @@ def _parse(files: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    kept = records.where(f"status = '{sheets.KEPT}'").select(*_ORIGIN, *SHEET_COLUMNS)
-    return coerce_numeric(assign(kept, {"stn_code": STATION_CODE}), MEASURES)
+    kept = records.where(F.col("status") == sheets.KEPT).select(*_ORIGIN, *SHEET_COLUMNS)
+    return coerce_numeric(kept.withColumn("stn_code", parse_code("stn_code")), MEASURES)
 
 
 def _refused(records: DataFrame) -> DataFrame:
-    return records.where(f"status != '{sheets.KEPT}'").selectExpr(*_ORIGIN, "status AS reason", "fields")
+    return records.where(F.col("status") != sheets.KEPT).select(*_ORIGIN, F.col("status").alias("reason"), "fields")
 
 
 @job

@@ -10,7 +10,7 @@ from shoalkit.operators.clustering import dbscan, hdbscan, spectral
 from shoalkit.operators.clustering.kmeans import fit_kmeans
 from shoalkit.operators.clustering.ward import fit_ward
 from shoalkit.operators.moments import Moments, pairwise_correlation
-from shoalkit.operators.neighbors import components, search, tiling
+from shoalkit.operators.neighbours import components, search, tiling
 from shoalkit.operators.points import Points, as_points
 from shoalkit.operators.ranking import number_rows, with_adjacent
 from shoalkit.operators.validity import centroid, silhouette
@@ -23,7 +23,9 @@ from tests.helpers import frame, point_table
 def low_limits(monkeypatch):
     for module, name, value in [
         (tiling, "TILE_ROWS", 50),
+        (tiling, "MAX_TILE_ROWS", 50),
         (tiling, "MAX_DEPTH", 3),
+        (tiling, "LEVELS_AT_ONCE", 1),
         (joins, "BROADCAST_ROWS", 0),
         (dbscan, "SEAM_PASS_SITES", 0),
         (blocks, "MERGE_FAN_IN", 2),

@@ -14,9 +14,9 @@ from shoalkit.operators.clustering.kmeans import fit_kmeans
 from shoalkit.operators.clustering.mixture import fit_mixtures
 from shoalkit.operators.clustering.som import fit_map
 from shoalkit.operators.clustering.ward import fit_ward
-from shoalkit.operators.neighbors.k_distance import eps_at_knee
-from shoalkit.operators.neighbors.kdtree import BlockIndex
-from shoalkit.operators.neighbors.search import knn_join, radius_join
+from shoalkit.operators.neighbours.k_distance import eps_at_knee
+from shoalkit.operators.neighbours.kdtree import BlockIndex
+from shoalkit.operators.neighbours.search import knn_join, radius_join
 from shoalkit.operators.points import Points
 from shoalkit.operators.quantiles import OrderStatistics
 from shoalkit.operators.reduction.kernel import fit_kernel_pca
