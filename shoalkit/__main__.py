@@ -13,6 +13,12 @@ from shoalkit.jobs import all_jobs
 from shoalkit.runtime import log
 from shoalkit.sources.workspace import Workspace
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": False,
+    # Recording the Python line behind every column operator takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
@@ -30,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"shoalkit {options.job}").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName(f"shoalkit {options.job}").config(map=SESSION_SETTINGS).getOrCreate()
     job = jobs[options.job]
     writes = "out_dir" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, **({"out_dir": options.out} if writes else {}))

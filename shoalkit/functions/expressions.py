@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 # A decimal number with an optional exponent, between optional spaces. Possessive quantifiers keep the
 # match linear on long cells.
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-# A formula with more terms than this outgrows what the JVM compiles, and runs faster as a matrix product.
-UNROLLED_TERMS = 80
 
 
 def quoted(name: str) -> str:
@@ -105,25 +103,26 @@ def clamp(name: str, low: float, high: float) -> Column:
     return F.expr(f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END")
 
 
-def _offsets(columns: Sequence[str], centre: Iterable[float]) -> list[str]:
-    pairs = zip(map(quoted, columns), centre, strict=True)
-    return [f"({column} - {double(middle)})" if middle else f"double({column})" for column, middle in pairs]
-
-
 def rescale(name: str, centre: float, divisor: float) -> Column:
     """A column's offset from ``centre``, in units of ``divisor``."""
     return F.expr(f"({quoted(name)} - {double(centre)}) / {double(divisor)}")
 
 
+def offset(name: str, centre: float) -> Column:
+    """A column's offset from ``centre``, with NaN for null. That spares the code built on it all null checks."""
+    return F.expr(f"coalesce({quoted(name)} - {double(centre)}, double('nan'))")
+
+
 def squared_distance(columns: Sequence[str], centre: Iterable[float]) -> Column:
     """Squared Euclidean distance to a fixed point."""
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in _offsets(columns, centre)))
+    gaps = (f"({quoted(name)} - {double(middle)})" for name, middle in zip(columns, centre, strict=True))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def along_axis(columns: Sequence[str], centre: Iterable[float], axis: Iterable[float]) -> Column:
-    """The dot product of a fixed ``axis`` with the offset from ``centre``."""
-    terms = zip(_offsets(columns, centre), axis, strict=True)
-    return F.expr(" + ".join(f"{offset} * {double(weight)}" for offset, weight in terms))
+def weighted_sum(columns: Sequence[str], weights: Iterable[float]) -> Column:
+    """The dot product of the columns with fixed ``weights``."""
+    terms = (f"{quoted(name)} * {double(weight)}" for name, weight in zip(columns, weights, strict=True))
+    return F.expr(" + ".join(terms))
 
 
 def exact_mean(name: str) -> Column:

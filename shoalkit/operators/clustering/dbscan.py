@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.arrays import chunks, join_sets, positions
+from shoalkit.functions.arrays import join_sets, order_within, positions, ranges, run_starts
 from shoalkit.functions.blocks import Block, map_blocks, map_groups, sort_by, take, to_block
 from shoalkit.functions.expressions import constants, unrolled
 from shoalkit.operators.neighbours.components import connected_components, relabel
@@ -32,6 +32,8 @@ from shoalkit.runtime import Scratch, materialize
 _NONE = np.iinfo(np.int64).max
 # With more sites than this, adjacent tiles are joined along their seams first, so that few cores travel far.
 SEAM_PASS_SITES = 50_000
+LARGE_SET = 16
+GROUPS_PER_BATCH = 32
 
 
 class Setting(NamedTuple):
@@ -55,30 +57,46 @@ class _Linker:
     """Finds the links that the known ones have missed among the points of one task."""
 
     def __init__(self, x: np.ndarray):
-        self.x, self.leaves = x, BlockIndex(x).leaves
-        self.low = np.array([x[leaf].min(axis=0) for leaf in self.leaves])
-        self.high = np.array([x[leaf].max(axis=0) for leaf in self.leaves])
+        self.x, self.leaf = x, np.empty(len(x), dtype=np.int64)
+        for number, members in enumerate(BlockIndex(x).leaves):
+            self.leaf[members] = number
 
     def complete(self, roots: np.ndarray, is_core: np.ndarray, eps: float) -> np.ndarray:
         """Merge all sets that have cores within ``eps`` of each other. The largest set need not search."""
-        largest, limit = np.bincount(roots[is_core], minlength=1).argmax(), eps * eps * (1 + SAFETY)
-        for leaf in self.leaves:
-            asking = leaf[is_core[leaf] & (roots[leaf] != roots[largest])]
-            if not len(asking):
-                continue
-            box = self.x[asking].min(axis=0), self.x[asking].max(axis=0)
-            in_reach = np.flatnonzero(box_gap(self.low, self.high, *box) <= limit)
-            near = np.concatenate([self.leaves[index] for index in in_reach])
-            for part in chunks(len(near), 2048):
-                others = near[part][is_core[near[part]]]
-                if (roots[asking] == roots[asking[0]]).all():
-                    others = others[roots[others] != roots[asking[0]]]
-                others = others[box_gap(self.x[others], self.x[others], *box) <= limit]
-                if len(others):
-                    i, j, _ = close_pairs(self.x[asking], self.x[others], eps, roots[asking, None] != roots[others])
-                    roots = join_sets(roots, asking[i], others[j])
+        set_sizes = np.bincount(roots[is_core], minlength=len(roots))
+        if np.count_nonzero(set_sizes) < 2:
+            return roots
+        largest, limit = set_sizes.argmax(), eps * eps * (1 + SAFETY)
+        # Within a leaf, each large set's cores form a group, and the cores of all small sets a mixed one.
+        owner = np.where(set_sizes[roots] >= LARGE_SET, roots, -1)
+        cores = np.flatnonzero(is_core)
+        cores = cores[order_within(self.leaf[cores], owner[cores])]
+        starts = run_starts(self.leaf[cores], owner[cores])
+        sizes, owner = np.diff(starts, append=len(cores)), owner[cores[starts]]
+        low, high = np.minimum.reduceat(self.x[cores], starts), np.maximum.reduceat(self.x[cores], starts)
+
+        for group in np.flatnonzero(owner != largest):
+            asking = cores[starts[group] :][: sizes[group]]
+            gaps = box_gap(low, high, low[group], high[group])
+            # Near groups go first, as a link to them can spare the rest.
+            pending = np.argsort(gaps)[: np.count_nonzero(gaps <= limit)]
+            while len(pending) and len(asking := asking[roots[asking] != roots[largest]]):
+                if np.ptp(roots[asking]) == 0:
+                    pending = pending[(owner[pending] < 0) | (roots[owner[pending]] != roots[asking[0]])]
+                batch, pending = pending[:GROUPS_PER_BATCH], pending[GROUPS_PER_BATCH:]
+                roots = self._link(roots, asking, cores[ranges(starts[batch], sizes[batch])], eps)
         return roots
 
+    def _link(self, roots: np.ndarray, asking: np.ndarray, others: np.ndarray, eps: float) -> np.ndarray:
+        """Merge the sets of all pairs within ``eps``."""
+        own, far = self.x[asking], self.x[others]
+        in_reach = box_gap(far, far, own.min(axis=0), own.max(axis=0)) <= eps * eps * (1 + SAFETY)
+        if not in_reach.any():
+            return roots
+        others = others[in_reach]
+        i, j, _ = close_pairs(own, far[in_reach], eps, roots[asking, None] != roots[others])
+        return join_sets(roots, asking[i], others[j])
+
 
 def _connect_in_tiles(hoods: Neighbourhoods, settings: Sequence[Setting]) -> DataFrame:
     """Label each core by the smallest id that it is connected to inside its tile."""

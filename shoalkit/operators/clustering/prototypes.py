@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import squared_distances, sum_by
 from shoalkit.functions.blocks import Block, vector_function
-from shoalkit.functions.expressions import UNROLLED_TERMS, pick, quoted, squared_distance, vector
+from shoalkit.functions.expressions import pick, quoted, squared_distance, vector
 from shoalkit.models import Model
 from shoalkit.operators.neighbours.kdtree import BlockIndex
 from shoalkit.operators.points import SEED, Points
 
 # With more prototypes than this, a search tree is faster than comparing against all of them.
 DIRECT_SEARCH = 256
+# Distances with more terms than this in all outgrow what the JVM compiles, and run faster in NumPy.
+UNROLLED_TERMS = 80
 
 
 def nearest_finder(centres: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:

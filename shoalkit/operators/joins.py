@@ -38,6 +38,9 @@ def lookup_join(
     is_hot = fingerprint.isin(hot_keys)
     salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(quoted(spread_by)), salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    if lookup_rows is not None:
+        # Spark underestimates the size of array columns, and might broadcast a side that is known to be large.
+        repeated = repeated.hint("merge")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

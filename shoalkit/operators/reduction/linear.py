@@ -9,14 +9,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shoalkit.functions.blocks import vector_function
-from shoalkit.functions.expressions import UNROLLED_TERMS, along_axis, elements, vector
+from shoalkit.functions.expressions import elements, offset, vector, weighted_sum
 from shoalkit.models import Model
 from shoalkit.operators.moments import Moments
 
+# A projection with more terms than this outgrows what the JVM compiles, and runs faster as a matrix product.
+UNROLLED_TERMS = 170
+
 
 @dataclass
 class Projection(Model):
-    """Adds ``<prefix>1``, ``<prefix>2`` and so on: the offset from ``centre`` along each row of ``axes``."""
+    """Adds ``<prefix>1``, ``<prefix>2`` and so on: the offset from ``centre`` along each row of ``axes``.
+
+    A row with a missing cell scores NaN.
+    """
 
     columns: list[str]
     centre: np.ndarray
@@ -28,12 +34,15 @@ class Projection(Model):
         return [f"{self.prefix}{number}" for number in range(1, len(self.axes) + 1)]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        columns, centre, axes = self.columns, self.centre, self.axes
+        offsets = [f"_offset_{position}" for position in range(len(self.columns))]
+        df, axes = df.withColumns(dict(zip(offsets, map(offset, self.columns, self.centre)))), self.axes
         if axes.size <= UNROLLED_TERMS:
-            return df.withColumns({name: along_axis(columns, centre, axis) for name, axis in zip(self.outputs, axes)})
+            scores = {name: weighted_sum(offsets, axis) for name, axis in zip(self.outputs, axes)}
+            return df.withColumns(scores).drop(*offsets)
         # Unlike a BLAS product, einsum gives equal rows exactly equal scores wherever they lie in a batch.
-        scores = vector_function(lambda x: np.einsum("ij,kj->ik", x - centre, axes), "array<double>", vector(columns))
-        return df.withColumn("_scores", scores).withColumns(elements("_scores", self.outputs)).drop("_scores")
+        product = vector_function(lambda x: np.einsum("ij,kj->ik", x, axes), "array<double>", vector(offsets))
+        scored = df.withColumn("_scores", product).withColumns(elements("_scores", self.outputs))
+        return scored.drop("_scores", *offsets)
 
 
 def oriented(axes: np.ndarray) -> np.ndarray:

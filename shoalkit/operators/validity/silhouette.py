@@ -26,7 +26,8 @@ from shoalkit.operators.points import SEED, first_by_priority
 from shoalkit.operators.validity.clusters import cluster_moments, compare_blocks
 from shoalkit.runtime import Scratch, cores, materialize, spread
 
-PROBES = 2048
+# An estimate starts with this many probes. A labeling of at most twice as many rows is measured whole.
+PROBES = 1024
 TARGET_ERROR = 0.002
 # Up to this many clusters are sent to the tasks. With more, the estimate scans their table instead, and the
 # exact score takes them in several passes.
@@ -245,7 +246,9 @@ def estimate_silhouettes(
             return fold(moments, summarize, merge) if known is None else summarize(known)
 
         estimates = [Estimate(*sizes.get(labeling, ())) for labeling in range(labelings)]
-        wanted = {labeling: PROBES for labeling, estimate in enumerate(estimates) if estimate.n_clusters >= 2}
+        wanted = {
+            labeling: PROBES if count > 2 * PROBES else count for labeling, (count, k) in sizes.items() if k >= 2
+        }
         while wanted:
             # The offset keeps the probes independent of the rows that seeded the models.
             totals, probes = zip(*_draw_probes(labelled, wanted, stand_ins, seed + 1000))

@@ -70,6 +70,14 @@ SCHEMAS = {
     "saved_labels": "point_id bigint, model_name string, cluster_no int",
 }
 
+# The tables in which no two rows share an id.
+UNIQUE_IDS = {
+    "station_readings": "row_id",
+    "station_files": "file_id",
+    "station_components": "point_id",
+    "water_samples": "sample_id",
+}
+
 MIN_TASK_BYTES = 256 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -83,21 +91,24 @@ def file_tasks(spark: SparkSession, path: str) -> int:
     return max(1, min(cores(spark), math.ceil(SharedPath(spark, path).usage()[1] / MIN_TASK_BYTES)))
 
 
-def spread_scan(df: DataFrame, path: str) -> DataFrame:
-    """Deal a table's rows out evenly if ``path`` stores it in too few pieces to occupy the cores.
+def spread_scan(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out the rows ``df`` of a table if it is stored in too few pieces to occupy the cores.
 
     A table with a file or row group for every core is never shuffled.
     """
+    path = table_path(data_dir, name)
     files, size = SharedPath(df.sparkSession, path).usage()
     tasks = file_tasks(df.sparkSession, path)
-    return df.repartition(tasks) if max(files, size / ROW_GROUP_BYTES, 1) < tasks else df
+    if max(files, size / ROW_GROUP_BYTES, 1) >= tasks:
+        return df
+    # Hashing spares the sort that dealing in turn needs, but only a unique id is sure to spread evenly.
+    return df.repartition(tasks, UNIQUE_IDS[name]) if name in UNIQUE_IDS else df.repartition(tasks)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``. Callers that do heavy work per row ask to ``spread`` it."""
-    path = table_path(data_dir, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_scan(df, path) if spread else df
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_scan(df, data_dir, name) if spread else df
 
 
 def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -86,9 +86,11 @@ def _requests(random: np.random.Generator) -> dict:
         f"{body()[:-1]},{tail}}}"
         for tail in ('"Min pH":"x"', '"Min pH":7', '"a":NaN', '"a":01', '"a":"\t"', "", '"Max BOD":1e999', '"a":/**/1')
     ]
-    bodies += ['{"Min pH":null,' + body()[1:], body().replace("Min pH", "Min p\\u0048"), body().replace("Min pH", "min ph")]
+    bodies += ['{"Min pH":null,' + body()[1:]]
+    bodies += [body().replace("Min pH", key) for key in ("Min p\\u0048", "min ph")]
     bodies += [body({"Max BOD": value}) for value in [*ODD_CELLS, *ODD_NUMBERS, True, [1], {"a": 1}, 10**25]]
-    bodies += [body({"Max Fecal Coliform": "x", "Max Temperature": None}), body({"Temperature_Range": 99, "note": "é" * 5000})]
+    bodies += [body({"Max Fecal Coliform": "x", "Max Temperature": None})]
+    bodies += [body({"Temperature_Range": 99, "note": "é" * 5000})]
     bodies += [body({"inner": {"Min BOD": 1}}, without=("Min pH", "Min BOD")), *(body() for _ in range(10))]
     rows = [*range(len(bodies)), *[len(bodies) - 1] * 30, 0, 5]
     return {
@@ -175,7 +177,10 @@ def write_awkward_tables(folder: Path) -> None:
         },
         "water_samples": {
             "sample_id": _ids(len(x)),
-            **{name: pa.array(values, mask=np.arange(len(x)) == at + 20) for at, (name, values) in enumerate(zip(SAMPLE_MEASURES, samples.T))},
+            **{
+                name: pa.array(samples[:, axis], mask=np.arange(len(x)) == axis + 20)
+                for axis, name in enumerate(SAMPLE_MEASURES)
+            },
             "potability": pa.array(_pick(random, [0, 0, 0, 0, 1, 1, None], len(x)), pa.int32()),
         },
     }

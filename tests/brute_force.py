@@ -77,7 +77,8 @@ def sheet_records(content: bytes, columns) -> list[tuple[int, str, dict]]:
         fields = [None if field in MISSING else field for field in row] + [None] * len(header)
         present = sum(field is not None for field in fields)
         status = "too_long" if len(row) > len(header) else "sparse" if present < 5 else "kept"
-        found.append((record_no, status, {name: fields[keys.index(key(name))] for name in columns if key(name) in keys}))
+        cells = {name: fields[keys.index(key(name))] for name in columns if key(name) in keys}
+        found.append((record_no, status, cells))
     return found
 
 
@@ -352,7 +353,8 @@ def isolation_scores(x: np.ndarray, trees: int) -> np.ndarray:
 
 def kraskov(first: np.ndarray, second: np.ndarray, seed: int, k: int = 3) -> float:
     random = np.random.default_rng(seed)
-    apart = [gaps((values / values.std() + 1e-10 * random.normal(size=len(values)))[:, None]) for values in (first, second)]
+    jittered = (values / values.std() + 1e-10 * random.normal(size=len(values)) for values in (first, second))
+    apart = [gaps(values[:, None]) for values in jittered]
     radius = np.sort(np.maximum(*apart), axis=1)[:, k, None]
     digamma = np.append(np.nan, np.cumsum([-np.euler_gamma, *(1 / np.arange(1, len(first)))]))
     return max(0, digamma[k] + digamma[len(first)] - sum(digamma[(side < radius).sum(axis=1)].mean() for side in apart))

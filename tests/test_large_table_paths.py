@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalkit.functions import blocks
-from shoalkit.operators import encoding, joins
+from shoalkit.operators import encoding, joins, ranking
 from shoalkit.operators.clustering import dbscan, hdbscan, spectral
 from shoalkit.operators.clustering.kmeans import fit_kmeans
 from shoalkit.operators.clustering.ward import fit_ward
 from shoalkit.operators.moments import Moments, pairwise_correlation
 from shoalkit.operators.neighbours import components, search, tiling
-from shoalkit.operators.points import Points, as_points
+from shoalkit.operators.points import Points, as_points, draw_rows
 from shoalkit.operators.ranking import number_rows, with_adjacent
 from shoalkit.operators.validity import centroid, silhouette
 from shoalkit.runtime import Scratch, small_table
@@ -29,6 +29,7 @@ def low_limits(monkeypatch):
         (joins, "BROADCAST_ROWS", 0),
         (dbscan, "SEAM_PASS_SITES", 0),
         (blocks, "MERGE_FAN_IN", 2),
+        (ranking, "WINDOW_ROWS", 0),
     ]:
         monkeypatch.setattr(module, name, value)
 
@@ -56,13 +57,51 @@ def _labelled(spark, x, *labelings):
 def test_a_pile_is_shared_among_tiles(spark, x):
     points = as_points(*point_table(spark, x))
     sizes = tiling.Tiling(points, len(x)).place(points).groupBy("tile").count().collect()
-    assert sum(size for _, size in sizes) == len(x) and max(size for _, size in sizes) <= 2 * tiling.TILE_ROWS
+    assert sum(size for _, size in sizes) == len(x)
+    assert max(size for _, size in sizes) <= 2 * tiling.TILE_ROWS
+
+
+def test_cuts_in_two_levels_give_even_cells(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "MAX_DEPTH", 20)
+    monkeypatch.setattr(tiling, "LEVELS_AT_ONCE", 4)
+    x = np.random.default_rng(0).lognormal(size=(25_000, 3))
+    tiles = tiling.Tiling(as_points(*point_table(spark, x)), len(x))
+    assert tiles.size == tiles.tree.cells == 512
+    assert np.bincount(tiles.tree.locate(x)).max() <= 1.5 * tiling.TILE_ROWS
+
+
+def test_drawn_rows_do_not_depend_on_the_partitions(spark, x):
+    first, second = (draw_rows(as_points(*point_table(spark, x, parts)), len(x), 40)["id"] for parts in (1, 5))
+    assert first.tolist() == second.tolist()
+    assert len(set(first)) == 40
+    assert len(draw_rows(as_points(*point_table(spark, x)), len(x), 10_000)["id"]) == len(x)
 
 
 def test_knn_join(spark, x):
     order, distance = brute.neighbours(x, 7)
     result = frame(search.knn_join(*point_table(spark, x), k=7), "key", "place")
-    assert result.neighbour_id.tolist() == order.ravel().tolist() and result.distance.tolist() == distance.ravel().tolist()
+    assert result.neighbour_id.tolist() == order.ravel().tolist()
+    assert result.distance.tolist() == distance.ravel().tolist()
+
+
+def test_tiles_may_share_a_partition(spark, x, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_PARTITIONS", 3)
+    result = frame(search.knn_join(*point_table(spark, x), k=4), "key", "place")
+    assert result.neighbour_id.tolist() == brute.neighbours(x, 4)[0].ravel().tolist()
+
+
+def test_lost_cache_blocks_are_recomputed(spark, x):
+    def lose_all_cached_blocks():
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+
+    with search.Neighbourhoods(*point_table(spark, x), k=5) as hoods, Points(*point_table(spark, x)) as points:
+        lose_all_cached_blocks()
+        clusters = dbscan.DensityClusters(hoods, [(0.6, 5)])
+        lose_all_cached_blocks()
+        labels = frame(clusters.labelled(), "id").labels.str[0]
+        np.testing.assert_allclose(points.moments().mean, x.mean(axis=0))
+    assert labels.tolist() == brute.dbscan(brute.gaps(x), 0.6, 5)[0].tolist()
 
 
 def test_radius_join(spark, x):
@@ -77,7 +116,8 @@ def test_dbscan_at_many_settings(spark, x, monkeypatch):
         result = frame(dbscan.DensityClusters(hoods, settings).labelled(), "id")
     for run, setting in enumerate(settings):
         labels, core = brute.dbscan(brute.gaps(x), *setting)
-        assert result.labels.str[run].tolist() == labels.tolist() and result.is_core.str[run].tolist() == core.tolist()
+        assert result.labels.str[run].tolist() == labels.tolist()
+        assert result.is_core.str[run].tolist() == core.tolist()
 
 
 def test_connected_components_of_a_long_chain_and_a_hub(spark, monkeypatch):
@@ -85,7 +125,8 @@ def test_connected_components_of_a_long_chain_and_a_hub(spark, monkeypatch):
     chain = np.random.default_rng(0).permutation(150)
     edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(1, 999, leaf) for leaf in range(5, 300)] + [(1, 1, 2)]
     with Scratch() as scratch:
-        found = components.connected_components(small_table(spark, edges, "run int, a bigint, b bigint"), scratch).collect()
+        graph = small_table(spark, edges, "run int, a bigint, b bigint")
+        found = components.connected_components(graph, scratch).collect()
     expected = [(0, node, 0) for node in range(1, 150)] + [(1, 2, 1)] + [(1, node, 5) for node in (*range(6, 300), 999)]
     assert sorted(found) == expected
 
@@ -141,7 +182,9 @@ def test_silhouette_estimates_are_within_their_errors(spark, monkeypatch, known_
         assert found.value == pytest.approx(brute.silhouettes(x, labels).mean(), abs=4 * found.std_error + 1e-9)
 
 
-def test_pairwise_scores_across_blocks(spark, x, monkeypatch):
+@pytest.mark.parametrize("known_clusters", [100_000, 5])
+def test_pairwise_scores_across_blocks(spark, x, monkeypatch, known_clusters):
+    monkeypatch.setattr(silhouette, "MAX_KNOWN_CLUSTERS", known_clusters)
     monkeypatch.setattr(silhouette, "EXACT_BLOCK_ROWS", 160)
     monkeypatch.setattr(centroid, "CLUSTERS_PER_BLOCK", 8)
     labels = np.floor(np.abs(x[:, 0]))
@@ -157,14 +200,16 @@ def test_moments_keep_their_precision_far_from_zero(spark, x):
     moments = Moments.of(table, columns)
     np.testing.assert_allclose(moments.scatter[:3, :3] / len(x), np.cov(x.T, bias=True), rtol=1e-6)
     np.testing.assert_allclose(pairwise_correlation(table, columns)[1], moments.correlation(), atol=1e-7)
-    assert moments.mean[3] == 0.1 and not moments.scatter[3].any()
+    assert moments.mean[3] == 0.1
+    assert not moments.scatter[3].any()
 
 
 def test_a_hot_key_is_spread_over_the_partitions(spark):
     facts = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 7, IF(id % 50 = 1, NULL, id)) AS key")
     lookup = spark.range(20_000).selectExpr("id AS key", "id * 2 AS twice")
     joined = joins.lookup_join(facts, lookup.hint("merge"), ["key"], "id", "left")
-    assert sorted(joined.select("id", "twice").collect()) == sorted(facts.join(lookup, "key", "left").select("id", "twice").collect())
+    plain = facts.join(lookup, "key", "left")
+    assert sorted(joined.select("id", "twice").collect()) == sorted(plain.select("id", "twice").collect())
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 7000
@@ -181,9 +226,12 @@ def test_many_levels_are_encoded_without_a_broadcast(spark):
 def test_places_and_adjacent_values_across_partitions(spark):
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
-        numbered = number_rows(spark.range(1000).selectExpr("id", "id < 900 AS early"), [F.desc("id")], "place", ["early"])
+        table = spark.range(1000).selectExpr("id", "id < 900 AS early")
+        numbered = number_rows(table, [F.desc("id")], "place", ["early"])
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert numbered.where("place = IF(early, 900, 1000) - id").count() == 1000
     rows = frame(with_adjacent(numbered.where("early"), "place", "id", span=7), "place")
-    assert rows.previous.equals(rows.id.shift(1)) and rows.following.equals(rows.id.shift(-1)) and len(rows) == 900
+    assert rows.previous.equals(rows.id.shift(1))
+    assert rows.following.equals(rows.id.shift(-1))
+    assert len(rows) == 900

@@ -71,7 +71,8 @@ def test_writing_one_fuzzy_model_again_leaves_the_other(spark, tiny, out):
     untouched = out.location("fuzzy_k2")
     labelling.fuzzy_predict(spark, tiny, out.root, models=["fuzzy_k3"])
     written = out.read_table("fuzzy_k3")
-    assert out.location("fuzzy_k2") == untouched and written.count() == len(first) / 2
+    assert out.location("fuzzy_k2") == untouched
+    assert written.count() == len(first) / 2
     added = ["cluster_no", "certainty", "membership_0", "membership_1", "membership_2"]
     assert written.columns == [*load(tiny, "station_components").columns, *added]
 
@@ -82,9 +83,11 @@ def test_exact_silhouettes(spark, data):
     for name, labels in _saved_labels(data).items():
         rows, used = result[result.model_name == name], labels[labels >= 0]
         numbers, sizes = np.unique(used, return_counts=True)
-        assert rows.cluster_no.tolist() == numbers.tolist() and rows.n_points.tolist() == sizes.tolist()
+        assert rows.cluster_no.tolist() == numbers.tolist()
+        assert rows.n_points.tolist() == sizes.tolist()
         scores = brute.silhouettes(x, labels) if len(numbers) > 1 else np.full(len(used), np.nan)
-        np.testing.assert_allclose(rows.cluster_silhouette, [scores[used == number].mean() for number in numbers], atol=1e-9)
+        by_cluster = [scores[used == number].mean() for number in numbers]
+        np.testing.assert_allclose(rows.cluster_silhouette, by_cluster, atol=1e-9)
         np.testing.assert_allclose(rows.model_silhouette, scores.sum() / max(len(scores), 1), atol=1e-9)
 
 

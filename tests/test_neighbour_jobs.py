@@ -23,7 +23,8 @@ def test_knn_join_approx(spark, data):
     result = frame(neighbours.knn_join_approx(spark, data), "row_id", "place")
     found = np.searchsorted(ids, result.neighbour_id).reshape(len(x), 15)
     distance = result.distance.to_numpy().reshape(len(x), 15)
-    assert (found[:, 0] == np.arange(len(x))).all() and (np.diff(np.sort(found)) > 0).all()
+    assert (found[:, 0] == np.arange(len(x))).all()
+    assert (np.diff(np.sort(found)) > 0).all()
     assert (np.diff(distance) >= 0).all()
     np.testing.assert_allclose(distance, np.linalg.norm(x[:, None] - x[found], axis=2), atol=1e-9)
     fifteenth = np.sort(brute.gaps(x[::7], x), axis=1)[:, 14, None]
@@ -35,9 +36,11 @@ def test_radius_join(spark, data):
     first, second = np.nonzero(brute.gaps(x) <= 0.2)
     pairs = neighbours.radius_join(spark, data)
     result = frame(pairs, "point_id", "neighbour_id")
-    assert result.point_id.tolist() == ids[first].tolist() and result.neighbour_id.tolist() == ids[second].tolist()
+    assert result.point_id.tolist() == ids[first].tolist()
+    assert result.neighbour_id.tolist() == ids[second].tolist()
     np.testing.assert_allclose(result.distance, brute.gaps(x)[first, second], rtol=1e-12)
-    assert "Cartesian" not in physical_plan(pairs) and "NestedLoop" not in physical_plan(pairs)
+    assert "Cartesian" not in physical_plan(pairs)
+    assert "NestedLoop" not in physical_plan(pairs)
 
 
 def test_k_distance_curve(spark, data):
@@ -60,7 +63,8 @@ def test_radii_read_from_the_curves(spark, small):
 def test_dbscan_labels(spark, data):
     labels, core = brute.dbscan(brute.gaps(coordinates(data)[1]), 0.5, 5)
     result = frame(clusters.dbscan_labels(spark, data), "point_id")
-    assert result.cluster_no.tolist() == labels.tolist() and result.is_core.tolist() == core.tolist()
+    assert result.cluster_no.tolist() == labels.tolist()
+    assert result.is_core.tolist() == core.tolist()
 
 
 def test_dbscan_eps_sweep(spark, small):
@@ -69,7 +73,8 @@ def test_dbscan_eps_sweep(spark, small):
     for row in result.itertuples():
         labels, core = brute.dbscan(distance, row.eps_step / 10, 5)
         assert (row.n_core, row.n_clusters, row.n_noise) == (core.sum(), labels.max() + 1, (labels < 0).sum())
-    assert len(result) == 20 and result.index[result.selected].tolist() == [(result.n_clusters - 3).abs().idxmin()]
+    assert len(result) == 20
+    assert result.index[result.selected].tolist() == [(result.n_clusters - 3).abs().idxmin()]
 
 
 def test_hdbscan_scores(spark, data):
@@ -84,7 +89,8 @@ def test_hdbscan_for_k(spark, tiny):
     _, x = coordinates(tiny)
     result = frame(tuning.hdbscan_for_k(spark, tiny), "min_cluster_size", "min_samples")
     expected = [brute.hdbscan(x, row.min_cluster_size, row.min_samples)[0].max() + 1 for row in result.itertuples()]
-    assert len(result) == 305 and (result.n_clusters == expected).mean() >= 0.98
+    assert len(result) == 305
+    assert (result.n_clusters == expected).mean() >= 0.98
     assert result.index[result.selected].tolist() == [(result.n_clusters - 3).abs().idxmin()]
 
 
@@ -104,14 +110,18 @@ def test_tune_dbscan(spark, small, out):
         if row.eligible:
             assert row.silhouette == pytest.approx(brute.silhouettes(x, labels).mean(), abs=0.01)
         if row.selected:
-            assert frame(ModelStore(out).load("dbscan", "tuned").labelled, "sample_id").cluster_no.tolist() == labels.tolist()
-    assert len(result) == 40 and result.index[result.selected].tolist() == [result.score.idxmax()]
+            saved = ModelStore(out).load("dbscan", "tuned")
+            assert frame(saved.labelled, "sample_id").cluster_no.tolist() == labels.tolist()
+    assert len(result) == 40
+    assert result.index[result.selected].tolist() == [result.score.idxmax()]
 
 
 def test_tune_dbscan_saves_nothing_without_a_winner(spark, awkward, tmp_path, out, caplog):
-    load(awkward, "water_samples").head(4).astype({"potability": "Int32"}).to_parquet(tmp_path / "water_samples.parquet")
+    few = load(awkward, "water_samples").head(4).astype({"potability": "Int32"})
+    few.to_parquet(tmp_path / "water_samples.parquet")
     assert not any(row.selected for row in laboratory.tune_dbscan(spark, str(tmp_path), out.root).collect())
-    assert out.names() == [] and "nothing was saved" in caplog.text
+    assert out.names() == []
+    assert "nothing was saved" in caplog.text
 
 
 def test_cluster_report(spark, data, out):

@@ -46,7 +46,8 @@ def _values(table) -> list:
 def test_capping(spark):
     table = _cells(spark, 1, 2, 3, 4, 100, None)
     capper = cleaning.fence_capper(OrderStatistics(table, table.columns).quartiles())
-    assert capper.bounds == {"a b.c": (-1, 7)} and _values(capper.transform(table)) == [1, 2, 3, 4, 7, None]
+    assert capper.bounds == {"a b.c": (-1, 7)}
+    assert _values(capper.transform(table)) == [1, 2, 3, 4, 7, None]
     flags = _cells(spark, 0, 0, 0, None, 1)
     assert _values(cleaning.fill_and_cap(flags, flags.columns)[0]) == [0, 0, 0, 0, 1]
     assert _values(cleaning.fill_and_cap(flags, flags.columns, collapse_flat=True)[0]) == [0] * 5
@@ -77,7 +78,8 @@ def test_quantiles_are_exact_however_the_values_lie(spark):
     x[random.random(x.shape) < [0.0, 0.1, 0.45, 0.6, 0.9]] = np.nan
     table, _, names = point_table(spark, x)
     statistics, levels = OrderStatistics(table, names), [0, 0.05, 0.333, 0.5, 0.95, 1]
-    np.testing.assert_allclose(list(statistics.quantiles(levels).values()), np.nanquantile(x, levels, axis=0).T, rtol=1e-12)
+    found = list(statistics.quantiles(levels).values())
+    np.testing.assert_allclose(found, np.nanquantile(x, levels, axis=0).T, rtol=1e-12)
     filled = [(summary.q1, summary.median, summary.q3) for summary in statistics.filled_quartiles().values()]
     np.testing.assert_allclose(filled, np.quantile(brute.filled(x), [0.25, 0.5, 0.75], axis=0).T, rtol=1e-15)
 
@@ -88,13 +90,18 @@ def test_approximate_quantiles_stay_within_their_rank_error(spark, data):
         values = np.sort(x[:, MEASURES.index(row.measure)])
         count, level = np.isfinite(values).sum(), row.percent_level / 100
         low, high = np.clip([np.floor((level - 0.001) * count), np.ceil((level + 0.001) * count) + 1], 1, count)
-        assert row.n_values == count and values[int(low) - 1] <= row.estimate <= values[int(high) - 1]
+        assert row.n_values == count
+        assert values[int(low) - 1] <= row.estimate <= values[int(high) - 1]
     assert len(rows) == 80
 
 
 @settings(max_examples=40, deadline=None, database=None)
 @given(
-    arrays(float, st.tuples(st.integers(1, 600), st.integers(1, 4)), elements=st.sampled_from([0, 1e-9, 0.1, 0.3, 1, 1e8])),
+    arrays(
+        float,
+        st.tuples(st.integers(1, 600), st.integers(1, 4)),
+        elements=st.sampled_from([0, 1e-9, 0.1, 0.3, 1, 1e8]),
+    ),
     st.sampled_from([0, 1e-12, 0.1]),
     st.integers(1, 9),
 )
@@ -102,7 +109,8 @@ def test_block_search_is_exact_among_ties_and_extreme_scales(x, noise, k):
     x = x + noise * np.random.default_rng(0).normal(size=x.shape)
     index, distance = BlockIndex(x, k).nearest(x)
     expected = np.argsort(brute.gaps(x), axis=1, kind="stable")[:, :k]
-    assert index[:, : len(x)].tolist() == expected.tolist() and np.isinf(distance[:, len(x) :]).all()
+    assert index[:, : len(x)].tolist() == expected.tolist()
+    assert np.isinf(distance[:, len(x) :]).all()
 
 
 def test_scores_of_two_pairs_on_a_line(spark):
@@ -122,13 +130,16 @@ def test_fuzzy_scores(spark):
 
 def test_dbscan_on_a_line(spark):
     result = frame(dbscan(*_line(spark, 0, 1, 2, 10, 11, 12, 50), eps=1, min_samples=3), "key")
-    assert result.cluster_no.tolist() == [0, 0, 0, 1, 1, 1, -1] and result.key[result.is_core].tolist() == [1, 4]
+    assert result.cluster_no.tolist() == [0, 0, 0, 1, 1, 1, -1]
+    assert result.key[result.is_core].tolist() == [1, 4]
 
 
 def test_knees(spark):
     curve = small_table(spark, enumerate([1, 1, 1, 2, 9], 1), "place bigint, k_distance double")
-    assert eps_at_knee(curve) == 2 and eps_at_knee(curve.limit(2)) == 1
-    assert elbow({1: 100, 2: 20, 3: 15, 4: 12, 5: 10}) == 2 and elbow({1: 5, 2: 4, 3: 3, 4: 2}) is None
+    assert eps_at_knee(curve) == 2
+    assert eps_at_knee(curve.limit(2)) == 1
+    assert elbow({1: 100, 2: 20, 3: 15, 4: 12, 5: 10}) == 2
+    assert elbow({1: 5, 2: 4, 3: 3, 4: 2}) is None
 
 
 def test_umap_curve_matches_the_published_parameters():
@@ -137,8 +148,10 @@ def test_umap_curve_matches_the_published_parameters():
 
 def test_equal_rows_fill_one_cluster_only(spark):
     with Points(*_line(spark, 2, 2, 2, 2)) as points:
-        assert list(fit_kmeans(points, [1, 2, 9])) == list(fit_fuzzy(points, [1, 2])) == list(fit_mixtures(points, [1, 2])) == [1]
-        assert fit_map(points).hits.sum() == 4 and not fit_kernel_pca(points, gamma=1).eigenvalues.any()
+        assert list(fit_kmeans(points, [1, 2, 9])) == list(fit_fuzzy(points, [1, 2])) == [1]
+        assert list(fit_mixtures(points, [1, 2])) == [1]
+        assert fit_map(points).hits.sum() == 4
+        assert not fit_kernel_pca(points, gamma=1).eigenvalues.any()
         merges = fit_ward(points).dendrogram(spark).collect()
     assert merges == [(1, 2, None, 3, 1, 0), (2, 3, None, 2, 1, 0), (3, None, None, 1, 1, 0)]
 
@@ -151,7 +164,8 @@ def test_neighbour_operators_on_very_few_rows(spark, values):
     assert [row[1:3] for row in hdbscan(*table).collect()] == [(-1, 0)] * len(values)
     for method in (Tsne(), Umap()):
         picture = frame(layout(*table, method), "key")
-        assert len(picture) == len(values) and np.isfinite(picture.to_numpy(dtype=float)).all()
+        assert len(picture) == len(values)
+        assert np.isfinite(picture.to_numpy(dtype=float)).all()
 
 
 def test_missing_features_are_refused(spark):

@@ -57,7 +57,8 @@ def test_consensus_k(spark, small):
 @pytest.mark.parametrize("job", [tuning.tune_kmeans, tuning.tune_ward, tuning.tune_spectral])
 def test_sweeps_select_their_best_silhouette(spark, tiny, job):
     result = frame(job(spark, tiny), "k")
-    assert len(result) >= 9 and result.index[result.selected].tolist() == [result.silhouette.idxmax()]
+    assert len(result) >= 9
+    assert result.index[result.selected].tolist() == [result.silhouette.idxmax()]
 
 
 def test_tune_gmm(spark, data):
@@ -66,9 +67,11 @@ def test_tune_gmm(spark, data):
     floor = {k: brute.best_mean_log_density(x, k) - 0.2 for k in range(2, 6)}
     for row in result.itertuples():
         total = brute.posterior(x, row.weights, row.means, row.covariances)[1].sum()
-        assert row.log_likelihood == pytest.approx(total, rel=1e-7) and total / len(x) >= floor[min(row.k, 5)]
+        assert row.log_likelihood == pytest.approx(total, rel=1e-7)
+        assert total / len(x) >= floor[min(row.k, 5)]
         assert row.bic == pytest.approx((21 * row.k - 1) * np.log(len(x)) - 2 * total)
-    assert result.k.tolist() == list(range(2, 16)) and result.index[result.selected].tolist() == [result.bic.idxmin()]
+    assert result.k.tolist() == list(range(2, 16))
+    assert result.index[result.selected].tolist() == [result.bic.idxmin()]
 
 
 def test_tune_fuzzy(spark, data):
@@ -90,7 +93,8 @@ def test_ward_dendrogram(spark, data):
     result = frame(clusters.ward_dendrogram(spark, data), "merge_no").set_index("merge_no")
     np.testing.assert_allclose(result.height, brute.ward_heights(x)[:29])
     sizes = result.left_size + result.right_size
-    assert sizes[1] == len(x) and (result.left_size >= result.right_size).all()
+    assert sizes[1] == len(x)
+    assert (result.left_size >= result.right_size).all()
     for side in ("left", "right"):
         inner = result.dropna(subset=f"{side}_merge")
         assert inner[f"{side}_size"].tolist() == sizes[inner[f"{side}_merge"]].tolist()
@@ -185,7 +189,9 @@ def test_train_dbscan(spark, small, out):
     variants = _variants(training.train_dbscan(spark, small, out.root))
     for name, eps in {"k3": step / 10, "tuned": curve[np.diff(curve, 2).argmax() + 1]}.items():
         rows, (labels, core) = variants[name], brute.dbscan(distance, eps, 5)
-        assert set(rows.eps) == {eps} and rows.cluster_no.tolist() == labels.tolist() and rows.is_core.tolist() == core.tolist()
+        assert set(rows.eps) == {eps}
+        assert rows.cluster_no.tolist() == labels.tolist()
+        assert rows.is_core.tolist() == core.tolist()
         assert ModelStore(out).load("dbscan", name).scores["n_noise"] == (labels < 0).sum()
 
 
@@ -194,7 +200,8 @@ def test_train_hdbscan(spark, small, out):
     for rows in _variants(training.train_hdbscan(spark, small, out.root)).values():
         labels, _, _ = brute.hdbscan(x, rows.min_cluster_size[0], rows.min_samples[0])
         assert brute.adjusted_rand(rows.cluster_no, labels) >= 0.98
-        assert rows.strength.between(0, 1).all() and rows.outlier_score.between(0, 1).all()
+        assert rows.strength.between(0, 1).all()
+        assert rows.outlier_score.between(0, 1).all()
     assert len(out.read_json("hdbscan/search")) == 305
 
 
@@ -202,11 +209,13 @@ def test_a_rerun_completes_what_a_failed_trainer_left(spark, awkward, out, monke
     with monkeypatch.context() as patch:
         patch.setitem(trainers.TRAINERS, "ward", lambda *_: 1 / 0)
         first = frame(training.train_and_compare(spark, awkward, out.root), "point_id")
-    assert list(out.read_json("failures")) == ["ward"] and set(first.algorithm) == set(trainers.TRAINERS) - {"ward"}
+    assert list(out.read_json("failures")) == ["ward"]
+    assert set(first.algorithm) == set(trainers.TRAINERS) - {"ward"}
     kept = out.location("kmeans/k3/labelled")
 
     result = frame(training.train_and_compare(spark, awkward, out.root), "point_id")
-    assert out.read_json("failures") == {} and out.location("kmeans/k3/labelled") == kept
+    assert out.read_json("failures") == {}
+    assert out.location("kmeans/k3/labelled") == kept
     assert set(result[result.variant == "k3"].algorithm) == set(trainers.TRAINERS)
     ids, x = coordinates(awkward)
     for _, rows in result.groupby(["algorithm", "variant"]):
@@ -214,6 +223,7 @@ def test_a_rerun_completes_what_a_failed_trainer_left(spark, awkward, out, monke
         expected = (rows.cluster_no < 0).mean(), *brute.validity(brute.standardized(x), rows.cluster_no)
         scores = rows[["noise_ratio", "silhouette", "calinski_harabasz", "davies_bouldin"]].iloc[0]
         np.testing.assert_allclose(scores, expected, atol=1e-9)
-    models = result.drop_duplicates("place").sort_values(["silhouette", "algorithm", "variant"], ascending=[False, True, True])
+    models = result.drop_duplicates("place")
+    models = models.sort_values(["silhouette", "algorithm", "variant"], ascending=[False, True, True])
     assert models.place.tolist() == list(range(1, len(models) + 1))
     assert [row["algorithm"] for row in written_csv(out, "leaderboard")] == models.algorithm.tolist()

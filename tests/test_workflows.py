@@ -13,7 +13,9 @@ def test_station_groups(spark, data):
     x = brute.capped(np.hstack([x, x[:, 1:8:2] - x[:, 0:8:2]]))
     result = frame(segments.station_groups(spark, data), "cluster_no")
     means = result.iloc[:, 3:].to_numpy()
-    assert len(result) == 3 and result.n_readings.is_monotonic_decreasing and result.size_percent.sum() == pytest.approx(100)
+    assert len(result) == 3
+    assert result.n_readings.is_monotonic_decreasing
+    assert result.size_percent.sum() == pytest.approx(100)
     np.testing.assert_allclose(result.n_readings @ means / len(x), x.mean(axis=0), atol=1e-9)
 
     scores = brute.principal_scores(x, 0.8, least=2)
@@ -31,7 +33,8 @@ def test_segment_component_table(spark, awkward, out):
     np.testing.assert_array_equal(matrix(result.orig_values), x)
     np.testing.assert_allclose(matrix(result.components), brute.principal_scores(x, 0.8, least=2), atol=1e-9)
     written = written_csv(out, "components")
-    assert len(written) == len(x) and {"pc1", "pc2", "orig_min_temperature", "stn_code", "water_body_type"} <= set(written[0])
+    assert len(written) == len(x)
+    assert {"pc1", "pc2", "orig_min_temperature", "stn_code", "water_body_type"} <= set(written[0])
 
 
 def test_segment_stations(spark, tiny, out):
@@ -82,20 +85,24 @@ def test_explore_reduce_dimensions(spark, small, out):
     assert min(brute.trustworthiness(x, matrix(result[name])) for name in ("tsne", "umap")) >= 0.94
     kernel = matrix(result.kpca)
     np.testing.assert_allclose([*kernel.mean(axis=0), np.corrcoef(kernel.T)[0, 1]], 0, atol=1e-9)
-    assert kernel[:, 0].var() >= kernel[:, 1].var() and out.read_json("dimension_reduction")["errors"] == {}
+    assert kernel[:, 0].var() >= kernel[:, 1].var()
+    assert out.read_json("dimension_reduction")["errors"] == {}
 
 
 def test_explore_compare_algorithms(spark, data, out):
     _, x = coordinates(data)
-    results = dict(list(frame(explore.explore_compare_algorithms(spark, data, out.root), "point_id").groupby("algorithm")))
+    labelled = frame(explore.explore_compare_algorithms(spark, data, out.root), "point_id")
+    results = dict(list(labelled.groupby("algorithm")))
     eps = np.sort(brute.neighbours(x, 10)[1][:, -1])[len(x) // 10]
     dense = results.pop("dbscan")
-    assert dense.cluster_no.tolist() == brute.dbscan(brute.gaps(x), eps, 10)[0].tolist() and dense.silhouette.isna().all()
+    assert dense.cluster_no.tolist() == brute.dbscan(brute.gaps(x), eps, 10)[0].tolist()
+    assert dense.silhouette.isna().all()
     for rows in results.values():
         assert sorted(set(rows.cluster_no)) == list(range(rows.k.iloc[0]))
         assert rows.silhouette.iloc[0] == pytest.approx(brute.silhouettes(x, rows.cluster_no).mean())
     best = results[out.read_json("algorithm_comparison")["best"]]
-    assert best.is_best.all() and best.silhouette.iloc[0] == max(rows.silhouette.iloc[0] for rows in results.values())
+    assert best.is_best.all()
+    assert best.silhouette.iloc[0] == max(rows.silhouette.iloc[0] for rows in results.values())
 
 
 def test_explore_workflow_outlives_failed_layouts_and_resumes(spark, awkward, out, monkeypatch):
@@ -107,7 +114,8 @@ def test_explore_workflow_outlives_failed_layouts_and_resumes(spark, awkward, ou
     kept = out.location("selected")
 
     result = explore.explore_workflow(spark, awkward, out.root).toPandas()
-    assert out.location("selected") == kept and len(result) == 16
+    assert out.location("selected") == kept
+    assert len(result) == 16
     assert result.index[result.is_best].tolist() == [result.silhouette.idxmax()]
     assert explore.explore_workflow(spark, f"{out.root}/absent", out.root).toPandas().equals(result)
 
@@ -122,6 +130,7 @@ def test_profiles_write_their_side_reports(spark, tiny, out):
     profiling.eda_report(spark, tiny, out.root)
     correlations = np.reshape([row["pearson_r"] for row in out.read_json("correlations")], (13, 13))
     np.testing.assert_allclose(correlations, points[list(ORIGINALS)].corr())
-    assert [int(row["n"]) for row in written_csv(out, "category_counts")] == points.water_body_type.value_counts().tolist()
+    counts = [int(row["n"]) for row in written_csv(out, "category_counts")]
+    assert counts == points.water_body_type.value_counts().tolist()
     for chart in ("chart_temperature_oxygen", "chart_ph_conductivity"):
         assert sum(int(row["n_points"]) for row in written_csv(out, chart)) == len(points)
