@@ -7,12 +7,9 @@ the row out: it is ``NOISE``, or ``UNLABELLED`` if the labeling does not cover t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.blocks import Block, map_groups
 from shoalkit.functions.expressions import elements, exact_mean, exact_spread, unrolled
 
 NOISE = -1
@@ -44,23 +41,3 @@ def cluster_moments(labelled: DataFrame, dims: int) -> DataFrame:
             sum(exact_spread("var_pop", axis) for axis in axes).alias("variance"),
         )
     )
-
-
-def compare_blocks(
-    df: DataFrame, keys: Sequence[str], blocks: int, kernel: Callable[[Block, Block], Iterable[Block]], schema: str
-) -> DataFrame:
-    """Hash the rows into ``blocks`` blocks by ``keys`` and run ``kernel`` on each ordered pair of blocks.
-
-    This is for scores that are defined over all pairs. The kernel reduces its pairs on the spot, so no
-    pair ever becomes a row, and no task holds more than two blocks.
-    """
-    own, other = F.pmod(F.hash(*keys), blocks), F.col("_other")
-    copies = df.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    left = copies.select(*df.columns, (own * blocks + other).alias("pair"))
-    right = copies.select(*df.columns, (other * blocks + own).alias("pair"))
-
-    def compare(_: int, held: Block, others: Iterator[Block]) -> Iterator[Block]:
-        for block in others:
-            yield from kernel(held, block)
-
-    return map_groups(left, "pair", blocks * blocks, compare, schema, right)

@@ -40,7 +40,7 @@ def evaluate(labelled: DataFrame, labelings: int, dims: int, allow_noise: bool =
         rows = scratch.cache(labelled)
         centroids, silhouettes = together(
             labelled.sparkSession,
-            lambda: centroid_scores(rows, labelings, dims),
+            lambda: centroid_scores(rows, labelings, dims, allow_noise),
             lambda: estimate_silhouettes(rows if allow_noise else _without_noisy(rows, labelings), labelings, dims),
         )
     results = []

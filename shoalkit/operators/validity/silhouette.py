@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import chunks, fast_squared_distances, positions, ranges, uniform_from_ids
-from shoalkit.functions.blocks import Block, concat, fetch, fold, sort_by, take, to_block
+from shoalkit.functions.blocks import Block, concat, fetch, fold, map_groups, sort_by, take, to_block
 from shoalkit.operators.joins import union_all
 from shoalkit.operators.points import SEED, first_by_priority
-from shoalkit.operators.validity.clusters import cluster_moments, compare_blocks
+from shoalkit.operators.validity.clusters import cluster_moments
 from shoalkit.runtime import Scratch, cores, materialize, spread
 
 # An estimate starts with this many probes. A labeling of at most twice as many rows is measured whole.
@@ -108,19 +108,28 @@ def _distance_sums(probe_x: np.ndarray, pairs: Block, rows: Block) -> np.ndarray
 
 
 def _mean_distances(distinct: DataFrame, blocks: int, clusters: Block) -> DataFrame:
-    """Each distinct row's mean ``distance`` to the other rows of those ``clusters`` that can decide its score."""
+    """Each distinct row's mean ``distance`` to the other rows of those ``clusters`` that can decide its score.
 
-    def measure(probes: Block, rows: Block) -> Iterator[Block]:
+    The rows are hashed into ``blocks`` blocks, and a task sums the distances between two of them. So no pair of
+    rows ever becomes a row itself.
+    """
+
+    def measure(_: int, probes: Block, others: Iterator[Block]) -> Iterator[Block]:
         if pairs := _needed_sums(probes, lambda summarize, _: summarize(clusters)):
             askers = take({"id": probes["id"], "weight": probes["weight"]}, pairs["probe"])
-            yield pairs | askers | {"total": _distance_sums(probes["x"], pairs, rows)}
+            for rows in others:
+                yield pairs | askers | {"total": _distance_sums(probes["x"], pairs, rows)}
 
+    own, other = F.pmod(F.hash("id"), blocks), F.col("other")
+    copies = distinct.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    as_probes = copies.select(*distinct.columns, (own * blocks + other).alias("task"))
+    as_rows = copies.select(*distinct.columns, (other * blocks + own).alias("task"))
     schema = "labeling int, id bigint, weight bigint, cluster int, size bigint, is_own boolean, total double"
-    others = F.col("size") - F.col("is_own").cast("int")
+    partners = F.col("size") - F.col("is_own").cast("int")
     return (
-        compare_blocks(distinct, ["id"], blocks, measure, schema)
+        map_groups(as_probes, "task", blocks * blocks, measure, schema, as_rows)
         .groupBy("labeling", "id", "weight", "cluster", "size", "is_own")
-        .agg(F.try_divide(F.sum("total"), others).alias("distance"))
+        .agg(F.try_divide(F.sum("total"), partners).alias("distance"))
     )
 
 

@@ -45,16 +45,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _write_scratch(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    df.write.parquet(folder.location)
+    try:
+        df.write.parquet(folder.location)
+    finally:
+        folder.remove_at_exit()
     return df.sparkSession.read.schema(df.schema).parquet(folder.location)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives executors until the application ends."""
-    folder = TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession))
-    table = _write_scratch(df, folder)
-    folder.remove_at_exit()
-    return table
+    return _write_scratch(df, TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession)))
 
 
 class Scratch(ExitStack):

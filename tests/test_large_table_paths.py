@@ -186,7 +186,7 @@ def test_silhouette_estimates_are_within_their_errors(spark, monkeypatch, known_
 def test_pairwise_scores_across_blocks(spark, x, monkeypatch, known_clusters):
     monkeypatch.setattr(silhouette, "MAX_KNOWN_CLUSTERS", known_clusters)
     monkeypatch.setattr(silhouette, "EXACT_BLOCK_ROWS", 160)
-    monkeypatch.setattr(centroid, "CLUSTERS_PER_BLOCK", 8)
+    monkeypatch.setattr(centroid, "FEW_CLUSTERS", 8)
     labels = np.floor(np.abs(x[:, 0]))
     labelled, expected = _labelled(spark, x, labels), brute.validity(x, labels)
     clusters = silhouette.exact_silhouettes(labelled, 3).toPandas()
@@ -195,6 +195,17 @@ def test_pairwise_scores_across_blocks(spark, x, monkeypatch, known_clusters):
     np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
+def test_davies_bouldin_of_many_clusters_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(centroid, "FEW_CLUSTERS", 5)
+    random = np.random.default_rng(0)
+    labels = random.integers(600, size=2000)
+    widths = random.lognormal(-4, 1.5, size=(600, 1))
+    x = random.normal(size=(600, 2))[labels] + random.normal(size=(2000, 2)) * widths[labels]
+    labelings = labels, labels % 2
+    for labels, scores in zip(labelings, centroid.centroid_scores(_labelled(spark, x, *labelings), 2, 2)):
+        np.testing.assert_allclose([scores.calinski_harabasz, scores.davies_bouldin], brute.validity(x, labels)[1:])
+
+
 def test_moments_keep_their_precision_far_from_zero(spark, x):
     table, _, columns = point_table(spark, np.column_stack([x + 1e9, np.full(len(x), 0.1)]), partitions=8)
     moments = Moments.of(table, columns)
