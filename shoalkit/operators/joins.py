@@ -33,15 +33,16 @@ def lookup_join(
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), keys, how)
     salts = shuffle_partitions(facts.sparkSession)
-    fingerprint = F.xxhash64(*map(quoted, keys))
-    hot_keys = facts.select(fingerprint.alias("key")).freqItems(["key"], max(0.5 / salts, 1e-4)).first()[0]
-    is_hot = fingerprint.isin(hot_keys)
+    # As the first join key, the fingerprint also lets vectors and long texts be sorted as fast as numbers.
+    facts, lookup = (df.withColumn("_fingerprint", F.xxhash64(*map(quoted, keys))) for df in (facts, lookup))
+    (hot_keys,) = facts.freqItems(["_fingerprint"], max(0.5 / salts, 1e-4)).first()
+    is_hot = F.col("_fingerprint").isin(hot_keys)
     salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(quoted(spread_by)), salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     if lookup_rows is not None:
         # Spark underestimates the size of array columns, and might broadcast a side that is known to be large.
         repeated = repeated.hint("merge")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated, ["_fingerprint", "_salt", *keys], how).drop("_fingerprint", "_salt")
 
 
 def attach_results(df: DataFrame, id_column: str, *results: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shoalkit.functions.arrays import chunks, uniform_from_ids
 from shoalkit.functions.blocks import Block, add, concat, fold, map_blocks, take, to_block
 from shoalkit.functions.expressions import quoted, vector
 from shoalkit.operators.moments import Moments, merge_summaries, summarize_rows
-from shoalkit.runtime import MIN_TASK_ROWS, Scratch, spread
+from shoalkit.runtime import MIN_TASK_ROWS, Scratch, partition_sizes, spread
 
 T = TypeVar("T")
 
@@ -58,7 +58,8 @@ def first_by_priority(block: Block, size: int) -> Block:
 def _pack(block: Block) -> Iterator[Block]:
     require_finite(block["x"])
     parts = [take(block, rows) for rows in chunks(len(block["id"]), MIN_TASK_ROWS)]
-    yield {name: np.array([part[name].tobytes() for part in parts], dtype=object) for name in block}
+    packed = {name: np.array([part[name].tobytes() for part in parts], dtype=object) for name in block}
+    yield packed | {"size": np.array([len(part["id"]) for part in parts])}
 
 
 def _unpack(packed: Block) -> Iterator[Block]:
@@ -76,9 +77,9 @@ class Points(Scratch):
     def __init__(self, df: DataFrame, id_column: str, columns: Sequence[str]):
         super().__init__()
         self.columns = list(columns)
-        self._packed = self.cache(map_blocks(as_points(df, id_column, columns), _pack, "id binary, x binary"))
-        self.count = self.fold(len) or 0
-        self._packed = self.cache(spread(self._packed, self.count))
+        packed = self.cache(map_blocks(as_points(df, id_column, columns), _pack, "id binary, x binary, size int"))
+        sizes = partition_sizes(packed, weight="size")
+        self.count, self._packed = sum(sizes), self.cache(spread(packed, sizes))
 
     def fold(self, summarize: Callable[[np.ndarray], T], merge: Callable[[T, T], T] = add) -> T | None:
         """Merge what ``summarize`` makes of each matrix of rows; None without rows."""

@@ -24,7 +24,7 @@ from shoalkit.functions.blocks import Block, concat, fetch, fold, map_groups, so
 from shoalkit.operators.joins import union_all
 from shoalkit.operators.points import SEED, first_by_priority
 from shoalkit.operators.validity.clusters import cluster_moments
-from shoalkit.runtime import Scratch, cores, materialize, spread
+from shoalkit.runtime import Scratch, cores, materialize, partition_sizes, spread, together
 
 # An estimate starts with this many probes. A labeling of at most twice as many rows is measured whole.
 PROBES = 1024
@@ -242,14 +242,17 @@ def estimate_silhouettes(
     with Scratch() as scratch:
         labelled = scratch.cache(labelled)
         moments = cluster_moments(labelled, dims).where("cluster >= 0")
-        known = fetch(moments, MAX_KNOWN_CLUSTERS)
+        known, labelled = together(
+            labelled.sparkSession,
+            lambda: fetch(moments, MAX_KNOWN_CLUSTERS),
+            lambda: spread(labelled, partition_sizes(labelled), "id"),
+        )
         if known is None:
             moments = scratch.cache(moments)
             counts = moments.groupBy("labeling").agg(F.sum("size"), F.count("*")).collect()
             sizes, stand_ins = {labeling: (count, k) for labeling, count, k in counts}, {}
         else:
             sizes, stand_ins = _by_labeling(known)
-        labelled = spread(labelled, max((count for count, _ in sizes.values()), default=0), "id")
 
         def scan_clusters(summarize: Callable, merge: Callable):
             return fold(moments, summarize, merge) if known is None else summarize(known)

@@ -15,6 +15,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -94,10 +95,16 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, min(cores(spark), math.ceil(rows / MIN_TASK_ROWS)))
 
 
-def spread(cached: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """Deal out a cached table of ``rows`` rows if it has too few partitions to occupy the cores."""
-    tasks = task_count(cached.sparkSession, rows)
-    return cached.repartition(tasks, *keys) if tasks > 1 and cached.rdd.getNumPartitions() < tasks else cached
+def partition_sizes(cached: DataFrame, weight: str | None = None) -> list[int]:
+    """The number of rows, or their summed ``weight``, in each partition that has any."""
+    size = F.sum(weight) if weight else F.count("*")
+    return [rows for _, rows in cached.groupBy(F.spark_partition_id()).agg(size).collect()]
+
+
+def spread(cached: DataFrame, sizes: Sequence[int], *keys: str) -> DataFrame:
+    """Deal out a table whose partitions have ``sizes``, if the largest would keep the other cores waiting."""
+    tasks = task_count(cached.sparkSession, sum(sizes))
+    return cached.repartition(tasks, *keys) if max(sizes, default=0) > 1.5 * sum(sizes) / tasks else cached
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
