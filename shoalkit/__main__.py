@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name; with an output folder, its result is written there too."""
     jobs = all_jobs()
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(

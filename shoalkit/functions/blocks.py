@@ -55,6 +55,7 @@ def _to_arrow(values: np.ndarray | pa.Array | Block, kind: pa.DataType) -> pa.Ar
 
 
 def to_block(table: pa.Table) -> Block:
+    """An Arrow table as a block."""
     return {name: _to_numpy(table[name]) for name in table.column_names}
 
 
@@ -70,6 +71,7 @@ def take(block: Block, rows: np.ndarray | slice) -> Block:
 
 
 def sort_by(block: Block, name: str) -> Block:
+    """The block in rising order of one column; ties keep their order."""
     return take(block, np.argsort(block[name], kind="stable"))
 
 

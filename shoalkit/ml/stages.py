@@ -56,6 +56,7 @@ class FittedStage(Stage, ml.Model):
     record = param("record", "the fitted model as JSON", TypeConverters.toString)
 
     def getModel(self) -> Model:
+        """The fitted model, with its centres, axes or bounds."""
         return Model.from_record(json.loads(self.getOrDefault(self.record)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from shoalkit.runtime import Scratch, materialize
 _NONE = np.iinfo(np.int64).max
 # With more sites than this, adjacent tiles are joined along their seams first, so that few cores travel far.
 SEAM_PASS_SITES = 50_000
+# Inside a task, connected sets of at least this many cores get boxes of their own, searched so many at a time.
 LARGE_SET = 16
 GROUPS_PER_BATCH = 32
 

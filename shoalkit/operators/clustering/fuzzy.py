@@ -22,6 +22,7 @@ ENTROPY_OFFSET = 1e-9
 
 
 def _memberships(squares: np.ndarray, fuzziness: float) -> np.ndarray:
+    """Memberships from the squared distances between centres (rows) and points (columns)."""
     nearest = squares.min(axis=0)
     shares = np.divide(nearest, squares, out=np.ones_like(squares), where=squares > nearest)
     shares **= 1 / (fuzziness - 1)

@@ -28,6 +28,7 @@ class KMeansFit:
 
     @property
     def inertia(self) -> float:
+        """The summed squared distance from all rows to their centres."""
         return float(self.inertias.sum())
 
 

@@ -46,6 +46,7 @@ class Mixture(Model):
 
     @property
     def parameters(self) -> int:
+        """The number of free parameters."""
         return free_parameters(*self.means.shape)
 
     def whitening(self) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +88,17 @@ class MixtureFit:
 
     @property
     def bic(self) -> float:
+        """The Bayesian information criterion; lower is better."""
         return -2 * self.log_likelihood + self.model.parameters * math.log(self.count)
 
     @property
     def aic(self) -> float:
+        """Akaike's information criterion; lower is better."""
         return -2 * self.log_likelihood + 2 * self.model.parameters
 
 
 def _normalize(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each component's weighted log densities (rows): the probabilities, and the mixture's log density."""
     top = joint.max(axis=0)
     # The floor keeps exp() away from subnormal results, which are many times slower.
     shares = np.exp(np.maximum(joint - top, -200))

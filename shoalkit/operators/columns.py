@@ -15,11 +15,13 @@ RESULT_WORDS = ("cluster", "label", "potability")
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+    """The columns with a numeric type, other than those in ``exclude``."""
     exclude = set(exclude)
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]
 
 
 def categorical_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+    """The columns with any other type, other than those in ``exclude``."""
     skipped = {*exclude, *numeric_columns(df)}
     return [name for name in df.columns if name not in skipped]
 

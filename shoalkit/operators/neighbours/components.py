@@ -39,7 +39,7 @@ def rename_nodes(df: DataFrame, column: str, mapping: DataFrame, spread_by: str)
     return joined.withColumn(column, F.coalesce("label", column)).select(df.columns)
 
 
-def contract(edges: DataFrame, mapping: DataFrame, scratch: Scratch) -> DataFrame:
+def merge_nodes(edges: DataFrame, mapping: DataFrame, scratch: Scratch) -> DataFrame:
     """The edges between the groups into which ``mapping`` merges the nodes."""
     half_done = scratch.table(rename_nodes(edges, "a", mapping, spread_by="b"))
     return one_way(rename_nodes(half_done, "b", mapping, spread_by="a"))
@@ -78,7 +78,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         if small is not None:
             break
         contractions.append(scratch.table(_leaders(edges, seed=level)))
-        edges = contract(edges, contractions[-1], scratch)
+        edges = merge_nodes(edges, contractions[-1], scratch)
 
     mapping = _small_components(edges.sparkSession, small)
     if not contractions:

@@ -158,17 +158,22 @@ class BlockIndex:
             index[places], distance[places] = j[order[kept]], exact[order[kept]]
         return index, distance
 
-    def _shortlist(
-        self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, effort: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs sorted by query and point: each query's nearest ``k``, and any too close to them to call."""
-        limit, errors = reach * reach, np.zeros(len(queries))
+    def _home_limits(self, queries: np.ndarray, home: np.ndarray) -> np.ndarray:
+        """A squared distance within which each query is sure to have ``k`` points, from its ``home`` cell alone."""
+        limit = np.empty(len(queries))
         for cell, rows in _by_cell(np.arange(len(queries)), home):
             rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
             last = min(self.k, rough.shape[1]) - 1
             rough.partition(last)
-            limit[rows] = np.minimum(limit[rows], np.maximum(rough[:, last], 0) + error)
-        limit *= 1 + SAFETY
+            limit[rows] = np.maximum(rough[:, last], 0) + error
+        return limit
+
+    def _shortlist(
+        self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, effort: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs sorted by query and point: each query's nearest ``k``, and any too close to them to call."""
+        limit = np.minimum(reach * reach, self._home_limits(queries, home)) * (1 + SAFETY)
+        errors = np.zeros(len(queries))
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
         for cell, rows in _by_cell(*self.tree.touched(queries, effort * np.sqrt(limit))):
             rough, error = _rough(queries[rows], self.points[self.leaves[cell]])

@@ -44,6 +44,7 @@ def predict_all(models: Sequence, x: np.ndarray) -> np.ndarray:
 
 
 def require_finite(x: np.ndarray) -> None:
+    """Refuse a matrix with missing or infinite cells, between which no distance is defined."""
     if not np.isfinite(x).all():
         raise ValueError("features must be finite numbers; fill or drop the missing cells first")
 
@@ -56,6 +57,7 @@ def first_by_priority(block: Block, size: int) -> Block:
 
 
 def _pack(block: Block) -> Iterator[Block]:
+    """A few thousand rows to a row, as raw bytes that a later scan reads without converting them."""
     require_finite(block["x"])
     parts = [take(block, rows) for rows in chunks(len(block["id"]), MIN_TASK_ROWS)]
     packed = {name: np.array([part[name].tobytes() for part in parts], dtype=object) for name in block}

@@ -100,6 +100,7 @@ class OrderStatistics:
         }
 
     def quartiles(self) -> dict[str, Quartiles]:
+        """Each column's five-number summary."""
         return {name: Quartiles(*values) for name, values in self.quantiles(SUMMARY_LEVELS).items()}
 
     def filled_quartiles(self) -> dict[str, Quartiles]:

@@ -106,6 +106,7 @@ class Consensus:
 
 
 def vote_on_k(points: Points, ks: Iterable[int] = UP_TO_TEN) -> Consensus:
+    """Let silhouette, Calinski-Harabasz and Davies-Bouldin vote on the number of k-means clusters."""
     fits = fit_kmeans(points, [k for k in ks if k < points.count])
     labelled = points.labelled([fit.model for fit in fits.values()])
     scores = dict(zip(fits, evaluate(labelled, len(fits), len(points.columns))))

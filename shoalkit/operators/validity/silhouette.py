@@ -1,8 +1,8 @@
 """Silhouettes with plain Euclidean distance.
 
 The exact score needs every pair of rows, so its cost is quadratic. The estimate is linear: every row gets
-a stand-in score from the clusters' means and variances, and a few thousand probe rows, measured exactly
-against all rows, correct the stand-in's error. It is what the tuning and comparison jobs use.
+a stand-in score from the clusters' means and variances, and some probe rows, measured exactly against all
+rows, correct the stand-in's error. It is what the tuning and comparison jobs use.
 
 A row's mean distance to a cluster lies between its distance to the cluster's mean and its root mean
 squared distance. So only a few clusters can be its nearest, and sums are kept for those alone.
@@ -51,6 +51,11 @@ class Estimate:
 ClusterScan = Callable[[Callable, Callable], object]
 
 
+def _cluster_key(labeling: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+    """One sortable number for a cluster of any labeling; negative for a row that is left out."""
+    return labeling.astype(np.int64) << 32 | cluster
+
+
 def _gaps_to_means(probes: Block, clusters: Block) -> Iterator[tuple[int, np.ndarray, Block, np.ndarray, np.ndarray]]:
     """Bounded batches of: a labeling, probes, clusters, their squared distances, and which are own pairs."""
     for labeling in np.unique(clusters["labeling"]):
@@ -81,29 +86,37 @@ def _needed_sums(probes: Block, scan_clusters: ClusterScan) -> Block:
         return found
 
     pairs = concat(scan_clusters(within_limits, operator.add))
-    return pairs and sort_by(pairs | {"key": pairs["labeling"].astype(np.int64) << 32 | pairs["cluster"]}, "key")
+    return pairs and sort_by(pairs | {"key": _cluster_key(pairs["labeling"], pairs["cluster"])}, "key")
+
+
+def _weighted_distances(weights: np.ndarray, x: np.ndarray, probe_x: np.ndarray) -> np.ndarray:
+    """``weights`` times the matrix of distances from ``x`` to the probes, in parts that stay in the CPU cache."""
+    totals = np.empty((len(weights), len(probe_x)))
+    for part in chunks(len(probe_x), 256):
+        gaps = fast_squared_distances(x, probe_x[part])
+        totals[:, part] = weights @ np.sqrt(np.maximum(gaps, 0, out=gaps), out=gaps)
+    return totals
 
 
 def _distance_sums(probe_x: np.ndarray, pairs: Block, rows: Block) -> np.ndarray:
     """For each pair: the summed distance from its probe to those of ``rows`` that are in its cluster."""
     rows = take(rows, np.lexsort(rows["labels"].T))
-    keys, starts, counts = np.unique(pairs["key"], return_index=True, return_counts=True)
-    slots, wanted = positions(keys, np.arange(rows["labels"].shape[1]) << 32 | rows["labels"])
+    keys, first_pair, pair_counts = np.unique(pairs["key"], return_index=True, return_counts=True)
+    # Per row and labeling: the position of its cluster among the keys, and whether any pair asks for it.
+    cluster, is_wanted = positions(keys, _cluster_key(np.arange(rows["labels"].shape[1]), rows["labels"]))
     sums = np.zeros(len(pairs["key"]))
-    for part in chunks(len(slots), 256):
-        # Sorted rows touch few clusters at a time, so one thin matrix product serves all labelings.
-        touched, local = np.unique(slots[part][wanted[part]], return_inverse=True)
-        row, x = np.nonzero(wanted[part])[0], rows["x"][part]
+    for part in chunks(len(cluster), 256):
+        # Sorted rows touch few clusters at a time, so one thin matrix of members serves all labelings.
+        x, row = rows["x"][part], np.nonzero(is_wanted[part])[0]
+        touched, slot = np.unique(cluster[part][is_wanted[part]], return_inverse=True)
         members = np.zeros((len(touched), len(x)))
-        members[local, row] = rows["weight"][part][row]
-        served = ranges(starts[touched], counts[touched])
-        needed = np.bincount(pairs["probe"][served], minlength=len(probe_x)) > 0
-        asking, partial = probe_x[needed], np.empty((len(touched), np.count_nonzero(needed)))
-        for some in chunks(len(asking), 512):
-            gaps = fast_squared_distances(x, asking[some])
-            partial[:, some] = members @ np.sqrt(np.maximum(gaps, 0, out=gaps), out=gaps)
-        column = (np.cumsum(needed) - 1)[pairs["probe"][served]]
-        sums[served] += partial[np.repeat(np.arange(len(touched)), counts[touched]), column]
+        members[slot, row] = rows["weight"][part][row]
+
+        served = ranges(first_pair[touched], pair_counts[touched])
+        is_asking = np.bincount(pairs["probe"][served], minlength=len(probe_x)) > 0
+        totals = _weighted_distances(members, x, probe_x[is_asking])
+        column = (np.cumsum(is_asking) - 1)[pairs["probe"][served]]
+        sums[served] += totals[np.repeat(np.arange(len(touched)), pair_counts[touched]), column]
     return sums
 
 
@@ -160,6 +173,7 @@ def exact_silhouettes(labelled: DataFrame, dims: int) -> DataFrame:
 
 
 def _score(inside: np.ndarray, outside: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The silhouette from the mean distances to the own and the nearest other cluster; 0 for a lone row."""
     return (outside - inside) / np.maximum(np.maximum(inside, outside), 1e-300) * (size > 1)
 
 

@@ -12,6 +12,7 @@ from shoalkit.sources.tables import MEASURES, SHEET_COLUMNS, TEXT_COLUMNS
 
 
 def number(text: str) -> str:
+    """The finite number that ``text`` spells, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
     return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END)"
@@ -26,6 +27,7 @@ def long_form(table: str, key: str, columns: Iterable[str], value=str) -> str:
 
 
 def wide_form(columns: Iterable[str]) -> str:
+    """The aggregates that turn cells back into ``columns``."""
     return ", ".join(f"max(v) FILTER (measure = '{name}') AS {name}" for name in columns)
 
 
@@ -39,6 +41,7 @@ def fenced(source: str) -> str:
 
 
 def capped(source: str, collapse_flat: bool) -> str:
+    """The cells of ``source`` held within their column's fences."""
     return f"""
         SELECT row_id, measure, position,
             CASE WHEN q1 = q3 AND NOT {collapse_flat} THEN v

@@ -84,6 +84,7 @@ class ModelStore:
         return [(name, variant) for name in self.algorithms() for variant in self._out.read_json(f"{name}/variants")]
 
     def load(self, algorithm: str, variant: str) -> Variant:
+        """A saved variant with its model and its labelled table."""
         folder = self._out.child(f"{algorithm}/{variant}")
         record = folder.read_json("model")
         model = record["model"] and Model.from_record(record["model"])

@@ -55,6 +55,7 @@ class SavedModels:
         return sorted(row.model_name for row in collect_at_most(names, MAX_MODELS, "saved labelings"))
 
     def prototypes(self, name: str) -> Prototypes:
+        """A model's centres or map nodes, which label a point by the nearest one."""
         rows = self._stored(self._centres, name, "centres")
         return Prototypes(list(COMPONENTS), _coordinates(rows), _clusters(rows))
 
@@ -63,10 +64,12 @@ class SavedModels:
         return [row.node_no for row in self._stored(self._centres, name, "centres")]
 
     def fuzzy(self, name: str) -> FuzzyCentres:
+        """A model's centres as fuzzy clusters."""
         rows = sorted(self._stored(self._centres, name, "centres"), key=lambda row: row.cluster_no)
         return FuzzyCentres(list(COMPONENTS), _coordinates(rows), _clusters(rows))
 
     def mixture(self, name: str) -> Mixture:
+        """A model's Gaussian components."""
         rows = self._stored(self._mixtures, name, "mixture components")
         covariances = np.array([row.covariance for row in rows], dtype=float).reshape(len(rows), len(COMPONENTS), -1)
         weights = np.array([row.weight for row in rows])

@@ -56,12 +56,15 @@ class Workspace:
             log.info("writing outputs to %s", self.root)
 
     def child(self, name: str) -> Workspace:
+        """The workspace in a subfolder."""
         return Workspace(self.spark, f"{self.root}/{name}")
 
     def names(self) -> list[str]:
+        """The outputs and subfolders here, complete or not."""
         return SharedPath(self.spark, self.root).children()
 
     def has(self, name: str) -> bool:
+        """Whether ``name`` has a complete version."""
         return self._newest(name) is not None
 
     def location(self, name: str) -> str:
@@ -85,9 +88,11 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def read_table(self, name: str) -> DataFrame:
+        """The current version of a Parquet output."""
         return self.spark.read.parquet(self.location(name))
 
     def write_csv(self, name: str, df: DataFrame) -> None:
+        """Write CSV with a header and minimal quoting."""
         with self.new_version(name) as folder:
             df.write.options(**CSV_OPTIONS).csv(folder)
 
@@ -97,6 +102,7 @@ class Workspace:
             SharedPath(self.spark, f"{folder}/report.json").create_text(json.dumps(plain(report), indent=1))
 
     def read_json(self, name: str):
+        """The current version of a report."""
         return json.loads(SharedPath(self.spark, f"{self.location(name)}/report.json").read_text())
 
     def _versions(self, name: str) -> list[int]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +47,8 @@ def _arrivals(spark: SparkSession, data_dir: str, out: Workspace) -> DataFrame:
             readings = read_table(spark, data_dir, "station_readings").select("row_id", *MEASURES)
             out.write_table("backlog", readings.repartition(MIN_BATCHES * file_tasks(spark, path), "row_id"))
         path = out.location("backlog")
-    files = sum(not name.startswith(("_", ".")) for name in SharedPath(spark, path).children())
-    files_per_batch = min(math.ceil(files / MIN_BATCHES) or 1, FILES_PER_BATCH)
+    files, _ = SharedPath(spark, path).usage()
+    files_per_batch = min(max(files // MIN_BATCHES, 1), FILES_PER_BATCH)
     return stream_files(spark, path, SCHEMAS["station_readings"], files_per_batch)
 
 

@@ -142,6 +142,16 @@ def test_hdbscan(spark, x, monkeypatch, exact_sites):
     assert np.abs(result.outlier_score - outlier_score).mean() <= 0.01
 
 
+def test_a_coarse_hdbscan_summary_keeps_a_pile_and_warns(spark, x, monkeypatch, caplog):
+    monkeypatch.setattr(hdbscan, "EXACT_SITES", 0)
+    monkeypatch.setattr(hdbscan, "MAX_BASINS", 25)
+    labels, _, outlier_score = brute.hdbscan(x, 15, 4)
+    result = frame(hdbscan.hdbscan(*point_table(spark, x), min_cluster_size=15, min_samples=4), "key")
+    assert brute.adjusted_rand(result.cluster_no, labels) >= 0.95
+    assert np.abs(result.outlier_score - outlier_score).mean() <= 0.03
+    assert "fewer than 57 rows" in caplog.text
+
+
 def test_spectral_clustering_separates_rings_from_few_regions(spark, monkeypatch):
     monkeypatch.setattr(spectral, "REGIONS", 64)
     random = np.random.default_rng(0)
