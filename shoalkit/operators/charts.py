@@ -13,7 +13,7 @@ from shoalkit.functions.arrays import chunks
 from shoalkit.functions.blocks import Block, fold
 from shoalkit.functions.expressions import numeric_cells, pick, quoted, vector
 from shoalkit.operators.profiling import fenced_cells
-from shoalkit.operators.quantiles import OrderStatistics, Quartiles
+from shoalkit.operators.quantiles import Quartiles
 from shoalkit.runtime import small_table
 
 # Keeps a value that lies on a bin edge from slipping into the bin below through floating-point error.
@@ -98,9 +98,8 @@ def density_curves(df: DataFrame, columns: Sequence[str], grid_size: int = 200)
     return small_table(df.sparkSession, rows, schema)
 
 
-def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column with values: quartiles, the last values within the fences, and the number beyond them."""
-    quartiles = OrderStatistics(df, columns).quartiles()
+def box_plots(df: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
+    """Per summarized column: its quartiles, the last values within the fences, and the number beyond them."""
     inside = F.when(F.isnull("side"), F.col("value"))
     whiskers = fenced_cells(df, quartiles).groupBy("measure").agg(F.min(inside), F.max(inside), F.count("side"))
     rows = [

@@ -5,14 +5,28 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import quoted
+from shoalkit.functions.expressions import constants, quoted
 from shoalkit.runtime import shuffle_partitions
 
 # A lookup of at most this many short rows, such as a vector with its labels, is copied to every executor.
 BROADCAST_ROWS = 100_000
+# A hot key is cut into pieces of which this many fill a partition, so that it matters little if some collide.
+PIECES_PER_PARTITION = 8
+MAX_HOT_KEYS = 4096
+
+
+def _salt_count(facts: DataFrame) -> Column:
+    """How many salts a ``_fingerprint`` needs, from one scan of ``facts``: one, unless it is frequent."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    candidates = min(pieces, MAX_HOT_KEYS)
+    sketch = F.expr(f"approx_top_k(_fingerprint, {candidates}, {4 * candidates})")
+    total, frequent = facts.agg(F.count("*"), sketch).first()
+    hot = {key: count * pieces // total for key, count in frequent if count * pieces >= 2 * total}
+    salts = F.map_from_arrays(constants(hot.keys(), "bigint"), constants(hot.values(), "int"))
+    return F.when(F.col("_fingerprint").isin(list(hot)), F.try_element_at(salts, "_fingerprint")).otherwise(1)
 
 
 def lookup_join(
@@ -26,19 +40,17 @@ def lookup_join(
     """Join ``facts`` to a ``lookup`` that has one row per key; ``how`` is ``inner`` or ``left``.
 
     A caller who has counted a lookup of short rows passes ``lookup_rows``, and a small one is broadcast.
-    Otherwise one scan finds the keys that could fill more than a partition. Their facts are salted by the
-    ``spread_by`` column, and only their lookup rows are repeated for each salt.
+    Otherwise one scan finds the frequent keys. Their facts are salted by the ``spread_by`` column, in
+    proportion to their number, and only their lookup rows are repeated for each salt.
     """
     keys = list(keys)
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), keys, how)
-    salts = shuffle_partitions(facts.sparkSession)
     # As the first join key, the fingerprint also lets vectors and long texts be sorted as fast as numbers.
     facts, lookup = (df.withColumn("_fingerprint", F.xxhash64(*map(quoted, keys))) for df in (facts, lookup))
-    (hot_keys,) = facts.freqItems(["_fingerprint"], max(0.5 / salts, 1e-4)).first()
-    is_hot = F.col("_fingerprint").isin(hot_keys)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(quoted(spread_by)), salts)).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = _salt_count(facts)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(quoted(spread_by)), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if lookup_rows is not None:
         # Spark underestimates the size of array columns, and might broadcast a side that is known to be large.
         repeated = repeated.hint("merge")

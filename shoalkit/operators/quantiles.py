@@ -103,10 +103,11 @@ class OrderStatistics:
         """Each column's five-number summary."""
         return {name: Quartiles(*values) for name, values in self.quantiles(SUMMARY_LEVELS).items()}
 
-    def filled_quartiles(self) -> dict[str, Quartiles]:
-        """The quartiles that each column has once its missing cells hold its median.
+    def filled_quartiles(self, bounds: Mapping[str, tuple[float, float]] | None = None) -> dict[str, Quartiles]:
+        """The quartiles that each column has once its missing cells hold its median, and after any ``bounds``.
 
-        The filled cells form one run in the middle of the sorted column, so this needs no scan of its own.
+        The filled cells form one run in the middle of the sorted column, and capping keeps the order, so this
+        needs no scan of its own.
         """
         sources, wanted = {}, {}
         for name, count in self.counts.items():
@@ -117,6 +118,8 @@ class OrderStatistics:
         for name, values in self._values_at(wanted).items():
             median = _interpolate(values, self.counts[name], 0.5)
             filled = {rank: values.get(source, median) for rank, source in sources[name].items()}
+            if bounds and name in bounds:
+                filled = {rank: float(np.clip(value, *bounds[name])) for rank, value in filled.items()}
             result[name] = Quartiles(*(_interpolate(filled, self.rows, level) for level in SUMMARY_LEVELS))
         return result
 

@@ -1,8 +1,53 @@
 """What the evaluation jobs compute, stated in DuckDB SQL."""
 
 from shoalkit.plans.labelling_sql import MEMBERSHIPS
+from shoalkit.plans.neighbours_sql import pairs
 from shoalkit.sources.tables import COMPONENTS
 
+_MEMBERS = f"""
+    members AS MATERIALIZED (
+        SELECT model_name, cluster_no, point_id, [{", ".join(COMPONENTS)}] AS x
+        FROM saved_labels JOIN station_components USING (point_id) WHERE cluster_no != -1)"""
+_MEAN = "[" + ", ".join(f"avg(x[{axis + 1}])" for axis in range(len(COMPONENTS))) + "]"
+
+SILHOUETTE_BY_CLUSTER = f"""
+    WITH {_MEMBERS},
+    to_clusters AS (
+        SELECT own.model_name, own.cluster_no, own.point_id, other.cluster_no = own.cluster_no AS is_own,
+            avg(distance) FILTER (own.point_id != other.point_id) AS mean_distance
+        FROM members own JOIN ({pairs(COMPONENTS)}) USING (point_id)
+        JOIN members other ON other.point_id = neighbour_id AND other.model_name = own.model_name
+        GROUP BY own.model_name, own.cluster_no, own.point_id, other.cluster_no),
+    scores AS (
+        SELECT model_name, cluster_no,
+            min(mean_distance) FILTER (is_own) AS a, min(mean_distance) FILTER (NOT is_own) AS b,
+            CASE WHEN b IS NOT NULL THEN coalesce((b - a) / nullif(greatest(a, b), 0), 0) END AS score
+        FROM to_clusters GROUP BY model_name, cluster_no, point_id)
+    SELECT model_name, cluster_no, count(*) AS n_points, avg(score) AS cluster_silhouette, model_silhouette
+    FROM scores JOIN (SELECT model_name, avg(score) AS model_silhouette FROM scores GROUP BY ALL) USING (model_name)
+    GROUP BY ALL"""
+
+CENTROID_VALIDITY = f"""
+    WITH {_MEMBERS},
+    clusters AS (
+        SELECT model_name, cluster_no, middle, count(*) AS n, avg(list_distance(x, middle)) AS radius,
+            sum(list_distance(x, middle) ** 2) AS inside, sum(list_distance(middle, centre) ** 2) AS apart
+        FROM members
+        JOIN (SELECT model_name, cluster_no, {_MEAN} AS middle FROM members GROUP BY ALL) USING (model_name, cluster_no)
+        JOIN (SELECT model_name, {_MEAN} AS centre FROM members GROUP BY ALL) USING (model_name)
+        GROUP BY ALL),
+    worst AS (
+        SELECT model_name, a.cluster_no,
+            max(coalesce((a.radius + b.radius) / nullif(list_distance(a.middle, b.middle), 0), 'inf')) AS overlap
+        FROM clusters a JOIN clusters b USING (model_name) WHERE a.cluster_no != b.cluster_no GROUP BY ALL)
+    SELECT model_name, coalesce(sum(n), 0)::BIGINT AS n_points, count(n) AS n_clusters,
+        coalesce(sum(inside), 0) AS within_ss, coalesce(sum(apart), 0) AS between_ss,
+        between_ss * (n_points - n_clusters) / nullif(within_ss * (n_clusters - 1), 0) AS calinski_harabasz,
+        nullif(avg(overlap), 'inf') AS davies_bouldin
+    FROM (SELECT DISTINCT model_name FROM saved_labels)
+    LEFT JOIN clusters USING (model_name) LEFT JOIN worst USING (model_name, cluster_no)
+    GROUP BY model_name"""
+
 FUZZY_VALIDITY = f"""
     WITH separation AS (
         SELECT model_name, min({" + ".join(f"(a.{name} - b.{name}) ** 2" for name in COMPONENTS)}) AS least_gap

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoalkit.jobs import job
 from shoalkit.operators.cleaning import coerce_numeric, complete_rows, fence_capper, fill_and_cap, median_filler
 from shoalkit.operators.encoding import Levels
 from shoalkit.operators.features import add_indicators, add_ranges, scale_declared_ranges
-from shoalkit.operators.quantiles import OrderStatistics
+from shoalkit.operators.quantiles import OrderStatistics, Quartiles
 from shoalkit.runtime import materialize
 from shoalkit.sources.sheets import MIN_PRESENT_FIELDS
 from shoalkit.sources.tables import MEASURES, SAMPLE_MEASURES, SHEET_COLUMNS, read_table
@@ -70,12 +69,11 @@ def complete_samples(spark: SparkSession, data_dir: str, features: Sequence[str]
     return complete_rows(read_table(spark, data_dir, "water_samples"), features)
 
 
-def derive_features(parsed: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+def derive_features(parsed: DataFrame, quartiles: dict[str, Quartiles], flags: Sequence[str] = ()) -> DataFrame:
     """Fill the measures, add their ranges, and only then cap them all, together with any ``flags``.
 
-    A measure without numbers counts as 0.
+    ``quartiles`` are those of the filled measures. A measure without numbers counts as 0.
     """
-    quartiles = OrderStatistics(parsed, MEASURES).filled_quartiles()
     derived = add_ranges(median_filler(quartiles).transform(parsed).fillna(0.0, MEASURES), RANGES)
     return fence_capper(quartiles | OrderStatistics(derived, [*RANGES, *flags]).quartiles()).transform(derived)
 
@@ -87,10 +85,11 @@ def clustering_candidates(readings: DataFrame) -> DataFrame:
     """
     keep = "row_id", "stn_code", "type_water_body"
     parsed = parse_measures(readings.dropna(subset="stn_code"), *keep)
-    if not all(parsed.agg(*map(F.count, MEASURES)).first()):
+    quartiles = OrderStatistics(parsed, MEASURES).filled_quartiles()
+    if len(quartiles) < len(MEASURES):
         parsed = parsed.limit(0)
     flagged = add_indicators(parsed, "type_water_body", TYPE_FLAGS)
-    return derive_features(flagged, list(TYPE_FLAGS)).select(*keep, *CANDIDATES)
+    return derive_features(flagged, quartiles, list(TYPE_FLAGS)).select(*keep, *CANDIDATES)
 
 
 @job

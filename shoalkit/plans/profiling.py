@@ -95,13 +95,16 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot numbers of every filled measure before and after capping."""
     parsed = parse_measures(raw_readings(spark, data_dir))
-    quartiles = OrderStatistics(parsed, MEASURES).filled_quartiles()
-    # Each measure gets a column per stage, so that both stages share their scans.
-    stages = {f"{stage} {name}": F.col(name) for stage in ("before", "after") for name in MEASURES}
-    both = median_filler(quartiles).transform(parsed).withColumns(stages)
-    both = fence_capper({f"after {name}": summary for name, summary in quartiles.items()}).transform(both)
-    boxes, words = charts.box_plots(both, list(stages)), F.split("measure", " ")
-    return boxes.select(words[1].alias("measure"), words[0].alias("stage"), *boxes.columns[1:])
+    statistics = OrderStatistics(parsed, MEASURES)
+    quartiles = statistics.filled_quartiles()
+    filled, capper = median_filler(quartiles).transform(parsed), fence_capper(quartiles)
+    before, after = together(
+        spark,
+        lambda: charts.box_plots(filled, quartiles),
+        lambda: charts.box_plots(capper.transform(filled), statistics.filled_quartiles(capper.bounds)),
+    )
+    stages = before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after")))
+    return stages.select("measure", "stage", *before.columns[1:])
 
 
 @job
