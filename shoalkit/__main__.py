@@ -5,11 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from shoalkit.jobs import all_jobs
+from shoalkit.jobs import Job, all_jobs
 from shoalkit.runtime import log
 from shoalkit.sources.workspace import Workspace
 
@@ -20,9 +20,7 @@ SESSION_SETTINGS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name; with an output folder, its result is written there too."""
-    jobs = all_jobs()
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="shoalkit",
@@ -33,14 +31,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="folder that holds the input tables")
     parser.add_argument("--out", metavar="OUT_DIR", help="folder for the result and the job's other outputs")
+    parser.add_argument("--table", help="CSV or Parquet table in DATA_DIR, for a job that can work on any table")
+    parser.add_argument("--model", help="name of a saved model, for a job that uses a single one")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name; with an output folder, its result is written there too."""
+    jobs = all_jobs()
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
+    job = jobs[options.job]
+    accepted = inspect.signature(job).parameters
+    settings = {name: vars(options)[name] for name in ("table", "model") if vars(options)[name]}
+    for name in settings.keys() - accepted:
+        parser.error(f"{options.job} takes no --{name}")
+    if "out_dir" in accepted:
+        settings["out_dir"] = options.out
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shoalkit {options.job}").config(map=SESSION_SETTINGS).getOrCreate()
-    job = jobs[options.job]
-    writes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"out_dir": options.out} if writes else {}))
+    result = job(spark, options.data_dir, **settings)
     if options.out:
         result = Workspace(spark, options.out).write_table(f"{options.job}_result", result)
     result.show()

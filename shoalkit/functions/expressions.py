@@ -61,7 +61,7 @@ def unrolled_sum(formula: str, positions: Iterable[int]) -> Column:
 def vector(columns: Sequence[str]) -> Column:
     """The named columns as one array of doubles. Adding zero turns a negative zero into a plain one."""
     values = ", ".join(f"double({quoted(name)}) + 0D" for name in columns)
-    return F.expr(f"array({values})") if values else constants([], "double")
+    return F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)")
 
 
 def elements(array: str, names: Sequence[str]) -> dict[str, Column]:
@@ -77,7 +77,7 @@ def numeric_cells(columns: Sequence[str]) -> Column:
 def text_cells(columns: Sequence[str]) -> Column:
     """One row per cell, with its column's ``position`` and its ``value`` as text."""
     values = ", ".join(f"string({quoted(name)})" for name in columns)
-    return F.posexplode(F.expr(f"array({values})")).alias("position", "value")
+    return F.posexplode(F.expr(f"CAST(array({values}) AS ARRAY<STRING>)")).alias("position", "value")
 
 
 def _finite(value: str) -> str:

@@ -26,6 +26,12 @@ def categorical_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]
     return [name for name in df.columns if name not in skipped]
 
 
+def text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+    """The string columns, other than those in ``exclude``."""
+    exclude = set(exclude)
+    return [name for name, kind in df.dtypes if kind == "string" and name not in exclude]
+
+
 def existing_columns(df: DataFrame, wanted: Iterable[str]) -> list[str]:
     """Those of ``wanted`` that the table has, in the order given."""
     present = set(df.columns)

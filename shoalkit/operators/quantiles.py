@@ -85,7 +85,7 @@ class OrderStatistics:
         self.columns = list(columns)
         self._cells = df.select(numeric_cells(columns))
         self._buckets, cells = self._count(self._cells.withColumn("bucket", _bucket_by_magnitude()))
-        self.rows = cells // len(self.columns)
+        self.rows = cells // max(len(self.columns), 1)
         self.counts = {name: int(buckets[:, 2].sum()) for name, buckets in self._buckets.items() if len(buckets)}
 
     def value_at(self, column: str, rank: int) -> float:

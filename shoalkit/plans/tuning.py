@@ -20,7 +20,7 @@ from shoalkit.operators.validity.scores import Scores, elbow, highest, lowest
 from shoalkit.plans.clusters import component_points
 from shoalkit.plans.neighbours import PLANE, PLANE_MIN_SAMPLES
 from shoalkit.runtime import small_table
-from shoalkit.sources.tables import COMPONENTS, read_first_existing, read_table, table_path
+from shoalkit.sources.tables import COMPONENTS, read_first_existing, read_table, table_path, with_row_ids
 from shoalkit.sources.workspace import Workspace
 
 # Water quality is reported in three grades, so three clusters are the default and the aim of density searches.
@@ -66,7 +66,7 @@ def elbow_recommendation(
     written to ``candidates``.
     """
     table = read_first_existing(spark, [*preferred_inputs, table_path(data_dir, "station_components")])
-    ks = range(1, 11)
+    table, ks = with_row_ids(table, "point_id"), range(1, 11)
     with Points(table, "point_id", component_columns(table, exclude=["point_id"])[:2]) as points:
         # One k more is fitted, as the upper neighbour of a candidate at the end of the range.
         sweep = tuning.sweep_kmeans(points, [*ks, ks.stop])

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalkit.functions.expressions import parse_number, quoted, text_cells
-from shoalkit.runtime import cores
+from shoalkit.operators.columns import with_safe_names
+from shoalkit.runtime import cores, materialize
 from shoalkit.sources.files import SharedPath
 from shoalkit.sources.sheets import present
 
@@ -141,3 +142,15 @@ def read_first_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         if SharedPath(spark, path).exists():
             return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     raise FileNotFoundError(f"none of these inputs exists: {', '.join(map(str, paths))}")
+
+
+def with_row_ids(df: DataFrame, id_column: str) -> DataFrame:
+    """The table with a unique ``id_column`` in row order, unless it has one. The ids are stored to stay the same."""
+    if id_column in df.columns:
+        return df
+    return materialize(df.select(F.monotonically_increasing_id().alias(id_column), "*"))
+
+
+def read_own_table(spark: SparkSession, data_dir: str, file_name: str, id_column: str) -> DataFrame:
+    """Read any CSV or Parquet table in ``data_dir``, with safe column names and an ``id_column``."""
+    return with_row_ids(with_safe_names(read_first_existing(spark, [f"{data_dir}/{file_name}"])), id_column)

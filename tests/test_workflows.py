@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shoalkit.plans import explore, preparation, profiling, segments
+from shoalkit.plans import explore, preparation, profiling, segments, stages
 from shoalkit.sources.tables import MEASURES, ORIGINALS
 from tests import brute_force as brute
 from tests.helpers import coordinates, frame, load, matrix, measures, written_csv
@@ -107,8 +107,8 @@ def test_explore_compare_algorithms(spark, data, out):
 
 def test_explore_workflow_outlives_failed_layouts_and_resumes(spark, awkward, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(explore, "layout", lambda *_: 1 / 0)
-        patch.setattr(explore, "compare_on_embeddings", lambda *_: 1 / 0)
+        patch.setattr(stages, "layout", lambda *_: 1 / 0)
+        patch.setattr(stages, "compare_on_embeddings", lambda *_: 1 / 0)
         explore.explore_workflow(spark, awkward, out.root)
     assert out.read_json("dimension_reduction")["ran"] == ["pca", "kpca"]
     kept = out.location("selected")
@@ -120,6 +120,28 @@ def test_explore_workflow_outlives_failed_layouts_and_resumes(spark, awkward, ou
     assert explore.explore_workflow(spark, f"{out.root}/absent", out.root).toPandas().equals(result)
 
 
+def test_explore_workflow_on_a_table_of_any_shape(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(stages, "EMBEDDINGS", ("pca",))
+    group = np.arange(90) % 3
+    x = np.random.default_rng(0).normal(size=(90, 2)) * 0.1 + np.eye(3)[group, :2] * 5
+    sheet = pd.DataFrame({"Depth (m)": x[:, 0], "p.H": x[:, 1], "Shore Kind": np.array(["a", "c", "b"])[group]})
+    sheet.loc[0, "p.H"] = np.nan
+    sheet.to_csv(tmp_path / "dataset.csv", index=False, na_rep="NA")
+
+    result = explore.explore_workflow(spark, str(tmp_path), out.root, table="dataset.csv")
+    assert result.where("is_best").first().k == 3
+    assert out.read_json("column_roles") == {"numeric": ["depth_m", "ph"], "categorical": ["shore_kind"]}
+    assert brute.adjusted_rand(frame(out.read_table("clusters_pca"), "row_id").kmeans, group) == 1
+
+
+@pytest.mark.parametrize("feature", ["id * 0.5", "string(id % 3)"])
+def test_the_first_stages_need_only_one_kind_of_feature(spark, out, feature):
+    table = spark.range(12).selectExpr("id", f"{feature} AS feature")
+    roles = stages.Roles.by_type(table, "id")
+    scaled = stages.scale_and_encode(stages.preprocess(table, roles, out), roles, out)
+    assert stages.select_features(scaled, roles, out).collect() == [("feature", "selected", 1, 1)]
+
+
 def test_profiles_write_their_side_reports(spark, tiny, out):
     readings = load(tiny, "station_readings")
     profiling.null_profile(spark, tiny, out.root)
