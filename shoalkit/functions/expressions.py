@@ -97,6 +97,13 @@ def parse_number(name: str) -> Column:
     return F.expr(f"IF({text} RLIKE r'{NUMBER_PATTERN}', {number}, NULL)")
 
 
+def fill(name: str, value: float | str) -> Column:
+    """A column with ``value`` in place of each null and, if it is numeric, each NaN."""
+    if isinstance(value, str):
+        return F.ifnull(quoted(name), F.lit(value))
+    return F.expr(f"coalesce(nanvl({quoted(name)}, NULL), {double(value)})")
+
+
 def clamp(name: str, low: float, high: float) -> Column:
     """A column held within the bounds. Unlike ``least`` and ``greatest``, this keeps a null."""
     value, low, high = quoted(name), double(low), double(high)

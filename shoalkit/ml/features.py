@@ -18,7 +18,7 @@ from shoalkit.operators.scaling import fit_robust_scaler, fit_standard_scaler
 
 
 class MedianImputer(ModelEstimator):
-    """Fills the nulls of numeric columns with their exact medians."""
+    """Fills the nulls and NaN of numeric columns with their exact medians."""
 
     def _fit_model(self, dataset: DataFrame) -> Model:
         return median_filler(OrderStatistics(dataset, self.getInputCols()).quartiles())

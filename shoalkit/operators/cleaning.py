@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shoalkit.functions.expressions import clamp, elements, finite, once, parse_number, quoted, text_cells
+from shoalkit.functions.expressions import clamp, elements, fill, finite, once, parse_number, quoted, text_cells
 from shoalkit.models import Model
 from shoalkit.operators.quantiles import OrderStatistics, Quartiles
 
@@ -39,12 +39,12 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass
 class Filler(Model):
-    """Replaces the nulls of each listed column by a fixed value."""
+    """Replaces the missing cells of each listed column by a fixed value."""
 
     values: dict[str, float | str]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: F.ifnull(quoted(name), F.lit(value)) for name, value in self.values.items()})
+        return df.withColumns({name: fill(name, value) for name, value in self.values.items()})
 
 
 def median_filler(quartiles: Mapping[str, Quartiles]) -> Filler:

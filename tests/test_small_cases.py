@@ -53,6 +53,12 @@ def test_capping(spark):
     assert _values(cleaning.fill_and_cap(flags, flags.columns, collapse_flat=True)[0]) == [0] * 5
 
 
+def test_nan_is_filled_like_null(spark):
+    table = _cells(spark, 1, 2, 3, None, float("nan"))
+    filler = cleaning.median_filler(OrderStatistics(table, table.columns).quartiles())
+    assert _values(filler.transform(table)) == [1, 2, 3, 2, 2]
+
+
 def test_scaling(spark):
     table = _cells(spark, 1, 2, 3)
     assert _values(scaling.standardize(table, table.columns)) == pytest.approx([-1.224745, 0, 1.224745])
