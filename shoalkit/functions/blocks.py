@@ -1,7 +1,7 @@
 """Spark's Arrow functions with NumPy arrays going in and out.
 
 A *block* is a bounded batch of rows, as a mapping from column names to arrays. An array column becomes a
-matrix; one whose rows differ in length stays an Arrow array until ``unnest`` flattens it.
+matrix; one whose rows differ in length stays an Arrow array until it is flattened.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ T = TypeVar("T")
 Block = dict[str, np.ndarray]
 
 BLOCK_ROWS = 65_536
+# These bound what the JVM has to hold at once: the rows of a returned batch, and the values of a nested array.
+BATCH_ROWS = 8192
+ARRAY_VALUES = 16_384
 # Partial results are merged on the executors until no more than this many are left.
 MERGE_FAN_IN = 32
 MAX_PARTITIONS = 32_768
@@ -83,25 +86,26 @@ def concat(blocks: Iterable[Block]) -> Block:
 
 
 def nest(block: Block, keys: Sequence[str]) -> Block:
-    """One row per run of equal ``keys``, with the other columns as arrays, which shuffle faster than rows."""
-    starts = run_starts(*(block[key] for key in keys))
-    offsets = np.append(starts, len(block[keys[0]])).astype(np.int32)
+    """Gather each run of equal ``keys`` into rows with the other columns as arrays, which shuffle faster."""
+    size = len(block[keys[0]])
+    starts = run_starts(np.arange(size) // ARRAY_VALUES, *(block[key] for key in keys))
+    offsets = np.append(starts, size).astype(np.int32)
     return {
         name: values[starts] if name in keys else pa.ListArray.from_arrays(offsets, values)
         for name, values in block.items()
     }
 
 
+def flatten(arrays: np.ndarray | pa.ListArray) -> np.ndarray:
+    """All values of an array column, row after row."""
+    return arrays.ravel() if isinstance(arrays, np.ndarray) else arrays.flatten().to_numpy()
+
+
 def unnest(block: Block, keys: Sequence[str]) -> Block:
-    """The rows that ``nest`` combined."""
-    flat = {}
-    for name in block.keys() - keys:
-        arrays = block[name]
-        if isinstance(arrays, np.ndarray):
-            flat[name], lengths = arrays.ravel(), arrays.shape[1]
-        else:
-            flat[name], lengths = arrays.flatten().to_numpy(), arrays.value_lengths().to_numpy()
-    return flat | {key: np.repeat(block[key], lengths) for key in keys}
+    """The rows that ``nest`` gathered."""
+    arrays = next(values for name, values in block.items() if name not in keys)
+    lengths = arrays.shape[1] if isinstance(arrays, np.ndarray) else arrays.value_lengths().to_numpy()
+    return {name: np.repeat(values, lengths) if name in keys else flatten(values) for name, values in block.items()}
 
 
 def _read(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[Block]:
@@ -123,7 +127,7 @@ def _write(blocks: Iterable[Block], schema: pa.Schema) -> Iterator[pa.RecordBatc
         columns = [block[name] for name in schema.names]
         size = max(len(values) for values in columns if not np.isscalar(values))
         columns = [np.full(size, values) if np.isscalar(values) else values for values in columns]
-        for rows in chunks(size, BLOCK_ROWS):
+        for rows in chunks(size, BATCH_ROWS):
             arrays = [_to_arrow(values[rows], kind) for values, kind in zip(columns, schema.types)]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 

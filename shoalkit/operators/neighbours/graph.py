@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import run_starts
 from shoalkit.functions.blocks import (
+    ARRAY_VALUES,
     Block,
     concat,
+    flatten,
     map_blocks,
     map_groups,
     nest,
@@ -31,31 +35,50 @@ Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _EDGE_SCHEMA = "tile int, inside array<bigint>, outside array<bigint>, outside_tile array<int>, value array<double>"
 _PIECE_SCHEMA = (
-    "tile int, ids array<bigint>, own bigint, halo_tiles array<int>, "
-    "left array<int>, right array<int>, value array<double>"
+    "tile int, part int, ids array<bigint>, homes array<int>, left array<int>, right array<int>, value array<double>"
 )
+_PIECE_ARRAYS = ("ids", "homes", "left", "right", "value")
 
 
 @dataclass
 class Piece:
     """One tile's part of the graph: every edge with at least one end in the tile.
 
-    Nodes are numbered by their position in ``ids``. The first ``own`` of them are the tile's sites. The
-    others form the *halo* and live in ``halo_tiles``. Each edge joins a ``left`` node to a later ``right`` one.
+    Nodes are numbered by their position in ``ids``, and ``homes`` names their tiles. The tile's own sites come
+    first; the others form the *halo*. Each edge joins a ``left`` node to a later ``right`` one.
     """
 
     tile: int
     ids: np.ndarray
-    own: int
-    halo_tiles: np.ndarray
+    homes: np.ndarray
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
 
+    @cached_property
+    def own(self) -> int:
+        """The number of the tile's own nodes."""
+        return int(np.count_nonzero(self.homes == self.tile))
+
+    def to_parts(self) -> Iterator[Block]:
+        """The piece as rows of bounded size, each with a stretch of every array."""
+        parts = math.ceil(max(len(self.ids), len(self.value)) / ARRAY_VALUES)
+        stretches = {name: np.array_split(getattr(self, name)[None], parts, axis=1) for name in _PIECE_ARRAYS}
+        for part in range(parts):
+            arrays = {name: stretches[name][part] for name in _PIECE_ARRAYS}
+            yield {"tile": self.tile, "part": part, **arrays}
+
+    @classmethod
+    def from_parts(cls, rows: Block) -> Piece:
+        """The piece that ``to_parts`` divided, from its rows in any order."""
+        in_order = [take(rows, slice(row, row + 1)) for row in np.argsort(rows["part"])]
+        arrays = {name: np.concatenate([flatten(row[name]) for row in in_order]) for name in _PIECE_ARRAYS}
+        return cls(tile=int(rows["tile"][0]), **arrays)
+
     def publish(self, state: Block) -> Block:
         """The own nodes' ``state`` as rows for this tile and for each tile that has them in its halo."""
         crossing = self.right >= self.own
-        abroad = self.halo_tiles[self.right[crossing] - self.own].astype(np.int64)
+        abroad = self.homes[self.right[crossing]].astype(np.int64)
         tiles, rows = np.divmod(np.unique(abroad * self.own + self.left[crossing]), self.own)
         tiles, rows = np.append(np.full(self.own, self.tile), tiles), np.append(np.arange(self.own), rows)
         return take(state, rows) | {"tile": tiles, "id": self.ids[rows], "is_own": tiles == self.tile}
@@ -95,8 +118,8 @@ def _build_piece(tile: int, ids: np.ndarray, edges: Block, combine: Combine) ->
     values[mutual] = combine(values[mutual], values[mutual + 1])
     starts = run_starts(keys)
     left, right = np.divmod(keys[starts], size)
-    halo_tiles = edges["outside_tile"][away][first]
-    return Piece(tile, np.concatenate([ids, halo]), len(ids), halo_tiles, left, right, values[starts])
+    homes = np.append(np.full(len(ids), tile), edges["outside_tile"][away][first])
+    return Piece(tile, np.append(ids, halo), homes, left, right, values[starts])
 
 
 def single_piece(x: np.ndarray, k: int, edge_values: EdgeValues, combine: Combine) -> Piece:
@@ -130,8 +153,7 @@ class TiledGraph(Scratch):
         def build(tile: int, sites: Block, listed: Iterator[Block]) -> Iterator[Block]:
             none = dict.fromkeys(("inside", "outside", "outside_tile"), sites["id"][:0]) | {"value": np.zeros(0)}
             edges = concat([none, *(unnest(block, ["tile"]) for block in listed)])
-            piece = _build_piece(tile, np.sort(sites["id"]), edges, combine)
-            yield {name: np.array([value]) for name, value in vars(piece).items()}
+            return _build_piece(tile, np.sort(sites["id"]), edges, combine).to_parts()
 
         edges = map_blocks(hoods.lists.drop("x"), list_edges, _EDGE_SCHEMA, QUERY_ROWS)
         pieces = map_groups(hoods.lists.select("tile", "id"), "tile", self.tiles, build, _PIECE_SCHEMA, edges)
@@ -139,8 +161,8 @@ class TiledGraph(Scratch):
 
     def share(self, values: DataFrame) -> DataFrame:
         """A first state, from a table of ``values`` with one row for each site's ``id``."""
-        nodes = self._pieces.select("tile", "own", F.posexplode("ids").alias("node", "id"))
-        return nodes.select("tile", "id", (F.col("node") < F.col("own")).alias("is_own")).join(values, "id")
+        nodes = self._pieces.select("tile", F.inline(F.arrays_zip("ids", "homes")).alias("id", "home"))
+        return nodes.select("tile", "id", (F.col("home") == F.col("tile")).alias("is_own")).join(values, "id")
 
     def step(self, state: DataFrame, kernel: Callable[[Piece, Block], Block], schema: str) -> DataFrame:
         """The next state. ``kernel`` gets the values of all of a piece's nodes and returns those of its own."""
@@ -153,9 +175,8 @@ class TiledGraph(Scratch):
     def scan(self, state: DataFrame, kernel: Callable[[Piece, Block], Iterable[Block]], schema: str) -> DataFrame:
         """Any rows that ``kernel`` derives from a piece and the values of its nodes."""
 
-        def run(pieces: Block, values: Block) -> Iterable[Block]:
-            piece = Piece(**{name: column[0] for name, column in pieces.items()})
+        def run(parts: Block, values: Block) -> Iterable[Block]:
             in_node_order = np.lexsort((values["id"], ~values["is_own"]))
-            return kernel(piece, take(values, in_node_order))
+            return kernel(Piece.from_parts(parts), take(values, in_node_order))
 
         return zip_groups(self._pieces, place(state, "tile", self.tiles), "tile", run, schema)

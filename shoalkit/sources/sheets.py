@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoalkit.functions.expressions import constants, once, pick
 from shoalkit.functions.text import header_key, safe_name
-from shoalkit.runtime import shuffle_partitions
+from shoalkit.runtime import cores, shuffle_partitions
 
 LATIN_1 = "ISO-8859-1"
 # Field values that stand for a missing cell.
@@ -26,6 +26,7 @@ MISSING_TOKENS = (
 MIN_PRESENT_FIELDS = 5
 # A file's records are dealt to the tasks in runs of this many.
 RECORDS_PER_RUN = 1024
+TASKS_PER_CORE = 4
 
 KEPT, TOO_LONG, SPARSE = "kept", "too_long", "sparse"
 
@@ -104,7 +105,8 @@ def _records(files: DataFrame, keep: Sequence[str], columns: Sequence[str], enco
     )
     # File sizes are skewed, so runs of records are dealt out before the costly work on their fields.
     run = F.floor(F.col("record_no") / RECORDS_PER_RUN)
-    dealt = lines.repartition(shuffle_partitions(files.sparkSession), keep[0], run)
+    tasks = min(shuffle_partitions(files.sparkSession), TASKS_PER_CORE * cores(files.sparkSession))
+    dealt = lines.repartition(tasks, keep[0], run)
     n_present = F.expr(f"size(filter(fields, field -> field NOT IN ({_MISSING})))")
     status = (
         F.when(F.size("fields") > F.col("n_columns"), TOO_LONG)

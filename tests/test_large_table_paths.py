@@ -10,7 +10,7 @@ from shoalkit.operators.clustering import dbscan, hdbscan, spectral
 from shoalkit.operators.clustering.kmeans import fit_kmeans
 from shoalkit.operators.clustering.ward import fit_ward
 from shoalkit.operators.moments import Moments, pairwise_correlation
-from shoalkit.operators.neighbours import components, search, tiling
+from shoalkit.operators.neighbours import components, graph, search, tiling
 from shoalkit.operators.points import Points, as_points, draw_rows
 from shoalkit.operators.ranking import number_rows, with_adjacent
 from shoalkit.operators.validity import centroid, silhouette
@@ -29,6 +29,8 @@ def low_limits(monkeypatch):
         (joins, "BROADCAST_ROWS", 0),
         (dbscan, "SEAM_PASS_SITES", 0),
         (blocks, "MERGE_FAN_IN", 2),
+        (blocks, "ARRAY_VALUES", 100),
+        (graph, "ARRAY_VALUES", 100),
         (ranking, "WINDOW_ROWS", 0),
     ]:
         monkeypatch.setattr(module, name, value)
