@@ -10,10 +10,11 @@ from typing import ClassVar
 from pyspark import ml
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
 from shoalkit.models import Model
+from shoalkit.sources.files import SharedPath
 
 
 def param(name: str, doc: str, convert: Callable) -> Param:
@@ -21,6 +22,14 @@ def param(name: str, doc: str, convert: Callable) -> Param:
     return Param(Params._dummy(), name, doc, convert)
 
 
+class _DirectWriter(DefaultParamsWriter):
+    """Writes the usual metadata file without starting a Spark job for its one line."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        SharedPath(self.sparkSession, f"{path}/metadata/part-00000").create_text(metadata)
+
+
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that takes its parameters as keywords and is saved with them."""
 
@@ -31,6 +40,9 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         self._setDefault(**self.defaults)
         self._set(**params)
 
+    def write(self) -> DefaultParamsWriter:
+        return _DirectWriter(self)
+
 
 class HasPoints(HasInputCols):
     """A stage that treats each row as a point with a unique id."""

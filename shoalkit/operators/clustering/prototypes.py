@@ -18,7 +18,7 @@ from shoalkit.operators.neighbours.kdtree import BlockIndex
 from shoalkit.operators.points import SEED, Points
 
 # With more prototypes than this, a search tree is faster than comparing against all of them.
-DIRECT_SEARCH = 256
+DIRECT_SEARCH = 64
 # Distances with more terms than this in all outgrow what the JVM compiles, and run faster in NumPy.
 UNROLLED_TERMS = 80
 

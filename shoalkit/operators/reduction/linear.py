@@ -13,8 +13,8 @@ from shoalkit.functions.expressions import elements, offset, vector, weighted_su
 from shoalkit.models import Model
 from shoalkit.operators.moments import Moments
 
-# A projection with more terms than this outgrows what the JVM compiles, and runs faster as a matrix product.
-UNROLLED_TERMS = 170
+# A projection with more terms than this is slow to plan and compile, and runs as a matrix product instead.
+UNROLLED_TERMS = 160
 
 
 @dataclass
