@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from shoalkit.functions.arrays import run_starts
 from shoalkit.functions.blocks import Block, concat, place
 from shoalkit.llm.texts import Texts
+from shoalkit.runtime import task_count
 
 Batches = Iterator[pa.RecordBatch]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -88,6 +89,35 @@ def map_shards(
     return map_batches(place(df, "shard", shards).sortWithinPartitions("shard", *order), run, schema)
 
 
+def sum_over_tasks(
+    df: DataFrame, accumulate: Callable[[Batches, np.ndarray], None], size: int, dtype: type = np.int64
+) -> np.ndarray:
+    """Let every task ``accumulate`` its rows into a vector of ``size`` zeros, and add the vectors up.
+
+    The sums are taken in shards, so what is fetched does not grow with the number of tasks.
+    """
+    layout, shards = Layout(cell=np.uint32, value=dtype), task_count(df.sparkSession, size)
+
+    def sparse(total: np.ndarray) -> Block:
+        cells = np.flatnonzero(total)
+        return layout.pack({"cell": cells, "value": total[cells]}, cells % shards)
+
+    def dense(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(size, dtype)
+        for cells in (layout.unpack([batch]) for batch in batches):
+            np.add.at(total, cells["cell"], cells["value"])
+        return total
+
+    def summarize(batches: Batches) -> Iterator[Block]:
+        total = np.zeros(size, dtype)
+        accumulate(batches, total)
+        yield sparse(total)
+
+    partials = map_batches(df, summarize, layout.schema)
+    sums = map_shards(partials, shards, lambda _, batches: [sparse(dense(batches))], layout.schema)
+    return dense(sums.toArrow().to_batches())
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of each action in the block once it has ended.

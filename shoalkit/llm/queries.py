@@ -2,19 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalkit.llm.decontamination import find_leaks
 from shoalkit.llm.exact_dedup import group_copies, longest_first, without_white_space
+from shoalkit.llm.jaccard_join import near_duplicate_groups
+from shoalkit.llm.language_id import fit_language_model
 from shoalkit.llm.packing import pack_documents
-from shoalkit.llm.tables import read_benchmark, read_documents
+from shoalkit.llm.passage_dedup import remove_repeated_passages
+from shoalkit.llm.quality import rate_quality
+from shoalkit.llm.suffix_dedup import remove_repeated_substrings
+from shoalkit.llm.tables import id_fold, only_ids, read_benchmark, read_documents, read_labels
 from shoalkit.llm.token_store import write_token_store
+from shoalkit.llm.toxicity import fit_toxicity_model
 from shoalkit.sources.workspace import Workspace
 
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 0
 STORE_END_ID = 2
+TOXIC_SCORE = 0.3
+
+
+def rating_is_held_out() -> Column:
+    """Whether a document is in the quarter whose ratings are kept back to measure the classifiers."""
+    return id_fold(4) == 2
+
+
+def language_is_held_out() -> Column:
+    """Whether a document is in the fifth whose language is kept back to measure the language model."""
+    return id_fold(5) == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, after learning from the ratings that are not held out."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity_model(docs, read_labels(spark, data_dir).where(~rating_is_held_out()))
+    scored = docs.select("doc_id", rating_is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, after learning from those that are not held out."""
+    docs = read_documents(spark, data_dir)
+    model = fit_language_model(docs.where(~language_is_held_out()))
+    predicted = docs.select("doc_id", language_is_held_out().alias("held_out"), model.predict().alias("best"))
+    return predicted.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the nine tenths of each language that read most like the well-rated documents that are not held out."""
+    docs = read_documents(spark, data_dir)
+    well_rated = read_labels(spark, data_dir).where((F.col("quality") == 1) & ~rating_is_held_out())
+    return rate_quality(docs, only_ids(docs, well_rated))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by a Jaccard similarity of 0.75 or more between their 5-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages of 50 words or more that nearly repeat an earlier document, and report on every document."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.size("spans") > 0).alias("has_repeats"),
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        "spans",
+        "source_ids",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the 50-byte strings that an earlier document has too, and report on every document."""
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from shoalkit.runtime import collect_at_most
 from shoalkit.sources.tables import spread_scan, table_path
 
 # A table of at most this many rows of a few numbers each is copied to every executor.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 MAX_LABELS = 1024
 
 

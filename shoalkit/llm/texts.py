@@ -57,6 +57,11 @@ def translate(data: np.ndarray, table: bytes, dtype: type = np.uint8) -> np.ndar
     return np.frombuffer(data.tobytes().translate(table), dtype)
 
 
+def eights(data: np.ndarray, beyond: int = 0) -> np.ndarray:
+    """The eight bytes from each position, and from some ``beyond`` the end, as little-endian numbers."""
+    return np.ndarray(len(data) + beyond, "<u8", data.tobytes() + bytes(beyond + 8), strides=(1,))
+
+
 @dataclass(frozen=True)
 class Texts:
     """UTF-8 texts end to end; text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -117,15 +122,18 @@ class Words:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
+    def beginnings(self) -> np.ndarray:
+        """The first eight bytes of each word as a little-endian number; a shorter word is filled up with zeros."""
+        return eights(self.data)[self.starts] & _FIRST_BYTES[np.minimum(self.ends - self.starts, 8)]
+
     def hashes(self) -> np.ndarray:
         """A hash of all bytes of each word, which are read eight at a time."""
-        eights = np.ndarray(len(self.data), "<u8", self.data.tobytes() + bytes(8), strides=(1,))
         lengths = self.ends - self.starts
-        hashes = mix(mix(eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64))
+        hashes = mix(mix(self.beginnings()) + lengths.view(np.uint64))
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
-        rest = eights[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        rest = eights(self.data)[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
         hashes[long] += np.add.reduceat(mix(mix(rest) + skipped.view(np.uint64) * ODD), offsets_of(more)[:-1])
         return hashes
 
