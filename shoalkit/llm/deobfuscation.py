@@ -30,10 +30,10 @@ PUNCTUATION = "!|+(<*"
 SPACERS = " .-_*/~"
 
 READ_AS_LETTER, LEAVE_INSIDE_WORD, LEAVE_AFTER_WORD = 1.5, 5.0, 2.0
-DROP_FROM_SPELLED_OUT, DROP_SPACER = 0.1, 6.0
-DROP_DOUBLE, DROP_FROM_TRIPLE, DROP_FROM_LONGER_RUN = 6.0, 3.0, 0.3
-# A lone spacer or a doubled letter is doubtful only if the language model finds it and the next character this odd.
-SURPRISE = 14.0
+DROP_LONE, DROP_FROM_TRIPLE, DROP_FROM_LONGER_RUN, DROP_FROM_SPELLED_OUT = 6.0, 3.0, 0.3, 0.1
+# A lone space or a doubled letter is doubtful only if it and the next character cost more than the first figure,
+# while that character would cost less than the second without it.
+SURPRISE, PLAUSIBLE = 14.0, 6.0
 # Longer stretches are decoded piece by piece.
 MAX_LATTICE = 128
 BATCH_LATTICES = 4096
@@ -149,13 +149,15 @@ class CharacterModel:
         in_word[ranges(starts[near_letter], (ends - starts)[near_letter])] = True
 
         repeat = (data == _ahead(data, -1)) & glyph & in_word & (data < 0x80)
-        odd, codes = np.flatnonzero(repeat | between & _ahead(in_word, -1) & _ahead(in_word, 1)), _gram_codes(data)
-        odd = odd[self.costs[codes[odd]] + self.costs[codes[odd + 1]] > SURPRISE]
+        lone, codes = np.flatnonzero(repeat | between & _ahead(in_word, -1) & _ahead(in_word, 1)), _gram_codes(data)
+        is_sign = spacer[lone] & (data[lone] != ord(" "))
+        lone = lone[is_sign | (self.costs[codes[lone]] + self.costs[codes[lone + 1]] > SURPRISE)]
+        closed_up = codes[lone - 1] % _CONTEXTS << SYMBOL_BITS | codes[lone + 1] % (1 << SYMBOL_BITS)
+        lone = lone[self.costs[closed_up] < PLAUSIBLE]
         third = repeat & _ahead(repeat, -1)
         fourth = third & _ahead(third, -1)
         drop_costs = np.zeros(len(data), np.float32)
-        drop_costs[odd] = np.where(repeat[odd], DROP_DOUBLE, DROP_SPACER)
-        drop_costs[between & (data != ord(" ")) & _ahead(in_word, -1) & _ahead(in_word, 1)] = DROP_SPACER
+        drop_costs[lone] = DROP_LONE
         drop_costs[third | _ahead(third, 1)] = DROP_FROM_TRIPLE
         drop_costs[fourth | _ahead(fourth, 1) | _ahead(fourth, 2)] = DROP_FROM_LONGER_RUN
         drop_costs[spelled_out & in_word] = DROP_FROM_SPELLED_OUT

@@ -24,6 +24,8 @@ Extract = Callable[[np.ndarray, Texts], Block]
 # A record with this key is a note about its own document. It always comes back.
 NOTE = 0
 SHARD_RECORDS = 1 << 20
+# A key with this many records is hot.
+HOT_RECORDS = 1 << 18
 # One document in this many is read to choose the keys that are salted. The result does not depend on the choice.
 SCOUTING_RATE = 256
 MAX_HOT_KEYS = 1 << 20
@@ -75,7 +77,7 @@ def _hot_keys(docs: DataFrame, extract: Extract, sent: Layout, records: float) -
     keys = np.empty(0, np.int64)
     if records > SHARD_RECORDS:
         scouted = _key_totals(docs.where(F.xxhash64("doc_id") % SCOUTING_RATE == 0), extract, sent)
-        crowded = scouted.where(F.col("count") * SCOUTING_RATE >= SHARD_RECORDS / 4).orderBy(F.desc("count"))
+        crowded = scouted.where(F.col("count") * SCOUTING_RATE >= HOT_RECORDS).orderBy(F.desc("count"))
         keys = np.sort(crowded.limit(MAX_HOT_KEYS).select("key").toArrow()["key"].to_numpy())
     if not len(keys):
         return {"key": keys}
