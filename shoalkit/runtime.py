@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import contextvars
 import logging
 import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,12 +29,13 @@ log = logging.getLogger("shoalkit")
 MIN_TASK_ROWS = 4096
 
 _folder_lock = threading.Lock()
+_result_owner: contextvars.ContextVar[Scratch | None] = contextvars.ContextVar("result_owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder that is removed when it ends.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -40,7 +43,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="shoalkit-"))
+            local = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri())
+            context.setCheckpointDir(local.location)
+            local.remove_at_exit()
             folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -54,10 +59,40 @@ def _write_scratch(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives executors until the application ends."""
+    """Compute ``df`` once into the shared folder, where it outlives executors.
+
+    It lasts until the enclosing ``temporary_results`` block ends, or else the application.
+    """
+    if (owner := _result_owner.get()) is not None:
+        return owner.table(df)
     return _write_scratch(df, TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession)))
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove the tables behind the results of all jobs and operators in the block when it ends.
+
+    A long-lived application wraps each job in this, together with writing or collecting its result.
+    """
+    with Scratch() as scratch:
+        token = _result_owner.set(scratch)
+        try:
+            yield
+        finally:
+            _result_owner.reset(token)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | bool) -> Iterator[None]:
+    """Change one of the session's settings for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Scratch(ExitStack):
     """Intermediate results that are released when the ``with`` block ends."""
 
@@ -127,12 +162,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at the same time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(contextvars.copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
-def attempt_all(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> tuple[dict[str, T], dict[str, str]]:
-    """Run named steps together; one failure does not stop the rest.
+def attempt_all(
+    spark: SparkSession, steps: Mapping[str, Callable[[], T]], in_turn: bool = False
+) -> tuple[dict[str, T], dict[str, str]]:
+    """Run named steps together, or ``in_turn``; one failure does not stop the rest.
 
     Returns the results of the steps that worked and the error messages of those that did not.
     """
@@ -148,5 +186,6 @@ def attempt_all(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> tu
 
         return run
 
-    together(spark, *map(guarded, steps))
+    for batch in [[name] for name in steps] if in_turn else [steps]:
+        together(spark, *map(guarded, batch))
     return {name: results[name] for name in steps if name in results}, errors

@@ -50,11 +50,12 @@ class SharedPath:
 class TemporaryFolder(SharedPath):
     """A folder under a fresh name that is removed on request, or else when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch"):
+        self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, self.location)
 
     def remove_at_exit(self) -> None:
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

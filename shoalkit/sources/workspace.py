@@ -6,7 +6,6 @@ import dataclasses
 import json
 import math
 import re
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shoalkit.runtime import log, shared_folder
-from shoalkit.sources.files import SharedPath
+from shoalkit.sources.files import SharedPath, TemporaryFolder
 
 MARKER = "_COMPLETE"
 # Ordinary CSV: a header, quotes doubled and only where needed, and spaces kept.
@@ -47,13 +46,17 @@ class Workspace:
     Every write goes to a new folder ``<name>/v<number>`` and ends with a marker file; readers take the
     newest marked version. So writing a name again replaces it in one step, a stopped write is never seen,
     and nothing is overwritten or deleted. A name has one writer at a time.
+
+    Without a ``root``, the outputs go to a new folder in the shared one, which is removed when the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
         if not root:
-            log.info("writing outputs to %s", self.root)
+            folder = TemporaryFolder(spark, shared_folder(spark), "output")
+            folder.remove_at_exit()
+            root = folder.location
+            log.info("no output folder was given; outputs stay in %s until the application ends", root)
+        self.spark, self.root = spark, str(root).rstrip("/")
 
     def child(self, name: str) -> Workspace:
         """The workspace in a subfolder."""
