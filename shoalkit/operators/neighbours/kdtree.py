@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from shoalkit.functions.arrays import chunks, even_bounds, fast_squared_distances, order_within, run_starts
 
 LEAF_ROWS = 128
+SMALL_CELL_ROWS = 12
 QUERY_ROWS = 8192
 # Queries are answered in batches with about this many neighbours in all, which stay in the CPU cache.
 SHORTLIST_PAIRS = 32_768
@@ -190,3 +191,42 @@ class BlockIndex:
         kth = np.append(np.sort(keys), 0)[np.cumsum(counts) - counts + np.minimum(counts, self.k) - 1]
         kept = np.flatnonzero(keys <= (kth + 2 * errors / scale + SAFETY)[i])
         return np.divmod(np.sort(i[kept] * len(self.points) + j[kept]), len(self.points))
+
+
+class SmallCells:
+    """The points of one task in cells of a dozen, for searches by other measures than the Euclidean distance."""
+
+    def __init__(self, points: np.ndarray, rows: int = SMALL_CELL_ROWS):
+        axis, cut, order = median_cuts(points, max(0, math.floor(math.log2(len(points) / rows))))
+        self.tree = KdTree(axis, cut)
+        sizes = np.diff(even_bounds(len(points), self.tree.cells))
+        is_used = np.arange(sizes.max()) < sizes[:, None]
+        # One row per cell, padded with infinitely distant points.
+        self.members, self._axes = np.zeros(is_used.shape, np.int64), np.full((points.shape[1], *is_used.shape), np.inf)
+        self.members[is_used], self._axes[:, is_used] = order, points[order].T
+
+    def offsets(self, queries: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarray]:
+        """Along each axis: the offsets from every query to the members of the cell that is paired with it."""
+        return (members[cells] - values[:, None] for members, values in zip(self._axes, queries.T))
+
+    def cheapest(
+        self, queries: np.ndarray, reach: np.ndarray, cost: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query index, point index and cost of all pairs that have a query's least finite cost in the cells in reach.
+
+        ``cost`` gets query indices, point indices and their squared distances.
+        """
+        least = np.full(len(queries), np.inf)
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+        for part in chunks(len(queries), QUERY_ROWS // 8):
+            asking, cells = self.tree.touched(queries[part], reach[part])
+            for pairs in chunks(len(asking), QUERY_ROWS // 2):
+                rows, members = asking[pairs] + part.start, self.members[cells[pairs]]
+                squares = sum(gap * gap for gap in self.offsets(queries[rows], cells[pairs]))
+                costs = cost(rows[:, None], members, squares)
+                np.minimum.at(least, rows, costs.min(axis=1))
+                pair, slot = np.nonzero((costs <= least[rows, None]) & (costs < np.inf))
+                found.append((rows[pair], members[pair, slot], costs[pair, slot]))
+        i, j, costs = map(np.concatenate, zip(*found))
+        is_least = costs == least[i]
+        return i[is_least], j[is_least], costs[is_least]

@@ -85,7 +85,7 @@ class Points(Scratch):
 
     def fold(self, summarize: Callable[[np.ndarray], T], merge: Callable[[T, T], T] = add) -> T | None:
         """Merge what ``summarize`` makes of each matrix of rows; None without rows."""
-        return self._fold_blocks(lambda block: summarize(block["x"]), merge)
+        return self.fold_blocks(lambda block: summarize(block["x"]), merge)
 
     def moments(self) -> Moments:
         """The rows' count, means and cross products."""
@@ -106,9 +106,13 @@ class Points(Scratch):
             priority = -np.log(uniform_from_ids(block["id"], seed)) / weights[weights > 0]
             return first_by_priority({"priority": priority, "x": block["x"]}, size)
 
-        drawn = self._fold_blocks(draw, lambda left, right: first_by_priority(concat([left, right]), size))
+        drawn = self.fold_blocks(draw, lambda left, right: first_by_priority(concat([left, right]), size))
         return np.empty((0, len(self.columns))) if drawn is None else drawn["x"]
 
+    def rows(self) -> DataFrame:
+        """Every row's ``id`` and ``x``."""
+        return map_blocks(self._packed, _unpack, "id bigint, x array<double>", rows=1)
+
     def labelled(self, models: Sequence) -> DataFrame:
         """``id``, ``x`` and ``labels``: the cluster that each model predicts, ready for the validity scores."""
 
@@ -118,7 +122,9 @@ class Points(Scratch):
 
         return map_blocks(self._packed, label, "id bigint, x array<double>, labels array<int>", rows=1)
 
-    def _fold_blocks(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T]) -> T | None:
+    def fold_blocks(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
+        """Like ``fold``, for a summary that needs the ``id`` of each row of ``x`` too."""
+
         def summarize_packed(packed: Block) -> T:
             return functools.reduce(merge, map(summarize, _unpack(packed)))
 

@@ -354,7 +354,11 @@ def isolation_scores(x: np.ndarray, trees: int) -> np.ndarray:
 def kraskov(first: np.ndarray, second: np.ndarray, seed: int, k: int = 3) -> float:
     random = np.random.default_rng(seed)
     jittered = (values / values.std() + 1e-10 * random.normal(size=len(values)) for values in (first, second))
-    apart = [gaps(values[:, None]) for values in jittered]
+    return kraskov_without_ties(*jittered, k)
+
+
+def kraskov_without_ties(first: np.ndarray, second: np.ndarray, k: int = 3) -> float:
+    apart = [gaps(values[:, None]) for values in (first, second)]
     radius = np.sort(np.maximum(*apart), axis=1)[:, k, None]
     digamma = np.append(np.nan, np.cumsum([-np.euler_gamma, *(1 / np.arange(1, len(first)))]))
     return max(0, digamma[k] + digamma[len(first)] - sum(digamma[(side < radius).sum(axis=1)].mean() for side in apart))
