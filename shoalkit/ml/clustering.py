@@ -15,7 +15,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasPredictionCol, HasTol
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalkit.ml.stages import HasK, HasPoints, ModelEstimator, Stage, param
@@ -87,7 +87,7 @@ class SelfOrganisingMap(_Clusterer):
     """A map whose nodes are grouped into ``k`` clusters."""
 
     def _fit_points(self, points: Points, k: int) -> Model | None:
-        return fit_map(points).group([k]).get(k)
+        return fit_map(points).group(SparkSession.active(), [k]).get(k)
 
 
 class Dbscan(Stage, Transformer, HasPoints):
@@ -120,7 +120,7 @@ class Spectral(Stage, Transformer, HasPoints, HasK):
     defaults = {"k": 3}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        found, labelled = spectral_clusters(*self._points(dataset), [self.getK()])
+        found, labelled, _ = spectral_clusters(*self._points(dataset), [self.getK()])
         if not found:
             raise ValueError(f"the rows do not fill {self.getK()} clusters")
         id_column = self.getOrDefault(self.idCol)

@@ -18,11 +18,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.arrays import join_sets, order_within, positions, ranges, run_starts
-from shoalkit.functions.blocks import Block, map_blocks, map_groups, sort_by, take, to_block
+from shoalkit.functions.arrays import chunks, join_sets, order_within, positions, ranges, run_starts
+from shoalkit.functions.blocks import Block, map_blocks, map_groups, sort_by, take
 from shoalkit.functions.expressions import constants, unrolled
 from shoalkit.operators.neighbours.components import connected_components, relabel
-from shoalkit.operators.neighbours.kdtree import SAFETY, BlockIndex, box_gap, close_pairs
+from shoalkit.operators.neighbours.kdtree import SAFETY, BlockIndex, box_gap, close_pairs, distances
 from shoalkit.operators.neighbours.search import Neighbourhoods, distance_to_rank
 from shoalkit.operators.ranking import number_rows
 from shoalkit.operators.validity.clusters import NOISE
@@ -133,35 +133,41 @@ def _reaches(hoods: Neighbourhoods) -> list[Column]:
     return [*seams, F.lit(math.inf)]
 
 
-def _visits_to_cells(cores: Block, cells: Block, radii: np.ndarray) -> Iterator[tuple[int, Block]]:
-    """Each cell that some of a tile's cores can reach and that holds a smaller label, with those cores."""
+def _visits(cores: Block, tiles: Block, radii: np.ndarray) -> Iterator[Block]:
+    """A tile's cores, sent to each of the outlined ``tiles`` that they can reach and that holds a smaller label."""
     x, labels = cores["x"], cores["labels"]
     is_core = labels < _NONE
     limits = np.where(is_core, np.minimum(radii, cores["reach"][:, None]) ** 2 * (1 + SAFETY), -1)
     largest = labels.max(axis=0, where=is_core, initial=-_NONE)
-    gaps = box_gap(cells["low"], cells["high"], x.min(axis=0), x.max(axis=0))
-    worth_a_look = (gaps[:, None] <= limits.max(axis=0)) & (cells["smallest"] < largest)
+    gaps = box_gap(tiles["low"], tiles["high"], x.min(axis=0), x.max(axis=0))
+    worth_a_look = (gaps[:, None] <= limits.max(axis=0)) & (tiles["smallest"] < largest)
     for index in np.flatnonzero(worth_a_look.any(axis=1)):
-        gap = box_gap(x, x, cells["low"][index], cells["high"][index])
-        going = (gap[:, None] <= limits) & (labels > cells["smallest"][index])
-        yield cells["cell"][index], take({"x": x, "labels": np.where(going, labels, _NONE)}, going.any(axis=1))
+        gap = box_gap(x, x, tiles["low"][index], tiles["high"][index])
+        going = (gap[:, None] <= limits) & (labels > tiles["smallest"][index])
+        visitors = take({"x": x, "labels": np.where(going, labels, _NONE)}, going.any(axis=1))
+        yield visitors | {"tile": tiles["other"][index]}
 
 
 def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndarray, reach: Column) -> DataFrame:
     """Pairs of labels that meet when cores visit the tiles within both their radius and their ``reach``."""
     tiling = hoods.tiling
     cores = sites.where(F.array_min("labels") < _NONE).select("tile", "x", "labels", reach.alias("reach"))
-    outlines = tiling.with_cell(cores).groupBy("cell").agg(
+    outlines = cores.groupBy(F.col("tile").alias("other")).agg(
         unrolled("min(x[{i}])", range(hoods.dims)).alias("low"),
         unrolled("max(x[{i}])", range(hoods.dims)).alias("high"),
         unrolled("min(labels[{i}])", range(len(radii))).alias("smallest"),
+        F.least(F.max("reach"), F.lit(radii.max())).alias("reach"),
     )
-    cells = to_block(outlines.toArrow())
 
-    def plan_visits(block: Block) -> Iterator[Block]:
-        for home in np.unique(block["tile"]):
-            for cell, visitors in _visits_to_cells(take(block, block["tile"] == home), cells, radii):
-                yield from (visitors | {"tile": tile} for tile in tiling.tiles_of(cell) if tile != home)
+    def list_nearby(boxes: Block) -> Iterator[Block]:
+        for box in (take(boxes, rows) for rows in chunks(len(boxes["other"]), GROUPS_PER_BATCH)):
+            middle, half_diagonal = (box["low"] + box["high"]) / 2, distances(box["low"], box["high"]) / 2
+            rows, tiles = tiling.touched(middle, half_diagonal + box["reach"])
+            yield take({"tile": box["other"][rows], "other": tiles}, tiles != box["other"][rows])
+
+    def plan_visits(_: int, held: Block, nearby: Iterator[Block]) -> Iterator[Block]:
+        for tiles in nearby:
+            yield from _visits(held, tiles, radii)
 
     def meet(_: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
         for block in visitors:
@@ -173,7 +179,9 @@ def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndar
                 merged = first[roots[first] != first]
                 yield {"run": run, "a": labels[merged], "b": labels[roots[merged]]}
 
-    visits = map_blocks(cores, plan_visits, "tile int, x array<double>, labels array<bigint>")
+    nearby = map_blocks(outlines, list_nearby, "tile int, other int").join(outlines.drop("reach"), "other")
+    visitor = "tile int, x array<double>, labels array<bigint>"
+    visits = map_groups(cores, "tile", tiling.size, plan_visits, visitor, nearby)
     return map_groups(cores.drop("reach"), "tile", tiling.size, meet, "run int, a bigint, b bigint", visits)
 
 

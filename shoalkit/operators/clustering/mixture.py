@@ -19,6 +19,7 @@ from shoalkit.functions.blocks import Block, vector_function
 from shoalkit.functions.expressions import vector
 from shoalkit.models import Model
 from shoalkit.operators.clustering.kmeans import cluster_summary
+from shoalkit.operators.clustering.prototypes import MicroClusters, micro_clusters
 from shoalkit.operators.points import SEED, Points
 from shoalkit.runtime import log
 
@@ -26,7 +27,8 @@ from shoalkit.runtime import log
 RIDGE = 1e-6
 NEGLIGIBLE_PROBABILITY = 1e-12
 MAX_ITERATIONS = 100
-START_ROWS = 2048
+# The number of micro-clusters on which the starts compete.
+SUMMARY_SIZE = 2048
 
 
 def free_parameters(k: int, dims: int) -> int:
@@ -123,12 +125,13 @@ def _coefficients(model: Mixture, origin: np.ndarray) -> np.ndarray:
     return forms[:, first, second] * np.where(first == second, 1, 2)
 
 
-def _expect(centred: np.ndarray, candidates: Sequence[np.ndarray]) -> list:
+def _expect(centred: np.ndarray, candidates: Sequence[np.ndarray], weights: np.ndarray | None = None) -> list:
     """Per candidate: the rows' log likelihood, and their ``_terms`` summed by each component's probability."""
     terms, results = _terms(centred), []
+    weighted = terms if weights is None else terms * weights
     for coefficients in candidates:
         probabilities, log_density = _normalize(coefficients @ terms)
-        results.append([log_density.sum(), probabilities @ terms.T])
+        results.append([log_density @ weighted[0], probabilities @ weighted.T])
     return results
 
 
@@ -172,16 +175,16 @@ def _climb(
 
 
 def _starting_mixtures(
-    columns: list[str], sample: np.ndarray, origin: np.ndarray, k: int, starts: int, seed: int
+    columns: list[str], summary: MicroClusters, origin: np.ndarray, k: int, starts: int, seed: int
 ) -> Iterator[Mixture]:
-    """One mixture for each distinct result of several k-means runs on the sample."""
-    terms, seen = _terms(sample - origin), set()
+    """One mixture for each distinct result of several k-means runs on the micro-clusters."""
+    terms, seen = _terms(summary.anchors - origin) * summary.sizes, set()
     # Small mixtures are cheap and their local optima differ the most, so they get more starts.
     for start in range(max(starts, 10 * starts // k)):
-        centres = cluster_summary(sample, np.ones(len(sample)), k, 1, seed + start)
+        centres = cluster_summary(summary.anchors, summary.sizes, k, 1, seed + start)
         if centres is None:
             return
-        members = squared_distances(sample, centres).argmin(axis=0) == np.arange(k)[:, None]
+        members = squared_distances(summary.anchors, centres).argmin(axis=0) == np.arange(k)[:, None]
         sizes = tuple(sorted(members.sum(axis=1)))
         if sizes not in seen:
             seen.add(sizes)
@@ -193,23 +196,21 @@ def fit_mixtures(
 ) -> dict[int, MixtureFit]:
     """Fit a mixture for each of ``ks``; a k that fails is left out.
 
-    Each start begins from a k-means run on a bounded sample and climbs there. All starts then take a step
-    on all rows, and each k's most likely one continues on all rows until it converges.
+    Each start begins from a k-means run on micro-clusters of all rows and climbs there. All starts then take a
+    step on all rows, and each k's most likely one continues on all rows until it converges.
     """
     ks = list(ks)
-    sample = points.sample(max(START_ROWS, 16 * len(points.columns) * max(ks, default=0)), seed)
-    if not len(sample):
-        raise ValueError("there are no rows to cluster")
-    origin = np.median(sample, axis=0)
-    models = [model for k in ks for model in _starting_mixtures(points.columns, sample, origin, k, starts, seed)]
+    summary = micro_clusters(points, max(SUMMARY_SIZE, 16 * len(points.columns) * max(ks, default=0)), seed)
+    origin = np.median(summary.anchors, axis=0)
+    models = [model for k in ks for model in _starting_mixtures(points.columns, summary, origin, k, starts, seed)]
 
-    def scan_sample(candidates: list[np.ndarray]) -> list:
-        return _expect(sample - origin, candidates)
+    def scan_summary(candidates: list[np.ndarray]) -> list:
+        return _expect(summary.anchors - origin, candidates, summary.sizes)
 
     def scan_rows(candidates: list[np.ndarray]) -> list:
         return points.fold(lambda x: _expect(x - origin, candidates))
 
-    warmed = _climb(scan_sample, len(sample), models, origin, tolerance, MAX_ITERATIONS)
+    warmed = _climb(scan_summary, points.count, models, origin, tolerance, MAX_ITERATIONS)
     tried = _climb(scan_rows, points.count, [fit.model for fit in warmed], origin, tolerance, 2)
     best = {len(fit.model.weights): fit.model for fit in sorted(tried, key=lambda fit: fit.log_likelihood)}
     fits = _climb(scan_rows, points.count, [best[k] for k in sorted(best)], origin, tolerance, MAX_ITERATIONS)

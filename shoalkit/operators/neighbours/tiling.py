@@ -65,7 +65,7 @@ class Tiling:
         top = min(depth, LEVELS_AT_ONCE)
         sample = draw_rows(points.select("id", "x"), count, SAMPLE_ROWS_PER_CELL * 2 ** max(top, 5))["x"]
         axis, cut, _ = median_cuts(sample, top)
-        self.tree = KdTree(axis, cut)
+        self.tree, self.dims = KdTree(axis, cut), sample.shape[1]
         sampled = np.bincount(self.tree.locate(sample), minlength=self.tree.cells)
         if depth > top:
             larger_sample = thin_out(points, count, SAMPLE_ROWS_PER_CELL * 2**depth)
@@ -87,16 +87,15 @@ class Tiling:
 
         return map_blocks(points, locate, f"tile int, {points.schema.toNullable().toDDL()}")
 
-    def tiles_of(self, cell: int) -> range:
-        """The tiles that share a cell."""
-        return range(self.first_tile[cell], self.first_tile[cell] + self.shards[cell])
+    def cell_of(self, tiles: np.ndarray) -> np.ndarray:
+        """The cell that each tile lies in."""
+        return self.first_tile.searchsorted(tiles, "right") - 1
 
     def with_cell(self, points: DataFrame) -> DataFrame:
         """Add the ``cell`` of each row's ``tile``. Unlike the tiles, the cells are bounded in number."""
         if self.size == self.tree.cells:
             return points.withColumn("cell", F.col("tile"))
-        ends = self.first_tile + self.shards
-        return points.withColumn("cell", vector_function(lambda tile: ends.searchsorted(tile, "right"), "int", "tile"))
+        return points.withColumn("cell", vector_function(self.cell_of, "int", "tile"))
 
     def touched(self, x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, tile) pairs in which the tile may hold a point within the row's reach."""

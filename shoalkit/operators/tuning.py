@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from shoalkit.operators.clustering.spectral import spectral_clusters
 from shoalkit.operators.clustering.ward import WardTree
 from shoalkit.operators.points import Points
 from shoalkit.operators.validity.scores import Scores, evaluate, highest, lowest, model_silhouettes, vote
-from shoalkit.operators.validity.silhouette import estimate_silhouettes
+from shoalkit.operators.validity.silhouette import Estimate, estimate_silhouettes
 
 T = TypeVar("T")
 
@@ -35,25 +35,34 @@ DBSCAN_RADII = tuple(step / 10 for step in range(1, 21))
 
 @dataclass(frozen=True)
 class Sweep(Generic[T]):
-    """The fit and the deciding score for each k that could be fitted, and the winner if there is one."""
+    """The fit and the deciding score for each k that could be fitted, and the winner if there is one.
+
+    A sweep by silhouette also has each k's ``reports``: the score and how far it may be off.
+    """
 
     fits: dict[int, T]
     scores: dict[int, float | None]
     best: int | None
+    reports: dict[int, dict] = field(default_factory=dict)
+
+
+def _by_silhouette(fits: dict[int, T], estimates: dict[int, Estimate], **figures: float) -> Sweep[T]:
+    """The highest mean silhouette wins, if it leaves some cluster two rows."""
+    scores = {k: found.value for k, found in estimates.items()}
+    best = highest({k: found.value for k, found in estimates.items() if k < found.n_points})
+    return Sweep(fits, scores, best, {k: found.report() | figures for k, found in estimates.items()})
 
 
 def sweep_kmeans(points: Points, ks: Iterable[int] = UP_TO_FIFTEEN) -> Sweep[KMeansFit]:
     """The highest mean silhouette wins."""
     fits = fit_kmeans(points, ks)
-    scores = model_silhouettes(points, {k: fit.model for k, fit in fits.items()})
-    return Sweep(fits, scores, highest(scores))
+    return _by_silhouette(fits, model_silhouettes(points, {k: fit.model for k, fit in fits.items()}))
 
 
 def sweep_ward(points: Points, tree: WardTree, ks: Iterable[int] = UP_TO_TEN) -> Sweep[Prototypes]:
-    """The cut of one tree with the highest mean silhouette wins; it must leave some cluster two rows."""
+    """The cut of one tree with the highest mean silhouette wins."""
     cuts = {k: model for k in ks if (model := tree.cut(k))}
-    scores = model_silhouettes(points, cuts)
-    return Sweep(cuts, scores, highest({k: score for k, score in scores.items() if k < points.count}))
+    return _by_silhouette(cuts, model_silhouettes(points, cuts))
 
 
 def sweep_mixtures(points: Points, ks: Iterable[int] = UP_TO_FIFTEEN, starts: int = 5) -> Sweep[MixtureFit]:
@@ -74,13 +83,13 @@ def sweep_spectral(
     df: DataFrame, id_column: str, columns: Sequence[str], ks: Iterable[int] = UP_TO_TEN
 ) -> Sweep[DataFrame]:
     """The highest mean silhouette in ``columns`` wins. A fit is a table of the id and ``cluster_no``."""
-    ks, labelled = spectral_clusters(df, id_column, columns, ks)
-    scores = {k: found.value for k, found in zip(ks, estimate_silhouettes(labelled, len(ks), len(columns)))}
+    ks, labelled, residual = spectral_clusters(df, id_column, columns, ks)
+    estimates = dict(zip(ks, estimate_silhouettes(labelled, len(ks), len(columns))))
     fits = {
         k: labelled.select("id", F.get("labels", position)).toDF(id_column, "cluster_no")
         for position, k in enumerate(ks)
     }
-    return Sweep(fits, scores, highest(scores))
+    return _by_silhouette(fits, estimates, eigenvector_residual=residual)
 
 
 def sweep_hdbscan(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoalkit.operators.points import Points
 from shoalkit.operators.validity.centroid import centroid_scores
 from shoalkit.operators.validity.clusters import NOISE
-from shoalkit.operators.validity.silhouette import estimate_silhouettes
+from shoalkit.operators.validity.silhouette import Estimate, estimate_silhouettes
 from shoalkit.runtime import Scratch, together
 
 K = TypeVar("K")
@@ -30,6 +30,7 @@ class Scores:
     silhouette: float | None = None
     calinski_harabasz: float | None = None
     davies_bouldin: float | None = None
+    silhouette_std_error: float | None = None
 
 
 def evaluate(labelled: DataFrame, labelings: int, dims: int, allow_noise: bool = True) -> list[Scores]:
@@ -45,9 +46,9 @@ def evaluate(labelled: DataFrame, labelings: int, dims: int, allow_noise: bool =
         )
     results = []
     for found, estimate in zip(centroids, silhouettes):
-        scores = estimate.value, found.calinski_harabasz, found.davies_bouldin
+        scores = estimate.value, found.calinski_harabasz, found.davies_bouldin, estimate.std_error
         counts = found.n_points + found.n_noise, found.n_clusters, found.noise_ratio, found.within_ss
-        results.append(Scores(*counts, *(scores if allow_noise or not found.n_noise else [None] * 3)))
+        results.append(Scores(*counts, *(scores if allow_noise or not found.n_noise else ())))
     return results
 
 
@@ -59,10 +60,10 @@ def _without_noisy(labelled: DataFrame, labelings: int) -> DataFrame:
     return labelled.withColumn("labels", F.array(*kept))
 
 
-def model_silhouettes(points: Points, models: Mapping[K, object]) -> dict[K, float | None]:
+def model_silhouettes(points: Points, models: Mapping[K, object]) -> dict[K, Estimate]:
     """The mean silhouette of the labels that each model predicts for ``points``."""
     estimates = estimate_silhouettes(points.labelled(list(models.values())), len(models), len(points.columns))
-    return {key: estimate.value for key, estimate in zip(models, estimates)}
+    return dict(zip(models, estimates))
 
 
 def highest(scores: Mapping[K, float | None], default: K | None = None) -> K | None:

@@ -24,7 +24,7 @@ from shoalkit.functions.blocks import Block, concat, fetch, fold, map_groups, so
 from shoalkit.operators.joins import union_all
 from shoalkit.operators.points import SEED, first_by_priority
 from shoalkit.operators.validity.clusters import cluster_moments
-from shoalkit.runtime import Scratch, cores, materialize, partition_sizes, spread, together
+from shoalkit.runtime import MIN_TASK_ROWS, Scratch, cores, materialize, partition_sizes, spread, together
 
 # An estimate starts with this many probes. A labeling of at most twice as many rows is measured whole.
 PROBES = 1024
@@ -35,6 +35,7 @@ MAX_KNOWN_CLUSTERS = 100_000
 # A labeling with more clusters than this gets no stand-in scores; more probes make up for them.
 MAX_STAND_IN_CLUSTERS = 4096
 EXACT_BLOCK_ROWS = 32_768
+_PACKED = {"id": np.int64, "weight": np.int64, "x": np.float64, "labels": np.int32}
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,10 @@ class Estimate:
     value: float | None = None
     std_error: float | None = None
 
+    def report(self, name: str = "silhouette") -> dict[str, float | None]:
+        """The value and its standard error, as the entries of a written report."""
+        return {name: self.value, f"{name}_std_error": self.std_error}
+
 
 # Applies a summary function to the blocks of a cluster table and merges the results, as ``fold`` does.
 ClusterScan = Callable[[Callable, Callable], object]
@@ -120,23 +125,36 @@ def _distance_sums(probe_x: np.ndarray, pairs: Block, rows: Block) -> np.ndarray
     return sums
 
 
-def _mean_distances(distinct: DataFrame, blocks: int, clusters: Block) -> DataFrame:
+def _pack(block: int, rows: Block) -> Iterator[Block]:
+    """A few thousand rows to a row, as raw bytes."""
+    for part in chunks(len(rows["id"]), MIN_TASK_ROWS):
+        cells = {name: rows[name][part].astype(kind).tobytes() for name, kind in _PACKED.items()}
+        yield {name: np.array([cell], dtype=object) for name, cell in cells.items()} | {"own": block}
+
+
+def _unpack(packed: Block) -> Block:
+    rows = {name: np.frombuffer(b"".join(packed[name]), kind) for name, kind in _PACKED.items()}
+    return rows | {name: rows[name].reshape(len(rows["id"]), -1) for name in ("x", "labels")}
+
+
+def _mean_distances(packed: DataFrame, blocks: int, clusters: Block) -> DataFrame:
     """Each distinct row's mean ``distance`` to the other rows of those ``clusters`` that can decide its score.
 
-    The rows are hashed into ``blocks`` blocks, and a task sums the distances between two of them. So no pair of
-    rows ever becomes a row itself.
+    The rows are ``packed`` into ``blocks`` blocks, and a task sums the distances between two of them. So only
+    whole blocks are shuffled, and no pair of rows ever becomes a row itself.
     """
 
-    def measure(_: int, probes: Block, others: Iterator[Block]) -> Iterator[Block]:
+    def measure(_: int, held: Block, others: Iterator[Block]) -> Iterator[Block]:
+        probes = _unpack(held)
         if pairs := _needed_sums(probes, lambda summarize, _: summarize(clusters)):
             askers = take({"id": probes["id"], "weight": probes["weight"]}, pairs["probe"])
-            for rows in others:
+            for rows in map(_unpack, others):
                 yield pairs | askers | {"total": _distance_sums(probes["x"], pairs, rows)}
 
-    own, other = F.pmod(F.hash("id"), blocks), F.col("other")
-    copies = distinct.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    as_probes = copies.select(*distinct.columns, (own * blocks + other).alias("task"))
-    as_rows = copies.select(*distinct.columns, (other * blocks + own).alias("task"))
+    own, other = F.col("own"), F.col("other")
+    copies = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    as_probes = copies.select(*_PACKED, (own * blocks + other).alias("task"))
+    as_rows = copies.select(*_PACKED, (other * blocks + own).alias("task"))
     schema = "labeling int, id bigint, weight bigint, cluster int, size bigint, is_own boolean, total double"
     partners = F.col("size") - F.col("is_own").cast("int")
     return (
@@ -157,10 +175,13 @@ def exact_silhouettes(labelled: DataFrame, dims: int) -> DataFrame:
         count = distinct.count()
         busy = min(math.ceil(math.sqrt(2 * cores(labelled.sparkSession))), math.ceil(count / 2048))
         blocks = max(1, busy, math.ceil(count / EXACT_BLOCK_ROWS))
+        schema = ", ".join(["own int", *(f"{name} binary" for name in _PACKED)])
+        dealt = distinct.withColumn("own", F.pmod(F.hash("id"), blocks))
+        packed = scratch.cache(map_groups(dealt, "own", blocks, _pack, schema))
 
         passes = max(1, math.ceil(moments.count() / MAX_KNOWN_CLUSTERS))
         shares = (moments.where(F.pmod(F.hash("labeling", "cluster"), passes) == share) for share in range(passes))
-        distances = union_all(_mean_distances(distinct, blocks, to_block(share.toArrow())) for share in shares)
+        distances = union_all(_mean_distances(packed, blocks, to_block(share.toArrow())) for share in shares)
         rows = distances.groupBy("labeling", "id", "weight").agg(
             F.max(F.when(is_own, F.col("cluster"))).alias("cluster"),
             F.max(F.when(is_own, distance)).alias("inside"),

@@ -63,7 +63,7 @@ def tune_dbscan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                 name="tuned",
                 settings=settings[best]._asdict() | {"scaling": scaler.to_record()},
                 labelled=samples.join(labels, "sample_id"),
-                scores=asdict(outcomes[best]) | {"silhouette": silhouettes[best], "score": scores[best]},
+                scores=asdict(outcomes[best]) | estimates[eligible.index(best)].report() | {"score": scores[best]},
             )
             ModelStore(Workspace(spark, out_dir)).save("dbscan", [winner])
             log.info("%s wins with %s", settings[best], outcomes[best])

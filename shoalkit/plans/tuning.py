@@ -1,4 +1,7 @@
-"""Compare each algorithm's settings on the component table. Every job returns its whole score table."""
+"""Compare each algorithm's settings on the component table. Every job returns its whole score table.
+
+A k that cannot be fitted has null scores. If no k has a score, a usual one is selected.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +28,8 @@ from shoalkit.sources.workspace import Workspace
 
 # Water quality is reported in three grades, so three clusters are the default and the aim of density searches.
 USUAL_K = 3
+# A graph or a map that nothing scores on is cut once.
+FEWEST_K = 2
 
 
 @job
@@ -32,12 +37,13 @@ def tune_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare k-means with 2 to 15 clusters by inertia and silhouette."""
     with component_points(spark, data_dir) as points:
         sweep = tuning.sweep_kmeans(points)
-    rows = [(k, fit.inertia, sweep.scores[k], k == sweep.best) for k, fit in sweep.fits.items()]
+    costs = {k: fit.inertia for k, fit in sweep.fits.items()}
+    rows = [(k, costs.get(k), sweep.scores.get(k), k == (sweep.best or USUAL_K)) for k in tuning.UP_TO_FIFTEEN]
     return small_table(spark, rows, "k int, inertia double, silhouette double, selected boolean")
 
 
-def _silhouette_table(spark: SparkSession, sweep: tuning.Sweep) -> DataFrame:
-    rows = [(k, score, k == sweep.best) for k, score in sweep.scores.items()]
+def _silhouette_table(spark: SparkSession, sweep: tuning.Sweep, fallback: int) -> DataFrame:
+    rows = [(k, sweep.scores.get(k), k == (sweep.best or fallback)) for k in tuning.UP_TO_TEN]
     return small_table(spark, rows, "k int, silhouette double, selected boolean")
 
 
@@ -45,14 +51,14 @@ def _silhouette_table(spark: SparkSession, sweep: tuning.Sweep) -> DataFrame:
 def tune_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the cuts of one Ward tree at 2 to 10 clusters by silhouette."""
     with component_points(spark, data_dir) as points:
-        return _silhouette_table(spark, tuning.sweep_ward(points, fit_ward(points)))
+        return _silhouette_table(spark, tuning.sweep_ward(points, fit_ward(points)), USUAL_K)
 
 
 @job
 def tune_spectral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare spectral clusterings with 2 to 10 clusters by silhouette."""
     points = read_table(spark, data_dir, "station_components")
-    return _silhouette_table(spark, tuning.sweep_spectral(points, "point_id", COMPONENTS))
+    return _silhouette_table(spark, tuning.sweep_spectral(points, "point_id", COMPONENTS), FEWEST_K)
 
 
 @job
@@ -162,6 +168,7 @@ def hdbscan_for_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count HDBSCAN's clusters under 305 settings, and pick the first that comes closest to three."""
     points = read_table(spark, data_dir, "station_components")
     with Neighbourhoods(points, "point_id", COMPONENTS, neighbours_needed(max(tuning.HDBSCAN_MIN_SAMPLES))) as hoods:
-        counts, best = tuning.sweep_hdbscan(DensityHierarchy(hoods, tuning.HDBSCAN_MIN_SAMPLES), USUAL_K)
+        hierarchy = DensityHierarchy(hoods, tuning.HDBSCAN_MIN_SAMPLES, min(tuning.HDBSCAN_SIZES))
+        counts, best = tuning.sweep_hdbscan(hierarchy, USUAL_K)
     rows = [(*setting, count, setting == best) for setting, count in counts.items()]
     return small_table(spark, rows, "min_cluster_size int, min_samples int, n_clusters bigint, selected boolean")

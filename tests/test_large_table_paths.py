@@ -5,14 +5,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalkit.functions import blocks
+from shoalkit.functions.arrays import spanning_forest
+from shoalkit.functions.expressions import pick
 from shoalkit.operators import encoding, joins, ranking
-from shoalkit.operators.clustering import dbscan, hdbscan, spectral
+from shoalkit.operators.clustering import dbscan, hdbscan, spectral, ward
 from shoalkit.operators.clustering.kmeans import fit_kmeans
+from shoalkit.operators.clustering.mixture import fit_mixtures
 from shoalkit.operators.clustering.ward import fit_ward
 from shoalkit.operators.moments import Moments, pairwise_correlation
-from shoalkit.operators.neighbours import components, graph, search, tiling
+from shoalkit.operators.neighbours import components, graph, regions, search, tiling
+from shoalkit.operators.neighbours.bridges import bridges
 from shoalkit.operators.points import Points, as_points, draw_rows
 from shoalkit.operators.ranking import number_rows, with_adjacent
+from shoalkit.operators.reduction.kernel import fit_kernel_pca
 from shoalkit.operators.validity import centroid, silhouette
 from shoalkit.runtime import Scratch, small_table
 from tests import brute_force as brute
@@ -36,6 +41,15 @@ def low_limits(monkeypatch):
         monkeypatch.setattr(module, name, value)
 
 
+@pytest.fixture
+def few_tiles(monkeypatch):
+    """For inputs of a few thousand rows and algorithms with many passes."""
+    monkeypatch.setattr(tiling, "TILE_ROWS", 400)
+    monkeypatch.setattr(tiling, "MAX_TILE_ROWS", 400)
+    monkeypatch.setattr(tiling, "LEVELS_AT_ONCE", 10)
+    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 32)
+
+
 @pytest.fixture(scope="module")
 def x() -> np.ndarray:
     """Blobs of uneven density, a lattice full of ties, a long chain, strays, and a pile of a third of the rows."""
@@ -133,43 +147,107 @@ def test_connected_components_of_a_long_chain_and_a_hub(spark, monkeypatch):
     assert sorted(found) == expected
 
 
-@pytest.mark.parametrize("exact_sites", [10**6, 0])
-def test_hdbscan(spark, x, monkeypatch, exact_sites):
-    monkeypatch.setattr(hdbscan, "EXACT_SITES", exact_sites)
-    monkeypatch.setattr(hdbscan, "MAX_BASINS", 100)
+@pytest.mark.parametrize("tree_basins", [10**6, 1])
+def test_hdbscan(spark, x, monkeypatch, tree_basins):
+    monkeypatch.setattr(hdbscan, "TREE_BASINS", tree_basins)
+    monkeypatch.setattr(hdbscan, "TASK_SITES", 100)
     labels, strength, outlier_score = brute.hdbscan(x, 15, 4)
     result = frame(hdbscan.hdbscan(*point_table(spark, x), min_cluster_size=15, min_samples=4), "key")
-    assert brute.adjusted_rand(result.cluster_no, labels) >= 0.98
-    assert np.abs(result.strength - strength).mean() <= 0.01
-    assert np.abs(result.outlier_score - outlier_score).mean() <= 0.01
+    assert result.cluster_no.tolist() == labels.tolist()
+    assert np.abs(result.strength - strength).mean() <= 0.001
+    assert np.abs(result.outlier_score - outlier_score).mean() <= 0.001
 
 
-def test_a_coarse_hdbscan_summary_keeps_a_pile_and_warns(spark, x, monkeypatch, caplog):
-    monkeypatch.setattr(hdbscan, "EXACT_SITES", 0)
-    monkeypatch.setattr(hdbscan, "MAX_BASINS", 25)
-    labels, _, outlier_score = brute.hdbscan(x, 15, 4)
-    result = frame(hdbscan.hdbscan(*point_table(spark, x), min_cluster_size=15, min_samples=4), "key")
-    assert brute.adjusted_rand(result.cluster_no, labels) >= 0.95
-    assert np.abs(result.outlier_score - outlier_score).mean() <= 0.03
-    assert "fewer than 57 rows" in caplog.text
+def test_hdbscan_keeps_more_clusters_than_a_tree_should_have_basins(spark, few_tiles, monkeypatch):
+    monkeypatch.setattr(hdbscan, "TREE_BASINS", 20)
+    group = np.repeat(np.arange(100), 16)
+    x = np.column_stack(np.divmod(group, 10)) + np.random.default_rng(0).normal(0, 0.02, (len(group), 2))
+    assert frame(hdbscan.hdbscan(*point_table(spark, x)), "key").cluster_no.tolist() == group.tolist()
+
+
+def test_bridges_are_the_shortest_links_between_parts_in_any_tiles(spark):
+    random = np.random.default_rng(1)
+    part = random.integers(7, size=600)
+    x = random.uniform(0, 40, (7, 3))[part] + random.normal(size=(600, 3))
+    points = as_points(*point_table(spark, x)).withColumn("part", pick(part, "bigint", F.col("id").cast("int")))
+    tiles = tiling.Tiling(points, len(x))
+    with Scratch() as scratch:
+        found = {row.distance for links in bridges(tiles.place(points), tiles, scratch) for row in links.collect()}
+    a, b = np.triu_indices(7, 1)
+    gaps = np.array([brute.gaps(x[part == i], x[part == j]).min() for i, j in zip(a, b)])
+    np.testing.assert_allclose(sorted(found), gaps[spanning_forest(7, a, b, gaps)])
 
 
-def test_spectral_clustering_separates_rings_from_few_regions(spark, monkeypatch):
+def test_spectral_clustering_separates_rings_from_few_regions(spark, few_tiles, monkeypatch):
     monkeypatch.setattr(spectral, "REGIONS", 64)
     random = np.random.default_rng(0)
     ring, angle = random.integers(2, size=800), random.uniform(0, 2 * np.pi, 800)
     x = (1 + 2 * ring + random.normal(0, 0.1, 800))[:, None] * np.column_stack([np.cos(angle), np.sin(angle)])
-    _, labelled = spectral.spectral_clusters(*point_table(spark, x), ks=[2])
+    _, labelled, _ = spectral.spectral_clusters(*point_table(spark, x), ks=[2])
     assert brute.adjusted_rand(frame(labelled, "id").labels.str[0], ring) == 1
 
 
-def test_ward_on_micro_clusters_stays_near_the_exact_tree(spark, x):
-    heights = brute.ward_heights(x)
+@pytest.mark.parametrize("rungs", [0, 3])
+def test_spectral_clustering_separates_close_layers_from_few_regions(spark, few_tiles, monkeypatch, rungs):
+    monkeypatch.setattr(spectral, "REGIONS", 12)
+    monkeypatch.setattr(regions, "TASK_LINKS", 20_000)
+    random = np.random.default_rng(0)
+    layers = np.column_stack([random.uniform(size=(2400, 2)), random.integers(3, size=2400) * 0.2])
+    ladder = np.column_stack([np.full((rungs * 2, 2), 0.5), np.linspace(0.04, 0.36, rungs * 2)])
+    x = np.vstack([layers, ladder])
+    affinity = brute.affinities(x)
+    exact = brute.normalised_cut(affinity, brute.kmeans(brute.laplacian_vectors(affinity)[:, :3], 3))
+    _, labelled, residual = spectral.spectral_clusters(*point_table(spark, x), ks=[3])
+    assert (exact > 0) == (rungs > 0)
+    assert brute.normalised_cut(affinity, frame(labelled, "id").labels.str[0]) <= 1.1 * exact
+    assert residual <= 0.001
+
+
+def test_ward_merged_on_spark_is_the_exact_tree(spark, x):
+    x = x + np.random.default_rng(0).normal(0, 1e-3, x.shape) * (x != [5.0, 0.5, 0.0])
     with Points(*point_table(spark, x)) as points:
-        tree = fit_ward(points, leaves=300)
+        tree = fit_ward(points, leaves=240)
+    np.testing.assert_allclose(tree.heights[::-1][:29], brute.ward_heights(x)[:29])
     for k in range(2, 16):
-        exact = (heights[k - 1 :] ** 2).sum() / 2
-        assert brute.within_squares(x, tree.cut(k).predict(x)) == pytest.approx(exact, rel=0.1)
+        exact = ((x - x.mean(axis=0)) ** 2).sum() - (tree.heights[::-1][: k - 1] ** 2).sum() / 2
+        assert brute.within_squares(x, tree.cut(k).predict(x)) == pytest.approx(exact, rel=0.02)
+
+
+def test_ward_by_reciprocal_pairs_equals_merging_one_pair_at_a_time(spark):
+    x = np.random.default_rng(0).standard_t(3, size=(9000, 3))
+    with Points(*point_table(spark, x)) as points:
+        tree = fit_ward(points)
+    np.testing.assert_allclose(tree.heights, np.sort(ward._chain(x, np.ones(len(x)), np.zeros(len(x)))[1]))
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_kernel_pca_finds_small_piles_among_many_lone_rows(spark, seed):
+    x = np.random.default_rng(seed).uniform(0, 30, (40_000, 5))
+    x[:30], x[30:55] = x[0], x[30]
+    with Points(*point_table(spark, x)) as points:
+        model = fit_kernel_pca(points, gamma=10, seed=seed)
+    np.testing.assert_allclose(model.eigenvalues, [30, 25], rtol=0.01)
+    assert model.approximate and model.error <= 0.01
+
+
+def test_mixtures_are_found_beside_a_pile_of_nearly_all_rows(spark):
+    x = np.zeros((40_000, 2))
+    x[:40] = np.random.default_rng(0).normal(size=(40, 2)) + np.repeat([[9, 0], [0, 9], [9, 9], [-9, 0]], 10, axis=0)
+    with Points(*point_table(spark, x)) as points:
+        fits = fit_mixtures(points, [2, 5, 9])
+    assert list(fits) == [2, 5, 9]
+    np.testing.assert_allclose(sorted(fits[5].model.weights * len(x)), [10, 10, 10, 10, 39_960], atol=0.01)
+
+
+def test_dbscan_fetches_nothing_per_tile(spark, x, monkeypatch):
+    fetched, table = [], type(spark.range(0))
+    with search.Neighbourhoods(*point_table(spark, x), k=5) as hoods:
+        sites = hoods.table(dbscan._connect_in_tiles(hoods, [dbscan.Setting(0.6, 5)]))
+        with monkeypatch.context() as patch:
+            for action in ("collect", "toArrow"):
+                patch.setattr(table, action, lambda df: fetched.append(df))
+            links = dbscan._links_between_tiles(hoods, sites, np.array([0.6]), F.lit(np.inf))
+        assert links.count() and not fetched
 
 
 def test_kmeans_finds_a_far_group_that_an_even_sample_would_miss(spark):

@@ -1,11 +1,14 @@
 """The tuning and training jobs reach the quality of exhaustive single-machine fits."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from shoalkit.operators.clustering.som import usual_side
 from shoalkit.plans import clusters, trainers, training, tuning
 from shoalkit.sources.model_store import ModelStore
-from shoalkit.sources.tables import read_table
+from shoalkit.sources.tables import COMPONENTS, read_table
 from tests import brute_force as brute
 from tests.helpers import coordinates, frame, matrix, written_csv
 
@@ -54,11 +57,35 @@ def test_consensus_k(spark, small):
     assert result.index[result.selected].tolist() == [max(choices, key=choices.count)]
 
 
-@pytest.mark.parametrize("job", [tuning.tune_kmeans, tuning.tune_ward, tuning.tune_spectral])
-def test_sweeps_select_their_best_silhouette(spark, tiny, job):
-    result = frame(job(spark, tiny), "k")
-    assert len(result) >= 9
-    assert result.index[result.selected].tolist() == [result.silhouette.idxmax()]
+SWEEPS = {tuning.tune_kmeans: (15, 3), tuning.tune_ward: (10, 3), tuning.tune_spectral: (10, 2)}
+
+
+def _as_component_table(x: np.ndarray, folder) -> str:
+    columns = {"point_id": np.arange(len(x))} | dict(zip(COMPONENTS, x.T))
+    pq.write_table(pa.table(columns), folder / "station_components.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", SWEEPS)
+def test_sweeps_select_their_best_silhouette(spark, tmp_path, job):
+    group = np.repeat(np.arange(4), [30, 40, 50, 60])
+    x = 12 * np.eye(5)[group] + np.random.default_rng(0).normal(size=(len(group), 5))
+    result = frame(job(spark, _as_component_table(x, tmp_path)), "k").set_index("k")
+    assert result.index.tolist() == list(range(2, SWEEPS[job][0] + 1))
+    assert result.index[result.selected].tolist() == [result.silhouette.idxmax()] == [4]
+    assert result.silhouette[4] == pytest.approx(brute.silhouettes(x, group).mean())
+
+
+@pytest.mark.parametrize("job", SWEEPS)
+def test_sweeps_over_equal_points_list_every_k_and_fall_back(spark, tmp_path, job):
+    result, (largest, fallback) = frame(job(spark, _as_component_table(np.ones((20, 5)), tmp_path)), "k"), SWEEPS[job]
+    assert result.k.tolist() == list(range(2, largest + 1))
+    assert result.silhouette.isna().all()
+    assert result.k[result.selected].tolist() == [fallback]
+
+
+def test_the_side_of_a_map_follows_the_formula_at_any_size():
+    assert [usual_side(rows) for rows in (1, 1500, 10**12)] == [3, 14, 2237]
 
 
 def test_tune_gmm(spark, data):
@@ -118,6 +145,7 @@ def test_train_kmeans(spark, data, out):
     _, x = coordinates(data)
     variants = _variants(training.train_kmeans(spark, data, out.root))
     _assert_tuned_is_best(variants, out.read_json("kmeans/search"), "silhouette")
+    assert out.read_json("kmeans/search")["3"]["silhouette_std_error"] == 0
     for name, rows in variants.items():
         _assert_good_kmeans(x, rows.cluster_no, rows.k[0])
         relabelled = ModelStore(out).load("kmeans", name).model.transform(read_table(spark, data, "station_components"))
