@@ -19,11 +19,15 @@ from shoalkit.ml.features import (
     FenceCapper,
     IsolationForest,
     KernelComponents,
+    LabelEncoder,
     MedianImputer,
     ModeImputer,
     PrincipalComponents,
     RobustScaler,
+    SparseComponents,
     Standardizer,
+    TruncatedSvd,
+    VarianceFilter,
 )
 from shoalkit.ml.stages import FittedStage
 
@@ -37,13 +41,17 @@ __all__ = [
     "IsolationForest",
     "KMeans",
     "KernelComponents",
+    "LabelEncoder",
     "MedianImputer",
     "ModeImputer",
     "PrincipalComponents",
     "RobustScaler",
     "SelfOrganisingMap",
+    "SparseComponents",
     "Spectral",
     "Standardizer",
+    "TruncatedSvd",
     "ValidityEvaluator",
+    "VarianceFilter",
     "Ward",
 ]

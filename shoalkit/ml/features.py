@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from shoalkit.ml.stages import HasK, HasPoints, ModelEstimator, param
 from shoalkit.models import Model
 from shoalkit.operators.cleaning import fence_capper, fit_mode_filler, median_filler
+from shoalkit.operators.encoding import fit_category_coder
 from shoalkit.operators.isolation import fit_isolation_forest
 from shoalkit.operators.moments import Moments
 from shoalkit.operators.points import Points
 from shoalkit.operators.quantiles import OrderStatistics
 from shoalkit.operators.reduction.kernel import fit_kernel_pca
-from shoalkit.operators.reduction.linear import PrincipalAxes
+from shoalkit.operators.reduction.linear import PrincipalAxes, truncated_svd
+from shoalkit.operators.reduction.sparse import sparse_loadings, sparse_projection
 from shoalkit.operators.scaling import fit_robust_scaler, fit_standard_scaler
+from shoalkit.operators.selection.filters import MIN_VARIANCE, fit_variance_filter
 
 
 class MedianImputer(ModelEstimator):
@@ -42,6 +45,23 @@ class FenceCapper(ModelEstimator):
         return fence_capper(quartiles, self.getOrDefault(self.collapseFlat))
 
 
+class LabelEncoder(ModelEstimator):
+    """Numbers the values of text columns in sorted order. Missing and unknown ones count as the most frequent."""
+
+    def _fit_model(self, dataset: DataFrame) -> Model:
+        return fit_category_coder(dataset, self.getInputCols())
+
+
+class VarianceFilter(ModelEstimator):
+    """Drops the columns whose population variance does not exceed ``threshold``."""
+
+    threshold = param("threshold", "variance that a column must exceed", TypeConverters.toFloat)
+    defaults = {"threshold": MIN_VARIANCE}
+
+    def _fit_model(self, dataset: DataFrame) -> Model:
+        return fit_variance_filter(dataset, self.getInputCols(), self.getOrDefault(self.threshold))
+
+
 class Standardizer(ModelEstimator):
     """Gives columns a mean of 0 and a population variance of 1."""
 
@@ -67,6 +87,26 @@ class PrincipalComponents(ModelEstimator, HasK):
         return principal.projection(principal.needed_for(self.getOrDefault(self.varianceShare), least=self.getK()))
 
 
+class TruncatedSvd(ModelEstimator, HasK):
+    """Adds ``svd1`` to ``svd<k>``, the projections on the leading singular vectors of the uncentred columns."""
+
+    defaults = {"k": 2}
+
+    def _fit_model(self, dataset: DataFrame) -> Model:
+        return truncated_svd(Moments.of(dataset, self.getInputCols()), self.getK())
+
+
+class SparseComponents(ModelEstimator, HasK):
+    """Adds ``spc1`` to ``spc<k>``, the scores on components with L1-penalised loadings."""
+
+    alpha = param("alpha", "weight of the penalty on the loadings", TypeConverters.toFloat)
+    defaults = {"k": 2, "alpha": 1.0}
+
+    def _fit_model(self, dataset: DataFrame) -> Model:
+        moments = Moments.of(dataset, self.getInputCols())
+        return sparse_projection(moments, sparse_loadings(moments, self.getK(), self.getOrDefault(self.alpha)))
+
+
 class KernelComponents(ModelEstimator, HasPoints, HasK):
     """Adds ``kpca1`` to ``kpca<k>``, the principal scores under a Gaussian kernel."""
 

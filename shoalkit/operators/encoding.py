@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import pick, quoted, text_cells
+from shoalkit.functions.expressions import constants, pick, quoted, text_cells
+from shoalkit.models import Model
 from shoalkit.operators.joins import lookup_join
 from shoalkit.operators.ranking import number_rows
-from shoalkit.runtime import materialize
+from shoalkit.runtime import collect_at_most, materialize
 
 # Levels whose text is longer than this in total are never broadcast.
 BROADCAST_BYTES = 8 * 1024 * 1024
+# A model that is saved with its levels has at most this many. ``Levels`` takes any number.
+MAX_MODEL_LEVELS = 10_000
 
 
 class Levels:
@@ -49,3 +53,32 @@ class Levels:
         marked = F.concat(F.array_repeat(zero, code - 1), F.array(F.lit(1)), F.array_repeat(zero, width - code))
         dummies = F.when(code > 0, marked).otherwise(F.array_repeat(zero, width))
         return self.encode(df, id_column, column, output).withColumn(output, dummies)
+
+
+@dataclass
+class CategoryCoder(Model):
+    """Replaces each text column by the position of its value among its ``levels``, and adds ``unseen_category``.
+
+    A value that is null or not among the levels gets the code of the column's mode.
+    """
+
+    levels: dict[str, list[str]]
+    mode_codes: dict[str, int | None]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        codes, unseen = {}, F.lit(False)
+        for name, levels in self.levels.items():
+            place = F.array_position(constants(levels, "string"), F.col(quoted(name)).cast("string"))
+            codes[name] = F.when(place > 0, place - 1).otherwise(self.mode_codes[name]).cast("double")
+            unseen |= place.eqNullSafe(0)
+        return df.withColumns(codes | {"unseen_category": unseen})
+
+
+def fit_category_coder(df: DataFrame, columns: Sequence[str]) -> CategoryCoder:
+    """Number each column's values from 0 in code point order. The smallest of the most frequent is its mode."""
+    counts = df.select(text_cells(columns)).dropna().groupBy("position", "value").count()
+    levels, sizes = {name: [] for name in columns}, {name: [] for name in columns}
+    for position, value, count in sorted(collect_at_most(counts, MAX_MODEL_LEVELS, "different categories")):
+        levels[columns[position]].append(value)
+        sizes[columns[position]].append(count)
+    return CategoryCoder(levels, {name: own.index(max(own)) if own else None for name, own in sizes.items()})

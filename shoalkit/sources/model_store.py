@@ -40,13 +40,18 @@ def _gather_soft_scores(table: DataFrame) -> DataFrame:
     return table
 
 
-def write_labelled(out: Workspace, name: str, labelled: DataFrame, model: Model | None) -> DataFrame:
-    """Write a labelled table with a column for each soft score, and return it with them as arrays again."""
+def widen_soft_scores(labelled: DataFrame, model: Model | None) -> DataFrame:
+    """The table with a column for each cluster in place of an array of soft scores."""
     for column, prefix in SOFT_SCORES.items():
         if column in labelled.columns:
             names = [f"{prefix}_{cluster}" for cluster in model.clusters]
             labelled = labelled.withColumns(elements(column, names)).drop(column)
-    return _gather_soft_scores(out.write_table(name, labelled))
+    return labelled
+
+
+def write_labelled(out: Workspace, name: str, labelled: DataFrame, model: Model | None) -> DataFrame:
+    """Write a labelled table with a column for each soft score, and return it with them as arrays again."""
+    return _gather_soft_scores(out.write_table(name, widen_soft_scores(labelled, model)))
 
 
 class ModelStore:

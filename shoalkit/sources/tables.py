@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalkit.functions.expressions import parse_number, quoted, text_cells
@@ -79,6 +79,8 @@ UNIQUE_IDS = {
     "water_samples": "sample_id",
 }
 
+WHOLE_NUMBERS, NUMBERS, TEXT = "whole numbers", "numbers", "text"
+
 MIN_TASK_BYTES = 256 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -112,26 +114,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_scan(df, data_dir, name) if spread else df
 
 
-def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read CSV files with one header and quoted line feeds.
+def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
+    """Read CSV files with one header as text. Missing tokens such as ``NA`` are null.
 
-    Missing tokens such as ``NA`` are null, and a column whose other cells are all numbers becomes numeric.
+    A file whose quoted fields may hold line breaks has to be read by one task. Without ``multi_line``, it is split.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding=encoding)
-    text = raw.withColumns({name: present(quoted(name)) for name in raw.columns})
-    kinds = (
-        text.select(text_cells(text.columns))
-        .dropna()
-        .groupBy("position")
-        .agg(
-            F.every(F.isnotnull(parse_number("value"))).alias("is_numeric"),
-            F.every(F.isnotnull(F.col("value").try_cast("bigint"))).alias("is_whole"),
-        )
-    )
-    is_whole = {text.columns[kind.position]: kind.is_whole for kind in kinds.where("is_numeric").collect()}
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"there is no CSV dataset at {path}")
+    raw = spark.read.csv(path, header=True, multiLine=multi_line, escape='"', encoding=encoding)
+    return raw.withColumns({name: present(quoted(name)) for name in raw.columns})
+
+
+def profile_text(text: DataFrame) -> tuple[int, dict[str, str]]:
+    """The row count of a table of text, and whether each column has ``WHOLE_NUMBERS``, ``NUMBERS`` or ``TEXT``."""
+
+    def all_present_are(parsed: Column) -> Column:
+        return F.every(F.when(F.isnotnull("value"), F.isnotnull(parsed)))
+
+    is_whole = all_present_are(F.col("value").try_cast("bigint"))
+    kind = F.when(all_present_are(parse_number("value")), F.when(is_whole, WHOLE_NUMBERS).otherwise(NUMBERS))
+    found = text.select(text_cells(text.columns)).groupBy("position").agg(F.count("*"), kind.otherwise(TEXT)).collect()
+    kinds = dict.fromkeys(text.columns, TEXT) | {text.columns[position]: kind for position, _, kind in found}
+    return (found[0][1] if found else 0), kinds
+
+
+def read_csv(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True, as_text: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``read_csv_text``, but a column with nothing but numbers becomes numeric, unless kept ``as_text``."""
+    text = read_csv_text(spark, path, encoding, multi_line)
     numbers = {
-        name: F.col(quoted(name)).try_cast("bigint") if whole else parse_number(name)
-        for name, whole in is_whole.items()
+        name: F.col(quoted(name)).try_cast("bigint") if kind == WHOLE_NUMBERS else parse_number(name)
+        for name, kind in profile_text(text.drop(*as_text))[1].items()
+        if kind != TEXT
     }
     return text.withColumns(numbers)
 
