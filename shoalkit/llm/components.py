@@ -23,8 +23,15 @@ def _stars(links: Block) -> Iterator[Block]:
     yield take({"doc_id": ids, "component_id": smallest}, ids != smallest)
 
 
+def _form_stars(links: DataFrame) -> bool:
+    """Whether no document that points at another is an end of any further link."""
+    ends = links.select(F.stack(F.lit(2), "doc_id", F.lit(True), "component_id", F.lit(False)).alias("id", "points"))
+    is_tangled = F.bool_or("points") & (F.count("*") > 1)
+    return ends.groupBy("id").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()
+
+
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For ``links``, two columns of ids: each ``doc_id`` that reaches a smaller one, with the smallest as ``component_id``.
+    """Each ``doc_id`` from which ``links`` (two id columns) lead to a smaller one, and the smallest: ``component_id``.
 
     Tasks first contract the links that they hold. Then, until all links form stars, a document's link to its
     smallest neighbour skips ahead to that neighbour's smallest, and its other neighbours are handed to it.
@@ -33,16 +40,11 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         nearby = links.hint("rebalance", "component_id")
         links = scratch.table(map_blocks(nearby, _stars, "doc_id bigint, component_id bigint", BLOCK_LINKS))
-        roles = links.select(F.stack(F.lit(2), "doc_id", F.lit(1), "component_id", F.lit(0)).alias("id", "points"))
-        if roles.groupBy("id").agg(F.max("points").alias("points"), F.count("*").alias("ends")).where(
-            "points = 1 AND ends > 1"
-        ).isEmpty():
+        if _form_stars(links):
             return links
         parents = links.groupBy("doc_id").agg(F.min("component_id").alias("parent"))
         above = parents.toDF("parent", "grandparent")
         skipped = lookup_join(parents, above, ["parent"], "doc_id", "left")
         handed = lookup_join(links, parents, ["doc_id"], "component_id").where("component_id != parent")
-        links = (
-            skipped.select("doc_id", F.coalesce("grandparent", "parent").alias("component_id"))
-            .union(handed.select("component_id", "parent"))
-        )
+        links = skipped.select("doc_id", F.coalesce("grandparent", "parent").alias("component_id"))
+        links = links.union(handed.select("component_id", "parent"))

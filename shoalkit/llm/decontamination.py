@@ -119,9 +119,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, width
             ["item_no"],
             rows=ROWS_PER_SHINGLE * sum(part.shingles for part in partitions),
         )
-        shared = F.size(F.array_intersect("own_shingles", "shingles"))
-        overlaps = materialize(
-            pairs.select("doc_id", "item_id", "shingles_needed", shared.alias("shared"), F.size("shingles").alias("size"))
-        )
+        sizes = {"shared": F.size(F.array_intersect("own_shingles", "shingles")), "size": F.size("shingles")}
+        overlaps = materialize(pairs.withColumns(sizes).select("doc_id", "item_id", "shingles_needed", *sizes))
     containment = F.col("shared") / F.col("size")
     return overlaps.where("shared >= shingles_needed").select("doc_id", "item_id", containment.alias("containment"))

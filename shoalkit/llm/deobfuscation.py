@@ -121,7 +121,8 @@ class CharacterModel:
             columns = ranges(starts[batch], lengths[batch])
             readings = _WRITTEN[lines.data[columns]]
             channel = np.where((readings > 0) & readable[columns, None], READ_AS_LETTER, np.inf)
-            goes_on = readable.take(columns + 1, mode="clip") | translate(lines.data.take(columns + 1, mode="clip"), IS_LETTER, bool)
+            following = np.minimum(columns + 1, len(readable) - 1)
+            goes_on = readable[following] | translate(lines.data[following], IS_LETTER, bool)
             channel[:, _STAY] = readable[columns] * np.where(goes_on, LEAVE_INSIDE_WORD, LEAVE_AFTER_WORD)
             channel[:, _DROP] = np.where(drop_costs[columns] > 0, drop_costs[columns], np.inf)
             choices = self.best_paths(readings, channel, lengths[batch])
@@ -131,7 +132,7 @@ class CharacterModel:
         return Texts(np.delete(written, dropped), lines.offsets - np.searchsorted(dropped, lines.offsets))
 
     def _doubts(self, lines: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte the cost of dropping it, or 0 if it cannot be dropped; and whether it may stand for a letter."""
+        """For each byte the cost of dropping it, or 0 if it must stay; and whether it may stand for a letter."""
         data = lines.data
         letter, sign = translate(data, IS_LETTER, bool), _is_one_of(data, "".join(LOOKALIKES))
         punctuation = _is_one_of(data, PUNCTUATION)

@@ -34,7 +34,8 @@ def _compare_with_leader(copies: DataFrame) -> DataFrame:
     """Give each member a ``variant``: empty if it has its leader's bytes, else its whole content after a mark."""
     leaders = copies.where("doc_id = leader").select("leader", F.col("content").alias("original"))
     variant = F.when(F.col("content") == F.col("original"), "").otherwise(F.concat(F.lit("!"), "content"))
-    return lookup_join(copies, leaders, ["leader"], "doc_id").select("doc_id", "rank", "leader", variant.alias("variant"))
+    paired = lookup_join(copies, leaders, ["leader"], "doc_id")
+    return paired.select("doc_id", "rank", "leader", variant.alias("variant"))
 
 
 def group_copies(

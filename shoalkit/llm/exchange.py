@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from shoalkit.functions.arrays import run_starts
 from shoalkit.functions.blocks import Block, concat, place
 from shoalkit.llm.texts import Texts
-from shoalkit.runtime import task_count
+from shoalkit.runtime import session_setting, task_count
 
 Batches = Iterator[pa.RecordBatch]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -78,7 +78,11 @@ def group_batches(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple
 
 
 def map_shards(
-    df: DataFrame, shards: int, kernel: Callable[[int, Batches], Iterable[Block]], schema: str, order: Sequence[str] = ()
+    df: DataFrame,
+    shards: int,
+    kernel: Callable[[int, Batches], Iterable[Block]],
+    schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle rows to their ``shard`` (0 to ``shards`` - 1) and stream each shard's rows through ``kernel``."""
 
@@ -118,16 +122,10 @@ def sum_over_tasks(
     return dense(sums.toArrow().to_batches())
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Let Spark drop the shuffle files of each action in the block once it has ended.
 
     Steps that end in a stored table never read their shuffles again, but the files would otherwise stay until
     the next garbage collection.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return session_setting(spark, _SHUFFLE_CLEANUP, True)

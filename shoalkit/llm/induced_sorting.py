@@ -81,7 +81,9 @@ class _Queue:
         self.positions = disk.full(int(capacities.sum()), -1, index_type(text_size))
         self.common = disk.zeros(len(self.positions) + 1, np.uint8)
 
-    def push(self, priorities: np.ndarray, firsts: np.ndarray, positions: np.ndarray, common: np.ndarray | None) -> None:
+    def push(
+        self, priorities: np.ndarray, firsts: np.ndarray, positions: np.ndarray, common: np.ndarray | None
+    ) -> None:
         """Append entries that are grouped by priority; the groups begin at ``firsts``."""
         used = priorities[firsts]
         tails, sizes = self._tails[used], np.append(firsts[1:], len(priorities)) - firsts
@@ -230,7 +232,8 @@ class _Level:
             order, priorities, firsts = _grouped(priorities[chosen])
             chosen = chosen[order]
             if len(chosen):
-                queue.push(priorities, firsts, positions[block][chosen], None if common is None else common[block][chosen])
+                carried = None if common is None else common[block][chosen]
+                queue.push(priorities, firsts, positions[block][chosen], carried)
 
     def _induce(self, queue: _Queue, suffix_type: int, with_prefixes: bool) -> None:
         """Drain the queue, pushing every predecessor of the given type."""

@@ -136,8 +136,8 @@ class _Join:
         sets = sets.where(F.size("tokens") > 0)
         # A set with a shingle of its own equals no other, whatever its shared tokens are.
         sets = sets.withColumn("own", F.when(F.size("tokens") < F.col("size"), F.array("doc_id")).otherwise(F.array()))
-        firsts = sets.groupBy("own", "tokens").agg(*(F.min(name).alias(name) for name in ("doc_id", "size", "typicality")))
-        firsts = scratch.table(firsts)
+        of_first = (F.min(name).alias(name) for name in ("doc_id", "size", "typicality"))
+        firsts = scratch.table(sets.groupBy("own", "tokens").agg(*of_first))
         whole, originals = (df.where(F.size("own") == 0).select("doc_id", "tokens") for df in (sets, firsts))
         copies = lookup_join(whole, _other(originals, "tokens"), ["tokens"], "doc_id").drop("tokens")
         self.copies = scratch.table(copies.where("doc_id != other_doc_id"))
@@ -181,7 +181,8 @@ class _Join:
             F.min("size").alias("size"), F.max("size").alias("largest"), F.max("rest").alias("rest")
         )
         meetings = smaller.join(_other(groups, "token"), "token").where(self._may_link()).where("size <= other_largest")
-        pairs = meetings.select(*postings.columns, "other_group").join(_other(postings, "token"), ["token", "other_group"])
+        members = _other(postings, "token")
+        pairs = meetings.select(*postings.columns, "other_group").join(members, ["token", "other_group"])
         in_order = F.array("size", "doc_id") < F.array("other_size", "other_doc_id")
         return pairs.where(self._may_link() & in_order).select("doc_id", "other_doc_id").distinct()
 
@@ -191,7 +192,8 @@ class _Join:
         salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         partners = pairs.groupBy("other_doc_id").agg(F.least(F.ceil(F.count("*") / 16), F.lit(salts)).alias("salts"))
         salted = lookup_join(pairs, partners, ["other_doc_id"], "doc_id")
-        own = salted.select(*pairs.columns, F.pmod(F.xxhash64("doc_id"), "salts").alias("salt")).join(self.segments, "doc_id")
+        salt = F.pmod(F.xxhash64("doc_id"), "salts").alias("salt")
+        own = salted.select(*pairs.columns, salt).join(self.segments, "doc_id")
         others = _other(self.segments, "fragment").join(partners, "other_doc_id")
         others = others.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         partial_overlap = F.size(F.array_intersect("tokens", "other_tokens"))
@@ -201,7 +203,8 @@ class _Join:
             .agg(F.sum(partial_overlap).alias("overlap"))
         )
         jaccard = F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))
-        return overlaps.where(self._suffices(F.col("overlap"))).select("doc_id", "other_doc_id", jaccard.alias("jaccard"))
+        linked = overlaps.where(self._suffices(F.col("overlap")))
+        return linked.select("doc_id", "other_doc_id", jaccard.alias("jaccard"))
 
 
 def _regroup(postings: DataFrame, labels: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
@@ -209,7 +212,8 @@ def _regroup(postings: DataFrame, labels: DataFrame, scratch: Scratch) -> tuple[
     postings = postings.join(labels, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
     postings = scratch.table(postings.drop("component_id"))
     pairs = (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)) / 2
-    contested = postings.groupBy("token", "group").count().groupBy("token").agg(pairs.alias("pairs"), F.count("*").alias("groups"))
+    members = postings.groupBy("token", "group").count()
+    contested = members.groupBy("token").agg(pairs.alias("pairs"), F.count("*").alias("groups"))
     contested = scratch.table(contested.where("groups > 1"))
     return postings.join(contested, "token", "left_semi"), contested.agg(F.sum("pairs")).first()[0] or 0
 

@@ -170,4 +170,5 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     padded = F.rpad(ids, (ID_BYTES * length).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids"))
+    offsets = F.col("pieces.offset").alias("piece_offsets")
+    return sequences.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.blocks import Block, concat, take
+from shoalkit.functions.blocks import Block, concat, take, to_block
 from shoalkit.llm.compact_windows import compact_windows
 from shoalkit.llm.exchange import Batches, Layout, map_batches, releasing_shuffles
 from shoalkit.llm.shared_keys import in_text_order, map_shared_keys
@@ -79,7 +79,8 @@ class PassageSearch:
             first, centre, last = compact_windows(ranks, self.span)
             earliest = np.maximum(first, centre - self.span + 1)
             starts = np.minimum(centre, last - self.span + 1) - earliest + 1
-            found.append({"key": hashes[centre].view(np.int64), "at": centre, "back": centre - earliest, "starts": starts})
+            keys = hashes[centre].view(np.int64)
+            found.append({"key": keys, "at": centre, "back": centre - earliest, "starts": starts})
         windows = concat(found)
         windows = take(windows, np.argsort(windows["at"], kind="stable"))
         row = rows[windows["at"]]
@@ -90,7 +91,7 @@ class PassageSearch:
         return windows | {"doc_id": doc_ids[row], "centre": centre, "left": left, "right": right}
 
     def candidates(self, windows: Block) -> Iterator[Block]:
-        """Join the intervals of colliding windows, and merge those that overlap deeply enough into pairs of passages."""
+        """Join the intervals of colliding windows, and merge those that overlap enough into pairs of passages."""
         windows, centres = in_text_order(take(windows, windows["first_doc_id"] < windows["doc_id"]), "centre")
         begins = centres - windows["back"]
         ends = begins + windows["starts"]
@@ -144,7 +145,7 @@ class PassageSearch:
             found = [(row, *match) for row in range(len(batch)) for match in self.align(own[row], source[row])]
             if found:
                 rows, first, last, source_first, source_last, similarity = map(np.array, zip(*found))
-                pairs = {name: batch[name].to_numpy()[rows] for name in ("doc_id", "start", "source_id", "source_start")}
+                pairs = take(to_block(pa.table(batch.drop_columns(["passage", "source"]))), rows)
                 start, end = own.byte_range(rows, first, last) + pairs["start"]
                 source_start, source_end = source.byte_range(rows, source_first, source_last) + pairs["source_start"]
                 spans = {"start": start, "end": end, "source_start": source_start, "source_end": source_end}

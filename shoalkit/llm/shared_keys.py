@@ -62,9 +62,11 @@ def _key_totals(docs: DataFrame, extract: Extract, sent: Layout, only: np.ndarra
     def summarize(batches: Batches) -> Iterator[Block]:
         for chunk in document_chunks(batches):
             records = extract(*chunk)
-            yield _summarize(take(records, records["key"] != NOTE if only is None else _is_among(records["key"], only)))[0]
+            wanted = records["key"] != NOTE if only is None else _is_among(records["key"], only)
+            yield _summarize(take(records, wanted))[0]
 
-    partial = map_batches(docs, summarize, ", ".join(f"{name} bigint" for name in ["key", "count", "last_doc_id", *firsts]))
+    schema = ", ".join(f"{name} bigint" for name in ["key", "count", "last_doc_id", *firsts])
+    partial = map_batches(docs, summarize, schema)
     return partial.groupBy("key").agg(
         F.sum("count").alias("count"),
         F.max("last_doc_id").alias("last_doc_id"),

@@ -88,7 +88,8 @@ class ToxicityModel:
 
     def restored(self, text: Column | str = "text") -> Column:
         """The text as it is scored: in lower case and with its obfuscation undone. Null becomes empty."""
-        return text_function(lambda column: self.characters.restore(column).to_arrow().cast(pa.string()), "string", text)
+        restore = self.characters.restore
+        return text_function(lambda column: restore(column).to_arrow().cast(pa.string()), "string", text)
 
 
 def _tally(found: Block, is_toxic: np.ndarray) -> Block:
@@ -98,7 +99,8 @@ def _tally(found: Block, is_toxic: np.ndarray) -> Block:
 
 def _by_cue(tallies: Block) -> Block:
     firsts = run_starts(tallies["cue"])
-    return {name: values[firsts] if name == "cue" else np.add.reduceat(values, firsts) for name, values in tallies.items()}
+    sums = {name: np.add.reduceat(tallies[name], firsts) for name in ("toxic", "harmless", "exposure")}
+    return sums | {"cue": tallies["cue"][firsts]}
 
 
 def _suspects(tallies: Block, toxic_share: float) -> Block:
@@ -114,7 +116,8 @@ def _fit_rates(cues: Block, found: Block, toxic: int, examples: int) -> tuple[np
     """The rate of each cue and the base rate, from the cues ``found`` in the toxic examples."""
     cue, (_, row) = np.searchsorted(cues["cue"], found["cue"]), np.unique(found["row"], return_inverse=True)
     # Cues with strong evidence get a head start, so that a stem explains the examples before its rare forms do.
-    rates = (cues["toxic"] / (cues["toxic"] + cues["harmless"] + 1)) ** 2 * cues["evidence"] / cues["evidence"].max(initial=1)
+    precision = cues["toxic"] / (cues["toxic"] + cues["harmless"] + 1)
+    rates = precision**2 * cues["evidence"] / cues["evidence"].max(initial=1)
     base_rate = 0.01
     for step in range(ITERATIONS):
         hazards = rates[cue] * found["exposure"]
@@ -163,5 +166,6 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 1
                 yield found | {"row": batch["example"].to_numpy()[found["row"]]}
 
         found = map_batches(examples.where("label"), find, "cue bigint, row bigint, exposure double").toArrow()
-    rates, base_rate = _fit_rates(cues, to_block(found.sort_by([("row", "ascending"), ("cue", "ascending")])), toxic, count)
+    found = to_block(found.sort_by([("row", "ascending"), ("cue", "ascending")]))
+    rates, base_rate = _fit_rates(cues, found, toxic, count)
     return ToxicityModel(characters, cues["cue"][rates > 0], rates[rates > 0], base_rate)

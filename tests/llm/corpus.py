@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = ("size", "rank", "shard", "score", "count", "row", "label", "bytes", "keep_id", "component_id", "start", "a.b")
+CLASHING = "size rank shard score count row label bytes keep_id component_id start a.b".split()
 ODD_TEXTS = [None, "", " \t\n", "x", "One two", "one two", "\0", "ÄÖÜ ǅ İ 😀 漢字 é", "<|endoftext|>", "a" * 700]
 
 
@@ -22,7 +22,9 @@ class Prose:
 
     def __init__(self, seed: int = 0, letters: str = string.ascii_lowercase, vocabulary: int = 3000):
         self.random = random.Random(seed)
-        self.vocabulary = ["".join(self.random.choices(letters, k=self.random.randint(2, 9))) for _ in range(vocabulary)]
+        self.vocabulary = [
+            "".join(self.random.choices(letters, k=self.random.randint(2, 9))) for _ in range(vocabulary)
+        ]
 
     def words(self, count: int) -> str:
         return " ".join(self.random.choices(self.vocabulary, k=count))

@@ -23,7 +23,9 @@ def test_leaks_are_exactly_the_pairs_with_enough_containment(spark, any_limits):
     scattered = f"{items[6][:1000]} {prose.words(200)} {items[6][1000:]}"
     buried = f"{prose.words(20_000)} «{items[1].upper().replace(' ', ', ')}» {prose.words(20_000)} {items[2]}"
     docs, texts = with_odd_rows(spark, [*leaked, scattered, buried, prose.edited(items[5], 2), "say one two three"])
-    shares = {(doc_id, no): containment(item or "", text) for doc_id, text in texts.items() for no, item in enumerate(items)}
+    shares = {
+        (doc_id, no): containment(item or "", text) for doc_id, text in texts.items() for no, item in enumerate(items)
+    }
     found = find_leaks(docs, _items(spark, [*enumerate(items), (2, items[2])])).collect()
     assert 0.75 in shares.values()
     assert sorted(found) == sorted((*pair, share) for pair, share in shares.items() if share >= 0.75)

@@ -14,15 +14,15 @@ def test_groups_are_those_of_equal_bytes_even_if_all_hashes_collide(spark, reque
         request.getfixturevalue("low_limits")
     prose = Prose()
     copied, long = prose.words(9), prose.words(50_000)
-    docs, texts = with_odd_rows(spark, [*[copied] * 30, f" {copied}", f"{copied}\r", "😀x", "😀 x", long, f"{long}.", long])
+    copies = [*[copied] * 30, f" {copied}", f"{copied}\r", "😀x", "😀 x", long, f"{long}.", long]
+    docs, texts = with_odd_rows(spark, copies)
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[re.sub("[ \t-\r]", "", text)].append((-len(text), doc_id))
-    expected = {
-        doc_id: (doc_id, min(members)[1], len(members), doc_id == min(members)[1], hashlib.sha256(content.encode()).hexdigest())
-        for content, members in groups.items()
-        for _, doc_id in members
-    }
+    expected = {}
+    for content, members in groups.items():
+        (_, first), digest = min(members), hashlib.sha256(content.encode()).hexdigest()
+        expected |= {doc_id: (doc_id, first, len(members), doc_id == first, digest) for _, doc_id in members}
     assert by_id(group_copies(docs, without_white_space, longest_first, hash_bits)) == expected
 
 

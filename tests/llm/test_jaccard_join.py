@@ -46,7 +46,12 @@ def test_pairs_lose_no_link_between_different_sets(spark, variants):
 
 def test_a_large_group_of_variants_costs_about_one_comparison_each(spark, monkeypatch):
     compared, count_overlaps = [], jaccard_join._Join.links
-    monkeypatch.setattr(jaccard_join._Join, "links", lambda join, pairs: compared.append(pairs.count()) or count_overlaps(join, pairs))
+
+    def counted(join, pairs):
+        compared.append(pairs.count())
+        return count_overlaps(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._Join, "links", counted)
     prose = Prose()
     base = prose.words(120)
     texts = [*(prose.edited(base, 2) for _ in range(600)), base]

@@ -30,7 +30,7 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark, any_limits):
     passages = [prose.words(count) for count in (50, 51, 80, 3000)]
     short = prose.words(49)
     parts = [(prose.words(40), passage, prose.words(25)) for passage in [*passages, short] for _ in range(2)]
-    parts += [(prose.words(count), passages[0].upper(), "é") for count in range(1, 20)]
+    parts += [(prose.words(count), passages[0].upper(), f"é{count}") for count in range(1, 20)]
     docs, texts = with_odd_rows(spark, [" ".join(part) for part in parts])
     expected, first_holder = dict(texts), {}
     for doc_id, (before, passage, after) in zip(texts, parts):
@@ -47,10 +47,12 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark, any_limits):
 def test_edited_passages_are_found_and_every_match_is_true(spark):
     prose = Prose(1)
     originals = [prose.words(150) for _ in range(60)]
-    texts = [*originals, *(f"{prose.words(70)} {prose.edited(text, 3 if no < 50 else 40)} z" for no, text in enumerate(originals))]
+    edited = [prose.edited(text, 3 if no < 50 else 40) for no, text in enumerate(originals)]
+    texts = [*originals, *(f"{prose.words(70)} {text} z" for text in edited)]
     covered = np.zeros(len(texts))
     for row in repeated_passages(table(spark, texts)).collect():
-        passage, source = texts[row.doc_id][row.start : row.end], texts[row.source_id][row.source_start : row.source_end]
+        passage = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_id][row.source_start : row.source_end]
         assert row.source_id == row.doc_id - 60 and len(passage.split()) >= 50
         assert 0.75 <= row.jaccard == pytest.approx(jaccard(shingles(passage), shingles(source)))
         covered[row.doc_id] += len(passage.split()) / 150

@@ -45,10 +45,11 @@ class PlainModel:
 
 def test_perplexities_match_the_plain_model(spark, any_limits):
     random = np.random.default_rng(0)
-    made_up = [" ".join(f"w{word % 400}" for word in random.zipf(1.4, size)) for size in (*random.integers(0, 90, 130), 4000)]
+    sizes = (*random.integers(0, 90, 130), 4000)
+    made_up = [" ".join(f"w{word % 400}" for word in random.zipf(1.4, size)) for size in sizes]
     trusted = made_up[:100]
     plain = PlainModel(trusted)
-    assert all(min(discounts[1:]) > 0 and tuple(discounts) != FALLBACK_DISCOUNTS for discounts in plain.discounts.values())
+    assert all(min(own[1:]) > 0 and tuple(own) != FALLBACK_DISCOUNTS for own in plain.discounts.values())
     docs, texts = with_odd_rows(spark, made_up[90:])
     found = by_id(rate_quality(docs.selectExpr("*", "'xx' AS lang"), table(spark, trusted)))
     assert {doc_id: row.n_words for doc_id, row in found.items()} == {
@@ -61,7 +62,8 @@ def test_perplexities_match_the_plain_model(spark, any_limits):
 def test_each_language_has_its_own_threshold_and_ties_share_their_fate(spark):
     perplexities = {"en": [10, 20, 30, 40], "de": [100, 200, 300, 400], None: [5, 7, 7, 7]}
     rows = [(0, lang, value) for lang, values in perplexities.items() for value in values]
-    found = threshold_by_language(small_table(spark, rows, "doc_id bigint, lang string, perplexity double"), 0.5).collect()
+    scored = small_table(spark, rows, "doc_id bigint, lang string, perplexity double")
+    found = threshold_by_language(scored, 0.5).collect()
     assert sorted(row.perplexity for row in found if not row.keep) == [30, 40, 300, 400]
     assert {row.lang: row.threshold for row in found} == pytest.approx({"en": 20, "de": 200, None: 7}, rel=1e-3)
 

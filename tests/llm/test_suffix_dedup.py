@@ -15,7 +15,7 @@ def _sorted(text: bytes, limit: int, disk: Disk):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=40), st.integers(1, 6), st.integers(1, 60), st.integers(2, 99))
+@given(st.lists(st.sampled_from(b"\0ab\xff"), max_size=40), st.integers(1, 6), st.integers(1, 60), st.integers(2, 99))
 def test_suffix_order_and_common_prefixes(symbols, repeats, limit, block):
     text = bytes(symbols) * repeats + bytes(symbols[:3])
     suffixes, common = _sorted(text, limit, Disk(None, block=block))

@@ -37,7 +37,8 @@ def test_one_row_per_id_keeps_the_last_text_and_all_columns(spark):
 
 
 def test_a_balanced_sample_takes_a_rare_label_whole(spark):
-    examples = spark.range(30_000).selectExpr("id AS doc_id", "IF(id < 20, 'rare', IF(id < 3000, 'some', 'most')) AS label")
+    label = "IF(id < 20, 'rare', IF(id < 3000, 'some', 'most')) AS label"
+    examples = spark.range(30_000).selectExpr("id AS doc_id", label)
     counts = dict(tables.balanced_sample(examples, 1020).groupBy("label").count().collect())
     assert counts["rare"] == 20
     assert abs(counts["some"] - 500) < 80 and abs(counts["most"] - 500) < 80

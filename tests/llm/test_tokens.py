@@ -63,7 +63,8 @@ def test_each_placement_minimises_the_sum_of_squares():
         return levels - Counter([level]) + Counter([level + size] * (level + size < 12))
 
     for size in np.random.default_rng(0).integers(1, 12, 400).tolist():
-        squares = {level: sum(n * n for n in after(level, size).values()) for level in (0, *levels) if level + size <= 12}
+        fitting = [level for level in (0, *levels) if level + size <= 12]
+        squares = {level: sum(n * n for n in after(level, size).values()) for level in fitting}
         best = max(squares, key=lambda level: (-squares[level], level))
         assert packer.best_level(size) == best
         assert len(list(packer.add(_document(0, size)))) == (best + size == 12)

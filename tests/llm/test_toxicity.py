@@ -43,7 +43,8 @@ def prose():
 def model(spark, prose):
     texts = [f"{prose.words(20)} {INSULTS[no % 6] if no < 90 else ''} {prose.words(20)}" for no in range(400)]
     labels = [*((no, int(no < 90)) for no in range(400)), (0, 0), (1, 1), (399, None), (None, 1), (400, 0), (9999, 1)]
-    return fit_toxicity_model(table(spark, [*texts, None, texts[0], "no id"], [*range(401), 0, None]), _labels(spark, labels))
+    docs = table(spark, [*texts, None, texts[0], "no id"], [*range(401), 0, None])
+    return fit_toxicity_model(docs, _labels(spark, labels))
 
 
 def _restored(model, texts):
