@@ -7,6 +7,7 @@ content. So the records that one batch sends to one shard travel as a single row
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from operator import itemgetter
@@ -14,15 +15,19 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoalkit.functions.arrays import run_starts
 from shoalkit.functions.blocks import Block, concat, place
-from shoalkit.llm.texts import Texts
+from shoalkit.llm.texts import Texts, slices
 from shoalkit.runtime import session_setting, task_count
 
 Batches = Iterator[pa.RecordBatch]
+# A batch is sent to at most this many shards directly, and a relay regroups this many records at a time.
+FAN_OUT = 4096
+RELAY_RECORDS = 1 << 19
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -93,6 +98,41 @@ def map_shards(
     return map_batches(place(df, "shard", shards).sortWithinPartitions("shard", *order), run, schema)
 
 
+class Route:
+    """Takes records to their shards, however many there are.
+
+    With more shards than a batch has records, packing would gain nothing. So beyond ``FAN_OUT`` shards, records
+    first go to a relay for a range of shards, which gathers them from many batches and packs them again.
+    """
+
+    def __init__(self, layout: Layout, shards: int):
+        self.layout, self.shards = layout, shards
+        self._lanes = 1 if shards <= FAN_OUT else math.isqrt(shards - 1) + 1
+        self._first_leg = layout if self._lanes == 1 else Layout(**layout.dtypes, lane=np.uint16)
+        self.schema = self._first_leg.schema
+
+    def pack(self, records: Block, shards: np.ndarray) -> Block:
+        """Rows of ``schema`` for the records. Those for one shard keep their order."""
+        if self._lanes == 1:
+            return self.layout.pack(records, shards)
+        return self._first_leg.pack(records | {"lane": shards % self._lanes}, shards // self._lanes)
+
+    def deliver(self, df: DataFrame, kernel: Callable[[Block], Iterable[Block]], schema: str) -> DataFrame:
+        """Run ``kernel`` on all records of each shard, given the rows that ``pack`` made."""
+        lanes = self._lanes
+
+        def relay(task: int, batches: Batches) -> Iterator[Block]:
+            for batch in (batch[rows] for batch in batches for rows in slices(batch["lane"], 2 * RELAY_RECORDS)):
+                records = self._first_leg.unpack([batch])
+                yield self.layout.pack(records, task - task % lanes + records["lane"].astype(np.int64))
+
+        if lanes > 1:
+            # A range has as many relay tasks as it has shards, so none gets more than a shard's worth of records.
+            dealt = df.withColumn("shard", F.col("shard") * lanes + F.pmod(F.hash(*df.columns), lanes))
+            df = map_shards(dealt, math.ceil(self.shards / lanes) * lanes, relay, self.layout.schema)
+        return map_shards(df, self.shards, lambda _, batches: kernel(self.layout.unpack(batches)), schema)
+
+
 def sum_over_tasks(
     df: DataFrame, accumulate: Callable[[Batches, np.ndarray], None], size: int, dtype: type = np.int64
 ) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import positions, run_starts
 from shoalkit.functions.blocks import Block, concat, sort_by, take, to_block
-from shoalkit.llm.exchange import Batches, Layout, map_batches, map_shards
+from shoalkit.llm.exchange import Batches, Layout, Route, map_batches
 from shoalkit.llm.texts import Texts, bucket_of, document_chunks
 from shoalkit.runtime import task_count
 
@@ -107,15 +107,15 @@ def map_shared_keys(
     expected = docs.agg(F.sum(F.octet_length("text") * records_per_byte + 1)).first()[0] or 0
     shards = max(task_count(spark, expected), math.ceil(expected / SHARD_RECORDS))
     hot = spark.sparkContext.broadcast(_hot_keys(docs, extract, sent, expected))
+    outward, homeward = Route(sent, shards), Route(returned, shards)
 
     def scatter(batches: Batches) -> Iterator[Block]:
         for chunk in document_chunks(batches):
             records = extract(*chunk)
             salted = (records["key"] == NOTE) | _is_among(records["key"], hot.value["key"])
-            yield sent.pack(records, bucket_of(records["key"] + salted * records["doc_id"], shards))
+            yield outward.pack(records, bucket_of(records["key"] + salted * records["doc_id"], shards))
 
-    def answer(_: int, batches: Batches) -> Iterator[Block]:
-        records = sent.unpack(batches)
+    def answer(records: Block) -> Iterator[Block]:
         is_hot = _is_among(records["key"], hot.value["key"])
         own = take(records, (_repeated(records["key"]) | (records["key"] == NOTE)) & ~is_hot)
         parts = [own | take(*_summarize(own))]
@@ -124,10 +124,10 @@ def map_shared_keys(
             parts.append(guests | take(hot.value, np.searchsorted(hot.value["key"], guests["key"])))
         found = concat(parts)
         found = take(found, (found["first_doc_id"] != found["last_doc_id"]) | (found["key"] == NOTE))
-        yield returned.pack(found, bucket_of(found["doc_id"], shards))
+        yield homeward.pack(found, bucket_of(found["doc_id"], shards))
 
-    answers = map_shards(map_batches(docs, scatter, sent.schema), shards, answer, returned.schema)
-    return map_shards(answers, shards, lambda _, batches: kernel(returned.unpack(batches)), schema)
+    answers = outward.deliver(map_batches(docs, scatter, outward.schema), answer, homeward.schema)
+    return homeward.deliver(answers, kernel, schema)
 
 
 def in_text_order(records: Block, position: str) -> tuple[Block, np.ndarray]:

@@ -1,10 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoalkit.llm import shared_keys, tables
+from shoalkit.llm import exchange, shared_keys, tables
 from shoalkit.llm.exchange import Layout
 from shoalkit.llm.texts import Texts, slices
 from tests.llm.corpus import table
@@ -44,8 +45,10 @@ def test_a_balanced_sample_takes_a_rare_label_whole(spark):
     assert abs(counts["some"] - 500) < 80 and abs(counts["most"] - 500) < 80
 
 
-def test_a_hot_key_is_salted_and_still_counted_exactly(spark, monkeypatch):
-    monkeypatch.setattr(shared_keys, "SHARD_RECORDS", 400)
+@pytest.mark.parametrize("fan_out", [4096, 2])
+def test_a_hot_key_is_salted_and_still_counted_exactly(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(shared_keys, "SHARD_RECORDS", 220)
     monkeypatch.setattr(shared_keys, "HOT_RECORDS", 100)
     monkeypatch.setattr(shared_keys, "SCOUTING_RATE", 4)
     docs = spark.range(10, 1510).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
