@@ -7,12 +7,12 @@ documents find one that they fill exactly.
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,8 +148,10 @@ def pack_documents(
     tokenizer = SharedTokenizer(docs.sparkSession, end_id, tokenizer_file)
 
     def pack(batches: Batches) -> Iterator[Block]:
-        packer, next_sequence = SumOfSquares(capacity, max_padding), TaskContext.get().partitionId() << 33
-        for doc_ids, ids, offsets in tokenizer.encode(batches):
+        if (first := next(batches, None)) is None:
+            return
+        packer, next_sequence = SumOfSquares(capacity, max_padding), first["stream"][0].as_py() << 33
+        for doc_ids, ids, offsets in tokenizer.encode(itertools.chain([first], batches)):
             closed = []
             for doc_id, own in zip(doc_ids.tolist(), np.split(ids.astype("<u4", copy=False), offsets[1:-1])):
                 closed.extend(packer.add(Piece(doc_id, len(own), 0, own.tobytes())))
@@ -157,7 +159,8 @@ def pack_documents(
             next_sequence += len(closed)
         yield _rows(list(packer.close()), next_sequence)
 
-    return map_batches(id_and_text(docs).sortWithinPartitions("doc_id"), pack, _PIECES)
+    streams = id_and_text(docs).sortWithinPartitions("doc_id").withColumn("stream", F.spark_partition_id())
+    return map_batches(streams, pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

@@ -83,7 +83,7 @@ def test_pieces_hold_every_id_once_and_fill_their_sequences(spark, corpus, libra
     docs, texts = corpus
     pieces = pack_documents(docs, 128, end_id=0)
     documents, sequences = defaultdict(list), defaultdict(list)
-    rows = pieces.collect()
+    rows = pieces.coalesce(1).collect()
     for row in sorted(rows, key=lambda row: row.start):
         assert (row.start, row.length) == (len(documents[row.doc_id]), len(_ids(row.ids)))
         documents[row.doc_id] += _ids(row.ids)
