@@ -21,51 +21,58 @@ from shoalkit.functions.blocks import Block, concat, sort_by, take, to_block
 from shoalkit.llm.deobfuscation import IS_LETTER, CharacterModel, fit_character_model
 from shoalkit.llm.exchange import Batches, Layout, map_batches, map_shards
 from shoalkit.llm.tables import balanced_sample, join_counted
-from shoalkit.llm.texts import ODD, Texts, bucket_of, slices, text_function
+from shoalkit.llm.texts import ODD, Texts, Words, bucket_of, slices, text_function
 from shoalkit.runtime import Scratch, cores
 
 # The lengths, in bytes, of the word beginnings that are cues.
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Beyond this many words, a single cue counts for less: a long harmless text has more chances to contain one.
 SHORT_TEXT_WORDS = 50
-# A cue is considered only if the log likelihood ratio of its leaning to toxic examples reaches this.
-MIN_EVIDENCE = 2.0
+# An example votes for a cue once for each different word in which it has it, up to this many times.
+MAX_VOTES = 3
+# A cue's evidence is the log likelihood ratio of its leaning to toxic examples. It is considered from the first
+# figure on, and trusted from about the second.
+MIN_EVIDENCE, CONVINCING_EVIDENCE = 2.0, 8.0
 MAX_CUES = 20_000
-# Every cue is taken to explain this many toxic examples by luck, and to occur in this many more harmless ones.
+# An untrusted cue is taken to explain this many toxic examples by luck, and to occur in this many more harmless ones.
 LUCK, DOUBT = 0.2, 0.5
 ITERATIONS = 60
+MIN_RATE = 1e-9
 
 _SIEVE_BITS = 20
 _TALLIES = Layout(cue=np.int64, toxic=np.int32, harmless=np.int32, exposure=np.float64)
 
 
-def _cues(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each kind of cue: the hash and the text of every occurrence, and how much one counts in each text."""
-    words = texts.words(IS_LETTER)
-    rows, lengths = words.rows, words.ends - words.starts
-    exposure = np.sqrt(SHORT_TEXT_WORDS / np.maximum(words.counts, SHORT_TEXT_WORDS))
-    yield words.hashes().view(np.int64), rows, exposure
-    beginnings = words.beginnings()
+def _cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of cue: the hash of every occurrence, and the number of the word that it is in."""
+    beginnings, lengths = words.beginnings(), words.ends - words.starts
+    yield words.hashes().view(np.int64), np.arange(len(lengths))
     for size in STEM_BYTES:
         longer = np.flatnonzero(lengths > size)
-        beginnings, rows, lengths = beginnings[longer], rows[longer], lengths[longer]
-        yield ((beginnings << 64 - 8 * size >> 64 - 8 * size) * ODD).view(np.int64), rows, exposure
+        yield ((beginnings[longer] & 256**size - 1) * ODD).view(np.int64), longer
 
 
 def _exposures(texts: Texts, known: np.ndarray | None = None) -> Block:
-    """The summed ``exposure`` of each text (``row``) to each ``cue``, or to each of the sorted ``known`` ones."""
-    sieve = np.full(1 << _SIEVE_BITS, known is None)
+    """The summed ``exposure`` of each text (``row``) to each of the sorted ``known`` cues.
+
+    Without those, every ``cue`` is listed, with the number of different words (``forms``) in which the text has it.
+    """
+    words, sieve, found = texts.words(IS_LETTER), np.full(1 << _SIEVE_BITS, known is None), []
     if known is not None:
         sieve[known >> 64 - _SIEVE_BITS] = True
-    found = []
-    for cues, rows, exposure in _cues(texts):
+    for cues, word in _cues(words):
         wanted = np.flatnonzero(sieve[cues >> 64 - _SIEVE_BITS])
         if known is not None and len(wanted):
             wanted = wanted[positions(known, cues[wanted])[1]]
-        found.append({"cue": cues[wanted], "row": rows[wanted], "exposure": exposure[rows[wanted]]})
-    found = sort_by(concat(found), "cue")
-    firsts = run_starts(found["cue"], found["row"])
-    return take(found, firsts) | {"exposure": np.add.reduceat(found["exposure"], firsts)}
+        found.append({"cue": cues[wanted], "word": word[wanted]})
+    (cues, word), rows = sort_by(concat(found), "cue").values(), words.rows
+    weights = {"exposure": np.sqrt(SHORT_TEXT_WORDS / np.maximum(words.counts, SHORT_TEXT_WORDS))[rows]}
+    if known is None:
+        first_uses = np.unique(words.hashes().view(np.int64) + rows, return_index=True)[1]
+        weights["forms"] = np.bincount(first_uses, minlength=len(rows))
+    firsts = run_starts(cues, rows[word])
+    sums = {name: np.add.reduceat(values[word], firsts) for name, values in weights.items()}
+    return sums | {"cue": cues[firsts], "row": rows[word[firsts]]}
 
 
 @dataclass(frozen=True)
@@ -93,8 +100,8 @@ class ToxicityModel:
 
 
 def _tally(found: Block, is_toxic: np.ndarray) -> Block:
-    toxic = is_toxic[found["row"]].astype(np.int32)
-    return _by_cue({"cue": found["cue"], "toxic": toxic, "harmless": 1 - toxic, "exposure": found["exposure"]})
+    votes, toxic = np.minimum(found["forms"], MAX_VOTES), is_toxic[found["row"]]
+    return _by_cue(found | {"toxic": votes * toxic, "harmless": votes * ~toxic})
 
 
 def _by_cue(tallies: Block) -> Block:
@@ -118,12 +125,13 @@ def _fit_rates(cues: Block, found: Block, toxic: int, examples: int) -> tuple[np
     # Cues with strong evidence get a head start, so that a stem explains the examples before its rare forms do.
     precision = cues["toxic"] / (cues["toxic"] + cues["harmless"] + 1)
     rates = precision**2 * cues["evidence"] / cues["evidence"].max(initial=1)
-    base_rate = 0.01
+    base_rate, distrust = 0.01, (1 - np.tanh((cues["evidence"] - CONVINCING_EVIDENCE) / 2)) / 2
     for step in range(ITERATIONS):
         hazards = rates[cue] * found["exposure"]
         chances = -np.expm1(-base_rate - np.bincount(row, hazards, toxic))
         explained = np.bincount(cue, hazards / chances[row], len(rates))
-        rates = np.maximum(explained - LUCK * min(1, 2 * step / ITERATIONS), 0) / (cues["exposure"] + DOUBT)
+        explained = np.maximum(explained - distrust * LUCK * min(1, 2 * step / ITERATIONS), 0)
+        rates = explained / (cues["exposure"] + distrust * DOUBT)
         base_rate = (np.sum(base_rate / chances) + 0.01) / (examples + 1)
     return rates, float(base_rate)
 
@@ -168,4 +176,4 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 1
         found = map_batches(examples.where("label"), find, "cue bigint, row bigint, exposure double").toArrow()
     found = to_block(found.sort_by([("row", "ascending"), ("cue", "ascending")]))
     rates, base_rate = _fit_rates(cues, found, toxic, count)
-    return ToxicityModel(characters, cues["cue"][rates > 0], rates[rates > 0], base_rate)
+    return ToxicityModel(characters, cues["cue"][rates > MIN_RATE], rates[rates > MIN_RATE], base_rate)
