@@ -7,8 +7,11 @@
 3. An interval join of a document's colliding windows finds the starting positions at which enough hash functions
    collide. The windows there, merged per representative, give pairs of candidate passages.
 4. Candidates are cut from both texts and verified by the Jaccard similarity of their shingles.
+5. A representative may have only a scrap of a passage that two later documents share in full. So a subsequence
+   whose min-hashes all collide, but which its representative lacks, is also matched with all others of its kind.
 
-Steps 1 to 3 are MinHash, so they can miss a passage; the longer and the more alike it is, the less likely that is.
+A word-for-word repeat is thus found whoever represents its min-hashes. An edited one is subject to the chances of
+MinHash: the longer and the more alike it is, the less likely it is to be missed.
 """
 
 from __future__ import annotations
@@ -21,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalkit.functions.arrays import ranges
 from shoalkit.functions.blocks import Block, concat, take, to_block
 from shoalkit.llm.compact_windows import compact_windows
 from shoalkit.llm.exchange import Batches, Layout, map_batches, releasing_shuffles
 from shoalkit.llm.shared_keys import in_text_order, map_shared_keys
 from shoalkit.llm.spans import as_bytes, bytes_between, remove_spans
 from shoalkit.llm.tables import id_and_text, join_counted
-from shoalkit.llm.texts import Texts, mix, slices
+from shoalkit.llm.texts import Texts, mix, offsets_of, slices
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, materialize
 
@@ -40,7 +44,10 @@ _SENT = Layout(key=np.int64, doc_id=np.int64, **_WINDOW)
 _RETURNED = Layout(
     doc_id=np.int64, **_WINDOW, first_doc_id=np.int64, first_centre=np.int32, first_left=np.int32, first_right=np.int32
 )
-_PAIRS = "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint, source_end bigint"
+_OWN, _SOURCE = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
+_PAIRS = ", ".join(f"{name} bigint" for name in _OWN + _SOURCE)
+# All min-hashes collide only for subsequences that start in this range of a candidate's shingles.
+_CANDIDATES = f"{_PAIRS}, full_from bigint, full_to bigint"
 
 
 @dataclass(frozen=True)
@@ -96,9 +103,12 @@ class PassageSearch:
         windows, centres = in_text_order(take(windows, windows["first_doc_id"] < windows["doc_id"]), "centre")
         begins = centres - windows["back"]
         ends = begins + windows["starts"]
-        points = np.sort(begins)
-        depth = np.searchsorted(points, points, "right") - np.searchsorted(np.sort(ends), points, "right")
-        deep = points[depth >= self.collisions]
+        points, stops = np.sort(begins), np.sort(ends)
+        stopped = np.searchsorted(stops, points, "right")
+        depth = np.searchsorted(points, points, "right") - stopped
+        deep, full = points[depth >= self.collisions], depth == self.hashes
+        full_from = np.append(points[full], 2**62)[np.searchsorted(points[full], begins)]
+        full_to = np.append(0, stops[stopped[full]])[np.searchsorted(points[full], ends)]
         chosen = np.flatnonzero(np.searchsorted(deep, begins) < np.searchsorted(deep, ends))
         if not len(chosen):
             return
@@ -107,7 +117,10 @@ class PassageSearch:
         drifts = np.abs(steps - np.diff(windows["first_centre"]))
         apart = (np.diff(windows["first_doc_id"]) != 0) | (steps >= 2 * self.span) | (drifts >= self.span)
         firsts = np.flatnonzero(np.append(True, apart))
+        origins = centres[chosen][firsts] - np.minimum(windows["centre"][firsts], self.span - 1)
         yield {
+            "full_from": np.minimum.reduceat(full_from[chosen], firsts) - origins,
+            "full_to": np.maximum.reduceat(full_to[chosen], firsts) - origins,
             "doc_id": windows["doc_id"][firsts],
             "start": np.minimum.reduceat(windows["left"], firsts),
             "end": np.maximum.reduceat(windows["right"], firsts),
@@ -140,33 +153,51 @@ class PassageSearch:
                 pending += np.split(shared, [widest[len(widest) // 2] + 1])
 
     def verify(self, batches: Batches) -> Iterator[Block]:
-        """The passages within candidates that come with their bytes as ``passage`` and ``source``."""
+        """The passages within candidates that come with their bytes as ``passage`` and ``source``.
+
+        Rows with a ``jaccard`` of 0 are the fully colliding subsequences that the source lacks, with their ``content``.
+        """
         for batch in (batch[rows] for batch in batches for rows in slices(batch["passage"])):
-            own, source = (_Side(Texts.of(batch[name]), self.width) for name in ("passage", "source"))
-            found = [(row, *match) for row in range(len(batch)) for match in self.align(own[row], source[row])]
-            if found:
+            pairs = to_block(pa.table(batch.drop_columns(["passage", "source"])))
+            own = _Side(Texts.of(batch["passage"]), pairs["start"], self)
+            source = _Side(Texts.of(batch["source"]), pairs["source_start"], self)
+            if found := [(row, *match) for row in range(len(batch)) for match in self.align(own[row], source[row])]:
                 rows, first, last, source_first, source_last, similarity = map(np.array, zip(*found))
-                pairs = take(to_block(pa.table(batch.drop_columns(["passage", "source"]))), rows)
-                start, end = own.byte_range(rows, first, last) + pairs["start"]
-                source_start, source_end = source.byte_range(rows, source_first, source_last) + pairs["source_start"]
-                spans = {"start": start, "end": end, "source_start": source_start, "source_end": source_end}
-                yield pairs | spans | {"jaccard": similarity}
+                spans = own.byte_range(rows, first, last)
+                spans |= source.byte_range(rows, source_first, source_last, "source_")
+                yield take(pairs, rows) | spans | {"jaccard": similarity, "content": np.zeros_like(rows)}
+
+            counts = np.maximum(pairs["full_to"] - pairs["full_from"], 0)
+            rows, first, content = own.subsequences(pairs["full_from"] * (counts > 0), counts)
+            source_rows, _, known = source.subsequences(0 * counts, source.subsequence_counts * (counts > 0))
+            lacking = ~_is_in(content + rows, np.append(known + source_rows, 0))
+            spans = own.byte_range(rows, first, first + self.span - 1)
+            yield take(take(pairs, rows) | spans | {"jaccard": np.zeros(len(rows)), "content": content}, lacking)
 
 
 class _Side:
-    """One side of a batch of candidates, as shingles."""
+    """One side of a batch of candidates, as shingles. The texts begin at the bytes ``starts`` of their documents."""
 
-    def __init__(self, texts: Texts, width: int):
-        self._texts, self._words, self._width = texts, texts.lower_ascii().words(), width
-        self._shingles, self._offsets = self._words.shingles(width)
+    def __init__(self, texts: Texts, starts: np.ndarray, search: PassageSearch):
+        self._words, self._shifts, self._search = texts.lower_ascii().words(), starts - texts.offsets[:-1], search
+        self._shingles, self._offsets = self._words.shingles(search.width)
+        self.subsequence_counts = np.maximum(np.diff(self._offsets) - search.span + 1, 0)
 
     def __getitem__(self, row: int) -> np.ndarray:
         return self._shingles[self._offsets[row] : self._offsets[row + 1]]
 
-    def byte_range(self, rows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        words = self._words
-        last_word = np.minimum(words.offsets[rows] + last + self._width, words.offsets[rows + 1]) - 1
-        return np.array([words.starts[words.offsets[rows] + first], words.ends[last_word]]) - self._texts.offsets[rows]
+    def subsequences(self, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, first shingle and hash of so many subsequences of the shortest length in each row."""
+        rows, first = np.repeat(np.arange(len(counts)), counts), ranges(firsts, counts)
+        sums, at = offsets_of(self._shingles.view(np.int64)), self._offsets[rows] + first
+        return rows, first, sums[at + self._search.span] - sums[at]
+
+    def byte_range(self, rows: np.ndarray, first: np.ndarray, last: np.ndarray, prefix: str = "") -> Block:
+        """The ``start`` and ``end``, in its document, of the shingles from ``first`` to ``last`` of each row."""
+        words, shifts = self._words, self._shifts[rows]
+        last_word = np.minimum(words.offsets[rows] + last + self._search.width, words.offsets[rows + 1]) - 1
+        start, end = words.starts[words.offsets[rows] + first], words.ends[last_word]
+        return {f"{prefix}start": start + shifts, f"{prefix}end": end + shifts}
 
 
 def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -194,18 +225,31 @@ def repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> D
     return _repeated_passages(id_and_text(docs), search or PassageSearch())
 
 
-def _repeated_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    windows_per_byte = search.hashes * 2 / (search.span + 1) / BYTES_PER_WORD
-    with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
-        found = map_shared_keys(docs, search.windows, windows_per_byte, _SENT, _RETURNED, search.candidates, _PAIRS)
+def _verified(docs: DataFrame, search: PassageSearch, keeper: Scratch) -> DataFrame:
+    """What ``PassageSearch.verify`` makes of all candidates."""
+    density = search.hashes * 2 / (search.span + 1) / BYTES_PER_WORD
+    with Scratch() as scratch:
+        found = map_shared_keys(docs, search.windows, density, _SENT, _RETURNED, search.candidates, _CANDIDATES)
         candidates = scratch.table(found)
-        own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-        wanted = scratch.table(candidates.select(own).union(candidates.select(source)).distinct())
+        wanted = scratch.table(candidates.select(_OWN).union(candidates.select(_SOURCE)).distinct())
         cut = bytes_between(F.col("start"), F.col("end")).alias("passage")
-        passages = scratch.table(join_counted(as_bytes(docs), wanted, ["doc_id"]).select(*own, cut))
-        with_source = lookup_join(candidates, passages.toDF(*source, "source").hint("merge"), source, "doc_id")
-        both = with_source.join(passages.hint("merge"), own)
-        return materialize(map_batches(both, search.verify, f"{_PAIRS}, jaccard double").distinct())
+        passages = scratch.table(as_bytes(docs).join(wanted.hint("merge"), "doc_id").select(*_OWN, cut))
+        with_source = lookup_join(candidates, passages.toDF(*_SOURCE, "source").hint("merge"), _SOURCE, "doc_id")
+        both = with_source.join(passages.hint("merge"), _OWN)
+        return keeper.table(map_batches(both, search.verify, f"{_PAIRS}, jaccard double, content bigint"))
+
+
+def _repeated_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
+        verified = _verified(docs, search, scratch)
+        passages, leftovers = verified.where("jaccard > 0").drop("content"), verified.where("jaccard = 0")
+        earliest = F.min(F.struct(*(F.col(own).alias(source) for own, source in zip(_OWN, _SOURCE))))
+        originals = leftovers.groupBy("content").agg(earliest.alias("first")).select("content", "first.*")
+        repeats = lookup_join(leftovers.select(*_OWN, "content"), originals, ["content"], "doc_id")
+        repeats = repeats.where("source_id < doc_id").select(*_OWN, *_SOURCE, F.lit(1.0))
+        is_covered = F.expr("doc_id = holder AND low <= start AND end <= high")
+        repeats = repeats.join(passages.select(_OWN).toDF("holder", "low", "high"), is_covered, "left_anti")
+        return materialize(passages.union(repeats).distinct())
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def test_later_copies_of_a_passage_go_and_nothing_else(spark, any_limits):
     passages = [prose.words(count) for count in (50, 51, 80, 3000)]
     short = prose.words(49)
     parts = [(prose.words(40), passage, prose.words(25)) for passage in [*passages, short] for _ in range(2)]
-    parts += [(prose.words(count), passages[0].upper(), f"é{count}") for count in range(1, 20)]
+    parts += [(f"{prose.words(count)} #{count}", passages[0].upper(), f"é{count}") for count in range(1, 20)]
     docs, texts = with_odd_rows(spark, [" ".join(part) for part in parts])
     expected, first_holder = dict(texts), {}
     for doc_id, (before, passage, after) in zip(texts, parts):
@@ -67,5 +67,15 @@ def test_a_copy_is_found_although_an_earlier_text_has_most_of_its_shingles(spark
     assert found[2].n_removed >= 0.95 * len(text)
 
 
+def test_earlier_scraps_of_a_passage_do_not_hide_its_repeat(spark):
+    prose = Prose(3)
+    passages = [prose.words(51) for _ in range(20)]
+    scraps = [" ".join(passage.split()[part]) for passage in passages for part in (slice(45), slice(6, None))]
+    texts = [f"{prose.words(30)} {part} {prose.words(30)}" for part in (*scraps, *passages, *passages)]
+    found = by_id(remove_repeated_passages(table(spark, texts)))
+    assert [found[doc_id].n_removed for doc_id in range(80)] == [0] * 60 + list(map(len, passages))
+    assert [found[doc_id].source_ids for doc_id in range(60, 80)] == [[doc_id] for doc_id in range(40, 60)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
