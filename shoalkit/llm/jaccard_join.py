@@ -25,7 +25,7 @@ from shoalkit.functions.blocks import Block, sort_by
 from shoalkit.llm.components import components
 from shoalkit.llm.exchange import Batches, Layout, map_batches, releasing_shuffles, sum_over_tasks
 from shoalkit.llm.shared_keys import NOTE, map_shared_keys
-from shoalkit.llm.tables import id_and_text
+from shoalkit.llm.tables import id_and_text, join_counted
 from shoalkit.llm.texts import Texts, offsets_of
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, materialize
@@ -39,7 +39,7 @@ PIVOT_BITS = 16
 PAIRS_PER_POSTING = 2
 
 _SENT = Layout(key=np.int64, doc_id=np.int64, size=np.uint32)
-_RETURNED = Layout(key=np.int64, doc_id=np.int64, size=np.uint32, count=np.float32)
+_RETURNED = Layout(key=np.int64, doc_id=np.int64, size=np.uint32, count=np.uint32)
 
 
 def _sort_runs(values: np.ndarray, offsets: np.ndarray) -> None:
@@ -56,7 +56,7 @@ def _distinct_shingles(width: int, doc_ids: np.ndarray, texts: Texts) -> Block:
     sizes = np.bincount(rows[distinct], minlength=len(texts))
     rows = np.concatenate([rows[distinct], np.arange(len(texts))])
     keys = np.concatenate([hashes[distinct].view(np.int64), np.full(len(texts), NOTE)])
-    return {"key": keys, "doc_id": doc_ids[rows], "size": sizes[rows]}
+    return {"key": keys, "doc_id": doc_ids[rows], "size": np.pad(sizes, (len(distinct), 0))}
 
 
 def _ordered_sets(threshold: Fraction, records: Block) -> Iterator[Block]:
@@ -66,8 +66,8 @@ def _ordered_sets(threshold: Fraction, records: Block) -> Iterator[Block]:
     """
     records = sort_by(records, "doc_id")
     firsts, is_shingle = run_starts(records["doc_id"]), records["key"] != NOTE
-    frequency_class = np.minimum(4 * np.log2(records["count"]), 127).astype(np.int64) * is_shingle
-    sizes, shared = records["size"][firsts].astype(np.int64), np.add.reduceat(is_shingle, firsts)
+    frequency_class = np.minimum(4 * np.log2(records["count"].clip(1)), 127).astype(np.int64) * is_shingle
+    sizes, shared = records["size"][~is_shingle].astype(np.int64), np.add.reduceat(is_shingle, firsts)
     may_link = shared * threshold.denominator >= sizes * threshold.numerator
     wanted = is_shingle & np.repeat(may_link, np.diff(firsts, append=len(is_shingle)))
     tokens = frequency_class[wanted] << HASH_BITS | records["key"][wanted] & (2**HASH_BITS - 1)
@@ -146,11 +146,15 @@ class _Join:
         top, bottom = self.threshold.as_integer_ratio()
         least_overlap = F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
         prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 1).cast("int"))
-        self.postings = (
+        postings = (
             firsts.select("doc_id", "size", "typicality", F.size("tokens").alias("shared"), F.posexplode(prefix))
             .withColumns({"token": F.col("col"), "rest": F.col("shared") - F.col("pos"), "group": F.col("doc_id")})
             .drop("shared", "pos", "col")
         )
+        # A prefix allows for the smallest partner there could be. The smallest that has the token needs less of it.
+        smallest = postings.groupBy("token").agg(F.min("size").alias("other_size"), F.count("*").alias("holders"))
+        useful = lookup_join(postings, smallest.where("holders > 1"), ["token"], "doc_id")
+        self.postings = scratch.table(useful.where(self._suffices(F.col("rest"))).select(postings.columns))
 
     def _suffices(self, overlap: Column) -> Column:
         """Whether two sets of ``size`` and ``other_size`` with this overlap reach the threshold."""
@@ -215,7 +219,8 @@ def _regroup(postings: DataFrame, labels: DataFrame, scratch: Scratch) -> tuple[
     members = postings.groupBy("token", "group").count()
     contested = members.groupBy("token").agg(pairs.alias("pairs"), F.count("*").alias("groups"))
     contested = scratch.table(contested.where("groups > 1"))
-    return postings.join(contested, "token", "left_semi"), contested.agg(F.sum("pairs")).first()[0] or 0
+    kept = join_counted(postings, contested.select("token"), ["token"])
+    return scratch.table(kept), contested.agg(F.sum("pairs")).first()[0] or 0
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5, fragments: int = 16) -> DataFrame:
@@ -246,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
                 break
             pairs_before = pairs
         if pairs:
-            labels = connect(labels, join.pairs_between_groups(scratch.table(postings)))
+            labels = connect(labels, join.pairs_between_groups(postings))
         grouped = join.sizes.join(labels, "doc_id", "left")
         return materialize(grouped.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
@@ -260,7 +265,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.75, width: int = 5, frag
     """
     with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
         join = _Join(docs, threshold, width, fragments, scratch)
-        links = join.links(scratch.table(join.pairs_between_groups(scratch.table(join.postings))))
+        links = join.links(scratch.table(join.pairs_between_groups(join.postings)))
         ends = ("doc_id", "other_doc_id")
         links = links.withColumns({"doc_id": F.greatest(*ends), "other_doc_id": F.least(*ends)})
         return materialize(links.unionByName(join.copies.withColumn("jaccard", F.lit(1.0))))
