@@ -33,7 +33,7 @@ from shoalkit.llm.exchange import (
     sum_over_tasks,
 )
 from shoalkit.llm.tables import id_and_text
-from shoalkit.llm.texts import Texts, bucket_of, document_chunks, offsets_of
+from shoalkit.llm.texts import Texts, bucket_of, document_chunks, offsets_of, slices
 from shoalkit.operators.joins import union_all
 from shoalkit.runtime import Scratch, materialize, task_count
 
@@ -45,14 +45,16 @@ TASK_REQUESTS = 1 << 22
 # What is taken off a count of 0, 1, 2 and more if there is too little text to estimate it.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Log probabilities are summed as whole multiples of this, so that the order of the sum does not matter.
-LOG_UNIT = 2.0**-30
+LOG_UNIT = 2.0**-24
 
-_BLOCK_RECORDS = 1 << 19
+_BLOCK_RECORDS = 1 << 18
 _STORED_ROW_RECORDS = 1 << 15
 # A gram with its count, or with the document that asks for it. Rows also have a ``kind``.
 _GRAMS = Layout(gram=np.int64, value=np.int64)
 _ROWS = f"{_GRAMS.schema}, kind int"
 _BIGRAM, _TRIGRAM, _REQUEST = 0, 1, 2
+# A document's number of trigrams in some shards, and their summed log probability.
+_SUMS = Layout(doc_id=np.int64, events=np.int32, log_units=np.int64)
 
 
 def word_classes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -94,8 +96,7 @@ def _rows(records: Block, shards: np.ndarray, kind: int) -> Block:
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The records of some rows, a bounded number at a time."""
-    for records in (_GRAMS.unpack([batch]) for batch in batches):
-        yield from (take(records, part) for part in chunks(len(records["gram"]), _BLOCK_RECORDS))
+    return (_GRAMS.unpack([batch[rows]]) for batch in batches for rows in slices(batch["gram"], 8 * _BLOCK_RECORDS))
 
 
 def _add_up(blocks: Iterable[Block]) -> Block:
@@ -168,7 +169,7 @@ class KneserNeyModel:
     unigrams: Broadcast
     sharding: Broadcast
 
-    def perplexities(self, docs: DataFrame, passes: int = 5) -> DataFrame:
+    def perplexities(self, docs: DataFrame, passes: int = 6) -> DataFrame:
         """``doc_id``, ``n_words`` and the ``perplexity`` of each whole text, its end mark included.
 
         The shards are joined in several ``passes``. Each reads the corpus again, but needs only its share of the
@@ -194,7 +195,7 @@ class KneserNeyModel:
         shared, unigrams, discounts = self.sharding, self.unigrams, self.discounts
         per_task = min(TASK_REQUESTS, loads.sum() // task_count(docs.sparkSession, loads.sum()) + 1)
         copies = -(-loads // per_task)
-        first_task = offsets_of(copies)
+        first_task, gatherers = offsets_of(copies), max(math.ceil(loads.sum() / per_task), 1)
 
         def ask(batches: Batches) -> Iterator[Block]:
             for requests in _all_trigrams(batches):
@@ -218,7 +219,13 @@ class KneserNeyModel:
                     units[order] = np.rint(np.log(chances) / LOG_UNIT)
                     firsts = run_starts(requests["value"])
                     sums = {"events": np.diff(firsts, append=len(units)), "log_units": np.add.reduceat(units, firsts)}
-                    yield sums | {"doc_id": requests["value"][firsts]}
+                    doc_ids = requests["value"][firsts]
+                    yield _SUMS.pack(sums | {"doc_id": doc_ids}, bucket_of(doc_ids, gatherers))
+
+        def gather(_: int, batches: Batches) -> Iterator[Block]:
+            sums = sort_by(_SUMS.unpack(batches), "doc_id")
+            firsts = run_starts(sums["doc_id"])
+            yield take(sums, firsts) | {name: np.add.reduceat(sums[name], firsts) for name in ("events", "log_units")}
 
         # One row for each task of this pass.
         tasks = docs.sparkSession.createDataFrame(
@@ -226,8 +233,8 @@ class KneserNeyModel:
         )
         held = self.counts.withColumnRenamed("shard", "stored").join(F.broadcast(tasks), "stored").drop("stored")
         rows = map_batches(docs, ask, _ROWS).unionByName(held)
-        sums = map_shards(rows, max(int(first_task[-1]), 1), answer, "doc_id bigint, events bigint, log_units bigint", ["kind"])
-        return sums.groupBy("doc_id").agg(F.sum("events").alias("events"), F.sum("log_units").alias("log_units"))
+        sums = map_shards(rows, max(int(first_task[-1]), 1), answer, _SUMS.schema, order=["kind"])
+        return map_shards(sums, gatherers, gather, "doc_id bigint, events bigint, log_units bigint")
 
 
 def _plan_shards(trusted: DataFrame) -> tuple[int, np.ndarray]:

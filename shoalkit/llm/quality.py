@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.llm.kneser_ney import fit_kneser_ney
 from shoalkit.llm.tables import join_counted, one_row_per_id
 from shoalkit.runtime import Scratch, materialize
 
-# A threshold is rounded up to a power of e ** (1 / this), so that counts of all documents fit one window.
+# A threshold is rounded up to a power of e ** (1 / this), so that an exact quantile needs few distinct values.
 STEPS_PER_NAT = 1000
 
 
@@ -19,10 +19,8 @@ def threshold_by_language(scored: DataFrame, quantile: float) -> DataFrame:
     Documents without a language are a group of their own. Equal perplexities share one fate.
     """
     keyed = scored.withColumns({"group": F.array("lang"), "step": F.ceil(F.log("perplexity") * STEPS_PER_NAT)})
-    language = Window.partitionBy("group")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    reached = keyed.groupBy("group", "step").count().withColumn("share", share).where(F.col("share") >= quantile)
-    limits = materialize(reached.groupBy("group").agg(F.min("step").alias("limit")))
+    limit = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)")
+    limits = materialize(keyed.groupBy("group").agg(limit.alias("limit")))
     return join_counted(keyed, limits, ["group"]).select(
         *scored.columns,
         F.exp(F.col("limit") / STEPS_PER_NAT).alias("threshold"),
