@@ -35,7 +35,7 @@ from shoalkit.llm.exchange import (
 from shoalkit.llm.tables import id_and_text
 from shoalkit.llm.texts import Texts, bucket_of, document_chunks, offsets_of, slices
 from shoalkit.operators.joins import union_all
-from shoalkit.runtime import Scratch, materialize, task_count
+from shoalkit.runtime import Scratch, materialize, small_table, task_count
 
 WORD_BITS = 20
 CLASSES = 1 << WORD_BITS
@@ -228,9 +228,8 @@ class KneserNeyModel:
             yield take(sums, firsts) | {name: np.add.reduceat(sums[name], firsts) for name in ("events", "log_units")}
 
         # One row for each task of this pass.
-        tasks = docs.sparkSession.createDataFrame(
-            pa.table({"stored": np.repeat(np.arange(len(copies)), copies), "shard": np.arange(first_task[-1], dtype=np.int32)})
-        )
+        stored = np.repeat(np.arange(len(copies)), copies)
+        tasks = small_table(docs.sparkSession, enumerate(stored), "shard int, stored int")
         held = self.counts.withColumnRenamed("shard", "stored").join(F.broadcast(tasks), "stored").drop("stored")
         rows = map_batches(docs, ask, _ROWS).unionByName(held)
         sums = map_shards(rows, max(int(first_task[-1]), 1), answer, _SUMS.schema, order=["kind"])
@@ -294,7 +293,8 @@ def fit_kneser_ney(trusted: DataFrame, scratch: Scratch) -> KneserNeyModel:
             for batch in rows:
                 own = _GRAMS.unpack([batch])
                 if kind == _BIGRAM:
-                    stored = np.repeat(batch["shard"].to_numpy(), Texts.of(batch["gram"]).lengths // own["gram"].itemsize)
+                    sizes = Texts.of(batch["gram"]).lengths // own["gram"].itemsize
+                    stored = np.repeat(batch["shard"].to_numpy(), sizes)
                     own = take(own, _Sharding(*shared.value).of_part(own["gram"] >> WORD_BITS, 0) == stored)
                     np.add.at(continuations, _last(own["gram"]), 1)
                 seen[kind] += _counts_of_counts(own["value"])
