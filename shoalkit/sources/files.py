@@ -14,6 +14,10 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme, so that other libraries find the same file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
