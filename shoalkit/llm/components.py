@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from shoalkit.functions.blocks import Block, map_blocks, take
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch
 
-BLOCK_LINKS = 1 << 19
+TASK_LINKS = 1 << 18
 
 
 def _stars(links: Block) -> Iterator[Block]:
@@ -38,9 +39,12 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     links = links.toDF("doc_id", "component_id")
     while True:
-        nearby = links.hint("rebalance", "component_id")
-        links = scratch.table(map_blocks(nearby, _stars, "doc_id bigint, component_id bigint", BLOCK_LINKS))
-        if _form_stars(links):
+        links = scratch.table(links)
+        tasks = max(1, math.ceil(links.count() / TASK_LINKS))
+        # Ranges keep the links to one document together, but split them if they are too many for a task.
+        nearby = links.repartitionByRange(tasks, "component_id", "doc_id") if tasks > 1 else links.coalesce(1)
+        links = scratch.table(map_blocks(nearby, _stars, "doc_id bigint, component_id bigint", 2 * TASK_LINKS))
+        if tasks == 1 or _form_stars(links):
             return links
         parents = links.groupBy("doc_id").agg(F.min("component_id").alias("parent"))
         above = parents.toDF("parent", "grandparent")

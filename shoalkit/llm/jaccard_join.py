@@ -25,7 +25,7 @@ from shoalkit.functions.blocks import Block, sort_by
 from shoalkit.llm.components import components
 from shoalkit.llm.exchange import Batches, Layout, map_batches, releasing_shuffles, sum_over_tasks
 from shoalkit.llm.shared_keys import NOTE, map_shared_keys
-from shoalkit.llm.tables import id_and_text, join_counted
+from shoalkit.llm.tables import id_and_text, join_counted, without_ids
 from shoalkit.llm.texts import Texts, offsets_of
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, materialize
@@ -37,6 +37,8 @@ HASH_BITS = 56
 PIVOT_BITS = 16
 # Groups are merged around leaders until the pairs between them are at most this many for each prefix entry.
 PAIRS_PER_POSTING = 2
+# The segments of a document with many partners are repeated, once for so many of them.
+PARTNERS_PER_SALT = 16
 
 _SENT = Layout(key=np.int64, doc_id=np.int64, size=np.uint32)
 _RETURNED = Layout(key=np.int64, doc_id=np.int64, size=np.uint32, count=np.uint32)
@@ -109,6 +111,14 @@ def _other(df: DataFrame, *shared: str) -> DataFrame:
     return df.toDF(*(name if name in shared else f"other_{name}" for name in df.columns))
 
 
+def _copies(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link each document to the first with the very same set. A set with a shingle of its own equals no other."""
+    whole = sets.where(F.size("tokens") == F.col("size"))
+    digests = scratch.table(whole.select("doc_id", F.unhex(F.sha2(F.to_json("tokens"), 256)).alias("digest")))
+    originals = scratch.table(digests.groupBy("digest").agg(F.min("doc_id").alias("other_doc_id")))
+    return join_counted(digests, originals, ["digest"]).where("doc_id != other_doc_id").drop("digest")
+
+
 class _Join:
     """The stored tables of one join, and its steps.
 
@@ -120,7 +130,7 @@ class _Join:
     def __init__(self, docs: DataFrame, threshold: float, width: int, fragments: int, scratch: Scratch):
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
-        self.threshold = Fraction(threshold).limit_denominator(10_000)
+        self.threshold, self.scratch = Fraction(threshold).limit_denominator(10_000), scratch
         sets = scratch.table(
             map_shared_keys(
                 id_and_text(docs),
@@ -134,13 +144,8 @@ class _Join:
         )
         self.sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
         sets = sets.where(F.size("tokens") > 0)
-        # A set with a shingle of its own equals no other, whatever its shared tokens are.
-        sets = sets.withColumn("own", F.when(F.size("tokens") < F.col("size"), F.array("doc_id")).otherwise(F.array()))
-        of_first = (F.min(name).alias(name) for name in ("doc_id", "size", "typicality"))
-        firsts = scratch.table(sets.groupBy("own", "tokens").agg(*of_first))
-        whole, originals = (df.where(F.size("own") == 0).select("doc_id", "tokens") for df in (sets, firsts))
-        copies = lookup_join(whole, _other(originals, "tokens"), ["tokens"], "doc_id").drop("tokens")
-        self.copies = scratch.table(copies.where("doc_id != other_doc_id"))
+        self.copies = scratch.table(_copies(sets, scratch))
+        firsts = scratch.table(without_ids(sets, self.copies))
         self.segments = scratch.table(_cut_into_segments(firsts.select("doc_id", "size", "tokens"), fragments))
 
         top, bottom = self.threshold.as_integer_ratio()
@@ -192,13 +197,12 @@ class _Join:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The stored ``pairs`` that reach the threshold, with their ``jaccard`` similarity."""
-        # A leader's segments are repeated once for each salt that its partners draw, which is bounded.
-        salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partners = pairs.groupBy("other_doc_id").agg(F.least(F.ceil(F.count("*") / 16), F.lit(salts)).alias("salts"))
-        salted = lookup_join(pairs, partners, ["other_doc_id"], "doc_id")
+        salts = F.ceil(F.count("*") / PARTNERS_PER_SALT).alias("salts")
+        leaders = self.scratch.table(pairs.groupBy("other_doc_id").agg(salts))
         salt = F.pmod(F.xxhash64("doc_id"), "salts").alias("salt")
-        own = salted.select(*pairs.columns, salt).join(self.segments, "doc_id")
-        others = _other(self.segments, "fragment").join(partners, "other_doc_id")
+        salted = join_counted(pairs, leaders, ["other_doc_id"]).select("doc_id", "other_doc_id", salt)
+        own = join_counted(self.segments, salted, ["doc_id"], rows=pairs.count())
+        others = _other(join_counted(self.segments, leaders.toDF("doc_id", "salts"), ["doc_id"]), "fragment", "salts")
         others = others.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         partial_overlap = F.size(F.array_intersect("tokens", "other_tokens"))
         overlaps = (
@@ -213,8 +217,8 @@ class _Join:
 
 def _regroup(postings: DataFrame, labels: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
     """The postings under new groups, less the tokens that one group has alone; and the pairs between groups."""
-    postings = postings.join(labels, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
-    postings = scratch.table(postings.drop("component_id"))
+    postings = join_counted(postings, labels, ["doc_id"], "left")
+    postings = scratch.table(postings.withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
     pairs = (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)) / 2
     members = postings.groupBy("token", "group").count()
     contested = members.groupBy("token").agg(pairs.alias("pairs"), F.count("*").alias("groups"))
@@ -252,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
             pairs_before = pairs
         if pairs:
             labels = connect(labels, join.pairs_between_groups(postings))
-        grouped = join.sizes.join(labels, "doc_id", "left")
+        grouped = join_counted(join.sizes, labels, ["doc_id"], "left")
         return materialize(grouped.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 

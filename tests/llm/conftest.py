@@ -11,7 +11,7 @@ def low_limits(monkeypatch):
         (shared_keys, "SHARD_RECORDS", 2000),
         (shared_keys, "HOT_RECORDS", 8),
         (shared_keys, "SCOUTING_RATE", 2),
-        (components, "BLOCK_LINKS", 1),
+        (components, "TASK_LINKS", 16),
         (suffix_dedup, "CROWDED_BYTES", 1500),
         (kneser_ney, "SHARD_TRIGRAMS", 700),
         (kneser_ney, "TASK_REQUESTS", 3000),
