@@ -28,7 +28,7 @@ from shoalkit.llm.shared_keys import NOTE, map_shared_keys
 from shoalkit.llm.tables import id_and_text, join_counted, without_ids
 from shoalkit.llm.texts import Texts, offsets_of
 from shoalkit.operators.joins import lookup_join
-from shoalkit.runtime import Scratch, materialize
+from shoalkit.runtime import Scratch, materialize, shuffle_partitions
 
 SHINGLES_PER_BYTE = 1 / 6
 # A token is a shingle's place in the global order: its frequency class, followed by this many bits of its hash.
@@ -197,7 +197,8 @@ class _Join:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The stored ``pairs`` that reach the threshold, with their ``jaccard`` similarity."""
-        salts = F.ceil(F.count("*") / PARTNERS_PER_SALT).alias("salts")
+        most_salts = F.lit(shuffle_partitions(pairs.sparkSession))
+        salts = F.least(F.ceil(F.count("*") / PARTNERS_PER_SALT), most_salts).alias("salts")
         leaders = self.scratch.table(pairs.groupBy("other_doc_id").agg(salts))
         salt = F.pmod(F.xxhash64("doc_id"), "salts").alias("salt")
         salted = join_counted(pairs, leaders, ["other_doc_id"]).select("doc_id", "other_doc_id", salt)
