@@ -8,7 +8,7 @@ A *window* is a string of the shortest length that counts. Shards are made so th
    in the earliest document goes, since the others repeat it from end to end.
 3. Each shard is suffix-sorted. Equal windows are then neighbours, and all but the earliest document's are marked.
 
-Hashes only decide where a piece goes. Whether windows are equal is decided by their bytes.
+Anchors only decide where a piece goes. Whether windows are equal is decided by their bytes.
 """
 
 from __future__ import annotations
@@ -189,9 +189,11 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, disk: Disk | N
         anchors, join_runs = functools.partial(_anchors, length), functools.partial(_pieces, length)
         schema = "doc_id bigint, start bigint, end bigint, owner bigint"
         wanted = scratch.table(map_shared_keys(docs, anchors, 5 / length, _SENT, _RETURNED, join_runs, schema))
-        cut = bytes_between(F.col("start"), F.col("end"))
-        pieces = scratch.table(join_counted(as_bytes(docs), wanted, ["doc_id"]).withColumn("bytes", cut))
-        distinct = pieces.groupBy("bytes").agg(F.min("owner").alias("owner"), F.min("doc_id").alias("doc_id"))
+        # The pieces grow with the corpus, so they are never worth a broadcast.
+        pieces = as_bytes(docs).join(wanted.hint("merge"), "doc_id")
+        pieces = pieces.withColumn("bytes", bytes_between(F.col("start"), F.col("end")))
+        pieces = scratch.table(pieces.withColumn("digest", F.unhex(F.sha2("bytes", 256))))
+        distinct = pieces.groupBy("digest", "bytes").agg(F.min("owner").alias("owner"), F.min("doc_id").alias("doc_id"))
         distinct = scratch.table(distinct.withColumn("piece_no", F.monotonically_increasing_id()))
 
         repeats = map_shards(
@@ -201,8 +203,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, disk: Disk | N
             order=["doc_id"],
         )
         repeats = scratch.table(repeats)
-        earliest = distinct.select("bytes", "piece_no", F.col("doc_id").alias("earliest"))
-        placed = scratch.table(lookup_join(pieces, earliest.hint("merge"), ["bytes"], "doc_id").drop("bytes"))
+        earliest = distinct.select("digest", "piece_no", F.col("doc_id").alias("earliest"))
+        placed = scratch.table(lookup_join(pieces, earliest, ["digest"], "doc_id").drop("bytes", "digest"))
         in_part = placed.where("doc_id = earliest").join(repeats, "piece_no")
         in_part = in_part.select("doc_id", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
         return remove_spans(docs, placed.where("doc_id > earliest").select("doc_id", "start", "end").union(in_part))
