@@ -16,7 +16,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from shoalkit.llm.tables import id_and_text, join_counted
 from shoalkit.llm.texts import ODD, Texts, bucket_of, eights, mix, slices, sliding
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, shared_folder, task_count
+from shoalkit.sources.files import SharedPath
 
 SHARD_BYTES = 4 << 20
 # An owner with more distinct bytes than this has its windows dealt out to all shards, one by one.
@@ -140,14 +141,16 @@ class _Shard:
             edges = np.flatnonzero(np.diff(repeated[block], prepend=False, append=False)) + block.start
             pieces = self.pieces[np.searchsorted(positions, edges[::2], "right") - 1]
             shift = pieces["skipped"] - pieces["position"]
-            yield {"piece_no": pieces["piece_no"].copy(), "low": edges[::2] + shift, "high": edges[1::2] + shift + self.length - 1}
+            low, high = edges[::2] + shift, edges[1::2] + shift + self.length - 1
+            yield {"piece_no": pieces["piece_no"].copy(), "low": low, "high": high}
 
 
 def _deal_out(distinct: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """Give every distinct piece a ``shard``, or cut it into windows if its owner is crowded; also the shard count."""
     loads = scratch.table(distinct.groupBy("owner").agg(F.sum(F.length("bytes")).alias("load")))
     is_crowded = F.col("load") > CROWDED_BYTES
-    total, crowded = loads.agg(F.sum(F.col("load") * F.when(is_crowded, length).otherwise(1)), F.count_if(is_crowded)).first()
+    to_sort = F.col("load") * F.when(is_crowded, length).otherwise(1)
+    total, crowded = loads.agg(F.sum(to_sort), F.count_if(is_crowded)).first()
     shards = max(task_count(distinct.sparkSession, (total or 0) // length), math.ceil((total or 0) / SHARD_BYTES))
     pieces = distinct.withColumns({"skipped": F.lit(0), "route": F.xxhash64("owner")})
     if crowded:
@@ -164,8 +167,8 @@ def _deal_out(distinct: DataFrame, length: int, scratch: Scratch) -> tuple[DataF
 
 
 def _mounted_shared_folder(spark: SparkSession) -> str | None:
-    folder = urlparse(shared_folder(spark))
-    return folder.path if folder.scheme in ("", "file") else None
+    folder = urlparse(SharedPath(spark, shared_folder(spark)).uri())
+    return unquote(folder.path) if folder.scheme == "file" else None
 
 
 def remove_repeated_substrings(docs: DataFrame, length: int = 50, disk: Disk | None = None) -> DataFrame:
