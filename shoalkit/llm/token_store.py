@@ -23,6 +23,7 @@ import itertools
 import json
 import math
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
@@ -37,8 +38,8 @@ from shoalkit.functions.arrays import run_starts
 from shoalkit.functions.blocks import Block, take, to_block
 from shoalkit.llm import perfect_hash
 from shoalkit.llm.exchange import Batches, map_batches, map_shards
-from shoalkit.llm.tables import id_and_text, join_counted
-from shoalkit.llm.texts import Texts, bucket_of, offsets_of
+from shoalkit.llm.tables import id_and_text, id_fold, join_counted
+from shoalkit.llm.texts import Texts, offsets_of
 from shoalkit.llm.tokens import SharedTokenizer
 from shoalkit.runtime import task_count
 from shoalkit.sources.files import SharedPath
@@ -128,13 +129,14 @@ def _read_keys(shards: DataFrame, files: _Files) -> DataFrame:
     return map_batches(spread, read, "doc_id bigint, payload int, offset bigint, n_tokens bigint")
 
 
-def _with_index_part(keys: DataFrame, parts: int) -> DataFrame:
-    """Add ``shard``, the part of the index that is responsible for each ``doc_id``."""
+def _index_part(doc_id: int, parts: int) -> int:
+    """The part of the index that is responsible for a key."""
+    return zlib.crc32(str(doc_id).encode()) % parts
 
-    def part_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(bucket_of(doc_ids.to_numpy(), parts).astype(np.int32))
 
-    return keys.withColumn("shard", F.arrow_udf(part_of, "int").asNondeterministic()("doc_id"))
+def _with_index_part(keys: DataFrame, parts: int) -> DataFrame:
+    """Add the ``_index_part`` of each ``doc_id`` as ``shard``."""
+    return keys.withColumn("shard", id_fold(parts).cast("int"))
 
 
 def _write_index(keys: DataFrame, parts: int, files: _Files) -> DataFrame:
@@ -196,12 +198,11 @@ class TokenStore:
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document by three reads (its pilot, its slot, its payload); None if it is not stored."""
-        key = np.array([doc_id], np.int64)
         parts, shards = self._file_lists
-        part = parts.get(bucket_of(key, self._part_count)[0])
+        part = parts.get(_index_part(doc_id, self._part_count))
         if part is None:
             return None
-        mark, size = perfect_hash.fingerprints(key), part["keys"]
+        mark, size = perfect_hash.fingerprints(np.array([doc_id], np.int64)), part["keys"]
         with self._files.open(part["file"]) as file:
             pilot = _read(file, perfect_hash.PILOT, perfect_hash.buckets(mark, size)[0], 1)
             (slot,) = _read(file, SLOT, perfect_hash.slots(mark, pilot, size)[0], 1, _pilot_bytes(size))

@@ -76,11 +76,13 @@ class Encoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = _cut_words(texts)
         known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words.to_arrow()]))
+        # Unlike Arrow's own pool, the system's takes the outgrown hash tables back at once.
+        pool = pa.system_memory_pool()
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words.to_arrow()], pool), memory_pool=pool)
         table = pa.concat_arrays([self._ids, self._ask_library(coded.dictionary[known:])])
         remembered = np.searchsorted(Texts.of(coded.dictionary).offsets, MEMORY_BYTES, "right") - 1
         self._words, self._ids = coded.dictionary[:remembered], table[:remembered]
-        ids = table.take(coded.indices[known:])
+        ids = pc.take(table, coded.indices[known:], memory_pool=pool)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(words.offsets, texts.offsets)]
 
     def _ask_library(self, pieces: pa.Array) -> pa.LargeListArray:
@@ -110,4 +112,5 @@ class SharedTokenizer:
             state["encoder"] = Encoder(state["definition"])
         for doc_ids, texts in document_chunks(batches, CHUNK_BYTES):
             ids, offsets = state["encoder"].encode(texts)
+            pa.default_memory_pool().release_unused()
             yield doc_ids, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
