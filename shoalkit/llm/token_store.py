@@ -161,7 +161,7 @@ def _write_index(keys: DataFrame, parts: int, files: _Files) -> DataFrame:
 def write_token_store(
     docs: DataFrame, folder: str, end_id: int, tokenizer_file: str | None = None, shard_tokens: int = SHARD_TOKENS
 ) -> TokenStore:
-    """Tokenise the documents, end each with ``end_id``, and write them to ``folder``, a new absolute path or URI.
+    """Tokenise the documents, end each with ``end_id``, and write them to a new ``folder``.
 
     A null or empty text is its end id alone, and a document is never split between shards however long it is. Rows
     without an id are ignored, rows that share one count once, other columns are not read, and an empty table gives
@@ -171,7 +171,7 @@ def write_token_store(
         raise ValueError("a shard holds from 1 to 2**32 - 1 tokens")
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, end_id, tokenizer_file)
-    files = _Files(folder, "<u2" if tokenizer.largest_id < 2**16 else "<u4")
+    files = _Files(SharedPath(spark, folder).uri(), "<u2" if tokenizer.largest_id < 2**16 else "<u4")
     _write_payload(id_and_text(docs), tokenizer, files, shard_tokens).write.parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
     documents = shards.agg(F.sum("documents")).first()[0] or 0
@@ -187,7 +187,7 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         settings = json.loads(SharedPath(spark, f"{folder}/store.json").read_text())
-        self._files = _Files(folder, settings["id_type"])
+        self._files = _Files(SharedPath(spark, folder).uri(), settings["id_type"])
         self._part_count = settings["index_parts"]
         self.shards = spark.read.parquet(f"{folder}/shards")
         self.parts = spark.read.parquet(f"{folder}/parts")
@@ -229,7 +229,8 @@ class TokenStore:
                 doc_ids = batch["doc_id"].to_numpy()
                 marks = perfect_hash.fingerprints(doc_ids)
                 found = table[perfect_hash.slots(marks, pilots[perfect_hash.buckets(marks, size)], size)]
-                yield take({"doc_id": doc_ids} | {name: found[name] for name in SLOT.names}, found["fingerprint"] == marks)
+                entries = {name: found[name] for name in SLOT.names}
+                yield take(entries | {"doc_id": doc_ids}, found["fingerprint"] == marks)
 
         wanted = _with_index_part(keys.select(F.col("doc_id").cast("bigint")).dropna(), self._part_count)
         wanted = join_counted(wanted, self.parts, ["shard"], rows=self._part_count)
