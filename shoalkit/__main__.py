@@ -20,10 +20,10 @@ SESSION_SETTINGS = {
 }
 
 
-def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+def _parser(program: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
-        prog="shoalkit",
+        prog=program,
         description="Run one job and show the first rows of its result.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -36,10 +36,9 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run_command(program: str, jobs: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name; with an output folder, its result is written there too."""
-    jobs = all_jobs()
-    parser = _parser(jobs)
+    parser = _parser(program, jobs)
     options = parser.parse_args(arguments)
     job = jobs[options.job]
     accepted = inspect.signature(job).parameters
@@ -58,5 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show()
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    run_command("shoalkit", all_jobs(), arguments)
+
+
 if __name__ == "__main__":
     main()
