@@ -37,7 +37,7 @@ def lookup_join(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has one row per key; ``how`` is ``inner`` or ``left``.
+    """Join ``facts`` to every row of ``lookup`` with their key, usually one; ``how`` is ``inner`` or ``left``.
 
     A caller who has counted a lookup of short rows passes ``lookup_rows``, and a small one is broadcast.
     Otherwise one scan finds the frequent keys. Their facts are salted by the ``spread_by`` column, in
