@@ -183,15 +183,16 @@ class _Join:
         """Every pair of documents in different groups that could link.
 
         The smaller document of a pair first meets whole groups, so the members of one group never meet each other.
+        Both joins are salted: the members of a huge group all have the same tokens.
         """
         top, bottom = self.threshold.as_integer_ratio()
         smaller = postings.where(F.col("rest").cast("bigint") * (top + bottom) >= F.col("size") * 2 * top)
         groups = postings.groupBy("token", "group").agg(
             F.min("size").alias("size"), F.max("size").alias("largest"), F.max("rest").alias("rest")
         )
-        meetings = smaller.join(_other(groups, "token"), "token").where(self._may_link()).where("size <= other_largest")
-        members = _other(postings, "token")
-        pairs = meetings.select(*postings.columns, "other_group").join(members, ["token", "other_group"])
+        meetings = lookup_join(smaller, _other(groups, "token"), ["token"], "doc_id").where(self._may_link())
+        meetings = meetings.where("size <= other_largest").select(*postings.columns, "other_group")
+        pairs = lookup_join(_other(postings, "token"), meetings, ["token", "other_group"], "other_doc_id")
         in_order = F.array("size", "doc_id") < F.array("other_size", "other_doc_id")
         return pairs.where(self._may_link() & in_order).select("doc_id", "other_doc_id").distinct()
 

@@ -59,6 +59,15 @@ def test_a_large_group_of_variants_costs_about_one_comparison_each(spark, monkey
     assert sum(compared) <= len(texts)
 
 
+def test_no_link_is_lost_or_repeated_when_every_document_has_the_same_hot_tokens(spark):
+    prose = Prose()
+    base = prose.words(34)
+    texts = [f"{base} {prose.words(1 + no % 9)}" for no in range(90)]
+    expected = sorted((*pair, similarity) for pair, similarity in links(dict(enumerate(texts))).items())
+    assert len(set(texts)) == 90 < len(expected) < 90 * 89 / 2
+    assert sorted(similar_pairs(table(spark, texts)).collect()) == expected
+
+
 def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark, low_limits):
     chain = np.random.default_rng(0).permutation(24).tolist()
     pairs = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 130))]
