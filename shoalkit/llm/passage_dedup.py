@@ -9,9 +9,12 @@
 4. Candidates are cut from both texts and verified by the Jaccard similarity of their shingles.
 5. A representative may have only a scrap of a passage that two later documents share in full. So a subsequence
    whose min-hashes all collide, but which its representative lacks, is also matched with all others of its kind.
+6. An edited repeat can hide behind scraps too. The stretches in which enough min-hashes collide are cut into
+   excerpts, grouped by the earliest stretch that has their shingles, so any two with a common shingle meet. One that
+   is not yet removed, and has enough earlier shingles to hold a passage, is matched with its whole group.
 
-A word-for-word repeat is thus found whoever represents its min-hashes. An edited one is subject to the chances of
-MinHash: the longer and the more alike it is, the less likely it is to be missed.
+A repeat is thus found whoever represents its min-hashes. An edited one is subject to the chances of MinHash: the
+longer and the more alike it is, the less likely it is to be missed.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.arrays import ranges
+from shoalkit.functions.arrays import positions, ranges
 from shoalkit.functions.blocks import Block, concat, take, to_block
 from shoalkit.llm.compact_windows import compact_windows
 from shoalkit.llm.exchange import Batches, Layout, map_batches, releasing_shuffles
@@ -33,9 +36,14 @@ from shoalkit.llm.spans import as_bytes, bytes_between, remove_spans
 from shoalkit.llm.tables import id_and_text, join_counted
 from shoalkit.llm.texts import Texts, mix, offsets_of, slices
 from shoalkit.operators.joins import lookup_join
-from shoalkit.runtime import Scratch, materialize
+from shoalkit.runtime import Scratch, materialize, shuffle_partitions
 
 BYTES_PER_WORD = 6
+# A large group's excerpts are dealt into parts, and its pending ones into lanes, of about this size.
+# Every lane meets every part.
+PART_BYTES = 1 << 20
+# An excerpt is compared with as many sources at a time as fill a matrix of this size.
+MATRIX_CELLS = 1 << 15
 
 # Subsequences that have their min-hash at the token ``centre`` start from ``back`` tokens before it, at ``starts``
 # positions. The bytes from ``left`` to ``right`` hold every subsequence that includes the centre.
@@ -49,6 +57,13 @@ _PAIRS = ", ".join(f"{name} bigint" for name in _OWN + _SOURCE)
 # All min-hashes collide only for subsequences that start in this range of a candidate's shingles.
 _CANDIDATES = f"{_PAIRS}, full_from bigint, full_to bigint"
 
+_SHINGLE = Layout(key=np.int64, doc_id=np.int64, at=np.int32)
+_SHARED_SHINGLE = Layout(doc_id=np.int64, at=np.int32, first_doc_id=np.int64)
+# A stretch has shingles of a group from ``first`` to ``last``. Only those in the ``dense`` range can be in a passage.
+_RUNS = "stretch bigint, group bigint, first int, last int, dense_from int, dense_to int"
+# ``pending`` has a byte for each shingle, set if it still needs a source. It is null if none does.
+_EXCERPTS = "stretch bigint, group bigint, doc_id bigint, start bigint, end bigint, pending binary"
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -73,6 +88,11 @@ class PassageSearch:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.width + 1
 
+    @property
+    def margin(self) -> int:
+        """The number of shingles by which an excerpt extends beyond those of its group."""
+        return 2 * self.span
+
     def windows(self, doc_ids: np.ndarray, texts: Texts) -> Block:
         """The compact windows of the texts under every hash function."""
         words = texts.lower_ascii().words()
@@ -129,6 +149,21 @@ class PassageSearch:
             "source_end": np.maximum.reduceat(windows["first_right"], firsts),
         }
 
+    def stretches(self, windows: Block) -> Iterator[Block]:
+        """Where enough min-hashes collide with any other documents, as candidates that are their own source."""
+        windows, centres = in_text_order(windows, "centre")
+        begins = centres - windows["back"]
+        ends = begins + windows["starts"]
+        points = np.sort(begins)
+        depth = np.searchsorted(points, points, "right") - np.searchsorted(np.sort(ends), points, "right")
+        deep = points[depth >= self.collisions]
+        windows = take(windows, np.searchsorted(deep, begins) < np.searchsorted(deep, ends))
+        ids, left, right = windows["doc_id"], windows["left"], windows["right"]
+        if len(ids):
+            firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (left[1:] > right[:-1])))
+            own, zeros = [ids[firsts], left[firsts], np.maximum.reduceat(right, firsts)], np.zeros_like(firsts)
+            yield dict(zip(_OWN + _SOURCE, own + own)) | {"full_from": zeros, "full_to": zeros}
+
     def align(self, own: np.ndarray, source: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """The first and last shingle of each passage in ``own``, the same in ``source``, and their similarity.
 
@@ -174,22 +209,89 @@ class PassageSearch:
             spans = own.byte_range(rows, first, first + self.span - 1)
             yield take(take(pairs, rows) | spans | {"jaccard": np.zeros(len(rows)), "content": content}, lacking)
 
+    def shingles(self, ids: np.ndarray, texts: Texts) -> Block:
+        """Every shingle of the texts, with its position."""
+        shingles, offsets = texts.lower_ascii().words().shingles(self.width)
+        counts = np.diff(offsets)
+        return {"key": shingles.view(np.int64), "doc_id": np.repeat(ids, counts), "at": ranges(0 * counts, counts)}
+
+    def _is_dense(self, places: np.ndarray) -> np.ndarray:
+        """Which of the rising ``places`` lie between two that are far enough apart and well enough filled."""
+        ranks = np.arange(len(places))
+        # Gaps that nothing can bridge are shortened, so that the arithmetic stays precise.
+        places = offsets_of(np.minimum(np.diff(places), int(len(places) / self.threshold) + 1))[: len(places)]
+        deficit = self.threshold * places - ranks
+        lowest_ahead = np.minimum.accumulate(deficit[::-1])[::-1]
+        farthest = np.searchsorted(lowest_ahead, deficit + 1 - self.threshold + 1e-3, "right") - 1
+        return np.maximum.accumulate(np.where(places[farthest] - places + 1 >= self.span, farthest, -1)) >= ranks
+
+    def runs(self, shared: Block) -> Iterator[Block]:
+        """Merge a stretch's nearby shared shingles that have the same earliest stretch, which names their group."""
+        if not len(shared["at"]):
+            return
+        shared, places = in_text_order(shared, "at")
+        known, dense = shared["first_doc_id"] < shared["doc_id"], np.zeros(len(places), dtype=bool)
+        dense[known] = self._is_dense(places[known])
+        order = np.argsort(shared["first_doc_id"], kind="stable")
+        groups, at, dense = shared["first_doc_id"][order], shared["at"][order], dense[order]
+        firsts = np.flatnonzero(np.append(True, (np.diff(groups) != 0) | (np.diff(places[order]) > 2 * self.margin)))
+        yield {
+            "stretch": shared["doc_id"][order[firsts]],
+            "group": groups[firsts],
+            "first": at[firsts],
+            "last": np.maximum.reduceat(at, firsts),
+            "dense_from": np.minimum.reduceat(np.where(dense, at, at.max()), firsts),
+            "dense_to": np.maximum.reduceat(np.where(dense, at + 1, 0), firsts),
+        }
+
+    def excerpts(self, batches: Batches) -> Iterator[Block]:
+        """The excerpts around the ``runs`` of stretches that come with their ``text`` and ``removed`` byte ranges."""
+        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            stretches = to_block(pa.table(batch.select(["stretch", "doc_id", "start"])))
+            side, (rows, runs) = _Side(Texts.of(batch["text"]), stretches["start"], self), _flattened(batch["runs"])
+            kept = side.outside(*_flattened(batch["removed"]))
+            bases, sizes = side.offsets[rows], np.diff(side.offsets)[rows]
+            first, last = np.maximum(runs["first"] - self.margin, 0), np.minimum(runs["last"] + self.margin, sizes - 1)
+            low, high = bases + np.minimum(runs["dense_from"], runs["dense_to"]), bases + runs["dense_to"]
+            pending, kept_before = [None] * len(rows), offsets_of(kept)
+            for run in np.flatnonzero(kept_before[high] > kept_before[low]):
+                at = bases[run] + np.arange(first[run], last[run] + 1)
+                pending[run] = (kept[at] & (low[run] <= at) & (at < high[run])).tobytes()
+            spans = side.byte_range(rows, first, last)
+            yield take(stretches, rows) | spans | {"group": runs["group"], "pending": pa.array(pending, pa.binary())}
+
+    def match(self, batches: Batches) -> Iterator[Block]:
+        """The passages of excerpts with ``pending`` shingles. In each ``part`` they follow its sources, by id."""
+        part, held, sources = None, [], None
+        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            side, found = _Side(Texts.of(batch["text"]), batch["start"].to_numpy(), self), []
+            for row, excerpt in enumerate(batch.select(["part", "doc_id", "pending"]).to_pylist()):
+                if excerpt["part"] != part:
+                    part, held, sources = excerpt["part"], [], None
+                if excerpt["pending"] is None:
+                    held.append((excerpt["doc_id"], side, row))
+                elif held:
+                    sources = sources or _Sources(held, self)
+                    found += sources.passages(excerpt["doc_id"], side, row, np.frombuffer(excerpt["pending"], bool))
+            if found:
+                yield dict(zip([*_OWN, *_SOURCE, "jaccard"], map(np.array, zip(*found))))
+
 
 class _Side:
     """One side of a batch of candidates, as shingles. The texts begin at the bytes ``starts`` of their documents."""
 
     def __init__(self, texts: Texts, starts: np.ndarray, search: PassageSearch):
         self._words, self._shifts, self._search = texts.lower_ascii().words(), starts - texts.offsets[:-1], search
-        self._shingles, self._offsets = self._words.shingles(search.width)
-        self.subsequence_counts = np.maximum(np.diff(self._offsets) - search.span + 1, 0)
+        self._shingles, self.offsets = self._words.shingles(search.width)
+        self.subsequence_counts = np.maximum(np.diff(self.offsets) - search.span + 1, 0)
 
     def __getitem__(self, row: int) -> np.ndarray:
-        return self._shingles[self._offsets[row] : self._offsets[row + 1]]
+        return self._shingles[self.offsets[row] : self.offsets[row + 1]]
 
     def subsequences(self, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, first shingle and hash of so many subsequences of the shortest length in each row."""
         rows, first = np.repeat(np.arange(len(counts)), counts), ranges(firsts, counts)
-        sums, at = offsets_of(self._shingles.view(np.int64)), self._offsets[rows] + first
+        sums, at = offsets_of(self._shingles.view(np.int64)), self.offsets[rows] + first
         return rows, first, sums[at + self._search.span] - sums[at]
 
     def byte_range(self, rows: np.ndarray, first: np.ndarray, last: np.ndarray, prefix: str = "") -> Block:
@@ -199,6 +301,94 @@ class _Side:
         start, end = words.starts[words.offsets[rows] + first], words.ends[last_word]
         return {f"{prefix}start": start + shifts, f"{prefix}end": end + shifts}
 
+    def outside(self, rows: np.ndarray, spans: Block) -> np.ndarray:
+        """Which shingles have a word outside the ``spans``, each of which lies within one of the ``rows``."""
+        words, size = self._words, len(self._words.starts) + 1
+        opened, closed = (np.searchsorted(words.starts, spans[name] + self._shifts[rows]) for name in ("start", "end"))
+        kept = offsets_of(np.cumsum(np.bincount(opened, minlength=size) - np.bincount(closed, minlength=size)) == 0)
+        first_words = ranges(words.offsets[:-1], np.diff(self.offsets))
+        return kept[first_words + self._search.width] > kept[first_words]
+
+
+class _Sources:
+    """Excerpts in order of id, each as its document's id, a side and a row of it, with an index of their shingles."""
+
+    def __init__(self, held: list[tuple[int, _Side, int]], search: PassageSearch):
+        self._held, self._search, self._ids = held, search, np.array([doc_id for doc_id, _, _ in held])
+        texts = [side[row] for _, side, row in held]
+        sizes = np.array(list(map(len, texts)))
+        self._shingles, codes = np.unique(np.concatenate(texts), return_inverse=True)
+        entries = codes * len(held) + np.repeat(np.arange(len(held)), sizes)
+        self._entries, firsts, counts = np.unique(entries, return_index=True, return_counts=True)
+        self._owners = self._entries % len(held)
+        self._places = np.where(counts > 1, -1, ranges(np.ones_like(sizes), sizes)[firsts])
+
+    def _places_of(self, own: np.ndarray, first: int, stop: int) -> np.ndarray:
+        """Where each of a range of excerpts has each shingle of ``own``: from 1, 0 if nowhere, -1 if repeatedly."""
+        codes, present = positions(self._shingles, own)
+        low, high = (self._entries.searchsorted(codes * len(self._held) + owner) for owner in (first, stop))
+        counts, places = (high - low) * present, np.zeros((stop - first, len(own)), np.int32)
+        entries = ranges(low, counts)
+        places[self._owners[entries] - first, np.repeat(np.arange(len(own)), counts)] = self._places[entries]
+        return places
+
+    def _prospects(self, places: np.ndarray, pending: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each row of ``places`` with the ranges in which it may be the source of a shingle that is still ``pending``.
+
+        A shared shingle earns 1 - threshold, and one that either side lacks costs the threshold. So a range can be
+        similar enough only if the balance does not fall over it.
+        """
+        threshold, span = self._search.threshold, self._search.span
+        rows = np.flatnonzero(places[:, pending].any(axis=1) & (np.count_nonzero(places, axis=1) >= threshold * span))
+        if not len(rows) or len(pending) < span:
+            return
+        places = places[rows]
+        shared = places != 0
+        counts = shared.cumsum(axis=1, dtype=np.int32)
+        skipped = places - counts
+        if (moved := (shared & (places < np.maximum.accumulate(places, axis=1))).any(axis=1)).any():
+            skipped[moved] = places[moved] - places[moved].argsort(axis=1, kind="stable").argsort(axis=1)
+        skipped[(places < 0).any(axis=1)] = 0
+        balance = counts - threshold * (np.arange(len(pending)) + skipped)
+        ahead = np.maximum.accumulate(np.where(shared, balance, -np.inf)[:, ::-1], axis=1)[:, ::-1]
+        needed, starts = balance - (1 - threshold + 1e-6), len(pending) - span + 1
+        shared[:, :starts] &= ahead[:, span - 1 :] >= needed[:, :starts]
+        shared[:, starts:] = False
+        needed[~shared] = np.inf
+        within = ahead >= np.minimum.accumulate(needed, axis=1)
+        left = np.arange(len(rows))
+        while len(left := left[(within[left] & pending).any(axis=1)]):
+            row = left[0]
+            first = np.argmax(needed[row] <= ahead[row, np.argmax(within[row] & pending)])
+            stop = np.count_nonzero(ahead[row] >= needed[row, first])
+            within[row, :stop] = False
+            yield rows[row], first, stop
+
+    def passages(self, doc_id: int, side: _Side, row: int, pending: np.ndarray) -> Iterator[tuple]:
+        """Match an excerpt with those of all earlier documents, in turn, until no shingle is ``pending``."""
+        own, pending, earlier = side[row], pending.copy(), self._ids.searchsorted(doc_id)
+        step = max(MATRIX_CELLS // len(own), 1)
+        for base in range(0, earlier, step):
+            places = self._places_of(own, base, min(base + step, earlier))
+            for number, start, stop in self._prospects(places, pending):
+                (source_id, source, source_row), at = self._held[base + number], places[number, start:stop]
+                low, high = (0, None) if at.min() < 0 else (at[at > 0].min() - 1, at.max())
+                for first, last, *echo, similarity in self._search.align(own[start:stop], source[source_row][low:high]):
+                    if pending[start + first : start + last + 1].any():
+                        pending[start + first : start + last + 1] = False
+                        span = side.byte_range(row, start + first, start + last).values()
+                        source_span = source.byte_range(source_row, low + echo[0], low + echo[1]).values()
+                        yield doc_id, *span, source_id, *source_span, similarity
+            if not pending.any():
+                return
+
+
+def _flattened(lists: pa.Array) -> tuple[np.ndarray, Block]:
+    """The row of every element in a column of lists of structs, and the elements' fields."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    elements = lists.flatten()
+    return rows, {field.name: values.to_numpy() for field, values in zip(elements.type, elements.flatten())}
+
 
 def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.sort(others)
@@ -216,8 +406,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> D
     """The passages that nearly repeat a passage of a document with a smaller id.
 
     Returns ``doc_id``, ``start`` and ``end`` (UTF-8 byte offsets), the same three of the source, and their
-    ``jaccard`` similarity. Passages with different sources may overlap. Words are split at ASCII white space, with
-    A-Z in lower case. A repeat within one document does not count.
+    ``jaccard`` similarity. Passages may overlap. Words are split at ASCII white space, with A-Z in lower case.
+    A repeat within one document does not count.
 
     Null, empty and short texts have no passages. Rows without an id are ignored, rows that share one count once,
     other columns are not read, and an empty table gives no rows.
@@ -225,23 +415,80 @@ def repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> D
     return _repeated_passages(id_and_text(docs), search or PassageSearch())
 
 
-def _verified(docs: DataFrame, search: PassageSearch, keeper: Scratch) -> DataFrame:
-    """What ``PassageSearch.verify`` makes of all candidates."""
+def _verified(docs: DataFrame, search: PassageSearch, keeper: Scratch) -> tuple[DataFrame, DataFrame]:
+    """What ``PassageSearch.verify`` makes of all candidates; and the stretches, numbered in order, with their text."""
+
+    def collide(windows: Block) -> Iterator[Block]:
+        yield from search.candidates(windows)
+        yield from search.stretches(windows)
+
     density = search.hashes * 2 / (search.span + 1) / BYTES_PER_WORD
     with Scratch() as scratch:
-        found = map_shared_keys(docs, search.windows, density, _SENT, _RETURNED, search.candidates, _CANDIDATES)
-        candidates = scratch.table(found)
-        wanted = scratch.table(candidates.select(_OWN).union(candidates.select(_SOURCE)).distinct())
+        found = scratch.table(map_shared_keys(docs, search.windows, density, _SENT, _RETURNED, collide, _CANDIDATES))
+        candidates, stretches = found.where("source_id < doc_id"), found.where("source_id = doc_id").select(_OWN)
+        wanted = scratch.table(found.select(_OWN).union(candidates.select(_SOURCE)).distinct())
         cut = bytes_between(F.col("start"), F.col("end")).alias("passage")
         passages = scratch.table(as_bytes(docs).join(wanted.hint("merge"), "doc_id").select(*_OWN, cut))
         with_source = lookup_join(candidates, passages.toDF(*_SOURCE, "source").hint("merge"), _SOURCE, "doc_id")
         both = with_source.join(passages.hint("merge"), _OWN)
-        return keeper.table(map_batches(both, search.verify, f"{_PAIRS}, jaccard double, content bigint"))
+        verified = keeper.table(map_batches(both, search.verify, f"{_PAIRS}, jaccard double, content bigint"))
+        numbered = scratch.table(stretches.orderBy(_OWN).withColumn("stretch", F.monotonically_increasing_id()))
+        return verified, keeper.table(passages.toDF(*_OWN, "text").join(numbered.hint("merge"), _OWN))
+
+
+def _excerpts(stretches: DataFrame, runs: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The excerpts of the ``runs``, with the shingles that the passages ``found`` so far leave pending."""
+    removed = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    within = F.expr(
+        "transform(filter(removed, span -> span.start < end AND start < span.end),"
+        " span -> struct(greatest(span.start, start) AS start, least(span.end, end) AS end))"
+    )
+    runs = runs.groupBy("stretch").agg(F.collect_list(F.struct(*runs.columns[1:])).alias("runs"))
+    marked = stretches.join(removed.hint("merge"), "doc_id", "left").withColumn("removed", within)
+    return map_batches(marked.join(runs.hint("merge"), "stretch"), search.excerpts, _EXCERPTS)
+
+
+def _matched(stretches: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+    """What ``PassageSearch.match`` finds when each excerpt goes to the ``parts`` of its group that it lists."""
+    texts = stretches.select("stretch", F.col("start").alias("origin"), F.col("text").alias("bytes"))
+    text = bytes_between(F.col("start") - F.col("origin"), F.col("end") - F.col("origin")).alias("text")
+    cut = excerpts.join(texts.hint("merge"), "stretch").select("group", "parts", "doc_id", "start", "pending", text)
+    placed = cut.withColumn("part", F.explode("parts")).withColumn("part", F.xxhash64("group", "part"))
+    placed = placed.drop("group", "parts").repartition(shuffle_partitions(stretches.sparkSession), "part")
+    in_order = placed.sortWithinPartitions("part", F.col("pending").isNotNull(), "doc_id", "start")
+    return map_batches(in_order, search.match, f"{_PAIRS}, jaccard double")
+
+
+def _with_hidden(stretches: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Add to the passages ``found`` those whose source represents none of their min-hashes."""
+    texts = stretches.select(F.col("stretch").alias("doc_id"), "text")
+    runs = map_shared_keys(texts, search.shingles, 1 / BYTES_PER_WORD, _SHINGLE, _SHARED_SHINGLE, search.runs, _RUNS)
+    runs = scratch.table(runs)
+    size, lanes = F.col("end") - F.col("start"), F.col("n_lanes")
+    part_count = F.ceil(F.sum(size) / PART_BYTES).alias("n_parts")
+    lane_count = F.ceil(F.sum(F.when(F.col("pending").isNotNull(), size)) / PART_BYTES).alias("n_lanes")
+    home, lane = (F.pmod(F.xxhash64("doc_id", "start"), count) for count in (F.col("n_parts"), lanes))
+    # What the first part of a crowd of near copies settles need not visit the other parts.
+    for first_part, last_part in [(0, F.lit(0)), (1, F.col("n_parts") - 1)]:
+        excerpts = scratch.table(_excerpts(stretches, runs, found, search))
+        groups = scratch.table(excerpts.groupBy("group").agg(part_count, lane_count).where(lanes > 0))
+        wanted = scratch.table(join_counted(excerpts, groups, ["group"]))
+        in_each_part = F.sequence(first_part * lanes + lane, last_part * lanes + lane, lanes)
+        in_each_lane = F.sequence(home * lanes, (home + 1) * lanes - 1)
+        asking = wanted.where("pending IS NOT NULL").withColumn("parts", in_each_part)
+        sources = wanted.where(home.between(first_part, last_part)).drop("pending").withColumn("parts", in_each_lane)
+        both = asking.unionByName(sources, allowMissingColumns=True)
+        found = found.union(scratch.table(_matched(stretches, both, search)))
+        crowded = groups.where(F.col("n_parts") > last_part + 1).select("group")
+        if not (count := crowded.count()):
+            break
+        runs = lookup_join(runs, crowded, ["group"], "stretch", lookup_rows=count).select(runs.columns)
+    return found
 
 
 def _repeated_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
-        verified = _verified(docs, search, scratch)
+        verified, stretches = _verified(docs, search, scratch)
         passages, leftovers = verified.where("jaccard > 0").drop("content"), verified.where("jaccard = 0")
         earliest = F.min(F.struct(*(F.col(own).alias(source) for own, source in zip(_OWN, _SOURCE))))
         originals = leftovers.groupBy("content").agg(earliest.alias("first")).select("content", "first.*")
@@ -249,7 +496,8 @@ def _repeated_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
         repeats = repeats.where("source_id < doc_id").select(*_OWN, *_SOURCE, F.lit(1.0))
         is_covered = F.expr("doc_id = holder AND low <= start AND end <= high")
         repeats = repeats.join(passages.select(_OWN).toDF("holder", "low", "high"), is_covered, "left_anti")
-        return materialize(passages.union(repeats).distinct())
+        found = scratch.table(passages.union(repeats))
+        return materialize(_with_hidden(stretches, found, search, scratch).distinct())
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shoalkit.llm import passage_dedup
 from shoalkit.llm.compact_windows import compact_windows
 from shoalkit.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from tests.llm.corpus import Prose, by_id, jaccard, shingles, table, with_odd_rows
@@ -77,5 +78,20 @@ def test_earlier_scraps_of_a_passage_do_not_hide_its_repeat(spark):
     assert [found[doc_id].source_ids for doc_id in range(60, 80)] == [[doc_id] for doc_id in range(40, 60)]
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 500])
+def test_earlier_scraps_do_not_hide_an_edited_repeat(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(passage_dedup, "PART_BYTES", part_bytes)
+    prose = Prose(4)
+    # The passages, their scraps and their edits are made up for this test.
+    passages = [prose.words(60).split() for _ in range(20)]
+    scraps = [words[start : start + 40] for words in passages for start in (0, 10, 20)] * 2
+    edited = [[*words[:30], "changed", *words[31:]] for words in passages]
+    texts = [f"{prose.words(30)} {' '.join(words)} {prose.words(30)}" for words in (*scraps, *passages, *edited)]
+    found = by_id(remove_repeated_passages(table(spark, texts)))
+    removed = [[text[start:end].split() for start, end in found[doc_id].spans] for doc_id, text in enumerate(texts)]
+    assert removed == [[]] * 140 + [[words] for words in edited]
+    assert [found[doc_id].source_ids for doc_id in range(140, 160)] == [[doc_id] for doc_id in range(120, 140)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
