@@ -4,6 +4,7 @@ Texts are first restored by ``deobfuscation``. The *cues* of a text are its word
 unseen form of a known insult counts too. The classifier is a noisy OR: every cue, independently, makes a text toxic
 at its own rate, and the score is the chance that at least one does. Rates are learnt by expectation maximisation,
 in which cues compete to explain the toxic examples; those that merely keep bad company end at zero.
+A text scores as its worst stretch would alone, so that no amount of harmless text hides a toxic passage.
 """
 
 from __future__ import annotations
@@ -52,12 +53,9 @@ def _cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ((beginnings[longer] & 256**size - 1) * ODD).view(np.int64), longer
 
 
-def _exposures(texts: Texts, known: np.ndarray | None = None) -> Block:
-    """The summed ``exposure`` of each text (``row``) to each of the sorted ``known`` cues.
-
-    Without those, every ``cue`` is listed, with the number of different words (``forms``) in which the text has it.
-    """
-    words, sieve, found = texts.words(IS_LETTER), np.full(1 << _SIEVE_BITS, known is None), []
+def _occurrences(words: Words, known: np.ndarray | None) -> Block:
+    """The ``cue`` and ``word`` of every occurrence of the sorted ``known`` cues, or of any cue."""
+    sieve, found = np.full(1 << _SIEVE_BITS, known is None), []
     if known is not None:
         sieve[known >> 64 - _SIEVE_BITS] = True
     for cues, word in _cues(words):
@@ -65,8 +63,37 @@ def _exposures(texts: Texts, known: np.ndarray | None = None) -> Block:
         if known is not None and len(wanted):
             wanted = wanted[positions(known, cues[wanted])[1]]
         found.append({"cue": cues[wanted], "word": word[wanted]})
-    (cues, word), rows = sort_by(concat(found), "cue").values(), words.rows
-    weights = {"exposure": np.sqrt(SHORT_TEXT_WORDS / np.maximum(words.counts, SHORT_TEXT_WORDS))[rows]}
+    return concat(found)
+
+
+def _weight(word_counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(SHORT_TEXT_WORDS / np.maximum(word_counts, SHORT_TEXT_WORDS))
+
+
+def _worst_stretches(words: Words, at: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Each text's highest weighted sum of ``rates`` over stretches of any length; ``at`` has their words, in order."""
+    rows, sums = words.rows[at], np.cumulative_sum(rates, include_initial=True)
+    worst = np.bincount(rows, rates, len(words.counts)) * _weight(words.counts)
+    stops = np.searchsorted(rows, rows, "right")
+    first = last = np.arange(len(at))
+    while len(first):
+        weights = _weight(at[last] - at[first] + 1)
+        np.maximum.at(worst, rows[first], (sums[last + 1] - sums[first]) * weights)
+        # A longer stretch weighs no more, so the next one worth trying has a sum that would win at this weight.
+        last = np.maximum(np.searchsorted(sums, sums[first] + worst[rows[first]] / weights, "right") - 1, last + 1)
+        inside = last < stops[first]
+        first, last = first[inside], last[inside]
+    return worst
+
+
+def _exposures(texts: Texts, known: np.ndarray | None = None) -> Block:
+    """The summed ``exposure`` of each text (``row``) to each of the sorted ``known`` cues.
+
+    Without those, every ``cue`` is listed, with the number of different words (``forms``) in which the text has it.
+    """
+    words = texts.words(IS_LETTER)
+    (cues, word), rows = sort_by(_occurrences(words, known), "cue").values(), words.rows
+    weights = {"exposure": _weight(words.counts)[rows]}
     if known is None:
         first_uses = np.unique(words.hashes().view(np.int64) + rows, return_index=True)[1]
         weights["forms"] = np.bincount(first_uses, minlength=len(rows))
@@ -85,12 +112,13 @@ class ToxicityModel:
     base_rate: float
 
     def score_texts(self, column: pa.Array) -> np.ndarray:
-        found = _exposures(self.characters.restore(column), self.cues)
-        hazards = self.rates[np.searchsorted(self.cues, found["cue"])] * found["exposure"]
-        return -np.expm1(-self.base_rate - np.bincount(found["row"], hazards, len(column)))
+        words = self.characters.restore(column).words(IS_LETTER)
+        found = sort_by(_occurrences(words, self.cues), "word")
+        rates = self.rates[np.searchsorted(self.cues, found["cue"])]
+        return -np.expm1(-self.base_rate - _worst_stretches(words, found["word"], rates))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance, from 0 to 1, that the whole text is toxic. A null or empty text has the lowest score."""
+        """The chance, from 0 to 1, that a text's worst stretch is toxic. A null or empty text has the lowest score."""
         return text_function(lambda column: pa.array(self.score_texts(column)), "double", text)
 
     def restored(self, text: Column | str = "text") -> Column:

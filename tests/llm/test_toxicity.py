@@ -1,6 +1,7 @@
 """The insults and their disguises are made up for these tests."""
 
 import itertools
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,23 @@ def test_disguised_insults_score_high_anywhere_in_a_text(spark, model, prose):
     assert 0 <= min(scores) and max(scores) <= 1
 
 
+def test_harmless_text_around_a_toxic_passage_does_not_hide_it(model, prose):
+    passage, padding = f"{prose.words(20)} the 1d10t has", prose.words(100_000)
+    texts = [passage, f"{passage} {padding}", f"{padding} {passage} {padding}", f"{padding} {passage}", padding]
+    assert (model.score_texts(pa.array(texts)) >= 0.3).tolist() == [True] * 4 + [False]
+
+
+def test_a_text_scores_as_the_worst_of_all_its_stretches(model):
+    model = replace(model, rates=model.rates / 100, base_rate=0.0)
+    rate = -np.log1p(-model.score_texts(pa.array(["idiot"]))[0])
+    marks = np.random.default_rng(0).random((30, 900)) < np.linspace(0, 0.06, 30)[:, None] * np.hanning(900)
+    scores = model.score_texts(pa.array([" ".join(np.where(row, "idiot", "lake")) for row in marks]))
+    for at, score in zip(map(np.flatnonzero, marks), scores):
+        pairs = itertools.combinations_with_replacement(range(len(at)), 2)
+        worst = max(((j - i + 1) * np.sqrt(50 / max(at[j] - at[i] + 1, 50)) for i, j in pairs), default=0)
+        assert score == pytest.approx(-np.expm1(-rate * worst))
+
+
 @pytest.mark.parametrize("texts", [[], ["idiot", None]])
 def test_without_labels_nothing_is_toxic(spark, texts):
     docs = table(spark, texts)
