@@ -62,7 +62,8 @@ def sweep_kmeans(points: Points, ks: Iterable[int] = UP_TO_FIFTEEN) -> Sweep[KMe
 def sweep_ward(points: Points, tree: WardTree, ks: Iterable[int] = UP_TO_TEN) -> Sweep[Prototypes]:
     """The cut of one tree with the highest mean silhouette wins."""
     cuts = {k: model for k in ks if (model := tree.cut(k))}
-    return _by_silhouette(cuts, model_silhouettes(points, cuts))
+    estimates = estimate_silhouettes(tree.labelled(points, list(cuts)), len(cuts), len(points.columns))
+    return _by_silhouette(cuts, dict(zip(cuts, estimates)))
 
 
 def sweep_mixtures(points: Points, ks: Iterable[int] = UP_TO_FIFTEEN, starts: int = 5) -> Sweep[MixtureFit]:

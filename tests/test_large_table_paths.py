@@ -19,6 +19,7 @@ from shoalkit.operators.points import Points, as_points, draw_rows
 from shoalkit.operators.ranking import number_rows, with_adjacent
 from shoalkit.operators.reduction.kernel import fit_kernel_pca
 from shoalkit.operators.validity import centroid, silhouette
+from shoalkit.plans import trainers
 from shoalkit.runtime import Scratch, small_table
 from tests import brute_force as brute
 from tests.helpers import frame, point_table
@@ -213,6 +214,17 @@ def test_ward_merged_on_spark_is_the_exact_tree(spark, x):
         assert brute.within_squares(x, tree.cut(k).predict(x)) == pytest.approx(exact, rel=0.02)
 
 
+def test_rows_merged_on_spark_keep_the_cluster_that_the_tree_gave_them(spark, out, monkeypatch):
+    x = np.random.default_rng(0).uniform(size=(160, 2))
+    monkeypatch.setattr(trainers, "fit_ward", lambda points: fit_ward(points, leaves=24))
+    table, key, _ = point_table(spark, x)
+    heights = brute.ward_heights(x)
+    with trainers.TrainingSet(table.toDF(key, "pc1", "pc2"), key) as data:
+        for variant in trainers.ward(data, out, list):
+            exact = (heights[variant.settings["k"] - 1 :] ** 2).sum() / 2
+            assert brute.within_squares(x, frame(variant.labelled, key).cluster_no) == pytest.approx(exact)
+
+
 def test_ward_by_reciprocal_pairs_equals_merging_one_pair_at_a_time(spark):
     x = np.random.default_rng(0).standard_t(3, size=(9000, 3))
     with Points(*point_table(spark, x)) as points:
