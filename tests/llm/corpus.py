@@ -103,3 +103,38 @@ def repeated_bytes(texts: dict[int, str], length: int) -> dict[int, np.ndarray]:
             removed[doc_id][start : start + length] |= window in seen
         seen.update(windows)
     return removed
+
+
+def spelling_groups(counts: dict[str, int], dominance: int = 10) -> list[dict]:
+    """Every word with its form and root, by trying all single edits."""
+    alphabet, near, forms = set("".join(counts)), {}, {}
+    for word, n in counts.items():
+        cuts = ((word[:at], word[at + skip :]) for at in range(len(word) + 1) for skip in (0, 1))
+        edits = (front + letter + back for front, back in cuts for letter in ("", *alphabet))
+        near[word] = {edit for edit in edits if edit in counts} - {word}
+        usual = [other for other in near[word] if counts[other] >= dominance * n]
+        forms[word] = min(usual, key=lambda other: (-counts[other], other), default=None)
+
+    def root(word: str) -> str:
+        return word if forms[word] is None else root(forms[word])
+
+    names = "word", "form", "root", "n", "n_near", "form_n"
+    rows = ((word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in forms.items())
+    return [dict(zip(names, row)) for row in rows]
+
+
+def periodic_runs(words: list, min_words: int = 12) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, by start and period, from a comparison at every distance."""
+    numbers, smallest_period = {}, {}
+    symbols = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+    for period in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(symbols[period:] == symbols[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        for at in np.flatnonzero(lengths >= max(min_words, 2 * period)):
+            smallest_period.setdefault((int(starts[at]), int(lengths[at])), period)
+    return sorted(((*stretch, period) for stretch, period in smallest_period.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: list, runs: list[tuple[int, int, int]]) -> list:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
