@@ -1,6 +1,6 @@
 """Operators that turn a text corpus into training data for language models.
 
-Every operator reads the columns ``doc_id`` (an integer) and ``text``, and ignores all others whatever their names.
+A text operator reads the columns ``doc_id`` (an integer) and ``text``, and ignores all others whatever their names.
 A null text counts as empty, and an empty table gives an empty result.
 
 Operators that name documents in their result ignore a row whose id is null, and count rows that share an id once

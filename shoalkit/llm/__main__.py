@@ -18,6 +18,9 @@ JOBS = (
     queries.benchmark_leaks,
     queries.packed_sequences,
     queries.token_shards,
+    queries.nearest_embeddings,
+    queries.spelling_variants,
+    queries.collapsed_repeats,
 )
 
 

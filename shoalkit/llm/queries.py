@@ -11,17 +11,22 @@ from shoalkit.llm.jaccard_join import near_duplicate_groups
 from shoalkit.llm.language_id import fit_language_model
 from shoalkit.llm.packing import pack_documents
 from shoalkit.llm.passage_dedup import remove_repeated_passages
+from shoalkit.llm.periodic_runs import collapse_periodic_runs
 from shoalkit.llm.quality import rate_quality
+from shoalkit.llm.spelling import group_variants, word_occurrences
 from shoalkit.llm.suffix_dedup import remove_repeated_substrings
-from shoalkit.llm.tables import id_fold, only_ids, read_benchmark, read_documents, read_labels
+from shoalkit.llm.tables import id_fold, only_ids, read_benchmark, read_documents, read_embeddings, read_labels
 from shoalkit.llm.token_store import write_token_store
 from shoalkit.llm.toxicity import fit_toxicity_model
+from shoalkit.llm.vector_search import build_index
 from shoalkit.sources.workspace import Workspace
 
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 0
 STORE_END_ID = 2
 TOXIC_SCORE = 0.3
+QUERY_STEP = 20
+NEAREST = 20
 
 
 def rating_is_held_out() -> Column:
@@ -121,3 +126,19 @@ def token_shards(
     with Workspace(spark, out_dir).new_version("tokens") as folder:
         store = write_token_store(read_documents(spark, data_dir), folder, STORE_END_ID, tokenizer_file)
     return store.fetch(store.keys()).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, find the 20 others with the highest inner product, in steps of 1/64."""
+    vectors = read_embeddings(spark, data_dir)
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEAREST)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the longer words of the corpus, each with the much more frequent spelling that is one edit away."""
+    return group_variants(word_occurrences(read_documents(spark, data_dir)))
+
+
+def collapsed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's periodic runs of 12 words or more, and its text without their repetitions."""
+    return collapse_periodic_runs(read_documents(spark, data_dir))

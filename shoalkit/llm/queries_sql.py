@@ -1,4 +1,4 @@
-"""The results of the exact text queries, stated in DuckDB SQL over the view ``documents``."""
+"""The results of the exact text queries, stated in DuckDB SQL over the views ``documents`` and ``embeddings``."""
 
 EXACT_DUPLICATES = r"""
 WITH normalised AS (
@@ -38,3 +38,16 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+NEAREST_EMBEDDINGS = """
+WITH usable AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS steps
+    FROM embeddings WHERE len(steps) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.steps, c.steps)]), 0)::BIGINT AS score
+    FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""

@@ -32,6 +32,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark")).select("item_id", "text")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors to search: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+
+
 def id_fold(folds: int) -> Column:
     """A document's fold from 0: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
