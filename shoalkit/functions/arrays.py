@@ -73,13 +73,18 @@ def chunks(size: int, step: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, size, step)]
 
 
-def uniform_from_ids(ids: np.ndarray, seed: int) -> np.ndarray:
-    """A number in (0, 1) per id that is the same in every partitioning and task attempt (SplitMix64)."""
-    state = ids.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+def scramble(values: np.ndarray) -> np.ndarray:
+    """An even, one-to-one hash of 64-bit integers (the SplitMix64 finaliser)."""
+    state = values.astype(np.uint64)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    state ^= state >> np.uint64(31)
-    return ((state >> np.uint64(12)) + 0.5) / 2.0**52
+    return (state ^ (state >> np.uint64(31))).view(np.int64)
+
+
+def uniform_from_ids(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A number in (0, 1) per id that is the same in every partitioning and task attempt."""
+    state = scramble(ids.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64))
+    return ((state.view(np.uint64) >> np.uint64(12)) + 0.5) / 2.0**52
 
 
 def follow(pointers: np.ndarray) -> np.ndarray:

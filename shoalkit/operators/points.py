@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -20,6 +20,7 @@ from shoalkit.runtime import MIN_TASK_ROWS, Scratch, partition_sizes, spread
 T = TypeVar("T")
 
 SEED = 42
+PACKS_PER_BLOCK = 4
 
 
 def as_points(df: DataFrame, id_column: str, columns: Sequence[str], *extra: Column | str) -> DataFrame:
@@ -113,6 +114,15 @@ class Points(Scratch):
         """Every row's ``id`` and ``x``."""
         return map_blocks(self._packed, _unpack, "id bigint, x array<double>", rows=1)
 
+    def map(self, kernel: Callable[[Block], Iterable[Block]], schema: str) -> DataFrame:
+        """The rows that ``kernel`` makes of each block of ``id`` and ``x``."""
+
+        def run(packed: Block) -> Iterator[Block]:
+            for part in chunks(len(packed["id"]), PACKS_PER_BLOCK):
+                yield from kernel(concat(_unpack(take(packed, part))))
+
+        return map_blocks(self._packed, run, schema, rows=1)
+
     def labelled(self, models: Sequence) -> DataFrame:
         """``id``, ``x`` and ``labels``: the cluster that each model predicts, ready for the validity scores."""
 

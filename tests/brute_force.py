@@ -362,3 +362,20 @@ def kraskov_without_ties(first: np.ndarray, second: np.ndarray, k: int = 3) -> f
     radius = np.sort(np.maximum(*apart), axis=1)[:, k, None]
     digamma = np.append(np.nan, np.cumsum([-np.euler_gamma, *(1 / np.arange(1, len(first)))]))
     return max(0, digamma[k] + digamma[len(first)] - sum(digamma[(side < radius).sum(axis=1)].mean() for side in apart))
+
+
+def regression_tree(x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, int]:
+    """Each input's fall in squared error in a fully grown tree, and the number of leaves. Ties are drawn at random."""
+    gains, leaves, nodes = np.zeros(x.shape[1]), 0, [np.arange(len(y))]
+    for rows in nodes:
+        order = np.argsort(x[rows], axis=0)
+        values, left = np.take_along_axis(x[rows], order, 0), np.arange(1, len(rows))[:, None]
+        if np.ptp(y[rows]) == 0 or (values[0] == values[-1]).all():
+            leaves += 1
+            continue
+        sums = np.cumsum((y[rows] - y[rows].mean())[order], axis=0)[:-1]
+        falls = np.where(values[:-1] < values[1:], sums**2 / left + sums**2 / (len(rows) - left), -1)
+        cut, column = random.choice(np.argwhere(falls >= falls.max() * (1 - 1e-9)))
+        gains[column] += falls[cut, column]
+        nodes += np.split(rows[order[:, column]], [cut + 1])
+    return gains, leaves
