@@ -22,7 +22,8 @@ from shoalkit.functions.arrays import chunks, join_sets, order_within, positions
 from shoalkit.functions.blocks import Block, map_blocks, map_groups, sort_by, take
 from shoalkit.functions.expressions import constants, unrolled
 from shoalkit.operators.neighbours.components import connected_components, relabel
-from shoalkit.operators.neighbours.kdtree import SAFETY, BlockIndex, box_gap, close_pairs, distances
+from shoalkit.operators.neighbours.kdtree import SAFETY, BlockIndex, box_gap, close_pairs
+from shoalkit.operators.neighbours.metrics import EUCLIDEAN
 from shoalkit.operators.neighbours.search import Neighbourhoods, distance_to_rank
 from shoalkit.operators.ranking import number_rows
 from shoalkit.operators.validity.clusters import NOISE
@@ -161,7 +162,7 @@ def _links_between_tiles(hoods: Neighbourhoods, sites: DataFrame, radii: np.ndar
 
     def list_nearby(boxes: Block) -> Iterator[Block]:
         for box in (take(boxes, rows) for rows in chunks(len(boxes["other"]), GROUPS_PER_BATCH)):
-            middle, half_diagonal = (box["low"] + box["high"]) / 2, distances(box["low"], box["high"]) / 2
+            middle, half_diagonal = (box["low"] + box["high"]) / 2, EUCLIDEAN.distances(box["low"], box["high"]) / 2
             rows, tiles = tiling.touched(middle, half_diagonal + box["reach"])
             yield take({"tile": box["other"][rows], "other": tiles}, tiles != box["other"][rows])
 

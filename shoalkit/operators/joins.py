@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import constants, quoted
+from shoalkit.functions.blocks import Block, map_groups
+from shoalkit.functions.expressions import constants, pick, quoted
 from shoalkit.runtime import shuffle_partitions
 
 # A lookup of at most this many short rows, such as a vector with its labels, is copied to every executor.
@@ -17,6 +19,9 @@ BROADCAST_ROWS = 100_000
 PIECES_PER_PARTITION = 8
 MAX_HOT_KEYS = 4096
 
+# What a task makes of the rows that it holds and the blocks that are streamed past them.
+Answer = Callable[[Block, Iterator[Block]], Iterable[Block]]
+
 
 def _salt_count(facts: DataFrame) -> Column:
     """How many salts a ``_fingerprint`` needs, from one scan of ``facts``: one, unless it is frequent."""
@@ -35,7 +40,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    lookup_rows: int | None = None,
+    lookup_rows: float | None = None,
 ) -> DataFrame:
     """Join ``facts`` to every row of ``lookup`` with their key, usually one; ``how`` is ``inner`` or ``left``.
 
@@ -57,6 +62,30 @@ def lookup_join(
     return salted.join(repeated, ["_fingerprint", "_salt", *keys], how).drop("_fingerprint", "_salt")
 
 
+def map_shared_groups(
+    held: DataFrame, key: str, copies: np.ndarray, kernel: Answer, schema: str, streamed: DataFrame
+) -> DataFrame:
+    """``map_groups`` for groups whose ``streamed`` rows may be too many for one task.
+
+    The held rows of group i go to ``copies[i]`` tasks, at least one, and its streamed rows are dealt out by ``id``.
+    """
+    copies = np.maximum(copies, 1).astype(np.int64)
+    first, count = pick(np.cumsum(copies) - copies, "int", key), pick(copies, "int", key)
+    held = held.withColumn("_task", F.explode(F.sequence(first, first + count - 1)))
+    streamed = streamed.withColumn("_task", first + F.pmod(F.hash("id"), count))
+    return map_groups(held, "_task", int(copies.sum()), lambda _, *sides: kernel(*sides), schema, streamed)
+
+
+def attach_values(df: DataFrame, key: Column, lookup: DataFrame, name: str, lookup_rows: float) -> DataFrame:
+    """Add the column ``name``: the value that a ``lookup`` of keys and values has for each row's ``key``, or null.
+
+    The rows need no id. Those of a hot key are spread by their position, which decides only where they are joined.
+    """
+    keyed = df.withColumns({"_key": key, "_position": F.monotonically_increasing_id()})
+    joined = lookup_join(keyed, lookup.toDF("_key", "_value"), ["_key"], "_position", "left", lookup_rows)
+    return joined.withColumn(name, F.col("_value")).drop("_key", "_position", "_value")
+
+
 def attach_results(df: DataFrame, id_column: str, *results: DataFrame) -> DataFrame:
     """Line up per-row results with their rows by unique id; a row without a result gets nulls."""
     for result in results:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 from shoalkit.functions.arrays import chunks, even_bounds, fast_squared_distances, order_within, run_starts
+from shoalkit.operators.neighbours.metrics import EUCLIDEAN, Metric
 
 LEAF_ROWS = 128
 SMALL_CELL_ROWS = 12
@@ -19,6 +20,9 @@ PROBE_ROWS = 128
 # Relative allowance for floating-point error wherever a bound decides what may be skipped.
 SAFETY = 1e-9
 
+# Given query indices and nodes of a tree: whether anything under the node can matter to the query.
+Wanted = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def median_cuts(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The axes and cuts of a ``KdTree`` whose cells hold equal shares of ``points``, and the rows cell by cell."""
@@ -62,20 +66,34 @@ class KdTree:
             node = 2 * node + (queries[rows, self.axis[node]] >= self.cut[node])
         return node - self.cells
 
-    def touched(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (query, cell) pairs in which the cell comes within the query's reach."""
-        limit = reach * reach * (1 + SAFETY)
-        gap = box_gap(queries, queries, *self.box)
+    def corners(self, cell: int, dims: int) -> np.ndarray:
+        """The lowest and the highest corner of a cell."""
+        corners, node = np.broadcast_to(self.box, (2, dims)).copy(), self.cells + cell
+        while node > 1:
+            node, is_right = divmod(node, 2)
+            side = 1 - is_right, self.axis[node]
+            corners[side] = (max if is_right else min)(corners[side], self.cut[node])
+        return corners
+
+    def touched(
+        self, queries: np.ndarray, reach: np.ndarray, metric: Metric = EUCLIDEAN, wanted: Wanted | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All (query, cell) pairs in which the cell comes within the query's reach, and is ``wanted`` by it."""
+        limit = metric.term(reach) * (1 + SAFETY)
+        gap = metric.term(queries - np.clip(queries, *self.box)).sum(axis=1)
         rows = np.flatnonzero(gap <= limit)
         gap, node = gap[rows], np.ones(len(rows), dtype=np.int64)
         for _ in range(self.depth):
             value, cut = queries[rows, self.axis[node]], self.cut[node]
             outside = value - np.clip(value, self.low[node], self.high[node])
-            far_gap = gap - outside * outside + (value - cut) ** 2
+            far_gap = gap - metric.term(outside) + metric.term(value - cut)
             crosses, near = far_gap <= limit[rows], 2 * node + (value >= cut)
             rows = np.concatenate([rows, rows[crosses]])
             gap = np.concatenate([gap, far_gap[crosses]])
             node = np.concatenate([near, near[crosses] ^ 1])
+            if wanted:
+                kept = wanted(rows, node)
+                rows, gap, node = rows[kept], gap[kept], node[kept]
         return rows, node - self.cells
 
 
@@ -92,18 +110,14 @@ def _by_cell(rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndar
     return zip(cells[order][starts], np.split(rows[order], starts[1:]))
 
 
-def _rough(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fast squared distances, and per query an absolute bound on their error beyond the relative one."""
+def _rough(queries: np.ndarray, points: np.ndarray, metric: Metric = EUCLIDEAN) -> tuple[np.ndarray, np.ndarray]:
+    """Fast sums of the metric's terms, and per query an absolute bound on their error beyond the relative one."""
+    if metric != EUCLIDEAN:
+        return sum(metric.term(own[:, None] - other) for own, other in zip(queries.T, points.T)), np.zeros(len(queries))
     offset = queries - points[len(points) // 2]
     return fast_squared_distances(queries, points), 1e-13 * np.einsum("ij,ij->i", offset, offset)
 
 
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Euclidean distance between paired rows. Every decision and result uses this one formula."""
-    offset = left - right
-    return np.sqrt((offset * offset).sum(axis=1))
-
-
 def close_pairs(
     queries: np.ndarray, points: np.ndarray, radius: float, wanted: np.ndarray | bool = True
 ) -> tuple[np.ndarray, ...]:
@@ -111,30 +125,35 @@ def close_pairs(
     rough, error = _rough(queries, points)
     likely = rough <= (radius * radius * (1 + SAFETY) + error)[:, None]
     i, j = np.divmod(np.flatnonzero(likely & wanted), len(points))
-    exact = distances(queries[i], points[j])
+    exact = EUCLIDEAN.distances(queries[i], points[j])
     return i[exact <= radius], j[exact <= radius], exact[exact <= radius]
 
 
 class BlockIndex:
-    """Euclidean neighbour search among the points that one task holds.
+    """Neighbour search among the points that one task holds.
 
     Matrix products draw up a shortlist that is sure to hold the answer; only that is measured exactly.
     """
 
-    def __init__(self, points: np.ndarray, k: int = 1):
-        self.points, self.k = points, k
+    def __init__(self, points: np.ndarray, k: int = 1, metric: Metric = EUCLIDEAN):
+        self.points, self.k, self.metric = points, k, metric
         leaf_rows = max(LEAF_ROWS, k * min(2 * points.shape[1], 12))
         axis, cut, order = median_cuts(points, max(0, math.floor(math.log2(len(points) / leaf_rows))))
         self.tree = KdTree(axis, cut, box=np.array([points.min(axis=0), points.max(axis=0)]))
         self.leaves = np.split(order, even_bounds(len(points), self.tree.cells)[1:-1])
 
-    def within(self, queries: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
-        """Bounded batches of (query index, point index, distance) for all pairs at most ``radius`` apart."""
+    def leaves_within(self, queries: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bounded batches of query indices, each with the point indices of a leaf that is within ``radius``."""
         for part in chunks(len(queries), QUERY_ROWS):
             batch = queries[part]
             for cell, rows in _by_cell(*self.tree.touched(batch, np.full(len(batch), radius))):
-                i, j, distance = close_pairs(batch[rows], self.points[self.leaves[cell]], radius)
-                yield rows[i] + part.start, self.leaves[cell][j], distance
+                yield rows + part.start, self.leaves[cell]
+
+    def within(self, queries: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Bounded batches of (query index, point index, distance) for all pairs at most ``radius`` apart."""
+        for rows, leaf in self.leaves_within(queries, radius):
+            i, j, distance = close_pairs(queries[rows], self.points[leaf], radius)
+            yield rows[i], leaf[j], distance
 
     def nearest(
         self, queries: np.ndarray, reach: np.ndarray | None = None, effort: float = 1.0
@@ -151,7 +170,7 @@ class BlockIndex:
         for part in chunks(len(queries), min(QUERY_ROWS, 1 + SHORTLIST_PAIRS // self.k)):
             rows = by_home[part]
             i, j = self._shortlist(queries[rows], home[rows], reach[rows], effort)
-            exact = distances(queries[rows[i]], self.points[j])
+            exact = self.metric.distances(queries[rows[i]], self.points[j])
             order, counts = np.lexsort((exact, i.astype(np.uint16))), np.bincount(i)
             slot = np.arange(len(i)) - (np.cumsum(counts) - counts)[i]
             kept = slot < self.k
@@ -160,10 +179,10 @@ class BlockIndex:
         return index, distance
 
     def _home_limits(self, queries: np.ndarray, home: np.ndarray) -> np.ndarray:
-        """A squared distance within which each query is sure to have ``k`` points, from its ``home`` cell alone."""
+        """A sum of terms within which each query is sure to have ``k`` points, from its ``home`` cell alone."""
         limit = np.empty(len(queries))
         for cell, rows in _by_cell(np.arange(len(queries)), home):
-            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
+            rough, error = _rough(queries[rows], self.points[self.leaves[cell]], self.metric)
             last = min(self.k, rough.shape[1]) - 1
             rough.partition(last)
             limit[rows] = np.maximum(rough[:, last], 0) + error
@@ -173,11 +192,11 @@ class BlockIndex:
         self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, effort: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs sorted by query and point: each query's nearest ``k``, and any too close to them to call."""
-        limit = np.minimum(reach * reach, self._home_limits(queries, home)) * (1 + SAFETY)
+        limit = np.minimum(self.metric.term(reach), self._home_limits(queries, home)) * (1 + SAFETY)
         errors = np.zeros(len(queries))
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
-        for cell, rows in _by_cell(*self.tree.touched(queries, effort * np.sqrt(limit))):
-            rough, error = _rough(queries[rows], self.points[self.leaves[cell]])
+        for cell, rows in _by_cell(*self.tree.touched(queries, effort * self.metric.root(limit), self.metric)):
+            rough, error = _rough(queries[rows], self.points[self.leaves[cell]], self.metric)
             errors[rows] = np.maximum(errors[rows], error)
             hits = np.flatnonzero(rough <= (limit[rows] + error)[:, None])
             i = hits // rough.shape[1]
@@ -201,29 +220,35 @@ class SmallCells:
         self.tree = KdTree(axis, cut)
         sizes = np.diff(even_bounds(len(points), self.tree.cells))
         is_used = np.arange(sizes.max()) < sizes[:, None]
-        # One row per cell, padded with infinitely distant points.
+        # One row per cell, padded with infinitely distant copies of its first point.
         self.members, self._axes = np.zeros(is_used.shape, np.int64), np.full((points.shape[1], *is_used.shape), np.inf)
         self.members[is_used], self._axes[:, is_used] = order, points[order].T
+        self.members = np.where(is_used, self.members, self.members[:, :1])
 
     def offsets(self, queries: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarray]:
         """Along each axis: the offsets from every query to the members of the cell that is paired with it."""
         return (members[cells] - values[:, None] for members, values in zip(self._axes, queries.T))
 
     def cheapest(
-        self, queries: np.ndarray, reach: np.ndarray, cost: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+        self,
+        queries: np.ndarray,
+        reach: np.ndarray,
+        cost: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+        metric: Metric = EUCLIDEAN,
+        wanted: Wanted | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query index, point index and cost of all pairs that have a query's least finite cost in the cells in reach.
 
-        ``cost`` gets query indices, point indices and their squared distances.
+        ``cost`` gets query indices, point indices and the sums of their terms, such as squared distances.
         """
         least = np.full(len(queries), np.inf)
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
         for part in chunks(len(queries), QUERY_ROWS // 8):
-            asking, cells = self.tree.touched(queries[part], reach[part])
+            in_part = wanted and (lambda rows, nodes, first=part.start: wanted(rows + first, nodes))
+            asking, cells = self.tree.touched(queries[part], reach[part], metric, in_part)
             for pairs in chunks(len(asking), QUERY_ROWS // 2):
                 rows, members = asking[pairs] + part.start, self.members[cells[pairs]]
-                squares = sum(gap * gap for gap in self.offsets(queries[rows], cells[pairs]))
-                costs = cost(rows[:, None], members, squares)
+                costs = cost(rows[:, None], members, sum(map(metric.term, self.offsets(queries[rows], cells[pairs]))))
                 np.minimum.at(least, rows, costs.min(axis=1))
                 pair, slot = np.nonzero((costs <= least[rows, None]) & (costs < np.inf))
                 found.append((rows[pair], members[pair, slot], costs[pair, slot]))

@@ -16,6 +16,7 @@ from shoalkit.functions.arrays import run_starts
 from shoalkit.functions.blocks import Block, map_blocks, map_groups, nest, sort_by, take, unnest
 from shoalkit.operators.joins import lookup_join
 from shoalkit.operators.neighbours.kdtree import QUERY_ROWS, BlockIndex
+from shoalkit.operators.neighbours.metrics import EUCLIDEAN, Metric
 from shoalkit.operators.neighbours.tiling import Tiling
 from shoalkit.operators.points import as_points
 from shoalkit.operators.ranking import first_rows
@@ -51,7 +52,9 @@ def _merge_answers(lists: Block, answers: Block) -> None:
         lists[name][rows] = pool[name][best]
 
 
-def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, scratch: Scratch) -> DataFrame:
+def nearest_lists(
+    points: DataFrame, tiling: Tiling, k: int, effort: float, scratch: Scratch, metric: Metric = EUCLIDEAN
+) -> DataFrame:
     """Give each of ``points`` (``id``, ``x``, ``weight``) its ``tile`` and ``LISTS`` of its ``k`` nearest points.
 
     The lists go by distance and then by id.
@@ -59,16 +62,16 @@ def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, scra
 
     def search_home(_: int, held: Block) -> Iterator[Block]:
         held = sort_by(held, "id")
-        yield held | _entries(held, *BlockIndex(held["x"], k).nearest(held["x"], effort=effort))
+        yield held | _entries(held, *BlockIndex(held["x"], k, metric).nearest(held["x"], effort=effort))
 
     def plan_visits(block: Block) -> Iterator[Block]:
-        rows, tiles = tiling.touched(block["x"], effort * block["reach"])
+        rows, tiles = tiling.touched(block["x"], effort * block["reach"], metric)
         away = tiles != block["home"][rows]
         yield take(block, rows[away]) | {"tile": tiles[away]}
 
     def answer(_: int, held: Block, visitors: Iterator[Block]) -> Iterator[Block]:
         held = sort_by(held, "id")
-        search = BlockIndex(held["x"], k)
+        search = BlockIndex(held["x"], k, metric)
         for block in visitors:
             index, distance = search.nearest(block["x"], block["reach"], effort)
             useful = (distance <= block["reach"][:, None]) & np.isfinite(distance)
@@ -91,8 +94,10 @@ def nearest_lists(points: DataFrame, tiling: Tiling, k: int, effort: float, scra
     return map_groups(at_home, "tile", tiling.size, merge, _LIST_SCHEMA, answers)
 
 
-def knn_join(df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0) -> DataFrame:
-    """Each row's ``k`` nearest rows: the id column, ``place``, ``neighbour_id`` and Euclidean ``distance``.
+def knn_join(
+    df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0, metric: Metric = EUCLIDEAN
+) -> DataFrame:
+    """Each row's ``k`` nearest rows: the id column, ``place``, ``neighbour_id`` and ``distance``.
 
     A row is its own first neighbour; ties go to the smaller id. The result is exact at ``effort`` 1. Below
     that, distances are still true, and none exceeds the exact one at its place by more than 1 / ``effort``.
@@ -103,7 +108,7 @@ def knn_join(df: DataFrame, id_column: str, columns: Sequence[str], k: int, effo
         copies = first_rows(rows, ["x"], ["id"], k, "copy")
         candidates = scratch.table(copies.select("id", "x", F.col("copy").cast("bigint").alias("weight")))
         count, pile_count = candidates.agg(F.count("*"), F.count_if(F.col("weight") == k)).first()
-        lists = nearest_lists(candidates, Tiling(candidates, count), max(1, min(k, count)), effort, scratch)
+        lists = nearest_lists(candidates, Tiling(candidates, count), max(1, min(k, count)), effort, scratch, metric)
         lists = materialize(lists.select("id", "x", "weight", "neighbours", "distances"))
     if pile_count:
         # The further copies in a pile have the same neighbours as its k-th.
@@ -158,17 +163,25 @@ class Neighbourhoods(Scratch):
     ``lists`` adds their ``tile`` and ``LISTS``; every site is its own first neighbour.
     """
 
-    def __init__(self, df: DataFrame, id_column: str, columns: Sequence[str], k: int, effort: float = 1.0):
+    def __init__(
+        self,
+        df: DataFrame,
+        id_column: str,
+        columns: Sequence[str],
+        k: int,
+        effort: float = 1.0,
+        metric: Metric = EUCLIDEAN,
+    ):
         super().__init__()
-        self.id_column, self.dims, self.k = id_column, len(columns), k
+        self.id_column, self.dims, self.k, self.metric = id_column, len(columns), k, metric
         self.rows = as_points(df, id_column, columns)
         self.sites = self.table(self.rows.groupBy("x").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
         self.site_count, self.row_count = self.sites.agg(F.count("*"), F.zeroifnull(F.sum("weight"))).first()
         self.tiling = Tiling(self.sites, self.site_count)
         with Scratch() as scratch:
             length = max(1, min(k, self.site_count))
-            self.lists = self.cache(nearest_lists(self.sites, self.tiling, length, effort, scratch))
+            self.lists = self.cache(nearest_lists(self.sites, self.tiling, length, effort, scratch, metric))
 
-    def to_rows(self, results: DataFrame) -> DataFrame:
-        """Hand per-site ``results``, keyed by ``x``, to every row: ``id``, ``x`` and the result columns."""
-        return lookup_join(self.rows, results.drop("id"), ["x"], "id", lookup_rows=self.site_count)
+    def to_rows(self, results: DataFrame, each: int = 1) -> DataFrame:
+        """Hand the ``results`` of the sites, so many ``each``, to their rows by ``x``: ``id``, ``x`` and the rest."""
+        return lookup_join(self.rows, results.drop("id"), ["x"], "id", lookup_rows=self.site_count * each)

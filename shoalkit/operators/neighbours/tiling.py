@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import ranges, uniform_from_ids
 from shoalkit.functions.blocks import Block, map_blocks, map_groups, to_block, vector_function
-from shoalkit.operators.neighbours.kdtree import KdTree, median_cuts
+from shoalkit.operators.joins import Answer, map_shared_groups
+from shoalkit.operators.neighbours.kdtree import KdTree, Wanted, median_cuts
+from shoalkit.operators.neighbours.metrics import EUCLIDEAN, Metric
 from shoalkit.operators.points import SEED, draw_rows, require_finite, thin_out
 from shoalkit.runtime import cores
 
@@ -24,11 +26,13 @@ MAX_DEPTH = 20
 # One process places at most this many levels of cuts, from a sample with so many rows for each cell.
 LEVELS_AT_ONCE = 10
 SAMPLE_ROWS_PER_CELL = 64
+# A tile is copied to one more task for every so many visitors from another table.
+TASK_VISITORS = 500_000
 
 
-def _tiles_wanted(spark: SparkSession, count: int) -> int:
-    usual = min(math.ceil(count / TILE_ROWS), 2**MAX_DEPTH)
-    return max(1, usual, min(cores(spark), count // MIN_TILE_ROWS), math.ceil(count / MAX_TILE_ROWS))
+def _tiles_wanted(spark: SparkSession, count: int, stretch: int) -> int:
+    usual = max(min(math.ceil(count / TILE_ROWS), 2**MAX_DEPTH), min(cores(spark), count // MIN_TILE_ROWS))
+    return max(1, usual // stretch, math.ceil(count / MAX_TILE_ROWS))
 
 
 def _deepen(tree: KdTree, sample: DataFrame, levels: int) -> tuple[KdTree, np.ndarray]:
@@ -56,11 +60,12 @@ def _deepen(tree: KdTree, sample: DataFrame, levels: int) -> tuple[KdTree, np.nd
 class Tiling:
     """Cells of equal population, cut from a sample of the ``count`` ``points``, so dense areas get more.
 
-    A cell that cuts cannot thin out, such as a pile of equal points, is shared by id among several tiles.
+    A cell that cuts cannot thin out, such as a pile of equal points, is shared by id among several tiles. Tiles are
+    ``stretch`` times as large as usual, as far as ``MAX_TILE_ROWS`` allows.
     """
 
-    def __init__(self, points: DataFrame, count: int):
-        wanted = _tiles_wanted(points.sparkSession, count)
+    def __init__(self, points: DataFrame, count: int, stretch: int = 1):
+        wanted = _tiles_wanted(points.sparkSession, count, stretch)
         depth = min(math.ceil(math.log2(wanted)), MAX_DEPTH)
         top = min(depth, LEVELS_AT_ONCE)
         sample = draw_rows(points.select("id", "x"), count, SAMPLE_ROWS_PER_CELL * 2 ** max(top, 5))["x"]
@@ -97,7 +102,19 @@ class Tiling:
             return points.withColumn("cell", F.col("tile"))
         return points.withColumn("cell", vector_function(self.cell_of, "int", "tile"))
 
-    def touched(self, x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def touched(
+        self, x: np.ndarray, reach: np.ndarray, metric: Metric = EUCLIDEAN, wanted: Wanted | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """All (row, tile) pairs in which the tile may hold a point within the row's reach."""
-        rows, cells = self.tree.touched(x, reach)
+        rows, cells = self.tree.touched(x, reach, metric, wanted)
         return np.repeat(rows, self.shards[cells]), ranges(self.first_tile[cells], self.shards[cells])
+
+    def host(self, points: DataFrame, visits: DataFrame, answer: Answer, schema: str) -> DataFrame:
+        """Let each tile of ``points`` ``answer`` the ``visits`` (``tile``, ``id`` and more) of another table's rows.
+
+        The visitors may be far more than the points, and crowd anywhere. So they are counted first, and a busy tile
+        is copied to as many tasks as they need.
+        """
+        busy = to_block(visits.groupBy("tile").count().where(F.col("count") > TASK_VISITORS).toArrow())
+        visitors = np.bincount(busy["tile"], busy["count"], self.size)
+        return map_shared_groups(self.place(points), "tile", np.ceil(visitors / TASK_VISITORS), answer, schema, visits)

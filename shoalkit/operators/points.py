@@ -28,6 +28,12 @@ def as_points(df: DataFrame, id_column: str, columns: Sequence[str], *extra: Col
     return df.select(F.col(quoted(id_column)).cast("bigint").alias("id"), vector(columns).alias("x"), *extra)
 
 
+def distinct_points(df: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The distinct vectors ``x`` of a table that need not have ids. They are stored, so that each keeps its ``id``."""
+    distinct = df.select(vector(columns).alias("x")).distinct()
+    return scratch.table(distinct.withColumn("id", F.monotonically_increasing_id()))
+
+
 def thin_out(points: DataFrame, count: int, size: float, seed: int = SEED) -> DataFrame:
     """About ``size`` of the ``count`` rows, chosen by a hash of their ``id``."""
     return points.where(F.pmod(F.xxhash64("id", F.lit(seed)), max(count, 1)) < size)
@@ -79,7 +85,7 @@ class Points(Scratch):
 
     def __init__(self, df: DataFrame, id_column: str, columns: Sequence[str]):
         super().__init__()
-        self.columns = list(columns)
+        self.columns, self.spark = list(columns), df.sparkSession
         packed = self.cache(map_blocks(as_points(df, id_column, columns), _pack, "id binary, x binary, size int"))
         sizes = partition_sizes(packed, weight="size")
         self.count, self._packed = sum(sizes), self.cache(spread(packed, sizes))

@@ -107,6 +107,10 @@ def gaps(left: np.ndarray, right: np.ndarray | None = None) -> np.ndarray:
     return np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(left.T, right.T)))
 
 
+def block_gaps(x: np.ndarray) -> np.ndarray:
+    return sum(np.abs(axis[:, None] - axis) for axis in x.T)
+
+
 def neighbours(x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest rows and their distances, itself first and ties by position."""
     distance = gaps(x)
@@ -132,9 +136,9 @@ def dbscan(distance: np.ndarray, eps: float, min_samples: int) -> tuple[np.ndarr
     return np.where(offered < len(near), offered, -1), core
 
 
-def hdbscan(x: np.ndarray, min_size: int, min_samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hdbscan(x: np.ndarray, min_size: int, min_samples: int, merge_below=0.0, measure=gaps) -> tuple[np.ndarray, ...]:
     """Labels, strengths and outlier scores, by removing the longest spanning tree edges from the top down."""
-    reach = gaps(x)
+    reach = measure(x)
     core = np.sort(reach, axis=1)[:, min(min_samples, len(x) - 1)]
     reach = np.maximum(reach, np.maximum.outer(core, core))
     order, best, length = [0], reach[0].copy(), [0.0]
@@ -158,7 +162,7 @@ def hdbscan(x: np.ndarray, min_size: int, min_samples: int) -> tuple[np.ndarray,
             level[order[rows]], last[order[rows]] = cluster["end"], at
             leaving = len(rows) - (len(large[0]) if len(large) == 1 else 0)
             cluster["stability"] += leaving * (cluster["end"] - cluster["born"])
-        cluster["children"] = [{"rows": part, "born": cluster["end"]} for part in large]
+        cluster["children"] = [{"rows": part, "born": 1 / longest, "gap": longest, "parent": at} for part in large]
         clusters += cluster["children"]
     for cluster in reversed(clusters):
         below = sum(child["best"] for child in cluster["children"])
@@ -166,8 +170,14 @@ def hdbscan(x: np.ndarray, min_size: int, min_samples: int) -> tuple[np.ndarray,
         cluster["best"] = max(below, cluster["stability"])
         cluster["chosen"] = [cluster] if wins else [found for child in cluster["children"] for found in child["chosen"]]
         cluster["peak"] = max([cluster["end"], *(child["peak"] for child in cluster["children"])])
+    raised = {}
+    for cluster in clusters[0]["chosen"]:
+        while cluster["gap"] < merge_below and cluster["parent"] > 0:
+            cluster = clusters[cluster["parent"]]
+        raised[frozenset(cluster["rows"])] = cluster
+    outermost = [cluster for rows, cluster in raised.items() if not any(rows < other for other in raised)]
     labels, strength = np.full(len(x), -1), np.zeros(len(x))
-    for label, cluster in enumerate(sorted(clusters[0]["chosen"], key=lambda found: order[found["rows"]].min())):
+    for label, cluster in enumerate(sorted(outermost, key=lambda found: order[found["rows"]].min())):
         rows = order[cluster["rows"]]
         labels[rows], strength[rows] = label, np.minimum(level[rows] / cluster["end"], 1)
     return labels, strength, 1 - level / np.array([cluster["peak"] for cluster in clusters])[last]
@@ -223,6 +233,24 @@ def ward_heights(x: np.ndarray) -> np.ndarray:
     return np.array(heights[::-1])
 
 
+def ward_heights_by_chain(x: np.ndarray) -> np.ndarray:
+    """The same heights for more rows: follow nearest neighbours until two are each other's, and merge those."""
+    axes, sizes, closed, chain, heights = x.T.copy(), np.ones(len(x)), np.zeros(len(x)), [], []
+    while len(heights) < len(x) - 1:
+        chain = chain or [int(closed.argmin())]
+        tip = chain[-1]
+        costs = ((axes - axes[:, tip, None]) ** 2).sum(axis=0) / (1 / sizes + 1 / sizes[tip]) + closed
+        costs[tip] = np.inf
+        if len(chain) < 2 or costs[chain[-2]] > costs.min():
+            chain.append(int(costs.argmin()))
+            continue
+        *chain, other, _ = chain
+        heights.append(math.sqrt(2 * costs[other]))
+        sizes[other], closed[tip] = sizes[other] + sizes[tip], np.inf
+        axes[:, other] += (axes[:, tip] - axes[:, other]) * sizes[tip] / sizes[other]
+    return np.sort(heights)[::-1]
+
+
 def memberships(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     squares = gaps(x, centres) ** 2
     on_centre = (squares == 0).any(axis=1, keepdims=True)
