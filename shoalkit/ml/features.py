@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shoalkit.ml.stages import HasK, HasPoints, ModelEstimator, param
 from shoalkit.models import Model
 from shoalkit.operators.cleaning import fence_capper, fit_mode_filler, median_filler
-from shoalkit.operators.encoding import fit_category_coder
+from shoalkit.operators.encoding import Levels
 from shoalkit.operators.isolation import fit_isolation_forest
 from shoalkit.operators.moments import Moments
 from shoalkit.operators.points import Points
@@ -46,10 +46,13 @@ class FenceCapper(ModelEstimator):
 
 
 class LabelEncoder(ModelEstimator):
-    """Numbers the values of text columns in sorted order. Missing and unknown ones count as the most frequent."""
+    """Numbers any number of values of text columns in sorted order. Missing ones count as the most frequent."""
+
+    fillUnseen = param("fillUnseen", "whether an unknown value is filled, or is null", TypeConverters.toBoolean)
+    defaults = {"fillUnseen": True}
 
     def _fit_model(self, dataset: DataFrame) -> Model:
-        return fit_category_coder(dataset, self.getInputCols())
+        return Levels.of(dataset, self.getInputCols(), self.getOrDefault(self.fillUnseen))
 
 
 class VarianceFilter(ModelEstimator):

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark import ml
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
 from shoalkit.models import Model
 from shoalkit.sources.files import SharedPath
+from shoalkit.sources.model_store import read_model_tables, write_model_tables
 
 
 def param(name: str, doc: str, convert: Callable) -> Param:
@@ -62,14 +63,39 @@ class HasK(Params):
         return self.getOrDefault(self.k)
 
 
+class _TableWriter(_DirectWriter):
+    def saveImpl(self, path: str) -> None:
+        # The metadata comes last, so a stopped write leaves nothing that loads.
+        write_model_tables(self.instance.tables, path)
+        super().saveImpl(path)
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> FittedStage:
+        stage = super().load(path)
+        stage.tables = read_model_tables(self.sparkSession, path)
+        return stage
+
+
 class FittedStage(Stage, ml.Model):
-    """Any fitted model as a stage. It is saved as plain numbers and needs no training data to load."""
+    """Any fitted model as a stage. It is saved as plain numbers and ``tables``, and needs no training data to load."""
 
     record = param("record", "the fitted model as JSON", TypeConverters.toString)
 
+    def __init__(self, tables: Sequence[DataFrame] = (), **params):
+        super().__init__(**params)
+        self.tables = tables
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
     def getModel(self) -> Model:
         """The fitted model, with its centres, axes or bounds."""
-        return Model.from_record(json.loads(self.getOrDefault(self.record)))
+        return Model.from_record(json.loads(self.getOrDefault(self.record)), self.tables)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.getModel().transform(dataset)
@@ -83,4 +109,6 @@ class ModelEstimator(Stage, ml.Estimator, HasInputCols):
         """Fit the model to ``inputCols``."""
 
     def _fit(self, dataset: DataFrame) -> FittedStage:
-        return FittedStage(record=json.dumps(self._fit_model(dataset).to_record()))
+        tables = []
+        record = self._fit_model(dataset).to_record(tables)
+        return FittedStage(tables, record=json.dumps(record))

@@ -1,13 +1,15 @@
 """Fitted models as plain data.
 
 A model is a dataclass of numbers, names, arrays and other models. It is saved as JSON, so loading one
-runs no stored code and needs no training data.
+runs no stored code and needs no training data. State that grows with the data is a DataFrame instead, and is saved
+as Parquet beside the JSON.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import importlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,39 +22,49 @@ class Model:
     def transform(self, df: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def to_record(self) -> dict:
-        """The model in JSON's types."""
-        fields = {field.name: _encode(getattr(self, field.name)) for field in dataclasses.fields(self)}
+    def to_record(self, tables: list[DataFrame] | None = None) -> dict:
+        """The model in JSON's types. Its DataFrames are appended to ``tables``, and named by their position there."""
+        fields = {field.name: _encode(getattr(self, field.name), tables) for field in dataclasses.fields(self)}
         return {"$model": f"{type(self).__module__}.{type(self).__name__}", **fields}
 
     @staticmethod
-    def from_record(record: dict) -> Model:
+    def from_record(record: dict, tables: Sequence[DataFrame] = ()) -> Model:
         """The model that ``to_record`` described."""
         module, _, name = record["$model"].rpartition(".")
         kind = getattr(importlib.import_module(module), name, None) if module.startswith("shoalkit.") else None
         if not (isinstance(kind, type) and issubclass(kind, Model)):
             raise ValueError(f"{record['$model']!r} is not a model class")
-        return kind(**{key: _decode(value) for key, value in record.items() if key != "$model"})
+        return kind(**{key: _decode(value, tables) for key, value in record.items() if key != "$model"})
 
 
-def _encode(value):
+def _encode(value, tables: list[DataFrame] | None):
     if isinstance(value, Model):
-        return value.to_record()
+        return value.to_record(tables)
+    if isinstance(value, DataFrame):
+        if tables is None:
+            raise TypeError("this model has tables, which JSON alone cannot hold")
+        tables.append(value)
+        return {"$table": len(tables) - 1}
     if isinstance(value, np.ndarray):
         return {"$array": value.tolist()}
     if isinstance(value, (list, tuple)):
-        return [_encode(item) for item in value]
+        return [_encode(item, tables) for item in value]
     if isinstance(value, dict):
-        return {key: _encode(item) for key, item in value.items()}
+        return {key: _encode(item, tables) for key, item in value.items()}
     return value.item() if isinstance(value, np.generic) else value
 
 
-def _decode(value):
-    if isinstance(value, list):
-        return [_decode(item) for item in value]
-    if isinstance(value, dict) and "$model" in value:
-        return Model.from_record(value)
-    return np.array(value["$array"]) if isinstance(value, dict) and "$array" in value else value
+def _decode(value, tables: Sequence[DataFrame]):
+    match value:
+        case list():
+            return [_decode(item, tables) for item in value]
+        case {"$model": _}:
+            return Model.from_record(value, tables)
+        case {"$table": position}:
+            return tables[position]
+        case {"$array": values}:
+            return np.array(values)
+    return value
 
 
 @dataclass

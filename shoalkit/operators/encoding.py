@@ -2,83 +2,79 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.expressions import constants, pick, quoted, text_cells
+from shoalkit.functions.expressions import pick, quoted, text_cells
 from shoalkit.models import Model
-from shoalkit.operators.joins import lookup_join
+from shoalkit.operators.joins import attach_values
 from shoalkit.operators.ranking import number_rows
-from shoalkit.runtime import collect_at_most, materialize
+from shoalkit.runtime import materialize
 
 # Levels whose text is longer than this in total are never broadcast.
 BROADCAST_BYTES = 8 * 1024 * 1024
-# A model that is saved with its levels has at most this many. ``Levels`` takes any number.
-MAX_MODEL_LEVELS = 10_000
 
 
-class Levels:
+@dataclass
+class Levels(Model):
     """The distinct values of text columns, numbered from 0 in code point order.
 
-    They stay in ``table`` (``column_name``, ``value``, ``code``), so a column may have any number of them.
+    They stay in ``table`` (``column_name``, ``value``, ``code``), which is saved with the model, so a column may have
+    any number of them. Per column, ``sizes`` has their number and their bytes, and ``mode_codes`` the code of the
+    most frequent one, the smallest on ties; that is None for a column without levels.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str]):
-        values = df.select(text_cells(columns)).dropna().distinct()
-        self.table = materialize(
-            number_rows(values, ["value"], "place", within=["position"]).select(
+    table: DataFrame
+    sizes: dict[str, list[int]]
+    mode_codes: dict[str, int | None]
+    fills_unseen: bool = True
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str], fills_unseen: bool = True) -> Levels:
+        """The levels of the non-null values of ``columns``."""
+        counts = df.select(text_cells(columns)).dropna().groupBy("position", "value").count()
+        table = materialize(
+            number_rows(counts, ["value"], "place", within=["position"]).select(
                 pick(columns, "string", "position").alias("column_name"),
                 "value",
-                (F.col("place") - 1).cast("int").alias("code"),
+                (F.col("place") - 1).alias("code"),
+                "count",
             )
         )
-        sizes = self.table.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("value"))).collect()
-        self._sizes = dict.fromkeys(columns, (0, 0)) | {name: (count, size) for name, count, size in sizes}
+        figures = F.count("*"), F.sum(F.octet_length("value")), F.max_by("code", F.struct("count", -F.col("code")))
+        sizes, mode_codes = dict.fromkeys(columns, [0, 0]), dict.fromkeys(columns)
+        for name, *size, mode_code in table.groupBy("column_name").agg(*figures).collect():
+            sizes[name], mode_codes[name] = size, mode_code
+        return cls(table.drop("count"), sizes, mode_codes, fills_unseen)
 
-    def encode(self, df: DataFrame, id_column: str, column: str, output: str) -> DataFrame:
+    def encode(self, df: DataFrame, column: str, output: str) -> DataFrame:
         """Add ``output``: the code of the row's value; null for a null or unknown value."""
-        count, size = self._sizes[column]
-        codes = self.table.where(F.col("column_name") == column).select("value", "code").toDF(column, output)
-        checked_rows = count if size <= BROADCAST_BYTES else None
-        joined = lookup_join(df, codes, [column], id_column, "left", checked_rows)
-        return joined.select(*map(quoted, [*df.columns, output]))
+        count, size = self.sizes[column]
+        codes = self.table.where(F.col("column_name") == column).select("value", "code")
+        value = F.col(quoted(column)).cast("string")
+        return attach_values(df, value, codes, output, count if size <= BROADCAST_BYTES else math.inf)
 
-    def one_hot(self, df: DataFrame, id_column: str, column: str, output: str) -> DataFrame:
+    def one_hot(self, df: DataFrame, column: str, output: str) -> DataFrame:
         """Add ``output``: an array with a 0/1 entry for each level but the first; null gives all zeros."""
-        count, _ = self._sizes[column]
-        width, code, zero = max(count - 1, 0), F.col(quoted(output)), F.lit(0)
+        count, _ = self.sizes[column]
+        width, code, zero = max(count - 1, 0), F.col(quoted(output)).cast("int"), F.lit(0)
         marked = F.concat(F.array_repeat(zero, code - 1), F.array(F.lit(1)), F.array_repeat(zero, width - code))
         dummies = F.when(code > 0, marked).otherwise(F.array_repeat(zero, width))
-        return self.encode(df, id_column, column, output).withColumn(output, dummies)
-
-
-@dataclass
-class CategoryCoder(Model):
-    """Replaces each text column by the position of its value among its ``levels``, and adds ``unseen_category``.
-
-    A value that is null or not among the levels gets the code of the column's mode.
-    """
-
-    levels: dict[str, list[str]]
-    mode_codes: dict[str, int | None]
+        return self.encode(df, column, output).withColumn(output, dummies)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        codes, unseen = {}, F.lit(False)
-        for name, levels in self.levels.items():
-            place = F.array_position(constants(levels, "string"), F.col(quoted(name)).cast("string"))
-            codes[name] = F.when(place > 0, place - 1).otherwise(self.mode_codes[name]).cast("double")
-            unseen |= place.eqNullSafe(0)
-        return df.withColumns(codes | {"unseen_category": unseen})
-
-
-def fit_category_coder(df: DataFrame, columns: Sequence[str]) -> CategoryCoder:
-    """Number each column's values from 0 in code point order. The smallest of the most frequent is its mode."""
-    counts = df.select(text_cells(columns)).dropna().groupBy("position", "value").count()
-    levels, sizes = {name: [] for name in columns}, {name: [] for name in columns}
-    for position, value, count in sorted(collect_at_most(counts, MAX_MODEL_LEVELS, "different categories")):
-        levels[columns[position]].append(value)
-        sizes[columns[position]].append(count)
-    return CategoryCoder(levels, {name: own.index(max(own)) if own else None for name, own in sizes.items()})
+        """Replace each column by its codes, and add whether the row has an ``unseen_category``.
+
+        A null gets the mode's code. So does an unseen value if the model ``fills_unseen``; otherwise it gets null.
+        """
+        df = df.withColumn("unseen_category", F.lit(False))
+        for name, mode_code in self.mode_codes.items():
+            is_unseen = F.isnotnull(quoted(name)) & F.isnull("_code")
+            code = F.when(~is_unseen | F.lit(self.fills_unseen), F.ifnull("_code", F.lit(mode_code)))
+            changes = {name: code, "unseen_category": F.col("unseen_category") | is_unseen}
+            df = self.encode(df, name, "_code").withColumns(changes).drop("_code")
+        return df

@@ -15,12 +15,15 @@ from shoalkit.operators.features import add_ranges
 from shoalkit.plans.deliveries import delivered_files
 from shoalkit.plans.preparation import CATEGORIES, RANGES, parse_measures, raw_readings
 from shoalkit.plans.scoring import fit_and_reload, logged_requests, training_features
+from shoalkit.runtime import materialize
 from shoalkit.sources import sheets
 from shoalkit.sources.requests import check_requests
-from shoalkit.sources.tables import MEASURES, MODEL_FEATURES
+from shoalkit.sources.tables import MEASURES, MODEL_FEATURES, read_table
 from shoalkit.sources.workspace import Workspace
 
 _CANDIDATES = [*CATEGORIES, *MEASURES]
+# Every text column, and the short name of its code.
+_CODED = {"name_of_monitoring_location": "location"} | CATEGORIES
 
 
 def preparation_pipeline() -> Pipeline:
@@ -56,6 +59,22 @@ def prepare_new_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
     return prepare_deliveries(delivered_files(spark, data_dir), model)
 
 
+@job
+def saved_category_encoder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number the readings' location names, types and states, save that as ``model``, and encode the delivered records.
+
+    A missing field gets the code of the column's most frequent value, and a value that no reading has gets null.
+    Over-long records are skipped.
+    """
+    encoder = Pipeline(stages=[ml.LabelEncoder(inputCols=list(_CODED), fillUnseen=False)])
+    model = fit_and_reload(encoder, read_table(spark, data_dir, "station_readings"), Workspace(spark, out_dir))
+    records = sheets.read_sheets(delivered_files(spark, data_dir), ["file_id"], list(_CODED))
+    # A join with many levels first scans the records for hot values, so they are parsed only once.
+    records = materialize(records.where(F.col("status") != sheets.TOO_LONG).select("file_id", "record_no", *_CODED))
+    codes = (F.col(name).alias(f"{short}_code") for name, short in _CODED.items())
+    return model.transform(records).select("file_id", "record_no", *codes)
+
+
 def projection_pipeline() -> Pipeline:
     """Robust scaling, followed by a truncated SVD and by sparse components of the scaled features."""
     stages = ml.RobustScaler, ml.TruncatedSvd, ml.SparseComponents

@@ -108,7 +108,8 @@ def clean_and_derive(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the number that each water body type and each state gets as a feature."""
-    return Levels(read_table(spark, data_dir, "station_readings"), list(CATEGORIES)).table
+    levels = Levels.of(read_table(spark, data_dir, "station_readings"), list(CATEGORIES)).table
+    return levels.withColumn("code", levels.code.cast("int"))
 
 
 @job
@@ -118,10 +119,10 @@ def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``levels``; the level with code n names dummy n - 1.
     """
     readings = read_table(spark, data_dir, "station_readings").select("row_id", *CATEGORIES)
-    levels = Levels(readings, list(CATEGORIES))
+    levels = Levels.of(readings, list(CATEGORIES))
     Workspace(spark, out_dir).write_table("levels", levels.table)
     for column, short in CATEGORIES.items():
-        readings = levels.one_hot(readings, "row_id", column, f"{short}_dummies")
+        readings = levels.one_hot(readings, column, f"{short}_dummies")
     return readings.drop(*CATEGORIES)
 
 

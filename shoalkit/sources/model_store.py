@@ -11,12 +11,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoalkit.functions.expressions import elements, vector
 from shoalkit.models import Model
 from shoalkit.runtime import together
-from shoalkit.sources.workspace import Workspace
+from shoalkit.sources.files import SharedPath
+from shoalkit.sources.workspace import Workspace, write_report
 
 # Arrays of soft scores are stored as one column per cluster, under these prefixes.
 SOFT_SCORES = {"memberships": "membership", "probabilities": "probability"}
@@ -54,6 +55,33 @@ def write_labelled(out: Workspace, name: str, labelled: DataFrame, model: Model
     return _gather_soft_scores(out.write_table(name, widen_soft_scores(labelled, model)))
 
 
+def write_model_tables(tables: Sequence[DataFrame], folder: str) -> None:
+    """Save the tables of a model in its ``folder``."""
+    for position, table in enumerate(tables):
+        table.write.parquet(f"{folder}/tables/{position}")
+
+
+def read_model_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The tables of the model in ``folder``; most models have none."""
+    count = sum(map(str.isdigit, SharedPath(spark, f"{folder}/tables").children()))
+    return [spark.read.parquet(f"{folder}/tables/{position}") for position in range(count)]
+
+
+def write_model(out: Workspace, name: str, model: Model | None, **details) -> None:
+    """Save a model with its tables and any ``details`` as one version of ``name``."""
+    tables = []
+    record = model and model.to_record(tables)
+    with out.new_version(name) as folder:
+        write_model_tables(tables, folder)
+        write_report(out.spark, folder, details | {"model": record})
+
+
+def read_model(out: Workspace, name: str) -> Model | None:
+    """The model that ``write_model`` saved."""
+    record = out.read_json(name)["model"]
+    return record and Model.from_record(record, read_model_tables(out.spark, out.location(name)))
+
+
 class ModelStore:
     """The trained models in an output folder."""
 
@@ -66,14 +94,8 @@ class ModelStore:
         def save_one(variant: Variant) -> Variant:
             folder = self._out.child(f"{algorithm}/{variant.name}")
             labelled = write_labelled(folder, "labelled", variant.labelled, variant.model)
-            record = {
-                "algorithm": algorithm,
-                "variant": variant.name,
-                "settings": variant.settings,
-                "scores": variant.scores,
-                "model": variant.model and variant.model.to_record(),
-            }
-            folder.write_json("model", record)
+            details = {"variant": variant.name, "settings": variant.settings, "scores": variant.scores}
+            write_model(folder, "model", variant.model, algorithm=algorithm, **details)
             return replace(variant, labelled=labelled)
 
         saved = together(self._out.spark, *(functools.partial(save_one, variant) for variant in variants))
@@ -92,6 +114,5 @@ class ModelStore:
         """A saved variant with its model and its labelled table."""
         folder = self._out.child(f"{algorithm}/{variant}")
         record = folder.read_json("model")
-        model = record["model"] and Model.from_record(record["model"])
         labelled = _gather_soft_scores(folder.read_table("labelled"))
-        return Variant(variant, record["settings"], labelled, model, record["scores"])
+        return Variant(variant, record["settings"], labelled, read_model(folder, "model"), record["scores"])

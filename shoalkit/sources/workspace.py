@@ -40,6 +40,11 @@ def plain(value):
     return None if isinstance(value, float) and not math.isfinite(value) else value
 
 
+def write_report(spark: SparkSession, folder: str, report) -> None:
+    """Write a report into the folder of a new version."""
+    SharedPath(spark, f"{folder}/report.json").create_text(json.dumps(plain(report), indent=1))
+
+
 class Workspace:
     """Named tables and reports under one folder.
 
@@ -102,7 +107,7 @@ class Workspace:
     def write_json(self, name: str, report) -> None:
         """Write a small report made of mappings, sequences, dataclasses, rows and arrays."""
         with self.new_version(name) as folder:
-            SharedPath(self.spark, f"{folder}/report.json").create_text(json.dumps(plain(report), indent=1))
+            write_report(self.spark, folder, report)
 
     def read_json(self, name: str):
         """The current version of a report."""

@@ -71,7 +71,7 @@ def test_correlation_uses_the_rows_that_have_both_values(spark):
 
 
 def test_dummies_leave_out_the_first_level_in_code_point_order(labelled):
-    rows = Levels(labelled, ["kind"]).one_hot(labelled, "id", "kind", "dummies").collect()
+    rows = Levels.of(labelled, ["kind"]).one_hot(labelled, "kind", "dummies").collect()
     assert {row.kind: row.dummies for row in rows} == {"Tank": [0, 0], "lake": [1, 0], "pond": [0, 1], None: [0, 0]}
 
 
