@@ -15,7 +15,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasPredictionCol, HasTol
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.ml.stages import HasK, HasPoints, ModelEstimator, Stage, param
@@ -29,6 +29,7 @@ from shoalkit.operators.clustering.som import fit_map
 from shoalkit.operators.clustering.spectral import spectral_clusters
 from shoalkit.operators.clustering.ward import fit_ward
 from shoalkit.operators.joins import attach_results
+from shoalkit.operators.neighbours.metrics import metric_named
 from shoalkit.operators.points import Points, as_points
 from shoalkit.operators.validity.scores import evaluate
 
@@ -87,7 +88,7 @@ class SelfOrganisingMap(_Clusterer):
     """A map whose nodes are grouped into ``k`` clusters."""
 
     def _fit_points(self, points: Points, k: int) -> Model | None:
-        return fit_map(points).group(SparkSession.active(), [k]).get(k)
+        return fit_map(points).group([k]).model(k)
 
 
 class Dbscan(Stage, Transformer, HasPoints):
@@ -107,11 +108,14 @@ class Hdbscan(Stage, Transformer, HasPoints):
 
     minClusterSize = param("minClusterSize", "fewest rows in a cluster", TypeConverters.toInt)
     minSamples = param("minSamples", "other rows within a core distance; 0 for minClusterSize", TypeConverters.toInt)
-    defaults = {"minClusterSize": 15, "minSamples": 0}
+    mergeDistance = param("mergeDistance", "distance below which clusters are not split", TypeConverters.toFloat)
+    metric = param("metric", "euclidean or manhattan", TypeConverters.toString)
+    defaults = {"minClusterSize": 15, "minSamples": 0, "mergeDistance": 0.0, "metric": "euclidean"}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        setting = self.getOrDefault(self.minClusterSize), self.getOrDefault(self.minSamples)
-        return attach_results(dataset, self.getOrDefault(self.idCol), hdbscan(*self._points(dataset), *setting))
+        setting = map(self.getOrDefault, (self.minClusterSize, self.minSamples, self.mergeDistance))
+        labels = hdbscan(*self._points(dataset), *setting, metric_named(self.getOrDefault(self.metric)))
+        return attach_results(dataset, self.getOrDefault(self.idCol), labels)
 
 
 class Spectral(Stage, Transformer, HasPoints, HasK):

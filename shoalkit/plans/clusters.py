@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoalkit.functions.expressions import pick
 from shoalkit.jobs import job
 from shoalkit.operators.clustering.dbscan import dbscan
 from shoalkit.operators.clustering.fuzzy import refit_fuzzy
-from shoalkit.operators.clustering.hdbscan import hdbscan
+from shoalkit.operators.clustering.hdbscan import MIN_CLUSTER_SIZE, DensityHierarchy, hdbscan, neighbours_needed
 from shoalkit.operators.clustering.kmeans import refine
 from shoalkit.operators.clustering.som import fit_map
 from shoalkit.operators.clustering.ward import fit_ward
+from shoalkit.operators.neighbours.metrics import MANHATTAN
+from shoalkit.operators.neighbours.search import Neighbourhoods
 from shoalkit.operators.points import Points
-from shoalkit.runtime import small_table
+from shoalkit.runtime import materialize, small_table
 from shoalkit.sources.saved_models import SavedModels
 from shoalkit.sources.tables import COMPONENTS, read_table
+from shoalkit.sources.workspace import Workspace
 
 KMEANS_MODELS = ("kmeans_k3", "kmeans_k8")
 FUZZY_MODELS = ("fuzzy_k2", "fuzzy_k3")
+MERGE_DISTANCES = [step / 2 for step in range(7)]
+SWEEP_MIN_SAMPLES = 5
 _CENTRE = ", ".join(f"{name} double" for name in COMPONENTS)
 
 
@@ -38,6 +45,25 @@ def hdbscan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return hdbscan(read_table(spark, data_dir, "station_components"), "point_id", COMPONENTS, min_cluster_size=15)
 
 
+@job
+def hdbscan_merge_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cluster by HDBSCAN under Manhattan distance, at seven distances below which clusters may not split.
+
+    All steps are read from one hierarchy, so clusters only ever merge from step to step. The report ``steps`` has each
+    one's number of clusters and share of noise.
+    """
+    table, reach = read_table(spark, data_dir, "station_components"), neighbours_needed(SWEEP_MIN_SAMPLES)
+    distance = pick(MERGE_DISTANCES, "double", "step").alias("merge_distance")
+    with Neighbourhoods(table, "point_id", COMPONENTS, reach, metric=MANHATTAN) as hoods:
+        hierarchy = DensityHierarchy(hoods, [SWEEP_MIN_SAMPLES], MIN_CLUSTER_SIZE)
+        labels = hierarchy.label_by_steps(MIN_CLUSTER_SIZE, SWEEP_MIN_SAMPLES, MERGE_DISTANCES)
+        labels = materialize(labels.select(F.col("step").alias("merge_step"), "point_id", distance, "cluster_no"))
+    figures = F.expr("max(cluster_no) + 1 AS n_clusters"), F.expr("avg(int(cluster_no < 0)) AS noise_share")
+    steps = labels.groupBy("merge_step", "merge_distance").agg(*figures).collect()
+    Workspace(spark, out_dir).write_json("steps", sorted(steps))
+    return labels
+
+
 @job
 def ward_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the top of the Ward merge tree, down to 30 clusters, with heights and sizes."""
@@ -49,7 +75,7 @@ def ward_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def som_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a self-organising map and give each node's weights, hit count and distance to its neighbours."""
     with component_points(spark, data_dir) as points:
-        return fit_map(points).nodes(spark)
+        return fit_map(points).nodes()
 
 
 @job

@@ -8,13 +8,13 @@ from shoalkit.functions import blocks
 from shoalkit.functions.arrays import spanning_forest
 from shoalkit.functions.expressions import pick
 from shoalkit.operators import encoding, joins, ranking
-from shoalkit.operators.clustering import dbscan, hdbscan, spectral, ward
+from shoalkit.operators.clustering import bands, cluster_tree, dbscan, hdbscan, spectral
 from shoalkit.operators.clustering.kmeans import fit_kmeans
 from shoalkit.operators.clustering.mixture import fit_mixtures
 from shoalkit.operators.clustering.ward import fit_ward
 from shoalkit.operators.moments import Moments, pairwise_correlation
-from shoalkit.operators.neighbours import components, graph, regions, search, tiling
-from shoalkit.operators.neighbours.bridges import bridges
+from shoalkit.operators.neighbours import bridges, components, graph, regions, search, tiling
+from shoalkit.operators.neighbours.metrics import EUCLIDEAN
 from shoalkit.operators.points import Points, as_points, draw_rows
 from shoalkit.operators.ranking import number_rows, with_adjacent
 from shoalkit.operators.reduction.kernel import fit_kernel_pca
@@ -148,9 +148,9 @@ def test_connected_components_of_a_long_chain_and_a_hub(spark, monkeypatch):
     assert sorted(found) == expected
 
 
-@pytest.mark.parametrize("tree_basins", [10**6, 1])
-def test_hdbscan(spark, x, monkeypatch, tree_basins):
-    monkeypatch.setattr(hdbscan, "TREE_BASINS", tree_basins)
+@pytest.mark.parametrize("band_edges", [10**6, 120])
+def test_hdbscan(spark, x, monkeypatch, band_edges):
+    monkeypatch.setattr(bands, "BAND_EDGES", band_edges)
     monkeypatch.setattr(hdbscan, "TASK_SITES", 100)
     labels, strength, outlier_score = brute.hdbscan(x, 15, 4)
     result = frame(hdbscan.hdbscan(*point_table(spark, x), min_cluster_size=15, min_samples=4), "key")
@@ -159,21 +159,27 @@ def test_hdbscan(spark, x, monkeypatch, tree_basins):
     assert np.abs(result.outlier_score - outlier_score).mean() <= 0.001
 
 
-def test_hdbscan_keeps_more_clusters_than_a_tree_should_have_basins(spark, few_tiles, monkeypatch):
-    monkeypatch.setattr(hdbscan, "TREE_BASINS", 20)
+def test_hdbscan_keeps_more_clusters_than_a_task_may_hold(spark, few_tiles, monkeypatch):
+    monkeypatch.setattr(bands, "BAND_EDGES", 70)
+    monkeypatch.setattr(cluster_tree, "TASK_CLUSTERS", 70)
     group = np.repeat(np.arange(100), 16)
     x = np.column_stack(np.divmod(group, 10)) + np.random.default_rng(0).normal(0, 0.02, (len(group), 2))
     assert frame(hdbscan.hdbscan(*point_table(spark, x)), "key").cluster_no.tolist() == group.tolist()
 
 
-def test_bridges_are_the_shortest_links_between_parts_in_any_tiles(spark):
+@pytest.mark.parametrize("held_parts", [100, 0])
+def test_bridges_are_the_shortest_links_between_parts_in_any_tiles(spark, monkeypatch, held_parts):
+    monkeypatch.setattr(bridges, "HELD_PARTS", held_parts)
     random = np.random.default_rng(1)
     part = random.integers(7, size=600)
     x = random.uniform(0, 40, (7, 3))[part] + random.normal(size=(600, 3))
     points = as_points(*point_table(spark, x)).withColumn("part", pick(part, "bigint", F.col("id").cast("int")))
     tiles = tiling.Tiling(points, len(x))
+    sites = tiles.place(points).withColumns({"core": F.lit(0.0), "farthest": F.lit(0.0)})
+    none_known = small_table(spark, [], "a bigint, b bigint, distance double")
     with Scratch() as scratch:
-        found = {row.distance for links in bridges(tiles.place(points), tiles, scratch) for row in links.collect()}
+        ways = bridges.bridges(sites, none_known, tiles, EUCLIDEAN, scratch)
+        found = {row.length for links in ways for row in links.collect()}
     a, b = np.triu_indices(7, 1)
     gaps = np.array([brute.gaps(x[part == i], x[part == j]).min() for i, j in zip(a, b)])
     np.testing.assert_allclose(sorted(found), gaps[spanning_forest(7, a, b, gaps)])
@@ -229,7 +235,7 @@ def test_ward_by_reciprocal_pairs_equals_merging_one_pair_at_a_time(spark):
     x = np.random.default_rng(0).standard_t(3, size=(9000, 3))
     with Points(*point_table(spark, x)) as points:
         tree = fit_ward(points)
-    np.testing.assert_allclose(tree.heights, np.sort(ward._chain(x, np.ones(len(x)), np.zeros(len(x)))[1]))
+    np.testing.assert_allclose(tree.heights, brute.ward_heights_by_chain(x)[::-1])
 
 
 @pytest.mark.parametrize("seed", [0, 1])
@@ -237,9 +243,9 @@ def test_kernel_pca_finds_small_piles_among_many_lone_rows(spark, seed):
     x = np.random.default_rng(seed).uniform(0, 30, (40_000, 5))
     x[:30], x[30:55] = x[0], x[30]
     with Points(*point_table(spark, x)) as points:
-        model = fit_kernel_pca(points, gamma=10, seed=seed)
+        model = fit_kernel_pca(points, gamma=10, tolerance=0.01, seed=seed)
     np.testing.assert_allclose(model.eigenvalues, [30, 25], rtol=0.01)
-    assert model.approximate and model.error <= 0.01
+    assert model.accuracy["error"] <= 0.01
 
 
 def test_mixtures_are_found_beside_a_pile_of_nearly_all_rows(spark):
@@ -332,7 +338,7 @@ def test_a_hot_key_is_spread_over_the_partitions(spark):
 
 def test_many_levels_are_encoded_without_a_broadcast(spark):
     table = spark.range(3000).selectExpr("id", "format_string('%05d', IF(id < 1000, 0, id - 999)) AS text")
-    coded = encoding.Levels(table, ["text"]).encode(table, "id", "text", "code")
+    coded = encoding.Levels.of(table, ["text"]).encode(table, "text", "code")
     assert coded.where("code = int(text)").count() == 3000
 
 

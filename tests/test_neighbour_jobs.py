@@ -80,9 +80,7 @@ def test_dbscan_eps_sweep(spark, small):
 def test_hdbscan_scores(spark, data):
     labels, strength, outlier_score = brute.hdbscan(coordinates(data)[1], 15, 15)
     result = frame(clusters.hdbscan_scores(spark, data), "point_id")
-    assert (result.cluster_no == labels).mean() >= 0.99
-    assert np.abs(result.strength - strength).mean() <= 0.005
-    assert np.abs(result.outlier_score - outlier_score).mean() <= 0.005
+    np.testing.assert_allclose(result.iloc[:, 1:].T, [labels, strength, outlier_score], atol=1e-9)
 
 
 def test_hdbscan_for_k(spark, tiny):
@@ -90,7 +88,7 @@ def test_hdbscan_for_k(spark, tiny):
     result = frame(tuning.hdbscan_for_k(spark, tiny), "min_cluster_size", "min_samples")
     expected = [brute.hdbscan(x, row.min_cluster_size, row.min_samples)[0].max() + 1 for row in result.itertuples()]
     assert len(result) == 305
-    assert (result.n_clusters == expected).mean() >= 0.98
+    assert result.n_clusters.tolist() == expected
     assert result.index[result.selected].tolist() == [(result.n_clusters - 3).abs().idxmin()]
 
 

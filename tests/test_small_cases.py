@@ -156,7 +156,7 @@ def test_equal_rows_fill_one_cluster_only(spark):
     with Points(*_line(spark, 2, 2, 2, 2)) as points:
         assert list(fit_kmeans(points, [1, 2, 9])) == list(fit_fuzzy(points, [1, 2])) == [1]
         assert list(fit_mixtures(points, [1, 2])) == [1]
-        assert fit_map(points).hits.sum() == 4
+        assert sum(node.n_points for node in fit_map(points).nodes().collect()) == 4
         assert not fit_kernel_pca(points, gamma=1).eigenvalues.any()
         merges = fit_ward(points).dendrogram(spark).collect()
     assert merges == [(1, 2, None, 3, 1, 0), (2, 3, None, 2, 1, 0), (3, None, None, 1, 1, 0)]
