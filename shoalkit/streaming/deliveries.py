@@ -5,34 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalkit.functions.text import parse_code
 from shoalkit.jobs import job
-from shoalkit.operators.cleaning import coerce_numeric
 from shoalkit.operators.joins import lookup_join
+from shoalkit.plans.deliveries import ORIGIN, newest_versions, parse_files, typed_records
 from shoalkit.runtime import Scratch
 from shoalkit.sources import sheets
-from shoalkit.sources.tables import MEASURES, SHEET_COLUMNS
 from shoalkit.sources.workspace import Workspace
 from shoalkit.streaming.batches import AppendTable, KeyedTable, catch_up, stream_table
 
-_ORIGIN = ["file_name", "record_no", "file_id"]
-
-
-def _newest_versions(files: DataFrame) -> DataFrame:
-    return files.groupBy("file_name").agg(F.max(F.struct("exported_at", "file_id")).alias("version"))
-
-
-def _parse(files: DataFrame) -> DataFrame:
-    return sheets.read_sheets(files, ["file_id", "file_name"], SHEET_COLUMNS)
-
-
-def _typed(records: DataFrame) -> DataFrame:
-    kept = records.where(F.col("status") == sheets.KEPT).select(*_ORIGIN, *SHEET_COLUMNS)
-    return coerce_numeric(kept.withColumn("stn_code", parse_code("stn_code")), MEASURES)
-
 
 def _refused(records: DataFrame) -> DataFrame:
-    return records.where(F.col("status") != sheets.KEPT).select(*_ORIGIN, F.col("status").alias("reason"), "fields")
+    return records.where(F.col("status") != sheets.KEPT).select(*ORIGIN, F.col("status").alias("reason"), "fields")
 
 
 @job
@@ -44,18 +27,18 @@ def ingest_files_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     the older version at once without rewriting them.
     """
     files, out = stream_table(spark, data_dir, "station_files"), Workspace(spark, out_dir)
-    parsed = _parse(files)
-    records = AppendTable(out.child("records"), _typed(parsed).schema)
+    parsed = parse_files(files)
+    records = AppendTable(out.child("records"), typed_records(parsed).schema)
     quarantine = AppendTable(out.child("quarantine"), _refused(parsed).schema)
-    versions = KeyedTable(out.child("versions"), _newest_versions(files).schema, ["file_name"])
+    versions = KeyedTable(out.child("versions"), newest_versions(files).schema, ["file_name"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = versions.read(before=batch_id).withColumnRenamed("version", "stored")
-        compared = _newest_versions(batch).join(stored, "file_name", "left")
+        compared = newest_versions(batch).join(stored, "file_name", "left")
         with Scratch() as scratch:
             newer = scratch.table(compared.where("stored IS NULL OR version > stored").drop("stored"))
-            fresh = scratch.cache(_parse(batch.join(newer.select("version.file_id"), "file_id", "left_semi")))
-            records.append(batch_id, _typed(fresh))
+            fresh = scratch.cache(parse_files(batch.join(newer.select("version.file_id"), "file_id", "left_semi")))
+            records.append(batch_id, typed_records(fresh))
             quarantine.append(batch_id, _refused(fresh))
             versions.upsert(batch_id, newer)
 
