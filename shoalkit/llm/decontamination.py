@@ -4,8 +4,10 @@ Jaccard similarity cannot find a short test item in a long document, because the
 Containment can: it is the share of the item's word shingles that the document has.
 
 1. Items are partitioned by the size of their shingle set, in powers of two. Each gets a bottom-k MinHash sketch
-   whose length follows from its partition's upper bound.
-2. A document's sketch is its hashes up to the largest min-hash of the partitions that it is long enough to contain.
+   whose length follows from its partition's upper bound. An item with fewer words than a shingle is one shingle, in a
+   partition for that width.
+2. For each width, a document's sketch is its hashes up to the largest min-hash of the partitions that it is long
+   enough to contain.
 3. A pair is a candidate if the sketches share enough min-hashes. An item's sketch is longer than the number of
    shingles that a match may lack, so no match is lost.
 4. Candidates are verified by the exact containment of their shingles, as strings.
@@ -25,28 +27,35 @@ from shoalkit.runtime import Scratch, materialize
 SPARE_MIN_HASHES = 2
 # A shingle as a string takes about as much room as this many rows of numbers.
 ROWS_PER_SHINGLE = 2
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
-def _with_words(df: DataFrame, id_column: str, width: int) -> DataFrame:
-    """The lower-cased runs of letters and digits of each text, and the ``starts`` of its shingles among them."""
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-    count = F.size("words")
-    starts = F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - width, F.lit(0))))
-    return df.select(id_column, words.alias("words")).withColumn("starts", starts)
+def _with_words(df: DataFrame, id_column: str) -> DataFrame:
+    """The lower-cased runs of letters and digits of each text. In unspaced scripts, each character is a word."""
+    spaced = F.regexp_replace(F.lower("text"), UNSPACED, " $0 ")
+    return df.select(id_column, F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "").alias("words"))
 
 
-def _shingle_at(start: Column, width: int) -> Column:
-    return F.concat_ws(" ", *(F.get("words", start + step) for step in range(width)))
+def _starts(width: Column) -> Column:
+    """Where the shingles of a ``width`` begin among the ``words``; null if there are too few."""
+    return F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
 
 
-def _shingle_sets(df: DataFrame, id_column: str, width: int, name: str) -> DataFrame:
-    shingles = F.array_distinct(F.transform("starts", lambda start: _shingle_at(start, width)))
-    return _with_words(df, id_column, width).select(id_column, shingles.alias(name))
+def _shingle_at(start: Column, width: Column, widest: int) -> Column:
+    return F.concat_ws(" ", *(F.when(width > step, F.get("words", start + step)) for step in range(widest)))
+
+
+def _shingle_set(width: Column, widest: int) -> Column:
+    shingles = F.transform(_starts(width), lambda start: _shingle_at(start, width, widest))
+    return F.array_distinct(F.ifnull(shingles, F.array()))
 
 
 def _sketch_items(items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Each distinct item with its ``size_class``, its ``sketch`` and how much of both a match must have."""
-    sets = _shingle_sets(items, "item_id", width, "shingles").where(F.size("shingles") > 0).distinct()
+    """Each distinct item's ``width``, ``size_class``, ``shingles`` and ``sketch``, and how many a match must have."""
+    worded = _with_words(items, "item_id").withColumn("width", F.least(F.size("words"), F.lit(width)))
+    shingles = _shingle_set(F.col("width"), width).alias("shingles")
+    sets = worded.where("size(words) > 0").select("item_id", "width", shingles).distinct()
     size = F.size("shingles").cast("bigint")
 
     def may_lack(shingles: Column) -> Column:
@@ -65,24 +74,34 @@ def _sketch_items(items: DataFrame, threshold: Fraction, width: int) -> DataFram
     ).withColumn("hashes_needed", F.size("sketch") - may_lack(size))
 
 
+def _widths(partitions: list[Row], usual: int) -> list[int]:
+    return sorted({part.width for part in partitions}) or [usual]
+
+
 def _sketch_documents(docs: DataFrame, partitions: list[Row], width: int) -> DataFrame:
     """One row for each ``min_hash`` of a document that the sketch of a small enough item could hold."""
     lowest = F.lit(-(2**63))
-    limits = (F.when(F.size("starts") >= part.shingles_needed, part.largest_hash) for part in partitions)
-    limited = _with_words(docs, "doc_id", width).withColumn("limit", F.greatest(lowest, lowest, *limits))
-    # An outer explode makes Spark infer no filter on the array, which would split every text twice.
-    starts = limited.select("doc_id", "words", "limit", F.explode_outer("starts").alias("start"))
-    hashed = starts.select("doc_id", "limit", F.xxhash64(_shingle_at(F.col("start"), width)).alias("min_hash"))
-    return hashed.where("min_hash <= limit").drop("limit")
+
+    def sketch(own_width: int) -> Column:
+        count, own = F.size("words") - own_width + 1, [part for part in partitions if part.width == own_width]
+        limits = (F.when(count >= part.shingles_needed, part.largest_hash) for part in own)
+        return F.struct(F.lit(own_width).alias("width"), F.greatest(lowest, lowest, *limits).alias("limit"))
+
+    sketches = F.array(*map(sketch, _widths(partitions, width)))
+    # An outer generator makes Spark infer no filter on its array, which would split every text twice.
+    limited = _with_words(docs, "doc_id").select("*", F.inline_outer(sketches))
+    starts = limited.select("*", F.explode_outer(_starts(F.col("width"))).alias("start"))
+    min_hash = F.xxhash64(_shingle_at(F.col("start"), F.col("width"), width))
+    return starts.select("doc_id", "limit", min_hash.alias("min_hash")).where("min_hash <= limit").drop("limit")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Every document and test item such that the document has at least ``threshold`` of the item's shingles.
 
     ``items`` has ``item_id`` and ``text``. Shingles are ``width`` consecutive words, ignoring case and punctuation.
-    Returns ``doc_id``, ``item_id`` and the exact ``containment``.
+    In scripts without spaces, each character is a word. Returns ``doc_id``, ``item_id`` and the exact ``containment``.
 
-    A text with fewer words is a single shingle, so a very short item matches only a document of the same words.
+    An item with fewer words is found wherever all of them stand in a row. Documents of any length are read whole.
     Null texts and texts without words match nothing. Documents without an id are ignored; documents that share
     one, and repeated items, count once. An item without an id is reported with a null id. Other columns are not
     read, and an empty table on either side gives no rows.
@@ -93,7 +112,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, width
     with Scratch() as scratch:
         sketched = scratch.table(_sketch_items(items, Fraction(threshold).limit_denominator(10_000), width))
         partitions = (
-            sketched.groupBy("size_class")
+            sketched.groupBy("width", "size_class")
             .agg(
                 F.min("shingles_needed").alias("shingles_needed"),
                 F.max(F.array_max("sketch")).alias("largest_hash"),
@@ -112,7 +131,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.75, width
             .select("doc_id", "item_no")
         )
 
-        suspects = _shingle_sets(only_ids(docs, candidates), "doc_id", width, "own_shingles")
+        own_shingles = F.concat(*(_shingle_set(F.lit(own), own) for own in _widths(partitions, width)))
+        suspects = _with_words(only_ids(docs, candidates), "doc_id").withColumn("own_shingles", own_shingles)
         pairs = join_counted(
             join_counted(suspects, candidates, ["doc_id"]),
             sketched.select("item_no", "item_id", "shingles", "shingles_needed"),

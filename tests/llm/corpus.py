@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import random
 import re
 import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +89,16 @@ def smallest_reachable(ids, pairs) -> dict[int, int]:
     return labels
 
 
+@functools.cache
+def _as_words(text: str) -> str:
+    spaced = "".join(f" {sign} " if unicodedata.east_asian_width(sign) == "W" else sign for sign in text.lower())
+    return " ".join(re.findall(r"[^\W_]+", spaced))
+
+
 def containment(item: str, text: str) -> float:
-    own, wanted = (shingles(" ".join(re.findall(r"[^\W_]+", part.lower()))) for part in (text, item))
-    return len(own & wanted) / max(len(wanted), 1)
+    """The share of an item's shingles that a plain substring search finds in a text."""
+    wanted, searched = shingles(_as_words(item)), f" {_as_words(text)} ".encode()
+    return sum(b" %s " % b" ".join(shingle) in searched for shingle in wanted) / max(len(wanted), 1)
 
 
 def repeated_bytes(texts: dict[int, str], length: int) -> dict[int, np.ndarray]:
@@ -105,6 +114,23 @@ def repeated_bytes(texts: dict[int, str], length: int) -> dict[int, np.ndarray]:
     return removed
 
 
+def repeated_words(text: str, earlier: list[str]) -> np.ndarray:
+    """Which words lie in 50 or more that are 75% similar to a stretch of an earlier text, by trying every range.
+
+    Both begin and end with shared shingles. The texts must neither repeat nor reorder shingles.
+    """
+    words = text.split()
+    own, repeated = [tuple(words[at : at + 5]) for at in range(len(words) - 4)], np.zeros(len(words), dtype=bool)
+    for other in map(str.split, earlier):
+        places = {tuple(other[at : at + 5]): at for at in range(len(other) - 4)}
+        if pairs := [(at, places[shingle]) for at, shingle in enumerate(own) if shingle in places]:
+            at, there = np.array(pairs).T
+            length, other_length, shared = (values - values[:, None] + 1 for values in (at, there, np.arange(len(at))))
+            for first, last in np.argwhere((length >= 46) & (shared >= 0.75 * (length + other_length - shared))):
+                repeated[at[first] : at[last] + 5] = True
+    return repeated
+
+
 def spelling_groups(counts: dict[str, int], dominance: int = 10) -> list[dict]:
     """Every word with its form and root, by trying all single edits."""
     alphabet, near, forms = set("".join(counts)), {}, {}

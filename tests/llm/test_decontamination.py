@@ -31,6 +31,17 @@ def test_leaks_are_exactly_the_pairs_with_enough_containment(spark, any_limits):
     assert sorted(found) == sorted((*pair, share) for pair, share in shares.items() if share >= 0.75)
 
 
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark):
+    prose = Prose()
+    # The items are made up for this test.
+    items = ["Zyzzyva9", "tidal bore", "name 3 lakes", "Who wrote Moby Dick?", "请问世界上最深的湖泊位于哪个国家", "湖水"]
+    copied = [f"{prose.words(200)} 他说{item}之后 {prose.words(200)}" for item in items]
+    at_the_end = [f"{prose.words(400)} {item}" for item in items]
+    clean = ["Zyzzyva99 bore tidal", "who wrote moby", "name 3 big lakes", "世界上最深的海 湖的水"]
+    found = find_leaks(table(spark, copied + at_the_end + clean), _items(spark, enumerate(items))).collect()
+    assert sorted(found) == [(doc_id, doc_id % len(items), 1.0) for doc_id in range(2 * len(items))]
+
+
 def test_no_step_runs_python(spark, monkeypatch):
     plans, frame = [], type(spark.range(0))
     writer = frame.write
