@@ -31,11 +31,14 @@ SPACERS = " .-_*/~"
 
 READ_AS_LETTER, LEAVE_INSIDE_WORD, LEAVE_AFTER_WORD = 1.5, 5.0, 2.0
 DROP_LONE, DROP_FROM_TRIPLE, DROP_FROM_LONGER_RUN, DROP_FROM_SPELLED_OUT = 6.0, 3.0, 0.3, 0.1
+# In a spelled-out run, a space may still end a word, but any other spacer hardly does.
+KEEP_SPELLING_SPACE, KEEP_SPELLING_SIGN = 3.0, 20.0
 # A lone space or a doubled letter is doubtful only if it and the next character cost more than the first figure,
 # while that character would cost less than the second without it.
 SURPRISE, PLAUSIBLE = 14.0, 6.0
-# Longer stretches are decoded piece by piece.
-MAX_LATTICE = 128
+# Longer stretches are decoded in pieces side by side, each with so much of its neighbours that the best paths
+# have long merged where its own columns begin and end.
+PIECE_COLUMNS, OVERLAP = 128, 32
 BATCH_LATTICES = 4096
 
 # The model knows 32 symbols: a word break, a to z, and five classes of bytes of other letters.
@@ -49,6 +52,8 @@ _STAY, _DROP = 0, 1
 _WRITTEN = np.array(
     [list(bytes([byte, 0]) + LOOKALIKES.get(chr(byte), "").encode().ljust(5, b"\0")) for byte in range(256)], np.uint8
 )
+# The length of the UTF-8 character that begins with each byte.
+_CHARACTER_BYTES = bytes(1 + (byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256))
 IS_LETTER = bytes(symbol != BREAK for symbol in _SYMBOLS)
 
 
@@ -72,6 +77,19 @@ def _as_lines(column: pa.Array) -> Texts:
     return Texts(np.insert(texts.data, texts.offsets[1:], ord("\n")), texts.offsets + np.arange(len(texts) + 1))
 
 
+def _spelling_spacers(data: np.ndarray, solid: np.ndarray, spacers: np.ndarray) -> np.ndarray:
+    """Mark the ``spacers`` that stand between single characters, if the next or the one before is their like."""
+    after = spacers + 1 + translate(data[spacers + 1], _CHARACTER_BYTES)
+    spacers, after = spacers[~solid[after]], after[~solid[after]]
+    first_byte = spacers - 1
+    for _ in range(3):
+        first_byte -= data[first_byte] >> 6 == 0b10
+    spacers, after = spacers[~solid[first_byte - 1]], after[~solid[first_byte - 1]]
+    linked, marks = np.isin(after, spacers) & (data[after] == data[spacers]), np.zeros(len(data), dtype=bool)
+    marks[spacers[linked]] = marks[after[linked]] = True
+    return marks
+
+
 def _gram_codes(data: np.ndarray) -> np.ndarray:
     """The n-gram of symbols that ends at each byte, as one number."""
     symbols = translate(data, _SYMBOLS).astype(np.uint32)
@@ -106,15 +124,16 @@ class CharacterModel:
     def restore(self, column: pa.Array) -> Texts:
         """The likeliest intended texts, in lower case."""
         lines = _as_lines(column)
-        drop_costs, readable = self._doubts(lines)
+        drop_costs, readable, spelled_out = self._doubts(lines)
         doubtful = readable | (drop_costs > 0)
         starts, ends = lines.runs(doubtful | translate(lines.data, IS_LETTER, bool))
         suspects = np.unique(np.searchsorted(starts, np.flatnonzero(doubtful), "right") - 1)
         # A lattice includes the break after its word.
         starts, ends = starts[suspects], ends[suspects] + 1
-        pieces = -((starts - ends) // MAX_LATTICE)
-        starts = np.repeat(starts, pieces) + MAX_LATTICE * ranges(np.zeros_like(pieces), pieces)
-        lengths = np.minimum(np.repeat(ends, pieces) - starts, MAX_LATTICE)
+        pieces = -((starts - ends) // PIECE_COLUMNS)
+        own_starts = np.repeat(starts, pieces) + PIECE_COLUMNS * ranges(np.zeros_like(pieces), pieces)
+        starts = np.maximum(np.repeat(starts, pieces), own_starts - OVERLAP)
+        lengths = np.minimum(np.repeat(ends, pieces), own_starts + PIECE_COLUMNS + OVERLAP) - starts
 
         written, dropped = lines.data.copy(), [lines.offsets[1:] - 1]
         for batch in chunks(len(starts), BATCH_LATTICES):
@@ -124,15 +143,18 @@ class CharacterModel:
             following = np.minimum(columns + 1, len(readable) - 1)
             goes_on = readable[following] | translate(lines.data[following], IS_LETTER, bool)
             channel[:, _STAY] = readable[columns] * np.where(goes_on, LEAVE_INSIDE_WORD, LEAVE_AFTER_WORD)
+            keeping = np.where(lines.data[columns] == ord(" "), KEEP_SPELLING_SPACE, KEEP_SPELLING_SIGN)
+            channel[:, _STAY] += spelled_out[columns] * keeping
             channel[:, _DROP] = np.where(drop_costs[columns] > 0, drop_costs[columns], np.inf)
             choices = self.best_paths(readings, channel, lengths[batch])
-            written[columns] = readings[np.arange(len(columns)), choices]
-            dropped.append(columns[choices == _DROP])
+            own = (columns - np.repeat(own_starts[batch], lengths[batch])) // PIECE_COLUMNS == 0
+            written[columns[own]] = readings[own, choices[own]]
+            dropped.append(columns[own & (choices == _DROP)])
         dropped = np.sort(np.concatenate(dropped))
         return Texts(np.delete(written, dropped), lines.offsets - np.searchsorted(dropped, lines.offsets))
 
-    def _doubts(self, lines: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte the cost of dropping it, or 0 if it must stay; and whether it may stand for a letter."""
+    def _doubts(self, lines: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per byte: the cost of dropping it (0 if it must stay), whether it may be a letter, and if it spells out."""
         data = lines.data
         letter, sign = translate(data, IS_LETTER, bool), _is_one_of(data, "".join(LOOKALIKES))
         punctuation = _is_one_of(data, PUNCTUATION)
@@ -142,8 +164,7 @@ class CharacterModel:
         spacer = _is_one_of(data, SPACERS)
         solid = glyph & ~spacer
         between = spacer & _ahead(solid, -1) & _ahead(solid, 1)
-        between_singles = between & ~_ahead(solid, -2) & ~_ahead(solid, 2)
-        spelled_out = between_singles & (_ahead(between_singles, -2) | _ahead(between_singles, 2))
+        spelled_out = _spelling_spacers(data, solid, np.flatnonzero(between))
         starts, ends = lines.runs(glyph & ~letter | spelled_out)
         near_letter = letter[starts - 1] | letter[ends]
         in_word = letter.copy()
@@ -162,7 +183,7 @@ class CharacterModel:
         drop_costs[third | _ahead(third, 1)] = DROP_FROM_TRIPLE
         drop_costs[fourth | _ahead(fourth, 1) | _ahead(fourth, 2)] = DROP_FROM_LONGER_RUN
         drop_costs[spelled_out & in_word] = DROP_FROM_SPELLED_OUT
-        return drop_costs, sign & in_word
+        return drop_costs, sign & in_word, spelled_out & in_word
 
     def best_paths(self, readings: np.ndarray, channel: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Viterbi decoding of many lattices in step; gives the arc chosen in each column.

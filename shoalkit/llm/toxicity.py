@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import positions, run_starts
-from shoalkit.functions.blocks import Block, concat, sort_by, take, to_block
+from shoalkit.functions.blocks import Block, concat, flatten, sort_by, take
 from shoalkit.llm.deobfuscation import IS_LETTER, CharacterModel, fit_character_model
-from shoalkit.llm.exchange import Batches, Layout, map_batches, map_shards
+from shoalkit.llm.exchange import Batches, Layout, map_batches, map_shards, sum_over_tasks
 from shoalkit.llm.tables import balanced_sample, join_counted
-from shoalkit.llm.texts import ODD, Texts, Words, bucket_of, slices, text_function
+from shoalkit.llm.texts import ODD, Texts, Words, bucket_of, offsets_of, slices, text_function
 from shoalkit.runtime import Scratch, cores
 
 # The lengths, in bytes, of the word beginnings that are cues.
@@ -34,14 +34,21 @@ MAX_VOTES = 3
 # A cue's evidence is the log likelihood ratio of its leaning to toxic examples. It is considered from the first
 # figure on, and trusted from about the second.
 MIN_EVIDENCE, CONVINCING_EVIDENCE = 2.0, 8.0
-MAX_CUES = 20_000
+# Rates are fitted on Spark until the cues that are not yet at zero occur no more often than this in toxic examples.
+HELD_OCCURRENCES = 500_000
 # An untrusted cue is taken to explain this many toxic examples by luck, and to occur in this many more harmless ones.
 LUCK, DOUBT = 0.2, 0.5
 ITERATIONS = 60
+# One task screens about as many cues as so many examples have.
+SHARD_EXAMPLES = 500
 MIN_RATE = 1e-9
 
 _SIEVE_BITS = 20
-_TALLIES = Layout(cue=np.int64, toxic=np.int32, harmless=np.int32, exposure=np.float64)
+# A cue's votes and exposure in one toxic ``example``, or in several harmless ones.
+_TALLIES = Layout(cue=np.int64, example=np.int32, votes=np.int32, exposure=np.float32)
+_HARMLESS = -1
+# Each cue also lists the toxic ``examples`` that have it, and their ``exposures`` to it.
+_SUSPECTS = "cue bigint, rate double, evidence double, exposure double, examples array<int>, exposures array<float>"
 
 
 def _cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,41 +134,92 @@ class ToxicityModel:
         return text_function(lambda column: restore(column).to_arrow().cast(pa.string()), "string", text)
 
 
-def _tally(found: Block, is_toxic: np.ndarray) -> Block:
-    votes, toxic = np.minimum(found["forms"], MAX_VOTES), is_toxic[found["row"]]
-    return _by_cue(found | {"toxic": votes * toxic, "harmless": votes * ~toxic})
+def _tally(found: Block, examples: np.ndarray) -> Block:
+    """The ``_TALLIES`` of the cues that were ``found``, in order, in texts with the given numbers as examples."""
+    example = examples[found["row"]]
+    firsts, votes = run_starts(found["cue"], example), np.minimum(found["forms"], MAX_VOTES)
+    votes, exposure = np.add.reduceat(votes, firsts), np.add.reduceat(found["exposure"], firsts)
+    return {"cue": found["cue"][firsts], "example": example[firsts], "votes": votes, "exposure": exposure}
 
 
-def _by_cue(tallies: Block) -> Block:
-    firsts = run_starts(tallies["cue"])
-    sums = {name: np.add.reduceat(tallies[name], firsts) for name in ("toxic", "harmless", "exposure")}
-    return sums | {"cue": tallies["cue"][firsts]}
-
-
-def _suspects(tallies: Block, toxic_share: float) -> Block:
+def _suspects(tallies: Block, toxic_share: float) -> pa.RecordBatch:
     """The cues that toxic examples have more often than chance explains, with that ``evidence``."""
-    tallies = take(tallies, tallies["toxic"] > toxic_share * (tallies["toxic"] + tallies["harmless"]))
-    toxic, harmless = tallies["toxic"], tallies["harmless"]
-    share = toxic / (toxic + harmless)
+    tallies = take(tallies, np.lexsort((tallies["example"], tallies["cue"])))
+    firsts, is_toxic = run_starts(tallies["cue"]), tallies["example"] != _HARMLESS
+    toxic, harmless = (np.add.reduceat(tallies["votes"] * side, firsts) for side in (is_toxic, ~is_toxic))
+    share = np.maximum(toxic / (toxic + harmless), toxic_share)
     evidence = toxic * np.log(share / toxic_share) + harmless * np.log(np.maximum(1 - share, 1e-9) / (1 - toxic_share))
-    return take(tallies | {"evidence": evidence}, evidence >= MIN_EVIDENCE)
-
-
-def _fit_rates(cues: Block, found: Block, toxic: int, examples: int) -> tuple[np.ndarray, float]:
-    """The rate of each cue and the base rate, from the cues ``found`` in the toxic examples."""
-    cue, (_, row) = np.searchsorted(cues["cue"], found["cue"]), np.unique(found["row"], return_inverse=True)
-    # Cues with strong evidence get a head start, so that a stem explains the examples before its rare forms do.
-    precision = cues["toxic"] / (cues["toxic"] + cues["harmless"] + 1)
-    rates = precision**2 * cues["evidence"] / cues["evidence"].max(initial=1)
-    base_rate, distrust = 0.01, (1 - np.tanh((cues["evidence"] - CONVINCING_EVIDENCE) / 2)) / 2
+    bounds = offsets_of(is_toxic)[np.append(firsts, len(is_toxic))]
+    cues = {
+        "cue": tallies["cue"][firsts],
+        # Cues with strong evidence get a head start, so that a stem explains the examples before its rare forms do.
+        "rate": (toxic / (toxic + harmless + 1)) ** 2 * evidence,
+        "evidence": evidence,
+        "exposure": np.add.reduceat(tallies["exposure"], firsts, dtype=float),
+        "examples": pa.LargeListArray.from_arrays(bounds, tallies["example"][is_toxic]),
+        "exposures": pa.LargeListArray.from_arrays(bounds, tallies["exposure"][is_toxic]),
+    }
+    return pa.record_batch(cues).filter(evidence >= MIN_EVIDENCE)
+
+
+class _Rates:
+    """Some rows of ``_SUSPECTS``. Their part in a step of the fit needs only each toxic example's total chance."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.cues, self.rates, self._exposure = (rows[name].to_numpy() for name in ("cue", "rate", "exposure"))
+        self._distrust = (1 - np.tanh((rows["evidence"].to_numpy() - CONVINCING_EVIDENCE) / 2)) / 2
+        self._cue = np.repeat(np.arange(len(rows)), rows["examples"].value_lengths().to_numpy())
+        self._examples, self._exposures = flatten(rows["examples"]), flatten(rows["exposures"])
+
+    def hazards(self, toxic: int) -> np.ndarray:
+        """What these cues add to the hazard of each of the ``toxic`` examples."""
+        return np.bincount(self._examples, self.rates[self._cue] * self._exposures, toxic)
+
+    def update(self, chances: np.ndarray, step: int) -> np.ndarray:
+        """Set each rate to the share of its cue's exposure in which it explains a toxic example."""
+        explained = self.rates * np.bincount(self._cue, self._exposures / chances[self._examples], len(self.rates))
+        explained = np.maximum(explained - self._distrust * LUCK * min(1, 2 * step / ITERATIONS), 0)
+        self.rates = explained / (self._exposure + self._distrust * DOUBT)
+        return self.rates
+
+
+def _step_on_spark(suspects: DataFrame, base_rate: float, toxic: int, step: int) -> tuple[DataFrame, np.ndarray]:
+    """The suspects whose rates are not 0 after one more step, and the toxic examples' chances before it."""
+
+    def add_hazards(batches: Batches, total: np.ndarray) -> None:
+        for batch in batches:
+            total += _Rates(batch).hazards(toxic)
+
+    def update(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rates = _Rates(batch).update(chances, step)
+            yield batch.drop_columns(["rate"]).append_column("rate", pa.array(rates)).filter(rates > 0)
+
+    chances = -np.expm1(-base_rate - sum_over_tasks(suspects, add_hazards, toxic, np.float64))
+    return map_batches(suspects, update, _SUSPECTS), chances
+
+
+def _fit_rates(
+    suspects: DataFrame, toxic: int, examples: int, scratch: Scratch
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The cues that matter, in order, their rates, and the base rate. A rate of 0 stays 0, so such cues drop out."""
+    suspects = suspects.withColumn("rate", F.col("rate") / (suspects.agg(F.max("evidence")).first()[0] or 1))
+    base_rate, held = 0.01, None
     for step in range(ITERATIONS):
-        hazards = rates[cue] * found["exposure"]
-        chances = -np.expm1(-base_rate - np.bincount(row, hazards, toxic))
-        explained = np.bincount(cue, hazards / chances[row], len(rates))
-        explained = np.maximum(explained - distrust * LUCK * min(1, 2 * step / ITERATIONS), 0)
-        rates = explained / (cues["exposure"] + distrust * DOUBT)
-        base_rate = (np.sum(base_rate / chances) + 0.01) / (examples + 1)
-    return rates, float(base_rate)
+        if held is None and (suspects.agg(F.sum(F.size("examples"))).first()[0] or 0) <= HELD_OCCURRENCES:
+            rows = suspects.toArrow().sort_by("cue")
+            held = _Rates(pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names))
+        if held is None:
+            suspects, chances = _step_on_spark(suspects, base_rate, toxic, step)
+            suspects = scratch.table(suspects)
+        else:
+            chances = -np.expm1(-base_rate - held.hazards(toxic))
+            held.update(chances, step)
+        base_rate = float(np.sum(base_rate / chances) + 0.01) / (examples + 1)
+    if held is None:
+        cues, rates = suspects.where(F.col("rate") > MIN_RATE).select("cue", "rate").toArrow().sort_by("cue").columns
+        return cues.to_numpy(), rates.to_numpy(), base_rate
+    return held.cues[held.rates > MIN_RATE], held.rates[held.rates > MIN_RATE], base_rate
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> ToxicityModel:
@@ -178,30 +236,20 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 1
         texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
         examples = join_counted(texts, chosen, ["doc_id"]).groupBy("text").agg(F.max("label").alias("label"))
         examples = scratch.table(examples.withColumn("example", F.xxhash64("text")).repartition(tasks))
-        count, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
-
-        def restored(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-            for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-                yield batch, characters.restore(batch["text"])
+        keys, is_toxic = (column.to_numpy() for column in examples.select("example", "label").toArrow().columns)
+        toxic, count = np.sort(keys[is_toxic]), len(keys)
 
         def tally(batches: Batches) -> Iterator[Block]:
-            for batch, texts in restored(batches):
-                tallies = _tally(_exposures(texts), batch["label"].to_numpy(zero_copy_only=False))
-                yield _TALLIES.pack(tallies, bucket_of(tallies["cue"], tasks))
-
-        def screen(_: int, batches: Batches) -> Iterator[Block]:
-            yield _suspects(_by_cue(sort_by(_TALLIES.unpack(batches), "cue")), (toxic + 0.5) / (count + 1))
-
-        schema = "cue bigint, toxic bigint, harmless bigint, exposure double, evidence double"
-        suspects = map_shards(map_batches(examples, tally, _TALLIES.schema), tasks, screen, schema)
-        cues = sort_by(to_block(suspects.orderBy(F.desc("evidence"), "cue").limit(MAX_CUES).toArrow()), "cue")
-
-        def find(batches: Batches) -> Iterator[Block]:
-            for batch, texts in restored(batches):
-                found = _exposures(texts, cues["cue"])
-                yield found | {"row": batch["example"].to_numpy()[found["row"]]}
-
-        found = map_batches(examples.where("label"), find, "cue bigint, row bigint, exposure double").toArrow()
-    found = to_block(found.sort_by([("row", "ascending"), ("cue", "ascending")]))
-    rates, base_rate = _fit_rates(cues, found, toxic, count)
-    return ToxicityModel(characters, cues["cue"][rates > MIN_RATE], rates[rates > MIN_RATE], base_rate)
+            for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+                numbers = np.where(batch["label"], toxic.searchsorted(batch["example"]), _HARMLESS)
+                # With the harmless examples next to each other, their tallies add up before they travel.
+                order = np.argsort(numbers)
+                tallies = _tally(_exposures(characters.restore(batch["text"].take(order))), numbers[order])
+                yield _TALLIES.pack(tallies, bucket_of(tallies["cue"], shards))
+
+        def screen(_: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+            yield _suspects(_TALLIES.unpack(batches), (len(toxic) + 0.5) / (count + 1))
+
+        shards = max(tasks, count // SHARD_EXAMPLES)
+        suspects = scratch.table(map_shards(map_batches(examples, tally, _TALLIES.schema), shards, screen, _SUSPECTS))
+        return ToxicityModel(characters, *_fit_rates(suspects, len(toxic), count, scratch))

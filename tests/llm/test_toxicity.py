@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoalkit.llm import deobfuscation
+from shoalkit.llm import deobfuscation, toxicity
 from shoalkit.llm.toxicity import fit_toxicity_model
 from shoalkit.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, Prose, table
@@ -26,6 +26,9 @@ DISGUISES = {
     "mo-ron": "moron",
     "$ t u p 1 d": "stupid",
     "id*ot": "idiot",
+    "m.o.r.o.n.l.a.k.e": "moronlake",
+    "i.d.i.o.t m.o.r.o.n": "idiot moron",
+    "l-o-s-e-r-é": "loseré",
 }
 
 
@@ -105,6 +108,25 @@ def test_a_text_scores_as_the_worst_of_all_its_stretches(model):
         assert score == pytest.approx(-np.expm1(-rate * worst))
 
 
+def test_a_long_lattice_is_decoded_in_pieces_as_it_is_whole(model, prose, monkeypatch):
+    texts = [" ".join(prose.words(count).replace(" ", "")).replace("l", "1") for count in range(40, 400, 9)]
+    in_pieces = _restored(model, texts)
+    monkeypatch.setattr(deobfuscation, "PIECE_COLUMNS", 10**6)
+    assert in_pieces == _restored(model, texts)
+
+
+def test_rates_fitted_on_spark_are_those_fitted_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "ITERATIONS", 3)
+    prose = Prose(vocabulary=500)
+    docs = table(spark, [f"{prose.words(30)} {INSULTS[no % 6] * (no < 40)}" for no in range(200)])
+    labels = _labels(spark, [(no, int(no < 40)) for no in range(200)])
+    in_memory = fit_toxicity_model(docs, labels)
+    monkeypatch.setattr(toxicity, "HELD_OCCURRENCES", 0)
+    on_spark = fit_toxicity_model(docs, labels)
+    assert len(on_spark.cues) >= 6 and on_spark.cues.tolist() == in_memory.cues.tolist()
+    np.testing.assert_allclose([on_spark.base_rate, *on_spark.rates], [in_memory.base_rate, *in_memory.rates])
+
+
 @pytest.mark.parametrize("texts", [[], ["idiot", None]])
 def test_without_labels_nothing_is_toxic(spark, texts):
     docs = table(spark, texts)
