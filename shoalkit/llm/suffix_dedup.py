@@ -24,19 +24,19 @@ from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import ranges, run_starts
 from shoalkit.functions.blocks import Block
-from shoalkit.llm.exchange import Batches, Layout, map_shards, releasing_shuffles
+from shoalkit.llm.exchange import Batches, Layout, map_batches, map_shards, releasing_shuffles
 from shoalkit.llm.induced_sorting import UNKNOWN, Disk, sort_suffixes
 from shoalkit.llm.shared_keys import NOTE, in_text_order, map_shared_keys
 from shoalkit.llm.spans import as_bytes, bytes_between, remove_spans
 from shoalkit.llm.tables import id_and_text, join_counted
-from shoalkit.llm.texts import ODD, Texts, bucket_of, eights, mix, slices, sliding
+from shoalkit.llm.texts import ODD, Texts, bucket_of, eights, mix, offsets_of, slices, sliding
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, shared_folder, task_count
 from shoalkit.sources.files import SharedPath
 
 SHARD_BYTES = 4 << 20
-# An owner with more distinct bytes than this has its windows dealt out to all shards, one by one.
-CROWDED_BYTES = 1 << 30
+# An owner with more bytes than this is dealt out to all shards anchor by anchor, and such an anchor window by window.
+CROWDED_BYTES = SHARD_BYTES
 # A piece also ends at one anchor in this many, so that variants of one text still have most pieces in common.
 ANCHORS_PER_PIECE = 32
 # No UTF-8 text has this byte.
@@ -145,23 +145,44 @@ class _Shard:
             yield {"piece_no": pieces["piece_no"].copy(), "low": low, "high": high}
 
 
+def _cut_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
+    """The runs of windows that have one anchor, which becomes their ``route``."""
+
+    def cut(batches: Batches) -> Iterator[Block]:
+        for batch in (batch[rows] for batch in batches for rows in slices(batch["bytes"])):
+            texts = Texts.of(batch["bytes"])
+            route, row, start, windows = _anchors(length, np.arange(len(texts)), texts).values()
+            sizes = windows + length - 1
+            runs = Texts(texts.data[ranges(texts.offsets[row] + start, sizes)], offsets_of(sizes))
+            origin = {name: batch[name].take(row) for name in ("doc_id", "piece_no")}
+            yield origin | {"skipped": start, "bytes": runs.to_arrow(), "route": route}
+
+    return map_batches(pieces, cut, "doc_id bigint, piece_no bigint, skipped int, bytes binary, route bigint")
+
+
+def _cut_into_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Every single window, with its own hash as its ``route``."""
+    at = F.col("at")
+    windows = pieces.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
+    windows = windows.withColumns({"skipped": F.col("skipped") + at, "bytes": bytes_between(at, at + length)})
+    return windows.withColumn("route", F.xxhash64("bytes")).drop("at")
+
+
 def _deal_out(distinct: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Give every distinct piece a ``shard``, or cut it into windows if its owner is crowded; also the shard count."""
-    loads = scratch.table(distinct.groupBy("owner").agg(F.sum(F.length("bytes")).alias("load")))
-    is_crowded = F.col("load") > CROWDED_BYTES
-    to_sort = F.col("load") * F.when(is_crowded, length).otherwise(1)
-    total, crowded = loads.agg(F.sum(to_sort), F.count_if(is_crowded)).first()
-    shards = max(task_count(distinct.sparkSession, (total or 0) // length), math.ceil((total or 0) / SHARD_BYTES))
-    pieces = distinct.withColumns({"skipped": F.lit(0), "route": F.xxhash64("owner")})
-    if crowded:
-        pieces = join_counted(pieces, loads.where(is_crowded), ["owner"], "left", rows=crowded)
-        windows = (
-            pieces.where(is_crowded)
-            .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
-            .withColumn("bytes", bytes_between(F.col("skipped"), F.col("skipped") + length))
-            .withColumn("route", F.xxhash64("bytes"))
-        )
-        pieces = pieces.where(F.isnull("load")).unionByName(windows)
+    """Give every distinct piece a ``shard``, after cutting up those that would crowd one; also the shard count."""
+    pieces = distinct.selectExpr("doc_id", "piece_no", "0 AS skipped", "bytes", "xxhash64(owner) AS route")
+    is_crowded, load = F.col("load") > CROWDED_BYTES, F.sum(F.length("bytes")).alias("load")
+    for cut in (_cut_by_anchor, _cut_into_windows):
+        loads = scratch.table(pieces.groupBy("route").agg(load))
+        total, crowded = loads.agg(F.zeroifnull(F.sum("load")), F.count_if(is_crowded)).first()
+        if not crowded:
+            break
+        marked = join_counted(pieces, loads.where(is_crowded), ["route"], "left", rows=crowded)
+        finer = scratch.table(cut(marked.where(is_crowded).drop("load"), length))
+        pieces = marked.where(F.isnull("load")).drop("load").unionByName(finer)
+    else:
+        total = pieces.agg(load).first()[0]
+    shards = max(task_count(distinct.sparkSession, total // length), math.ceil(total / SHARD_BYTES))
     shard = F.pmod("route", F.lit(shards)).cast("int")
     return pieces.select(shard.alias("shard"), "doc_id", "piece_no", "skipped", "bytes"), shards
 
@@ -179,10 +200,11 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, disk: Disk | N
     ``kept``. A span may begin or end inside a character.
 
     Large arrays of the suffix sorter go to the folder of ``disk``, which executors must have mounted. By default
-    that is the shared folder; if it is not a mounted path, shards are sorted in memory.
+    that is the shared folder; if it is not a mounted path, shards are sorted in memory. They stay near
+    ``SHARD_BYTES`` either way, unless that many bytes of different pieces all hold one and the same string.
 
-    Null, empty and shorter texts stay as they are. Rows without an id are ignored, rows that share one count once,
-    other columns are not read, and an empty table gives no rows.
+    Texts of any length are read whole; null, empty and shorter ones stay as they are. Rows without an id are ignored,
+    rows that share one count once, other columns are not read, and an empty table gives no rows.
     """
     if not 8 <= length < UNKNOWN:
         raise ValueError(f"the length must be from 8 to {UNKNOWN - 1} bytes")

@@ -4,7 +4,9 @@ import tracemalloc
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shoalkit.llm import suffix_dedup
 from shoalkit.llm.induced_sorting import Disk, sort_suffixes
 from shoalkit.llm.suffix_dedup import remove_repeated_substrings
 from tests.llm.corpus import Prose, by_id, repeated_bytes, table, with_odd_rows
@@ -72,5 +74,22 @@ def test_short_strings_over_two_letters_with_every_array_on_disk(spark, tmp_path
     _assert_as_brute_force(by_id(found), dict(enumerate(texts)), 12)
 
 
+def test_one_owner_of_everything_is_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWDED_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
+    sizes, deal_out = [], suffix_dedup._deal_out
+
+    def measured(*arguments):
+        pieces, shards = deal_out(*arguments)
+        sizes.extend(size for _, size in pieces.groupBy("shard").agg(F.sum(F.length("bytes"))).collect())
+        return pieces, shards
+
+    monkeypatch.setattr(suffix_dedup, "_deal_out", measured)
+    source = Prose().words(8000)
+    texts = [source, *(source[start : start + 700] for start in range(0, len(source), 450))]
+    _assert_as_brute_force(by_id(remove_repeated_substrings(table(spark, texts))), dict(enumerate(texts)), 50)
+    assert len(sizes) > 8 and max(sizes) < 40_000
+
+
 def test_empty_table(spark):
     assert remove_repeated_substrings(table(spark, [])).collect() == []
