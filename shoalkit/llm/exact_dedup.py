@@ -49,8 +49,8 @@ def group_copies(
     Documents are grouped by the first ``hash_bits`` of that digest. Only those that share a hash have their text
     shuffled, to be compared with the first of their group, so a collision never merges different texts.
 
-    Null and empty texts are equal. Rows without an id are ignored, rows that share one count once, other columns
-    are not read, and an empty table gives no rows.
+    Texts of any length are compared whole, and null and empty ones are equal. Rows without an id are ignored, rows
+    that share one count once, other columns are not read, and an empty table gives no rows.
     """
     docs, text = id_and_text(docs), F.col("text")
     content = normalise(text) if normalise else text

@@ -239,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
 
     A text with fewer words is one shingle. A null text or one without words has none and links with nothing. Rows
     without an id are ignored, rows that share one count once, other columns are not read, and an empty table gives
-    no rows.
+    no rows. Texts of any length are compared whole.
     """
     with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
         join = _Join(docs, threshold, width, fragments, scratch)
