@@ -4,8 +4,9 @@ Toxic documents, copies, near copies and documents that contain test items are d
 are packed. Every stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but
 the last return rows of their input unchanged, with all its columns, whatever their names.
 
-A null text counts as empty, and an empty table stays empty. From the second stage on, a row without an id is
-dropped, and of rows that share an id only one goes on.
+Every stage reads a text whole, however long it is; packing cuts a long one across sequences. A null text counts as
+empty, and an empty table stays empty. From the second stage on, a row without an id is dropped, and of rows that
+share an id only one goes on.
 """
 
 from __future__ import annotations
