@@ -7,14 +7,14 @@
 3. An interval join of a document's colliding windows finds the starting positions at which enough hash functions
    collide. The windows there, merged per representative, give pairs of candidate passages.
 4. Candidates are cut from both texts and verified by the Jaccard similarity of their shingles.
-5. A representative may have only a scrap of a passage that two later documents share in full. So a subsequence
-   whose min-hashes all collide, but which its representative lacks, is also matched with all others of its kind.
-6. An edited repeat can hide behind scraps too. The stretches in which enough min-hashes collide are cut into
-   excerpts, grouped by the earliest stretch that has their shingles, so any two with a common shingle meet. One that
-   is not yet removed, and has enough earlier shingles to hold a passage, is matched with its whole group.
+5. A representative may have only a scrap, or a distant variant, of a passage that two later documents share. So the
+   stretches in which enough min-hashes collide are cut into excerpts, grouped by the earliest stretch that has their
+   shingles. A shingle is *pending* if it is not yet removed, although the shingles of this and earlier groups around
+   it would suffice for a passage. Only then are the others in the group asked, and only until one of them is a source.
 
 A repeat is thus found whoever represents its min-hashes. An edited one is subject to the chances of MinHash: the
-longer and the more alike it is, the less likely it is to be missed.
+longer and the more alike it is, the less likely it is to be missed. No number of partners is fixed, so copies that
+all stay just short of the threshold with each other still cost their square.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalkit.functions.arrays import positions, ranges
+from shoalkit.functions.arrays import ranges, run_starts
 from shoalkit.functions.blocks import Block, concat, take, to_block
 from shoalkit.llm.compact_windows import compact_windows
-from shoalkit.llm.exchange import Batches, Layout, map_batches, releasing_shuffles
+from shoalkit.llm.exchange import Batches, Layout, group_batches, map_batches, releasing_shuffles
 from shoalkit.llm.shared_keys import in_text_order, map_shared_keys
 from shoalkit.llm.spans import as_bytes, bytes_between, remove_spans
 from shoalkit.llm.tables import id_and_text, join_counted
@@ -39,11 +39,15 @@ from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, materialize, shuffle_partitions
 
 BYTES_PER_WORD = 6
-# A large group's excerpts are dealt into parts, and its pending ones into lanes, of about this size.
-# Every lane meets every part.
-PART_BYTES = 1 << 20
-# An excerpt is compared with as many sources at a time as fill a matrix of this size.
-MATRIX_CELLS = 1 << 15
+# A large group's excerpts are dealt into parts, and its pending ones into lanes, of about this size. Every lane meets
+# every part. Comparing an excerpt takes as long as if it had so many more bytes.
+PART_BYTES, EXCERPT_BYTES = 1 << 20, 400
+# An excerpt is compared with so many sources first, which mostly settles it, and then with all the others at once.
+FIRST_SOURCES = 48
+# Small parts are split into shingles together, until they have this size.
+MATCHED_BYTES = 1 << 17
+# Runs are judged together until they have so many shingles around them.
+JUDGED_SHINGLES = 1 << 16
 
 # Subsequences that have their min-hash at the token ``centre`` start from ``back`` tokens before it, at ``starts``
 # positions. The bytes from ``left`` to ``right`` hold every subsequence that includes the centre.
@@ -54,13 +58,12 @@ _RETURNED = Layout(
 )
 _OWN, _SOURCE = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
 _PAIRS = ", ".join(f"{name} bigint" for name in _OWN + _SOURCE)
-# All min-hashes collide only for subsequences that start in this range of a candidate's shingles.
-_CANDIDATES = f"{_PAIRS}, full_from bigint, full_to bigint"
 
 _SHINGLE = Layout(key=np.int64, doc_id=np.int64, at=np.int32)
 _SHARED_SHINGLE = Layout(doc_id=np.int64, at=np.int32, first_doc_id=np.int64)
-# A stretch has shingles of a group from ``first`` to ``last``. Only those in the ``dense`` range can be in a passage.
-_RUNS = "stretch bigint, group bigint, first int, last int, dense_from int, dense_to int"
+# A stretch has shingles of a group from ``first`` to ``last``. ``dense`` has a byte for each place around them,
+# from ``dense_from`` on, set if its shingle can be in a passage with one of them.
+_RUNS = "stretch bigint, group bigint, first int, last int, dense_from int, dense binary"
 # ``pending`` has a byte for each shingle, set if it still needs a source. It is null if none does.
 _EXCERPTS = "stretch bigint, group bigint, doc_id bigint, start bigint, end bigint, pending binary"
 
@@ -118,18 +121,18 @@ class PassageSearch:
         left, right = words.starts[first_word] - texts.offsets[row], words.ends[last_word] - texts.offsets[row]
         return windows | {"doc_id": doc_ids[row], "centre": centre, "left": left, "right": right}
 
+    def _overlap_enough(self, windows: Block, centres: np.ndarray) -> np.ndarray:
+        """The interval join: which windows hold a starting position that enough of them hold."""
+        begins = centres - windows["back"]
+        ends, points = begins + windows["starts"], np.sort(begins)
+        depth = np.searchsorted(points, points, "right") - np.searchsorted(np.sort(ends), points, "right")
+        deep = points[depth >= self.collisions]
+        return np.searchsorted(deep, begins) < np.searchsorted(deep, ends)
+
     def candidates(self, windows: Block) -> Iterator[Block]:
-        """Join the intervals of colliding windows, and merge those that overlap enough into pairs of passages."""
+        """Merge the colliding windows that overlap enough into pairs of passages."""
         windows, centres = in_text_order(take(windows, windows["first_doc_id"] < windows["doc_id"]), "centre")
-        begins = centres - windows["back"]
-        ends = begins + windows["starts"]
-        points, stops = np.sort(begins), np.sort(ends)
-        stopped = np.searchsorted(stops, points, "right")
-        depth = np.searchsorted(points, points, "right") - stopped
-        deep, full = points[depth >= self.collisions], depth == self.hashes
-        full_from = np.append(points[full], 2**62)[np.searchsorted(points[full], begins)]
-        full_to = np.append(0, stops[stopped[full]])[np.searchsorted(points[full], ends)]
-        chosen = np.flatnonzero(np.searchsorted(deep, begins) < np.searchsorted(deep, ends))
+        chosen = np.flatnonzero(self._overlap_enough(windows, centres))
         if not len(chosen):
             return
         chosen = chosen[np.argsort(windows["first_doc_id"][chosen], kind="stable")]
@@ -137,10 +140,7 @@ class PassageSearch:
         drifts = np.abs(steps - np.diff(windows["first_centre"]))
         apart = (np.diff(windows["first_doc_id"]) != 0) | (steps >= 2 * self.span) | (drifts >= self.span)
         firsts = np.flatnonzero(np.append(True, apart))
-        origins = centres[chosen][firsts] - np.minimum(windows["centre"][firsts], self.span - 1)
         yield {
-            "full_from": np.minimum.reduceat(full_from[chosen], firsts) - origins,
-            "full_to": np.maximum.reduceat(full_to[chosen], firsts) - origins,
             "doc_id": windows["doc_id"][firsts],
             "start": np.minimum.reduceat(windows["left"], firsts),
             "end": np.maximum.reduceat(windows["right"], firsts),
@@ -152,17 +152,11 @@ class PassageSearch:
     def stretches(self, windows: Block) -> Iterator[Block]:
         """Where enough min-hashes collide with any other documents, as candidates that are their own source."""
         windows, centres = in_text_order(windows, "centre")
-        begins = centres - windows["back"]
-        ends = begins + windows["starts"]
-        points = np.sort(begins)
-        depth = np.searchsorted(points, points, "right") - np.searchsorted(np.sort(ends), points, "right")
-        deep = points[depth >= self.collisions]
-        windows = take(windows, np.searchsorted(deep, begins) < np.searchsorted(deep, ends))
+        windows = take(windows, self._overlap_enough(windows, centres))
         ids, left, right = windows["doc_id"], windows["left"], windows["right"]
         if len(ids):
             firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (left[1:] > right[:-1])))
-            own, zeros = [ids[firsts], left[firsts], np.maximum.reduceat(right, firsts)], np.zeros_like(firsts)
-            yield dict(zip(_OWN + _SOURCE, own + own)) | {"full_from": zeros, "full_to": zeros}
+            yield dict(zip(_OWN + _SOURCE, 2 * [ids[firsts], left[firsts], np.maximum.reduceat(right, firsts)]))
 
     def align(self, own: np.ndarray, source: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """The first and last shingle of each passage in ``own``, the same in ``source``, and their similarity.
@@ -178,8 +172,7 @@ class PassageSearch:
             passage = own[shared[0] : shared[-1] + 1]
             echoes = np.flatnonzero(_is_in(source, passage))
             first, last = _densest(echoes, int(len(passage) / self.threshold))
-            left, right = set(passage.tolist()), set(source[first : last + 1].tolist())
-            similarity = len(left & right) / len(left | right)
+            similarity = _jaccard(passage, source[first : last + 1])
             if similarity >= self.threshold:
                 yield shared[0], shared[-1], first, last, similarity
             elif len(shared) < len(passage):
@@ -188,10 +181,7 @@ class PassageSearch:
                 pending += np.split(shared, [widest[len(widest) // 2] + 1])
 
     def verify(self, batches: Batches) -> Iterator[Block]:
-        """The passages within candidates that come with their bytes as ``passage`` and ``source``.
-
-        Rows with a ``jaccard`` of 0 are the fully colliding subsequences that the source lacks, with their ``content``.
-        """
+        """The passages within candidates that come with their bytes as ``passage`` and ``source``."""
         for batch in (batch[rows] for batch in batches for rows in slices(batch["passage"])):
             pairs = to_block(pa.table(batch.drop_columns(["passage", "source"])))
             own = _Side(Texts.of(batch["passage"]), pairs["start"], self)
@@ -200,14 +190,7 @@ class PassageSearch:
                 rows, first, last, source_first, source_last, similarity = map(np.array, zip(*found))
                 spans = own.byte_range(rows, first, last)
                 spans |= source.byte_range(rows, source_first, source_last, "source_")
-                yield take(pairs, rows) | spans | {"jaccard": similarity, "content": np.zeros_like(rows)}
-
-            counts = np.maximum(pairs["full_to"] - pairs["full_from"], 0)
-            rows, first, content = own.subsequences(pairs["full_from"] * (counts > 0), counts)
-            source_rows, _, known = source.subsequences(0 * counts, source.subsequence_counts * (counts > 0))
-            lacking = ~_is_in(content + rows, np.append(known + source_rows, 0))
-            spans = own.byte_range(rows, first, first + self.span - 1)
-            yield take(take(pairs, rows) | spans | {"jaccard": np.zeros(len(rows)), "content": content}, lacking)
+                yield take(pairs, rows) | spans | {"jaccard": similarity}
 
     def shingles(self, ids: np.ndarray, texts: Texts) -> Block:
         """Every shingle of the texts, with its position."""
@@ -215,34 +198,44 @@ class PassageSearch:
         counts = np.diff(offsets)
         return {"key": shingles.view(np.int64), "doc_id": np.repeat(ids, counts), "at": ranges(0 * counts, counts)}
 
-    def _is_dense(self, places: np.ndarray) -> np.ndarray:
-        """Which of the rising ``places`` lie between two that are far enough apart and well enough filled."""
-        ranks = np.arange(len(places))
+    def _is_dense(self, places: np.ndarray, is_required: np.ndarray) -> np.ndarray:
+        """Which of the rising ``places`` could be in a passage with a required one, if a source had all their shingles.
+
+        A gap between two places is an edit. That costs the source the shingles across it too, at least one fewer
+        than they have words.
+        """
+        ranks, edits = np.arange(len(places)), offsets_of(np.diff(places) > 1)[: len(places)]
         # Gaps that nothing can bridge are shortened, so that the arithmetic stays precise.
         places = offsets_of(np.minimum(np.diff(places), int(len(places) / self.threshold) + 1))[: len(places)]
-        deficit = self.threshold * places - ranks
-        lowest_ahead = np.minimum.accumulate(deficit[::-1])[::-1]
+        deficit = self.threshold * (places + edits * (self.width - 1)) - ranks
+        lowest_ahead, required = np.minimum.accumulate(deficit[::-1])[::-1], offsets_of(is_required)
         farthest = np.searchsorted(lowest_ahead, deficit + 1 - self.threshold + 1e-3, "right") - 1
-        return np.maximum.accumulate(np.where(places[farthest] - places + 1 >= self.span, farthest, -1)) >= ranks
+        begins_passage = (places[farthest] - places + 1 >= self.span) & (required[farthest + 1] > required[:-1])
+        return np.maximum.accumulate(np.where(begins_passage, farthest, -1)) >= ranks
 
     def runs(self, shared: Block) -> Iterator[Block]:
-        """Merge a stretch's nearby shared shingles that have the same earliest stretch, which names their group."""
+        """Merge a stretch's nearby shared shingles that have the same earliest stretch, which names their group.
+
+        Two texts meet in the group of every shingle that they share, so a passage is sought only in the latest of them.
+        """
         if not len(shared["at"]):
             return
         shared, places = in_text_order(shared, "at")
-        known, dense = shared["first_doc_id"] < shared["doc_id"], np.zeros(len(places), dtype=bool)
-        dense[known] = self._is_dense(places[known])
-        order = np.argsort(shared["first_doc_id"], kind="stable")
-        groups, at, dense = shared["first_doc_id"][order], shared["at"][order], dense[order]
-        firsts = np.flatnonzero(np.append(True, (np.diff(groups) != 0) | (np.diff(places[order]) > 2 * self.margin)))
-        yield {
-            "stretch": shared["doc_id"][order[firsts]],
-            "group": groups[firsts],
-            "first": at[firsts],
-            "last": np.maximum.reduceat(at, firsts),
-            "dense_from": np.minimum.reduceat(np.where(dense, at, at.max()), firsts),
-            "dense_to": np.maximum.reduceat(np.where(dense, at + 1, 0), firsts),
-        }
+        groups, at = shared["first_doc_id"], shared["at"]
+        order = np.argsort(groups, kind="stable")
+        ends = np.flatnonzero((np.diff(groups[order]) != 0) | (np.diff(places[order]) > 2 * self.margin))
+        first, last = order[np.append(0, ends + 1)], order[np.append(ends, -1)]
+        runs = {"stretch": shared["doc_id"][first], "group": groups[first], "first": at[first], "last": at[last]}
+        low, stop = places.searchsorted([places[first] - self.margin, places[last] + self.margin + 1])
+        runs |= {"low": low, "count": stop - low, "dense_from": at[low], "size": at[stop - 1] - at[low] + 1}
+        for some in np.split(np.arange(len(low)), run_starts(offsets_of(stop - low)[:-1] // JUDGED_SHINGLES)[1:]):
+            own, bounds = take(runs, some), offsets_of(runs["size"][some])
+            run, near = np.repeat(np.arange(len(some)), own["count"]), ranges(own["low"], own["count"])
+            counts = (groups[near] <= own["group"][run]) & (own["group"] < own["stretch"])[run]
+            run, near, flags = run[counts], near[counts], np.zeros(bounds[-1], np.uint8)
+            dense = self._is_dense((run << 33) + at[near], groups[near] == own["group"][run])
+            flags[(bounds[:-1] - own["dense_from"])[run] + at[near]] = dense
+            yield own | {"dense": Texts(flags, bounds).to_arrow()}
 
     def excerpts(self, batches: Batches) -> Iterator[Block]:
         """The excerpts around the ``runs`` of stretches that come with their ``text`` and ``removed`` byte ranges."""
@@ -252,29 +245,19 @@ class PassageSearch:
             kept = side.outside(*_flattened(batch["removed"]))
             bases, sizes = side.offsets[rows], np.diff(side.offsets)[rows]
             first, last = np.maximum(runs["first"] - self.margin, 0), np.minimum(runs["last"] + self.margin, sizes - 1)
-            low, high = bases + np.minimum(runs["dense_from"], runs["dense_to"]), bases + runs["dense_to"]
-            pending, kept_before = [None] * len(rows), offsets_of(kept)
-            for run in np.flatnonzero(kept_before[high] > kept_before[low]):
-                at = bases[run] + np.arange(first[run], last[run] + 1)
-                pending[run] = (kept[at] & (low[run] <= at) & (at < high[run])).tobytes()
+            dense, pending = Texts.of(batch["runs"].flatten().field("dense")), [None] * len(rows)
+            waits = dense.data & kept[ranges(bases + runs["dense_from"], dense.lengths)]
+            beyond = last + 1 - runs["dense_from"] - dense.lengths
+            for run in np.flatnonzero(np.maximum.reduceat(waits, dense.offsets[:-1])):
+                flags = waits[dense.offsets[run] : dense.offsets[run + 1]].tobytes()
+                pending[run] = bytes(runs["dense_from"][run] - first[run]) + flags + bytes(beyond[run])
             spans = side.byte_range(rows, first, last)
             yield take(stretches, rows) | spans | {"group": runs["group"], "pending": pa.array(pending, pa.binary())}
 
     def match(self, batches: Batches) -> Iterator[Block]:
         """The passages of excerpts with ``pending`` shingles. In each ``part`` they follow its sources, by id."""
-        part, held, sources = None, [], None
-        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            side, found = _Side(Texts.of(batch["text"]), batch["start"].to_numpy(), self), []
-            for row, excerpt in enumerate(batch.select(["part", "doc_id", "pending"]).to_pylist()):
-                if excerpt["part"] != part:
-                    part, held, sources = excerpt["part"], [], None
-                if excerpt["pending"] is None:
-                    held.append((excerpt["doc_id"], side, row))
-                elif held:
-                    sources = sources or _Sources(held, self)
-                    found += sources.passages(excerpt["doc_id"], side, row, np.frombuffer(excerpt["pending"], bool))
-            if found:
-                yield dict(zip([*_OWN, *_SOURCE, "jaccard"], map(np.array, zip(*found))))
+        for rows in _whole_parts(batches):
+            yield from _Parts(rows, self).passages(rows["part"].to_numpy(), rows["pending"].to_pylist())
 
 
 class _Side:
@@ -282,17 +265,10 @@ class _Side:
 
     def __init__(self, texts: Texts, starts: np.ndarray, search: PassageSearch):
         self._words, self._shifts, self._search = texts.lower_ascii().words(), starts - texts.offsets[:-1], search
-        self._shingles, self.offsets = self._words.shingles(search.width)
-        self.subsequence_counts = np.maximum(np.diff(self.offsets) - search.span + 1, 0)
+        self.shingles, self.offsets = self._words.shingles(search.width)
 
     def __getitem__(self, row: int) -> np.ndarray:
-        return self._shingles[self.offsets[row] : self.offsets[row + 1]]
-
-    def subsequences(self, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, first shingle and hash of so many subsequences of the shortest length in each row."""
-        rows, first = np.repeat(np.arange(len(counts)), counts), ranges(firsts, counts)
-        sums, at = offsets_of(self._shingles.view(np.int64)), self.offsets[rows] + first
-        return rows, first, sums[at + self._search.span] - sums[at]
+        return self.shingles[self.offsets[row] : self.offsets[row + 1]]
 
     def byte_range(self, rows: np.ndarray, first: np.ndarray, last: np.ndarray, prefix: str = "") -> Block:
         """The ``start`` and ``end``, in its document, of the shingles from ``first`` to ``last`` of each row."""
@@ -310,84 +286,127 @@ class _Side:
         return kept[first_words + self._search.width] > kept[first_words]
 
 
-class _Sources:
-    """Excerpts in order of id, each as its document's id, a side and a row of it, with an index of their shingles."""
-
-    def __init__(self, held: list[tuple[int, _Side, int]], search: PassageSearch):
-        self._held, self._search, self._ids = held, search, np.array([doc_id for doc_id, _, _ in held])
-        texts = [side[row] for _, side, row in held]
-        sizes = np.array(list(map(len, texts)))
-        self._shingles, codes = np.unique(np.concatenate(texts), return_inverse=True)
-        entries = codes * len(held) + np.repeat(np.arange(len(held)), sizes)
-        self._entries, firsts, counts = np.unique(entries, return_index=True, return_counts=True)
-        self._owners = self._entries % len(held)
-        self._places = np.where(counts > 1, -1, ranges(np.ones_like(sizes), sizes)[firsts])
-
-    def _places_of(self, own: np.ndarray, first: int, stop: int) -> np.ndarray:
-        """Where each of a range of excerpts has each shingle of ``own``: from 1, 0 if nowhere, -1 if repeatedly."""
-        codes, present = positions(self._shingles, own)
-        low, high = (self._entries.searchsorted(codes * len(self._held) + owner) for owner in (first, stop))
-        counts, places = (high - low) * present, np.zeros((stop - first, len(own)), np.int32)
-        entries = ranges(low, counts)
-        places[self._owners[entries] - first, np.repeat(np.arange(len(own)), counts)] = self._places[entries]
-        return places
-
-    def _prospects(self, places: np.ndarray, pending: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each row of ``places`` with the ranges in which it may be the source of a shingle that is still ``pending``.
-
-        A shared shingle earns 1 - threshold, and one that either side lacks costs the threshold. So a range can be
-        similar enough only if the balance does not fall over it.
+class _Parts:
+    """The excerpts of some whole parts. In each, the sources come in order of id, and then those that ask."""
+
+    def __init__(self, rows: pa.RecordBatch, search: PassageSearch):
+        self._side = _Side(Texts.of(rows["text"]), rows["start"].to_numpy(), search)
+        self._search, self._ids = search, rows["doc_id"].to_numpy()
+        distinct, self._codes = np.unique(self._side.shingles, return_inverse=True)
+        self._places = np.full(len(distinct), -1, np.int32)
+
+    def _chains(self, places: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the longest ranges of some sources that may be similar enough to an excerpt.
+
+        The sources begin at the ``bounds``. ``places`` says where the excerpt last has each of their shingles, or -1,
+        and ``copies`` how often it has the shingle at a place. A shared shingle earns 1 - threshold, and one that
+        either side lacks costs the threshold. A range must not lose by that.
         """
-        threshold, span = self._search.threshold, self._search.span
-        rows = np.flatnonzero(places[:, pending].any(axis=1) & (np.count_nonzero(places, axis=1) >= threshold * span))
-        if not len(rows) or len(pending) < span:
-            return
-        places = places[rows]
-        shared = places != 0
-        counts = shared.cumsum(axis=1, dtype=np.int32)
-        skipped = places - counts
-        if (moved := (shared & (places < np.maximum.accumulate(places, axis=1))).any(axis=1)).any():
-            skipped[moved] = places[moved] - places[moved].argsort(axis=1, kind="stable").argsort(axis=1)
-        skipped[(places < 0).any(axis=1)] = 0
-        balance = counts - threshold * (np.arange(len(pending)) + skipped)
-        ahead = np.maximum.accumulate(np.where(shared, balance, -np.inf)[:, ::-1], axis=1)[:, ::-1]
-        needed, starts = balance - (1 - threshold + 1e-6), len(pending) - span + 1
-        shared[:, :starts] &= ahead[:, span - 1 :] >= needed[:, :starts]
-        shared[:, starts:] = False
-        needed[~shared] = np.inf
-        within = ahead >= np.minimum.accumulate(needed, axis=1)
-        left = np.arange(len(rows))
-        while len(left := left[(within[left] & pending).any(axis=1)]):
-            row = left[0]
-            first = np.argmax(needed[row] <= ahead[row, np.argmax(within[row] & pending)])
-            stop = np.count_nonzero(ahead[row] >= needed[row, first])
-            within[row, :stop] = False
-            yield rows[row], first, stop
-
-    def passages(self, doc_id: int, side: _Side, row: int, pending: np.ndarray) -> Iterator[tuple]:
-        """Match an excerpt with those of all earlier documents, in turn, until no shingle is ``pending``."""
-        own, pending, earlier = side[row], pending.copy(), self._ids.searchsorted(doc_id)
-        step = max(MATRIX_CELLS // len(own), 1)
-        for base in range(0, earlier, step):
-            places = self._places_of(own, base, min(base + step, earlier))
-            for number, start, stop in self._prospects(places, pending):
-                (source_id, source, source_row), at = self._held[base + number], places[number, start:stop]
-                low, high = (0, None) if at.min() < 0 else (at[at > 0].min() - 1, at.max())
-                for first, last, *echo, similarity in self._search.align(own[start:stop], source[source_row][low:high]):
-                    if pending[start + first : start + last + 1].any():
-                        pending[start + first : start + last + 1] = False
-                        span = side.byte_range(row, start + first, start + last).values()
-                        source_span = source.byte_range(source_row, low + echo[0], low + echo[1]).values()
-                        yield doc_id, *span, source_id, *source_span, similarity
-            if not pending.any():
-                return
+        search, no_bytes = self._search, np.zeros(0, np.uint8)
+        starts, ends = Texts(no_bytes, bounds).runs(places >= 0)
+        if not len(starts):
+            return starts, ends
+        lengths, source = ends - starts, bounds.searchsorted(starts, "right")
+        goes_on, own_gaps = source[1:] == source[:-1], places[starts[1:]] - places[ends[:-1] - 1] - 1
+        # If a source has the runs in another order, a long step may pass over shared ones, and costs only the least.
+        is_moved, gaps = np.zeros(len(bounds), dtype=bool), starts[1:] - ends[:-1]
+        is_moved[source[1:][goes_on & (own_gaps < 0)]] = True
+        own_gaps[is_moved[source[1:]] & ((own_gaps < 0) | (own_gaps >= gaps + search.width))] = search.width - 1
+        gains = (1 - search.threshold) * lengths
+        own_lengths = np.add.reduceat(np.append(copies, 0)[places], starts) if copies.max() > 1 else lengths
+        losses, extents = -gains, own_lengths.cumsum()
+        extents[1:] += own_gaps.cumsum()
+        losses[1:] += np.where(goes_on, search.threshold * (own_gaps + gaps), len(places))
+        losses = losses.cumsum()
+        last = np.minimum.accumulate(losses[::-1])[::-1].searchsorted(losses + gains + 1e-4, "right") - 1
+        shortest = np.where(is_moved[source], search.threshold * search.span, search.span)
+        last[extents[last] - extents + own_lengths < shortest] = -1
+        is_longest = last > np.maximum.accumulate(np.append(-1, last[:-1]))
+        return starts[is_longest], ends[last[is_longest]]
+
+    def _matches(self, row: int, source: np.ndarray, places: np.ndarray, repeats: bool) -> Iterator[tuple]:
+        """As ``PassageSearch.align``, but first try the whole of a ``source`` that an excerpt has at ``places``.
+
+        If that is a passage, only an excerpt that ``repeats`` itself can have another.
+        """
+        own, first, last = self._side[row], places[places >= 0].min(), places.max()
+        similarity = _jaccard(own[first : last + 1], source) if last - first + 1 >= self._search.span else 0
+        if similarity >= self._search.threshold:
+            yield first, last, 0, len(source) - 1, similarity
+        if repeats or similarity < self._search.threshold:
+            yield from self._search.align(own, source)
+
+    def _passages_among(self, row: int, pending: np.ndarray, sources: range) -> Iterator[tuple]:
+        """The row, first and last shingle of passages that cover ``pending`` shingles, and of their sources."""
+        side, bounds = self._side, self._side.offsets[sources.start : sources.stop + 1]
+        codes, held = self._codes[side.offsets[row] : side.offsets[row + 1]], slice(bounds[0], bounds[-1])
+        self._places[codes] = np.arange(len(codes))
+        places, own_places = self._places.take(self._codes[held]), self._places.take(codes)
+        self._places[codes] = -1
+        copies = np.bincount(own_places)
+        starts, ends = self._chains(places, bounds - bounds[0], copies)
+        shingles, repeats = side.shingles[held], copies.max() > 1
+
+        def are_useful(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            """Which chains span a pending shingle, or share one that is moved or repeated."""
+            waiting, wanted = pending.nonzero()[0], np.zeros(len(codes) + 1, dtype=bool)
+            wanted[own_places[waiting]] = True
+            shared = wanted[places[starts[0] : ends[-1]]].nonzero()[0] + starts[0]
+            spans = waiting.searchsorted(places[starts]) < waiting.searchsorted(places[ends - 1])
+            return spans | (shared.searchsorted(starts) < shared.searchsorted(ends))
+
+        chains = np.flatnonzero(are_useful(starts, ends)) if len(starts) else starts
+        while len(chains):
+            start, end, chains, left = starts[chains[0]], ends[chains[0]], chains[1:], np.count_nonzero(pending)
+            source = side.offsets.searchsorted(held.start + start, "right") - 1
+            shift, echoes = held.start + start - side.offsets[source], places[start:end]
+            for first, last, low, high, similarity in self._matches(row, shingles[start:end], echoes, repeats):
+                if pending[first : last + 1].any():
+                    pending[first : last + 1] = False
+                    yield row, first, last, source, shift + low, shift + high, similarity
+            if len(chains) and np.count_nonzero(pending) < left:
+                chains = chains[are_useful(starts[chains], ends[chains])] if pending.any() else ()
+
+    def passages(self, parts: np.ndarray, pending: list[bytes | None]) -> Iterator[Block]:
+        """Match each excerpt that asks with its part's sources in earlier documents, until nothing is ``pending``."""
+        found = []
+        for part in map(slice, starts := run_starts(parts), [*starts[1:], len(parts)]):
+            first_asking = part.start + pending[part].count(None)
+            earlier = self._ids[part.start : first_asking].searchsorted(self._ids[first_asking : part.stop])
+            for row, count in enumerate(earlier.tolist(), first_asking):
+                waiting, sources = np.frombuffer(pending[row], bool).copy(), range(part.start, part.start + count)
+                for some in (sources[:FIRST_SOURCES], sources[FIRST_SOURCES:]):
+                    found += self._passages_among(row, waiting, some) if some and waiting.any() else ()
+        if found:
+            rows, first, last, sources, low, high, similarity = map(np.array, zip(*found))
+            spans = self._side.byte_range(rows, first, last) | self._side.byte_range(sources, low, high, "source_")
+            yield spans | {"doc_id": self._ids[rows], "source_id": self._ids[sources], "jaccard": similarity}
+
+
+def _whole_parts(batches: Batches) -> Batches:
+    """The same rows in batches that split no ``part``, and that are small enough for the CPU cache otherwise."""
+    held, size = [], 0
+    for _, pieces in group_batches(batches, "part"):
+        for piece in pieces:
+            held.append(piece)
+            size += piece["text"].nbytes
+        if size >= MATCHED_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _flattened(lists: pa.Array) -> tuple[np.ndarray, Block]:
     """The row of every element in a column of lists of structs, and the elements' fields."""
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    elements = lists.flatten()
-    return rows, {field.name: values.to_numpy() for field, values in zip(elements.type, elements.flatten())}
+    return rows, to_block(pa.Table.from_struct_array(lists.flatten()))
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    in_order = map(np.sort, (left, right, np.concatenate([left, right])))
+    sizes = [np.count_nonzero(values[1:] != values[:-1]) + 1 for values in in_order]
+    return (sizes[0] + sizes[1] - sizes[2]) / sizes[2]
 
 
 def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -409,8 +428,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> D
     ``jaccard`` similarity. Passages may overlap. Words are split at ASCII white space, with A-Z in lower case.
     A repeat within one document does not count.
 
-    Null, empty and short texts have no passages. Rows without an id are ignored, rows that share one count once,
-    other columns are not read, and an empty table gives no rows.
+    Texts of any length are read whole; null, empty and short ones have no passages. Rows without an id are ignored,
+    rows that share one count once, other columns are not read, and an empty table gives no rows.
     """
     return _repeated_passages(id_and_text(docs), search or PassageSearch())
 
@@ -424,14 +443,14 @@ def _verified(docs: DataFrame, search: PassageSearch, keeper: Scratch) -> tuple[
 
     density = search.hashes * 2 / (search.span + 1) / BYTES_PER_WORD
     with Scratch() as scratch:
-        found = scratch.table(map_shared_keys(docs, search.windows, density, _SENT, _RETURNED, collide, _CANDIDATES))
+        found = scratch.table(map_shared_keys(docs, search.windows, density, _SENT, _RETURNED, collide, _PAIRS))
         candidates, stretches = found.where("source_id < doc_id"), found.where("source_id = doc_id").select(_OWN)
         wanted = scratch.table(found.select(_OWN).union(candidates.select(_SOURCE)).distinct())
         cut = bytes_between(F.col("start"), F.col("end")).alias("passage")
         passages = scratch.table(as_bytes(docs).join(wanted.hint("merge"), "doc_id").select(*_OWN, cut))
         with_source = lookup_join(candidates, passages.toDF(*_SOURCE, "source").hint("merge"), _SOURCE, "doc_id")
         both = with_source.join(passages.hint("merge"), _OWN)
-        verified = keeper.table(map_batches(both, search.verify, f"{_PAIRS}, jaccard double, content bigint"))
+        verified = keeper.table(map_batches(both, search.verify, f"{_PAIRS}, jaccard double"))
         numbered = scratch.table(stretches.orderBy(_OWN).withColumn("stretch", F.monotonically_increasing_id()))
         return verified, keeper.table(passages.toDF(*_OWN, "text").join(numbered.hint("merge"), _OWN))
 
@@ -464,7 +483,7 @@ def _with_hidden(stretches: DataFrame, found: DataFrame, search: PassageSearch,
     texts = stretches.select(F.col("stretch").alias("doc_id"), "text")
     runs = map_shared_keys(texts, search.shingles, 1 / BYTES_PER_WORD, _SHINGLE, _SHARED_SHINGLE, search.runs, _RUNS)
     runs = scratch.table(runs)
-    size, lanes = F.col("end") - F.col("start"), F.col("n_lanes")
+    size, lanes = F.col("end") - F.col("start") + EXCERPT_BYTES, F.col("n_lanes")
     part_count = F.ceil(F.sum(size) / PART_BYTES).alias("n_parts")
     lane_count = F.ceil(F.sum(F.when(F.col("pending").isNotNull(), size)) / PART_BYTES).alias("n_lanes")
     home, lane = (F.pmod(F.xxhash64("doc_id", "start"), count) for count in (F.col("n_parts"), lanes))
@@ -488,15 +507,7 @@ def _with_hidden(stretches: DataFrame, found: DataFrame, search: PassageSearch,
 
 def _repeated_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
-        verified, stretches = _verified(docs, search, scratch)
-        passages, leftovers = verified.where("jaccard > 0").drop("content"), verified.where("jaccard = 0")
-        earliest = F.min(F.struct(*(F.col(own).alias(source) for own, source in zip(_OWN, _SOURCE))))
-        originals = leftovers.groupBy("content").agg(earliest.alias("first")).select("content", "first.*")
-        repeats = lookup_join(leftovers.select(*_OWN, "content"), originals, ["content"], "doc_id")
-        repeats = repeats.where("source_id < doc_id").select(*_OWN, *_SOURCE, F.lit(1.0))
-        is_covered = F.expr("doc_id = holder AND low <= start AND end <= high")
-        repeats = repeats.join(passages.select(_OWN).toDF("holder", "low", "high"), is_covered, "left_anti")
-        found = scratch.table(passages.union(repeats))
+        found, stretches = _verified(docs, search, scratch)
         return materialize(_with_hidden(stretches, found, search, scratch).distinct())
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from shoalkit.llm import passage_dedup
 from shoalkit.llm.compact_windows import compact_windows
 from shoalkit.llm.passage_dedup import remove_repeated_passages, repeated_passages
-from tests.llm.corpus import Prose, by_id, jaccard, shingles, table, with_odd_rows
+from tests.llm.corpus import Prose, by_id, jaccard, repeated_words, shingles, table, with_odd_rows
 
 
 def _subtrees(hashes: list[int], first: int, last: int, width: int):
@@ -93,5 +93,40 @@ def test_earlier_scraps_do_not_hide_an_edited_repeat(spark, monkeypatch, part_by
     assert [found[doc_id].source_ids for doc_id in range(140, 160)] == [[doc_id] for doc_id in range(120, 140)]
 
 
+def test_edited_repeats_among_scraps_and_variants_are_found_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "PART_BYTES", 10_000)
+    prose, families = Prose(5), []
+    # The passages, their scraps and their edits are made up for this test.
+    for size in [3] * 40 + [40]:
+        words = prose.words(prose.random.randint(60, 120)).split()
+        scraps = [" ".join(words[start : start + 40]) for start in range(0, len(words) - 30, 10)]
+        copies = [prose.edited(" ".join(words), prose.random.randint(0, 3)).split() for _ in range(size)]
+        for copy in copies[::2]:
+            copy.insert(prose.random.randrange(len(copy)), "inserted")
+        first, *later = (" ".join(copy) for copy in copies)
+        families.append([f"{prose.words(20)} {text} {prose.words(20)}" for text in (*scraps, first, *scraps, *later)])
+    texts = [text for family in families for text in family]
+    expected = [repeated_words(text, family[:no]) for family in families for no, text in enumerate(family)]
+    found = [np.zeros_like(words) for words in expected]
+    for row in repeated_passages(table(spark, texts)).collect():
+        start, end = (len(texts[row.doc_id][:byte].split()) for byte in (row.start, row.end))
+        found[row.doc_id][start:end] = True
+    found, expected = np.concatenate(found), np.concatenate(expected)
+    assert expected.sum() > 4000 and not (found & ~expected).any()
+    assert found.sum() >= 0.98 * expected.sum()
+
+
+def test_moved_and_looped_repeats_are_found_behind_scraps(spark):
+    prose = Prose(6)
+    # The passages and their scraps are made up for this test.
+    words, line = prose.words(120).split(), prose.words(7).split()
+    scraps = [words[start : start + 40] for start in range(0, 90, 10)]
+    parts = [*scraps, line, line[3:] + line[:4], words, line * 8, words[60:] + words[:60], line * 20]
+    texts = [f"{prose.words(30)} {' '.join(part)} {prose.words(30)}" for part in parts]
+    found = by_id(remove_repeated_passages(table(spark, texts)))
+    removed = [[text[start:end].split() for start, end in found[doc_id].spans] for doc_id, text in enumerate(texts)]
+    assert removed == [[]] * 13 + [[part] for part in parts[13:]]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
