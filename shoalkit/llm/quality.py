@@ -16,25 +16,25 @@ STEPS_PER_NAT = 1000
 def threshold_by_language(scored: DataFrame, quantile: float) -> DataFrame:
     """Add the ``threshold`` that a share ``quantile`` of each ``lang`` has its ``perplexity`` within, and ``keep``.
 
-    A ``trusted`` document has been learnt and scores far too low, and one with ``n_words`` 0 says nothing. Neither
-    counts towards the share; the first kind is kept and the second never. A language without any others has no
-    threshold. Documents without a language are a group of their own. Equal perplexities share one fate.
+    A document with ``n_words`` 0 is never kept, and does not count towards the share; a language that has no others
+    has no threshold. Documents without a language are a group of their own. Equal perplexities share one fate.
     """
     keyed = scored.withColumns({"group": F.array("lang"), "step": F.ceil(F.log("perplexity") * STEPS_PER_NAT)})
     limit = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)")
-    limits = materialize(keyed.where("n_words > 0 AND NOT trusted").groupBy("group").agg(limit.alias("limit")))
+    limits = materialize(keyed.where("n_words > 0").groupBy("group").agg(limit.alias("limit")))
     return join_counted(keyed, limits, ["group"], "left").select(
         *scored.columns,
         F.exp(F.col("limit") / STEPS_PER_NAT).alias("threshold"),
-        F.expr("n_words > 0 AND (trusted OR step <= `limit`)").alias("keep"),
+        F.expr("n_words > 0 AND step <= `limit`").alias("keep"),
     )
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Score ``docs``, which have a ``lang``, by a Kneser-Ney model of all ``trusted`` documents.
 
-    Returns one row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, whether its id is among the
-    ``trusted``, and what ``threshold_by_language`` adds.
+    Returns one row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, the language's ``threshold`` and
+    ``keep``. A document that is among the trusted ones has been learnt, and scores far lower than the others. It is
+    one of the share that is kept, so those that go all come from the others.
 
     Texts of any length are scored whole. A null or blank one is scored as its end mark alone, and is not kept. Rows
     without an id are ignored, rows that share one count once, other columns are not read, and an empty table gives no
@@ -45,6 +45,4 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9) ->
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "lang", "text"))
     with Scratch() as scratch:
         perplexities = fit_kneser_ney(trusted, scratch).perplexities(docs)
-    learnt = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("trusted")).distinct()
-    scored = docs.select("doc_id", "lang").join(perplexities, "doc_id").join(learnt, "doc_id", "left")
-    return threshold_by_language(scored.fillna(False, "trusted"), quantile)
+    return threshold_by_language(docs.select("doc_id", "lang").join(perplexities, "doc_id"), quantile)

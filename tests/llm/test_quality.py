@@ -11,7 +11,7 @@ from shoalkit.llm.texts import Texts
 from shoalkit.runtime import small_table
 from tests.llm.corpus import by_id, table, with_odd_rows
 
-SCORED = "doc_id bigint, lang string, perplexity double, n_words bigint, trusted boolean"
+SCORED = "doc_id bigint, lang string, perplexity double, n_words bigint"
 
 
 class PlainModel:
@@ -63,18 +63,17 @@ def test_perplexities_match_the_plain_model(spark, any_limits):
 
 def test_each_language_has_its_own_threshold_and_ties_share_their_fate(spark):
     perplexities = {"en": [10, 20, 30, 40], "de": [100, 200, 300, 400], None: [5, 7, 7, 7]}
-    rows = [(0, lang, value, 9, False) for lang, values in perplexities.items() for value in values]
+    rows = [(0, lang, value, 9) for lang, values in perplexities.items() for value in values]
     found = threshold_by_language(small_table(spark, rows, SCORED), 0.5).collect()
     assert sorted(row.perplexity for row in found if not row.keep) == [30, 40, 300, 400]
     assert {row.lang: row.threshold for row in found} == pytest.approx({"en": 20, "de": 200, None: 7}, rel=1e-3)
 
 
-def test_learnt_and_empty_texts_do_not_move_the_threshold(spark):
-    others = [(no, "en", 100.0 * (no + 1), 9, False) for no in range(10)]
-    learnt = [(no, lang, 5.0, 9, True) for no, lang in enumerate(["en"] * 30 + ["de"], 10)]
-    empty = [(no, "en", 50.0, 0, no % 2 == 0) for no in range(50, 80)]
-    found = by_id(threshold_by_language(small_table(spark, others + learnt + empty, SCORED), 0.9))
-    assert sorted(doc_id for doc_id, row in found.items() if not row.keep) == [9, *range(50, 80)]
+def test_texts_without_words_go_and_do_not_move_the_threshold(spark):
+    others = [(no, "en", 100.0 * (no + 1), 9) for no in range(10)]
+    empty = [(no, lang, 50.0, 0) for no, lang in enumerate(["en"] * 30 + ["de"], 10)]
+    found = by_id(threshold_by_language(small_table(spark, others + empty, SCORED), 0.9))
+    assert sorted(doc_id for doc_id, row in found.items() if row.keep) == list(range(9))
     assert found[40].threshold is None
 
 
