@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from shoalkit.functions.blocks import Block, map_groups
 from shoalkit.functions.expressions import constants, pick, quoted
@@ -18,6 +19,7 @@ BROADCAST_ROWS = 100_000
 # A hot key is cut into pieces of which this many fill a partition, so that it matters little if some collide.
 PIECES_PER_PARTITION = 8
 MAX_HOT_KEYS = 4096
+_PLAIN_TYPES = NumericType, StringType, DateType, TimestampType
 
 # What a task makes of the rows that it holds and the blocks that are streamed past them.
 Answer = Callable[[Block, Iterator[Block]], Iterable[Block]]
@@ -79,11 +81,13 @@ def map_shared_groups(
 def attach_values(df: DataFrame, key: Column, lookup: DataFrame, name: str, lookup_rows: float) -> DataFrame:
     """Add the column ``name``: the value that a ``lookup`` of keys and values has for each row's ``key``, or null.
 
-    The rows need no id. Those of a hot key are spread by their position, which decides only where they are joined.
+    The rows need no id. Those of a hot key are spread by a hash of their plain columns, so that a task which is run
+    again sends every row where it went before.
     """
-    keyed = df.withColumns({"_key": key, "_position": F.monotonically_increasing_id()})
-    joined = lookup_join(keyed, lookup.toDF("_key", "_value"), ["_key"], "_position", "left", lookup_rows)
-    return joined.withColumn(name, F.col("_value")).drop("_key", "_position", "_value")
+    plain = (quoted(field.name) for field in df.schema if isinstance(field.dataType, _PLAIN_TYPES))
+    keyed = df.withColumns({"_key": key, "_spread": F.xxhash64(F.lit(0), *plain)})
+    joined = lookup_join(keyed, lookup.toDF("_key", "_value"), ["_key"], "_spread", "left", lookup_rows)
+    return joined.withColumn(name, F.col("_value")).drop("_key", "_spread", "_value")
 
 
 def attach_results(df: DataFrame, id_column: str, *results: DataFrame) -> DataFrame:
