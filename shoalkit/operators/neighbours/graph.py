@@ -127,7 +127,7 @@ def single_piece(x: np.ndarray, k: int, edge_values: EdgeValues, combine: Combin
     ids = np.arange(len(x))
     neighbours, distances = BlockIndex(x, min(k, len(x))).nearest(x)
     sites = {"id": ids, "neighbours": neighbours, "distances": distances}
-    sites |= {"tile": np.zeros_like(ids), "tiles": np.zeros_like(neighbours)}
+    sites |= {"tile": np.zeros_like(ids), "tiles": np.zeros_like(neighbours), "weights": np.ones_like(neighbours)}
     return _build_piece(0, ids, _chosen_edges(sites, edge_values(sites)), combine)
 
 
