@@ -11,7 +11,7 @@ from shoalkit.operators import joins
 from shoalkit.operators.clustering import codebook, som
 from shoalkit.operators.encoding import Levels
 from shoalkit.operators.neighbours import tiling
-from shoalkit.operators.points import Points
+from shoalkit.operators.points import Points, as_points
 from shoalkit.plans import arrivals
 from shoalkit.runtime import temporary_results
 from shoalkit.sources.model_store import read_model, write_model
@@ -80,3 +80,21 @@ def test_a_map_that_never_leaves_spark_is_the_same_map(spark, out, monkeypatch):
     nearest = brute.gaps(x, matrix(nodes.node_weights)).argmin(axis=1)
     expected = frame(model.nodes, "id").cluster_no[nearest]
     assert frame(model.transform(table[0]), "key").cluster_no.tolist() == expected.tolist()
+
+
+def test_settled_rows_find_their_nearest_nodes_and_few_of_them_travel(spark, monkeypatch):
+    monkeypatch.setattr(codebook, "SHIPPED_VALUES", 400)
+    monkeypatch.setattr(codebook, "NEAR_NODES", 250)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 200)
+    random = np.random.default_rng(0)
+    x = np.vstack([random.normal(size=(4000, 2)), np.ones((2000, 2)), random.normal(0, 50, (20, 2))])
+    # Some nodes are there twice, and one lies on the pile.
+    weights = np.vstack([np.ones((2, 2)), random.normal(size=(900, 2))[np.arange(998) % 900]])
+    nodes = codebook.NodeRegions(as_points(*point_table(spark, weights)), len(weights))
+    with codebook.SettledRows(as_points(*point_table(spark, x)), len(x)) as rows:
+        assert 0 < rows.meet(nodes).where("travels").count() < 0.05 * len(x)
+        found = frame(rows.totals(nodes, rows), "id")
+    expected = np.zeros((len(weights), 3))
+    np.add.at(expected, brute.gaps(x, weights).argmin(axis=1), np.column_stack([np.ones(len(x)), x]))
+    assert found.id.tolist() == np.flatnonzero(expected[:, 0]).tolist()
+    np.testing.assert_allclose(matrix(found.totals), expected[found.id], atol=1e-9)
