@@ -20,12 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shoalkit.functions.arrays import chunks, run_starts
+from shoalkit.functions.arrays import chunks, ranges, run_starts
 from shoalkit.functions.blocks import Block, concat, take
 from shoalkit.llm.convolution import occurrences
 from shoalkit.llm.exchange import Batches, map_batches
 from shoalkit.llm.tables import id_and_text
-from shoalkit.llm.texts import NOT_SPACE, Texts, document_chunks, offsets_of, translate
+from shoalkit.llm.texts import NOT_SPACE, Texts, Words, document_chunks, offsets_of, translate
 
 MIN_WORDS = 12
 # Convolutions and comparisons work on about this many words at a time.
@@ -127,7 +127,13 @@ def find_runs(symbols: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WOR
     return runs | {"start": runs["start"] - fences_before, "end": runs["end"] - fences_before}
 
 
-def _collapse(texts: Texts, min_words: int) -> Block:
+def _cut_out(texts: Texts, words: Words, dropped: np.ndarray) -> pa.Array:
+    """The texts without some words, none of them a text's first, and without the white space before each."""
+    removed = ranges(words.ends[dropped - 1], words.ends[dropped] - words.ends[dropped - 1])
+    return Texts(np.delete(texts.data, removed), texts.offsets - np.searchsorted(removed, texts.offsets)).to_arrow()
+
+
+def _collapse(texts: Texts, min_words: int, keep_spacing: bool) -> Block:
     words = texts.words()
     spellings = Texts(texts.data[translate(texts.data, NOT_SPACE, bool)], offsets_of(words.ends - words.starts))
     spellings = spellings.to_arrow()
@@ -135,18 +141,22 @@ def _collapse(texts: Texts, min_words: int) -> Block:
     opened, closed = (np.bincount(places, minlength=len(spellings) + 1) for places in (start + period, end))
     is_kept = np.cumsum(opened - closed)[:-1] == 0
     kept_offsets, run_offsets = offsets_of(is_kept)[words.offsets], np.searchsorted(start, words.offsets)
-    kept = pa.LargeListArray.from_arrays(kept_offsets, spellings.filter(is_kept))
+    if keep_spacing:
+        collapsed = _cut_out(texts, words, np.flatnonzero(~is_kept))
+    else:
+        kept = pa.LargeListArray.from_arrays(kept_offsets, spellings.filter(is_kept))
+        collapsed = pc.binary_join(kept, pa.scalar(b" ", pa.large_binary()))
     in_text = start - np.repeat(words.offsets[:-1], np.diff(run_offsets))
     runs = pa.StructArray.from_arrays([in_text, end - start, period], ["start", "length", "period"])
     return {
         "n_words": words.counts,
         "n_removed": words.counts - np.diff(kept_offsets),
         "runs": pa.LargeListArray.from_arrays(run_offsets, runs),
-        "text": pc.binary_join(kept, pa.scalar(b" ", pa.large_binary())).view(pa.large_string()),
+        "text": collapsed.view(pa.large_string()),
     }
 
 
-def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, keep_spacing: bool = False) -> DataFrame:
     """List every document's periodic runs, and drop the words that any run holds after its first period.
 
     Words are split at ASCII white space and compared exactly. A run has a smallest period q, at least ``min_words``
@@ -154,6 +164,8 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Returns one row per document: ``doc_id``, ``n_words``, ``n_removed``, the ``runs`` (``start`` as a word number
     from 0, ``length`` and ``period``, by start and then period), and the kept words joined by spaces as ``text``.
+    With ``keep_spacing``, only the dropped words and the white space before each are cut out, so lines and
+    indentation survive, and a text without runs, even a blank one, stays as it is.
 
     A text of any length is searched whole, for all periods. A null or blank one has no runs and becomes empty. Rows
     without an id are ignored, rows that share one count once, other columns are not read, and an empty table gives
@@ -162,6 +174,6 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     def collapse(batches: Batches) -> Iterator[Block]:
         for doc_ids, texts in document_chunks(batches):
-            yield {"doc_id": doc_ids} | _collapse(texts, min_words)
+            yield {"doc_id": doc_ids} | _collapse(texts, min_words, keep_spacing)
 
     return map_batches(id_and_text(docs), collapse, _SCHEMA)

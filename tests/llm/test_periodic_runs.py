@@ -97,3 +97,13 @@ def test_documents_with_odd_rows_and_a_very_long_text(spark):
 def test_an_empty_table_gives_no_rows_and_nothing_is_shuffled(spark):
     found = collapse_periodic_runs(table(spark, []))
     assert found.collect() == [] and "Exchange" not in physical_plan(found)
+
+
+def test_kept_spacing_changes_nothing_but_the_loops(spark):
+    looped = ["Title\n\n  " + "la  lä\n" * 8 + "\n\tend ", "ha " * 12 + "ha"]
+    docs, counted = with_odd_rows(spark, [*looped, " no\tloop\r\nhere ", " \n"])
+    found, spaced = (by_id(collapse_periodic_runs(docs, keep_spacing=keep)) for keep in (True, False))
+    assert [found[doc_id].text for doc_id in counted][:2] == ["Title\n\n  la  lä\n\n\tend ", "ha"]
+    for doc_id, text in counted.items():
+        assert found[doc_id].text.encode().split() == spaced[doc_id].text.encode().split()
+        assert found[doc_id].runs or found[doc_id].text == text
