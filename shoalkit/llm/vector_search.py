@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import chunks, positions, ranges
@@ -24,6 +24,7 @@ from shoalkit.functions.blocks import Block, concat, flatten, map_groups, take
 from shoalkit.functions.expressions import double
 from shoalkit.llm import bit_slices
 from shoalkit.llm.exchange import Batches, map_batches
+from shoalkit.operators.joins import union_all
 from shoalkit.operators.ranking import first_rows
 from shoalkit.runtime import cores, materialize
 
@@ -144,6 +145,10 @@ class BitSlicedIndex:
     blocks: DataFrame
     scale: float
 
+    def save(self, path: str) -> None:
+        """Write the index as Parquet to a folder that does not exist yet, for ``load_index`` in a later application."""
+        self.blocks.withMetadata("slices", {"scale": float(self.scale)}).write.parquet(path)
+
     def search(self, queries: DataFrame, k: int = 20, skip_own: bool = True) -> DataFrame:
         """The ``k`` rows with the highest inner product for each query, or all if there are fewer.
 
@@ -188,3 +193,15 @@ def build_index(vectors: DataFrame, scale: float = 64) -> BitSlicedIndex:
     that sorts last counts. An empty table gives an empty index.
     """
     return BitSlicedIndex(materialize(map_batches(_quantised(vectors, scale), _build_blocks, _BLOCKS)), scale)
+
+
+def load_index(spark: SparkSession, path: str, *more_paths: str) -> BitSlicedIndex:
+    """One index of all rows of some saved ones, which must have the same scale and no id in common.
+
+    Blocks do not depend on each other, so a growing table needs only its new rows indexed.
+    """
+    tables = [spark.read.parquet(folder) for folder in (path, *more_paths)]
+    scales = {blocks.schema["slices"].metadata["scale"] for blocks in tables}
+    if len(scales) > 1:
+        raise ValueError(f"indexes with the scales {sorted(scales)} cannot be searched as one")
+    return BitSlicedIndex(union_all(tables), scales.pop())

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoalkit.llm import bit_slices, vector_search
-from shoalkit.llm.vector_search import build_index
+from shoalkit.llm.vector_search import build_index, load_index
+from shoalkit.runtime import temporary_results
 from tests.helpers import physical_plan
 from tests.llm.corpus import CLASHING
 
@@ -96,3 +97,15 @@ def test_nothing_is_found_without_rows_or_queries_or_others(spark):
     empty, single = _table(spark, []), _table(spark, [(0, [1.0])])
     for vectors, queries in [(empty, single), (single, empty), (single, single)]:
         assert build_index(vectors).search(queries).collect() == []
+
+
+def test_saved_indexes_of_several_deliveries_are_searched_as_one(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(0).normal(0, 0.1, (90, 5)).tolist()))
+    old, new, empty, coarse = (str(tmp_path / name) for name in ("old", "new", "empty", "coarse"))
+    with temporary_results():
+        for path, delivered, scale in [(old, rows[::2], 64), (new, rows[1::2], 64), (empty, [], 64), (coarse, [], 8)]:
+            build_index(_table(spark, delivered), scale).save(path)
+    found = load_index(spark, old, new, empty).search(_table(spark, rows[:7]), 10)
+    assert sorted(found.collect()) == _nearest(dict(rows), dict(rows[:7]), 10)
+    with pytest.raises(ValueError, match="scales"):
+        load_index(spark, old, coarse)
