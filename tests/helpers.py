@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import csv
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -61,6 +64,24 @@ def written_csv(out, name: str) -> list[dict]:
     return rows
 
 
+@contextmanager
+def task_totals(spark) -> Iterator[dict[str, int]]:
+    """Fills in how many bytes the tasks of the block have ``shuffled``, ``written`` and ``returned`` to the driver."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, {}
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = [engine.statusStore().lastStageAttempt(number) for number in {n for job in jobs for n in job.stageIds}]
+    totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals["written"] = sum(stage.outputBytes() for stage in stages)
+    totals["returned"] = sum(stage.resultSize() for stage in stages)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
