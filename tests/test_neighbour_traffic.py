@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from shoalkit.functions import blocks
-from shoalkit.operators.neighbours import search, tiling
+from shoalkit.operators.neighbours import components, search, tiling
+from shoalkit.runtime import Scratch
 from tests import brute_force as brute
 from tests.helpers import frame, matrix, point_table, task_totals
 
@@ -43,3 +44,19 @@ def test_tiles_that_share_a_host_find_the_exact_lists(spark, monkeypatch, cached
         lists = frame(hoods.lists, "id")
     for found, expected in zip((lists.neighbours, lists.distances), brute.neighbours(x, 27)):
         np.testing.assert_array_equal(matrix(found), expected)
+
+
+def test_a_graph_is_not_fetched_until_it_is_small(spark, monkeypatch):
+    monkeypatch.setattr(components, "SMALL_GRAPH", 40)
+    pairs = spark.range(50, numPartitions=1).selectExpr("0 AS run", "2 * id AS a", "2 * id + 1 AS b")
+    fetched, to_arrow = [], type(pairs).toArrow
+
+    def counted(df):
+        fetched.append(table := to_arrow(df))
+        return table
+
+    monkeypatch.setattr(type(pairs), "toArrow", counted)
+    with Scratch() as scratch:
+        found = components.connected_components(pairs, scratch).collect()
+    assert sorted(found) == [(0, node + 1, node) for node in range(0, 100, 2)]
+    assert not any(table.num_rows for table in fetched)
