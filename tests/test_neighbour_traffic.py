@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shoalkit.functions import blocks
-from shoalkit.operators.neighbours import components, search, tiling
+from shoalkit.operators.neighbours import components, graph, search, tiling
 from shoalkit.runtime import Scratch
 from tests import brute_force as brute
 from tests.helpers import frame, matrix, point_table, task_totals
@@ -60,3 +60,16 @@ def test_a_graph_is_not_fetched_until_it_is_small(spark, monkeypatch):
         found = components.connected_components(pairs, scratch).collect()
     assert sorted(found) == [(0, node + 1, node) for node in range(0, 100, 2)]
     assert not any(table.num_rows for table in fetched)
+
+
+def test_a_held_state_is_scanned_without_a_shuffle(spark):
+    x = np.random.default_rng(0).normal(size=(1100, 2))
+    with (
+        search.Neighbourhoods(*point_table(spark, x), k=4) as hoods,
+        graph.TiledGraph(hoods, lambda lists: lists["distances"], np.minimum) as tiled,
+    ):
+        state = tiled.hold(tiled.share(hoods.sites), tiled)
+        with task_totals(spark) as totals:
+            own = tiled.scan(state, lambda piece, values: [{"id": values["id"][: piece.own]}], "id bigint").collect()
+    assert sorted(row.id for row in own) == list(range(len(x)))
+    assert totals["shuffled"] == 0 < totals["returned"]
