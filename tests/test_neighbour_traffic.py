@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shoalkit.functions import blocks
+from shoalkit.operators.clustering import spectral
 from shoalkit.operators.neighbours import components, graph, search, tiling
 from shoalkit.runtime import Scratch
 from tests import brute_force as brute
@@ -73,3 +74,17 @@ def test_a_held_state_is_scanned_without_a_shuffle(spark):
             own = tiled.scan(state, lambda piece, values: [{"id": values["id"][: piece.own]}], "id bigint").collect()
     assert sorted(row.id for row in own) == list(range(len(x)))
     assert totals["shuffled"] == 0 < totals["returned"]
+
+
+def test_eigenvectors_stay_with_their_tiles_between_iterations(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "cores", lambda _: 4)
+    monkeypatch.setattr(spectral, "REGIONS", 64)
+    x = np.random.default_rng(0).uniform(size=(3000, 2)) * [1, 1.7]
+    with task_totals(spark) as totals:
+        embedding, residual = spectral.spectral_embedding(*point_table(spark, x), size=10)
+    # Three times 16 vectors are iterated, and the whole run moves less than three copies of them.
+    assert totals["shuffled"] + totals["written"] < 3 * 8 * 48 * len(x)
+    assert residual < 0.01
+    monkeypatch.setattr(graph, "STEPS_PER_STORE", 2)
+    stored_on_the_way, _ = spectral.spectral_embedding(*point_table(spark, x), size=10)
+    np.testing.assert_allclose(frame(stored_on_the_way, "key").abs(), frame(embedding, "key").abs(), atol=1e-8)
