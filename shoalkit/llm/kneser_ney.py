@@ -7,10 +7,13 @@ split by u over several shards, each with a copy of its bigram counts.
 
 To score a corpus, its trigrams are joined with the counts shard by shard, and the log probabilities are summed per
 document. A shard that is asked for very often is copied to several tasks.
+
+Grams are shuffled and stored compressed, with each word as its rank by frequency, which is mostly a small number.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,11 +21,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import chunks, positions, ranges, run_starts
-from shoalkit.functions.blocks import Block, concat, sort_by, take
+from shoalkit.functions.blocks import Block, concat, gather, sort_by, take
 from shoalkit.llm.exchange import (
     Batches,
     Layout,
@@ -33,7 +36,7 @@ from shoalkit.llm.exchange import (
     sum_over_tasks,
 )
 from shoalkit.llm.tables import id_and_text
-from shoalkit.llm.texts import Texts, bucket_of, document_chunks, offsets_of, slices
+from shoalkit.llm.texts import Texts, bucket_of, document_chunks, offsets_of
 from shoalkit.operators.joins import union_all
 from shoalkit.runtime import Scratch, materialize, small_table, task_count
 
@@ -49,9 +52,11 @@ LOG_UNIT = 2.0**-24
 
 _BLOCK_RECORDS = 1 << 18
 _STORED_ROW_RECORDS = 1 << 15
-# A gram with its count, or with the document that asks for it. Rows also have a ``kind``.
-_GRAMS = Layout(gram=np.int64, value=np.int64)
-_ROWS = f"{_GRAMS.schema}, kind int"
+# So many records are dealt out to the shards at a time, because longer rows compress better.
+_SENT_RECORDS = 1 << 20
+# The ranks of a gram's words, with its count or with the step to the document that asks for it.
+_RECORD = np.dtype([("ranks", "<u4", 3), ("value", "<i8")])
+_ROWS = "shard int, kind int, size int, records binary"
 _BIGRAM, _TRIGRAM, _REQUEST = 0, 1, 2
 # A document's number of trigrams in some shards, and their summed log probability.
 _SUMS = Layout(doc_id=np.int64, events=np.int32, log_units=np.int64)
@@ -89,14 +94,59 @@ def _bigram(trigrams: np.ndarray) -> np.ndarray:
     return _middle(trigrams) << WORD_BITS | _last(trigrams)
 
 
-def _rows(records: Block, shards: np.ndarray, kind: int) -> Block:
-    rows = _GRAMS.pack(records, shards)
-    return rows | {"kind": np.full(len(rows["shard"]), kind)}
+def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The same rows, with a bounded number of records at a time."""
+    for batch in batches:
+        starts = run_starts(offsets_of(batch["size"].to_numpy())[:-1] // _BLOCK_RECORDS)
+        yield from (batch[start:end] for start, end in itertools.pairwise([*starts, len(batch)]))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The records of some rows, a bounded number at a time."""
-    return (_GRAMS.unpack([batch[rows]]) for batch in batches for rows in slices(batch["gram"], 8 * _BLOCK_RECORDS))
+@dataclass(frozen=True)
+class _Coding:
+    """Turns records of a ``gram`` and a ``value`` into rows and back. ``classes`` is the inverse of the ``ranks``."""
+
+    ranks: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def by_frequency(cls, frequencies: np.ndarray) -> _Coding:
+        classes = np.argsort(-frequencies, kind="stable")
+        return cls(np.argsort(classes).astype(np.uint32), classes.astype(np.uint32))
+
+    def rows(self, records: Block, shards: np.ndarray, kind: int) -> Block:
+        """One row for each shard that has records, which keep their order. Bytes of equal significance lie together."""
+        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+        grams, values, shards = records["gram"][order], records["value"][order], shards[order]
+        starts, coded, codec = run_starts(shards), np.empty(len(order), _RECORD), pa.Codec("zstd")
+        for digit in range(3):
+            coded["ranks"][:, digit] = self.ranks[_last(grams >> digit * WORD_BITS)]
+        coded["value"] = np.diff(values, prepend=0) if kind == _REQUEST else values
+        coded["value"][starts] = values[starts]
+        cells = np.split(coded.view(np.uint8).reshape(-1, _RECORD.itemsize), starts)[1:]
+        return {
+            "shard": shards[starts],
+            "kind": np.full(len(starts), kind),
+            "size": np.diff(starts, append=len(order)),
+            "records": pa.array([codec.compress(own.T.ravel(), asbytes=True) for own in cells], pa.binary()),
+        }
+
+    def records(self, rows: pa.RecordBatch) -> Block:
+        """All records of some rows, which are of one kind."""
+        sizes, codec = rows["size"].to_numpy(), pa.Codec("zstd")
+        bounds, coded = offsets_of(sizes), np.empty(sizes.sum(), _RECORD)
+        cells = np.split(coded.view(np.uint8).reshape(-1, _RECORD.itemsize), bounds[1:-1])
+        for own, packed in zip(cells, rows["records"].to_pylist()):
+            own[:] = np.frombuffer(codec.decompress(packed, own.size), np.uint8).reshape(_RECORD.itemsize, -1).T
+        words = (self.classes.take(ranks).astype(np.int64) for ranks in coded["ranks"].T)
+        values = coded["value"].copy()
+        if rows["kind"][0].as_py() == _REQUEST:
+            sums = offsets_of(values)
+            values = sums[1:] - sums[bounds[:-1]].repeat(sizes)
+        return {"gram": sum(word << digit * WORD_BITS for digit, word in enumerate(words)), "value": values}
+
+    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+        """The records of some rows of one kind, a bounded number at a time."""
+        return map(self.records, _in_blocks(batches))
 
 
 def _add_up(blocks: Iterable[Block]) -> Block:
@@ -141,6 +191,11 @@ class _Sharding:
         middle = _middle(trigrams)
         return self.of_part(middle, _last(trigrams >> WORD_BITS) * self.parts[middle] >> WORD_BITS)
 
+    def of_bigram(self, bigrams: np.ndarray) -> np.ndarray:
+        """One of the shards of each bigram's first word, so that a shard's bigrams go to few others, in long rows."""
+        first = bigrams >> WORD_BITS
+        return self.of_part(first, _last(bigrams) * self.parts[first] >> WORD_BITS)
+
 
 class _Order:
     """The counts of one order in one shard, as discounted shares and as each context's weight for the lower order."""
@@ -168,6 +223,7 @@ class KneserNeyModel:
     discounts: tuple[np.ndarray, np.ndarray]
     unigrams: Broadcast
     sharding: Broadcast
+    coding: Broadcast
 
     def perplexities(self, docs: DataFrame, passes: int = 6) -> DataFrame:
         """``doc_id``, ``n_words`` and the ``perplexity`` of each whole text, its end mark included.
@@ -192,25 +248,29 @@ class KneserNeyModel:
 
     def _join(self, docs: DataFrame, loads: np.ndarray) -> DataFrame:
         """Each document's number of trigrams and their summed log probability, in the shards that have ``loads``."""
-        shared, unigrams, discounts = self.sharding, self.unigrams, self.discounts
+        shared, coding, unigrams, discounts = self.sharding, self.coding, self.unigrams, self.discounts
         per_task = min(TASK_REQUESTS, loads.sum() // task_count(docs.sparkSession, loads.sum()) + 1)
         copies = -(-loads // per_task)
         first_task, gatherers = offsets_of(copies), max(math.ceil(loads.sum() / per_task), 1)
 
-        def ask(batches: Batches) -> Iterator[Block]:
+        def wanted_requests(batches: Batches) -> Iterator[Block]:
             for requests in _all_trigrams(batches):
                 shard = _Sharding(*shared.value).of_trigram(requests["gram"])
                 wanted = np.flatnonzero(copies[shard])
                 requests, shard = take(requests, wanted), shard[wanted]
-                yield _rows(requests, first_task[shard] + bucket_of(requests["value"], copies[shard]), _REQUEST)
+                yield requests | {"task": first_task[shard] + bucket_of(requests["value"], copies[shard])}
+
+        def ask(batches: Batches) -> Iterator[Block]:
+            for requests in gather(wanted_requests(batches), _SENT_RECORDS):
+                yield coding.value.rows(requests, requests["task"], _REQUEST)
 
         def answer(_: int, batches: Batches) -> Iterator[Block]:
             orders = {}
             for kind, rows in group_batches(batches, "kind"):
                 if kind != _REQUEST:
-                    orders[kind] = _Order(sort_by(_GRAMS.unpack(rows), "gram"), discounts[kind])
+                    orders[kind] = _Order(sort_by(concat(coding.value.blocks(rows)), "gram"), discounts[kind])
                     continue
-                for requests in _blocks(rows):
+                for requests in coding.value.blocks(rows):
                     order = np.argsort(requests["gram"])
                     grams, units = requests["gram"][order], np.empty(len(order), np.int64)
                     chances = unigrams.value[_last(grams)]
@@ -222,7 +282,7 @@ class KneserNeyModel:
                     doc_ids = requests["value"][firsts]
                     yield _SUMS.pack(sums | {"doc_id": doc_ids}, bucket_of(doc_ids, gatherers))
 
-        def gather(_: int, batches: Batches) -> Iterator[Block]:
+        def add_sums(_: int, batches: Batches) -> Iterator[Block]:
             sums = sort_by(_SUMS.unpack(batches), "doc_id")
             firsts = run_starts(sums["doc_id"])
             yield take(sums, firsts) | {name: np.add.reduceat(sums[name], firsts) for name in ("events", "log_units")}
@@ -233,47 +293,52 @@ class KneserNeyModel:
         held = self.counts.withColumnRenamed("shard", "stored").join(F.broadcast(tasks), "stored").drop("stored")
         rows = map_batches(docs, ask, _ROWS).unionByName(held)
         sums = map_shards(rows, max(int(first_task[-1]), 1), answer, _SUMS.schema, order=["kind"])
-        return map_shards(sums, gatherers, gather, "doc_id bigint, events bigint, log_units bigint")
+        return map_shards(sums, gatherers, add_sums, "doc_id bigint, events bigint, log_units bigint")
 
 
-def _plan_shards(trusted: DataFrame) -> tuple[int, np.ndarray]:
+def _word_frequencies(trusted: DataFrame) -> np.ndarray:
     def count_words(batches: Batches, total: np.ndarray) -> None:
         for trigrams in _all_trigrams(batches):
             np.add.at(total, _middle(trigrams["gram"]), 1)
 
-    frequencies = sum_over_tasks(trusted, count_words, CLASSES)
-    shards = max(task_count(trusted.sparkSession, frequencies.sum()), math.ceil(frequencies.sum() / SHARD_TRIGRAMS))
+    return sum_over_tasks(trusted, count_words, CLASSES)
+
+
+def _plan_shards(spark: SparkSession, frequencies: np.ndarray) -> tuple[int, np.ndarray]:
+    shards = max(task_count(spark, frequencies.sum()), math.ceil(frequencies.sum() / SHARD_TRIGRAMS))
     return shards, np.clip(-(-4 * frequencies // SHARD_TRIGRAMS), 1, shards).astype(np.int32)
 
 
-def _count_trigrams(trusted: DataFrame, shared: Broadcast) -> DataFrame:
+def _count_trigrams(trusted: DataFrame, shared: Broadcast, coding: Broadcast) -> DataFrame:
     def scatter(batches: Batches) -> Iterator[Block]:
-        for counts in (_tally(trigrams["gram"]) for trigrams in _all_trigrams(batches)):
-            yield _GRAMS.pack(counts, _Sharding(*shared.value).of_trigram(counts["gram"]))
+        grams = ({"gram": trigrams["gram"]} for trigrams in _all_trigrams(batches))
+        for counts in (_tally(block["gram"]) for block in gather(grams, _SENT_RECORDS)):
+            yield coding.value.rows(counts, _Sharding(*shared.value).of_trigram(counts["gram"]), _TRIGRAM)
 
     def total(shard: int, batches: Batches) -> Iterator[Block]:
-        counts = _add_up(_blocks(batches))
+        counts = _add_up(coding.value.blocks(batches))
         for part in (take(counts, rows) for rows in chunks(len(counts["gram"]), _STORED_ROW_RECORDS)):
-            yield _rows(part, np.full(len(part["gram"]), shard), _TRIGRAM)
+            yield coding.value.rows(part, np.full(len(part["gram"]), shard), _TRIGRAM)
 
-    return map_shards(map_batches(trusted, scatter, _GRAMS.schema), _Sharding(*shared.value).shards, total, _ROWS)
+    return map_shards(map_batches(trusted, scatter, _ROWS), _Sharding(*shared.value).shards, total, _ROWS)
 
 
-def _count_continuations(trigrams: DataFrame, shared: Broadcast) -> DataFrame:
+def _count_continuations(trigrams: DataFrame, shared: Broadcast, coding: Broadcast) -> DataFrame:
     """After how many different words each bigram occurs, copied to every shard of its first word."""
     shards = _Sharding(*shared.value).shards
 
     def scatter(batches: Batches) -> Iterator[Block]:
-        for counts in (_tally(_bigram(block["gram"])) for block in _blocks(batches)):
-            yield _GRAMS.pack(counts, bucket_of(counts["gram"], shards))
+        for counts in (_tally(_bigram(block["gram"])) for block in coding.value.blocks(batches)):
+            yield coding.value.rows(counts, _Sharding(*shared.value).of_bigram(counts["gram"]), _BIGRAM)
 
     def total(_: int, batches: Batches) -> Iterator[Block]:
-        counts, sharding = _add_up(_blocks(batches)), _Sharding(*shared.value)
+        counts, sharding = _add_up(coding.value.blocks(batches)), _Sharding(*shared.value)
         parts = sharding.parts[counts["gram"] >> WORD_BITS]
         copied = take(counts, np.repeat(np.arange(len(parts)), parts))
-        yield _rows(copied, sharding.of_part(copied["gram"] >> WORD_BITS, ranges(np.zeros_like(parts), parts)), _BIGRAM)
+        homes = sharding.of_part(copied["gram"] >> WORD_BITS, ranges(np.zeros_like(parts), parts))
+        yield coding.value.rows(copied, homes, _BIGRAM)
 
-    return map_shards(map_batches(trigrams, scatter, _GRAMS.schema), shards, total, _ROWS)
+    return map_shards(map_batches(trigrams, scatter, _ROWS), shards, total, _ROWS)
 
 
 def fit_kneser_ney(trusted: DataFrame, scratch: Scratch) -> KneserNeyModel:
@@ -282,19 +347,20 @@ def fit_kneser_ney(trusted: DataFrame, scratch: Scratch) -> KneserNeyModel:
     Without any documents, every word class is equally likely.
     """
     trusted, spark = id_and_text(trusted), trusted.sparkSession
-    shared = spark.sparkContext.broadcast(_plan_shards(trusted))
+    frequencies = _word_frequencies(trusted)
+    shared = spark.sparkContext.broadcast(_plan_shards(spark, frequencies))
+    coding = spark.sparkContext.broadcast(_Coding.by_frequency(frequencies))
     with releasing_shuffles(spark):
-        trigrams = scratch.table(_count_trigrams(trusted, shared))
-        counts = trigrams.union(scratch.table(_count_continuations(trigrams, shared)))
+        trigrams = scratch.table(_count_trigrams(trusted, shared, coding))
+        counts = trigrams.union(scratch.table(_count_continuations(trigrams, shared, coding)))
 
     def summarize(batches: Batches, total: np.ndarray) -> None:
         continuations, seen = total[:CLASSES], total[CLASSES:].reshape(2, 4)
         for kind, rows in group_batches(batches, "kind"):
-            for batch in rows:
-                own = _GRAMS.unpack([batch])
+            for batch in _in_blocks(rows):
+                own = coding.value.records(batch)
                 if kind == _BIGRAM:
-                    sizes = Texts.of(batch["gram"]).lengths // own["gram"].itemsize
-                    stored = np.repeat(batch["shard"].to_numpy(), sizes)
+                    stored = np.repeat(batch["shard"].to_numpy(), batch["size"].to_numpy())
                     own = take(own, _Sharding(*shared.value).of_part(own["gram"] >> WORD_BITS, 0) == stored)
                     np.add.at(continuations, _last(own["gram"]), 1)
                 seen[kind] += _counts_of_counts(own["value"])
@@ -303,4 +369,4 @@ def fit_kneser_ney(trusted: DataFrame, scratch: Scratch) -> KneserNeyModel:
     taken = estimate_discounts(_counts_of_counts(continuations))[np.minimum(continuations, 3)]
     shares = (continuations - taken) / max(continuations.sum(), 1)
     unigrams = spark.sparkContext.broadcast(shares + (1 - shares.sum()) / (CLASSES - 1))
-    return KneserNeyModel(counts, tuple(map(estimate_discounts, seen.reshape(2, 4))), unigrams, shared)
+    return KneserNeyModel(counts, tuple(map(estimate_discounts, seen.reshape(2, 4))), unigrams, shared, coding)

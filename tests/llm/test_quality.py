@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoalkit.llm.kneser_ney import BEGIN, CLASSES, END, FALLBACK_DISCOUNTS, word_classes
+from shoalkit.llm.kneser_ney import BEGIN, CLASSES, END, FALLBACK_DISCOUNTS, fit_kneser_ney, word_classes
 from shoalkit.llm.quality import rate_quality, threshold_by_language
 from shoalkit.llm.texts import Texts
-from shoalkit.runtime import small_table
+from shoalkit.runtime import Scratch, small_table
+from tests.helpers import task_totals
 from tests.llm.corpus import by_id, table, with_odd_rows
 
 SCORED = "doc_id bigint, lang string, perplexity double, n_words bigint"
@@ -61,6 +62,18 @@ def test_perplexities_match_the_plain_model(spark, any_limits):
         assert found[doc_id].perplexity == pytest.approx(plain.perplexity(text), rel=1e-7)
 
 
+def test_a_word_takes_few_bytes_to_score(spark):
+    random = np.random.default_rng(0)
+    made_up = [" ".join(f"w{word % 20_000}" for word in random.zipf(1.1, 2000)) for _ in range(100)]
+    with Scratch() as scratch:
+        model, docs = fit_kneser_ney(table(spark, made_up[:10]), scratch), scratch.table(table(spark, made_up))
+        with task_totals(spark) as totals:
+            found = model.perplexities(docs).collect()
+    assert [row.n_words for row in found] == [2000] * 100
+    # The trigrams alone would take this much as plain integers.
+    assert totals["shuffled"] < 8 * 2000 * 100
+
+
 def test_each_language_has_its_own_threshold_and_ties_share_their_fate(spark):
     perplexities = {"en": [10, 20, 30, 40], "de": [100, 200, 300, 400], None: [5, 7, 7, 7]}
     rows = [(0, lang, value, 9) for lang, values in perplexities.items() for value in values]
