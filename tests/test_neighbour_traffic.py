@@ -6,6 +6,7 @@ import pytest
 from shoalkit.functions import blocks
 from shoalkit.operators.clustering import spectral
 from shoalkit.operators.neighbours import components, graph, search, tiling
+from shoalkit.operators.reduction.linear import principal_turn
 from shoalkit.runtime import Scratch
 from tests import brute_force as brute
 from tests.helpers import frame, matrix, point_table, task_totals
@@ -88,3 +89,15 @@ def test_eigenvectors_stay_with_their_tiles_between_iterations(spark, monkeypatc
     monkeypatch.setattr(graph, "STEPS_PER_STORE", 2)
     stored_on_the_way, _ = spectral.spectral_embedding(*point_table(spark, x), size=10)
     np.testing.assert_allclose(frame(stored_on_the_way, "key").abs(), frame(embedding, "key").abs(), atol=1e-8)
+
+
+def test_rows_that_are_turned_inside_the_tasks_find_the_same_neighbours_with_less_traffic(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "cores", lambda _: 8)
+    table, key, columns = point_table(spark, np.random.default_rng(0).normal(size=(5000, 16)).round(1))
+    turn = principal_turn(table, columns)
+    with task_totals(spark) as turned_before:
+        expected = search.knn_join(turn.transform(table), key, turn.outputs, k=5, effort=0.5)
+    with task_totals(spark) as turned_inside:
+        found = search.knn_join(table, key, columns, k=5, effort=0.5, view=turn.scores)
+    assert frame(found, key, "place").equals(frame(expected, key, "place"))
+    assert turned_inside["shuffled"] < 0.6 * turned_before["shuffled"]
