@@ -76,7 +76,9 @@ def task_totals(spark) -> Iterator[dict[str, int]]:
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = [engine.statusStore().lastStageAttempt(number) for number in {n for job in jobs for n in job.stageIds}]
+    # A long session forgets its skipped stages first, and those have moved nothing.
+    numbers = filter(context.statusTracker().getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages = [engine.statusStore().lastStageAttempt(number) for number in numbers]
     totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
     totals["written"] = sum(stage.outputBytes() for stage in stages)
     totals["returned"] = sum(stage.resultSize() for stage in stages)
