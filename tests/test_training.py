@@ -7,7 +7,9 @@ import pytest
 
 from shoalkit.operators.clustering.som import usual_side
 from shoalkit.plans import clusters, trainers, training, tuning
-from shoalkit.sources.model_store import ModelStore
+from shoalkit.runtime import materialize
+from shoalkit.sources.files import SharedPath
+from shoalkit.sources.model_store import ModelStore, Variant
 from shoalkit.sources.tables import COMPONENTS, read_table
 from tests import brute_force as brute
 from tests.helpers import coordinates, frame, matrix, written_csv
@@ -255,3 +257,19 @@ def test_a_rerun_completes_what_a_failed_trainer_left(spark, awkward, out, monke
     models = models.sort_values(["silhouette", "algorithm", "variant"], ascending=[False, True, True])
     assert models.place.tolist() == list(range(1, len(models) + 1))
     assert [row["algorithm"] for row in written_csv(out, "leaderboard")] == models.algorithm.tolist()
+
+
+def test_on_a_large_table_each_trainer_frees_its_scratch_tables_before_the_next(spark, tiny, out, monkeypatch):
+    monkeypatch.setattr(training, "SIDE_BY_SIDE_ROWS", 1)
+    tables, left_by_others = [], []
+
+    def trainer(data, folder, save):
+        own = [*materialize(data.table).inputFiles(), *data.points.table(data.table).inputFiles()]
+        tables.extend(own)
+        left_by_others.extend(path for path in tables if path not in own and SharedPath(spark, path).exists())
+        return save([Variant("k3", {}, data.table.withColumn("cluster_no", (data.table.point_id % 3).cast("int")))])
+
+    monkeypatch.setattr(training, "TRAINERS", dict.fromkeys(("first", "second", "third"), trainer))
+    result = frame(training.train_and_compare(spark, tiny, out.root), "point_id")
+    assert set(result.algorithm) == {"first", "second", "third"}
+    assert tables and not left_by_others
