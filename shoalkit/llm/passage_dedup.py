@@ -9,8 +9,9 @@
 4. Candidates are cut from both texts and verified by the Jaccard similarity of their shingles.
 5. A representative may have only a scrap, or a distant variant, of a passage that two later documents share. So the
    stretches in which enough min-hashes collide are cut into excerpts, grouped by the earliest stretch that has their
-   shingles. A shingle is *pending* if it is not yet removed, although the shingles of this and earlier groups around
-   it would suffice for a passage. Only then are the others in the group asked, and only until one of them is a source.
+   shingles. A shingle is *pending* if the shingles of this and earlier groups around it would suffice for a passage.
+   Only then are the others in the group asked, and only until one of them is a source. Beyond the first part of a
+   large group, only shingles that are not yet removed go on asking.
 
 A repeat is thus found whoever represents its min-hashes. An edited one is subject to the chances of MinHash: the
 longer and the more alike it is, the less likely it is to be missed. No number of partners is fixed, so copies that
@@ -24,16 +25,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import ranges, run_starts
 from shoalkit.functions.blocks import Block, concat, take, to_block
 from shoalkit.llm.compact_windows import compact_windows
-from shoalkit.llm.exchange import Batches, Layout, group_batches, map_batches, releasing_shuffles
+from shoalkit.llm.exchange import Batches, CompressedLayout, group_batches, map_batches, releasing_shuffles
 from shoalkit.llm.shared_keys import in_text_order, map_shared_keys
 from shoalkit.llm.spans import as_bytes, bytes_between, remove_spans
-from shoalkit.llm.tables import id_and_text, join_counted
+from shoalkit.llm.tables import id_and_text, join_counted, sift_ids
 from shoalkit.llm.texts import Texts, mix, offsets_of, slices
 from shoalkit.operators.joins import lookup_join
 from shoalkit.runtime import Scratch, materialize, shuffle_partitions
@@ -50,17 +52,17 @@ MATCHED_BYTES = 1 << 17
 JUDGED_SHINGLES = 1 << 16
 
 # Subsequences that have their min-hash at the token ``centre`` start from ``back`` tokens before it, at ``starts``
-# positions. The bytes from ``left`` to ``right`` hold every subsequence that includes the centre.
-_WINDOW = {"centre": np.int32, "back": np.uint8, "starts": np.uint8, "left": np.int32, "right": np.int32}
-_SENT = Layout(key=np.int64, doc_id=np.int64, **_WINDOW)
-_RETURNED = Layout(
-    doc_id=np.int64, **_WINDOW, first_doc_id=np.int64, first_centre=np.int32, first_left=np.int32, first_right=np.int32
+# positions. The ``size`` bytes from ``left`` on hold every subsequence that includes the centre.
+_WINDOW = {"centre": np.int32, "back": np.uint8, "starts": np.uint8, "left": np.int32, "size": np.int32}
+_SENT = CompressedLayout(key=np.int64, doc_id=np.int64, **_WINDOW)
+_RETURNED = CompressedLayout(
+    doc_id=np.int64, **_WINDOW, first_doc_id=np.int64, first_centre=np.int32, first_left=np.int32, first_size=np.int32
 )
 _OWN, _SOURCE = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
 _PAIRS = ", ".join(f"{name} bigint" for name in _OWN + _SOURCE)
 
-_SHINGLE = Layout(key=np.int64, doc_id=np.int64, at=np.int32)
-_SHARED_SHINGLE = Layout(doc_id=np.int64, at=np.int32, first_doc_id=np.int64)
+_SHINGLE = CompressedLayout(key=np.int64, doc_id=np.int64, at=np.int32)
+_SHARED_SHINGLE = CompressedLayout(doc_id=np.int64, at=np.int32, first_doc_id=np.int64)
 # A stretch has shingles of a group from ``first`` to ``last``. ``dense`` has a byte for each place around them,
 # from ``dense_from`` on, set if its shingle can be in a passage with one of them.
 _RUNS = "stretch bigint, group bigint, first int, last int, dense_from int, dense binary"
@@ -119,7 +121,7 @@ class PassageSearch:
         first_word = words.offsets[row] + np.maximum(centre - self.span + 1, 0)
         last_word = np.minimum(words.offsets[row] + centre + self.min_words, words.offsets[row + 1]) - 1
         left, right = words.starts[first_word] - texts.offsets[row], words.ends[last_word] - texts.offsets[row]
-        return windows | {"doc_id": doc_ids[row], "centre": centre, "left": left, "right": right}
+        return windows | {"doc_id": doc_ids[row], "centre": centre, "left": left, "size": right - left}
 
     def _overlap_enough(self, windows: Block, centres: np.ndarray) -> np.ndarray:
         """The interval join: which windows hold a starting position that enough of them hold."""
@@ -143,17 +145,17 @@ class PassageSearch:
         yield {
             "doc_id": windows["doc_id"][firsts],
             "start": np.minimum.reduceat(windows["left"], firsts),
-            "end": np.maximum.reduceat(windows["right"], firsts),
+            "end": np.maximum.reduceat(windows["left"] + windows["size"], firsts),
             "source_id": windows["first_doc_id"][firsts],
             "source_start": np.minimum.reduceat(windows["first_left"], firsts),
-            "source_end": np.maximum.reduceat(windows["first_right"], firsts),
+            "source_end": np.maximum.reduceat(windows["first_left"] + windows["first_size"], firsts),
         }
 
     def stretches(self, windows: Block) -> Iterator[Block]:
         """Where enough min-hashes collide with any other documents, as candidates that are their own source."""
         windows, centres = in_text_order(windows, "centre")
         windows = take(windows, self._overlap_enough(windows, centres))
-        ids, left, right = windows["doc_id"], windows["left"], windows["right"]
+        ids, left, right = windows["doc_id"], windows["left"], windows["left"] + windows["size"]
         if len(ids):
             firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (left[1:] > right[:-1])))
             yield dict(zip(_OWN + _SOURCE, 2 * [ids[firsts], left[firsts], np.maximum.reduceat(right, firsts)]))
@@ -280,7 +282,7 @@ class _Side:
     def outside(self, rows: np.ndarray, spans: Block) -> np.ndarray:
         """Which shingles have a word outside the ``spans``, each of which lies within one of the ``rows``."""
         words, size = self._words, len(self._words.starts) + 1
-        opened, closed = (np.searchsorted(words.starts, spans[name] + self._shifts[rows]) for name in ("start", "end"))
+        opened, closed = (np.searchsorted(words.starts, spans[name] - self._shifts[rows]) for name in ("start", "end"))
         kept = offsets_of(np.cumsum(np.bincount(opened, minlength=size) - np.bincount(closed, minlength=size)) == 0)
         first_words = ranges(words.offsets[:-1], np.diff(self.offsets))
         return kept[first_words + self._search.width] > kept[first_words]
@@ -434,28 +436,40 @@ def repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> D
     return _repeated_passages(id_and_text(docs), search or PassageSearch())
 
 
-def _verified(docs: DataFrame, search: PassageSearch, keeper: Scratch) -> tuple[DataFrame, DataFrame]:
-    """What ``PassageSearch.verify`` makes of all candidates; and the stretches, numbered in order, with their text."""
+def _collisions(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The candidate pairs, and the stretches as pairs with themselves."""
 
     def collide(windows: Block) -> Iterator[Block]:
         yield from search.candidates(windows)
         yield from search.stretches(windows)
 
     density = search.hashes * 2 / (search.span + 1) / BYTES_PER_WORD
-    with Scratch() as scratch:
-        found = scratch.table(map_shared_keys(docs, search.windows, density, _SENT, _RETURNED, collide, _PAIRS))
-        candidates, stretches = found.where("source_id < doc_id"), found.where("source_id = doc_id").select(_OWN)
-        wanted = scratch.table(found.select(_OWN).union(candidates.select(_SOURCE)).distinct())
-        cut = bytes_between(F.col("start"), F.col("end")).alias("passage")
-        passages = scratch.table(as_bytes(docs).join(wanted.hint("merge"), "doc_id").select(*_OWN, cut))
-        with_source = lookup_join(candidates, passages.toDF(*_SOURCE, "source").hint("merge"), _SOURCE, "doc_id")
-        both = with_source.join(passages.hint("merge"), _OWN)
-        verified = keeper.table(map_batches(both, search.verify, f"{_PAIRS}, jaccard double"))
-        numbered = scratch.table(stretches.orderBy(_OWN).withColumn("stretch", F.monotonically_increasing_id()))
-        return verified, keeper.table(passages.toDF(*_OWN, "text").join(numbered.hint("merge"), _OWN))
-
-
-def _excerpts(stretches: DataFrame, runs: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    return map_shared_keys(docs, search.windows, density, _SENT, _RETURNED, collide, _PAIRS)
+
+
+def _held_texts(docs: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents of the ``pairs``, on the executors' disks by id. A join to them then moves only its other side."""
+    wanted, _ = sift_ids(as_bytes(docs), pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")))
+    by_id = wanted.repartition(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
+    return scratch.cache(by_id, StorageLevel.DISK_ONLY)
+
+
+def _with_text(texts: DataFrame, spans: DataFrame, name: str = "text") -> DataFrame:
+    """Add to each of the ``spans`` the bytes from its ``start`` to its ``end``."""
+    cut = bytes_between(F.col("start"), F.col("end")).alias(name)
+    return texts.join(spans.hint("merge"), "doc_id").select(*spans.columns, cut)
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """What ``PassageSearch.verify`` makes of all candidates."""
+    sources = _with_text(texts, candidates.select(_SOURCE).distinct().toDF(*_OWN)).toDF(*_SOURCE, "source")
+    with_source = lookup_join(candidates, sources.hint("merge"), _SOURCE, "doc_id")
+    return map_batches(_with_text(texts, with_source, "passage"), search.verify, f"{_PAIRS}, jaccard double")
+
+
+def _excerpts(
+    texts: DataFrame, stretches: DataFrame, runs: DataFrame, found: DataFrame, search: PassageSearch
+) -> DataFrame:
     """The excerpts of the ``runs``, with the shingles that the passages ``found`` so far leave pending."""
     removed = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     within = F.expr(
@@ -463,33 +477,34 @@ def _excerpts(stretches: DataFrame, runs: DataFrame, found: DataFrame, search: P
         " span -> struct(greatest(span.start, start) AS start, least(span.end, end) AS end))"
     )
     runs = runs.groupBy("stretch").agg(F.collect_list(F.struct(*runs.columns[1:])).alias("runs"))
-    marked = stretches.join(removed.hint("merge"), "doc_id", "left").withColumn("removed", within)
-    return map_batches(marked.join(runs.hint("merge"), "stretch"), search.excerpts, _EXCERPTS)
+    marked = stretches.join(runs.hint("merge"), "stretch").join(removed.hint("merge"), "doc_id", "left")
+    return map_batches(_with_text(texts, marked.withColumn("removed", within)), search.excerpts, _EXCERPTS)
 
 
-def _matched(stretches: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+def _matched(texts: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
     """What ``PassageSearch.match`` finds when each excerpt goes to the ``parts`` of its group that it lists."""
-    texts = stretches.select("stretch", F.col("start").alias("origin"), F.col("text").alias("bytes"))
-    text = bytes_between(F.col("start") - F.col("origin"), F.col("end") - F.col("origin")).alias("text")
-    cut = excerpts.join(texts.hint("merge"), "stretch").select("group", "parts", "doc_id", "start", "pending", text)
+    cut = _with_text(texts, excerpts.select("group", "parts", *_OWN, "pending")).drop("end")
     placed = cut.withColumn("part", F.explode("parts")).withColumn("part", F.xxhash64("group", "part"))
-    placed = placed.drop("group", "parts").repartition(shuffle_partitions(stretches.sparkSession), "part")
+    placed = placed.drop("group", "parts").repartition(shuffle_partitions(texts.sparkSession), "part")
     in_order = placed.sortWithinPartitions("part", F.col("pending").isNotNull(), "doc_id", "start")
     return map_batches(in_order, search.match, f"{_PAIRS}, jaccard double")
 
 
-def _with_hidden(stretches: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+def _with_hidden(
+    texts: DataFrame, stretches: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
     """Add to the passages ``found`` those whose source represents none of their min-hashes."""
-    texts = stretches.select(F.col("stretch").alias("doc_id"), "text")
-    runs = map_shared_keys(texts, search.shingles, 1 / BYTES_PER_WORD, _SHINGLE, _SHARED_SHINGLE, search.runs, _RUNS)
+    cut = _with_text(texts, stretches).select(F.col("stretch").alias("doc_id"), "text")
+    runs = map_shared_keys(cut, search.shingles, 1 / BYTES_PER_WORD, _SHINGLE, _SHARED_SHINGLE, search.runs, _RUNS)
     runs = scratch.table(runs)
     size, lanes = F.col("end") - F.col("start") + EXCERPT_BYTES, F.col("n_lanes")
     part_count = F.ceil(F.sum(size) / PART_BYTES).alias("n_parts")
     lane_count = F.ceil(F.sum(F.when(F.col("pending").isNotNull(), size)) / PART_BYTES).alias("n_lanes")
     home, lane = (F.pmod(F.xxhash64("doc_id", "start"), count) for count in (F.col("n_parts"), lanes))
-    # What the first part of a crowd of near copies settles need not visit the other parts.
+    # Removed shingles ask the first part too, where a longer passage may span them. What is settled by then need not
+    # visit the other parts of a crowd of near copies.
     for first_part, last_part in [(0, F.lit(0)), (1, F.col("n_parts") - 1)]:
-        excerpts = scratch.table(_excerpts(stretches, runs, found, search))
+        excerpts = scratch.table(_excerpts(texts, stretches, runs, found if first_part else found.limit(0), search))
         groups = scratch.table(excerpts.groupBy("group").agg(part_count, lane_count).where(lanes > 0))
         wanted = scratch.table(join_counted(excerpts, groups, ["group"]))
         in_each_part = F.sequence(first_part * lanes + lane, last_part * lanes + lane, lanes)
@@ -497,7 +512,7 @@ def _with_hidden(stretches: DataFrame, found: DataFrame, search: PassageSearch,
         asking = wanted.where("pending IS NOT NULL").withColumn("parts", in_each_part)
         sources = wanted.where(home.between(first_part, last_part)).drop("pending").withColumn("parts", in_each_lane)
         both = asking.unionByName(sources, allowMissingColumns=True)
-        found = found.union(scratch.table(_matched(stretches, both, search)))
+        found = found.union(scratch.table(_matched(texts, both, search)))
         crowded = groups.where(F.col("n_parts") > last_part + 1).select("group")
         if not (count := crowded.count()):
             break
@@ -507,8 +522,12 @@ def _with_hidden(stretches: DataFrame, found: DataFrame, search: PassageSearch,
 
 def _repeated_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     with Scratch() as scratch, releasing_shuffles(docs.sparkSession):
-        found, stretches = _verified(docs, search, scratch)
-        return materialize(_with_hidden(stretches, found, search, scratch).distinct())
+        pairs = scratch.table(_collisions(docs, search))
+        texts = _held_texts(docs, pairs, scratch)
+        found = scratch.table(_verified(texts, pairs.where("source_id < doc_id"), search))
+        stretches = pairs.where("source_id = doc_id").select(_OWN).orderBy(_OWN)
+        stretches = scratch.table(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+        return materialize(_with_hidden(texts, stretches, found, search, scratch).distinct())
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = None) -> DataFrame:
@@ -520,7 +539,10 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     docs = id_and_text(docs)
     passages = _repeated_passages(docs, search or PassageSearch())
     sources = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
-    cleaned = join_counted(remove_spans(docs, passages), sources, ["doc_id"], "left", rows=passages.count())
-    return cleaned.withColumns(
+    touched, whole = sift_ids(docs, passages)
+    cleaned = join_counted(remove_spans(touched, passages), sources, ["doc_id"], "left", rows=passages.count())
+    cleaned = cleaned.withColumns(
         {"source_ids": F.coalesce("source_ids", F.array()), "text": F.col("kept").cast("string")}
     ).drop("kept")
+    nothing = {"n_removed": F.lit(0), "spans": F.array(), "source_ids": F.array()}
+    return cleaned.unionByName(whole.withColumns(nothing | {"n_bytes": F.octet_length("text")}))

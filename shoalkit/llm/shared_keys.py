@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalkit.functions.arrays import positions, run_starts
-from shoalkit.functions.blocks import Block, concat, sort_by, take, to_block
+from shoalkit.functions.blocks import Block, concat, gather, sort_by, take, to_block
 from shoalkit.llm.exchange import Batches, Layout, Route, map_batches
 from shoalkit.llm.texts import Texts, bucket_of, document_chunks
 from shoalkit.runtime import task_count
@@ -110,8 +110,9 @@ def map_shared_keys(
     outward, homeward = Route(sent, shards), Route(returned, shards)
 
     def scatter(batches: Batches) -> Iterator[Block]:
-        for chunk in document_chunks(batches):
-            records = extract(*chunk)
+        extracted = (extract(*chunk) for chunk in document_chunks(batches))
+        narrow = ({name: own[name].astype(kind, copy=False) for name, kind in sent.dtypes.items()} for own in extracted)
+        for records in gather(narrow, sent.batch_records):
             salted = (records["key"] == NOTE) | _is_among(records["key"], hot.value["key"])
             yield outward.pack(records, bucket_of(records["key"] + salted * records["doc_id"], shards))
 

@@ -15,6 +15,8 @@ from shoalkit.sources.tables import spread_scan, table_path
 # A table of at most this many rows of a few numbers each is copied to every executor.
 BROADCAST_ROWS = 500_000
 MAX_LABELS = 1024
+# Ids are hashed to the bits of at most so many words, which are copied to every executor.
+SIEVE_WORDS = 1 << 19
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,19 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return join_counted(docs, ids.select("doc_id"), ["doc_id"], "left_anti").select(*map(quoted, docs.columns))
 
 
+def sift_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``docs`` without shuffling them: those whose id may be in the stored table ``ids``, and all others.
+
+    The first part holds every listed row, and a share of the rest that is about 3% for each million different ids.
+    """
+    hashed = F.xxhash64("doc_id")
+    word, bit = F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS), F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    sieve = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = docs.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    may_be_listed = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tuple(marked.where(side).select(*map(quoted, docs.columns)) for side in (may_be_listed, ~may_be_listed))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is null. Of rows that share an id, one whose text sorts last stays.
 

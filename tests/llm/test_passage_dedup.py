@@ -1,11 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoalkit.llm import passage_dedup
+from shoalkit.llm import passage_dedup, tables
 from shoalkit.llm.compact_windows import compact_windows
 from shoalkit.llm.passage_dedup import remove_repeated_passages, repeated_passages
+from shoalkit.llm.texts import Texts
+from tests.helpers import task_totals
 from tests.llm.corpus import Prose, by_id, jaccard, repeated_words, shingles, table, with_odd_rows
 
 
@@ -130,3 +133,33 @@ def test_moved_and_looped_repeats_are_found_behind_scraps(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
+
+
+def test_removed_shingles_are_known_wherever_a_text_lies_in_its_batch():
+    texts = Texts.of(pa.array(["a b c d e f g", "h i j k l m n"]))
+    side = passage_dedup._Side(texts, np.array([100, 40]), passage_dedup.PassageSearch())
+    kept = side.outside(np.array([0, 1]), {"start": np.array([100, 42]), "end": np.array([109, 53])})
+    assert kept.tolist() == [False, True, True, True, False, False]
+
+
+def test_the_traffic_of_a_crowd_of_copies_follows_its_size(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "PART_BYTES", 10_000)
+    prose, moved = Prose(7), []
+    # The passage and its surroundings are made up for this test.
+    passage = prose.words(100)
+    for copies in (150, 600):
+        docs = table(spark, [f"{prose.words(30)} {passage} {prose.words(30)}" for _ in range(copies)])
+        with task_totals(spark) as totals:
+            assert repeated_passages(docs).select("doc_id").distinct().count() == copies - 1
+        moved.append(totals["shuffled"])
+    assert moved[1] < 4.4 * moved[0]
+
+
+def test_texts_without_repeats_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", -1)
+    prose = Prose(8)
+    texts = [prose.words(2000) for _ in range(300)]
+    with task_totals(spark) as totals:
+        found = by_id(remove_repeated_passages(table(spark, [*texts, texts[0]])))
+    assert [found[doc_id].text for doc_id in range(301)] == [*texts, ""]
+    assert totals["shuffled"] + totals["written"] < 1.5 * sum(map(len, texts))

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoalkit.llm import exchange, shared_keys, tables
-from shoalkit.llm.exchange import Layout
+from shoalkit.llm.exchange import CompressedLayout, Layout, Route
 from shoalkit.llm.texts import Texts, slices
 from tests.llm.corpus import table
 
@@ -64,3 +64,26 @@ def test_a_hot_key_is_salted_and_still_counted_exactly(spark, monkeypatch, fan_o
     expected = [(doc_id, 500, 12) for doc_id in range(12, 1510, 3)]
     expected += [(doc_id, 2, doc_id & ~1) for doc_id in range(10, 1510) if doc_id % 3 and (doc_id ^ 1) % 3]
     assert sorted(found.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("fan_out", [4096, 2])
+def test_compressed_records_reach_their_shards_unchanged(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(exchange, "RELAY_RECORDS", 3)
+    ids = np.array([2**63 - 1, -(2**63), 0, 5, 5, -1, *range(100, 130)])
+    records = {"doc_id": ids, "at": np.arange(len(ids))}
+    route = Route(CompressedLayout(doc_id=np.int64, at=np.int32), 7)
+    one_task = spark.range(1, numPartitions=1)
+    packed = exchange.map_batches(one_task, lambda rows: [route.pack(records, ids % 7) for _ in rows], route.schema)
+    schema = "doc_id bigint, at int, shards int"
+    found = route.deliver(packed, lambda own: [own | {"shards": 0 * own["at"] + len({*own["doc_id"] % 7})}], schema)
+    assert sorted(found.collect()) == sorted((doc_id, at, 1) for at, doc_id in enumerate(ids.tolist()))
+
+
+def test_sifting_keeps_every_listed_row_and_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SIEVE_WORDS", 4)
+    docs = spark.range(-500, 500).toDF("doc_id")
+    parts = tables.sift_ids(docs, docs.where("doc_id % 9 = 0"))
+    listed, others = ({row.doc_id for row in part.collect()} for part in parts)
+    assert listed >= set(range(-495, 500, 9)) and len(others) > 400
+    assert sorted([*listed, *others]) == list(range(-500, 500))
