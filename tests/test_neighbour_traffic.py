@@ -101,3 +101,15 @@ def test_rows_that_are_turned_inside_the_tasks_find_the_same_neighbours_with_les
         found = search.knn_join(table, key, columns, k=5, effort=0.5, view=turn.scores)
     assert frame(found, key, "place").equals(frame(expected, key, "place"))
     assert turned_inside["shuffled"] < 0.6 * turned_before["shuffled"]
+
+
+def test_a_radius_join_moves_and_stores_each_pair_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tiling, "cores", lambda _: 4)
+    x = np.random.default_rng(0).normal(size=(2100, 5))
+    with task_totals(spark) as totals:
+        search.radius_join(*point_table(spark, x), radius=3.0).write.parquet(str(tmp_path / "pairs"))
+    pairs = spark.read.parquet(str(tmp_path / "pairs")).count()
+    assert pairs == np.count_nonzero(np.linalg.norm(x[:, None] - x, axis=2) <= 3.0)
+    # The distances alone take this much, and a visit to every tile would move each point five times.
+    assert totals["written"] < 8 * pairs
+    assert totals["shuffled"] < 3.5 * 64 * len(x)
