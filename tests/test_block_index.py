@@ -25,3 +25,17 @@ def test_cutting_down_the_candidates_early_keeps_all_ties(monkeypatch):
     random = np.random.default_rng(0)
     x = random.permutation(np.unique(random.integers([2, 14, 14, 14], size=(2000, 4)), axis=0)) * [50.0, 1, 1, 1]
     np.testing.assert_equal(kdtree.BlockIndex(x, 9).nearest(x), brute.neighbours(x, 9))
+
+
+def test_a_leaf_is_prepared_once_for_all_batches_of_queries(monkeypatch):
+    monkeypatch.setattr(kdtree, "SHORTLIST_PAIRS", 500)
+    x = (8 * np.random.default_rng(0).normal(size=(2100, 8))).round()
+    expected, index, stacked, stack = brute.neighbours(x, 5), kdtree.BlockIndex(x, 5), [], np.column_stack
+
+    def counted(columns):
+        stacked.append(len(columns[0]))
+        return stack(columns)
+
+    monkeypatch.setattr(np, "column_stack", counted)
+    np.testing.assert_equal(index.nearest(x), expected)
+    assert sum(stacked) <= len(x)
